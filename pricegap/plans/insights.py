@@ -1,0 +1,92 @@
+"""Queries for research: price behaviour, product identity and learned estimates."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricegap.models import availability, categories, forecast, listings, missing_prices, price_index, segments
+from pricegap.operators import identity, prices, sketches
+from pricegap.sources.tables import OBSERVATIONS, OFFER_LOG, PRODUCTS, SEARCH_PAGES, VARIANT_SNAPSHOTS, VARIANTS
+
+
+def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's observed resale prices, condensed to one bar per day."""
+    return prices.daily_bars(OBSERVATIONS.read(spark, data_dir))
+
+
+def variant_price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's snapshots as ranges of unchanged prices, for looking up the price of any date."""
+    return prices.price_versions(VARIANT_SNAPSHOTS.read(spark, data_dir))
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots whose price doubled or halved against the week before, and so should not be trusted."""
+    return prices.price_spikes(VARIANT_SNAPSHOTS.read(spark, data_dir))
+
+
+def size_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less each shoe size resells for, per brand."""
+    return prices.size_premium(PRODUCTS.read(spark, data_dir), VARIANTS.read(spark, data_dir))
+
+
+def pick_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the pick rule would have earned on each past date, selling a week later."""
+    return prices.backtest(*(table.read(spark, data_dir) for table in (VARIANT_SNAPSHOTS, PRODUCTS, OFFER_LOG)))
+
+
+def brand_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's resale price level per day, unaffected by which variants happen to be listed."""
+    return price_index.brand_price_index(VARIANT_SNAPSHOTS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
+
+
+def approx_price_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand, how retail prices are spread relative to resale prices."""
+    return sketches.price_ratio_quantiles(OBSERVATIONS.read(spark, data_dir))
+
+
+def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products with at least 1% of all observations."""
+    return sketches.hot_products(OBSERVATIONS.read(spark, data_dir))
+
+
+def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that are named nearly alike, such as re-listings and other colours."""
+    return identity.similar_names(PRODUCTS.read(spark, data_dir))
+
+
+def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups into which shared styles and shared listings chain the products."""
+    return identity.identity_groups(PRODUCTS.read(spark, data_dir), OFFER_LOG.read(spark, data_dir))
+
+
+def resale_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's resale price on the latest snapshot date, as forecast from the dates before."""
+    return forecast.forecast_prices(VARIANT_SNAPSHOTS.read(spark, data_dir))
+
+
+def missing_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each variant would resell for, also where nobody offers it."""
+    return missing_prices.estimate_prices(VARIANTS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
+
+
+def sellout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How urgent each recent in-stock offer is."""
+    return availability.sellout_risk(OFFER_LOG.read(spark, data_dir))
+
+
+def lookup_hit_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promising a first lookup of each product is."""
+    return availability.lookup_hit_chance(PRODUCTS.read(spark, data_dir), OFFER_LOG.read(spark, data_dir))
+
+
+def category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category for every product, so that shoes without one can reach the worklist."""
+    return categories.predict_categories(PRODUCTS.read(spark, data_dir))
+
+
+def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products in six groups of like price, sales and spread."""
+    return segments.segment_products(VARIANTS.read(spark, data_dir))
+
+
+def listing_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each search page's most likely card, and whether the substring rule chose the same."""
+    return listings.rank_listings(*(table.read(spark, data_dir) for table in (SEARCH_PAGES, PRODUCTS, OFFER_LOG)))

@@ -1,0 +1,22 @@
+"""The queries' results stated independently, as plain DuckDB SQL over the tables. Tests compare the two.
+
+``NAME.sql`` states the query or intermediate result ``NAME``. A first line ``-- uses: a, b`` makes other
+statements available to it under their names.
+"""
+
+import re
+from importlib.resources import files
+
+
+def is_stated(name: str) -> bool:
+    return (files(__name__) / f"{name}.sql").is_file()
+
+
+def statement(name: str) -> str:
+    """The self-contained SQL for ``name``."""
+    text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    header = re.match(r"-- uses: (.*)\n", text)
+    if header is None:
+        return text
+    parts = ",\n".join(f"{part} AS (\n{statement(part)})" for part in header[1].split(", "))
+    return f"WITH {parts}\nSELECT * FROM (\n{text[header.end() :]})\n"

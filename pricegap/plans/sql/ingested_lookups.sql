@@ -1,0 +1,5 @@
+-- uses: ingest_decision, ingest_due_styles, offer_records
+SELECT *
+FROM offer_records JOIN ingest_due_styles ON style_key = upper(rtrim(style_id, ' '))
+WHERE updated_at::DATE = (SELECT file_date FROM ingest_decision)
+QUALIFY row_number() OVER (PARTITION BY style_key ORDER BY updated_at, lookup_id) = 1

@@ -1,0 +1,3 @@
+SELECT upper(rtrim(style_id, ' ')) AS style_key, max(updated_at) AS checked_at, count(*) AS lookup_count
+FROM offer_log
+GROUP BY style_key

@@ -1,0 +1,2 @@
+SELECT path, modified_at, regexp_extract(path, '(?s)^(.*)/', 1) AS folder, regexp_extract(path, '[^/]*$') AS name
+FROM export_files
