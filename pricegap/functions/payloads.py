@@ -8,8 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricegap.functions.binding import let
+from pricegap.functions.records import or_false, record
 from pricegap.functions.text import to_integer
 
+# The fields that are read from the retailer's option and inventory lists.
+_OPTION = "struct<no: variant, optionValues: array<struct<name: string>>>"
+_STOCK_ENTRY = "struct<productVariantId: variant, outOfStock: variant>"
+
 
 def parse_body(text: Column | str) -> Column:
     """``text`` as a variant if all of it is one JSON value, else null.
@@ -28,12 +33,12 @@ def catalog_page(body: Column | str) -> Column:
     """
 
     def item(element: Column) -> Column:
-        return F.struct(_whole_number_at(element, "$.spuId").alias("spu_id"), F.to_json(element).alias("item"))
+        return record(spu_id=_whole_number_at(element, "$.spuId"), item=F.to_json(element))
 
     def page(document: Column) -> Column:
         total = F.coalesce(_whole_number_at(document, "$.data.total"), F.lit(0))
         items = F.transform(_list_at(document, "$.data.merchantSpuDtoList"), item)
-        return F.when(document.isNotNull(), F.struct(total.alias("total"), items.alias("items")))
+        return F.when(document.isNotNull(), record(total=total, items=items))
 
     return F.when(F.rlike(body, F.lit(r"\A\s*\{")), let(parse_body(body), page))
 
@@ -44,54 +49,50 @@ def stock_per_size(option_bodies: Column | str, inventory_bodies: Column | str)
     The last inventory entry of an option counts, and an option without one has unknown stock. The list is
     null if the options were refused or any entry lacks its id, since the two sides cannot be paired then.
     """
-    responses = F.struct(
-        F.transform(_accepted_list(option_bodies, "$.data.optionItems"), _option).alias("options"),
-        F.reverse(F.transform(_accepted_list(inventory_bodies, "$.data"), _stock_entry)).alias("newest_first"),
-    )
+    options = F.transform(_accepted_list(option_bodies, "$.data.optionItems", _OPTION), _option)
+    inventory = F.transform(_accepted_list(inventory_bodies, "$.data", _STOCK_ENTRY), _stock_entry)
+    responses = record(options=options, newest_first=F.reverse(inventory))
     return let(responses, lambda both: _pair_by_id(both["options"], both["newest_first"]))
 
 
 def _pair_by_id(options: Column, inventory: Column) -> Column:
     def with_stock(option: Column) -> Column:
         entry = F.get(inventory, (F.array_position(inventory["id"], option["id"]) - 1).cast("int"))
-        return F.struct(option["size"].alias("size"), entry["available"].alias("available"))
+        return record(size=option["size"], available=entry["available"])
 
     def lacks_id(entries: Column) -> Column:
-        return F.coalesce(F.exists(entries, lambda entry: entry["id"].isNull()), F.lit(False))
+        return or_false(F.exists(entries, lambda entry: entry["id"].isNull()))
 
     named = F.filter(options, lambda option: option["size"] != "")
     return F.when(~lacks_id(options) & ~lacks_id(inventory), F.transform(named, with_stock))
 
 
-def _option(element: Column) -> Column:
-    size = F.try_variant_get(element, "$.optionValues[0].name", "string")
-    return F.struct(_json_at(element, "$.no").alias("id"), size.alias("size"))
+def _option(option: Column) -> Column:
+    """Ids are compared as JSON text, which keeps 1, "1" and null apart."""
+    return record(id=F.to_json(option["no"]), size=F.get(option["optionValues"], 0)["name"])
 
 
-def _stock_entry(element: Column) -> Column:
+def _stock_entry(entry: Column) -> Column:
     """An entry is available if ``outOfStock`` is false or null, and sold out if it is true or absent."""
-    available = F.coalesce(_json_at(element, "$.outOfStock").isin("false", "null"), F.lit(False))
-    return F.struct(_json_at(element, "$.productVariantId").alias("id"), available.alias("available"))
+    flag = entry["outOfStock"]
+    available = or_false(F.is_variant_null(flag) | ~flag.try_cast("boolean"))
+    return record(id=F.to_json(entry["productVariantId"]), available=available)
 
 
-def _accepted_list(bodies: Column | str, path: str) -> Column:
+def _accepted_list(bodies: Column | str, path: str, element: str) -> Column:
     """The list at ``path`` in the first body that is valid JSON, if that body reports success."""
 
     def content(body: Column) -> Column:
-        return F.when(F.try_variant_get(body, "$.meta.result", "string") == "SUCCESS", _list_at(body, path))
+        succeeded = F.try_variant_get(body, "$.meta.result", "string") == "SUCCESS"
+        return F.when(succeeded, _list_at(body, path, element))
 
     valid = F.filter(F.transform(bodies, parse_body), F.isnotnull)
     return let(F.get(valid, 0), content)
 
 
-def _list_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "array<variant>")
-
-
-def _json_at(value: Column, path: str) -> Column:
-    """The JSON text of a field, which keeps 1, "1" and null apart; null only if the field is absent."""
-    return F.to_json(F.try_variant_get(value, path, "variant"))
+def _list_at(value: Column, path: str, element: str = "variant") -> Column:
+    return F.try_variant_get(value, path, f"array<{element}>")
 
 
 def _whole_number_at(value: Column, path: str) -> Column:
-    return to_integer(_json_at(value, path))
+    return to_integer(F.to_json(F.try_variant_get(value, path, "variant")))

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pricegap.functions.times import start_of
 from pricegap.operators import catalog, exports
 from pricegap.operators.integrity import key_problems
-from pricegap.session import cached, measure
+from pricegap.session import cached, measure, side_by_side
 from pricegap.sources.tables import (
     EXPORT_ROWS,
     PRODUCT_SNAPSHOTS,
@@ -114,8 +115,7 @@ def replace_catalog(warehouse: Warehouse, export: Export, with_sizes: bool = Fal
     verdict = key_problems(raw).first()
     if not verdict.loadable:
         raise LoadRefused(_describe(verdict))
-    archive_products(warehouse, export.load_date)
-    archive_variants(warehouse, export.load_date)
+    archive_catalog(warehouse, export.load_date)
     products, variants = _split(exports.clean(raw))
     if with_sizes:
         variants = catalog.enrich_sizes(variants, products)
@@ -123,6 +123,12 @@ def replace_catalog(warehouse: Warehouse, export: Export, with_sizes: bool = Fal
     warehouse.replace({PRODUCTS: products.withColumns(created), VARIANTS: variants.withColumns(created)})
 
 
+def archive_catalog(warehouse: Warehouse, load_date: date) -> list[DataFrame]:
+    """Snapshot products and variants under ``load_date``, and return the rows added to each history."""
+    archives = (archive_products, archive_variants)
+    return side_by_side(warehouse.spark, (partial(archive, warehouse, load_date) for archive in archives))
+
+
 def archive_products(warehouse: Warehouse, load_date: date) -> DataFrame:
     """Snapshot the products that have no snapshot of that date yet, and return those added."""
     return _archive(warehouse, PRODUCTS, PRODUCT_SNAPSHOTS, "spu_id", load_date)

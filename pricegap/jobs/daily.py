@@ -5,14 +5,14 @@ recover from any stop is to run the day again.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, time
 
 from pyspark.sql import functions as F
 
 from pricegap.functions.exports import LOAD_RULES
-from pricegap.jobs import catalog, offers, picks
+from pricegap.jobs import catalog, imports, offers, picks
 from pricegap.operators.catalog import size_coverage
 from pricegap.operators.integrity import reconcile
 from pricegap.session import measure
@@ -28,6 +28,22 @@ REFUSED = "refused"
 SUCCEEDED, FAILED, SKIPPED = "succeeded", "failed", "skipped"
 
 
+@dataclass(frozen=True)
+class Intake:
+    """A seller's settings.
+
+    With an ``inbox``, its newest workbook is landed first, cut down to ``brands`` if any are given. Without
+    one the stored export rows are used. Styles with a variant below ``price_floor`` are not looked up.
+    """
+
+    inbox: str | None = None
+    brands: Sequence[str] = ()
+    price_floor: int = 0
+
+
+STORED_EXPORTS = Intake()
+
+
 @dataclass(frozen=True)
 class IngestReport:
     """``action`` is what was done with the export; it is None if there was none. Failures have no counts."""
@@ -64,8 +80,10 @@ class DayReport:
         return FAILED in self.stages.values()
 
 
-def run_ingest(warehouse: Warehouse, price_floor: int = 0) -> IngestReport:
+def run_ingest(warehouse: Warehouse, intake: Intake = STORED_EXPORTS) -> IngestReport:
     """Load the newest export unless it is already in place, extract sizes, and look up that day's styles."""
+    if intake.inbox:
+        imports.land_exports(warehouse, intake.inbox, brands=intake.brands)
     export = catalog.newest_export(warehouse)
     if export is None:
         log.error("there is no dated export to ingest")
@@ -84,7 +102,7 @@ def run_ingest(warehouse: Warehouse, price_floor: int = 0) -> IngestReport:
     else:
         catalog.enrich_sizes(warehouse)
 
-    lookups = offers.run_lookups(warehouse, export.load_date, price_floor=price_floor)
+    lookups = offers.run_lookups(warehouse, export.load_date, price_floor=intake.price_floor)
     totals = measure(
         products=warehouse.read(PRODUCTS).groupBy().count(),
         variants=size_coverage(warehouse.read(VARIANTS)).select(F.struct("*")),
@@ -106,7 +124,7 @@ def run_ingest(warehouse: Warehouse, price_floor: int = 0) -> IngestReport:
     return report
 
 
-def run_day(warehouse: Warehouse, price_floor: int = 0, run_id: str | None = None) -> DayReport:
+def run_day(warehouse: Warehouse, intake: Intake = STORED_EXPORTS, run_id: str | None = None) -> DayReport:
     """Ingest, pick and publish. Nothing follows a failed ingest, but the feed goes out even if picking fails.
 
     A day's picks are saved once. Give a new ``run_id`` to pick again on the same day.
@@ -123,7 +141,7 @@ def run_day(warehouse: Warehouse, price_floor: int = 0, run_id: str | None = Non
         report.stages[stage] = FAILED if result is None or getattr(result, "failed", False) else SUCCEEDED
         return result
 
-    report.ingest = attempt("ingest", lambda: run_ingest(warehouse, price_floor))
+    report.ingest = attempt("ingest", lambda: run_ingest(warehouse, intake))
     if not report.failed:
         run_at = datetime.combine(report.ingest.run_day, RUN_TIME)
         report.pick = attempt("pick", lambda: picks.run_picks(warehouse, run_at, run_id))

@@ -41,6 +41,12 @@ def alerts(history: DataFrame) -> DataFrame:
     return history.where(F.col("kind") == CHANGE).select("seq", "spu_id", "size_kr", "snapshot_at", "message")
 
 
+def log_alerts(raised: DataFrame, shown: int = 1000) -> None:
+    """Write a cycle's first alerts to the log. The price history has all of them."""
+    for alert in raised.orderBy(*monitor.KEY).take(shown):
+        log.warning("%s", alert.message)
+
+
 def run_cycle(warehouse: Warehouse, now: datetime) -> CycleReport:
     """Compare both markets as they stand with the saved states, and append the seeds and changes."""
     history = warehouse.read(PRICE_HISTORY, missing_ok=True)
@@ -57,14 +63,20 @@ def watch(
     warehouse: Warehouse,
     interval: timedelta = INTERVAL,
     cycles: int | None = None,
+    notify: Callable[[DataFrame], object] = log_alerts,
     clock: Callable[[], datetime] = datetime.now,
 ) -> Iterator[CycleReport | None]:
-    """Run cycles ``interval`` apart, forever unless ``cycles`` is given. A failed one is logged and yields None."""
+    """Run cycles ``interval`` apart, forever unless ``cycles`` is given, and pass their alerts to ``notify``.
+
+    A cycle that fails is logged and yields None.
+    """
     for number in count() if cycles is None else range(cycles):
         if number:
             time.sleep(interval.total_seconds())
         try:
             report = run_cycle(warehouse, clock())
+            if report.changed:
+                notify(alerts(report.appended))
         except Exception:
             log.exception("the monitor cycle failed; the next one starts from the saved history")
             report = None

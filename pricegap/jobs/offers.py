@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricegap.operators import lookups, offers
 from pricegap.operators.skew import with_new_ids
 from pricegap.operators.worklist import next_batch, worklist
-from pricegap.session import cached, measure
+from pricegap.session import cached, measure, spread
 from pricegap.sources.tables import OFFER_LOG, OFFERS, OPTION_PAYLOADS, PRODUCTS, SEARCH_PAGES, VARIANTS
 from pricegap.sources.warehouse import Warehouse
 
@@ -43,8 +43,8 @@ def run_lookups(
         return LookupReport(None, 0, 0, 0, 0, warehouse.append(OFFER_LOG, OFFER_LOG.empty(warehouse.spark)))
 
     styles = worklist(warehouse.read(PRODUCTS), warehouse.read(VARIANTS), offer_log, run_day, price_floor)
-    outcomes = lookups.lookup_outcomes(lookups.searched_on(warehouse.read(SEARCH_PAGES), run_day))
-    visits = lookups.visited_after_searches_on(warehouse.read(OPTION_PAYLOADS), run_day)
+    outcomes = lookups.lookup_outcomes(lookups.searched_on(spread(warehouse.read(SEARCH_PAGES)), run_day))
+    visits = lookups.visited_after_searches_on(spread(warehouse.read(OPTION_PAYLOADS)), run_day)
     with cached((next_batch(styles, limit) if limit else styles).select("style_key").distinct()) as due:
         records = lookups.offer_records(lookups.first_answers(outcomes, due), visits)
         appended = warehouse.append(OFFER_LOG, with_new_ids(records, "seq", "lookup_id", offer_log))

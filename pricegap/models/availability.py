@@ -18,7 +18,6 @@ from pricegap.models.regression import clip, fit_logistic, weighted_cases
 from pricegap.operators.offers import keyed_offers
 from pricegap.operators.skew import first_per, skew_join
 from pricegap.operators.timeline import latest_day, with_previous
-from pricegap.session import cached
 
 _SELLOUT_FEATURES = ("scarcity", "available_share", "discount")
 _HIT_FEATURES = ["brand_key", "category", "style_shape"]
@@ -62,12 +61,10 @@ def lookup_hit_chance(products: DataFrame, offer_log: DataFrame, scored_days: in
     )
 
     hasher = FeatureHasher(numFeatures=_HIT_BUCKETS, inputCols=_HIT_FEATURES, outputCol="features")
-    with cached(hasher.transform(weighted_cases(rows.where("is_known"), _HIT_FEATURES, "first_found"))) as cases:
-        penalty = _HIT_PRIOR_PRECISION / cases.agg(F.sum("weight")).first()[0]
-        learner = LogisticRegression(
-            weightCol="weight", regParam=penalty, standardization=False, tol=1e-4, family="binomial"
-        )
-        model = learner.fit(cases)
+    cases = weighted_cases(rows.where("is_known"), _HIT_FEATURES, "first_found")
+    penalty = _HIT_PRIOR_PRECISION / cases.agg(F.sum("weight")).first()[0]
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
+    model = learner.fit(hasher.transform(cases))
     scored = model.transform(hasher.transform(rows.where("NOT is_known")))
     return scored.select("spu_id", "first_found", vector_to_array(F.col("probability"))[1].alias("hit_chance"))
 

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.session import cached
+from pricegap.session import cached, checkpoint
 
 # Weights are cut to this many decimals, so that the order in which tasks finish cannot show in a result.
 _DECIMALS = 6
@@ -42,7 +42,7 @@ def weighted_cases(examples: DataFrame, features: Sequence[str], label: str) ->
     """
     counted = examples.groupBy(*features, F.col(label).cast("double").alias("label")).agg(F.count("*").alias("weight"))
     prior = examples.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 0.5D AS weight")
-    return counted.unionByName(prior, allowMissingColumns=True)
+    return checkpoint(counted.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> LinearScore:
@@ -56,12 +56,12 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: str, penalty
     rows = examples.select(*features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"))
     prior = examples.sparkSession.sql("SELECT explode(array(-1D, 1D)) AS label, 1e-6D AS weight")
     learner = LinearRegression(weightCol="weight", regParam=penalty, solver="normal")
-    return _fit(learner, rows.unionByName(prior, allowMissingColumns=True), features)
+    with cached(rows.unionByName(prior, allowMissingColumns=True)) as training:
+        return _fit(learner, training, features)
 
 
 def _fit(learner, rows: DataFrame, features: Sequence[str]) -> LinearScore:
     values = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features))
-    with cached(rows.select("label", "weight", array_to_vector(values).alias("features"))) as training:
-        model = learner.fit(training)
+    model = learner.fit(rows.select("label", "weight", array_to_vector(values).alias("features")))
     weights = (round(float(weight), _DECIMALS) for weight in model.coefficients.toArray())
     return LinearScore(round(model.intercept, _DECIMALS), dict(zip(features, weights)))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pricegap.functions.payloads import catalog_page
 from pricegap.operators.ordering import running_total_by
-from pricegap.operators.skew import first_per, skew_join
+from pricegap.operators.skew import skew_join
+from pricegap.session import checkpoint
 
 PAGE_SIZE = 20
 _PAGES_PER_BLOCK = 1024
@@ -19,10 +20,10 @@ def flatten_pages(pages: DataFrame, page_size: int = PAGE_SIZE, max_pages: int |
     """
     page_num = F.col("page_num")
     wanted = pages.where(page_num.between(1, max_pages) if max_pages else page_num >= 1)
-    parsed = first_per(wanted, ["crawl_id", "page_num"], "fetched_at").select(
-        "crawl_id", "brand", "page_num", F.inline(F.array(catalog_page("body")))
-    )
-    totals = parsed.where((page_num == 1) & F.col("total").isNotNull()).select("crawl_id", "total")
+    parsed = wanted.select("crawl_id", "brand", "page_num", F.inline(F.array(catalog_page("body"))))
+    # Totals, offsets and items all come from the parsed pages, so each body is parsed only once.
+    parsed = checkpoint(parsed.where(F.col("total").isNotNull()).dropDuplicates(["crawl_id", "page_num"]))
+    totals = parsed.where(page_num == 1).select("crawl_id", "total")
 
     # The pages that count come first in a crawl, so the surplus can be cut off after numbering.
     item_count = F.array_size("items")

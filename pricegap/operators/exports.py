@@ -13,14 +13,10 @@ from pricegap.sources.tables import CLEAN_ROWS, PRICES, PRODUCT_ATTRIBUTES
 _COMPARED = ("cn_lowest", "est_payout", "total_sales")
 
 
-def parsed_figures() -> dict[str, Column]:
-    """The price and sales texts of a raw line as numbers."""
-    return {**{name: parse_price(name) for name in PRICES}, "total_sales": parse_sales("total_sales")}
-
-
 def clean(raw: DataFrame, rules: Iterable[str] = LOAD_RULES) -> DataFrame:
     """The lines that pass the rules, with parsed figures and without the columns that nothing reads."""
-    return raw.where(passes(rules)).select(*CLEAN_ROWS.columns).withColumns(parsed_figures())
+    figures = {**{name: parse_price(name) for name in PRICES}, "total_sales": parse_sales("total_sales")}
+    return raw.where(passes(rules)).select(*CLEAN_ROWS.columns).withColumns(figures)
 
 
 def products_of(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Ready-made queries. Each takes ``(spark, data_dir)``, reads the tables in that folder and returns a DataFrame.
+"""Ready-made queries. Each takes ``(spark, source)`` and returns a DataFrame.
 
-None of them changes ``data_dir``. Those that run a job let it write to a new scratch warehouse in the
-session's shared folder, and return what it stored there.
+``source`` is a folder of ``TABLE.parquet`` or a warehouse, and no query changes it. Those that run a job let
+it write to a new scratch warehouse in the session's shared folder, and return what it stored there.
 """
 
 from collections.abc import Callable
@@ -10,8 +10,9 @@ from inspect import getmembers, isfunction
 from pyspark.sql import DataFrame, SparkSession
 
 from pricegap.plans import catalog, daily, exports, insights, lookups, monitor, picks, streams
+from pricegap.sources.warehouse import Source
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:

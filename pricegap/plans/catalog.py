@@ -20,7 +20,7 @@ from pricegap.sources.tables import (
     VARIANT_SNAPSHOTS,
     VARIANTS,
 )
-from pricegap.sources.warehouse import Warehouse
+from pricegap.sources.warehouse import Source, Warehouse, read
 
 ARCHIVE_DATE = date(2025, 3, 28)
 
@@ -35,9 +35,9 @@ RELATIONS = (
 )
 
 
-def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load the newest export, and return the catalog afterwards: the old one if the load was refused."""
-    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, source)
     jobs.load_catalog(warehouse)
     product = ("spu_id", "style_id", "item_name", "brand", "primary_cat")
     return catalog.describe_variants(warehouse.read(VARIANTS), warehouse.read(PRODUCTS)).select(
@@ -45,68 +45,68 @@ def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def catalog_load_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_load_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild the catalog from all exports, and return every loaded variant with the day it was replaced."""
-    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, source)
     jobs.backfill_catalog(warehouse)
     loaded = warehouse.read(VARIANT_SNAPSHOTS).unionByName(warehouse.read(VARIANTS), allowMissingColumns=True)
     return loaded.select("file_name", "sku_id", "spu_id", *FIGURES, F.col("load_date").alias("archived_on"))
 
 
-def catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_merge(spark: SparkSession, source: Source) -> DataFrame:
     """Upsert all dated exports into the variants, and return each variant with what happened to it."""
-    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, source)
     jobs.merge_exports(warehouse)
     merged = warehouse.read(jobs.MERGED_VARIANTS)
     return merged.select("sku_id", "spu_id", "size_spec", "size_kr", *FIGURES, "file_name", "action")
 
 
-def size_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_enrichment(spark: SparkSession, source: Source) -> DataFrame:
     """Extract sizes from the variants' specs, and return the sizes that are then stored."""
-    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, source)
     jobs.enrich_sizes(warehouse)
     return warehouse.read(VARIANTS).select("sku_id", "spu_id", "size_spec", *SIZE_COLUMNS)
 
 
-def snapshot_archive(spark: SparkSession, data_dir: str, load_date: date = ARCHIVE_DATE) -> DataFrame:
+def snapshot_archive(spark: SparkSession, source: Source, load_date: date = ARCHIVE_DATE) -> DataFrame:
     """Archive the variants under ``load_date``, and return that date's snapshots with the new ones marked."""
-    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, source)
     existing = warehouse.read(VARIANT_SNAPSHOTS).where(F.col("load_date") == load_date)
     added = jobs.archive_variants(warehouse, load_date)
     snapshots = existing.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
     return snapshots.select("sku_id", "load_date", "spu_id", "size_spec", *FIGURES, "file_name", "added")
 
 
-def variant_schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
+def variant_schema_evolve(spark: SparkSession, source: Source) -> DataFrame:
     """Variant rows from before and after the size columns were added, stored and read as one table."""
-    both = jobs.unify_variant_layouts(Warehouse.scratch(spark, data_dir))
+    both = jobs.unify_variant_layouts(Warehouse.scratch(spark, source))
     return both.select("sku_id", "load_date", "layout", "spu_id", "size_spec", *SIZE_COLUMNS, "cn_lowest")
 
 
-def load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reconcile(spark: SparkSession, source: Source) -> DataFrame:
     """For each export, whether the catalog already holds it or it should be loaded, or loaded again."""
-    return integrity.reconcile(*(table.read(spark, data_dir) for table in (EXPORT_ROWS, PRODUCTS, VARIANTS)))
+    return integrity.reconcile(*(read(spark, source, table) for table in (EXPORT_ROWS, PRODUCTS, VARIANTS)))
 
 
-def load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The catalog's totals and the sizes of its five latest snapshots."""
-    return integrity.catalog_totals(*(table.read(spark, data_dir) for table in (PRODUCTS, VARIANTS, VARIANT_SNAPSHOTS)))
+    return integrity.catalog_totals(*(read(spark, source, table) for table in (PRODUCTS, VARIANTS, VARIANT_SNAPSHOTS)))
 
 
-def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_check(spark: SparkSession, source: Source) -> DataFrame:
     """For each relation between tables, how many rows point at something that is gone."""
     counts = (
-        integrity.count_orphans(f"{table.name}.{column}", table.read(spark, data_dir), target.read(spark, data_dir), column)
+        integrity.count_orphans(f"{table.name}.{column}", read(spark, source, table), read(spark, source, target), column)
         for table, column, target in RELATIONS
     )
     return reduce(DataFrame.union, counts)
 
 
-def size_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How many stored variants have which kind of size."""
-    return catalog.size_coverage(VARIANTS.read(spark, data_dir))
+    return catalog.size_coverage(read(spark, source, VARIANTS))
 
 
-def unsized_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def unsized_samples(spark: SparkSession, source: Source) -> DataFrame:
     """Five variants without any size, as examples of specs that extraction does not understand."""
-    return catalog.unsized_samples(VARIANTS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
+    return catalog.unsized_samples(read(spark, source, VARIANTS), read(spark, source, PRODUCTS))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pricegap.functions.times import day_of
 from pricegap.jobs import daily as jobs
 from pricegap.sources.tables import PICK_LOG
-from pricegap.sources.warehouse import Warehouse
+from pricegap.sources.warehouse import Source, Warehouse
 
 
-def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Run the morning's ingest, and return its report as one row; no row if there is no export."""
-    report = jobs.run_ingest(Warehouse.scratch(spark, data_dir))
+    report = jobs.run_ingest(Warehouse.scratch(spark, source))
     columns = (
         F.lit(value).cast("string" if name in ("file_name", "action") else "bigint").alias(name)
         for name, value in asdict(report).items()
@@ -22,9 +22,9 @@ def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.range(1 if report.file_name else 0, numPartitions=1).select(*columns)
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run(spark: SparkSession, source: Source) -> DataFrame:
     """Ingest, pick and publish, and return the day's picks; none if the export is missing or refused."""
-    report = jobs.run_day(Warehouse.scratch(spark, data_dir))
+    report = jobs.run_day(Warehouse.scratch(spark, source))
     if report.errors:
         raise ExceptionGroup("the daily run broke down", report.errors)
     picks = report.pick.picks if report.pick else PICK_LOG.empty(spark)

@@ -7,87 +7,89 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricegap.jobs.imports import only_brands
 from pricegap.operators import crawls, exports, files, integrity, profiling, sketches
+from pricegap.session import spread
 from pricegap.sources import workbooks
 from pricegap.sources.tables import CATALOG_PAGES, EXPORT_FILES, EXPORT_ROWS, FIGURES
+from pricegap.sources.warehouse import Source, read, read_as_stored
 
 # Defaults for the queries that depend on a moment or on a seller's own settings.
 FRESH_AT = datetime(2025, 4, 2, 12)
 WANTED_BRANDS = ("zorvane", "KELVORN KIDS", "Fenwyra", "osker", "Osker Ridge", "évrillon", "Nowhere Made")
 
 
-def export_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_latest(spark: SparkSession, source: Source) -> DataFrame:
     """The export that each download folder would have loaded next."""
-    return files.latest_exports(EXPORT_FILES.read(spark, data_dir))
+    return files.latest_exports(read(spark, source, EXPORT_FILES))
 
 
-def export_fresh(spark: SparkSession, data_dir: str, now: datetime = FRESH_AT) -> DataFrame:
+def export_fresh(spark: SparkSession, source: Source, now: datetime = FRESH_AT) -> DataFrame:
     """Per folder and recency setting, the export that makes a new download unnecessary at ``now``."""
-    return files.fresh_exports(EXPORT_FILES.read(spark, data_dir), now)
+    return files.fresh_exports(read(spark, source, EXPORT_FILES), now)
 
 
-def workbook_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_layout(spark: SparkSession, source: Source) -> DataFrame:
     """The sheets, size and missing headers of each stored workbook, as a warning of layout changes."""
-    return workbooks.workbook_layouts(EXPORT_FILES.read(spark, data_dir))
+    return workbooks.workbook_layouts(spread(read(spark, source, EXPORT_FILES)))
 
 
-def catalog_pages_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_pages_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """The items of each crawl through the paged product list, in list order."""
-    return crawls.flatten_pages(CATALOG_PAGES.read(spark, data_dir))
+    return crawls.flatten_pages(spread(read(spark, source, CATALOG_PAGES)))
 
 
-def export_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_clean(spark: SparkSession, source: Source) -> DataFrame:
     """The export lines that a load keeps, with prices and sales as numbers."""
-    return exports.clean(EXPORT_ROWS.read(spark, data_dir))
+    return exports.clean(read(spark, source, EXPORT_ROWS))
 
 
-def products_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_dedup(spark: SparkSession, source: Source) -> DataFrame:
     """The products that each export would load, each described by its first kept line."""
-    return exports.products_of(export_clean(spark, data_dir))
+    return exports.products_of(export_clean(spark, source))
 
 
-def brand_allowlist(spark: SparkSession, data_dir: str, wanted: Sequence[str] = WANTED_BRANDS) -> DataFrame:
+def brand_allowlist(spark: SparkSession, source: Source, wanted: Sequence[str] = WANTED_BRANDS) -> DataFrame:
     """The export lines of the brands that a seller trades."""
-    lines = only_brands(EXPORT_ROWS.read(spark, data_dir), wanted)
+    lines = only_brands(read(spark, source, EXPORT_ROWS), wanted)
     return lines.select("file_name", "row_no", "spu_id", "sku_id", "brand", "brand_key")
 
 
-def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_diff(spark: SparkSession, source: Source) -> DataFrame:
     """What each dated export added, removed or repriced."""
-    return exports.daily_differences(EXPORT_ROWS.read(spark, data_dir))
+    return exports.daily_differences(read(spark, source, EXPORT_ROWS))
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """How many lines each cleaning rule costs each export."""
-    return profiling.cleaning_funnel(EXPORT_ROWS.read(spark, data_dir))
+    return profiling.cleaning_funnel(read(spark, source, EXPORT_ROWS))
 
 
-def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_check(spark: SparkSession, source: Source) -> DataFrame:
     """Each export's violations of the catalog's rules, and which of them would stop its load."""
-    return integrity.constraint_violations(EXPORT_ROWS.read(spark, data_dir))
+    return integrity.constraint_violations(read(spark, source, EXPORT_ROWS))
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Types, nulls and distinct values of the exports' columns, including those that no load reads."""
-    return profiling.column_profile(spark.read.parquet(EXPORT_ROWS.path(data_dir)))
+    return profiling.column_profile(read_as_stored(spark, source, EXPORT_ROWS))
 
 
-def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_cardinality(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct values of every column of every export, from one scan."""
-    raw = spark.read.parquet(EXPORT_ROWS.path(data_dir))
+    raw = read_as_stored(spark, source, EXPORT_ROWS)
     return sketches.column_cardinality(raw, "file_name", raw.drop("file_name", "row_no").columns)
 
 
-def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Each export's brands and categories, by their number of usable lines."""
-    return profiling.value_distribution(EXPORT_ROWS.read(spark, data_dir))
+    return profiling.value_distribution(read(spark, source, EXPORT_ROWS))
 
 
-def top_sales_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sales_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The 30 commonest sales texts, to see what the sales rule lets through."""
-    return profiling.top_sales_labels(EXPORT_ROWS.read(spark, data_dir))
+    return profiling.top_sales_labels(read(spark, source, EXPORT_ROWS))
 
 
-def export_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_preview(spark: SparkSession, source: Source) -> DataFrame:
     """The first three lines of each export."""
     shown = ("spu_id", "sku_id", "style_id", "item_name", "brand", "primary_cat", "size_spec", *FIGURES)
-    return profiling.preview(EXPORT_ROWS.read(spark, data_dir)).select("file_name", "position", "row_no", *shown)
+    return profiling.preview(read(spark, source, EXPORT_ROWS)).select("file_name", "position", "row_no", *shown)

@@ -4,89 +4,92 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricegap.models import availability, categories, forecast, listings, missing_prices, price_index, segments
 from pricegap.operators import identity, prices, sketches
+from pricegap.session import spread
 from pricegap.sources.tables import OBSERVATIONS, OFFER_LOG, PRODUCTS, SEARCH_PAGES, VARIANT_SNAPSHOTS, VARIANTS
+from pricegap.sources.warehouse import Source, read
 
 
-def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_price_bars(spark: SparkSession, source: Source) -> DataFrame:
     """Each variant's observed resale prices, condensed to one bar per day."""
-    return prices.daily_bars(OBSERVATIONS.read(spark, data_dir))
+    return prices.daily_bars(read(spark, source, OBSERVATIONS))
 
 
-def variant_price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def variant_price_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Each variant's snapshots as ranges of unchanged prices, for looking up the price of any date."""
-    return prices.price_versions(VARIANT_SNAPSHOTS.read(spark, data_dir))
+    return prices.price_versions(read(spark, source, VARIANT_SNAPSHOTS))
 
 
-def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """Snapshots whose price doubled or halved against the week before, and so should not be trusted."""
-    return prices.price_spikes(VARIANT_SNAPSHOTS.read(spark, data_dir))
+    return prices.price_spikes(read(spark, source, VARIANT_SNAPSHOTS))
 
 
-def size_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_premium(spark: SparkSession, source: Source) -> DataFrame:
     """How much more or less each shoe size resells for, per brand."""
-    return prices.size_premium(PRODUCTS.read(spark, data_dir), VARIANTS.read(spark, data_dir))
+    return prices.size_premium(read(spark, source, PRODUCTS), read(spark, source, VARIANTS))
 
 
-def pick_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """What the pick rule would have earned on each past date, selling a week later."""
-    return prices.backtest(*(table.read(spark, data_dir) for table in (VARIANT_SNAPSHOTS, PRODUCTS, OFFER_LOG)))
+    return prices.backtest(*(read(spark, source, table) for table in (VARIANT_SNAPSHOTS, PRODUCTS, OFFER_LOG)))
 
 
-def brand_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_price_index(spark: SparkSession, source: Source) -> DataFrame:
     """Each brand's resale price level per day, unaffected by which variants happen to be listed."""
-    return price_index.brand_price_index(VARIANT_SNAPSHOTS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
+    return price_index.brand_price_index(read(spark, source, VARIANT_SNAPSHOTS), read(spark, source, PRODUCTS))
 
 
-def approx_price_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_gap_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Per brand, how retail prices are spread relative to resale prices."""
-    return sketches.price_ratio_quantiles(OBSERVATIONS.read(spark, data_dir))
+    return sketches.price_ratio_quantiles(read(spark, source, OBSERVATIONS))
 
 
-def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_products(spark: SparkSession, source: Source) -> DataFrame:
     """The products with at least 1% of all observations."""
-    return sketches.hot_products(OBSERVATIONS.read(spark, data_dir))
+    return sketches.hot_products(read(spark, source, OBSERVATIONS))
 
 
-def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_product_names(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of products that are named nearly alike, such as re-listings and other colours."""
-    return identity.similar_names(PRODUCTS.read(spark, data_dir))
+    return identity.similar_names(read(spark, source, PRODUCTS))
 
 
-def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The groups into which shared styles and shared listings chain the products."""
-    return identity.identity_groups(PRODUCTS.read(spark, data_dir), OFFER_LOG.read(spark, data_dir))
+    return identity.identity_groups(read(spark, source, PRODUCTS), read(spark, source, OFFER_LOG))
 
 
-def resale_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def resale_price_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Each variant's resale price on the latest snapshot date, as forecast from the dates before."""
-    return forecast.forecast_prices(VARIANT_SNAPSHOTS.read(spark, data_dir))
+    return forecast.forecast_prices(read(spark, source, VARIANT_SNAPSHOTS))
 
 
-def missing_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_price_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """What each variant would resell for, also where nobody offers it."""
-    return missing_prices.estimate_prices(VARIANTS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
+    return missing_prices.estimate_prices(read(spark, source, VARIANTS), read(spark, source, PRODUCTS))
 
 
-def sellout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def sellout_risk_model(spark: SparkSession, source: Source) -> DataFrame:
     """How urgent each recent in-stock offer is."""
-    return availability.sellout_risk(OFFER_LOG.read(spark, data_dir))
+    return availability.sellout_risk(read(spark, source, OFFER_LOG))
 
 
-def lookup_hit_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_hit_model(spark: SparkSession, source: Source) -> DataFrame:
     """How promising a first lookup of each product is."""
-    return availability.lookup_hit_chance(PRODUCTS.read(spark, data_dir), OFFER_LOG.read(spark, data_dir))
+    return availability.lookup_hit_chance(read(spark, source, PRODUCTS), read(spark, source, OFFER_LOG))
 
 
-def category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_model(spark: SparkSession, source: Source) -> DataFrame:
     """A category for every product, so that shoes without one can reach the worklist."""
-    return categories.predict_categories(PRODUCTS.read(spark, data_dir))
+    return categories.predict_categories(read(spark, source, PRODUCTS))
 
 
-def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_segments(spark: SparkSession, source: Source) -> DataFrame:
     """The products in six groups of like price, sales and spread."""
-    return segments.segment_products(VARIANTS.read(spark, data_dir))
+    return segments.segment_products(read(spark, source, VARIANTS))
 
 
-def listing_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_match_model(spark: SparkSession, source: Source) -> DataFrame:
     """Each search page's most likely card, and whether the substring rule chose the same."""
-    return listings.rank_listings(*(table.read(spark, data_dir) for table in (SEARCH_PAGES, PRODUCTS, OFFER_LOG)))
+    pages = spread(read(spark, source, SEARCH_PAGES))
+    return listings.rank_listings(pages, read(spark, source, PRODUCTS), read(spark, source, OFFER_LOG))

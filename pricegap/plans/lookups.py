@@ -9,6 +9,7 @@ from pricegap.functions.times import start_of
 from pricegap.jobs import offers as jobs
 from pricegap.operators import lookups, offers, worklist
 from pricegap.operators.timeline import latest_day
+from pricegap.session import spread
 from pricegap.sources.tables import (
     LISTING_COLUMNS,
     OFFER_LOG,
@@ -18,62 +19,62 @@ from pricegap.sources.tables import (
     SEARCH_PAGES,
     VARIANTS,
 )
-from pricegap.sources.warehouse import Warehouse
+from pricegap.sources.warehouse import Source, Warehouse, read
 
 
-def lookup_worklist(spark: SparkSession, data_dir: str, price_floor: int = 0) -> DataFrame:
+def lookup_worklist(spark: SparkSession, source: Source, price_floor: int = 0) -> DataFrame:
     """The styles that are still to be looked up on the offer log's latest day."""
-    products, variants, offer_log = (table.read(spark, data_dir) for table in (PRODUCTS, VARIANTS, OFFER_LOG))
+    products, variants, offer_log = (read(spark, source, table) for table in (PRODUCTS, VARIANTS, OFFER_LOG))
     return worklist.worklist(products, variants, offer_log, latest_day(offer_log, "updated_at"), price_floor)
 
 
-def worklist_batch(spark: SparkSession, data_dir: str, size: int = 100, price_floor: int = 50_000) -> DataFrame:
+def worklist_batch(spark: SparkSession, source: Source, size: int = 100, price_floor: int = 50_000) -> DataFrame:
     """The next styles to hand to the page fetcher, leaving out those with a cheap variant."""
-    return worklist.next_batch(lookup_worklist(spark, data_dir, price_floor), size)
+    return worklist.next_batch(lookup_worklist(spark, source, price_floor), size)
 
 
-def search_cards_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_cards_extract(spark: SparkSession, source: Source) -> DataFrame:
     """All product cards of all stored search pages."""
-    return lookups.search_cards(SEARCH_PAGES.read(spark, data_dir))
+    return lookups.search_cards(spread(read(spark, source, SEARCH_PAGES)))
 
 
-def listing_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_match(spark: SparkSession, source: Source) -> DataFrame:
     """The listing that each search page offers for its style, where it has one."""
-    return lookups.listing_matches(SEARCH_PAGES.read(spark, data_dir)).drop("fetched_at")
+    return lookups.listing_matches(spread(read(spark, source, SEARCH_PAGES))).drop("fetched_at")
 
 
-def size_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_stock(spark: SparkSession, source: Source) -> DataFrame:
     """The stock of each size at each visit to a listing."""
-    return lookups.size_stock(OPTION_PAYLOADS.read(spark, data_dir))
+    return lookups.size_stock(spread(read(spark, source, OPTION_PAYLOADS)))
 
 
-def stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The stock at each visit to a listing, in one line."""
-    return lookups.stock_summary(OPTION_PAYLOADS.read(spark, data_dir))
+    return lookups.stock_summary(spread(read(spark, source, OPTION_PAYLOADS)))
 
 
-def offer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_records(spark: SparkSession, source: Source) -> DataFrame:
     """The offer or not-found marker that each stored search page stands for."""
-    outcomes = lookups.lookup_outcomes(SEARCH_PAGES.read(spark, data_dir))
-    records = lookups.offer_records(outcomes, OPTION_PAYLOADS.read(spark, data_dir))
+    outcomes = lookups.lookup_outcomes(spread(read(spark, source, SEARCH_PAGES)))
+    records = lookups.offer_records(outcomes, spread(read(spark, source, OPTION_PAYLOADS)))
     return records.select("lookup_id", "style_id", *_record_columns())
 
 
-def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How each day's lookups ended."""
-    outcomes = lookups.lookup_outcomes(SEARCH_PAGES.read(spark, data_dir))
-    return lookups.daily_outcomes(outcomes, OPTION_PAYLOADS.read(spark, data_dir))
+    outcomes = lookups.lookup_outcomes(spread(read(spark, source, SEARCH_PAGES)))
+    return lookups.daily_outcomes(outcomes, spread(read(spark, source, OPTION_PAYLOADS)))
 
 
-def offer_lookup_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_lookup_run(spark: SparkSession, source: Source) -> DataFrame:
     """Finish the lookups of the offer log's latest day, and return the records that were appended."""
-    appended = jobs.run_lookups(Warehouse.scratch(spark, data_dir)).appended
+    appended = jobs.run_lookups(Warehouse.scratch(spark, source)).appended
     return appended.select(style_key(), "lookup_id", *_record_columns())
 
 
-def offer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Build the offers table from the finished days of the log, merge in the latest day, and return it."""
-    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, source)
     offer_log = warehouse.read(OFFER_LOG)
     is_latest = F.col("updated_at") >= start_of(latest_day(offer_log, "updated_at"))
     jobs.upsert_offers(warehouse, offer_log.where(~is_latest))
@@ -81,14 +82,14 @@ def offer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(OFFERS).select("style_key", "found", *LISTING_COLUMNS, "in_stock", "updated_at")
 
 
-def sizes_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def sizes_to_json(spark: SparkSession, source: Source) -> DataFrame:
     """Each logged stock list as JSON text, for stores that have no list type."""
-    return OFFER_LOG.read(spark, data_dir).select("seq", "goods_no", sizes_as_json("sizes").alias("sizes_json"))
+    return read(spark, source, OFFER_LOG).select("seq", "goods_no", sizes_as_json("sizes").alias("sizes_json"))
 
 
-def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
     """When each size of each listing was sold out."""
-    return offers.stockout_spells(OFFER_LOG.read(spark, data_dir))
+    return offers.stockout_spells(read(spark, source, OFFER_LOG))
 
 
 def _record_columns() -> list:

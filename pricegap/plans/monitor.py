@@ -11,58 +11,58 @@ from pricegap.operators import monitor, picks
 from pricegap.operators.monitor import CYCLE, KEY
 from pricegap.operators.offers import current_offers
 from pricegap.sources.tables import OBSERVATIONS, OFFER_LOG, PRICE_HISTORY, PRODUCTS, VARIANTS
-from pricegap.sources.warehouse import Warehouse
+from pricegap.sources.warehouse import Source, Warehouse, read
 
 
-def market_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_intersection(spark: SparkSession, source: Source) -> DataFrame:
     """What the monitor watches: the sized variants that both markets carry."""
-    products, variants, offer_log = (table.read(spark, data_dir) for table in (PRODUCTS, VARIANTS, OFFER_LOG))
+    products, variants, offer_log = (read(spark, source, table) for table in (PRODUCTS, VARIANTS, OFFER_LOG))
     item = ("sku_id", "spu_id", "style_id", "brand", "item_name", "size_kr")
     return picks.market_intersection(products, variants, current_offers(offer_log)).select(
         *item, "cn_lowest", "est_payout", "goods_no", "offer_price", "in_stock"
     )
 
 
-def latest_price_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_price_state(spark: SparkSession, source: Source) -> DataFrame:
     """The state that the next cycle will compare each product and size with."""
-    states = monitor.latest_states(PRICE_HISTORY.read(spark, data_dir))
+    states = monitor.latest_states(read(spark, source, PRICE_HISTORY))
     return states.select(*KEY, "seq", "snapshot_at", "goods_no", *STATE_FIELDS)
 
 
-def monitor_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_cycle(spark: SparkSession, source: Source) -> DataFrame:
     """Run one cycle, and return the seeds and changes that it saved."""
-    appended = jobs.run_cycle(Warehouse.scratch(spark, data_dir), datetime.now()).appended
+    appended = jobs.run_cycle(Warehouse.scratch(spark, source), datetime.now()).appended
     return appended.select(*KEY, "kind", "sku_id", "goods_no", *STATE_FIELDS, *PREVIOUS_FIELDS)
 
 
-def monitor_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_seed(spark: SparkSession, source: Source) -> DataFrame:
     """Give each observed product and size without history a first state, and return those states."""
-    seeds = jobs.seed_history(Warehouse.scratch(spark, data_dir))
+    seeds = jobs.seed_history(Warehouse.scratch(spark, source))
     return seeds.select(*KEY, "style_id", "goods_no", "cn_lowest", "est_payout", "offer_price", "in_stock", "snapshot_at")
 
 
-def change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_detect(spark: SparkSession, source: Source) -> DataFrame:
     """The observations that disagree with the history as it stood at their time."""
-    return monitor.differences_from_history(OBSERVATIONS.read(spark, data_dir), PRICE_HISTORY.read(spark, data_dir))
+    return monitor.differences_from_history(read(spark, source, OBSERVATIONS), read(spark, source, PRICE_HISTORY))
 
 
-def change_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_replay(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild a price history from all observations, and return it."""
-    history = jobs.replay_history(Warehouse.scratch(spark, data_dir))
+    history = jobs.replay_history(Warehouse.scratch(spark, source))
     return history.select(*KEY, F.col("snapshot_at").alias("observed_at"), "seq", "kind", *STATE_FIELDS, *PREVIOUS_FIELDS)
 
 
-def change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Every change in the observations, in words."""
-    changes = monitor.replay(OBSERVATIONS.read(spark, data_dir), keep=is_change())
+    changes = monitor.replay(read(spark, source, OBSERVATIONS), keep=is_change())
     return changes.select(*CYCLE, change_message().alias("message"))
 
 
-def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How much each observed cycle checked, and how much of it had changed."""
-    return monitor.cycle_summary(monitor.replay(OBSERVATIONS.read(spark, data_dir)), "observed_at")
+    return monitor.cycle_summary(monitor.replay(read(spark, source, OBSERVATIONS)), "observed_at")
 
 
-def monitor_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The products and sizes that one saved state cannot represent, because their colours disagree."""
-    return monitor.key_conflicts(OBSERVATIONS.read(spark, data_dir))
+    return monitor.key_conflicts(read(spark, source, OBSERVATIONS))

@@ -9,125 +9,125 @@ from pricegap.jobs import picks as jobs
 from pricegap.operators import feed, offers, pick_log, picks, sketches
 from pricegap.operators.timeline import latest_day
 from pricegap.sources.tables import FEED, OFFER_LOG, PICK_LOG, PRODUCTS, VARIANTS
-from pricegap.sources.warehouse import Warehouse
+from pricegap.sources.warehouse import Source, Warehouse, read
 
 _MARGINS = ("margin", "margin_pct", "cn_margin", "cn_margin_pct")
 _PICKED_ITEM = ("sku_id", "spu_id", "style_id", "brand", "item_name", "size_kr")
 _PICK = (*_PICKED_ITEM, "est_payout", "cn_lowest", "avg_30_day", "total_sales", "offer_price", "goods_no", *_MARGINS)
 
 
-def current_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_picks(spark: SparkSession, source: Source) -> DataFrame:
     """What is worth buying right now, with margins and the reason in words. Nothing is written."""
-    return _current(spark, data_dir).select(*_PICK, pick_reason().alias("pick_reason"))
+    return _current(spark, source).select(*_PICK, pick_reason().alias("pick_reason"))
 
 
-def pick_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_run(spark: SparkSession, source: Source) -> DataFrame:
     """Save the current picks to the pick log, and return them as saved."""
-    return jobs.run_picks(Warehouse.scratch(spark, data_dir), datetime.now()).picks.select(*_PICK)
+    return jobs.run_picks(Warehouse.scratch(spark, source), datetime.now()).picks.select(*_PICK)
 
 
-def pick_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_dry_run(spark: SparkSession, source: Source) -> DataFrame:
     """How many picks there would be at fees from 30% down to nothing."""
-    return picks.count_at_fee_levels(*_catalog(spark, data_dir), offers.current_offers(OFFER_LOG.read(spark, data_dir)))
+    return picks.count_at_fee_levels(*_catalog(spark, source), offers.current_offers(read(spark, source, OFFER_LOG)))
 
 
-def picks_over_offer_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def picks_over_offer_log(spark: SparkSession, source: Source) -> DataFrame:
     """Every logged offer, however old, that would be a pick at today's resale prices."""
-    found = picks.find_picks(*_catalog(spark, data_dir), offers.keyed_offers(OFFER_LOG.read(spark, data_dir)))
+    found = picks.find_picks(*_catalog(spark, source), offers.keyed_offers(read(spark, source, OFFER_LOG)))
     prices = ("offer_price", "cn_lowest", "cn_margin")
     return found.select("sku_id", "offer_seq", "spu_id", "style_id", "size_kr", "goods_no", *prices, "updated_at")
 
 
-def picks_size_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def picks_size_in_stock(spark: SparkSession, source: Source) -> DataFrame:
     """The current picks, each with the retailer's stock of its very size."""
-    checked = picks.with_size_status(_current(spark, data_dir))
+    checked = picks.with_size_status(_current(spark, source))
     return checked.select("sku_id", "spu_id", "size_kr", "goods_no", "offer_price", "cn_margin", "size_status")
 
 
-def top_picks_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_picks_per_brand(spark: SparkSession, source: Source) -> DataFrame:
     """A shortlist of ten products per brand."""
-    best = picks.best_products_per_brand(_current(spark, data_dir))
+    best = picks.best_products_per_brand(_current(spark, source))
     prices = ("offer_price", "cn_lowest", "cn_margin")
     return best.select("brand_key", "position", "spu_id", "sku_id", "size_kr", *prices, "picked_variants")
 
 
-def purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_plan(spark: SparkSession, source: Source) -> DataFrame:
     """The picks to buy with a tenth of what all of them would cost."""
-    return picks.plan_purchases(_current(spark, data_dir))
+    return picks.plan_purchases(_current(spark, source))
 
 
-def stale_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_offers(spark: SparkSession, source: Source) -> DataFrame:
     """The offers that should be looked up again before anyone buys on them."""
-    return offers.stale_offers(OFFER_LOG.read(spark, data_dir), _current(spark, data_dir))
+    return offers.stale_offers(read(spark, source, OFFER_LOG), _current(spark, source))
 
 
-def brand_coverage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_coverage_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Where each brand's products drop out on the way from catalog to pick."""
-    return picks.coverage_funnel(*_catalog(spark, data_dir), OFFER_LOG.read(spark, data_dir))
+    return picks.coverage_funnel(*_catalog(spark, source), read(spark, source, OFFER_LOG))
 
 
-def pick_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_margins(spark: SparkSession, source: Source) -> DataFrame:
     """The margins and reason of every saved pick, from its saved prices."""
-    saved = PICK_LOG.read(spark, data_dir).withColumns(margins())
+    saved = read(spark, source, PICK_LOG).withColumns(margins())
     return saved.select("pick_id", *_MARGINS, pick_reason().alias("pick_reason"))
 
 
-def pick_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_brand_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The latest run's picks by brand."""
-    return pick_log.brand_summary(pick_log.recent_picks(PICK_LOG.read(spark, data_dir)))
+    return pick_log.brand_summary(pick_log.recent_picks(read(spark, source, PICK_LOG)))
 
 
-def pick_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_history(spark: SparkSession, source: Source) -> DataFrame:
     """Saved picks and runs per day."""
-    return pick_log.picks_per_day(PICK_LOG.read(spark, data_dir))
+    return pick_log.picks_per_day(read(spark, source, PICK_LOG))
 
 
-def pick_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """For how many run days in a row each product and size stayed a pick."""
-    return pick_log.streaks(PICK_LOG.read(spark, data_dir))
+    return pick_log.streaks(read(spark, source, PICK_LOG))
 
 
-def approx_weekly_pick_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_pick_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Store a sketch per brand and day, and estimate from those how varied each trailing week's picks were."""
-    return sketches.trailing_reach(jobs.store_pick_sketches(Warehouse.scratch(spark, data_dir)))
+    return sketches.trailing_reach(jobs.store_pick_sketches(Warehouse.scratch(spark, source)))
 
 
-def dashboard_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_feed_export(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the dashboard's JSON feed, and return it as read back."""
-    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, source)
     jobs.publish_feed(warehouse)
     return warehouse.read(FEED)
 
 
-def feed_search(spark: SparkSession, data_dir: str, searches: dict[str, feed.Search] | None = None) -> DataFrame:
+def feed_search(spark: SparkSession, source: Source, searches: dict[str, feed.Search] | None = None) -> DataFrame:
     """The feed rows of some named searches; by default one by date, one by brand and text, and one by text."""
     searches = searches or {
-        "latest": feed.Search(snap_date=latest_day(PICK_LOG.read(spark, data_dir), "snapshot_at").cast("string")),
+        "latest": feed.Search(snap_date=latest_day(read(spark, source, PICK_LOG), "snapshot_at").cast("string")),
         "brand_text": feed.Search(brand="Zorvane", text="RUNNER"),
         "text": feed.Search(text="0-0"),
     }
     shown = ("snap_date", "spu_id", "style_id", "brand", "size_kr", "display_name", "offer_price", "cn_lowest")
-    return feed.search_feed(_feed(spark, data_dir), searches).select("search_name", *shown, "match_count")
+    return feed.search_feed(_feed(spark, source), searches).select("search_name", *shown, "match_count")
 
 
-def feed_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_sorted(spark: SparkSession, source: Source) -> DataFrame:
     """Each feed row's place on the dashboard, so that any page of it can be fetched by position."""
-    placed = feed.with_display_position(_feed(spark, data_dir))
+    placed = feed.with_display_position(_feed(spark, source))
     return placed.select("position", *feed.DISPLAY_ORDER, "snap_date", "spu_id", "offer_name", "offer_price", "cn_lowest")
 
 
-def brand_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_facets(spark: SparkSession, source: Source) -> DataFrame:
     """The entries of the dashboard's brand filter."""
-    return feed.brand_facets(PICK_LOG.read(spark, data_dir))
+    return feed.brand_facets(read(spark, source, PICK_LOG))
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return PRODUCTS.read(spark, data_dir), VARIANTS.read(spark, data_dir)
+def _catalog(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    return read(spark, source, PRODUCTS), read(spark, source, VARIANTS)
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return picks.find_picks(*_catalog(spark, data_dir), offers.current_offers(OFFER_LOG.read(spark, data_dir)))
+def _current(spark: SparkSession, source: Source) -> DataFrame:
+    return picks.find_picks(*_catalog(spark, source), offers.current_offers(read(spark, source, OFFER_LOG)))
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.build_feed(PICK_LOG.read(spark, data_dir), OFFER_LOG.read(spark, data_dir))
+def _feed(spark: SparkSession, source: Source) -> DataFrame:
+    return feed.build_feed(read(spark, source, PICK_LOG), read(spark, source, OFFER_LOG))

@@ -5,38 +5,38 @@ from pyspark.sql import functions as F
 
 from pricegap.functions.changes import PREVIOUS_FIELDS, STATE_FIELDS
 from pricegap.operators.monitor import KEY
-from pricegap.sources.warehouse import Warehouse
+from pricegap.sources.warehouse import Source, Warehouse
 from pricegap.streaming import exports, observations, retail
 
 
-def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The seeds and changes in the observations, taken in order of arrival."""
-    history = observations.stream_changes(Warehouse.scratch(spark, data_dir))
+    history = observations.stream_changes(Warehouse.scratch(spark, source))
     return history.select("seq", *KEY, F.col("snapshot_at").alias("observed_at"), "kind", *STATE_FIELDS, *PREVIOUS_FIELDS)
 
 
-def pick_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_alert_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The variants seen at a profitable price on each day."""
-    return observations.stream_pick_alerts(Warehouse.scratch(spark, data_dir))
+    return observations.stream_pick_alerts(Warehouse.scratch(spark, source))
 
 
-def observation_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_window_stream(spark: SparkSession, source: Source) -> DataFrame:
     """Each brand's observations, stock and price gap over two hours, every half hour."""
-    return observations.stream_brand_windows(Warehouse.scratch(spark, data_dir))
+    return observations.stream_brand_windows(Warehouse.scratch(spark, source))
 
 
-def offer_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_upsert_stream(spark: SparkSession, source: Source) -> DataFrame:
     """Each style's current offer, with when and how often it was looked up."""
-    offers = retail.stream_offers(Warehouse.scratch(spark, data_dir))
+    offers = retail.stream_offers(Warehouse.scratch(spark, source))
     checked_at = F.col("updated_at").alias("checked_at")
     return offers.select("style_key", "goods_no", "price", "in_stock", "found_at", checked_at, "lookup_count")
 
 
-def lookup_stock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_stock_stream(spark: SparkSession, source: Source) -> DataFrame:
     """Matched searches paired with the visits that followed them."""
-    return retail.stream_stocked_listings(Warehouse.scratch(spark, data_dir))
+    return retail.stream_stocked_listings(Warehouse.scratch(spark, source))
 
 
-def export_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_ingest_stream(spark: SparkSession, source: Source) -> DataFrame:
     """Per export, how many lines were read and kept while they were cleaned into a table."""
-    return exports.stream_exports(Warehouse.scratch(spark, data_dir))
+    return exports.stream_exports(Warehouse.scratch(spark, source))

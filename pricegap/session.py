@@ -1,13 +1,14 @@
-"""Spark session settings and the shared folder that holds checkpoints and scratch output."""
+"""The Spark session, its shared folder, and a few ways of running work on it."""
 
 import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -67,6 +68,22 @@ def measure(**figures: DataFrame) -> dict:
     return spark.sql("SELECT 1").select(*(rows.scalar().alias(name) for name, rows in figures.items())).first().asDict()
 
 
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions at the same time, so that one's last tasks do not idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan of documents out to all cores if its files are too few or too small to reach them.
+
+    Spark sizes scan tasks by bytes, which says little about the cost of parsing. A large scan is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

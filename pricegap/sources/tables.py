@@ -278,12 +278,16 @@ MONITOR_STATE = Table(
     },
 )
 
-BRAND_WINDOWS = Table(
-    "brand_windows",
+COUNTED_OBSERVATIONS = Table(
+    "counted_observations",
+    {"seq": "bigint", "observed_at": TIME, "brand_key": "string", "in_stock": "boolean", "cn_margin": "bigint"},
+)
+
+BRAND_STEPS = Table(
+    "brand_steps",
     {
-        "window_start": TIME,
+        "step_start": TIME,
         "brand_key": "string",
-        **_typed("bigint", "observation_count", "in_stock_count"),
-        "avg_cn_margin": "double",
+        **_typed("bigint", "observation_count", "in_stock_count", "margin_sum", "margin_count"),
     },
 )

@@ -1,6 +1,7 @@
 """The folders that jobs read and write.
 
-A warehouse starts from the tables in a read-only ``source`` folder and keeps every change in ``target``::
+A warehouse starts from a read-only ``source``, which is a folder of ``TABLE.parquet`` or another warehouse,
+and keeps every change in ``target``::
 
     target/TABLE/batch=NAME/                  rows appended to the source's table
     target/versions/NUMBER/TABLE/batch=NAME/  a replacement of the table, and rows appended to it since
@@ -15,24 +16,25 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricegap.session import scratch_folder
+from pricegap.session import scratch_folder, side_by_side
 from pricegap.sources.tables import Table
 
 
 class Warehouse:
     """Reads tables as they stand, appends batches to them and replaces them."""
 
-    def __init__(self, spark: SparkSession, target: str, source: str | None = None):
+    def __init__(self, spark: SparkSession, target: str, source: Source | None = None):
         self.spark = spark
         self.target = target
         self.source = source
         self._folders = _Folders(spark)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, source: str | None = None) -> Warehouse:
+    def scratch(cls, spark: SparkSession, source: Source | None = None) -> Warehouse:
         """A warehouse over ``source`` whose changes go to a new place in the session's shared folder."""
         return cls(spark, scratch_folder(spark), source)
 
@@ -42,16 +44,9 @@ class Warehouse:
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """The table as it stands now. Later changes to the warehouse do not alter the returned frame."""
-        replacement = self._replacement(table)
-        if replacement:
-            return self._load(table, replacement)
-        parts = []
-        if self.source and self._folders.exists(table.path(self.source)):
-            parts.append(table.read(self.spark, self.source).select(*table.columns))
-        if self._folders.exists(f"{self.target}/{table.name}"):
-            parts.append(self._load(table, f"{self.target}/{table.name}"))
+        parts = self._parts(table)
         if parts:
-            return parts[0].union(parts[1]) if len(parts) == 2 else parts[0]
+            return reduce(DataFrame.unionByName, parts)
         if missing_ok:
             return table.empty(self.spark)
         raise FileNotFoundError(f"table {table.name} is neither in {self.source} nor in {self.target}")
@@ -75,8 +70,8 @@ class Warehouse:
     def replace(self, contents: Mapping[Table, DataFrame], batch: str = "base") -> None:
         """Replace all the given tables at once. The new contents may be computed from the old."""
         staging = self._staging()
-        for table, rows in contents.items():
-            _write(table, rows, _batch_folder(f"{staging}/{table.name}", batch))
+        folders = {table: _batch_folder(f"{staging}/{table.name}", batch) for table in contents}
+        side_by_side(self.spark, (partial(_write, table, rows, folders[table]) for table, rows in contents.items()))
         newest = self._folders.last_match(f"{self.target}/versions/*")
         number = int(newest.rsplit("/", 1)[1].split("-")[0]) + 1 if newest else 1
         self._folders.rename(staging, f"{self.target}/versions/{number:09d}-{_unique_name()}")
@@ -92,6 +87,19 @@ class Warehouse:
         """Where a stream keeps its progress: beside its tables, because batch names tie the two together."""
         return f"{self.target}/_checkpoints/{name}"
 
+    def _parts(self, table: Table) -> list[DataFrame]:
+        replacement = self._replacement(table)
+        if replacement:
+            return [self._load(table, replacement)]
+        parts = []
+        if isinstance(self.source, Warehouse):
+            parts += self.source._parts(table)
+        elif self.source and self._folders.exists(table.path(self.source)):
+            parts.append(table.read(self.spark, self.source))
+        if self._folders.exists(f"{self.target}/{table.name}"):
+            parts.append(self._load(table, f"{self.target}/{table.name}"))
+        return parts
+
     def _replacement(self, table: Table) -> str | None:
         return self._folders.last_match(f"{self.target}/versions/*/{table.name}")
 
@@ -102,6 +110,19 @@ class Warehouse:
         return self.spark.read.load(folder, table.file_format, table.ddl).drop("batch")
 
 
+Source = str | Warehouse
+
+
+def read(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """A table from a folder of ``TABLE.parquet``, or as it stands in a warehouse."""
+    return source.read(table) if isinstance(source, Warehouse) else table.read(spark, source)
+
+
+def read_as_stored(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """Like :func:`read`, but an input folder's table keeps its column order and its undeclared columns."""
+    return source.read(table) if isinstance(source, Warehouse) else spark.read.parquet(table.path(source))
+
+
 def _unique_name() -> str:
     return f"w{uuid.uuid4().hex[:16]}"
 

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.functions.exports import passes
-from pricegap.functions.records import or_zero
-from pricegap.operators.exports import parsed_figures
+from pricegap.operators.exports import clean
 from pricegap.sources.tables import CLEAN_ROWS, EXPORT_ROWS, LOAD_COUNTS
 from pricegap.sources.warehouse import Warehouse
 from pricegap.streaming.runner import CATCH_UP, Pace, arrivals, batch_name, run_stream
@@ -14,12 +12,11 @@ from pricegap.streaming.runner import CATCH_UP, Pace, arrivals, batch_name, run_
 def stream_exports(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """Append the clean rows of every landed file exactly once, and return the load counts per export."""
 
-    def write(lines: DataFrame, batch_id: int) -> None:
-        warehouse.append(CLEAN_ROWS, lines.where("kept"), batch_name(batch_id))
-        warehouse.append(LOAD_COUNTS, _batch_counts(lines), batch_name(batch_id))
+    def write(raw: DataFrame, batch_id: int) -> None:
+        kept = warehouse.append(CLEAN_ROWS, clean(raw), batch_name(batch_id))
+        warehouse.append(LOAD_COUNTS, _batch_counts(raw, kept), batch_name(batch_id))
 
-    lines = arrivals(warehouse, EXPORT_ROWS, pace).withColumns({"kept": passes(), **parsed_figures()})
-    run_stream(lines, warehouse, LOAD_COUNTS, write, pace)
+    run_stream(arrivals(warehouse, EXPORT_ROWS, pace), warehouse, LOAD_COUNTS, write, pace)
     return load_counts(warehouse)
 
 
@@ -29,12 +26,12 @@ def load_counts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LOAD_COUNTS, missing_ok=True).groupBy("file_name").agg(*totals)
 
 
-def _batch_counts(lines: DataFrame) -> DataFrame:
-    price, sales = (F.when(F.col("kept"), F.col(name)) for name in ("cn_lowest", "total_sales"))
-    return lines.groupBy("file_name").agg(
-        F.count("*").alias("rows_read"),
-        F.count_if("kept").alias("rows_kept"),
-        F.count(price).alias("priced_rows"),
-        or_zero(F.sum(price)).alias("cn_lowest_sum"),
-        or_zero(F.sum(sales)).alias("total_sales_sum"),
+def _batch_counts(raw: DataFrame, kept: DataFrame) -> DataFrame:
+    """The kept rows are counted as they were stored, so nothing is parsed twice."""
+    stored = kept.groupBy("file_name").agg(
+        F.count("*").alias("rows_kept"),
+        F.count("cn_lowest").alias("priced_rows"),
+        F.sum("cn_lowest").alias("cn_lowest_sum"),
+        F.sum("total_sales").alias("total_sales_sum"),
     )
+    return raw.groupBy("file_name").agg(F.count("*").alias("rows_read")).join(stored, "file_name", "left").fillna(0)

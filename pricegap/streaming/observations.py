@@ -9,13 +9,19 @@ from pricegap.functions.text import brand_key
 from pricegap.operators.monitor import accept_arrivals, as_history
 from pricegap.session import cached
 from pricegap.sources import tables
-from pricegap.sources.tables import MONITOR_STATE, OBSERVATIONS, STREAMED_HISTORY, VARIANTS
+from pricegap.sources.tables import (
+    BRAND_STEPS,
+    COUNTED_OBSERVATIONS,
+    MONITOR_STATE,
+    OBSERVATIONS,
+    STREAMED_HISTORY,
+    VARIANTS,
+)
 from pricegap.sources.warehouse import Warehouse
 from pricegap.streaming.runner import CATCH_UP, Pace, arrivals, batch_name, run_stream
 from pricegap.streaming.upserts import KeyedTable
 
 PICK_ALERTS = KeyedTable(tables.PICK_ALERTS, ("sku_id", "alert_date"))
-BRAND_WINDOWS = KeyedTable(tables.BRAND_WINDOWS, ("window_start", "brand_key"))
 
 WINDOW_LENGTH, WINDOW_STEP = "2 hours", "30 minutes"
 
@@ -29,10 +35,11 @@ def stream_changes(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(accept_arrivals(batch, warehouse.read(MONITOR_STATE, missing_ok=True))) as accepted:
-            news = accepted.where(F.col("seq").isNotNull() & is_news())
-            warehouse.append(STREAMED_HISTORY, as_history(news), batch_name(batch_id))
-            warehouse.replace({MONITOR_STATE: accepted.where("is_latest")}, batch_name(batch_id))
+        accepted = accept_arrivals(batch, warehouse.read(MONITOR_STATE, missing_ok=True))
+        to_save, is_latest = F.col("seq").isNotNull() & is_news(), F.col("is_latest")
+        with cached(accepted.where(to_save | is_latest)) as needed:
+            warehouse.append(STREAMED_HISTORY, as_history(needed.where(to_save)), batch_name(batch_id))
+            warehouse.replace({MONITOR_STATE: needed.where(is_latest)}, batch_name(batch_id))
 
     run_stream(arrivals(warehouse, OBSERVATIONS, pace), warehouse, MONITOR_STATE, write, pace)
     return warehouse.read(STREAMED_HISTORY, missing_ok=True)
@@ -66,29 +73,43 @@ def stream_pick_alerts(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame
     return PICK_ALERTS.read(warehouse)
 
 
-def brand_windows(observations: DataFrame) -> DataFrame:
-    """Volume, stock and mean price gap per brand in sliding windows, counting each ``seq`` once."""
-    both_priced = (F.col("offer_price") > 0) & (F.col("cn_lowest") > 0)
+def stream_brand_windows(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
+    """Count each observation once, however late or often it comes, and return :func:`brand_windows`.
+
+    With no limit on lateness, every ``seq`` has to be remembered for good. That is too much for a state
+    store, so counted rows go to a narrow table, of which a batch reads only its own range of ``seq``.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first, last = (batch.agg(end("seq")).scalar() for end in (F.min, F.max))
+        counted = warehouse.read(COUNTED_OBSERVATIONS, missing_ok=True).where(F.col("seq").between(first, last))
+        fresh = batch.distinct().join(counted.select("seq"), "seq", "anti")
+        fresh = warehouse.append(COUNTED_OBSERVATIONS, fresh, batch_name(batch_id))
+        warehouse.append(BRAND_STEPS, _step_sums(fresh), batch_name(batch_id))
+
+    gap = F.when((F.col("offer_price") > 0) & (F.col("cn_lowest") > 0), cn_margin()).alias("cn_margin")
+    rows = arrivals(warehouse, OBSERVATIONS, pace).select("seq", "observed_at", brand_key(), "in_stock", gap)
+    run_stream(rows, warehouse, BRAND_STEPS, write, pace)
+    return brand_windows(warehouse)
+
+
+def brand_windows(warehouse: Warehouse) -> DataFrame:
+    """Volume, stock and mean price gap per brand in sliding windows, from the stored sums of their steps."""
     return (
-        observations.select("seq", "observed_at", brand_key(), "in_stock", F.when(both_priced, cn_margin()).alias("gap"))
-        .dropDuplicates(["seq"])
-        .groupBy(F.window("observed_at", WINDOW_LENGTH, WINDOW_STEP), "brand_key")
+        warehouse.read(BRAND_STEPS, missing_ok=True)
+        .groupBy(F.window("step_start", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start"), "brand_key")
         .agg(
-            F.count("*").alias("observation_count"),
-            F.count_if("in_stock").alias("in_stock_count"),
-            F.avg("gap").alias("avg_cn_margin"),
+            F.sum("observation_count").alias("observation_count"),
+            F.sum("in_stock_count").alias("in_stock_count"),
+            (F.sum("margin_sum").cast("double") / F.sum("margin_count")).alias("avg_cn_margin"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
     )
 
 
-def stream_brand_windows(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep the windows up to date, however late a row comes, and return them."""
-
-    def write(windows: DataFrame, batch_id: int) -> None:
-        BRAND_WINDOWS.upsert(warehouse, windows, batch_id)
-
-    windows = brand_windows(arrivals(warehouse, OBSERVATIONS, pace))
-    run_stream(windows, warehouse, BRAND_WINDOWS.table, write, pace, "update")
-    return BRAND_WINDOWS.read(warehouse)
+def _step_sums(observations: DataFrame) -> DataFrame:
+    return observations.groupBy(F.window("observed_at", WINDOW_STEP)["start"].alias("step_start"), "brand_key").agg(
+        F.count("*").alias("observation_count"),
+        F.count_if("in_stock").alias("in_stock_count"),
+        F.sum("cn_margin").alias("margin_sum"),
+        F.count("cn_margin").alias("margin_count"),
+    )

@@ -31,9 +31,12 @@ CATCH_UP = Pace()
 
 def arrivals(warehouse: Warehouse, table: Table, pace: Pace) -> DataFrame:
     """The rows of the files that land in the warehouse's source folder for ``table``."""
-    if warehouse.source is None:
+    folder = warehouse.source
+    while isinstance(folder, Warehouse):
+        folder = folder.source
+    if folder is None:
         raise ValueError("a stream needs a source folder")
-    return table.stream(warehouse.spark, warehouse.source, pace.files_per_batch)
+    return table.stream(warehouse.spark, folder, pace.files_per_batch)
 
 
 def batch_name(batch_id: int) -> str:
