@@ -1,6 +1,6 @@
 """Just enough HTML to read the attributes of links and images, as regular expressions.
 
-All repetition is possessive, so a match never backtracks and its depth does not grow with the page.
+Groups repeat possessively, so a page is read once from left to right and matching needs no deep stack.
 """
 
 import json
@@ -16,7 +16,7 @@ from pricegap.functions.text import first_match
 
 _REST_OF_TAG = r"""(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+>"""
 _VALUE = r"""(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_NOT_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1|\z))"
+_REST_OF_OPAQUE = r"(?is:!--.*?(?:-->|\z)|script[\s>].*?(?:</script|\z)|style[\s>].*?(?:</style|\z))"
 
 # Named characters, with the usual ones first because Spark searches a map in order. Numbers from 128
 # to 159 stand for Windows-1252 characters in HTML.
@@ -33,25 +33,29 @@ def _up_to_attribute(name: str) -> str:
     return rf"(?:[\s/]*+(?!{named})[^\s/>=]++{_VALUE})*+[\s/]*+{named}"
 
 
+def _up_to_tag(opening: str) -> str:
+    """A pattern that steps over text, whole tags, comments, scripts and style sheets until ``opening``."""
+    return rf"(?:[^<]++|(?!{opening})<(?:{_REST_OF_OPAQUE}|\w++{_REST_OF_TAG})?+)*+"
+
+
 def links_of_class(html: Column | str, css_class: str) -> Column:
     """The source text of each ``a`` element that has the class, in document order.
 
-    Comments, scripts and style sheets hold no elements. Links cannot nest, so the next one ends an
-    unclosed link.
+    Links cannot nest, so the next one ends an unclosed link.
     """
     token = re.escape(css_class)
     quoted = "|".join(
         rf"{quote}\s*+(?:(?!{token}[\s{quote}])[^\s{quote}]++\s*+)*+{token}" for quote in ('"', "'")
     )
-    has_class = rf"(?={_up_to_attribute('class')}\s*+=\s*+(?:{quoted}|{token}[\s>]))"
-    link = rf"<[aA]{has_class}{_REST_OF_TAG}(?:[^<]++|(?!</?[aA][\s/>])<(?:\w++{_REST_OF_TAG})?+)*+"
-    return F.regexp_extract_all(F.regexp_replace(html, _NOT_MARKUP, ""), F.lit(link), 0)
+    opening = rf"<[aA](?=\s){_up_to_attribute('class')}\s*+=\s*+(?:{quoted}|{token}[\s>])"
+    content = _up_to_tag(r"</?[aA][\s/>]")
+    return F.regexp_extract_all(html, F.lit(rf"\G{_up_to_tag(opening)}(<[aA]{_REST_OF_TAG}{content})"), 1)
 
 
 def first_image(element: Column) -> Column:
     """The first ``img`` tag inside an element's source text, or null."""
-    other_markup = rf"(?:[^<]++|(?!<(?i:img)[\s/>])<(?:\w++{_REST_OF_TAG})?+)*+"
-    return first_match(element, rf"\A{other_markup}(<(?i:img){_REST_OF_TAG})")
+    opening = r"<(?i:img)(?=[\s/>])"
+    return first_match(element, rf"\A{_up_to_tag(opening)}({opening}{_REST_OF_TAG})")
 
 
 def attribute(element: Column, name: str) -> Column:

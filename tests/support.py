@@ -6,8 +6,10 @@ from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricegap.plans import sql
+from pricegap.sources import warehouse as warehouse_module
 from pricegap.sources.tables import Table
 
 
@@ -109,3 +112,28 @@ def settings(spark: SparkSession, changes: dict[str, str]):
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands in for a process that is killed."""
+
+
+@contextmanager
+def stop_before_writing(table: Table):
+    """Make every write to ``table`` fail for the length of a block."""
+    write = warehouse_module._write
+
+    def failing(written: Table, *arguments):
+        if written.name == table.name:
+            raise Stopped(table.name)
+        write(written, *arguments)
+
+    with mock.patch.object(warehouse_module, "_write", failing):
+        yield
+
+
+def area_under_roc(scored: Iterable[tuple[bool | None, float]]) -> float:
+    """The chance that a true case outscores a false one, by comparing all pairs."""
+    scored = list(scored)
+    true, false = (np.array([score for label, score in scored if label is wanted]) for wanted in (True, False))
+    return float((np.sign(true[:, None] - false[None, :]).mean() + 1) / 2)
