@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from pricegap.functions.money import PAYOUT_RATIO
-from pricegap.jobs import catalog, daily, imports, monitor, offers, picks
+from pricegap.jobs import catalog, daily, digests, imports, monitor, offers, picks
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL
 from pricegap.plans import named_queries
 from pricegap.session import build_session
@@ -106,10 +106,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--cycles", type=int, help="stop after this many")
     command("seed", "save first states from the observations", _seed)
     command("replay", "rebuild a price history from the observations", _replay)
+    command("digest", "refresh the digests of the logs", lambda warehouse, _: digests.refresh_digests(warehouse))
     option = command("stream", "run a streaming job", _stream)
     option("name", choices=STREAMS)
     option("--seconds", type=float, help="keep running at this interval instead of stopping once caught up")
     option("--files-per-batch", type=int)
+    option("--late-days", type=float, help="let state go after this long, and drop rows that come later still")
 
     option = command("query", "run a ready-made query on the warehouse", _query)
     option("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
@@ -191,7 +193,8 @@ def _replay(warehouse: Warehouse, _: Options) -> str:
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
     interval = None if options.seconds is None else timedelta(seconds=options.seconds)
-    STREAMS[options.name](warehouse, Pace(interval, options.files_per_batch))
+    lateness = None if options.late_days is None else timedelta(days=options.late_days)
+    STREAMS[options.name](warehouse, Pace(interval, options.files_per_batch, lateness))
 
 
 def _query(warehouse: Warehouse, options: Options) -> None:

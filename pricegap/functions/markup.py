@@ -20,10 +20,7 @@ _REST_OF_OPAQUE = r"(?is:!--.*?(?:-->|\z)|script[\s>].*?(?:</script|\z)|style[\s
 
 # Named characters, with the usual ones first because Spark searches a map in order. Numbers from 128
 # to 159 stand for Windows-1252 characters in HTML.
-_CHARACTERS = {
-    **{name: html5[name] for name in ("amp;", "nbsp;", "quot;", "lt;", "gt;")},
-    **{name: text for name, text in html5.items() if name.endswith(";")},
-}
+_CHARACTERS = {name: html5[name] for name in ("amp;", "nbsp;", "quot;", "lt;", "gt;")} | html5
 _WINDOWS_1252 = "".join(unescape(f"&#{number};") for number in range(128, 160))
 
 
@@ -66,15 +63,15 @@ def attribute(element: Column, name: str) -> Column:
 
 def decode_characters(text: Column) -> Column:
     """``text`` with each ``&name;``, ``&#39;`` and ``&#x27;`` replaced, once, by its character."""
-    pieces = F.split(text, r"(?=&)|(?<=;)")
+    pieces = F.regexp_extract_all(text, F.lit(r"&#[0-9]+;?|&#[xX]\p{XDigit}+;?|&\p{Alnum}*[;=]?|[^&]+"), 0)
     return F.when(text.contains("&"), F.array_join(F.transform(pieces, _decode_piece), "")).otherwise(text)
 
 
 def _decode_piece(piece: Column) -> Column:
     named = F.from_json(F.lit(json.dumps(_CHARACTERS)), "map<string,string>")
     number = F.coalesce(
-        first_match(piece, r"\A&#0*([0-9]{1,9});\z"),
-        F.conv(first_match(piece, r"\A&#[xX]0*([0-9a-fA-F]{1,8});\z"), 16, 10),
+        first_match(piece, r"\A&#0*([0-9]{1,9});?\z"),
+        F.conv(first_match(piece, r"\A&#[xX]0*(\p{XDigit}{1,8});?\z"), 16, 10),
     )
     decoded = F.when(piece.startswith("&#"), let(number.cast("bigint"), _character)).when(
         piece.startswith("&"), F.try_element_at(named, F.substr(piece, F.lit(2)))

@@ -5,6 +5,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH_MICROSECONDS = (datetime(1970, 1, 1) - datetime.min) // timedelta(microseconds=1)
+
 
 def wall_clock(moment: datetime) -> Column:
     """``moment`` as a ``timestamp_ntz`` literal."""
@@ -32,3 +34,8 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 def time_slot(time: Column, length: timedelta) -> Column:
     """The number of the slot that holds ``time`` when the clock is cut into slots of equal length."""
     return F.call_function("div", time - wall_clock(datetime.min), F.lit(length))
+
+
+def as_utc(time: str) -> Column:
+    """A wall-clock time as the instant that it would be in UTC, where no hour is skipped or repeated."""
+    return F.timestamp_micros(time_slot(F.col(time), timedelta(microseconds=1)) - _EPOCH_MICROSECONDS)

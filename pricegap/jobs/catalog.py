@@ -1,7 +1,8 @@
 """Jobs that keep the catalog and its snapshots."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pricegap.functions.times import start_of
 from pricegap.operators import catalog, exports
 from pricegap.operators.integrity import key_problems
-from pricegap.session import cached, measure, side_by_side
+from pricegap.session import measure, side_by_side
 from pricegap.sources.tables import (
     EXPORT_ROWS,
     PRODUCT_SNAPSHOTS,
@@ -141,9 +142,11 @@ def archive_variants(warehouse: Warehouse, load_date: date) -> DataFrame:
 
 def enrich_sizes(warehouse: Warehouse) -> SizeReport:
     """Extract sizes from the stored variants' specs and publish the variants again."""
-    with cached(catalog.enrich_sizes(warehouse.read(VARIANTS), warehouse.read(PRODUCTS))) as enriched:
-        warehouse.replace({VARIANTS: enriched})
-        report = SizeReport(*enriched.agg(*map(F.count_if, ("kr_set", "apparel_set", "apparel_cleared"))).first())
+    enriched = catalog.enrich_sizes(warehouse.read(VARIANTS), warehouse.read(PRODUCTS))
+    # Counting reads three columns again, which is cheaper than holding all of them for a second use.
+    counts = enriched.agg(*(F.count_if(flag.name) for flag in fields(SizeReport)))
+    counted, _ = side_by_side(warehouse.spark, [counts.first, partial(warehouse.replace, {VARIANTS: enriched})])
+    report = SizeReport(*counted)
     log.info("%s", report)
     return report
 
@@ -203,15 +206,18 @@ def merge_exports(warehouse: Warehouse) -> MergeReport:
     return report
 
 
-def unify_variant_layouts(warehouse: Warehouse) -> DataFrame:
-    """Store the snapshots, from before the size columns, and the current variants as one table.
+def store_variant_layouts(warehouse: Warehouse, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """Append variant rows of several named layouts to one table, each name once, and return that table.
 
-    Each part keeps its own layout on disk. The returned table reads both under the wider one.
+    Each part is written with only the columns that it has. Reading fills the others with nulls, so older
+    files need no rewrite when a column is added.
     """
-    old = warehouse.read(VARIANT_SNAPSHOTS).withColumn("layout", F.lit("old"))
-    new = warehouse.read(VARIANTS).withColumn("layout", F.lit("new"))
-    warehouse.append(VARIANT_HISTORY.without(*SIZE_COLUMNS), old, "old")
-    warehouse.append(VARIANT_HISTORY.without("load_date"), new, "new")
+
+    def store(name: str) -> None:
+        rows = parts[name].withColumn("layout", F.lit(name))
+        warehouse.append(VARIANT_HISTORY.without(*set(VARIANT_HISTORY.columns) - set(rows.columns)), rows, name)
+
+    side_by_side(warehouse.spark, (partial(store, name) for name in parts))
     return warehouse.read(VARIANT_HISTORY)
 
 

@@ -1,0 +1,49 @@
+"""Short cuts through the two logs that only ever grow.
+
+Picks and monitor cycles need just the latest row of each key, and should not read years of history every
+half hour to find it. A digest stores those rows. Since ``seq`` is the order of saving, the digest and the log
+rows with a higher ``seq`` then hold everything that can still be the latest, and Parquet's statistics let a
+scan pass over all older files.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricegap.operators.monitor import latest_states
+from pricegap.operators.offers import current_offers
+from pricegap.sources.tables import OFFER_LOG, PRICE_HISTORY, Table
+from pricegap.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Digest:
+    """A log, and the operator that reduces it to the rows that still count."""
+
+    log: Table
+    latest: Callable[[DataFrame], DataFrame]
+
+    @property
+    def table(self) -> Table:
+        return replace(self.log, name=f"{self.log.name}_digest")
+
+    def read(self, warehouse: Warehouse, missing_ok: bool = False) -> DataFrame:
+        """Log rows with the same latest rows and the same highest ``seq`` as the whole log."""
+        rows = warehouse.read(self.log, missing_ok)
+        if not warehouse.exists(self.table):
+            return rows
+        digested = warehouse.read(self.table)
+        through = digested.agg(F.max("seq")).first()[0]
+        return rows if through is None else digested.unionByName(rows.where(F.col("seq") > through))
+
+
+OFFER_DIGEST = Digest(OFFER_LOG, current_offers)
+HISTORY_DIGEST = Digest(PRICE_HISTORY, latest_states)
+DIGESTS = (OFFER_DIGEST, HISTORY_DIGEST)
+
+
+def refresh_digests(warehouse: Warehouse) -> None:
+    """Fold the rows saved since the last refresh into the digests. No result depends on how often this runs."""
+    warehouse.replace({digest.table: digest.latest(digest.read(warehouse, missing_ok=True)) for digest in DIGESTS})

@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from pricegap.functions.changes import CHANGE, is_news
 from pricegap.functions.times import wall_clock
+from pricegap.jobs.digests import HISTORY_DIGEST, OFFER_DIGEST, refresh_digests
 from pricegap.operators import monitor
 from pricegap.operators.offers import current_offers
 from pricegap.operators.picks import market_intersection
 from pricegap.operators.skew import with_new_ids
 from pricegap.session import cached
-from pricegap.sources.tables import OBSERVATIONS, OFFER_LOG, PRICE_HISTORY, PRODUCTS, REPLAYED_HISTORY, VARIANTS
+from pricegap.sources.tables import OBSERVATIONS, PRICE_HISTORY, PRODUCTS, REPLAYED_HISTORY, VARIANTS
 from pricegap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 INTERVAL = timedelta(minutes=30)
+CYCLES_PER_DIGEST = 48
 
 
 @dataclass(frozen=True)
@@ -49,8 +51,8 @@ def log_alerts(raised: DataFrame, shown: int = 1000) -> None:
 
 def run_cycle(warehouse: Warehouse, now: datetime) -> CycleReport:
     """Compare both markets as they stand with the saved states, and append the seeds and changes."""
-    history = warehouse.read(PRICE_HISTORY, missing_ok=True)
-    offers = current_offers(warehouse.read(OFFER_LOG))
+    history = HISTORY_DIGEST.read(warehouse, missing_ok=True)
+    offers = current_offers(OFFER_DIGEST.read(warehouse))
     watched = market_intersection(warehouse.read(PRODUCTS), warehouse.read(VARIANTS), offers)
     with cached(monitor.compare_with_history(watched, history, wall_clock(now)).drop("sizes")) as compared:
         appended = _save(warehouse, compared.where(is_news()), history)
@@ -77,6 +79,8 @@ def watch(
             report = run_cycle(warehouse, clock())
             if report.changed:
                 notify(alerts(report.appended))
+            if number % CYCLES_PER_DIGEST == 0:
+                refresh_digests(warehouse)
         except Exception:
             log.exception("the monitor cycle failed; the next one starts from the saved history")
             report = None
@@ -85,7 +89,7 @@ def watch(
 
 def seed_history(warehouse: Warehouse) -> DataFrame:
     """Save the first observation of each product and size without history, and return what was added."""
-    history = warehouse.read(PRICE_HISTORY, missing_ok=True)
+    history = HISTORY_DIGEST.read(warehouse, missing_ok=True)
     return _save(warehouse, monitor.seeds(warehouse.read(OBSERVATIONS), history), history)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricegap.functions.money import PAYOUT_RATIO, pick_reason
 from pricegap.functions.times import wall_clock
+from pricegap.jobs.digests import OFFER_DIGEST
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, build_feed, in_display_order
 from pricegap.operators.offers import current_offers
 from pricegap.operators.pick_log import brand_summary, picks_per_day
@@ -54,7 +55,7 @@ def run_picks(
     A run is known by ``run_id``, which defaults to its time. Running the same one again adds nothing.
     """
     run_id = run_id or f"run-{run_at:%Y%m%d-%H%M%S}"
-    offers = current_offers(warehouse.read(OFFER_LOG))
+    offers = current_offers(OFFER_DIGEST.read(warehouse))
     picks = find_picks(warehouse.read(PRODUCTS), warehouse.read(VARIANTS), offers, ratio)
     if not dry_run:
         stamped = picks.withColumns({"snapshot_at": wall_clock(run_at), "pick_reason": pick_reason(ratio)})

@@ -4,27 +4,23 @@ Both models learn from the log before a cutoff and score what came after, so the
 against the outcomes that are returned beside them.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.functions.records import or_zero
+from pricegap.functions.records import or_false, or_zero
 from pricegap.functions.sizes import entry_count, sizes_where
-from pricegap.functions.text import brand_key, fold, style_key
+from pricegap.functions.text import fold, or_empty, style_key
 from pricegap.functions.times import day_of, start_of
-from pricegap.models.regression import clip, fit_logistic, weighted_cases
+from pricegap.models.regression import chance, clip, fit_logistic
 from pricegap.operators.offers import keyed_offers
 from pricegap.operators.skew import first_per, skew_join
 from pricegap.operators.timeline import latest_day, with_previous
+from pricegap.session import checkpoint
 
 _SELLOUT_FEATURES = ("scarcity", "available_share", "discount")
-_HIT_FEATURES = ["brand_key", "category", "style_shape"]
-_HIT_BUCKETS = 1 << 14
 
-# How strongly each brand, category and style shape is pulled towards the overall rate.
-_HIT_PRIOR_PRECISION = 2.0
+# A brand's, category's or style shape's own lookups are mixed with this many at the overall hit rate.
+_HIT_SMOOTHING = 10
 
 
 def sellout_risk(offer_log: DataFrame, scored_days: int = 3) -> DataFrame:
@@ -48,25 +44,38 @@ def sellout_risk(offer_log: DataFrame, scored_days: int = 3) -> DataFrame:
 
 
 def lookup_hit_chance(products: DataFrame, offer_log: DataFrame, scored_days: int = 6) -> DataFrame:
-    """For each product not looked up before the cutoff, the chance that its first lookup finds it."""
+    """For each product not looked up before the cutoff, the chance that its first lookup finds it.
+
+    The model is naive Bayes: each trait shifts the overall log-odds by as much as it does on its own. A
+    value that was never looked up shifts nothing.
+    """
     first_lookups = first_per(keyed_offers(offer_log), "style_key", "updated_at", "seq").select(
         "style_key", F.col("found").alias("first_found"), "updated_at"
     )
-    shape = F.regexp_replace(F.regexp_replace(fold("style_id"), "[A-Z]+", "A"), "[0-9]+", "9")
-    described = products.select(
-        "spu_id", style_key(), brand_key(), fold("primary_cat").alias("category"), shape.alias("style_shape")
-    )
-    rows = skew_join(described, first_lookups, "style_key", "left").withColumn(
-        "is_known", F.isnotnull("updated_at") & (F.col("updated_at") < _cutoff(offer_log, scored_days))
-    )
+    traits = {
+        "brand": fold("brand"),
+        "category": fold("primary_cat"),
+        "style_shape": F.regexp_replace(F.regexp_replace(fold("style_id"), "[A-Z]+", "A"), "[0-9]+", "9"),
+    }
+    described = products.select("spu_id", style_key(), *(or_empty(traits[name]).alias(name) for name in traits))
+    is_known = or_false(F.col("updated_at") < _cutoff(offer_log, scored_days))
+    rows = skew_join(described, first_lookups, "style_key", "left").withColumn("is_known", is_known)
+
+    counts = F.count_if("first_found").alias("hits"), F.count("*").alias("lookups")
+    cases = checkpoint(rows.where("is_known").groupBy(*traits).agg(*counts))
+    hits, lookups = or_zero(F.sum("hits")), or_zero(F.sum("lookups"))
+    overall = F.lit(cases.agg((hits + 1) / (lookups + 2)).first()[0])
+    shift = _log_odds((hits + overall * _HIT_SMOOTHING) / (lookups + _HIT_SMOOTHING)) - _log_odds(overall)
+
+    scored = rows.where("NOT is_known")
+    for name in traits:
+        scored = skew_join(scored, cases.groupBy(name).agg(shift.alias(f"{name}_shift")), name, "left")
+    log_odds = _log_odds(overall) + sum(or_zero(f"{name}_shift") for name in traits)
+    return scored.select("spu_id", "first_found", chance(log_odds).alias("hit_chance"))
+
 
-    hasher = FeatureHasher(numFeatures=_HIT_BUCKETS, inputCols=_HIT_FEATURES, outputCol="features")
-    cases = weighted_cases(rows.where("is_known"), _HIT_FEATURES, "first_found")
-    penalty = _HIT_PRIOR_PRECISION / cases.agg(F.sum("weight")).first()[0]
-    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
-    model = learner.fit(hasher.transform(cases))
-    scored = model.transform(hasher.transform(rows.where("NOT is_known")))
-    return scored.select("spu_id", "first_found", vector_to_array(F.col("probability"))[1].alias("hit_chance"))
+def _log_odds(probability: Column) -> Column:
+    return F.log(probability / (1 - probability))
 
 
 def _cutoff(offer_log: DataFrame, days: int) -> Column:

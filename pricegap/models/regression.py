@@ -23,10 +23,15 @@ class LinearScore:
     weights: Mapping[str, float]
 
     def value(self) -> Column:
-        return sum((F.col(name).cast("double") * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        terms = (F.col(name).cast("double") * weight for name, weight in self.weights.items())
+        return sum(terms, F.lit(self.intercept))
 
     def probability(self) -> Column:
-        return 1 / (1 + F.exp(-self.value()))
+        return chance(self.value())
+
+
+def chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def clip(value: Column, limit: float) -> Column:
@@ -34,21 +39,17 @@ def clip(value: Column, limit: float) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
-def weighted_cases(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """The distinct examples with a 0/1 ``label`` and their number as ``weight``.
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> LinearScore:
+    """The log-odds of a boolean ``label``, for features that take few distinct values.
 
-    Every pass of a fit then reads only the distinct cases. Half an example of each class without any
-    feature is added, so that a model exists even where the data shows one class or none.
+    Equal examples are counted first, so each pass of the fit reads only the distinct cases. Half an example
+    of each class is added, so that a model exists even where the data shows one class or none.
     """
-    counted = examples.groupBy(*features, F.col(label).cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    outcome = F.col(label).cast("double").alias("label")
+    counted = examples.groupBy(*features, outcome).agg(F.count("*").alias("weight"))
     prior = examples.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 0.5D AS weight")
-    return checkpoint(counted.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
-
-
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> LinearScore:
-    """The log-odds of a boolean ``label``, for features that take few distinct values."""
-    learner = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4, family="binomial")
-    return _fit(learner, weighted_cases(examples, features, label), features)
+    cases = checkpoint(counted.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
+    return _fit(LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4), cases, features)
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-5) -> LinearScore:

@@ -1,5 +1,7 @@
 """Kinds of product by price level, sales volume and price spread, found with k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricegap.functions.records import record
 from pricegap.operators.prices import priced
-from pricegap.session import checkpoint
+from pricegap.session import checkpoint, side_by_side
 
 FEATURES = ("log_price", "log_sales", "log_spread")
 SEGMENTS = 6
@@ -27,8 +29,11 @@ def product_features(variants: DataFrame) -> DataFrame:
     )
 
 
-def segment_products(variants: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
-    """Each product's features and its ``segment``. Segments are numbered from the cheapest up."""
+def segment_products(variants: DataFrame, segments: int = SEGMENTS, starts: int = 3) -> DataFrame:
+    """Each product's features and its ``segment``. Segments are numbered from the cheapest up.
+
+    K-means settles wherever its start leads it, so the tightest result of several ``starts`` is kept.
+    """
     products = checkpoint(product_features(variants))
     moments = products.agg(
         *(record(mean=F.avg(name), spread=F.stddev_pop(name), varies=F.max(name) > F.min(name)) for name in FEATURES)
@@ -38,10 +43,17 @@ def segment_products(variants: DataFrame, segments: int = SEGMENTS, seed: int =
 
     scaled = [_standardised(name, feature) for name, feature in zip(FEATURES, moments)]
     points = products.select(array_to_vector(F.array(*scaled)).alias("features"))
-    centres = sorted(centre.tolist() for centre in KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points).clusterCenters())
+    attempts = (partial(_cluster, points, segments, seed) for seed in range(starts))
+    _, centres = min(side_by_side(variants.sparkSession, attempts))
     distances = F.array(*(sum((value - at) ** 2 for value, at in zip(scaled, centre)) for centre in centres))
     return products.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
+def _cluster(points: DataFrame, segments: int, seed: int) -> tuple[float, list[list[float]]]:
+    """The summed squared distance and the centres that one start ends with."""
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
+
+
 def _standardised(name: str, moments: Row) -> Column:
     return (F.col(name) - moments.mean) / moments.spread if moments.varies else F.lit(0.0)

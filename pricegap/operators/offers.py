@@ -100,45 +100,33 @@ def stockout_spells(offer_log: DataFrame) -> DataFrame:
     Runs are first formed within each day. Only a day's first and last can continue across midnight, so
     just those two meet the other days of the size, however often it was checked.
     """
-    sold_out = ~F.col("available")
-    moment = F.struct("updated_at", "seq")
+    available = F.col("available")
     checks = size_checks(offer_log).select(
         "goods_no",
         "size",
         day_of("updated_at").alias("part"),
-        moment.alias("moment"),
-        F.when(~sold_out, F.col("updated_at")).alias("restocked_at"),
-        sold_out.cast("bigint").alias("check_count"),
-    )
-    inside_day = (F.col("run") > 0) & F.col("restocked_at").isNotNull()
-    daily_runs = (
-        _join_runs(checks)
-        .where(~inside_day | (F.col("check_count") > 0))
-        .withColumn("part", F.when(inside_day, F.col("part")))
-    )
-    return (
-        _join_runs(daily_runs)
-        .where(F.col("check_count") > 0)
-        .select(
-            "goods_no",
-            "size",
-            F.col("moment.seq").alias("start_seq"),
-            F.col("moment.updated_at").alias("sold_out_at"),
-            "restocked_at",
-            "check_count",
-        )
+        F.col("seq").alias("start_seq"),
+        F.col("updated_at").alias("sold_out_at"),
+        F.when(available, F.col("updated_at")).alias("restocked_at"),
+        (~available).cast("bigint").alias("check_count"),
     )
+    inside_day, has_checks = (F.col("run") > 0) & F.col("restocked_at").isNotNull(), F.col("check_count") > 0
+    daily_runs = _join_runs(checks).where(~inside_day | has_checks)
+    spells = _join_runs(daily_runs.withColumn("part", F.when(inside_day, F.col("part"))))
+    return spells.where(has_checks).drop("part", "run")
 
 
 def _join_runs(pieces: DataFrame) -> DataFrame:
     """Within each ``part`` of a size's history, join consecutive pieces up to and including a restock."""
     keys = ["goods_no", "size", "part"]
-    earlier = Window.partitionBy(*keys).orderBy("moment").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys).orderBy("sold_out_at", "start_seq")
+    restocks_before = F.count("restocked_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("run", F.count("restocked_at").over(earlier))
+        pieces.withColumns({"run": restocks_before, "place": F.row_number().over(in_order)})
         .groupBy(*keys, "run")
         .agg(
-            F.min("moment").alias("moment"),
+            F.min_by("start_seq", "place").alias("start_seq"),
+            F.min("sold_out_at").alias("sold_out_at"),
             F.max("restocked_at").alias("restocked_at"),
             F.sum("check_count").alias("check_count"),
         )

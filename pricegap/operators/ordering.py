@@ -37,6 +37,9 @@ def running_total_by(
             F.sum("_sum").over(all_blocks).alias("grand_total"),
         )
     )
+    if not names:
+        # Without keys there is one offset per block, and blocks are as few as shuffle partitions.
+        offsets = F.broadcast(offsets)
     so_far = Window.partitionBy(*names, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         skew_join(blocked, offsets, [*names, "_block"])

@@ -19,21 +19,33 @@ SKETCH_BITS = 14
 QUANTILES = (5, 25, 50, 75, 95)
 _RANK_ACCURACY = 2000
 
-# A frequent-items sketch with this many counters is off by at most 3.5 / 4096, or 0.09%, of all rows.
-_TRACKED_PRODUCTS = 4096
-_COUNT_ERROR = 3.5 / _TRACKED_PRODUCTS
+# Scan tasks whose sketches one task merges. Without this level, a single task would receive them all.
+_TASKS_PER_MERGE = 512
+
+# A frequent-items sketch overcounts by at most 3.5 / counters of its rows. Passing on only its leaders
+# loses products with less than 1 / leaders of them.
+_COUNTERS, _LEADERS = 8192, 2048
+_OVERCOUNT = 3.5 / _COUNTERS
+_UNDERCOUNT = 1 / _LEADERS + _OVERCOUNT
 
 
 def column_cardinality(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """Per value of ``by`` and column, the exact number of values and an estimate of the distinct ones."""
 
     def summary(name: str) -> Column:
-        value = rows[f"`{name}`"]
+        value = F.col(f"`{name}`")
         # Hashing first gives all types one form, and makes the empty text count, which sketches skip.
         sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-        return record(column_name=name, non_null_count=F.count(value), approx_distinct=F.theta_sketch_estimate(sketch))
+        return record(column_name=name, filled=F.count(value), sketch=sketch)
 
-    return rows.groupBy(by).agg(F.array(*map(summary, columns)).alias("columns")).select(by, F.inline("columns"))
+    return (
+        _in_merge_groups(rows)
+        .groupBy(by, "_merge_group")
+        .agg(F.array(*map(summary, columns)).alias("summaries"))
+        .select(by, F.inline("summaries"))
+        .groupBy(by, "column_name")
+        .agg(F.sum("filled").alias("non_null_count"), _merged_estimate("sketch").alias("approx_distinct"))
+    )
 
 
 def price_ratio_quantiles(observations: DataFrame, percents: Sequence[int] = QUANTILES) -> DataFrame:
@@ -71,7 +83,7 @@ def trailing_reach(sketches: DataFrame, days: int = 7) -> DataFrame:
         .agg(
             F.min("age").alias("age"),
             F.sum("pick_count").alias("pick_count"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("approx_reach"),
+            _merged_estimate("sketch").alias("approx_reach"),
         )
         .where(F.col("age") == 0)
         .drop("age")
@@ -79,17 +91,27 @@ def trailing_reach(sketches: DataFrame, days: int = 7) -> DataFrame:
 
 
 def hot_products(observations: DataFrame, share: float = 0.01) -> DataFrame:
-    """Every product with at least ``share`` of all rows, and none more than 0.2% of all rows below that.
+    """Every product with at least ``share`` of all rows, and none more than 0.14% of all rows below that.
 
-    Each task sends one small sketch, so nothing is shuffled per product.
+    Counts are within 0.1% of all rows. Each task sends one sketch, however many products it sees.
     """
-    if share <= 2 * _COUNT_ERROR:
+    if share <= _UNDERCOUNT:
         raise ValueError(f"a share of {share} is within the sketch's own error")
-    most = int(1 / (share - 2 * _COUNT_ERROR)) + 1
-    leaders = F.expr(f"approx_top_k(spu_id, {min(most, _TRACKED_PRODUCTS)}, {_TRACKED_PRODUCTS})")
+    total = observations.groupBy().count().scalar()
     return (
-        observations.agg(leaders.alias("leaders"), F.count("*").alias("total"))
-        .select("total", F.inline("leaders"))
-        .where(F.col("count") >= F.col("total") * (share - _COUNT_ERROR))
-        .select(F.col("item").alias("spu_id"), F.col("count").alias("approx_rows"))
+        _in_merge_groups(observations.select("spu_id"))
+        .groupBy("_merge_group")
+        .agg(F.expr(f"approx_top_k(spu_id, {_LEADERS}, {_COUNTERS})").alias("leaders"))
+        .select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("spu_id"))
+        .agg(F.sum("count").alias("approx_rows"))
+        .where(F.col("approx_rows") >= total * (share - _UNDERCOUNT))
     )
+
+
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_merge_group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+
+
+def _merged_estimate(sketch: str) -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_BITS))

@@ -20,7 +20,7 @@ from pricegap.sources.tables import (
     VARIANT_SNAPSHOTS,
     VARIANTS,
 )
-from pricegap.sources.warehouse import Source, Warehouse, read
+from pricegap.sources.warehouse import Source, Warehouse, read, read_as_stored
 
 ARCHIVE_DATE = date(2025, 3, 28)
 
@@ -79,7 +79,8 @@ def snapshot_archive(spark: SparkSession, source: Source, load_date: date = ARCH
 
 def variant_schema_evolve(spark: SparkSession, source: Source) -> DataFrame:
     """Variant rows from before and after the size columns were added, stored and read as one table."""
-    both = jobs.unify_variant_layouts(Warehouse.scratch(spark, source))
+    parts = {"old": read_as_stored(spark, source, VARIANT_SNAPSHOTS), "new": read_as_stored(spark, source, VARIANTS)}
+    both = jobs.store_variant_layouts(Warehouse.scratch(spark), parts)
     return both.select("sku_id", "load_date", "layout", "spu_id", "size_spec", *SIZE_COLUMNS, "cn_lowest")
 
 

@@ -16,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One daily run or monitor cycle compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

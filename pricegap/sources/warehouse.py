@@ -51,6 +51,9 @@ class Warehouse:
             return table.empty(self.spark)
         raise FileNotFoundError(f"table {table.name} is neither in {self.source} nor in {self.target}")
 
+    def exists(self, table: Table) -> bool:
+        return bool(self._parts(table))
+
     def has_batch(self, table: Table, batch: str) -> bool:
         return self._folders.exists(_batch_folder(self.location(table), batch))
 

@@ -1,11 +1,14 @@
 """Streams over the monitor's observations: changes, live picks and figures per brand."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.changes import is_news
 from pricegap.functions.money import cn_margin, is_profitable
 from pricegap.functions.text import brand_key
+from pricegap.functions.times import day_of
 from pricegap.operators.monitor import accept_arrivals, as_history
 from pricegap.session import cached
 from pricegap.sources import tables
@@ -18,7 +21,7 @@ from pricegap.sources.tables import (
     VARIANTS,
 )
 from pricegap.sources.warehouse import Warehouse
-from pricegap.streaming.runner import CATCH_UP, Pace, arrivals, batch_name, run_stream
+from pricegap.streaming.runner import CATCH_UP, Pace, arrivals, batch_name, run_stream, with_event_time
 from pricegap.streaming.upserts import KeyedTable
 
 PICK_ALERTS = KeyedTable(tables.PICK_ALERTS, ("sku_id", "alert_date"))
@@ -45,19 +48,21 @@ def stream_changes(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     return warehouse.read(STREAMED_HISTORY, missing_ok=True)
 
 
-def daily_sightings(observations: DataFrame) -> DataFrame:
+def daily_sightings(observations: DataFrame, lateness: timedelta | None = None) -> DataFrame:
     """Per variant and day, when it was first and last seen at a profitable price, and the best margin.
 
     Minima and maxima ignore repeats, so rows delivered twice need no tracking.
     """
     return (
-        observations.where(is_profitable())
-        .groupBy("sku_id", F.col("observed_at").cast("date").alias("alert_date"))
+        with_event_time(observations.where(is_profitable()), "observed_at", "seen", lateness)
+        .groupBy("sku_id", F.window("seen", "1 day"))
         .agg(
             F.min("observed_at").alias("first_seen_at"),
             F.max("observed_at").alias("last_seen_at"),
             F.min(cn_margin()).alias("best_cn_margin"),
         )
+        .withColumn("alert_date", day_of("first_seen_at"))
+        .drop("window")
     )
 
 
@@ -68,7 +73,7 @@ def stream_pick_alerts(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame
         sales = warehouse.read(VARIANTS).select("sku_id", "total_sales")
         PICK_ALERTS.upsert(warehouse, sightings.join(sales, "sku_id", "left"), batch_id)
 
-    sightings = daily_sightings(arrivals(warehouse, OBSERVATIONS, pace))
+    sightings = daily_sightings(arrivals(warehouse, OBSERVATIONS, pace), pace.lateness)
     run_stream(sightings, warehouse, PICK_ALERTS.table, write, pace, "update")
     return PICK_ALERTS.read(warehouse)
 

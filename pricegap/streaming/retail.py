@@ -1,5 +1,7 @@
 """Streams from the retailer: lookup results, and search pages paired with listing visits."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pricegap.operators.timeline import slots_reaching_back
 from pricegap.sources import tables
 from pricegap.sources.tables import OFFER_LOG, OPTION_PAYLOADS, SEARCH_PAGES, STOCKED_LISTINGS
 from pricegap.sources.warehouse import Warehouse
-from pricegap.streaming.runner import CATCH_UP, Pace, arrivals, batch_name, run_stream
+from pricegap.streaming.runner import CATCH_UP, Pace, arrivals, batch_name, run_stream, with_event_time
 from pricegap.streaming.upserts import KeyedTable
 
 LIVE_OFFERS = KeyedTable(tables.LIVE_OFFERS, ("style_key",))
@@ -28,7 +30,7 @@ def stream_offers(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     return LIVE_OFFERS.read(warehouse)
 
 
-def stocked_listings(pages: DataFrame, payloads: DataFrame) -> DataFrame:
+def stocked_listings(pages: DataFrame, payloads: DataFrame, lateness: timedelta | None = None) -> DataFrame:
     """Each matched search with every visit to its listing that followed in time.
 
     Both sides are parsed first, so the join's state holds a few fields and no documents. The time slot is
@@ -44,9 +46,12 @@ def stocked_listings(pages: DataFrame, payloads: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("visited_at"),
         entry_count(sizes_where("sizes", True)).alias("available_count"),
     )
+    visits = visits.withColumn("slot", slots_reaching_back(visited_at, VISIT_DELAY))
+    searched, visited = F.col("searched"), F.col("visited")
     return (
-        matches.join(visits.withColumn("slot", slots_reaching_back(visited_at, VISIT_DELAY)), ["goods_no", "slot"])
-        .where(visited_at.between(searched_at, searched_at + F.lit(VISIT_DELAY)))
+        with_event_time(matches, "fetched_at", "searched", lateness)
+        .join(with_event_time(visits, "visited_at", "visited", lateness), ["goods_no", "slot"])
+        .where((visited >= searched) & (visited <= searched + F.lit(VISIT_DELAY)))
         .select(*STOCKED_LISTINGS.columns)
     )
 
@@ -57,6 +62,6 @@ def stream_stocked_listings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Data
     def write(pairs: DataFrame, batch_id: int) -> None:
         warehouse.append(STOCKED_LISTINGS, pairs, batch_name(batch_id))
 
-    pairs = stocked_listings(arrivals(warehouse, SEARCH_PAGES, pace), arrivals(warehouse, OPTION_PAYLOADS, pace))
-    run_stream(pairs, warehouse, STOCKED_LISTINGS, write, pace)
+    pages, payloads = arrivals(warehouse, SEARCH_PAGES, pace), arrivals(warehouse, OPTION_PAYLOADS, pace)
+    run_stream(stocked_listings(pages, payloads, pace.lateness), warehouse, STOCKED_LISTINGS, write, pace)
     return warehouse.read(STOCKED_LISTINGS, missing_ok=True)

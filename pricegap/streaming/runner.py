@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from pricegap.functions.times import as_utc
 from pricegap.sources.tables import Table
 from pricegap.sources.warehouse import Warehouse
 
@@ -20,10 +21,15 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. Without ``interval`` it works off the files that have landed and then stops."""
+    """How a stream runs. Without ``interval`` it works off the files that have landed and then stops.
+
+    By default no row is too late. The streams whose state grows with time (pick alerts and stocked listings)
+    take ``lateness`` as a watermark: older state is let go, and rows that come later still are dropped.
+    """
 
     interval: timedelta | None = None
     files_per_batch: int | None = None
+    lateness: timedelta | None = None
 
 
 CATCH_UP = Pace()
@@ -39,6 +45,12 @@ def arrivals(warehouse: Warehouse, table: Table, pace: Pace) -> DataFrame:
     return table.stream(warehouse.spark, folder, pace.files_per_batch)
 
 
+def with_event_time(rows: DataFrame, time: str, name: str, lateness: timedelta | None) -> DataFrame:
+    """Add the wall-clock ``time`` as an instant called ``name``, which is what a watermark needs."""
+    timed = rows.withColumn(name, as_utc(time))
+    return timed if lateness is None else timed.withWatermark(name, f"{lateness.total_seconds()} seconds")
+
+
 def batch_name(batch_id: int) -> str:
     return f"stream-{batch_id:09d}"
 

@@ -53,7 +53,7 @@ def test_unusual_markup_matches_html_parser():
     draw = random.Random(2)
     classes = [CARD_CLASS, f"x\n{CARD_CLASS}\ty", f"{CARD_CLASS}-brand", f"x{CARD_CLASS}", CARD_CLASS.upper(), ""]
     texts = ["", "7", " a > b ", "</a>", "<img alt=x>", "&amp;lt;", "&#39;&#x1F45F;&#151;&#0;&#xFEFF;", "&eacute;&lpar;", "a&b; &;"]
-    texts += ["x data-price=1", "/products/1/", "<!-- a -->", "<script>", f"<a class={CARD_CLASS}>"]
+    texts += ["x data-price=1", "/products/1/", "<!-- a -->", "<script>", "&amp &#39x", f"<a class={CARD_CLASS}>"]
 
     def attribute(name: str, value: str) -> str:
         bare = [""] if value and not set(value) & set(" \t\n<>=") else []

@@ -3,9 +3,11 @@
 from datetime import timedelta
 
 from pricegap.jobs import monitor as jobs
+from pricegap.jobs.digests import OFFER_DIGEST, refresh_digests
+from pricegap.operators.offers import current_offers
 from pricegap.sources.tables import OBSERVATIONS, OFFER_LOG, PRICE_HISTORY, PRODUCTS, VARIANTS
-from tests.samples import observation, offer
-from tests.support import at, land, values
+from tests.samples import marker, observation, offer
+from tests.support import at, land, physical_plan, values
 
 
 def land_catalog(source) -> None:
@@ -71,3 +73,15 @@ def test_seeding_adds_only_keys_without_history(warehouse, source):
     land(source, OBSERVATIONS, [observation(1, "2026-05-24"), *new_size])
     assert [jobs.seed_history(warehouse).count() for _ in range(2)] == [1, 0]
     assert values(warehouse.read(PRICE_HISTORY), "size_kr", "cn_lowest", "message") == [("265", None, None), ("270", 0, None)]
+
+
+def test_a_digest_shortens_the_log_without_changing_its_latest_rows(warehouse, source):
+    land(source, OFFER_LOG, [offer(seq, "AB"[seq % 2], f"2026-05-{seq:02}") for seq in range(1, 21)])
+    refresh_digests(warehouse)
+    land(source, OFFER_LOG, [offer(21, "A", "2026-05-02"), offer(22, "B", "2026-05-22"), marker(23, "C", "2026-05-23")])
+    shortened = OFFER_DIGEST.read(warehouse)
+    assert values(shortened, "seq") == [19, 20, 21, 22, 23]
+    assert values(current_offers(shortened)) == values(current_offers(warehouse.read(OFFER_LOG)))
+    assert "GreaterThan(seq,20)" in physical_plan(shortened)
+    refresh_digests(warehouse)
+    assert values(OFFER_DIGEST.read(warehouse), "seq") == [20, 22, 23]

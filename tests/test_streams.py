@@ -1,6 +1,7 @@
 """Streams give the result of their SQL statement whatever the batches, stops and retries."""
 
 import random
+from datetime import timedelta
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from pricegap.sources.warehouse import Warehouse
 from pricegap.streaming import exports, observations, retail
 from pricegap.streaming.runner import Pace
 from pricegap.streaming.upserts import KeyedTable
+from tests.samples import card, observation, page, visit
 from tests.support import Stopped, assert_same_rows, data_dir, frame, land, sql_rows, stop_before_writing, values
 
 # Per query: its stream, the tables that it reads, and the table that it writes last.
@@ -83,3 +85,21 @@ def test_compaction_keeps_each_keys_latest_row(warehouse):
         keyed.upsert(warehouse, frame(keyed.table, rows), batch_id)
     assert values(keyed.read(warehouse)) == [("a", 2), ("b", 4), ("c", 3)]
     assert warehouse.read(keyed.table).count() == 4
+
+
+@pytest.mark.parametrize("lateness, expected", [(None, [1, 2, 3]), (timedelta(days=2), [1, 2])])
+def test_alerts_drop_late_rows_only_if_asked_to(warehouse, source, lateness, expected):
+    land(source, VARIANTS, [])
+    for sku_id, day in enumerate([20, 21, 10], 1):
+        land(source, OBSERVATIONS, [observation(sku_id, f"2026-05-{day}", sku_id=sku_id)])
+    alerts = observations.stream_pick_alerts(warehouse, Pace(files_per_batch=1, lateness=lateness))
+    assert values(alerts, "sku_id") == expected
+
+
+@pytest.mark.parametrize("lateness, expected", [(None, [10, 20, 21]), (timedelta(days=2), [20, 21])])
+def test_searches_wait_for_their_visit_as_long_as_asked(warehouse, source, lateness, expected):
+    for searched, visited in [(10, 20), (20, 21), (21, 22), (23, 10)]:
+        land(source, SEARCH_PAGES, [page(searched, "A-1", f"2026-05-{searched} 07:00", card("A-1"))])
+        land(source, OPTION_PAYLOADS, [visit(visited, "9001", f"2026-05-{visited} 07:10", {})])
+    pairs = retail.stream_stocked_listings(warehouse, Pace(files_per_batch=1, lateness=lateness))
+    assert values(pairs, "lookup_id") == expected
