@@ -12,15 +12,17 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.money import PAYOUT_RATIO
 from pricegap.jobs import catalog, daily, digests, imports, monitor, offers, picks
-from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL
+from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, Search, in_display_order, search_feed
+from pricegap.operators.files import RECENCIES
 from pricegap.plans import named_queries
 from pricegap.session import build_session
 from pricegap.sources.database import Database
-from pricegap.sources.tables import OFFER_LOG, Table
+from pricegap.sources.tables import FEED, OFFER_LOG, Table
 from pricegap.sources.warehouse import Warehouse
 from pricegap.streaming import exports, observations, retail
 from pricegap.streaming.runner import Pace
@@ -66,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     _day_options(option)
     option("--run-id", help="name of the pick run; a new one picks again on the same day")
 
+    option = command("fresh", "print the export that saves a new download, if a folder has one", _fresh)
+    option("folder")
+    option("--recency", choices=RECENCIES, default="today")
     option = command("import-workbooks", "store the lines of all exports under a folder", _import_workbooks)
     option("folder")
     option = command("land", "turn one download folder's workbooks into export rows", _land)
@@ -85,10 +90,13 @@ def _parser() -> argparse.ArgumentParser:
     option = command("archive", "snapshot the catalog under a date", _archive)
     option("date", type=date.fromisoformat)
 
+    option = command("worklist", "list the styles whose pages are to be fetched", _worklist)
+    option("--day", type=date.fromisoformat, default=date.today(), help="the run day; by default today")
+    _worklist_options(option)
+    _output_option(option)
     option = command("lookup", "answer the due styles from stored pages", _lookup)
     option("--day", type=date.fromisoformat, help="the run day; by default the offer log's latest")
-    option("--limit", type=int, help="take only this many worklist rows")
-    option("--price-floor", type=int, default=0, help="skip styles with a variant that resells for less")
+    _worklist_options(option)
     option = command("merge-offers", "merge the offer log into the table of current offers", _merge_offers)
     option("--after-seq", type=int, help="merge only log rows with a greater seq")
 
@@ -100,6 +108,11 @@ def _parser() -> argparse.ArgumentParser:
     option = command("dashboard", "publish the dashboard feed", _dashboard)
     option("--market-url", default=MARKET_SEARCH_URL, help="what a style is appended to")
     option("--listing-url", default=LISTING_URL, help="what a listing number is appended to")
+    option = command("search", "filter the published feed", _search)
+    option("--date", help="as YYYY-MM-DD")
+    option("--brand", help="exactly as spelled in the feed")
+    option("--text", help="part of the style or name")
+    _output_option(option)
 
     option = command("monitor", "watch for changes in price and stock", _monitor)
     option("--minutes", type=float, default=monitor.INTERVAL.total_seconds() / 60, help="pause between cycles")
@@ -115,10 +128,10 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("query", "run a ready-made query on the warehouse", _query)
     option("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
-    option("--output", help="new Parquet folder for the whole result; by default its first rows are shown")
+    _output_option(option)
     option = command("locate", "print the folder that holds a table now", _locate)
     option("table")
-    command("superseded", "list folders that are safe to delete", lambda warehouse, _: "\n".join(warehouse.superseded()))
+    command("superseded", "list folders that are safe to delete", _superseded)
     return parser
 
 
@@ -128,6 +141,22 @@ def _day_options(option: Callable) -> None:
     option("--price-floor", type=int, default=0, help="skip styles with a variant that resells for less")
 
 
+def _worklist_options(option: Callable) -> None:
+    option("--limit", type=int, help="take only this many worklist rows")
+    option("--price-floor", type=int, default=0, help="skip styles with a variant that resells for less")
+
+
+def _output_option(option: Callable) -> None:
+    option("--output", help="new Parquet folder for the whole result; by default its first rows are shown")
+
+
+def _deliver(result: DataFrame, options: Options) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -140,6 +169,10 @@ def _daily(warehouse: Warehouse, options: Options) -> daily.DayReport:
     return daily.run_day(warehouse, daily.Intake(options.inbox, options.brands, options.price_floor), options.run_id)
 
 
+def _fresh(warehouse: Warehouse, options: Options) -> str | None:
+    return imports.fresh_export(warehouse.spark, options.folder, options.recency)
+
+
 def _import_workbooks(warehouse: Warehouse, options: Options) -> imports.WorkbookReport:
     return imports.ingest_workbooks(warehouse, options.folder)
 
@@ -158,6 +191,10 @@ def _archive(warehouse: Warehouse, options: Options) -> str:
     return f"archived {products.count()} products and {variants.count()} variants"
 
 
+def _worklist(warehouse: Warehouse, options: Options) -> None:
+    _deliver(offers.due_styles(warehouse, options.day, options.limit, options.price_floor), options)
+
+
 def _lookup(warehouse: Warehouse, options: Options) -> offers.LookupReport:
     return offers.run_lookups(warehouse, options.day, options.limit, options.price_floor)
 
@@ -178,6 +215,11 @@ def _dashboard(warehouse: Warehouse, options: Options) -> str:
     return picks.publish_feed(warehouse, options.market_url, options.listing_url)
 
 
+def _search(warehouse: Warehouse, options: Options) -> None:
+    hits = search_feed(warehouse.read(FEED), {"search": Search(options.date, options.brand, options.text)})
+    _deliver(in_display_order(hits.drop("search_name")), options)
+
+
 def _monitor(warehouse: Warehouse, options: Options) -> None:
     for report in monitor.watch(warehouse, timedelta(minutes=options.minutes), options.cycles):
         print(report or "the cycle failed", flush=True)
@@ -207,3 +249,7 @@ def _query(warehouse: Warehouse, options: Options) -> None:
 
 def _locate(warehouse: Warehouse, options: Options) -> str:
     return warehouse.location(Table(options.table, {}))
+
+
+def _superseded(warehouse: Warehouse, _: Options) -> str:
+    return "\n".join(warehouse.superseded())

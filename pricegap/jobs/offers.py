@@ -29,23 +29,29 @@ class LookupReport:
     appended: DataFrame = field(repr=False, compare=False)
 
 
+def due_styles(warehouse: Warehouse, day: date, limit: int | None = None, price_floor: int = 0) -> DataFrame:
+    """The worklist of ``day``, whose pages are to be fetched. ``limit`` takes its first rows only."""
+    offer_log = warehouse.read(OFFER_LOG, missing_ok=True)
+    styles = worklist(warehouse.read(PRODUCTS), warehouse.read(VARIANTS), offer_log, day, price_floor)
+    return next_batch(styles, limit).drop("position") if limit else styles
+
+
 def run_lookups(
     warehouse: Warehouse, run_day: date | None = None, limit: int | None = None, price_floor: int = 0
 ) -> LookupReport:
     """Answer the styles that are due on ``run_day`` from the stored pages, and append them to the offer log.
 
     Without ``run_day`` the log's latest day is resumed; an empty log has none. A logged style is no longer
-    due that day, so a repeated run picks up only what is left. ``limit`` takes the first worklist rows only.
+    due that day, so a repeated run picks up only what is left.
     """
     offer_log = warehouse.read(OFFER_LOG, missing_ok=True)
     run_day = run_day or offer_log.agg(F.max("updated_at").cast("date")).first()[0]
     if run_day is None:
         return LookupReport(None, 0, 0, 0, 0, warehouse.append(OFFER_LOG, OFFER_LOG.empty(warehouse.spark)))
 
-    styles = worklist(warehouse.read(PRODUCTS), warehouse.read(VARIANTS), offer_log, run_day, price_floor)
     outcomes = lookups.lookup_outcomes(lookups.searched_on(spread(warehouse.read(SEARCH_PAGES)), run_day))
     visits = lookups.visited_after_searches_on(spread(warehouse.read(OPTION_PAYLOADS)), run_day)
-    with cached((next_batch(styles, limit) if limit else styles).select("style_key").distinct()) as due:
+    with cached(due_styles(warehouse, run_day, limit, price_floor).select("style_key").distinct()) as due:
         records = lookups.offer_records(lookups.first_answers(outcomes, due), visits)
         appended = warehouse.append(OFFER_LOG, with_new_ids(records, "seq", "lookup_id", offer_log))
         results = F.array(F.count_if("found"), F.count_if("in_stock"), F.count_if(~F.col("found")))

@@ -23,8 +23,9 @@ ACCEPT_FROM = 0.5
 
 def describe_cards(pages: DataFrame, products: DataFrame) -> DataFrame:
     """Every card with its features. Windows span one page, which arrived as a single value."""
-    named = products.select("spu_id", style_key(), "item_name", fold("brand").alias("product_brand"))
-    styles = first_per(named, "style_key", "spu_id").select("style_key", words("item_name").alias("name"), "product_brand")
+    styles = first_per(products.select("*", style_key()), "style_key", "spu_id").select(
+        "style_key", words("item_name").alias("name"), fold("brand").alias("product_brand")
+    )
     cards = search_cards(pages).select(
         "lookup_id",
         "position",
@@ -85,11 +86,12 @@ def best_cards(cards: DataFrame, ranker: LinearScore) -> DataFrame:
         .when(rule_position.isNotNull(), "rejected")
         .otherwise("unmatched")
     )
+    best = F.max_by(F.struct(position, "goods_no", "product_name", "score"), F.struct("score", -position))
     return (
         cards.withColumn("score", ranker.probability())
         .groupBy("lookup_id", "style_id")
         .agg(
-            F.max_by(F.struct(position, "goods_no", "product_name", "score"), F.struct("score", -position)).alias("best"),
+            best.alias("best"),
             F.min(F.when(F.col("rule_matches") & F.col("is_leading"), position)).alias("rule_position"),
         )
         .select("lookup_id", "style_id", "best.*", rule_position)

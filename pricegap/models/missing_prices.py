@@ -42,7 +42,8 @@ def estimate_prices(variants: DataFrame, products: DataFrame) -> DataFrame:
         clip(F.log(known / average), _LARGEST_LOG_RATIO).cast("decimal(8,6)").alias("log_ratio"),
     )
 
-    sums = {f"{target}_{name}": total(target) for target in _TARGETS for name, total in (("sum", F.sum), ("count", F.count))}
+    sums = {f"{target}_sum": F.sum(target) for target in _TARGETS}
+    sums |= {f"{target}_count": F.count(target) for target in _TARGETS}
     rolled_up = F.struct(*(F.sum(name).alias(name) for name in sums))
     line = ["brand_key", "category"]
     per_product = (

@@ -82,6 +82,21 @@ def unsized_samples(variants: DataFrame, products: DataFrame, count: int = 5) ->
     return named.select("sku_id", "spu_id", "item_name", "primary_cat", "size_spec").orderBy("sku_id").limit(count)
 
 
+def unread_spec_shapes(variants: DataFrame, products: DataFrame, categories: Iterable[str]) -> DataFrame:
+    """The specs in the categories that name no size in a known form, by shape, with a count and an example.
+
+    A shape is the spec with each run of digits as ``9`` and each word of three or more letters as ``w``.
+    """
+    spec = F.col("size_spec")
+    unread = variants.where(spec.isNotNull() & kr_size(spec).isNull() & apparel_size(spec).isNull())
+    shape = F.regexp_replace(F.regexp_replace(spec, r"\p{L}{3,}", "w"), "[0-9]+", "9")
+    return (
+        variants_in_categories(unread, products, categories)
+        .groupBy(shape.alias("shape"))
+        .agg(F.count("*").alias("variant_count"), F.min(spec).alias("example"))
+    )
+
+
 def _is_unsized() -> Column:
     return F.col("size_kr").isNull() & F.col("size_apparel").isNull()
 
@@ -98,6 +113,17 @@ def new_snapshots(current: DataFrame, snapshots: DataFrame, key: str, load_date:
     return current.join(archived, key, "anti").withColumn("load_date", F.lit(load_date))
 
 
+def as_it_stood(current: DataFrame, snapshots: DataFrame, day: date) -> DataFrame:
+    """A catalog table as it stood at the end of ``day``.
+
+    A snapshot holds what the load of its date replaced. So the answer is the first snapshot after that day,
+    not the day's own, or the current rows if no load has come since.
+    """
+    replaced_on = snapshots.where(F.col("load_date") > day).agg(F.min("load_date")).scalar()
+    archived = snapshots.where(F.col("load_date") == replaced_on).drop("load_date")
+    return archived.unionByName(current.where(replaced_on.isNull()))
+
+
 def has_keys() -> Column:
     return F.col("sku_id").isNotNull() & F.col("spu_id").isNotNull()
 

@@ -23,6 +23,8 @@ VISIT_DELAY = timedelta(minutes=10)
 
 FOUND, NOT_FOUND, ERROR = "found", "not_found", "error"
 
+_SEARCH = ("lookup_id", "style_id", "fetched_at")
+
 
 def searched_on(pages: DataFrame, day: date) -> DataFrame:
     return pages.where(on_day("fetched_at", day))
@@ -46,7 +48,7 @@ def search_cards(pages: DataFrame) -> DataFrame:
 def listing_matches(pages: DataFrame, leading: int = cards.LEADING_CARDS) -> DataFrame:
     """For each page with a match, the first leading card that names the searched style, as a listing."""
     matches = F.inline(cards.matching_cards("html", F.col("style_id"), leading))
-    return _with_listing(pages.select("lookup_id", "style_id", "fetched_at", matches))
+    return _with_listing(pages.select(*_SEARCH, matches))
 
 
 def lookup_outcomes(pages: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def lookup_outcomes(pages: DataFrame) -> DataFrame:
     """
     html = F.col("html")
     matches = F.when(~cards.reports_no_result(html), cards.matching_cards(html, F.col("style_id")))
-    searched = pages.select("lookup_id", "style_id", "fetched_at", html.isNull().alias("failed"), F.inline_outer(matches))
+    searched = pages.select(*_SEARCH, html.isNull().alias("failed"), F.inline_outer(matches))
     unreadable = F.exists(F.array(*cards.CARD_NUMBERS), F.isnull)
     outcome = (
         F.when(F.col("failed"), ERROR)

@@ -14,7 +14,6 @@ from pricegap.functions.changes import (
     change_message,
     has_changed,
     is_change,
-    is_news,
     price_state,
 )
 from pricegap.functions.records import or_zero, record

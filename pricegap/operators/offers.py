@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricegap.functions.records import or_false, or_zero, record
 from pricegap.functions.sizes import sizes_where
-from pricegap.functions.text import style_key
+from pricegap.functions.text import has_text, style_key
 from pricegap.functions.times import day_of
 from pricegap.operators.skew import first_per, skew_join
 from pricegap.operators.timeline import latest_day
@@ -56,31 +56,32 @@ def merge_offers(offers: DataFrame) -> DataFrame:
     )
 
 
-def stale_offers(offer_log: DataFrame, picks: DataFrame, fresh_days: int = FRESH_DAYS) -> DataFrame:
-    """Current offers that are old or that later lookups missed, with the number of picks resting on each."""
-    offers = current_offers(offer_log).select(
-        "style_key", "goods_no", "price", F.struct("updated_at", "seq").alias("last_found")
-    )
-    markers = offer_log.where(~F.col("found")).select(style_key(), F.struct("updated_at", "seq").alias("missed"))
-    later = F.col("missed") > F.col("last_found")
-    misses = skew_join(markers, offers.select("style_key", "last_found"), "style_key", where=later)
+def stale_offers(offer_log: DataFrame, fresh_days: int = FRESH_DAYS) -> DataFrame:
+    """The current offers that are old, or whose style later lookups no longer found."""
+    moment = F.struct("updated_at", "seq")
+    offers = current_offers(offer_log).select("style_key", "goods_no", "price", moment.alias("last_found"))
+    markers = offer_log.where(~F.col("found")).select(style_key(), moment.alias("missed"))
+    misses = skew_join(markers, offers, "style_key", where=F.col("missed") > F.col("last_found"))
     found_at = F.col("last_found.updated_at")
     return (
-        offers.join(misses.groupBy("style_key").agg(F.count("*").alias("misses")), "style_key", "left")
-        .join(picks.groupBy("style_key").agg(F.count("*").alias("picks")), "style_key", "left")
+        offers.join(misses.groupBy("style_key").count(), "style_key", "left")
         .select(
             "style_key",
             "goods_no",
             "price",
             found_at.alias("found_at"),
             F.datediff(latest_day(offer_log, "updated_at"), found_at.cast("date")).alias("age_days"),
-            or_zero("misses").alias("misses_since"),
-            or_zero("picks").alias("picks_affected"),
+            or_zero("count").alias("misses_since"),
         )
         .where((F.col("misses_since") > 0) | (F.col("age_days") > fresh_days))
     )
 
 
+def shared_listings(offer_log: DataFrame) -> DataFrame:
+    """The ``goods_no`` of each listing that is the current offer of more than one style."""
+    return current_offers(offer_log).groupBy("goods_no").count().where(has_text("goods_no") & (F.col("count") > 1))
+
+
 def size_checks(offer_log: DataFrame) -> DataFrame:
     """One row per log row and size of known stock. A size listed twice is available if either entry is."""
     available = F.array_distinct(sizes_where("sizes", True))

@@ -14,7 +14,7 @@ from pricegap.functions.money import PAYOUT_RATIO, is_profitable, margins, proce
 from pricegap.functions.records import or_zero, record
 from pricegap.functions.sizes import size_status
 from pricegap.functions.text import brand_key, has_text, style_key
-from pricegap.operators.offers import keyed_offers
+from pricegap.operators.offers import keyed_offers, shared_listings, stale_offers
 from pricegap.operators.ordering import running_total
 from pricegap.operators.skew import first_per, skew_join, top_per
 from pricegap.sources.tables import FIGURES
@@ -87,6 +87,28 @@ def with_size_status(picks: DataFrame) -> DataFrame:
     return picks.withColumn("size_status", size_status("sizes", F.col("size_kr")))
 
 
+def with_pick_counts(offers: DataFrame, picks: DataFrame) -> DataFrame:
+    """Add ``picks_affected``, the number of picks that rest on each style's offer."""
+    counts = picks.groupBy("style_key").agg(F.count("*").alias("picks_affected"))
+    return offers.join(counts, "style_key", "left").fillna(0, "picks_affected")
+
+
+def with_warnings(picks: DataFrame, offer_log: DataFrame) -> DataFrame:
+    """Add ``warnings``: the reasons, if any, for which a pick may not pay although it passes the rule."""
+    stale = stale_offers(offer_log).select("style_key", F.lit(True).alias("is_stale"))
+    shared = shared_listings(offer_log).select("goods_no", F.lit(True).alias("is_shared"))
+    average = F.col("avg_30_day")
+    doubts = {
+        "size_not_in_stock": F.col("size_status") != "available",
+        "stale_offer": F.col("is_stale"),
+        "shared_listing": F.col("is_shared"),
+        "loses_at_average_price": (average > 0) & (F.col("offer_price") >= proceeds(average)),
+    }
+    checked = skew_join(skew_join(with_size_status(picks), stale, "style_key", "left"), shared, "goods_no", "left")
+    warnings = F.array_compact(F.array(*(F.when(applies, name) for name, applies in doubts.items())))
+    return checked.select(*picks.columns, warnings.alias("warnings"))
+
+
 def best_products_per_brand(picks: DataFrame, count: int = 10) -> DataFrame:
     """Each brand's most profitable products, each in its best variant and with its number of picks."""
     best = F.min(F.struct("cn_margin", "sku_id", "size_kr", "offer_price", "cn_lowest"))
@@ -107,10 +129,11 @@ def plan_purchases(picks: DataFrame, budget: int | None = None, share: Decimal =
     resale_price, price = F.col("cn_lowest"), F.col("offer_price")
     candidates = picks.select("sku_id", "spu_id", price, resale_price, (resale_price / price).alias("markup"))
     allowance = F.floor(F.col("grand_total") * F.lit(share)) if budget is None else F.lit(budget)
+    profit = (proceeds(resale_price) - price).cast("double")
     return (
         running_total(candidates, [F.desc("markup"), "sku_id"], price)
         .where(F.col("running_total") <= allowance)
-        .select("sku_id", "spu_id", price, resale_price, (proceeds(resale_price) - price).cast("double").alias("profit"))
+        .select("sku_id", "spu_id", price, resale_price, profit.alias("profit"))
     )
 
 

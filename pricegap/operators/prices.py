@@ -113,14 +113,15 @@ def backtest(
     ratio: Decimal = PAYOUT_RATIO,
 ) -> DataFrame:
     """Per snapshot date, the picks that the offers known by then gave, and what they paid when sold later."""
-    styled = skew_join(priced(snapshots), products.select("spu_id", style_key()), "spu_id")
-    offers = _offers_known_on(styled.select("style_key", "load_date").distinct(), offer_log)
+    styles = products.select("spu_id", style_key())
+    product_days = skew_join(priced(snapshots).select("spu_id", "load_date").distinct(), styles, "spu_id")
+    offers = _offers_known_on(product_days.select("style_key", "load_date").distinct(), offer_log)
 
     # Newest first, so that the frame only grows and the nearest eligible snapshot is its last row.
     later = Window.partitionBy("sku_id").orderBy(F.unix_date("load_date").desc())
     exit_price = F.last("cn_lowest").over(later.rangeBetween(Window.unboundedPreceding, -holding_days))
     held = priced(snapshots).select("spu_id", "load_date", "cn_lowest", exit_price.alias("exit_price"))
-    held = skew_join(held, products.select("spu_id", style_key()), "spu_id")
+    held = skew_join(held, styles, "spu_id")
     profit = proceeds(F.col("exit_price"), ratio) - F.col("offer_price")
     return (
         skew_join(held, offers, ["style_key", "load_date"], where=is_profitable(ratio))

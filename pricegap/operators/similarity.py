@@ -62,7 +62,8 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def _ceil_of(count: Column, factor: Fraction) -> Column:
-    return F.call_function("div", count * factor.numerator + factor.denominator - 1, F.lit(factor.denominator)).cast("int")
+    scaled = count.cast("bigint") * factor.numerator + factor.denominator - 1
+    return F.call_function("div", scaled, F.lit(factor.denominator)).cast("int")
 
 
 def _depth(smaller_size: Column, threshold: Fraction) -> Column:
@@ -71,8 +72,8 @@ def _depth(smaller_size: Column, threshold: Fraction) -> Column:
     def deepest(size: int) -> int:
         overlap = ceil(2 * size * threshold / (1 + threshold))
         most_skipped = floor(size / threshold) - size
-        affordable = (depth for depth in range(1, overlap + 1) if comb(most_skipped + depth, depth) <= _SIGNATURE_BUDGET)
-        return max(affordable, default=1)
+        signatures = {depth: comb(most_skipped + depth, depth) for depth in range(1, overlap + 1)}
+        return max((depth for depth, count in signatures.items() if count <= _SIGNATURE_BUDGET), default=1)
 
     depths = ", ".join(str(deepest(size)) for size in range(_SIGNATURE_BUDGET))
     return F.coalesce(F.get(F.expr(f"array({depths})"), smaller_size), F.lit(1))

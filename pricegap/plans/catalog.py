@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricegap.jobs import catalog as jobs
 from pricegap.operators import catalog, integrity
+from pricegap.operators.worklist import TRADED_CATEGORY
 from pricegap.sources.tables import (
     EXPORT_ROWS,
     FIGURES,
@@ -22,7 +23,9 @@ from pricegap.sources.tables import (
 )
 from pricegap.sources.warehouse import Source, Warehouse, read, read_as_stored
 
+# Defaults for the queries that take a date.
 ARCHIVE_DATE = date(2025, 3, 28)
+PAST_DATE = date(2025, 3, 25)
 
 # Each table whose column must name a row of another.
 RELATIONS = (
@@ -77,6 +80,12 @@ def snapshot_archive(spark: SparkSession, source: Source, load_date: date = ARCH
     return snapshots.select("sku_id", "load_date", "spu_id", "size_spec", *FIGURES, "file_name", "added")
 
 
+def variants_as_of(spark: SparkSession, source: Source, day: date = PAST_DATE) -> DataFrame:
+    """The variants and prices that the catalog held at the end of a past day."""
+    stood = catalog.as_it_stood(read(spark, source, VARIANTS), read(spark, source, VARIANT_SNAPSHOTS), day)
+    return stood.select("sku_id", "spu_id", "size_spec", *FIGURES, "file_name")
+
+
 def variant_schema_evolve(spark: SparkSession, source: Source) -> DataFrame:
     """Variant rows from before and after the size columns were added, stored and read as one table."""
     parts = {"old": read_as_stored(spark, source, VARIANT_SNAPSHOTS), "new": read_as_stored(spark, source, VARIANTS)}
@@ -96,10 +105,10 @@ def load_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 def orphan_check(spark: SparkSession, source: Source) -> DataFrame:
     """For each relation between tables, how many rows point at something that is gone."""
-    counts = (
-        integrity.count_orphans(f"{table.name}.{column}", read(spark, source, table), read(spark, source, target), column)
-        for table, column, target in RELATIONS
-    )
+    counts = []
+    for table, column, target in RELATIONS:
+        rows, known = read(spark, source, table), read(spark, source, target)
+        counts.append(integrity.count_orphans(f"{table.name}.{column}", rows, known, column))
     return reduce(DataFrame.union, counts)
 
 
@@ -111,3 +120,9 @@ def size_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def unsized_samples(spark: SparkSession, source: Source) -> DataFrame:
     """Five variants without any size, as examples of specs that extraction does not understand."""
     return catalog.unsized_samples(read(spark, source, VARIANTS), read(spark, source, PRODUCTS))
+
+
+def unread_spec_shapes(spark: SparkSession, source: Source) -> DataFrame:
+    """Every form of shoe and apparel spec that size extraction cannot read, and how common it is."""
+    sized = (TRADED_CATEGORY, *catalog.APPAREL_CATEGORIES)
+    return catalog.unread_spec_shapes(read(spark, source, VARIANTS), read(spark, source, PRODUCTS), sized)

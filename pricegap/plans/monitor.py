@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricegap.functions.changes import PREVIOUS_FIELDS, STATE_FIELDS, change_message, is_change
 from pricegap.jobs import monitor as jobs
@@ -38,7 +37,8 @@ def monitor_cycle(spark: SparkSession, source: Source) -> DataFrame:
 def monitor_seed(spark: SparkSession, source: Source) -> DataFrame:
     """Give each observed product and size without history a first state, and return those states."""
     seeds = jobs.seed_history(Warehouse.scratch(spark, source))
-    return seeds.select(*KEY, "style_id", "goods_no", "cn_lowest", "est_payout", "offer_price", "in_stock", "snapshot_at")
+    prices = ("cn_lowest", "est_payout", "offer_price")
+    return seeds.select(*KEY, "style_id", "goods_no", *prices, "in_stock", "snapshot_at")
 
 
 def change_detect(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,8 +48,8 @@ def change_detect(spark: SparkSession, source: Source) -> DataFrame:
 
 def change_replay(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild a price history from all observations, and return it."""
-    history = jobs.replay_history(Warehouse.scratch(spark, source))
-    return history.select(*KEY, F.col("snapshot_at").alias("observed_at"), "seq", "kind", *STATE_FIELDS, *PREVIOUS_FIELDS)
+    history = jobs.replay_history(Warehouse.scratch(spark, source)).withColumnRenamed("snapshot_at", "observed_at")
+    return history.select(*CYCLE, "seq", "kind", *STATE_FIELDS, *PREVIOUS_FIELDS)
 
 
 def change_alerts(spark: SparkSession, source: Source) -> DataFrame:

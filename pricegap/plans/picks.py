@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricegap.functions.money import margins, pick_reason
 from pricegap.jobs import picks as jobs
@@ -44,6 +45,13 @@ def picks_size_in_stock(spark: SparkSession, source: Source) -> DataFrame:
     return checked.select("sku_id", "spu_id", "size_kr", "goods_no", "offer_price", "cn_margin", "size_status")
 
 
+def pick_warnings(spark: SparkSession, source: Source) -> DataFrame:
+    """The current picks, each with what a buyer should check first."""
+    checked = picks.with_warnings(_current(spark, source), read(spark, source, OFFER_LOG))
+    warnings = F.array_join("warnings", ",").alias("warnings")
+    return checked.select("sku_id", "spu_id", "size_kr", "goods_no", "cn_margin", warnings)
+
+
 def top_picks_per_brand(spark: SparkSession, source: Source) -> DataFrame:
     """A shortlist of ten products per brand."""
     best = picks.best_products_per_brand(_current(spark, source))
@@ -58,7 +66,7 @@ def purchase_plan(spark: SparkSession, source: Source) -> DataFrame:
 
 def stale_offers(spark: SparkSession, source: Source) -> DataFrame:
     """The offers that should be looked up again before anyone buys on them."""
-    return offers.stale_offers(read(spark, source, OFFER_LOG), _current(spark, source))
+    return picks.with_pick_counts(offers.stale_offers(read(spark, source, OFFER_LOG)), _current(spark, source))
 
 
 def brand_coverage_funnel(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,7 +121,9 @@ def feed_search(spark: SparkSession, source: Source, searches: dict[str, feed.Se
 def feed_sorted(spark: SparkSession, source: Source) -> DataFrame:
     """Each feed row's place on the dashboard, so that any page of it can be fetched by position."""
     placed = feed.with_display_position(_feed(spark, source))
-    return placed.select("position", *feed.DISPLAY_ORDER, "snap_date", "spu_id", "offer_name", "offer_price", "cn_lowest")
+    return placed.select(
+        "position", *feed.DISPLAY_ORDER, "snap_date", "spu_id", "offer_name", "offer_price", "cn_lowest"
+    )
 
 
 def brand_facets(spark: SparkSession, source: Source) -> DataFrame:

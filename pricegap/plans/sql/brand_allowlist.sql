@@ -3,7 +3,8 @@ WITH lines AS (
         upper(regexp_replace(brand, '^[\t\n\v\f\r\x{85}\p{Z}]+|[\t\n\v\f\r\x{85}\p{Z}]+$', '', 'g')) AS brand_key
     FROM export_rows
 ), wanted AS (
-    SELECT upper(unnest(['zorvane', 'KELVORN KIDS', 'Fenwyra', 'osker', 'Osker Ridge', 'évrillon', 'Nowhere Made'])) AS name
+    SELECT upper(unnest(['zorvane', 'KELVORN KIDS', 'Fenwyra', 'osker', 'Osker Ridge', 'évrillon', 'Nowhere Made']))
+        AS name
 )
 SELECT * FROM lines WHERE brand_key IN (
     SELECT first(brand_key ORDER BY brand_key <> name, brand_key)

@@ -2,7 +2,8 @@ WITH pages AS (
     SELECT DISTINCT crawl_id, brand, page_num, CASE WHEN json_valid(body) THEN body END AS body FROM catalog_pages
 ), totals AS (
     SELECT crawl_id,
-        CASE WHEN json_type(body, '$.data.total') IN ('BIGINT', 'UBIGINT') THEN (body ->> '$.data.total')::BIGINT ELSE 0 END AS total
+        CASE WHEN json_type(body, '$.data.total') IN ('BIGINT', 'UBIGINT') THEN (body ->> '$.data.total')::BIGINT
+            ELSE 0 END AS total
     FROM pages
     WHERE page_num = 1 AND json_type(body) = 'OBJECT'
 ), lists AS (

@@ -6,4 +6,5 @@ SELECT spu_id, size_kr, observed_at, concat(
     CASE WHEN in_stock IS DISTINCT FROM prev_in_stock
         THEN ' | stock ' || if(prev_in_stock, 'Y', 'N') || '→' || if(in_stock, 'Y', 'N') END) AS message
 FROM compared_cycles
-WHERE kind = 'change' AND (cn_lowest <> prev_cn_lowest OR offer_price <> prev_offer_price OR in_stock IS DISTINCT FROM prev_in_stock)
+WHERE kind = 'change'
+    AND (cn_lowest <> prev_cn_lowest OR offer_price <> prev_offer_price OR in_stock IS DISTINCT FROM prev_in_stock)

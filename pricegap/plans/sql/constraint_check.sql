@@ -1,5 +1,6 @@
 -- uses: judged_rows
-SELECT file_name, result.*, result.violations > 0 AND result.column_name IN ('spu_id', 'sku_id', 'listing_status') AS blocks_load
+SELECT file_name, result.*,
+    result.violations > 0 AND result.column_name IN ('spu_id', 'sku_id', 'listing_status') AS blocks_load
 FROM (
     SELECT file_name, unnest([
         ('unique', 'sku_id', count(sku_id) FILTER (kept) - count(DISTINCT sku_id) FILTER (kept)),

@@ -1,6 +1,7 @@
 -- uses: ingest_decision, ingested_catalog, ingested_lookups, current_offers
 WITH offers AS (
-    SELECT * FROM (SELECT *, false AS is_new FROM current_offers UNION ALL BY NAME SELECT *, true AS is_new FROM ingested_lookups)
+    SELECT * FROM (SELECT *, false AS is_new FROM current_offers UNION ALL BY NAME SELECT *,
+        true AS is_new FROM ingested_lookups)
     WHERE found
     QUALIFY row_number() OVER (PARTITION BY style_key ORDER BY updated_at DESC, is_new DESC) = 1
 )

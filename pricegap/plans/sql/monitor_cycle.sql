@@ -11,4 +11,5 @@ WITH observed AS (
 SELECT spu_id, size_kr, CASE WHEN prev_cn_lowest IS NULL THEN 'seed' ELSE 'change' END AS kind, sku_id, goods_no,
     cn_lowest, offer_price, in_stock, prev_cn_lowest, prev_offer_price, prev_in_stock
 FROM observed LEFT JOIN saved USING (spu_id, size_kr)
-WHERE kind = 'seed' OR cn_lowest <> prev_cn_lowest OR offer_price <> prev_offer_price OR in_stock IS DISTINCT FROM prev_in_stock
+WHERE kind = 'seed' OR cn_lowest <> prev_cn_lowest OR offer_price <> prev_offer_price
+    OR in_stock IS DISTINCT FROM prev_in_stock

@@ -9,4 +9,5 @@ SELECT seq, spu_id, size_kr, observed_at, CASE WHEN row_number() OVER history =
     lag(offer_price) OVER history AS prev_offer_price, lag(in_stock) OVER history AS prev_in_stock
 FROM accepted
 WINDOW history AS (PARTITION BY spu_id, size_kr ORDER BY seq)
-QUALIFY kind = 'seed' OR cn_lowest <> prev_cn_lowest OR offer_price <> prev_offer_price OR in_stock IS DISTINCT FROM prev_in_stock
+QUALIFY kind = 'seed' OR cn_lowest <> prev_cn_lowest OR offer_price <> prev_offer_price
+    OR in_stock IS DISTINCT FROM prev_in_stock

@@ -1,5 +1,6 @@
 -- uses: current_offers
-SELECT sku_id, spu_id, style_key, p.style_id, p.brand, item_name, size_kr, est_payout, cn_lowest, avg_30_day, total_sales,
+SELECT sku_id, spu_id, style_key, p.style_id, p.brand, item_name, size_kr, est_payout, cn_lowest, avg_30_day,
+    total_sales,
     price AS offer_price, goods_no, sizes, in_stock,
     coalesce(in_stock AND price > 0 AND price::HUGEINT * 100 < cn_lowest::HUGEINT * 85, false) AS is_pick
 FROM variants JOIN products p USING (spu_id) JOIN current_offers ON style_key = upper(rtrim(p.style_id, ' '))

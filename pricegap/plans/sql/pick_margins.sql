@@ -1,7 +1,11 @@
 SELECT pick_id,
     offer_price - est_payout AS margin,
-    (sign(offer_price - est_payout) * sign(est_payout) * ((2000 * abs(offer_price - est_payout)::HUGEINT + abs(est_payout)) // (2 * abs(nullif(est_payout, 0))))) / 10 AS margin_pct,
+    (sign(offer_price - est_payout) * sign(est_payout)
+        * ((2000 * abs(offer_price - est_payout)::HUGEINT + abs(est_payout)) // (2 * abs(nullif(est_payout, 0))))) / 10
+        AS margin_pct,
     offer_price - cn_lowest AS cn_margin,
-    (sign(offer_price - cn_lowest) * sign(cn_lowest) * ((2000 * abs(offer_price - cn_lowest)::HUGEINT + abs(cn_lowest)) // (2 * abs(nullif(cn_lowest, 0))))) / 10 AS cn_margin_pct,
-    'offer(' || offer_price || ') < cn_lowest(' || cn_lowest || ') * 0.85 = ' || round(cn_lowest * 0.85) || ' (15% fee)' AS pick_reason
+    (sign(offer_price - cn_lowest) * sign(cn_lowest) * ((2000 * abs(offer_price - cn_lowest)::HUGEINT + abs(cn_lowest))
+        // (2 * abs(nullif(cn_lowest, 0))))) / 10 AS cn_margin_pct,
+    'offer(' || offer_price || ') < cn_lowest(' || cn_lowest || ') * 0.85 = ' || round(cn_lowest * 0.85) || ' (15% fee)'
+        AS pick_reason
 FROM pick_log

@@ -1,7 +1,8 @@
 WITH RECURSIVE styled AS (
     SELECT spu_id, nullif(nullif(upper(rtrim(style_id, ' ')), ''), 'NONE') AS style FROM products
 ), listed AS (
-    SELECT DISTINCT upper(rtrim(style_id, ' ')) AS style, goods_no FROM offer_log WHERE goods_no <> '' AND style NOT IN ('', 'NONE')
+    SELECT DISTINCT upper(rtrim(style_id, ' ')) AS style,
+        goods_no FROM offer_log WHERE goods_no <> '' AND style NOT IN ('', 'NONE')
 ), reached (style, other) AS (
     SELECT style, style FROM styled
     UNION

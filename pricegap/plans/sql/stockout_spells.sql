@@ -5,7 +5,8 @@ WITH checks AS (
     GROUP BY ALL
 ), runs AS (
     SELECT *, count(*) FILTER (available) OVER history AS restocks,
-        min(updated_at) FILTER (available) OVER (history ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS restocked_at
+        min(updated_at) FILTER (available) OVER (history ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+            AS restocked_at
     FROM checks
     WINDOW history AS (PARTITION BY goods_no, size ORDER BY updated_at, seq)
 )

@@ -12,7 +12,8 @@ from pricegap.streaming import exports, observations, retail
 def monitor_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The seeds and changes in the observations, taken in order of arrival."""
     history = observations.stream_changes(Warehouse.scratch(spark, source))
-    return history.select("seq", *KEY, F.col("snapshot_at").alias("observed_at"), "kind", *STATE_FIELDS, *PREVIOUS_FIELDS)
+    observed_at = F.col("snapshot_at").alias("observed_at")
+    return history.select("seq", *KEY, observed_at, "kind", *STATE_FIELDS, *PREVIOUS_FIELDS)
 
 
 def pick_alert_stream(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,6 +10,7 @@ from urllib.parse import unquote, urlsplit
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricegap.functions.exports import EXPORT_GLOB, export_date, file_name_of
 from pricegap.functions.text import to_integer
@@ -41,12 +42,9 @@ HEADERS = {
 MISSING_TEXTS = ("N/A", "n/a", "NA", "#N/A", "NULL", "null", "None", "NaN", "nan")
 
 _CELLS = list(HEADERS.values())
-_LINES = pa.schema([("path", "string"), ("problem", "string"), ("row_no", "int64"), *((name, "string") for name in _CELLS)])
-_LINES_DDL = "path string, problem string, row_no bigint, " + ", ".join(f"{name} string" for name in _CELLS)
-_SHAPES = pa.schema(
-    [("path", "string"), ("sheet_names", pa.list_(pa.string())), ("headers", pa.list_(pa.string())), ("data_rows", "int64")]
-)
-_SHAPES_DDL = "path string, sheet_names array<string>, headers array<string>, data_rows bigint"
+_TEXTS = pa.list_(pa.string())
+_LINES = pa.schema({"path": "string", "problem": "string", "row_no": "int64", **dict.fromkeys(_CELLS, "string")})
+_SHAPES = pa.schema({"path": "string", "sheet_names": _TEXTS, "headers": _TEXTS, "data_rows": "int64"})
 _LINES_PER_BATCH = 10_000
 
 
@@ -73,7 +71,8 @@ def empty_exports(files: DataFrame) -> DataFrame:
 
 def parse_exports(files: DataFrame) -> DataFrame:
     """The sheet lines of all dated exports. A file that cannot be read gives one row with its ``problem``."""
-    return files.where(_load_date().isNotNull()).select("path", "content").mapInArrow(_parse_files, _LINES_DDL)
+    dated = files.where(_load_date().isNotNull())
+    return dated.select("path", "content").mapInArrow(_parse_files, from_arrow_schema(_LINES))
 
 
 def export_lines(parsed: DataFrame) -> DataFrame:
@@ -89,14 +88,15 @@ def problems(parsed: DataFrame) -> DataFrame:
 
 def as_export_rows(lines: DataFrame) -> DataFrame:
     """The lines of one download folder in the form that loads read. Ids that are no whole number are null."""
-    ids = {name: to_integer(name).try_cast(EXPORT_ROWS.columns[name]) for name in ("spu_id", "sku_id", "listing_status")}
+    numbers = ("spu_id", "sku_id", "listing_status")
+    ids = {name: to_integer(name).try_cast(EXPORT_ROWS.columns[name]) for name in numbers}
     return lines.withColumns({"file_name": file_name_of("path"), **ids}).select(*EXPORT_ROWS.columns)
 
 
 def workbook_layouts(files: DataFrame) -> DataFrame:
     """For every ``.xlsx`` file: whether it is readable, its sheets, and the shape of the first one."""
-    shapes = files.where(F.col("path").endswith(".xlsx")).select("path", "content").mapInArrow(_shape_files, _SHAPES_DDL)
-    return shapes.select(
+    workbooks = files.where(F.col("path").endswith(".xlsx")).select("path", "content")
+    return workbooks.mapInArrow(_shape_files, from_arrow_schema(_SHAPES)).select(
         "path",
         F.isnotnull("sheet_names").alias("readable"),
         "sheet_names",

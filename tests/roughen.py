@@ -22,7 +22,11 @@ _TABLES = {
     "variant_snapshots": (["sku_id", "load_date"], ["spu_id"], {"spu_id": 700001}),
     "search_pages": (["lookup_id"], ["style_id", "fetched_at"], {}),
     "option_payloads": (["visit_id"], ["goods_no", "fetched_at"], {}),
-    "offer_log": (["seq"], ["style_id", "found", "in_stock", "updated_at"], {"style_id": "IO1000-001", "goods_no": "1"}),
+    "offer_log": (
+        ["seq"],
+        ["style_id", "found", "in_stock", "updated_at"],
+        {"style_id": "IO1000-001", "goods_no": "1"},
+    ),
     "pick_log": (["pick_id"], ["spu_id", "style_id", "snapshot_at"], {"spu_id": 700001, "size_kr": "265"}),
     "price_history": (["seq"], ["spu_id", "style_id", "snapshot_at"], {"spu_id": 700001, "size_kr": "265"}),
     "observations": (

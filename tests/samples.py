@@ -14,7 +14,10 @@ _FIGURES = ("avg_30_day", "cn_lowest", "est_payout", "total_sales")
 
 # Lines 6 to 9 each fail one cleaning rule, in the order of the rules.
 _EXPORT = [
-    ((1, "AB1234-100", "Runner", "Acme", "Shoes", 11, "EU 42 KR 265"), ("KRW110,000", "KRW100,000", "KRW90,000", "1,500+")),
+    (
+        (1, "AB1234-100", "Runner", "Acme", "Shoes", 11, "EU 42 KR 265"),
+        ("KRW110,000", "KRW100,000", "KRW90,000", "1,500+"),
+    ),
     ((1, "AB1234-100", "Runner v2", "Acme", "Shoes", 12, "kr 270"), ("KRW210,000", "KRW200,000", "KRW0", "100+")),
     ((1, "AB1234-100", "Runner", "Acme", "Shoes", 13, "EU 44"), ("-", "KRW150,000", None, "40+")),
     ((2, "CD-2", "Tee", "Bolt", "Apparel", 21, "SIZE XL"), ("KRW30,000", "KRW40,000", "KRW35,000", "30+")),
@@ -32,7 +35,12 @@ KEPT_IDS = [11, 12, 13, 21, 22, 33, 51]
 def export(stamp: str = "20260524") -> list[dict]:
     """An export of eleven lines, seven of which are kept."""
     return [
-        {"file_name": export_name(stamp), "row_no": number, "listing_status": 1, **dict(zip(_LINE + _FIGURES, item + figures))}
+        {
+            "file_name": export_name(stamp),
+            "row_no": number,
+            "listing_status": 1,
+            **dict(zip(_LINE + _FIGURES, item + figures)),
+        }
         for number, (item, figures) in enumerate(_EXPORT, 1)
     ]
 
@@ -63,7 +71,12 @@ def card(title: str, href: str = "/products/9001", price: str | None = "84999")
 
 
 def page(lookup_id: int, style_id: str, time: str, *parts: str) -> dict:
-    return {"lookup_id": lookup_id, "style_id": style_id, "fetched_at": at(time), "html": f"<html>{''.join(parts)}</html>"}
+    return {
+        "lookup_id": lookup_id,
+        "style_id": style_id,
+        "fetched_at": at(time),
+        "html": f"<html>{''.join(parts)}</html>",
+    }
 
 
 def response(data, result: str = "SUCCESS") -> str:
@@ -114,7 +127,9 @@ def sheet(rows: Sequence[Sequence]) -> str:
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     return "".join(
-        f'<row r="{number}">' + "".join(cell(f"{chr(65 + index)}{number}", value) for index, value in enumerate(row)) + "</row>"
+        f'<row r="{number}">' + "".join(
+            cell(f"{chr(65 + index)}{number}", value) for index, value in enumerate(row)
+        ) + "</row>"
         for number, row in enumerate(rows, 1)
     )
 

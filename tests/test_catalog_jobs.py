@@ -35,7 +35,12 @@ def test_each_rule_removes_its_line():
 def test_a_load_archives_the_old_rows_under_the_new_date(warehouse, source):
     land(source, EXPORT_ROWS, export("20260524"))
     assert jobs.load_catalog(warehouse) == jobs.LoadReport(export_name("20260524"), None, 4, 7, 0)
-    assert values(warehouse.read(PRODUCTS), "spu_id", "item_name") == [(1, "Runner"), (2, "Tee"), (3, "Court"), (5, "Cap")]
+    assert values(warehouse.read(PRODUCTS), "spu_id", "item_name") == [
+        (1, "Runner"),
+        (2, "Tee"),
+        (3, "Court"),
+        (5, "Cap"),
+    ]
 
     land(source, EXPORT_ROWS, [line("20260525", 1), line("20260525", 2, sku_id=99), line("20261340", 1)])
     assert jobs.load_catalog(warehouse) == jobs.LoadReport(export_name("20260525"), None, 1, 2, 1)
@@ -98,7 +103,9 @@ def test_a_backfill_equals_loading_day_by_day(spark, warehouse, source):
 
 def test_sizes_are_added_to_an_older_layout(warehouse, source):
     rows = exports.clean(frame(EXPORT_ROWS, export()))
-    warehouse.replace({PRODUCTS.without("created_at"): exports.products_of(rows), VARIANTS.without(*SIZE_COLUMNS, "created_at"): rows})
+    warehouse.replace(
+        {PRODUCTS.without("created_at"): exports.products_of(rows), VARIANTS.without(*SIZE_COLUMNS, "created_at"): rows}
+    )
     assert jobs.enrich_sizes(warehouse) == jobs.SizeReport(kr_set=3, apparel_set=2, apparel_cleared=1)
     once = values(warehouse.read(VARIANTS))
     assert values(catalog.size_coverage(warehouse.read(VARIANTS))) == [(7, 3, 1, 3)]
@@ -130,10 +137,21 @@ def test_stored_sizes_stay_unless_extracted_or_cleared():
 
 def test_a_merge_keeps_newer_rows_and_quarantines_those_without_ids(warehouse, source):
     stored = {1: export_name("20260526"), 2: export_name("20260525"), 3: None, 4: "manual"}
-    land(source, VARIANTS, [{"sku_id": sku, "spu_id": 1, "size_kr": "250", "cn_lowest": 1, "file_name": name} for sku, name in stored.items()])
+    land(
+        source,
+        VARIANTS,
+        [
+            {"sku_id": sku, "spu_id": 1, "size_kr": "250", "cn_lowest": 1, "file_name": name}
+            for sku, name in stored.items()
+        ],
+    )
     land(source, EXPORT_ROWS, [line("20260525", sku, sku_id=sku, cn_lowest="-") for sku in (1, 2, 3)])
     land(source, EXPORT_ROWS, [line("20260524", number, sku_id=5, cn_lowest=str(number)) for number in (7, 8)])
-    land(source, EXPORT_ROWS, [line("20260524", 1, sku_id=2), line("20260524", 2, spu_id=None), line("20261340", 1, sku_id=6)])
+    land(
+        source,
+        EXPORT_ROWS,
+        [line("20260524", 1, sku_id=2), line("20260524", 2, spu_id=None), line("20261340", 1, sku_id=6)],
+    )
     assert jobs.merge_exports(warehouse) == jobs.MergeReport(inserted=1, updated=2, kept=2, quarantined=1)
     once = values(warehouse.read(VARIANTS), "sku_id", "size_kr", "cn_lowest")
     assert once == [(1, "250", 1), (2, "250", None), (3, "250", None), (4, "250", 1), (5, None, 7)]
@@ -145,7 +163,9 @@ def test_a_merge_keeps_newer_rows_and_quarantines_those_without_ids(warehouse, s
 def test_reconciliation_needs_both_tolerances():
     cases = {"a": (100, 99), "b": (100, 98), "c": (2000, 2010), "d": (2000, 1989), "e": (0, 5), "f": (5, 0)}
     raw = [line("", 0, file_name=name, total_sales=None) for name in cases]
-    raw += [line("", 1, file_name=name, size_spec="A/S") for name, (expected, _) in cases.items() for _ in range(expected)]
+    raw += [
+        line("", 1, file_name=name, size_spec="A/S") for name, (expected, _) in cases.items() for _ in range(expected)
+    ]
     variants = [{"file_name": name} for name, (_, loaded) in cases.items() for _ in range(loaded)]
     tables = frame(EXPORT_ROWS, raw), frame(PRODUCTS, [{"file_name": "f"}]), frame(VARIANTS, variants)
     actions = ["accept", "reload", "accept", "reload", "unchecked", "load"]
@@ -156,10 +176,17 @@ def test_reconciliation_needs_both_tolerances():
 
 
 def test_differences_count_a_file_without_kept_lines():
-    raw = [line("20260521", 1), line("20260522", 1, avg_30_day=None), line("20260524", 1), line("20260525", 1, cn_lowest=" 100000")]
-    raw += [line("20260526", 1, cn_lowest="-"), line("20260526", 2)]
+    raw = [
+        line("20260521", 1),
+        line("20260522", 1, avg_30_day=None),
+        line("20260524", 1),
+        line("20260525", 1, cn_lowest=" 100000"),
+        line("20260526", 1, cn_lowest="-"),
+        line("20260526", 2),
+    ]
     differences = exports.daily_differences(frame(EXPORT_ROWS, raw))
-    assert values(differences.selectExpr("day(load_date)", "day(prev_date)", "kind", "cn_lowest", "prev_cn_lowest")) == [
+    shown = differences.selectExpr("day(load_date)", "day(prev_date)", "kind", "cn_lowest", "prev_cn_lowest")
+    assert values(shown) == [
         (22, 21, "removed", None, 100_000),
         (24, 22, "added", 100_000, None),
         (26, 25, "changed", None, 100_000),

@@ -35,12 +35,16 @@ def fetched(source):
 
 
 def contents(warehouse) -> list:
-    return [values(warehouse.read(table)) for table in (PRODUCTS, VARIANTS, VARIANT_SNAPSHOTS, OFFER_LOG, PICK_LOG, FEED)]
+    return [
+        values(warehouse.read(table)) for table in (PRODUCTS, VARIANTS, VARIANT_SNAPSHOTS, OFFER_LOG, PICK_LOG, FEED)
+    ]
 
 
 def test_lookups_resume_and_retry_errors(warehouse, source):
     styles = {1: "A-1", 2: "B-2", 3: "C-3", 4: "D-4", 5: "E 5"}
-    land(source, PRODUCTS, [{"spu_id": spu, "style_id": style, "primary_cat": "shoes "} for spu, style in styles.items()])
+    land(
+        source, PRODUCTS, [{"spu_id": spu, "style_id": style, "primary_cat": "shoes "} for spu, style in styles.items()]
+    )
     land(source, VARIANTS, [{"sku_id": spu, "spu_id": spu, "total_sales": 40, "cn_lowest": spu} for spu in styles])
     land(source, OFFER_LOG, [marker(50, "d-4", "2026-05-24 07:00"), marker(60, "A-1", "2026-05-23 23:59")])
     land(source, OPTION_PAYLOADS, [visit(1, "9001", "2026-05-25 00:05", {"265": True})])
@@ -69,7 +73,9 @@ def test_lookups_resume_and_retry_errors(warehouse, source):
 def test_a_first_day_and_its_repeat(warehouse, source, fetched):
     land(source, EXPORT_ROWS, export())
     report = daily.run_day(warehouse)
-    assert report.ingest == daily.IngestReport(export_name("20260524"), date(2026, 5, 24), "load", 4, 7, 3, 1, 1, 1, 1, 0)
+    assert report.ingest == daily.IngestReport(
+        export_name("20260524"), date(2026, 5, 24), "load", 4, 7, 3, 1, 1, 1, 1, 0
+    )
     assert set(report.stages.values()) == {"succeeded"}
     assert values(warehouse.read(FEED), "size_kr", "offer_name", "snap_date") == [
         (size, f"Runner {STYLE}", "2026-05-24") for size in ("265", "270")
@@ -116,7 +122,8 @@ def test_the_command_line_from_workbook_to_feed(spark, warehouse, fetched, tmp_p
     assert command(warehouse, "daily", "--inbox", str(inbox), "--brands", "acme") == 0
     assert values(warehouse.read(PRODUCTS), "spu_id") == [1, 5]
 
-    capsys.readouterr()
+    command(warehouse, "fresh", str(inbox), "--recency", "1hour")
+    assert capsys.readouterr().out.endswith(f"{inbox / export_name('20260524')}\n")
     command(warehouse, "locate", "feed")
     assert values(spark.read.json(capsys.readouterr().out.strip()), "size_kr") == ["265", "270"]
     command(warehouse, "query", "picks_size_in_stock", "--output", str(tmp_path / "result"))
@@ -126,8 +133,25 @@ def test_the_command_line_from_workbook_to_feed(spark, warehouse, fetched, tmp_p
 def test_the_single_steps_as_commands(warehouse, source, fetched):
     land(source, EXPORT_ROWS, export())
     land(source, OBSERVATIONS, [observation(1, "2026-05-24", size_kr="300")])
-    steps = "backfill; merge; sizes; archive 2026-05-25; lookup --day 2026-05-24 --limit 5; merge-offers; pick --dry-run;"
-    steps += "pick --ratio 0.5; dashboard; monitor --cycles 1; seed; replay; stream changes; superseded"
-    assert {command(warehouse, *step.split()) for step in steps.split(";")} == {0}
+    steps = [
+        "backfill",
+        "merge",
+        "sizes",
+        "archive 2026-05-25",
+        "worklist --limit 5",
+        "lookup --day 2026-05-24 --limit 5",
+        "merge-offers",
+        "digest",
+        "pick --dry-run",
+        "pick --ratio 0.5",
+        "dashboard",
+        "search --brand Acme --text RUN",
+        "monitor --cycles 1",
+        "seed",
+        "replay",
+        "stream changes",
+        "superseded",
+    ]
+    assert {command(warehouse, *step.split()) for step in steps} == {0}
     counts = [warehouse.read(table).count() for table in (VARIANT_SNAPSHOTS, OFFERS, PICK_LOG, FEED, PRICE_HISTORY)]
     assert counts == [7, 1, 1, 1, 3]

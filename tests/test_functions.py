@@ -79,7 +79,9 @@ def half_away_from_zero(value: Fraction) -> int:
 def test_percentages_equal_exact_fractions():
     draw = random.Random(1)
     pairs = [(price, 200_000) for price in range(100, 170_000, 100)]
-    pairs += [(draw.randint(-(10**size), 10**size), draw.randint(1, 10**size) * draw.choice([1, -1])) for size in range(1, 19)]
+    pairs += [
+        (draw.randint(-(10**size), 10**size), draw.randint(1, 10**size) * draw.choice([1, -1])) for size in range(1, 19)
+    ]
     pairs += [(2**63 - 1, 1), (-(2**63), 2**63 - 1)]
     permille = money.margin_permille(F.col("price"), F.col("base"))
     actual = [row[0] for row in frame("price bigint, base bigint", pairs).select(permille).collect()]
@@ -87,7 +89,9 @@ def test_percentages_equal_exact_fractions():
 
 
 def test_margins_and_reason_with_missing_or_zero_prices():
-    rows = frame("offer_price bigint, est_payout bigint, cn_lowest bigint", [(84999, 90000, 100010), (5, 0, None), (None, 1, 1)])
+    rows = frame(
+        "offer_price bigint, est_payout bigint, cn_lowest bigint", [(84999, 90000, 100010), (5, 0, None), (None, 1, 1)]
+    )
     assert [tuple(row) for row in rows.select(*money.margins().values(), money.pick_reason()).collect()] == [
         (-5001, -5.6, -15011, -15.0, "offer(84999) < cn_lowest(100010) * 0.85 = 85009 (15% fee)"),
         (5, None, None, None, None),

@@ -89,7 +89,9 @@ def test_running_total_and_rank_across_many_ranges(spark):
     in_order = sorted(rows, key=lambda row: (-row[0], row[2]))
     keys = sorted(row[0] for row in rows)
     with settings(spark, SMALL_PARTITIONS):
-        totals = values(ordering.running_total(frame(EVENTS, rows), [F.desc("key"), "seq"], "amount"), "seq", "running_total")
+        totals = values(
+            ordering.running_total(frame(EVENTS, rows), [F.desc("key"), "seq"], "amount"), "seq", "running_total"
+        )
         ranks = values(ordering.with_rank(frame(EVENTS, rows), "key"), "key", "position")
     assert totals == sorted(zip((row[2] for row in in_order), accumulate(row[3] for row in in_order)))
     assert ranks == [(key, keys.index(key) + 1) for key in keys]
@@ -135,7 +137,12 @@ def test_next_event_within_a_span():
     probes = frame(EVENTS, rows).selectExpr("key", "time", "seq AS id")
     joined = timeline.join_next_within(probes, frame(EVENTS, later), "key", "time", "seq", span)
     expected = [
-        (seq, min((event for event in later if event[0] == key and time <= event[1] <= time + span), default=[None] * 3)[2])
+        (
+            seq,
+            min(
+                (event for event in later if event[0] == key and time <= event[1] <= time + span), default=[None] * 3
+            )[2],
+        )
         for key, time, seq, _ in rows
     ]
     assert values(joined, "id", "seq") == expected

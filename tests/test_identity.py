@@ -32,9 +32,21 @@ def test_components_of_chains_hubs_and_random_edges():
 
 def test_groups_chain_through_styles_without_products():
     styles = {1: "c", 2: "A ", 3: "a", 4: "None", 5: "none", 6: None, 7: "D", 8: "E"}
-    listed = [("A", "1"), ("b", "1"), ("B", "2"), ("C", "2"), ("NONE", "2"), ("None", "3"), ("D", "3"), ("D", ""), ("E", "")]
+    listed = [
+        ("A", "1"),
+        ("b", "1"),
+        ("B", "2"),
+        ("C", "2"),
+        ("NONE", "2"),
+        ("None", "3"),
+        ("D", "3"),
+        ("D", ""),
+        ("E", ""),
+    ]
     products = frame(PRODUCTS, [{"spu_id": spu_id, "style_id": style} for spu_id, style in styles.items()])
-    log = frame(OFFER_LOG, [offer(seq, style, "2026-05-24", goods_no=goods) for seq, (style, goods) in enumerate(listed)])
+    log = frame(
+        OFFER_LOG, [offer(seq, style, "2026-05-24", goods_no=goods) for seq, (style, goods) in enumerate(listed)]
+    )
     assert values(identity_groups(products, log)) == [
         *[(spu_id, 1, 3, 2) for spu_id in (1, 2, 3)],
         *[(spu_id, spu_id, 1, 0) for spu_id in (4, 5, 6)],

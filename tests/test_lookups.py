@@ -40,7 +40,9 @@ def assert_cards_match_html_parser(pages: list[dict]) -> None:
     for row in pages:
         reader = CardReader()
         reader.feed(row["html"] or "")
-        expected += [(row["lookup_id"], place, row["style_id"], *fields) for place, fields in enumerate(reader.cards, 1)]
+        expected += [
+            (row["lookup_id"], place, row["style_id"], *fields) for place, fields in enumerate(reader.cards, 1)
+        ]
     assert expected
     assert_same_rows(lookups.search_cards(frame(SEARCH_PAGES, pages)).collect(), expected)
 
@@ -52,7 +54,17 @@ def test_stored_pages_match_html_parser():
 def test_unusual_markup_matches_html_parser():
     draw = random.Random(2)
     classes = [CARD_CLASS, f"x\n{CARD_CLASS}\ty", f"{CARD_CLASS}-brand", f"x{CARD_CLASS}", CARD_CLASS.upper(), ""]
-    texts = ["", "7", " a > b ", "</a>", "<img alt=x>", "&amp;lt;", "&#39;&#x1F45F;&#151;&#0;&#xFEFF;", "&eacute;&lpar;", "a&b; &;"]
+    texts = [
+        "",
+        "7",
+        " a > b ",
+        "</a>",
+        "<img alt=x>",
+        "&amp;lt;",
+        "&#39;&#x1F45F;&#151;&#0;&#xFEFF;",
+        "&eacute;&lpar;",
+        "a&b; &;",
+    ]
     texts += ["x data-price=1", "/products/1/", "<!-- a -->", "<script>", "&amp &#39x", f"<a class={CARD_CLASS}>"]
 
     def attribute(name: str, value: str) -> str:
@@ -67,9 +79,13 @@ def test_unusual_markup_matches_html_parser():
 
     def link() -> str:
         names = draw.choices([*CARD_ATTRIBUTES.values(), "data-price-was", "title"], k=draw.randint(0, 6))
-        attributes = [attribute("class", draw.choice(classes))] + [attribute(name, draw.choice(texts)) for name in names]
+        attributes = [attribute("class", draw.choice(classes))] + [
+            attribute(name, draw.choice(texts)) for name in names
+        ]
         draw.shuffle(attributes)
-        inside = "".join(draw.choice([image(), f"<div><abbr>{image()}</abbr></div>", "1 < 2"]) for _ in range(draw.randint(0, 2)))
+        inside = "".join(
+            draw.choice([image(), f"<div><abbr>{image()}</abbr></div>", "1 < 2"]) for _ in range(draw.randint(0, 2))
+        )
         whole = f"<{draw.choice('aA')}{''.join(attributes)}>{inside}</a>{image()}"
         return draw.choice([whole] * 8 + [f"<!-- {card('hidden')} -->", f"<script>show('{card('hidden')}')</script>"])
 
@@ -154,7 +170,11 @@ def test_a_record_takes_the_first_visit_within_ten_minutes():
         visit(5, "9002", "2026-05-24 23:55", {"275": True}),
     ]
     records = lookups.offer_records(lookups.lookup_outcomes(frame(SEARCH_PAGES, pages)), frame(OPTION_PAYLOADS, visits))
-    assert values(records, "lookup_id", "in_stock", "sizes.size") == [(0, True, ["265"]), (1, False, None), (2, False, ["270"])]
+    assert values(records, "lookup_id", "in_stock", "sizes.size") == [
+        (0, True, ["265"]),
+        (1, False, None),
+        (2, False, ["270"]),
+    ]
 
 
 def test_crawls_are_flattened_up_to_the_first_pages_total():

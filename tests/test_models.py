@@ -38,12 +38,17 @@ def test_forecast_ignores_the_target_date(stored):
     snapshots = stored(VARIANT_SNAPSHOTS)
     is_target = F.col("load_date") == snapshots.agg(F.max("load_date")).first()[0]
     changed = snapshots.withColumns({name: F.when(~is_target, F.col(name)) for name in ("cn_lowest", "avg_30_day")})
-    assert_same_rows(*(values(forecast.forecast_prices(rows), "sku_id", "predicted_price") for rows in (snapshots, changed)))
+    assert_same_rows(
+        *(values(forecast.forecast_prices(rows), "sku_id", "predicted_price") for rows in (snapshots, changed))
+    )
 
 
 def test_forecast_with_nothing_to_learn_from():
     rows = [snapshot(1, 1, 100), snapshot(1, 2, 0), snapshot(1, 3, 120), snapshot(2, 2, 50), snapshot(3, 3, 70)]
-    assert values(forecast.forecast_prices(frame(VARIANT_SNAPSHOTS, rows))) == [(1, 100, 120, 100.0), (2, 50, None, 50.0)]
+    assert values(forecast.forecast_prices(frame(VARIANT_SNAPSHOTS, rows))) == [
+        (1, 100, 120, 100.0),
+        (2, 50, None, 50.0),
+    ]
 
 
 def test_price_estimates_are_close(spark):
@@ -54,12 +59,15 @@ def test_price_estimates_are_close(spark):
 
 def test_an_estimate_ignores_the_variants_own_price():
     others = [(2, 1, 110_000, None), (3, 1, 90_000, 100_000), (4, 2, None, None), (5, 3, -5, 0)]
-    layout, products = "sku_id bigint, spu_id bigint, cn_lowest bigint, avg_30_day bigint", frame(PRODUCTS, [{"spu_id": 1}])
+    layout = "sku_id bigint, spu_id bigint, cn_lowest bigint, avg_30_day bigint"
+
+    def estimates(own_price: int | None, average: int | None) -> dict:
+        variants = frame(layout, [(1, 1, own_price, average), *others])
+        estimated = missing_prices.estimate_prices(variants, frame(PRODUCTS, [{"spu_id": 1}]))
+        return dict(values(estimated, "sku_id", "estimated_price"))
+
     for average in (None, 95_000):
-        results = [
-            dict(values(missing_prices.estimate_prices(frame(layout, [(1, 1, own, average), *others]), products), "sku_id", "estimated_price"))
-            for own in (None, 97_001, 9_000_000)
-        ]
+        results = [estimates(own_price, average) for own_price in (None, 97_001, 9_000_000)]
         assert len({result[1] for result in results}) == 1
         assert len({result[2] for result in results}) == 3
         assert all(0 < estimate < math.inf for result in results for estimate in result.values())
@@ -69,7 +77,8 @@ def test_sellout_risk_ranks_later_outcomes(spark):
     rows = insights.sellout_risk_model(spark, data_dir("sf0.1")).collect()
     outcomes = """
         SELECT seq, NOT lead(in_stock) OVER (PARTITION BY upper(rtrim(style_id, ' ')) ORDER BY updated_at, seq)
-        FROM offer_log WHERE found QUALIFY in_stock AND updated_at >= (SELECT max(updated_at)::DATE - 3 FROM offer_log)"""
+        FROM offer_log WHERE found
+        QUALIFY in_stock AND updated_at >= (SELECT max(updated_at)::DATE - 3 FROM offer_log)"""
     assert_same_rows([row[:2] for row in rows], query_tables(data_dir("sf0.1"), outcomes))
     assert area_under_roc(row[1:] for row in rows) >= 0.6
 
@@ -90,13 +99,18 @@ def test_log_models_learn_nothing_after_their_cutoff(stored):
     changed = log.withColumn("found", F.col("found") & ~is_last_day)
     risks = [dict(values(availability.sellout_risk(rows), "seq", "risk")) for rows in (log, changed)]
     assert risks[1] and risks[1] == pytest.approx({seq: risks[0][seq] for seq in risks[1]})
-    chances = [dict(values(availability.lookup_hit_chance(stored(PRODUCTS), rows), "spu_id", "hit_chance")) for rows in (log, changed)]
+    chances = [
+        dict(values(availability.lookup_hit_chance(stored(PRODUCTS), rows), "spu_id", "hit_chance"))
+        for rows in (log, changed)
+    ]
     assert chances[0] == pytest.approx(chances[1])
 
 
 def test_log_models_with_one_class_or_none():
     log = frame(OFFER_LOG, [marker(1, "A", "2026-05-01"), offer(2, "B", "2026-05-24", None)])
-    products = frame(PRODUCTS, [{"spu_id": 1, "style_id": "a"}, {"spu_id": 2, "style_id": "B", "brand": "New"}, {"spu_id": 3}])
+    products = frame(
+        PRODUCTS, [{"spu_id": 1, "style_id": "a"}, {"spu_id": 2, "style_id": "B", "brand": "New"}, {"spu_id": 3}]
+    )
     assert values(availability.sellout_risk(log)) == [(2, None, 0.5)]
     chances = values(availability.lookup_hit_chance(products, log))
     assert [row[:2] for row in chances] == [(2, True), (3, None)] and all(0 < row[2] < 0.5 for row in chances)
@@ -111,7 +125,9 @@ def test_categories_of_the_stored_products(spark):
 
 def test_a_prediction_ignores_the_products_own_category():
     def predictions(*rows):
-        products = [{"spu_id": spu_id, "item_name": name, "primary_cat": known} for spu_id, (name, known) in enumerate(rows)]
+        products = [
+            {"spu_id": spu_id, "item_name": name, "primary_cat": known} for spu_id, (name, known) in enumerate(rows)
+        ]
         return [row[2] for row in values(categories.predict_categories(frame(PRODUCTS, products)))]
 
     others = [("Trail Runner", "Shoes"), ("Road Runner", "shoes "), ("Boot", "Shoes"), ("Tote", "Bags"), (None, "None")]
@@ -134,14 +150,25 @@ def test_segments_are_tight_and_settled(spark, scale):
 
 @pytest.mark.parametrize("prices, expected", [([70, 70, 70], [0, 0, 0]), ([900, 70, 70, 0, None], [1, 0, 0])])
 def test_equal_products_share_a_segment(prices, expected):
-    variants = [{"sku_id": spu, "spu_id": spu, "cn_lowest": price, "total_sales": -spu} for spu, price in enumerate(prices)]
-    assert values(segments.segment_products(frame(VARIANTS, variants)), "spu_id", "segment") == list(enumerate(expected))
+    variants = [
+        {"sku_id": spu, "spu_id": spu, "cn_lowest": price, "total_sales": -spu} for spu, price in enumerate(prices)
+    ]
+    assert values(
+        segments.segment_products(frame(VARIANTS, variants)), "spu_id", "segment"
+    ) == list(enumerate(expected))
 
 
 def test_price_index_equals_a_dense_regression():
     draw = random.Random(3)
-    points = [(sku, day, draw.randint(1, 500) * (sku + 1)) for sku in range(60) for day in draw.sample(range(1, 9), draw.randint(1, 5))]
-    design = np.array([[sku == other for other in range(60)] + [day == other for other in range(2, 9)] for sku, day, _ in points], float)
+    points = [
+        (sku, day, draw.randint(1, 500) * (sku + 1))
+        for sku in range(60)
+        for day in draw.sample(range(1, 9), draw.randint(1, 5))
+    ]
+    design = np.array(
+        [[sku == other for other in range(60)] + [day == other for other in range(2, 9)] for sku, day, _ in points],
+        float,
+    )
     effects = [0, *np.linalg.lstsq(design, np.log([price for *_, price in points]), rcond=None)[0][60:]]
     expected = [
         ("ACME", date(2026, 5, day), sum(point[1] == day for point in points), 100 * math.exp(effect))
@@ -149,8 +176,18 @@ def test_price_index_equals_a_dense_regression():
     ]
 
     # The last two dates share a variant only with each other, and the unbranded product has a single point.
-    odd = [snapshot(70, 20, 5), snapshot(70, 21, 6), snapshot(1, 20, 0), snapshot(71, 3, 9, spu_id=2), snapshot(72, 3, 9, spu_id=3)]
-    expected += [("ACME", date(2026, 5, 20), 1, None), ("ACME", date(2026, 5, 21), 1, None), ("", date(2026, 5, 3), 1, 100.0)]
+    odd = [
+        snapshot(70, 20, 5),
+        snapshot(70, 21, 6),
+        snapshot(1, 20, 0),
+        snapshot(71, 3, 9, spu_id=2),
+        snapshot(72, 3, 9, spu_id=3),
+    ]
+    expected += [
+        ("ACME", date(2026, 5, 20), 1, None),
+        ("ACME", date(2026, 5, 21), 1, None),
+        ("", date(2026, 5, 3), 1, 100.0),
+    ]
     snapshots = frame(VARIANT_SNAPSHOTS, [snapshot(*point) for point in points] + odd)
     products = frame(PRODUCTS, [{"spu_id": 1, "brand": "Acme "}, {"spu_id": 2}])
     assert_same_rows(price_index.brand_price_index(snapshots, products).collect(), expected)
@@ -165,7 +202,9 @@ def test_the_ranker_beats_the_rule_on_unseen_styles(stored):
     logged = log.selectExpr("upper(rtrim(style_id)) AS style_key", "goods_no")
     right = set(values(cards.where(held_out).join(logged, ["style_key", "goods_no"], "semi"), "lookup_id", "position"))
     answerable = {lookup_id for lookup_id, _ in right}
-    ranked = [row for row in listings.best_cards(cards.where(held_out), ranker).collect() if row.lookup_id in answerable]
+    ranked = [
+        row for row in listings.best_cards(cards.where(held_out), ranker).collect() if row.lookup_id in answerable
+    ]
     by_model = statistics.fmean(row.score > 0.5 and (row.lookup_id, row.position) in right for row in ranked)
     by_rule = statistics.fmean((row.lookup_id, row.rule_position) in right for row in ranked)
     assert len(ranked) > 500 and by_model >= 0.95 and by_model > by_rule
@@ -177,7 +216,9 @@ def test_the_ranker_beats_the_rule_on_unseen_styles(stored):
         "rejected": ["Spare insole AB1234-1007"],
         "unmatched": ["Socks", ""],
     }
-    pages = [page(number, "AB1234-100", "2026-05-24", *map(card, shown)) for number, shown in enumerate(titles.values())]
+    pages = [
+        page(number, "AB1234-100", "2026-05-24", *map(card, shown)) for number, shown in enumerate(titles.values())
+    ]
     products = frame(PRODUCTS, [{"spu_id": 1, "style_id": "ab1234-100", "item_name": "Acme Trail Runner"}])
     described = listings.describe_cards(frame(SEARCH_PAGES, pages), products)
     assert values(listings.best_cards(described, ranker), "lookup_id", "verdict") == list(enumerate(titles))

@@ -49,7 +49,10 @@ def test_cycles_read_the_tables_anew_and_alert_once_per_change(warehouse, source
     assert counts == [(1, 1, 0), (1, 0, 0), (1, 0, 1), (1, 0, 0)]
     history = warehouse.read(PRICE_HISTORY)
     assert messages == values(jobs.alerts(history), "message") == ["Acme AB-1 (265) | retail 84,999→90,000"]
-    assert values(history, "offer_price", "sku_id", "cn_lowest", "avg_30_day") == [(84_999, 11, 0, 0), (90_000, 11, 0, 0)]
+    assert values(history, "offer_price", "sku_id", "cn_lowest", "avg_30_day") == [
+        (84_999, 11, 0, 0),
+        (90_000, 11, 0, 0),
+    ]
 
 
 def test_a_failed_cycle_does_not_stop_the_next(warehouse, source):
@@ -72,7 +75,10 @@ def test_seeding_adds_only_keys_without_history(warehouse, source):
     new_size = [observation(2, "2026-05-25", 5, size_kr="270"), observation(3, "2026-05-24", None, size_kr="270")]
     land(source, OBSERVATIONS, [observation(1, "2026-05-24"), *new_size])
     assert [jobs.seed_history(warehouse).count() for _ in range(2)] == [1, 0]
-    assert values(warehouse.read(PRICE_HISTORY), "size_kr", "cn_lowest", "message") == [("265", None, None), ("270", 0, None)]
+    assert values(warehouse.read(PRICE_HISTORY), "size_kr", "cn_lowest", "message") == [
+        ("265", None, None),
+        ("270", 0, None),
+    ]
 
 
 def test_a_digest_shortens_the_log_without_changing_its_latest_rows(warehouse, source):

@@ -35,7 +35,9 @@ def stocked(warehouse, source):
 
 
 def test_every_logged_offer_can_be_picked_but_none_on_the_threshold(stocked):
-    found = picks.find_picks(stocked.read(PRODUCTS), stocked.read(VARIANTS), offers.keyed_offers(stocked.read(OFFER_LOG)))
+    found = picks.find_picks(
+        stocked.read(PRODUCTS), stocked.read(VARIANTS), offers.keyed_offers(stocked.read(OFFER_LOG))
+    )
     assert values(found, "size_kr", "offer_price", "margin", "margin_pct", "cn_margin", "cn_margin_pct") == [
         ("265", 84_999, -5001, -5.6, -15_001, -15.0),
         ("270", 84_999, 84_999, None, -115_001, -57.5),
@@ -73,14 +75,19 @@ def test_stockout_spells_equal_a_walk_through_the_log():
     draw = random.Random(1)
     log = []
     for seq in range(1500):
-        sizes = [{"size": draw.choice(["260", "265", None]), "available": draw.choice([True, False, False, None])} for _ in range(3)]
+        sizes = [
+            {"size": draw.choice(["260", "265", None]), "available": draw.choice([True, False, False, None])}
+            for _ in range(3)
+        ]
         time = f"2026-05-{draw.randint(10, 16)} {draw.randrange(24):02}:00"
         log.append(offer(seq, "A", time, goods_no=draw.choice(["hot", None, str(draw.randrange(40))]), sizes=sizes))
 
     spells, open_spells = [], {}
     for row in sorted((row for row in log if row["goods_no"]), key=lambda row: (row["updated_at"], row["seq"])):
         for size in ("260", "265"):
-            key, flags = (row["goods_no"], size), {entry["available"] for entry in row["sizes"] if entry["size"] == size}
+            key, flags = (row["goods_no"], size), {
+                entry["available"] for entry in row["sizes"] if entry["size"] == size
+            }
             if True in flags:
                 open_spells.pop(key, [None] * 6)[4] = row["updated_at"]
             elif False in flags:
@@ -122,14 +129,19 @@ def test_a_purchase_plan_is_close_to_the_best_subset(seed):
 
     subsets = (subset for size in range(13) for subset in combinations(rows, size))
     best = max(profit(subset) for subset in subsets if sum(row[2] for row in subset) <= budget)
-    plan = picks.plan_purchases(frame("sku_id bigint, spu_id bigint, offer_price bigint, cn_lowest bigint", rows), budget).collect()
+    plan = picks.plan_purchases(
+        frame("sku_id bigint, spu_id bigint, offer_price bigint, cn_lowest bigint", rows), budget
+    ).collect()
     assert sum(row.offer_price for row in plan) <= budget
     assert sum(row.profit for row in plan) == pytest.approx(profit(plan))
     assert profit(plan) >= best - max(profit([row]) for row in rows)
 
 
 def test_the_stored_picks_are_bought_best_first(spark):
-    candidates = sorted(current_picks(spark, data_dir("sf0.1")).collect(), key=lambda row: (-row.cn_lowest / row.offer_price, row.sku_id))
+    candidates = sorted(
+        current_picks(spark, data_dir("sf0.1")).collect(),
+        key=lambda row: (-row.cn_lowest / row.offer_price, row.sku_id),
+    )
     left, expected = sum(row.offer_price for row in candidates) // 10, []
     for row in candidates:
         if (left := left - row.offer_price) >= 0:

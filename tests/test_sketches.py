@@ -17,7 +17,7 @@ def is_close(estimate: int, exact: int) -> bool:
 def test_cardinalities_of_the_stored_exports(spark):
     estimates = exports.approx_column_cardinality(spark, data_dir("sf0.1")).collect()
     columns = {row.column_name for row in estimates}
-    counts = (f"SELECT file_name, '{name}', count({name}), count(DISTINCT {name}) FROM export_rows GROUP BY 1" for name in columns)
+    counts = map("SELECT file_name, '{0}', count({0}), count(DISTINCT {0}) FROM export_rows GROUP BY 1".format, columns)
     exact = {row[:2]: row[2:] for row in query_tables(data_dir("sf0.1"), " UNION ALL ".join(counts))}
     assert len(columns) == 21 and len(estimates) == len(exact)
     for file_name, column, filled, estimate in estimates:
@@ -26,15 +26,21 @@ def test_cardinalities_of_the_stored_exports(spark):
 
 def test_cardinality_counts_empty_text_and_ignores_repeats(spark):
     odd = frame("file string, text string, nothing int", [("f", text, None) for text in ("", " ", "a", "A", "a", None)])
-    assert values(sketches.column_cardinality(odd, "file", ["text", "nothing"])) == [("f", "nothing", 0, 0), ("f", "text", 5, 4)]
-    once, thrice = (spark.range(0, 200_000 * times, 1, times).selectExpr("1 AS file", "id % 200000 AS id") for times in (1, 3))
+    assert values(sketches.column_cardinality(odd, "file", ["text", "nothing"])) == [
+        ("f", "nothing", 0, 0),
+        ("f", "text", 5, 4),
+    ]
+    once, thrice = (
+        spark.range(0, 200_000 * times, 1, times).selectExpr("1 AS file", "id % 200000 AS id") for times in (1, 3)
+    )
     estimates = [sketches.column_cardinality(rows, "file", ["id"]).first().approx_distinct for rows in (once, thrice)]
     assert estimates[0] == estimates[1] and is_close(estimates[0], 200_000)
 
 
 def test_quantiles_hold_their_ranks(spark):
     priced = "SELECT DISTINCT * FROM observations WHERE offer_price > 0 AND cn_lowest > 0"
-    ratios = dict(query_tables(data_dir("sf0.1"), f"SELECT {BRAND_KEY}, list_sort(list(offer_price / cn_lowest)) FROM ({priced}) GROUP BY 1"))
+    statement = f"SELECT {BRAND_KEY}, list_sort(list(offer_price / cn_lowest)) FROM ({priced}) GROUP BY 1"
+    ratios = dict(query_tables(data_dir("sf0.1"), statement))
     rows = values(insights.approx_price_gap_quantiles(spark, data_dir("sf0.1")))
     assert [row[:2] for row in rows] == [(brand, percent) for brand in sorted(ratios) for percent in sketches.QUANTILES]
     assert rows == sorted(rows, key=lambda row: (row[0], row[3]))
@@ -47,7 +53,9 @@ def test_quantiles_hold_their_ranks(spark):
 
 def test_weekly_reach_of_the_stored_picks(spark):
     statement = f"""
-        WITH sized AS (SELECT {BRAND_KEY} AS brand_key, snapshot_at::DATE AS day, * FROM pick_log WHERE size_kr IS NOT NULL)
+        WITH sized AS (
+            SELECT {BRAND_KEY} AS brand_key, snapshot_at::DATE AS day, * FROM pick_log WHERE size_kr IS NOT NULL
+        )
         SELECT brand_key, ends.day, count(*), count(DISTINCT (spu_id, size_kr))
         FROM (SELECT DISTINCT brand_key, day FROM sized) ends JOIN sized USING (brand_key)
         WHERE ends.day - sized.day BETWEEN 0 AND 6
@@ -60,7 +68,10 @@ def test_weekly_reach_of_the_stored_picks(spark):
 
 def test_reach_beyond_the_size_of_a_sketch(spark):
     log = spark.range(300_000).selectExpr(
-        "id % 100000 AS spu_id", "'265' AS size_kr", "'a' AS brand", "make_timestamp_ntz(2026, 5, 1 + id % 3, 7, 0, 0) AS snapshot_at"
+        "id % 100000 AS spu_id",
+        "'265' AS size_kr",
+        "'a' AS brand",
+        "make_timestamp_ntz(2026, 5, 1 + id % 3, 7, 0, 0) AS snapshot_at",
     )
     last = values(sketches.trailing_reach(sketches.daily_pick_sketches(log)))[-1]
     assert last[:3] == ("A", date(2026, 5, 3), 300_000) and is_close(last[3], 100_000)
@@ -68,7 +79,7 @@ def test_reach_beyond_the_size_of_a_sketch(spark):
 
 def test_hot_products_among_many_rare_ones(spark):
     # Shares: product -1 has a third, -2 exactly 1%, -3 just under 0.8%, and all others one row each.
-    product = "CASE WHEN id % 1000 < 333 THEN -1 WHEN id % 1000 < 343 THEN -2 WHEN id % 1000 < 351 AND id > 999 THEN -3 ELSE id END"
+    product = "IF(id % 1000 < 333, -1, IF(id % 1000 < 343, -2, IF(id % 1000 < 351 AND id > 999, -3, id)))"
     hot = dict(values(sketches.hot_products(spark.range(0, 1_000_000, 1, 13).selectExpr(f"{product} AS spu_id"))))
     assert set(hot) == {-1, -2}
     assert abs(hot[-1] - 333_000) <= 2000 and abs(hot[-2] - 10_000) <= 2000
