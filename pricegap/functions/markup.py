@@ -6,7 +6,8 @@ Groups repeat possessively, so a page is read once from left to right and matchi
 import json
 import re
 from html import unescape
-from html.entities import html5
+from html.entities import codepoint2name, html5
+from string import punctuation
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +19,12 @@ _REST_OF_TAG = r"""(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+>"
 _VALUE = r"""(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _REST_OF_OPAQUE = r"(?is:!--.*?(?:-->|\z)|script[\s>].*?(?:</script|\z)|style[\s>].*?(?:</style|\z))"
 
-# Named characters, with the usual ones first because Spark searches a map in order. Numbers from 128
-# to 159 stand for Windows-1252 characters in HTML.
-_CHARACTERS = {name: html5[name] for name in ("amp;", "nbsp;", "quot;", "lt;", "gt;")} | html5
+# The names of printable ASCII and of HTML 4's characters, the usual ones first because Spark searches a map
+# in order. HTML 5's two thousand further symbols are left as they are written.
+_NAMED = {*map(chr, codepoint2name), *punctuation}
+_CHARACTERS = {name: html5[name] for name in ("amp;", "nbsp;", "quot;", "lt;", "gt;", *html5) if html5[name] in _NAMED}
+
+# In HTML the numbers from 128 to 159 stand for Windows-1252 characters.
 _WINDOWS_1252 = "".join(unescape(f"&#{number};") for number in range(128, 160))
 
 

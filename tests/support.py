@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricegap.plans import sql
+from pricegap.plans.statements import statement
 from pricegap.sources import warehouse as warehouse_module
 from pricegap.sources.tables import Table
 
@@ -82,19 +82,19 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert all(same), f"{left} != {right}"
 
 
-def query_tables(folder: str | Path, statement: str) -> list[tuple]:
+def query_tables(folder: str | Path, sql: str) -> list[tuple]:
     """Run DuckDB SQL over the tables of an input folder."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else str(path)
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).fetchall()
+        return connection.execute(sql).fetchall()
 
 
 def sql_rows(folder: str | Path, name: str, columns: Sequence[str]) -> list[tuple]:
     """The result of the library's SQL statement for a query."""
     chosen = ", ".join(f'"{column}"' for column in columns)
-    return query_tables(folder, f"SELECT {chosen} FROM (\n{sql.statement(name)})")
+    return query_tables(folder, f"SELECT {chosen} FROM (\n{statement(name)})")
 
 
 @contextmanager
