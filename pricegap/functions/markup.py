@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from pricegap.functions.binding import let
 from pricegap.functions.text import first_match
 
+# What follows a tag's name, up to the first ">" outside a quoted value.
 _REST_OF_TAG = r"""(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+>"""
+# What follows an attribute's name: "=" and a quoted or bare value, or nothing.
 _VALUE = r"""(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+# What follows the "<" of a comment, script or style sheet, whose contents are not markup.
 _REST_OF_OPAQUE = r"(?is:!--.*?(?:-->|\z)|script[\s>].*?(?:</script|\z)|style[\s>].*?(?:</style|\z))"
 
 # The names of printable ASCII and of HTML 4's characters, the usual ones first because Spark searches a map
@@ -45,9 +48,8 @@ def links_of_class(html: Column | str, css_class: str) -> Column:
     Links cannot nest, so the next one ends an unclosed link.
     """
     token = re.escape(css_class)
-    quoted = "|".join(
-        rf"{quote}\s*+(?:(?!{token}[\s{quote}])[^\s{quote}]++\s*+)*+{token}" for quote in ('"', "'")
-    )
+    # Inside either kind of quotes, step over the other classes until one equals the token.
+    quoted = "|".join(rf"{quote}\s*+(?:(?!{token}[\s{quote}])[^\s{quote}]++\s*+)*+{token}" for quote in "\"'")
     opening = rf"<[aA](?=\s){_up_to_attribute('class')}\s*+=\s*+(?:{quoted}|{token}[\s>])"
     content = _up_to_tag(r"</?[aA][\s/>]")
     return F.regexp_extract_all(html, F.lit(rf"\G{_up_to_tag(opening)}(<[aA]{_REST_OF_TAG}{content})"), 1)
@@ -61,6 +63,7 @@ def first_image(element: Column) -> Column:
 
 def attribute(element: Column, name: str) -> Column:
     """The raw value of an attribute of the opening tag: null if it is absent, empty if it has no value."""
+    # The character before the captured value tells what ends it.
     value = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*+|(?<=')[^']*+|(?<=[=\s])[^\s>]*+|)"""
     return first_match(element, rf"\A<\w++{_up_to_attribute(name)}{value}")
 

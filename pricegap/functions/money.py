@@ -1,6 +1,6 @@
 """Exact arithmetic on prices.
 
-Thresholds and percentages are computed on decimals. Doubles would put prices that sit exactly on a
+Thresholds and percentages are computed without doubles, which would put prices that sit exactly on a
 threshold, and percentages that end in a half, on the wrong side.
 """
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # The share of a resale price that is left after the marketplace's 15% fee.
 PAYOUT_RATIO = Decimal("0.85")
 
+_LARGEST_NARROW_PRICE = 10**15
+
 
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     """The quotient of two whole numbers to the nearest whole number, halves away from zero.
@@ -31,7 +33,11 @@ def rounded_mean(values: Column) -> Column:
 
 def margin_permille(price: Column, base: Column) -> Column:
     """``price - base`` in whole tenths of a percent of ``base``."""
-    return rounded_quotient((price.cast("decimal(20,0)") - base) * 1000, base)
+    # Wide decimals are twenty times slower than 64-bit integers, and real prices never need them.
+    fits = price.between(0, _LARGEST_NARROW_PRICE) & base.between(1, _LARGEST_NARROW_PRICE)
+    half = F.when(price < base, -base).otherwise(base)
+    narrow = F.call_function("div", (price - base) * 2000 + half, base * 2)
+    return F.when(fits, narrow).otherwise(rounded_quotient((price.cast("decimal(20,0)") - base) * 1000, base))
 
 
 def permille_as_percent(permille: Column) -> Column:

@@ -54,7 +54,10 @@ def first_match(text: Column | str, pattern: str) -> Column:
 
 def to_integer(text: Column | str) -> Column:
     """An optional sign and ASCII digits, padded or not, as a 64-bit integer; anything else is null."""
-    return first_match(text, r"(?U)\A\s*+([+-]?[0-9]++)\s*+\z").try_cast("bigint")
+    text = F.col(text) if isinstance(text, str) else text
+    # Nearly all values are bare digits, and testing for that costs half as much as extracting them.
+    padded = first_match(text, r"(?U)\A\s*+([+-]?[0-9]++)\s*+\z")
+    return F.when(text.rlike(r"\A[0-9]++\z"), text).otherwise(padded).try_cast("bigint")
 
 
 def words(text: Column | str) -> Column:

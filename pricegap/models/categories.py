@@ -34,12 +34,11 @@ def predict_categories(products: DataFrame) -> DataFrame:
     share = (F.col("category_size") - own) / (F.col("total") - known.isNotNull().cast("int"))
     evidence = F.when(F.col("token") == _ANY_PRODUCT, F.log(share)).otherwise(F.log1p(others / (_SMOOTHING * share)))
     scores = (
-        skew_join(uses, model, "token", where=others > 0)
-        .groupBy("spu_id", "category")
+        skew_join(uses, model, "token", "left", where=others > 0)
+        .groupBy("spu_id", known, F.col("category").alias("predicted_category"))
         .agg(F.round(F.sum(evidence), 6).alias("score"))
     )
-    best = first_per(scores, "spu_id", F.desc("score"), "category")
-    return described.join(best, "spu_id", "left").select("spu_id", known, F.col("category").alias("predicted_category"))
+    return first_per(scores, "spu_id", F.desc_nulls_last("score"), "predicted_category").drop("score")
 
 
 def _tokens() -> Column:

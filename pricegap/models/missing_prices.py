@@ -58,7 +58,7 @@ def estimate_prices(variants: DataFrame, products: DataFrame) -> DataFrame:
 
     estimate = F.coalesce(F.col("average") * F.exp(_usual("log_ratio")), F.exp(_usual("log_price")))
     return (
-        skew_join(rows, model, "spu_id")
+        skew_join(rows, model, "spu_id", "left")
         .withColumn("catalog", catalog)
         .select("sku_id", "known_price", estimate.alias("estimated_price"))
     )

@@ -82,6 +82,7 @@ def test_percentages_equal_exact_fractions():
     pairs += [
         (draw.randint(-(10**size), 10**size), draw.randint(1, 10**size) * draw.choice([1, -1])) for size in range(1, 19)
     ]
+    pairs += [(price, 200_000) for price in (200_000, 200_100, 200_300)] + [(10**15, 1), (0, 10**15)]
     pairs += [(2**63 - 1, 1), (-(2**63), 2**63 - 1)]
     permille = money.margin_permille(F.col("price"), F.col("base"))
     actual = [row[0] for row in frame("price bigint, base bigint", pairs).select(permille).collect()]
