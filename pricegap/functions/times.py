@@ -21,10 +21,11 @@ def start_of(day: Column | date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
-def on_day(time: str, day: Column | date | None) -> Column:
+def on_day(time: str, day: date | None) -> Column:
     """Whether ``time`` falls on ``day``, written as a range so that a scan can skip the other days."""
-    day = F.lit(day).cast("date")
-    return (F.col(time) >= start_of(day)) & (F.col(time) < start_of(F.date_add(day, 1)))
+    if day is None:
+        return F.lit(False)
+    return (F.col(time) >= start_of(day)) & (F.col(time) < start_of(day + timedelta(days=1)))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -29,6 +29,10 @@ class LookupReport:
     appended: DataFrame = field(repr=False, compare=False)
 
 
+def last_run_day(offer_log: DataFrame) -> date | None:
+    return offer_log.agg(F.max("updated_at").cast("date")).first()[0]
+
+
 def due_styles(warehouse: Warehouse, day: date, limit: int | None = None, price_floor: int = 0) -> DataFrame:
     """The worklist of ``day``, whose pages are to be fetched. ``limit`` takes its first rows only."""
     offer_log = warehouse.read(OFFER_LOG, missing_ok=True)
@@ -45,7 +49,7 @@ def run_lookups(
     due that day, so a repeated run picks up only what is left.
     """
     offer_log = warehouse.read(OFFER_LOG, missing_ok=True)
-    run_day = run_day or offer_log.agg(F.max("updated_at").cast("date")).first()[0]
+    run_day = run_day or last_run_day(offer_log)
     if run_day is None:
         return LookupReport(None, 0, 0, 0, 0, warehouse.append(OFFER_LOG, OFFER_LOG.empty(warehouse.spark)))
 

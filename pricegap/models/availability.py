@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pricegap.functions.records import or_false, or_zero
 from pricegap.functions.sizes import entry_count, sizes_where
 from pricegap.functions.text import fold, or_empty, style_key
-from pricegap.functions.times import day_of, start_of
+from pricegap.functions.times import start_of
 from pricegap.models.regression import chance, clip, fit_logistic
-from pricegap.operators.offers import keyed_offers
+from pricegap.operators.offers import keyed_offers, log_minute
 from pricegap.operators.skew import first_per, skew_join
 from pricegap.operators.timeline import latest_day, with_previous
 from pricegap.session import checkpoint
@@ -37,7 +37,7 @@ def sellout_risk(offer_log: DataFrame, scored_days: int = 3) -> DataFrame:
         clip(or_zero("discount_rate") / 100, 1.0).alias("discount"),
     )
     newest_first = [F.desc("updated_at"), F.desc("seq")]
-    offers = with_previous(found, "style_key", day_of("updated_at"), newest_first, "check", "next", F.col("in_stock"))
+    offers = with_previous(found, "style_key", log_minute(), newest_first, "check", "next", F.col("in_stock"))
     offers = offers.withColumns({"sold_out_next": ~F.col("next.in_stock"), "cutoff": _cutoff(offer_log, scored_days)})
     model = fit_logistic(offers.where("next.updated_at < cutoff"), _SELLOUT_FEATURES, "sold_out_next")
     return offers.where("updated_at >= cutoff").select("seq", "sold_out_next", model.probability().alias("risk"))

@@ -1,12 +1,14 @@
 """The log of retail lookups, and what it says about each style and listing over time."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegap.functions.records import or_false, or_zero, record
 from pricegap.functions.sizes import sizes_where
 from pricegap.functions.text import has_text, style_key
-from pricegap.functions.times import day_of
+from pricegap.functions.times import time_slot
 from pricegap.operators.skew import first_per, skew_join
 from pricegap.operators.timeline import latest_day
 from pricegap.sources.tables import LISTING_COLUMNS
@@ -15,6 +17,11 @@ from pricegap.sources.tables import LISTING_COLUMNS
 FRESH_DAYS = 3
 
 
+def log_minute() -> Column:
+    """The period into which a key's log rows are cut. A day's lookups come in a burst, so a day is too long."""
+    return time_slot(F.col("updated_at"), timedelta(minutes=1))
+
+
 def keyed_offers(offer_log: DataFrame) -> DataFrame:
     """Every log row with its ``style_key``."""
     return offer_log.select(style_key(), "*")
@@ -98,22 +105,22 @@ def size_checks(offer_log: DataFrame) -> DataFrame:
 def stockout_spells(offer_log: DataFrame) -> DataFrame:
     """Each unbroken run of checks that found a listing's size sold out, and when the size came back.
 
-    Runs are first formed within each day. Only a day's first and last can continue across midnight, so
-    just those two meet the other days of the size, however often it was checked.
+    Runs are first formed within each minute. Only its first and last can continue beyond it, so just those
+    two meet the rest of the size's history, however often it was checked.
     """
     available = F.col("available")
     checks = size_checks(offer_log).select(
         "goods_no",
         "size",
-        day_of("updated_at").alias("part"),
+        log_minute().alias("part"),
         F.col("seq").alias("start_seq"),
         F.col("updated_at").alias("sold_out_at"),
         F.when(available, F.col("updated_at")).alias("restocked_at"),
         (~available).cast("bigint").alias("check_count"),
     )
-    inside_day, has_checks = (F.col("run") > 0) & F.col("restocked_at").isNotNull(), F.col("check_count") > 0
-    daily_runs = _join_runs(checks).where(~inside_day | has_checks)
-    spells = _join_runs(daily_runs.withColumn("part", F.when(inside_day, F.col("part"))))
+    is_whole, has_checks = (F.col("run") > 0) & F.col("restocked_at").isNotNull(), F.col("check_count") > 0
+    short_runs = _join_runs(checks).where(~is_whole | has_checks)
+    spells = _join_runs(short_runs.withColumn("part", F.when(is_whole, F.col("part"))))
     return spells.where(has_checks).drop("part", "run")
 
 

@@ -1,7 +1,7 @@
 """Looking backwards and forwards along a key's history.
 
 A plain window over a key puts its whole history into one task. These operators cut each history into
-days or slots, and only one or two rows per day ever meet those of other days.
+periods, and only one or two rows per period ever meet those of other periods.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ def latest_day(rows: DataFrame, time: str) -> Column:
 def with_previous(
     rows: DataFrame,
     keys: Keys,
-    day: Column,
+    period: Column,
     order: Sequence[Column | str],
     value: str,
     name: str,
@@ -30,27 +30,27 @@ def with_previous(
 ) -> DataFrame:
     """Add ``name``: the ``value`` of the key's row just before in ``order``, or null for its first row.
 
-    ``order`` must lead with the time that ``day`` is taken from; a descending order gives the next value
-    instead. Rows that fail ``keep``, which may use ``name``, are dropped before the second shuffle.
+    ``period`` is the day or slot of the time that ``order`` leads with; a descending order gives the next
+    value instead. Rows that fail ``keep``, which may use ``name``, are dropped before the second shuffle.
     """
     names = key_list(keys)
     keep = F.lit(True) if keep is None else keep
-    in_day = Window.partitionBy(*names, "_day").orderBy(*order)
-    linked = rows.withColumn("_day", day).withColumns(
+    in_period = Window.partitionBy(*names, "_period").orderBy(*order)
+    linked = rows.withColumn("_period", period).withColumns(
         {
-            name: F.lag(value).over(in_day),
-            "_opens": F.lag("_day").over(in_day).isNull(),
-            "_closes": F.lead("_day").over(in_day).isNull(),
+            name: F.lag(value).over(in_period),
+            "_opens": F.lag("_period").over(in_period).isNull(),
+            "_closes": F.lead("_period").over(in_period).isNull(),
         }
     )
-    # The first and last rows of all days meet in one group; the others stay with their own day.
+    # The first and last rows of all periods meet in one group; the others stay with their own period.
     on_edge = F.col("_opens") | F.col("_closes")
-    edges = Window.partitionBy(*names, F.when(~on_edge, F.col("_day"))).orderBy(*order)
+    edges = Window.partitionBy(*names, F.when(~on_edge, F.col("_period"))).orderBy(*order)
     return (
         linked.where(on_edge | keep)
         .withColumn(name, F.when(F.col("_opens"), F.lag(value).over(edges)).otherwise(F.col(name)))
         .where(keep)
-        .drop("_day", "_opens", "_closes")
+        .drop("_period", "_opens", "_closes")
     )
 
 
@@ -71,9 +71,9 @@ def asof_join(
     """
     names = key_list(keys)
     day = day_of(time).alias("_day")
-    states = states.select(*names, day, time, F.col(tiebreak).alias("_tiebreak"), value)
+    states = first_per(states, [*names, time], F.desc(tiebreak)).select(*names, day, time, value)
 
-    closing = first_per(states, [*names, "_day"], F.desc(time), F.desc("_tiebreak")).select(*names, "_day", value)
+    closing = first_per(states, [*names, "_day"], F.desc(time)).drop(time)
     asked = (rows if coverage is None else coverage).select(*names, day, F.lit(True).alias("_asked")).distinct()
     days_before = Window.partitionBy(*names).orderBy("_day", F.asc_nulls_last("_asked"))
     opening = (
@@ -84,14 +84,14 @@ def asof_join(
     )
 
     # Nulls sort first: the opening state has no time, and states have no row mark.
-    in_day = Window.partitionBy(*names, "_day").orderBy(time, "_is_row", "_tiebreak")
+    in_day = Window.partitionBy(*names, "_day").orderBy(time, "_is_row")
     return (
         rows.select("*", day, F.lit(True).alias("_is_row"))
         .unionByName(states, allowMissingColumns=True)
         .unionByName(opening, allowMissingColumns=True)
         .withColumn(value, _last_known(value, in_day))
         .where("_is_row")
-        .drop("_day", "_is_row", "_tiebreak")
+        .drop("_day", "_is_row")
     )
 
 

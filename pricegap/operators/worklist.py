@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.text import fold, style_key
@@ -23,14 +23,14 @@ def searchable_products(products: DataFrame) -> DataFrame:
     return products.where(searchable).select("*", style_key())
 
 
-def unchecked_on(rows: DataFrame, offer_log: DataFrame, day: Column | date) -> DataFrame:
+def unchecked_on(rows: DataFrame, offer_log: DataFrame, day: date | None) -> DataFrame:
     """The rows whose ``style_key`` has no log entry on ``day``, found or not."""
     checked = offer_log.where(on_day("updated_at", day)).select(style_key()).distinct()
     return skew_join(rows, checked, "style_key", "anti")
 
 
 def worklist(
-    products: DataFrame, variants: DataFrame, offer_log: DataFrame, day: Column | date, price_floor: int = 0
+    products: DataFrame, variants: DataFrame, offer_log: DataFrame, day: date | None, price_floor: int = 0
 ) -> DataFrame:
     """The well-selling searchable shoes not yet looked up on ``day``, one row per style, brand and name.
 

@@ -51,7 +51,7 @@ def approx_hot_products(spark: SparkSession, source: Source) -> DataFrame:
 
 def similar_product_names(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of products that are named nearly alike, such as re-listings and other colours."""
-    return identity.similar_names(read(spark, source, PRODUCTS))
+    return identity.similar_names(spread(read(spark, source, PRODUCTS)))
 
 
 def product_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,7 +81,7 @@ def lookup_hit_model(spark: SparkSession, source: Source) -> DataFrame:
 
 def category_model(spark: SparkSession, source: Source) -> DataFrame:
     """A category for every product, so that shoes without one can reach the worklist."""
-    return categories.predict_categories(read(spark, source, PRODUCTS))
+    return categories.predict_categories(spread(read(spark, source, PRODUCTS)))
 
 
 def product_segments(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,14 +1,12 @@
 """Queries on retail lookups: what to search for, what the pages say, and the offers that result."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricegap.functions.sizes import entry_count, sizes_as_json
 from pricegap.functions.text import style_key
-from pricegap.functions.times import start_of
+from pricegap.functions.times import on_day
 from pricegap.jobs import offers as jobs
 from pricegap.operators import lookups, offers, worklist
-from pricegap.operators.timeline import latest_day
 from pricegap.session import spread
 from pricegap.sources.tables import (
     LISTING_COLUMNS,
@@ -25,7 +23,7 @@ from pricegap.sources.warehouse import Source, Warehouse, read
 def lookup_worklist(spark: SparkSession, source: Source, price_floor: int = 0) -> DataFrame:
     """The styles that are still to be looked up on the offer log's latest day."""
     products, variants, offer_log = (read(spark, source, table) for table in (PRODUCTS, VARIANTS, OFFER_LOG))
-    return worklist.worklist(products, variants, offer_log, latest_day(offer_log, "updated_at"), price_floor)
+    return worklist.worklist(products, variants, offer_log, jobs.last_run_day(offer_log), price_floor)
 
 
 def worklist_batch(spark: SparkSession, source: Source, size: int = 100, price_floor: int = 50_000) -> DataFrame:
@@ -76,7 +74,7 @@ def offer_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Build the offers table from the finished days of the log, merge in the latest day, and return it."""
     warehouse = Warehouse.scratch(spark, source)
     offer_log = warehouse.read(OFFER_LOG)
-    is_latest = F.col("updated_at") >= start_of(latest_day(offer_log, "updated_at"))
+    is_latest = on_day("updated_at", jobs.last_run_day(offer_log))
     jobs.upsert_offers(warehouse, offer_log.where(~is_latest))
     jobs.upsert_offers(warehouse, offer_log.where(is_latest))
     return warehouse.read(OFFERS).select("style_key", "found", *LISTING_COLUMNS, "in_stock", "updated_at")

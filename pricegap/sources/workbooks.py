@@ -4,7 +4,8 @@ Spark lists, filters and spreads the files; a task then unpacks each of its file
 split, but the format limits a sheet to about a million rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pricegap.functions.exports import EXPORT_GLOB, export_date, file_name_of
 from pricegap.functions.text import to_integer
 from pricegap.session import ship_with_tasks
 from pricegap.sources.tables import EXPORT_ROWS, WORKBOOK_ROWS
-from pricegap.sources.xlsx import open_workbook
+from pricegap.sources.xlsx import DAMAGE, open_workbook
 
 ship_with_tasks(__name__)
 
@@ -114,33 +115,32 @@ def _each_file(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     return ((path.as_py(), content.as_py()) for path, content in zip(batch["path"], batch["content"]))
 
 
-def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+def _as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in _each_file(batch):
-            try:
-                lines = _file_lines(path, content)
-            except MemoryError:
-                raise
-            except Exception as error:
-                lines = [(path, f"{type(error).__name__}: {error}", None, *(None for _ in _CELLS))]
-            for start in range(0, len(lines), _LINES_PER_BATCH):
-                yield _as_batch(lines[start : start + _LINES_PER_BATCH], _LINES)
+            yield from _parse_file(path, content)
 
 
-def _file_lines(path: str, content: bytes) -> list[tuple]:
+def _parse_file(path: str, content: bytes) -> list[pa.RecordBatch]:
     """All lines of one file, gathered before any is passed on, so that a damaged file gives none."""
-    columns, lines = [None] * len(HEADERS), []
+    try:
+        return [_as_batch(lines, _LINES) for lines in batched(_file_lines(path, content), _LINES_PER_BATCH)]
+    except DAMAGE as error:
+        return [_as_batch([(path, f"{type(error).__name__}: {error}", None, *(None for _ in _CELLS))], _LINES)]
+
+
+def _file_lines(path: str, content: bytes) -> Iterator[tuple]:
+    columns = [None] * len(HEADERS)
     for number, cells in open_workbook(content)[1]:
         if number == 1:
             leftmost = {header: column for column, header in sorted(cells.items(), reverse=True)}
             columns = [leftmost.get(header) for header in HEADERS]
         elif cells:
-            lines.append((path, None, number - 1, *map(cells.get, columns)))
-    return lines
+            yield path, None, number - 1, *map(cells.get, columns)
 
 
 def _shape_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +158,5 @@ def _file_shape(content: bytes) -> tuple:
             elif cells:
                 data_rows += 1
         return sheet_names, headers, data_rows
-    except MemoryError:
-        raise
-    except Exception:
+    except DAMAGE:
         return None, None, None

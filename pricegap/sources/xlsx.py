@@ -1,9 +1,12 @@
 """The cell texts of a workbook's first sheet. This runs inside tasks, on one file at a time."""
 
 import io
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 from decimal import Decimal
 from xml.etree import ElementTree
@@ -15,6 +18,21 @@ ship_with_tasks(__name__)
 # A sheet row: its number, from 1, and its non-empty cells by column number.
 SheetRow = tuple[int, dict[int, str]]
 
+# What a damaged, encrypted or foreign file can raise, from the archive, the XML or the cells.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    RuntimeError,
+    ElementTree.ParseError,
+    LookupError,
+    ValueError,
+    ArithmeticError,
+)
+
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -25,7 +43,7 @@ def open_workbook(content: bytes) -> tuple[list[str], Iterator[SheetRow]]:
     sheets = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
     if not sheets:
         raise ValueError("the workbook has no sheet")
-    link = next(value for name, value in sheets[0].items() if name.endswith("}id"))
+    (link,) = (value for name, value in sheets[0].items() if name.endswith("}id"))
     shared = [
         _rich_text(item)
         for part in _related(archive, book, "sharedStrings").values()
@@ -41,7 +59,7 @@ def _related(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
     listing = posixpath.join(folder, "_rels", f"{name}.rels")
     links = ElementTree.fromstring(archive.read(listing)) if listing in archive.namelist() else ()
     return {
-        link.get("Id"): posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
+        link.get("Id"): posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         for link in links
         if link.get("Type", "").endswith(kind)
     }

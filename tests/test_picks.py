@@ -79,7 +79,7 @@ def test_stockout_spells_equal_a_walk_through_the_log():
             {"size": draw.choice(["260", "265", None]), "available": draw.choice([True, False, False, None])}
             for _ in range(3)
         ]
-        time = f"2026-05-{draw.randint(10, 16)} {draw.randrange(24):02}:00"
+        time = f"2026-05-{draw.randint(10, 16)} 07:0{draw.randrange(2)}:{draw.randrange(20):02}"
         log.append(offer(seq, "A", time, goods_no=draw.choice(["hot", None, str(draw.randrange(40))]), sizes=sizes))
 
     spells, open_spells = [], {}
