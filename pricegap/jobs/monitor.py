@@ -55,8 +55,12 @@ def run_cycle(warehouse: Warehouse, now: datetime) -> CycleReport:
     offers = current_offers(OFFER_DIGEST.read(warehouse))
     watched = market_intersection(warehouse.read(PRODUCTS), warehouse.read(VARIANTS), offers)
     with cached(monitor.compare_with_history(watched, history, wall_clock(now)).drop("sizes")) as compared:
-        appended = _save(warehouse, compared.where(is_news()), history)
-        report = CycleReport(**monitor.cycle_summary(compared).first().asDict(), appended=appended)
+        counts = monitor.cycle_summary(compared).first()
+        if counts.seeded or counts.changed:
+            appended = _save(warehouse, compared.where(is_news()), history)
+        else:
+            appended = PRICE_HISTORY.empty(warehouse.spark)
+    report = CycleReport(**counts.asDict(), appended=appended)
     log.info("%s", report)
     return report
 
