@@ -19,6 +19,7 @@ from pricegap.functions.money import PAYOUT_RATIO
 from pricegap.jobs import catalog, daily, digests, imports, monitor, offers, picks
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, Search, in_display_order, search_feed
 from pricegap.operators.files import RECENCIES
+from pricegap.operators.sketches import trailing_reach
 from pricegap.plans import named_queries
 from pricegap.session import build_session
 from pricegap.sources.database import Database
@@ -105,6 +106,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--at", type=datetime.fromisoformat, help="the run's time; by default now")
     option("--run-id", help="name of the run; repeating one adds nothing")
     option("--ratio", type=Decimal, default=PAYOUT_RATIO, help="share of a resale price left after fees")
+    option = command("reach", "update the daily pick sketches and estimate the trailing reach", _reach)
+    option("--since", type=date.fromisoformat, help="keep the stored sketches of earlier days")
+    option("--days", type=int, default=7)
+    _output_option(option)
     option = command("dashboard", "publish the dashboard feed", _dashboard)
     option("--market-url", default=MARKET_SEARCH_URL, help="what a style is appended to")
     option("--listing-url", default=LISTING_URL, help="what a listing number is appended to")
@@ -211,6 +216,10 @@ def _pick(warehouse: Warehouse, options: Options) -> picks.PickReport:
     return report
 
 
+def _reach(warehouse: Warehouse, options: Options) -> None:
+    _deliver(trailing_reach(picks.store_pick_sketches(warehouse, options.since), options.days), options)
+
+
 def _dashboard(warehouse: Warehouse, options: Options) -> str:
     return picks.publish_feed(warehouse, options.market_url, options.listing_url)
 
@@ -240,11 +249,7 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 
 
 def _query(warehouse: Warehouse, options: Options) -> None:
-    result = named_queries()[options.name](warehouse.spark, warehouse)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    _deliver(named_queries()[options.name](warehouse.spark, warehouse), options)
 
 
 def _locate(warehouse: Warehouse, options: Options) -> str:

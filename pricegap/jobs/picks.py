@@ -2,14 +2,14 @@
 
 import logging
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.money import PAYOUT_RATIO, pick_reason
-from pricegap.functions.times import wall_clock
+from pricegap.functions.times import start_of, wall_clock
 from pricegap.jobs.digests import OFFER_DIGEST
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, build_feed, in_display_order
 from pricegap.operators.offers import current_offers
@@ -82,7 +82,16 @@ def publish_feed(warehouse: Warehouse, market_url: str = MARKET_SEARCH_URL, list
     return location
 
 
-def store_pick_sketches(warehouse: Warehouse) -> DataFrame:
-    """Summarise the pick log per brand and day, so that reach over any span needs no pass over the picks."""
-    warehouse.replace({PICK_SKETCHES: daily_pick_sketches(warehouse.read(PICK_LOG))})
+def store_pick_sketches(warehouse: Warehouse, since: date | None = None) -> DataFrame:
+    """Summarise the pick log per brand and day, so that reach over any span needs no pass over the picks.
+
+    With ``since``, the stored summaries of earlier days are kept and only the later picks are read.
+    """
+    pick_log = warehouse.read(PICK_LOG)
+    if since is None:
+        sketches = daily_pick_sketches(pick_log)
+    else:
+        earlier = warehouse.read(PICK_SKETCHES).where(F.col("snap_date") < since)
+        sketches = earlier.unionByName(daily_pick_sketches(pick_log.where(F.col("snapshot_at") >= start_of(since))))
+    warehouse.replace({PICK_SKETCHES: sketches})
     return warehouse.read(PICK_SKETCHES)

@@ -1,6 +1,6 @@
 """Checks before and after a load: key and length rules, dangling ids, and file against table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -31,24 +31,21 @@ TOLERATED_PERCENT = 1
 
 def constraint_violations(raw: DataFrame) -> DataFrame:
     """Per file, rule and column, how many of the lines that would be loaded break the rule."""
-    checks = [("not_null", name, F.isnull(name)) for name in REQUIRED_COLUMNS]
-    checks += [("max_length", name, F.char_length(name) > limit) for name, limit in MAX_LENGTHS.items()]
-    counts = _count_kept(raw, {f"{rule}_{name}": broken for rule, name, broken in checks})
-    results = [record(rule="unique", column_name="sku_id", violations=F.col("repeated_ids"))]
-    results += [record(rule=rule, column_name=name, violations=F.col(f"{rule}_{name}")) for rule, name, _ in checks]
+
+    def violations(rule: str, name: str, broken: Column) -> Column:
+        return record(rule=rule, column_name=name, violations=F.count_if(F.col("kept") & broken))
+
+    # Rules on single lines add up within each task. Only uniqueness needs a shuffle, and that of ids alone.
+    checks = [violations("not_null", name, F.isnull(name)) for name in REQUIRED_COLUMNS]
+    checks += [violations("max_length", name, _is_longer(name, limit)) for name, limit in MAX_LENGTHS.items()]
+    by_line = raw.withColumn("kept", passes()).groupBy("file_name").agg(F.array(*checks).alias("checks"))
+    unique = key_problems(raw).select("file_name", F.lit("unique"), F.lit("sku_id"), "repeated_ids")
     blocks_load = (F.col("violations") > 0) & F.col("column_name").isin(*KEY_COLUMNS)
-    return counts.select("file_name", F.inline(F.array(*results))).withColumn("blocks_load", blocks_load)
+    return by_line.select("file_name", F.inline("checks")).union(unique).withColumn("blocks_load", blocks_load)
 
 
 def key_problems(raw: DataFrame) -> DataFrame:
     """Per file, the kept lines that lack a key or repeat a ``sku_id``, and whether it is ``loadable``."""
-    lacks_key = reduce(or_, map(F.isnull, KEY_COLUMNS))
-    counts = _count_kept(raw, {"missing_keys": lacks_key})
-    return counts.withColumn("loadable", (F.col("missing_keys") == 0) & (F.col("repeated_ids") == 0))
-
-
-def _count_kept(raw: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """Per file, ``repeated_ids`` and the number of kept lines that meet each condition, in one scan."""
     kept, kept_id = F.col("kept"), F.col("kept_id")
     return (
         raw.withColumn("kept", passes())
@@ -56,11 +53,17 @@ def _count_kept(raw: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
         .groupBy("file_name")
         .agg(
             (F.count(kept_id) - F.count_distinct(kept_id)).alias("repeated_ids"),
-            *(F.count_if(kept & condition).alias(name) for name, condition in conditions.items()),
+            F.count_if(kept & reduce(or_, map(F.isnull, KEY_COLUMNS))).alias("missing_keys"),
         )
+        .withColumn("loadable", (F.col("missing_keys") == 0) & (F.col("repeated_ids") == 0))
     )
 
 
+def _is_longer(name: str, limit: int) -> Column:
+    """Characters are counted only where the bytes, which are known at once, exceed the limit."""
+    return (F.octet_length(name) > limit) & (F.char_length(name) > limit)
+
+
 def count_orphans(relation: str, rows: DataFrame, target: DataFrame, column: str) -> DataFrame:
     """One row that counts the non-null values of ``column`` in ``rows`` and those that ``target`` lacks."""
     used = rows.where(F.col(column).isNotNull()).select(column, F.lit(True).alias("is_use"))

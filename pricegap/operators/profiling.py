@@ -94,5 +94,9 @@ def top_sales_labels(raw: DataFrame, count: int = 30) -> DataFrame:
 
 
 def preview(raw: DataFrame, count: int = 3) -> DataFrame:
-    """The first lines of every file, untouched."""
-    return top_per(raw, "file_name", count, "row_no")
+    """The first lines of every file, untouched.
+
+    A pass over two columns finds how far down they reach, so the wide scan can skip all the rest.
+    """
+    furthest = top_per(raw, "file_name", count, "row_no").agg(F.max("row_no")).scalar()
+    return top_per(raw.where(F.col("row_no") <= furthest), "file_name", count, "row_no")

@@ -1,10 +1,11 @@
 """Running a stream against a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricegap.functions.times import as_utc
 from pricegap.sources.tables import Table
@@ -83,17 +84,26 @@ def run_stream(
     else:
         writer = writer.trigger(processingTime=f"{pace.interval.total_seconds()} seconds")
 
-    # A query copies the session's settings when it starts. The caller's own choices are left alone.
-    conf = rows.sparkSession.conf
-    unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-    for name in unset:
-        conf.set(name, _STATE_SETTINGS[name])
-    try:
+    # State keeps its first number of partitions, and adaptive execution cannot merge them, so one per core
+    # is a better default than Spark's 200.
+    spark = rows.sparkSession
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, _STATE_SETTINGS | partitions):
         query = writer.start()
-    finally:
-        for name in unset:
-            conf.unset(name)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that the caller has left open, for as long as a query takes to copy them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

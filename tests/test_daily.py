@@ -144,6 +144,7 @@ def test_the_single_steps_as_commands(warehouse, source, fetched):
         "digest",
         "pick --dry-run",
         "pick --ratio 0.5",
+        "reach",
         "dashboard",
         "search --brand Acme --text RUN",
         "monitor --cycles 1",

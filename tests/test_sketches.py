@@ -3,9 +3,11 @@
 import bisect
 from datetime import date
 
+from pricegap.jobs.picks import store_pick_sketches
 from pricegap.operators import sketches
 from pricegap.plans import exports, insights, picks
-from tests.support import data_dir, frame, query_tables, values
+from pricegap.sources.tables import PICK_LOG
+from tests.support import at, data_dir, frame, land, query_tables, values
 
 BRAND_KEY = "coalesce(upper(rtrim(brand, ' ')), '')"
 
@@ -66,6 +68,17 @@ def test_weekly_reach_of_the_stored_picks(spark):
     assert all(is_close(estimate[3], count[3]) for estimate, count in zip(estimates, exact))
 
 
+def test_sketches_can_be_extended_day_by_day(warehouse, source):
+    def pick(spu_id: int, day: int) -> dict:
+        return {"spu_id": spu_id, "size_kr": "265", "snapshot_at": at(f"2026-05-{day} 07:00")}
+
+    land(source, PICK_LOG, [pick(1, 20), pick(2, 26), {**pick(9, 26), "size_kr": None}])
+    store_pick_sketches(warehouse)
+    land(source, PICK_LOG, [pick(1, 26), pick(3, 27)])
+    reach = sketches.trailing_reach(store_pick_sketches(warehouse, since=date(2026, 5, 26)))
+    assert [row[2:] for row in values(reach)] == [(1, 1), (3, 2), (3, 3)]
+
+
 def test_reach_beyond_the_size_of_a_sketch(spark):
     log = spark.range(300_000).selectExpr(
         "id % 100000 AS spu_id",
