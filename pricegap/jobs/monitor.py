@@ -53,7 +53,7 @@ def run_cycle(warehouse: Warehouse, now: datetime) -> CycleReport:
     """Compare both markets as they stand with the saved states, and append the seeds and changes."""
     history = HISTORY_DIGEST.read(warehouse, missing_ok=True)
     offers = current_offers(OFFER_DIGEST.read(warehouse))
-    watched = market_intersection(warehouse.read(PRODUCTS), warehouse.read(VARIANTS), offers)
+    watched = market_intersection(*warehouse.read_together(PRODUCTS, VARIANTS), offers)
     with cached(monitor.compare_with_history(watched, history, wall_clock(now)).drop("sizes")) as compared:
         counts = monitor.cycle_summary(compared).first()
         if counts.seeded or counts.changed:

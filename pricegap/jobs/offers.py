@@ -36,7 +36,7 @@ def last_run_day(offer_log: DataFrame) -> date | None:
 def due_styles(warehouse: Warehouse, day: date, limit: int | None = None, price_floor: int = 0) -> DataFrame:
     """The worklist of ``day``, whose pages are to be fetched. ``limit`` takes its first rows only."""
     offer_log = warehouse.read(OFFER_LOG, missing_ok=True)
-    styles = worklist(warehouse.read(PRODUCTS), warehouse.read(VARIANTS), offer_log, day, price_floor)
+    styles = worklist(*warehouse.read_together(PRODUCTS, VARIANTS), offer_log, day, price_floor)
     return next_batch(styles, limit).drop("position") if limit else styles
 
 

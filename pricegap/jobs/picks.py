@@ -56,7 +56,7 @@ def run_picks(
     """
     run_id = run_id or f"run-{run_at:%Y%m%d-%H%M%S}"
     offers = current_offers(OFFER_DIGEST.read(warehouse))
-    picks = find_picks(warehouse.read(PRODUCTS), warehouse.read(VARIANTS), offers, ratio)
+    picks = find_picks(*warehouse.read_together(PRODUCTS, VARIANTS), offers, ratio)
     if not dry_run:
         stamped = picks.withColumns({"snapshot_at": wall_clock(run_at), "pick_reason": pick_reason(ratio)})
         numbered = with_new_ids(stamped, "pick_id", "sku_id", warehouse.read(PICK_LOG, missing_ok=True))

@@ -58,6 +58,10 @@ class Table:
         return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{self.name}.parquet}}")
 
 
+class StreamTable(Table):
+    """A table that a stream keeps. It goes with that stream's progress, so it is never taken from a source."""
+
+
 def _typed(kind: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, kind)
 
@@ -103,11 +107,11 @@ WORKBOOK_ROWS = Table(
 
 UNREADABLE_WORKBOOKS = Table("unreadable_workbooks", _typed("string", "path", "problem"))
 
-CLEAN_ROWS = Table("clean_rows", {**EXPORT_ROWS.columns, **_typed("bigint", *FIGURES)})
+CLEAN_ROWS = StreamTable("clean_rows", {**EXPORT_ROWS.columns, **_typed("bigint", *FIGURES)})
 
 QUARANTINED_ROWS = Table("quarantined_rows", CLEAN_ROWS.columns)
 
-LOAD_COUNTS = Table(
+LOAD_COUNTS = StreamTable(
     "load_counts",
     {
         "file_name": "string",
@@ -167,9 +171,9 @@ OFFER_LOG = Table("offer_log", {"seq": "bigint", "style_id": "string", **_OFFER,
 
 OFFERS = Table("offers", {"style_key": "string", **_OFFER, "found_at": TIME, "found_seq": "bigint"})
 
-LIVE_OFFERS = Table("live_offers", {**OFFERS.columns, "lookup_count": "bigint"})
+LIVE_OFFERS = StreamTable("live_offers", {**OFFERS.columns, "lookup_count": "bigint"})
 
-STOCKED_LISTINGS = Table(
+STOCKED_LISTINGS = StreamTable(
     "stocked_listings",
     {
         **_typed("bigint", "lookup_id", "visit_id"),
@@ -227,7 +231,7 @@ FEED_DATES = Table(
     file_format="json",
 )
 
-PICK_ALERTS = Table(
+PICK_ALERTS = StreamTable(
     "pick_alerts",
     {
         "sku_id": "bigint",
@@ -265,9 +269,9 @@ PRICE_HISTORY = Table(
 
 REPLAYED_HISTORY = Table("replayed_price_history", PRICE_HISTORY.columns)
 
-STREAMED_HISTORY = Table("streamed_price_history", PRICE_HISTORY.columns)
+STREAMED_HISTORY = StreamTable("streamed_price_history", PRICE_HISTORY.columns)
 
-MONITOR_STATE = Table(
+MONITOR_STATE = StreamTable(
     "monitor_state",
     {
         "spu_id": "bigint",
@@ -278,12 +282,12 @@ MONITOR_STATE = Table(
     },
 )
 
-COUNTED_OBSERVATIONS = Table(
+COUNTED_OBSERVATIONS = StreamTable(
     "counted_observations",
     {"seq": "bigint", "observed_at": TIME, "brand_key": "string", "in_stock": "boolean", "cn_margin": "bigint"},
 )
 
-BRAND_STEPS = Table(
+BRAND_STEPS = StreamTable(
     "brand_steps",
     {
         "step_start": TIME,

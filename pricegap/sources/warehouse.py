@@ -21,7 +21,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from pricegap.session import scratch_folder, side_by_side
-from pricegap.sources.tables import Table
+from pricegap.sources.tables import StreamTable, Table
 
 
 class Warehouse:
@@ -51,6 +51,14 @@ class Warehouse:
             return table.empty(self.spark)
         raise FileNotFoundError(f"table {table.name} is neither in {self.source} nor in {self.target}")
 
+    def read_together(self, *tables: Table) -> list[DataFrame]:
+        """Several tables as they stood at one moment, even if another job replaces them meanwhile."""
+        while True:
+            locations = [self.location(table) for table in tables]
+            frames = [self.read(table) for table in tables]
+            if locations == [self.location(table) for table in tables]:
+                return frames
+
     def exists(self, table: Table) -> bool:
         return bool(self._parts(table))
 
@@ -86,19 +94,25 @@ class Warehouse:
         folders = self._folders.matches(f"{self.target}/*") + versions
         return [folder for folder in folders if current.get(folder.rsplit("/", 1)[1], folder) != folder]
 
-    def stream_checkpoint(self, name: str) -> str:
-        """Where a stream keeps its progress: beside its tables, because batch names tie the two together."""
-        return f"{self.target}/_checkpoints/{name}"
+    def stream_checkpoint(self, table: Table) -> str:
+        """Where the stream that writes ``table`` keeps its progress.
+
+        Without that folder a stream would number its batches from 0 again, and take them for retries.
+        """
+        folder = f"{self.target}/_checkpoints/{table.name}"
+        if not self._folders.exists(folder) and self.exists(table):
+            raise FileNotFoundError(f"{table.name} was written by a stream whose progress in {folder} is gone")
+        return folder
 
     def _parts(self, table: Table) -> list[DataFrame]:
         replacement = self._replacement(table)
         if replacement:
             return [self._load(table, replacement)]
-        parts = []
-        if isinstance(self.source, Warehouse):
-            parts += self.source._parts(table)
-        elif self.source and self._folders.exists(table.path(self.source)):
-            parts.append(table.read(self.spark, self.source))
+        parts, source = [], None if isinstance(table, StreamTable) else self.source
+        if isinstance(source, Warehouse):
+            parts += source._parts(table)
+        elif source and self._folders.exists(table.path(source)):
+            parts.append(table.read(self.spark, source))
         if self._folders.exists(f"{self.target}/{table.name}"):
             parts.append(self._load(table, f"{self.target}/{table.name}"))
         return parts

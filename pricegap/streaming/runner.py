@@ -78,7 +78,7 @@ def run_stream(
             write(batch, batch_id)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_once)
-    writer = writer.option("checkpointLocation", warehouse.stream_checkpoint(last_written.name))
+    writer = writer.option("checkpointLocation", warehouse.stream_checkpoint(last_written))
     if pace.interval is None:
         writer = writer.trigger(availableNow=True)
     else:

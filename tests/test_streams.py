@@ -15,7 +15,7 @@ from pricegap.sources.warehouse import Warehouse
 from pricegap.streaming import exports, observations, retail
 from pricegap.streaming.runner import Pace
 from pricegap.streaming.upserts import KeyedTable
-from tests.samples import card, observation, page, visit
+from tests.samples import card, export, observation, page, visit
 from tests.support import Stopped, assert_same_rows, data_dir, frame, land, sql_rows, stop_before_writing, values
 
 # Per query: its stream, the tables that it reads, and the table that it writes last.
@@ -79,6 +79,17 @@ def test_batches_stops_and_retries_change_nothing(spark, warehouse, source, name
     assert not spark.streams.active
 
 
+def test_stream_tables_go_with_their_progress(spark, warehouse, source):
+    land(source, EXPORT_ROWS, export())
+    counts = values(exports.stream_exports(warehouse))
+    assert values(queries.export_ingest_stream(spark, warehouse)) == counts
+
+    without_progress = Warehouse.scratch(spark, str(source))
+    without_progress.append(tables.LOAD_COUNTS, warehouse.read(tables.LOAD_COUNTS))
+    with pytest.raises(FileNotFoundError, match="progress"):
+        exports.stream_exports(without_progress)
+
+
 def test_compaction_keeps_each_keys_latest_row(warehouse):
     keyed = KeyedTable(Table("counts", {"key": "string", "total": "bigint"}), ("key",), compact_every=3)
     for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)]]):

@@ -53,6 +53,20 @@ def test_tables_are_replaced_together_or_not_at_all(warehouse):
     assert values(warehouse.read(LEFT)) == values(warehouse.read(RIGHT)) == [1]
 
 
+def test_a_reader_never_mixes_two_replacements(warehouse):
+    warehouse.replace({LEFT: ids(1), RIGHT: ids(1)})
+    read, pending = warehouse.read, [{LEFT: ids(2), RIGHT: ids(2)}]
+
+    def read_during_a_load(table):
+        rows = read(table)
+        if pending:
+            warehouse.replace(pending.pop())
+        return rows
+
+    warehouse.read = read_during_a_load
+    assert [values(rows) for rows in warehouse.read_together(LEFT, RIGHT)] == [[2], [2]]
+
+
 def test_older_files_read_under_a_wider_layout(warehouse):
     wider = LEFT.plus(note="string")
     warehouse.append(LEFT, ids(1))
