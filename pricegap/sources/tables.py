@@ -70,14 +70,15 @@ TIME = "timestamp_ntz"
 SIZES = "array<struct<size:string,available:boolean>>"
 
 PRODUCT_ATTRIBUTES = ("style_id", "item_name", "brand", "primary_cat", "spu_image")
+# The 30-day average resale price, the lowest current one, and what a seller would be paid.
 PRICES = ("avg_30_day", "cn_lowest", "est_payout")
 FIGURES = (*PRICES, "total_sales")
 SIZE_COLUMNS = ("size_kr", "size_apparel")
 
-# What the marketplace delivers.
-
+# One row per file in the sellers' download folders.
 EXPORT_FILES = Table("export_files", {"path": "string", "modified_at": TIME, "content": "binary"})
 
+# One row per sheet line of an export, by file_name and row_no. Figures are still text.
 EXPORT_ROWS = Table(
     "export_rows",
     {
@@ -89,11 +90,13 @@ EXPORT_ROWS = Table(
     },
 )
 
+# One row per JSON page of a brand's product list. A page may be stored twice.
 CATALOG_PAGES = Table(
     "catalog_pages",
     {"crawl_id": "bigint", "brand": "string", "page_num": "int", "fetched_at": TIME, "body": "string"},
 )
 
+# One row per sheet line of any folder's export, all as text.
 WORKBOOK_ROWS = Table(
     "workbook_rows",
     {
@@ -107,10 +110,13 @@ WORKBOOK_ROWS = Table(
 
 UNREADABLE_WORKBOOKS = Table("unreadable_workbooks", _typed("string", "path", "problem"))
 
+# The export lines that pass the cleaning rules, with parsed figures.
 CLEAN_ROWS = StreamTable("clean_rows", {**EXPORT_ROWS.columns, **_typed("bigint", *FIGURES)})
 
+# Clean lines that a merge could not use, because they lack an id.
 QUARANTINED_ROWS = Table("quarantined_rows", CLEAN_ROWS.columns)
 
+# One row per export and stream batch.
 LOAD_COUNTS = StreamTable(
     "load_counts",
     {
@@ -119,13 +125,13 @@ LOAD_COUNTS = StreamTable(
     },
 )
 
-# The catalog and its history.
-
+# One row per spu_id. Several products may share a style_id.
 PRODUCTS = Table(
     "products",
     {"spu_id": "bigint", **_typed("string", *PRODUCT_ATTRIBUTES, "file_name"), "created_at": TIME},
 )
 
+# One row per sku_id. Several colours of a product may share a size.
 VARIANTS = Table(
     "variants",
     {
@@ -138,18 +144,20 @@ VARIANTS = Table(
     },
 )
 
+# One row per id and load_date: the rows that the load of that date replaced.
 PRODUCT_SNAPSHOTS = Table("product_snapshots", {**PRODUCTS.columns, "load_date": "date"}, ("load_date",))
 
 VARIANT_SNAPSHOTS = Table("variant_snapshots", {**VARIANTS.columns, "load_date": "date"}, ("load_date",))
 
+# Variant rows of different ages under their widest layout.
 VARIANT_HISTORY = Table("variant_history", {**VARIANT_SNAPSHOTS.columns, "layout": "string"})
 
-# What the retailer delivers, and the offers made from it.
-
+# One row per search for a style. The html is null if the fetch failed.
 SEARCH_PAGES = Table(
     "search_pages", {"lookup_id": "bigint", "style_id": "string", "fetched_at": TIME, "html": "string"}
 )
 
+# One row per visit to a listing, with the response bodies in the order in which they came.
 OPTION_PAYLOADS = Table(
     "option_payloads",
     {
@@ -167,12 +175,15 @@ LISTING_COLUMNS = {
 
 _OFFER = {"found": "boolean", **LISTING_COLUMNS, "sizes": SIZES, "in_stock": "boolean", "updated_at": TIME}
 
+# One row per saved lookup, in the order of seq. A lookup that found nothing has only a style and a time.
 OFFER_LOG = Table("offer_log", {"seq": "bigint", "style_id": "string", **_OFFER, "lookup_id": "bigint"})
 
+# One row per style_key: its latest found row, and in updated_at the time of its latest lookup.
 OFFERS = Table("offers", {"style_key": "string", **_OFFER, "found_at": TIME, "found_seq": "bigint"})
 
 LIVE_OFFERS = StreamTable("live_offers", {**OFFERS.columns, "lookup_count": "bigint"})
 
+# One row per matched search and visit that followed it.
 STOCKED_LISTINGS = StreamTable(
     "stocked_listings",
     {
@@ -184,8 +195,6 @@ STOCKED_LISTINGS = StreamTable(
     },
 )
 
-# Picks and the dashboard.
-
 _PRICED_ITEM = {
     "spu_id": "bigint",
     **_typed("string", "style_id", "brand", "item_name", "size_kr"),
@@ -194,6 +203,7 @@ _PRICED_ITEM = {
     "in_stock": "boolean",
 }
 
+# One row per pick and run. Older rows end after snapshot_at.
 PICK_LOG = Table(
     "pick_log",
     {
@@ -206,6 +216,7 @@ PICK_LOG = Table(
     },
 )
 
+# One row per run and brand.
 PICK_SUMMARIES = Table(
     "pick_summaries",
     {
@@ -215,10 +226,12 @@ PICK_SUMMARIES = Table(
     },
 )
 
+# One row per brand and day.
 PICK_SKETCHES = Table(
     "pick_sketches", {"brand_key": "string", "snap_date": "date", "pick_count": "bigint", "sketch": "binary"}
 )
 
+# What the dashboard shows: one row per distinct pick, day and listing name, and the picks per day.
 FEED = Table(
     "feed",
     {**_PRICED_ITEM, **_typed("string", "offer_name", "snap_date", "market_link", "offer_link")},
@@ -231,6 +244,7 @@ FEED_DATES = Table(
     file_format="json",
 )
 
+# One current row per variant and day on which it was seen at a profitable price.
 PICK_ALERTS = StreamTable(
     "pick_alerts",
     {
@@ -241,8 +255,7 @@ PICK_ALERTS = StreamTable(
     },
 )
 
-# The monitor.
-
+# One row per variant and listing seen in a cycle, arriving in the order of seq. Equal seq means a copy.
 OBSERVATIONS = Table(
     "observations",
     {
@@ -255,6 +268,7 @@ OBSERVATIONS = Table(
     },
 )
 
+# One row per saved state of a product and size, in the order of seq. Older rows end after snapshot_at.
 PRICE_HISTORY = Table(
     "price_history",
     {
@@ -271,6 +285,7 @@ REPLAYED_HISTORY = Table("replayed_price_history", PRICE_HISTORY.columns)
 
 STREAMED_HISTORY = StreamTable("streamed_price_history", PRICE_HISTORY.columns)
 
+# One row per product and size: the last observation that the stream accepted.
 MONITOR_STATE = StreamTable(
     "monitor_state",
     {
@@ -282,11 +297,13 @@ MONITOR_STATE = StreamTable(
     },
 )
 
+# One row per seq that the brand windows have counted.
 COUNTED_OBSERVATIONS = StreamTable(
     "counted_observations",
     {"seq": "bigint", "observed_at": TIME, "brand_key": "string", "in_stock": "boolean", "cn_margin": "bigint"},
 )
 
+# One row per brand, window step and stream batch.
 BRAND_STEPS = StreamTable(
     "brand_steps",
     {
