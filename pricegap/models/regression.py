@@ -1,15 +1,16 @@
-"""Linear and logistic models, fitted with MLlib and applied as plain column expressions."""
+"""Linear and logistic models, fitted on Spark and applied as plain column expressions."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.session import cached, checkpoint
+from pricegap.functions.records import or_zero
+from pricegap.session import checkpoint
 
 # Weights are cut to this many decimals, so that the order in which tasks finish cannot show in a result.
 _DECIMALS = 6
@@ -49,20 +50,23 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penal
     counted = examples.groupBy(*features, outcome).agg(F.count("*").alias("weight"))
     prior = examples.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 0.5D AS weight")
     cases = checkpoint(counted.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
-    return _fit(LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4), cases, features)
+    vectors = cases.withColumn("features", array_to_vector(F.array(*map(_number, features))))
+    model = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4).fit(vectors)
+    return _score(features, model.intercept, *model.coefficients.toArray())
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-5) -> LinearScore:
-    """Ridge regression from the normal equations, which need a single pass over the examples."""
-    rows = examples.select(*features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"))
-    prior = examples.sparkSession.sql("SELECT explode(array(-1D, 1D)) AS label, 1e-6D AS weight")
-    learner = LinearRegression(weightCol="weight", regParam=penalty, solver="normal")
-    with cached(rows.unionByName(prior, allowMissingColumns=True)) as training:
-        return _fit(learner, training, features)
+def fit_linear(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> LinearScore:
+    """Ridge regression. One aggregation sums the normal equations, so the examples are never held or reread."""
+    inputs = [F.lit(1.0), *map(_number, features)]
+    sums = examples.agg(*(or_zero(F.sum(one * other)) for one in inputs for other in [*inputs, _number(label)]))
+    equations = np.reshape(sums.first(), (len(inputs), -1))
+    return _score(features, *np.linalg.solve(equations[:, :-1] + penalty * np.eye(len(inputs)), equations[:, -1]))
 
 
-def _fit(learner, rows: DataFrame, features: Sequence[str]) -> LinearScore:
-    values = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features))
-    model = learner.fit(rows.select("label", "weight", array_to_vector(values).alias("features")))
-    weights = (round(float(weight), _DECIMALS) for weight in model.coefficients.toArray())
-    return LinearScore(round(model.intercept, _DECIMALS), dict(zip(features, weights)))
+def _number(name: str) -> Column:
+    return or_zero(F.col(name).cast("double"))
+
+
+def _score(features: Sequence[str], *fitted: float) -> LinearScore:
+    intercept, *weights = (round(float(value), _DECIMALS) for value in fitted)
+    return LinearScore(intercept, dict(zip(features, weights)))

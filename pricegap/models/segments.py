@@ -14,6 +14,9 @@ from pricegap.session import checkpoint, side_by_side
 FEATURES = ("log_price", "log_sales", "log_spread")
 SEGMENTS = 6
 
+# The width of a grid cell, in standard deviations.
+_CELL = 0.1
+
 
 def product_features(variants: DataFrame) -> DataFrame:
     """One row per product with any priced variant."""
@@ -42,16 +45,26 @@ def segment_products(variants: DataFrame, segments: int = SEGMENTS, starts: int
         return products.withColumn("segment", F.lit(0))
 
     scaled = [_standardised(name, feature) for name, feature in zip(FEATURES, moments)]
-    points = products.select(array_to_vector(F.array(*scaled)).alias("features"))
+    points = _grid_points(products, scaled)
     attempts = (partial(_cluster, points, segments, seed) for seed in range(starts))
     _, centres = min(side_by_side(variants.sparkSession, attempts))
     distances = F.array(*(sum((value - at) ** 2 for value, at in zip(scaled, centre)) for centre in centres))
     return products.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
+def _grid_points(products: DataFrame, scaled: list[Column]) -> DataFrame:
+    """The mean and number of the products in each cell of a fine grid.
+
+    The many passes of k-means then read a table that stops growing once the grid is filled.
+    """
+    cells = products.groupBy(*(F.floor(value / _CELL).alias(f"{name}_cell") for name, value in zip(FEATURES, scaled)))
+    points = cells.agg(F.array(*map(F.avg, scaled)).alias("mean"), F.count("*").alias("weight"))
+    return checkpoint(points.select(array_to_vector(F.col("mean")).alias("features"), "weight"))
+
+
 def _cluster(points: DataFrame, segments: int, seed: int) -> tuple[float, list[list[float]]]:
     """The summed squared distance and the centres that one start ends with."""
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, weightCol="weight").fit(points)
     return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
 

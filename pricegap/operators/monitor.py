@@ -4,6 +4,8 @@ Several colours and listings can share a product and size. So that they do not o
 state and raise alerts forever, each cycle is represented by its lowest ``sku_id``.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,6 +135,27 @@ def accept_arrivals(observations: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def silences(observations: DataFrame, longer_than: timedelta) -> DataFrame:
+    """Each long stretch in which a product and size was not observed, and so could raise no alert.
+
+    ``seen_again_at`` is null for a key that was still missing in the latest cycle.
+    """
+    time, seen_again = F.col("observed_at"), F.col("seen_again_at")
+    overdue = time + F.lit(longer_than)
+    gaps = with_previous(
+        observations.select(*CYCLE).distinct(),
+        KEY,
+        day_of("observed_at"),
+        [time.desc()],
+        "observed_at",
+        "seen_again_at",
+        keep=seen_again.isNull() | (seen_again > overdue),
+    )
+    latest_cycle = observations.agg(F.max(time)).scalar()
+    long_gaps = gaps.where(F.coalesce(seen_again, latest_cycle) > overdue)
+    return long_gaps.select(*KEY, time.alias("last_seen_at"), seen_again)
+
+
 def key_conflicts(observations: DataFrame) -> DataFrame:
     """The products and sizes whose colours or listings show different states within one cycle."""
     states = F.col("states")

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricegap.functions.money import margin_permille, permille_as_percent
 from pricegap.functions.records import or_false, or_zero, record
 from pricegap.functions.sizes import sizes_where
 from pricegap.functions.text import has_text, style_key
 from pricegap.functions.times import time_slot
 from pricegap.operators.skew import first_per, skew_join
-from pricegap.operators.timeline import latest_day
+from pricegap.operators.timeline import latest_day, with_previous
 from pricegap.sources.tables import LISTING_COLUMNS
 
 # An offer older than this many days is stale.
@@ -89,6 +90,16 @@ def shared_listings(offer_log: DataFrame) -> DataFrame:
     return current_offers(offer_log).groupBy("goods_no").count().where(has_text("goods_no") & (F.col("count") > 1))
 
 
+def price_changes(offer_log: DataFrame) -> DataFrame:
+    """Each lookup that saw a listing at another price than the lookup before, whatever style was searched."""
+    price, before = F.col("price"), F.col("prev_price")
+    priced = offer_log.where(F.col("found") & has_text("goods_no") & (price > 0))
+    order = ["updated_at", "seq"]
+    changed = with_previous(priced, "goods_no", log_minute(), order, "price", "prev_price", keep=price != before)
+    change_pct = permille_as_percent(margin_permille(price, before))
+    return changed.select("goods_no", "seq", "updated_at", before, price, change_pct.alias("change_pct"))
+
+
 def size_checks(offer_log: DataFrame) -> DataFrame:
     """One row per log row and size of known stock. A size listed twice is available if either entry is."""
     available = F.array_distinct(sizes_where("sizes", True))

@@ -90,5 +90,10 @@ def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
     return offers.stockout_spells(read(spark, source, OFFER_LOG))
 
 
+def retail_price_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """Every markdown and price rise of every listing, including those whose sizes the monitor does not watch."""
+    return offers.price_changes(read(spark, source, OFFER_LOG))
+
+
 def _record_columns() -> list:
     return ["found", *LISTING_COLUMNS, entry_count("sizes").alias("size_count"), "in_stock", "updated_at"]

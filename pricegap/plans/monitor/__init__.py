@@ -66,3 +66,8 @@ def change_summary(spark: SparkSession, source: Source) -> DataFrame:
 def monitor_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The products and sizes that one saved state cannot represent, because their colours disagree."""
     return monitor.key_conflicts(read(spark, source, OBSERVATIONS))
+
+
+def monitor_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """The monitor's blind spots: where a product and size went unobserved for more than four intervals."""
+    return monitor.silences(read(spark, source, OBSERVATIONS), 4 * jobs.INTERVAL)
