@@ -7,9 +7,9 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,9 @@ STREAMS = {
     "exports": exports.stream_exports,
 }
 
+# How a query's parameter is read from text, by the type of its default.
+_READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat, tuple: lambda text: text.split(",")}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -133,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("query", "run a ready-made query on the warehouse", _query)
     option("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
+    option("settings", nargs="*", metavar="PARAMETER=VALUE", help="for example day=2025-03-20 or wanted=Acme,Bolt")
     _output_option(option)
     option = command("locate", "print the folder that holds a table now", _locate)
     option("table")
@@ -187,7 +191,7 @@ def _land(warehouse: Warehouse, options: Options) -> str:
 
 
 def _import_database(warehouse: Warehouse, options: Options) -> dict[str, int]:
-    sources = [replace(source, **options.layout.get(source.table.name, {})) for source in imports.DATABASE_TABLES]
+    sources = imports.database_tables(options.layout)
     return imports.import_database(warehouse, Database(options.url, options.options, options.connections), sources)
 
 
@@ -249,7 +253,14 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 
 
 def _query(warehouse: Warehouse, options: Options) -> None:
-    _deliver(named_queries()[options.name](warehouse.spark, warehouse), options)
+    query = named_queries()[options.name]
+    readers = {name: _READERS.get(type(each.default)) for name, each in signature(query).parameters.items()}
+    values = {}
+    for name, _, text in (setting.partition("=") for setting in options.settings):
+        if readers.get(name) is None:
+            raise SystemExit(f"{options.name} has no parameter {name} that can be set here")
+        values[name] = readers[name](text)
+    _deliver(query(warehouse.spark, warehouse, **values), options)
 
 
 def _locate(warehouse: Warehouse, options: Options) -> str:

@@ -64,7 +64,8 @@ def _grid_points(products: DataFrame, scaled: list[Column]) -> DataFrame:
 
 def _cluster(points: DataFrame, segments: int, seed: int) -> tuple[float, list[list[float]]]:
     """The summed squared distance and the centres that one start ends with."""
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, weightCol="weight").fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, weightCol="weight", solver="row").fit(points)
     return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
 

@@ -151,6 +151,7 @@ def test_the_single_steps_as_commands(warehouse, source, fetched):
         "seed",
         "replay",
         "stream changes",
+        "query variants_as_of day=2026-05-24",
         "superseded",
     ]
     assert {command(warehouse, *step.split()) for step in steps} == {0}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricegap.models import availability, categories, forecast, listings, missing_prices, price_index, segments
 from pricegap.plans import insights
 from pricegap.sources.tables import OFFER_LOG, PRODUCTS, SEARCH_PAGES, VARIANT_SNAPSHOTS, VARIANTS
-from tests.samples import card, marker, offer, page
+from tests.samples import card, marker, offer, page, snapshot
 from tests.support import area_under_roc, assert_same_rows, data_dir, frame, query_tables, values
 
 
@@ -21,10 +21,6 @@ def stored(spark):
     return lambda table, scale="sf0.01": table.read(spark, data_dir(scale))
 
 
-def snapshot(sku_id: int, day: int, price: int | None, spu_id: int = 1) -> dict:
-    return {"sku_id": sku_id, "spu_id": spu_id, "load_date": date(2026, 5, day), "cn_lowest": price}
-
-
 def test_forecast_beats_the_last_price(spark):
     rows = [row for row in insights.resale_price_forecast(spark, data_dir("sf0.1")).collect() if row.actual_price]
 
@@ -148,7 +144,9 @@ def test_segments_are_tight_and_settled(spark, scale):
     assert distances[np.arange(len(rows)), segment].sum() <= 0.4 * (points**2).sum()
 
 
-@pytest.mark.parametrize("prices, expected", [([70, 70, 70], [0, 0, 0]), ([900, 70, 70, 0, None], [1, 0, 0])])
+@pytest.mark.parametrize(
+    "prices, expected", [([70, 70, 70], [0, 0, 0]), ([900, 70, 70, 0, None], [1, 0, 0]), ([10, 100, 1000], [0, 1, 2])]
+)
 def test_equal_products_share_a_segment(prices, expected):
     variants = [
         {"sku_id": spu, "spu_id": spu, "cn_lowest": price, "total_sales": -spu} for spu, price in enumerate(prices)
