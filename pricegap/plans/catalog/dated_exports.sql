@@ -1,7 +1,7 @@
--- uses: judged_rows
+-- uses: screened_rows
 SELECT file_name, file_date, count(*) FILTER (kept) AS kept_rows,
     kept_rows = count(DISTINCT sku_id) FILTER (kept AND spu_id IS NOT NULL AND listing_status IS NOT NULL) AS loadable,
     file_date = max(file_date) OVER () AS is_newest
-FROM judged_rows
+FROM screened_rows
 WHERE file_date IS NOT NULL
 GROUP BY file_name, file_date

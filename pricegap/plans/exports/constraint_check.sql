@@ -1,4 +1,4 @@
--- uses: judged_rows
+-- uses: screened_rows
 SELECT file_name, result.*,
     result.violations > 0 AND result.column_name IN ('spu_id', 'sku_id', 'listing_status') AS blocks_load
 FROM (
@@ -19,6 +19,6 @@ FROM (
         ('max_length', 'spu_image', count(*) FILTER (kept AND length(spu_image) > 500)),
         ('max_length', 'sku_image', count(*) FILTER (kept AND length(sku_image) > 500))
     ]::STRUCT(rule VARCHAR, column_name VARCHAR, violations BIGINT)[]) AS result
-    FROM judged_rows
+    FROM screened_rows
     GROUP BY file_name
 )

@@ -1,8 +1,8 @@
--- uses: judged_rows, export_clean
+-- uses: screened_rows, export_clean
 WITH files AS (
     SELECT *, lag(file_date) OVER (ORDER BY file_date) AS prev_date,
         lag(file_name) OVER (ORDER BY file_date) AS prev_name
-    FROM (SELECT DISTINCT file_name, file_date FROM judged_rows WHERE file_date IS NOT NULL)
+    FROM (SELECT DISTINCT file_name, file_date FROM screened_rows WHERE file_date IS NOT NULL)
     QUALIFY prev_date IS NOT NULL
 ), lines AS (
     SELECT * FROM export_clean
