@@ -31,7 +31,7 @@ def brand_price_index(snapshots: DataFrame, products: DataFrame) -> DataFrame:
     point = F.struct(F.unix_date("load_date").alias("day"), F.log("cn_lowest").alias("log_price"))
     histories = (
         skew_join(priced(snapshots), products.select("spu_id", brand_key()), "spu_id")
-        .groupBy("brand_key", "sku_id")
+        .groupBy("sku_id", "brand_key")
         .agg(F.collect_list(point).alias("points"))
         .select("brand_key", "points.day", "points.log_price")
         .sortWithinPartitions("brand_key")

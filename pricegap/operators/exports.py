@@ -24,7 +24,7 @@ def products_of(rows: DataFrame) -> DataFrame:
     first_line = F.min_by(F.struct("row_no", *PRODUCT_ATTRIBUTES), "row_no")
     return (
         rows.where(F.col("spu_id").isNotNull())
-        .groupBy("file_name", "spu_id")
+        .groupBy("spu_id", "file_name")
         .agg(first_line.alias("first_line"), F.count("*").alias("line_count"))
         .select("file_name", "spu_id", "first_line.*", "line_count")
     )
