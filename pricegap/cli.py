@@ -7,6 +7,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from inspect import signature
@@ -39,6 +40,23 @@ STREAMS = {
     "exports": exports.stream_exports,
 }
 
+_SHARED_OPTIONS = {
+    "--source": {"help": "folder of input tables, each TABLE.parquet; it is only read"},
+    "--target": {"required": True, "help": "warehouse folder that receives all changes"},
+    "--master": {"help": "Spark master, unless spark-submit names one"},
+    "--verbose": {"action": "store_true", "help": "log each step's report"},
+    "folder": {"help": "folder of downloaded workbooks"},
+    "--inbox": {"help": "download folder whose newest workbook is landed first"},
+    "--brands": {"nargs": "+", "default": (), "help": "keep only these brands of a landed workbook"},
+    "--limit": {"type": int, "help": "take only this many worklist rows"},
+    "--price-floor": {"type": int, "default": 0, "help": "skip styles with a variant that resells for less"},
+    "--ratio": {"type": Decimal, "default": PAYOUT_RATIO, "help": "share of a resale price left after fees"},
+    "--market-url": {"default": MARKET_SEARCH_URL, "help": "address that a style is appended to"},
+    "--listing-url": {"default": LISTING_URL, "help": "address that a listing number is appended to"},
+    "--output": {"help": "new Parquet folder for the whole result; by default its first rows are shown"},
+}
+_LINK_OPTIONS = ("--market-url", "--listing-url")
+
 # How a query's parameter is read from text, by the type of its default.
 _READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat, tuple: lambda text: text.split(",")}
 
@@ -54,33 +72,40 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pricegap", description="Price research across two markets.")
+    parser = argparse.ArgumentParser(
+        prog="pricegap",
+        description="Price research across two markets.",
+        epilog="@FILE reads further arguments from a file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, summary: str, run: Callable[[Warehouse, Options], object]) -> Callable:
+    def command(name: str, summary: str, run: Callable[[Warehouse, Options], object], *shared: str) -> Callable:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
-        sub.add_argument("--source", help="folder of input tables, each TABLE.parquet; it is only read")
-        sub.add_argument("--target", required=True, help="warehouse folder that receives all changes")
-        sub.add_argument("--master", help="Spark master, unless spark-submit names one")
-        sub.add_argument("--verbose", action="store_true", help="log each step's report")
+        for flag in ("--source", "--target", "--master", "--verbose", *shared):
+            sub.add_argument(flag, **_SHARED_OPTIONS[flag])
         return sub.add_argument
 
-    option = command("ingest", "verify or load the newest export, extract sizes, look up offers", _ingest)
-    _day_options(option)
-    option = command("daily", "ingest, pick and publish the dashboard feed", _daily)
-    _day_options(option)
+    for add_commands in (_day_commands, _catalog_commands, _offer_commands, _monitor_commands, _reading_commands):
+        add_commands(command)
+    return parser
+
+
+def _day_commands(command: Callable) -> None:
+    intake = ("--inbox", "--brands", "--price-floor")
+    option = command("daily", "ingest, pick and publish the feed", _daily, *intake, "--ratio", *_LINK_OPTIONS)
     option("--run-id", help="name of the pick run; a new one picks again on the same day")
+    command("ingest", "verify or load the newest export, extract sizes, look up offers", _ingest, *intake)
+
 
-    option = command("fresh", "print the export that saves a new download, if a folder has one", _fresh)
-    option("folder")
+def _catalog_commands(command: Callable) -> None:
+    option = command("fresh", "print the export that saves a new download, if there is one", _fresh, "folder")
     option("--recency", choices=RECENCIES, default="today")
-    option = command("import-workbooks", "store the lines of all exports under a folder", _import_workbooks)
-    option("folder")
-    option = command("land", "turn one download folder's workbooks into export rows", _land)
-    option("folder")
+    option = command("land", "turn one download folder's workbooks into export rows", _land, "folder", "--brands")
     option("--all", action="store_true", help="all dated exports instead of only the newest")
-    option("--brands", nargs="+", default=(), help="keep only these brands")
+    command("import-workbooks", "store the lines of all exports under a folder", _import_workbooks, "folder")
+
     option = command("import-database", "copy the tables of a relational database", _import_database)
     option("url", help="JDBC address")
     option("--options", type=_json_file, default={}, help="JSON file of JDBC options such as user and password")
@@ -94,69 +119,54 @@ def _parser() -> argparse.ArgumentParser:
     option = command("archive", "snapshot the catalog under a date", _archive)
     option("date", type=date.fromisoformat)
 
-    option = command("worklist", "list the styles whose pages are to be fetched", _worklist)
+
+def _offer_commands(command: Callable) -> None:
+    choice = ("--limit", "--price-floor")
+    option = command("worklist", "list the styles whose pages are to be fetched", _worklist, *choice, "--output")
     option("--day", type=date.fromisoformat, default=date.today(), help="the run day; by default today")
-    _worklist_options(option)
-    _output_option(option)
-    option = command("lookup", "answer the due styles from stored pages", _lookup)
+    option = command("lookup", "answer the due styles from stored pages", _lookup, *choice)
     option("--day", type=date.fromisoformat, help="the run day; by default the offer log's latest")
-    _worklist_options(option)
     option = command("merge-offers", "merge the offer log into the table of current offers", _merge_offers)
     option("--after-seq", type=int, help="merge only log rows with a greater seq")
 
-    option = command("pick", "save the current picks", _pick)
+    option = command("pick", "save the current picks", _pick, "--ratio")
     option("--dry-run", action="store_true", help="count the picks and write nothing")
     option("--at", type=datetime.fromisoformat, help="the run's time; by default now")
     option("--run-id", help="name of the run; repeating one adds nothing")
-    option("--ratio", type=Decimal, default=PAYOUT_RATIO, help="share of a resale price left after fees")
-    option = command("reach", "update the daily pick sketches and estimate the trailing reach", _reach)
+    option = command("reach", "update the daily pick sketches and estimate the trailing reach", _reach, "--output")
     option("--since", type=date.fromisoformat, help="keep the stored sketches of earlier days")
     option("--days", type=int, default=7)
-    _output_option(option)
-    option = command("dashboard", "publish the dashboard feed", _dashboard)
-    option("--market-url", default=MARKET_SEARCH_URL, help="what a style is appended to")
-    option("--listing-url", default=LISTING_URL, help="what a listing number is appended to")
-    option = command("search", "filter the published feed", _search)
-    option("--date", help="as YYYY-MM-DD")
-    option("--brand", help="exactly as spelled in the feed")
-    option("--text", help="part of the style or name")
-    _output_option(option)
+    command("dashboard", "publish the dashboard feed", _dashboard, *_LINK_OPTIONS)
 
+
+def _monitor_commands(command: Callable) -> None:
     option = command("monitor", "watch for changes in price and stock", _monitor)
     option("--minutes", type=float, default=monitor.INTERVAL.total_seconds() / 60, help="pause between cycles")
     option("--cycles", type=int, help="stop after this many")
     command("seed", "save first states from the observations", _seed)
     command("replay", "rebuild a price history from the observations", _replay)
     command("digest", "refresh the digests of the logs", lambda warehouse, _: digests.refresh_digests(warehouse))
+
     option = command("stream", "run a streaming job", _stream)
     option("name", choices=STREAMS)
     option("--seconds", type=float, help="keep running at this interval instead of stopping once caught up")
     option("--files-per-batch", type=int)
     option("--late-days", type=float, help="let state go after this long, and drop rows that come later still")
 
-    option = command("query", "run a ready-made query on the warehouse", _query)
+
+def _reading_commands(command: Callable) -> None:
+    option = command("query", "run a ready-made query on the warehouse", _query, "--output")
     option("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     option("settings", nargs="*", metavar="PARAMETER=VALUE", help="for example day=2025-03-20 or wanted=Acme,Bolt")
-    _output_option(option)
+
+    option = command("search", "filter the published feed", _search, "--output")
+    option("--date", help="as YYYY-MM-DD")
+    option("--brand", help="exactly as spelled in the feed")
+    option("--text", help="part of the style or name")
+
     option = command("locate", "print the folder that holds a table now", _locate)
     option("table")
     command("superseded", "list folders that are safe to delete", _superseded)
-    return parser
-
-
-def _day_options(option: Callable) -> None:
-    option("--inbox", help="download folder whose newest workbook is landed first")
-    option("--brands", nargs="+", default=(), help="keep only these brands of that workbook")
-    option("--price-floor", type=int, default=0, help="skip styles with a variant that resells for less")
-
-
-def _worklist_options(option: Callable) -> None:
-    option("--limit", type=int, help="take only this many worklist rows")
-    option("--price-floor", type=int, default=0, help="skip styles with a variant that resells for less")
-
-
-def _output_option(option: Callable) -> None:
-    option("--output", help="new Parquet folder for the whole result; by default its first rows are shown")
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
@@ -170,12 +180,17 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _settings(options: Options) -> daily.Settings:
+    names = {field.name for field in fields(daily.Settings)}
+    return daily.Settings(**{name: value for name, value in vars(options).items() if name in names})
+
+
 def _ingest(warehouse: Warehouse, options: Options) -> daily.IngestReport:
-    return daily.run_ingest(warehouse, daily.Intake(options.inbox, options.brands, options.price_floor))
+    return daily.run_ingest(warehouse, _settings(options))
 
 
 def _daily(warehouse: Warehouse, options: Options) -> daily.DayReport:
-    return daily.run_day(warehouse, daily.Intake(options.inbox, options.brands, options.price_floor), options.run_id)
+    return daily.run_day(warehouse, _settings(options), options.run_id)
 
 
 def _fresh(warehouse: Warehouse, options: Options) -> str | None:

@@ -8,12 +8,15 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, time
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from pricegap.functions.exports import LOAD_RULES
+from pricegap.functions.money import PAYOUT_RATIO
 from pricegap.jobs import catalog, imports, offers, picks
 from pricegap.operators.catalog import size_coverage
+from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL
 from pricegap.operators.integrity import reconcile
 from pricegap.session import measure
 from pricegap.sources.tables import EXPORT_ROWS, PRODUCTS, VARIANTS
@@ -29,19 +32,23 @@ SUCCEEDED, FAILED, SKIPPED = "succeeded", "failed", "skipped"
 
 
 @dataclass(frozen=True)
-class Intake:
+class Settings:
     """A seller's settings.
 
     With an ``inbox``, its newest workbook is landed first, cut down to ``brands`` if any are given. Without
-    one the stored export rows are used. Styles with a variant below ``price_floor`` are not looked up.
+    one the stored export rows are used. Styles with a variant below ``price_floor`` are not looked up. The
+    feed's links are the two addresses followed by a style and by a listing number.
     """
 
     inbox: str | None = None
     brands: Sequence[str] = ()
     price_floor: int = 0
+    ratio: Decimal = PAYOUT_RATIO
+    market_url: str = MARKET_SEARCH_URL
+    listing_url: str = LISTING_URL
 
 
-STORED_EXPORTS = Intake()
+DEFAULTS = Settings()
 
 
 @dataclass(frozen=True)
@@ -80,10 +87,10 @@ class DayReport:
         return FAILED in self.stages.values()
 
 
-def run_ingest(warehouse: Warehouse, intake: Intake = STORED_EXPORTS) -> IngestReport:
+def run_ingest(warehouse: Warehouse, settings: Settings = DEFAULTS) -> IngestReport:
     """Load the newest export unless it is already in place, extract sizes, and look up that day's styles."""
-    if intake.inbox:
-        imports.land_exports(warehouse, intake.inbox, brands=intake.brands)
+    if settings.inbox:
+        imports.land_exports(warehouse, settings.inbox, brands=settings.brands)
     export = catalog.newest_export(warehouse)
     if export is None:
         log.error("there is no dated export to ingest")
@@ -102,7 +109,7 @@ def run_ingest(warehouse: Warehouse, intake: Intake = STORED_EXPORTS) -> IngestR
     else:
         catalog.enrich_sizes(warehouse)
 
-    lookups = offers.run_lookups(warehouse, export.load_date, price_floor=intake.price_floor)
+    lookups = offers.run_lookups(warehouse, export.load_date, price_floor=settings.price_floor)
     totals = measure(
         products=warehouse.read(PRODUCTS).groupBy().count(),
         variants=size_coverage(warehouse.read(VARIANTS)).select(F.struct("*")),
@@ -124,7 +131,7 @@ def run_ingest(warehouse: Warehouse, intake: Intake = STORED_EXPORTS) -> IngestR
     return report
 
 
-def run_day(warehouse: Warehouse, intake: Intake = STORED_EXPORTS, run_id: str | None = None) -> DayReport:
+def run_day(warehouse: Warehouse, settings: Settings = DEFAULTS, run_id: str | None = None) -> DayReport:
     """Ingest, pick and publish. Nothing follows a failed ingest, but the feed goes out even if picking fails.
 
     A day's picks are saved once. Give a new ``run_id`` to pick again on the same day.
@@ -141,10 +148,11 @@ def run_day(warehouse: Warehouse, intake: Intake = STORED_EXPORTS, run_id: str |
         report.stages[stage] = FAILED if result is None or getattr(result, "failed", False) else SUCCEEDED
         return result
 
-    report.ingest = attempt("ingest", lambda: run_ingest(warehouse, intake))
+    report.ingest = attempt("ingest", lambda: run_ingest(warehouse, settings))
     if not report.failed:
         run_at = datetime.combine(report.ingest.run_day, RUN_TIME)
-        report.pick = attempt("pick", lambda: picks.run_picks(warehouse, run_at, run_id))
-        report.feed = attempt("report", lambda: picks.publish_feed(warehouse))
+        report.pick = attempt("pick", lambda: picks.run_picks(warehouse, run_at, run_id, ratio=settings.ratio))
+        links = settings.market_url, settings.listing_url
+        report.feed = attempt("report", lambda: picks.publish_feed(warehouse, *links))
     log.info("stages: %s", report.stages)
     return report

@@ -53,8 +53,11 @@ def run_lookups(
     if run_day is None:
         return LookupReport(None, 0, 0, 0, 0, warehouse.append(OFFER_LOG, OFFER_LOG.empty(warehouse.spark)))
 
-    outcomes = lookups.lookup_outcomes(lookups.searched_on(spread(warehouse.read(SEARCH_PAGES)), run_day))
-    visits = lookups.visited_after_searches_on(spread(warehouse.read(OPTION_PAYLOADS)), run_day)
+    # Before the very first fetch there are neither pages nor visits, and every style simply stays due.
+    nothing_fetched = not warehouse.exists(SEARCH_PAGES)
+    pages, payloads = (spread(warehouse.read(table, nothing_fetched)) for table in (SEARCH_PAGES, OPTION_PAYLOADS))
+    outcomes = lookups.lookup_outcomes(lookups.searched_on(pages, run_day))
+    visits = lookups.visited_after_searches_on(payloads, run_day)
     with cached(due_styles(warehouse, run_day, limit, price_floor).select("style_key").distinct()) as due:
         records = lookups.offer_records(lookups.first_answers(outcomes, due), visits)
         appended = warehouse.append(OFFER_LOG, with_new_ids(records, "seq", "lookup_id", offer_log))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegap.functions.exports import LOAD_RULES, export_date, parse_price, parse_sales, passes
+from pricegap.functions.records import record
 from pricegap.functions.text import strip
 from pricegap.operators.skew import first_per
 from pricegap.sources.tables import CLEAN_ROWS, PRICES, PRODUCT_ATTRIBUTES
@@ -84,9 +85,9 @@ def daily_differences(raw: DataFrame) -> DataFrame:
     )
 
     def event(day: str, day_before: str, kind: Column, newer: Column, older: Column) -> Column:
-        fields = {"load_date": F.col(day), "prev_date": F.col(day_before), "kind": kind, "new": newer, "old": older}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        return record(load_date=F.col(day), prev_date=F.col(day_before), kind=kind, new=newer, old=older)
 
+    # Each row reports its own arrival or change, and its removal if the next export lacks it.
     figures, before = F.col("figures"), F.col("before")
     arrival = F.when(
         F.col("prev_date").isNotNull() & ~figures.eqNullSafe(before),

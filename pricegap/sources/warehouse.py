@@ -46,7 +46,7 @@ class Warehouse:
         """The table as it stands now. Later changes to the warehouse do not alter the returned frame."""
         parts = self._parts(table)
         if parts:
-            return reduce(DataFrame.unionByName, parts)
+            return reduce(DataFrame.unionByName, (self._load(table, part) for part in parts))
         if missing_ok:
             return table.empty(self.spark)
         raise FileNotFoundError(f"table {table.name} is neither in {self.source} nor in {self.target}")
@@ -104,18 +104,17 @@ class Warehouse:
             raise FileNotFoundError(f"{table.name} was written by a stream whose progress in {folder} is gone")
         return folder
 
-    def _parts(self, table: Table) -> list[DataFrame]:
+    def _parts(self, table: Table) -> list[str]:
+        """The existing files and folders that make up the table."""
         replacement = self._replacement(table)
         if replacement:
-            return [self._load(table, replacement)]
-        parts, source = [], None if isinstance(table, StreamTable) else self.source
+            return [replacement]
+        source = None if isinstance(table, StreamTable) else self.source
         if isinstance(source, Warehouse):
-            parts += source._parts(table)
-        elif source and self._folders.exists(table.path(source)):
-            parts.append(table.read(self.spark, source))
-        if self._folders.exists(f"{self.target}/{table.name}"):
-            parts.append(self._load(table, f"{self.target}/{table.name}"))
-        return parts
+            inherited = source._parts(table)
+        else:
+            inherited = [table.path(source)] if source else []
+        return [path for path in (*inherited, f"{self.target}/{table.name}") if self._folders.exists(path)]
 
     def _replacement(self, table: Table) -> str | None:
         return self._folders.last_match(f"{self.target}/versions/*/{table.name}")

@@ -70,6 +70,13 @@ def test_lookups_resume_and_retry_errors(warehouse, source):
     assert [row[1] for row in values(warehouse.read(OFFER_LOG), "seq", "lookup_id")] == [None, None, 2, 1, 7]
 
 
+def test_an_ingest_before_any_fetch_leaves_all_styles_due(warehouse, source):
+    land(source, EXPORT_ROWS, export())
+    report = daily.run_ingest(warehouse)
+    assert (report.styles_due, report.found_count, report.marker_count) == (1, 0, 0)
+    assert warehouse.read(OFFER_LOG).isEmpty()
+
+
 def test_a_first_day_and_its_repeat(warehouse, source, fetched):
     land(source, EXPORT_ROWS, export())
     report = daily.run_day(warehouse)
@@ -119,7 +126,9 @@ def test_the_command_line_from_workbook_to_feed(spark, warehouse, fetched, tmp_p
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / export_name("20260524")).write_bytes(export_workbook(export()))
-    assert command(warehouse, "daily", "--inbox", str(inbox), "--brands", "acme") == 0
+    (tmp_path / "seller.args").write_text(f"--inbox={inbox}\n--brands=acme\n--listing-url=https://store.example/\n")
+    assert command(warehouse, "daily", f"@{tmp_path / 'seller.args'}") == 0
+    assert set(values(warehouse.read(FEED), "offer_link")) == {"https://store.example/9001"}
     assert values(warehouse.read(PRODUCTS), "spu_id") == [1, 5]
 
     command(warehouse, "fresh", str(inbox), "--recency", "1hour")
