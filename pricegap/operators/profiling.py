@@ -69,7 +69,11 @@ def column_profile(rows: DataFrame, distinct_columns: int = 10) -> DataFrame:
 
 
 def value_distribution(raw: DataFrame, dimensions: Sequence[str] = ("brand", "primary_cat")) -> DataFrame:
-    """Per file and dimension, the usable lines of each value, commonest first in ``position``."""
+    """Per file and dimension, the usable lines of each value, commonest first in ``position``.
+
+    Lines are counted before the shuffle. Only a dimension's distinct values are ranked together, so it should
+    be a vocabulary such as brands, not an id.
+    """
     commonest = Window.partitionBy("file_name", "dimension").orderBy(F.desc("row_count"), "label")
     return (
         raw.where(passes(PREVIEW_RULES))
