@@ -56,15 +56,16 @@ def stock_per_size(option_bodies: Column | str, inventory_bodies: Column | str)
 
 
 def _pair_by_id(options: Column, inventory: Column) -> Column:
-    def with_stock(option: Column) -> Column:
-        entry = F.get(inventory, (F.array_position(inventory["id"], option["id"]) - 1).cast("int"))
+    def with_stock(option: Column, ids: Column) -> Column:
+        entry = F.get(inventory, (F.array_position(ids, option["id"]) - 1).cast("int"))
         return record(size=option["size"], available=entry["available"])
 
     def lacks_id(entries: Column) -> Column:
         return or_false(F.exists(entries, lambda entry: entry["id"].isNull()))
 
     named = F.filter(options, lambda option: option["size"] != "")
-    return F.when(~lacks_id(options) & ~lacks_id(inventory), F.transform(named, with_stock))
+    paired = let(inventory["id"], lambda ids: F.transform(named, lambda option: with_stock(option, ids)))
+    return F.when(~lacks_id(options) & ~lacks_id(inventory), paired)
 
 
 def _option(option: Column) -> Column:

@@ -22,6 +22,9 @@ from pricegap.session import checkpoint
 # The budget trades signatures against candidates. It never affects which pairs are found.
 _SIGNATURE_BUDGET = 64
 
+# A longer set does not travel with each of its many signatures, but is fetched once per candidate pair.
+_CARRIED_WORDS = 32
+
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs ``(set_a, set_b, similarity)`` that reach the threshold, once each.
@@ -31,8 +34,37 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     ordered = checkpoint(_rarest_first(sets))
+    larger, smaller = _signed(ordered, threshold)
+    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared")
+    either = size_a + size_b - shared
+    qualifies = shared * threshold.denominator >= either * threshold.numerator
+    count_shared = F.array_size(F.array_intersect("words_a", "words_b"))
+
+    # Short sets are compared as they meet. The generator keeps that from being repeated in the filter.
+    pairs = (
+        tiled_join(larger, smaller, "signature", "set_b")
+        .where((size_b < size_a) | ((size_b == size_a) & (F.col("set_b") < F.col("set_a"))))
+        .select("set_a", "set_b", size_a, size_b, F.explode(F.array(count_shared)).alias("shared"))
+        .where(shared.isNull() | qualifies)
+        .distinct()
+    )
+    long_sets = ordered.where(F.array_size("words") >= ceil(_CARRIED_WORDS * threshold))
+    for side in "ab":
+        pairs = skew_join(pairs, long_sets.toDF(f"set_{side}", f"words_{side}"), f"set_{side}", "left")
+    compared = pairs.withColumn("shared", F.coalesce(shared, count_shared))
+    return compared.where(qualifies).select("set_a", "set_b", (shared / either).alias("similarity"))
+
+
+def _signed(ordered: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Each set's signatures as the larger of a pair, side ``a``, and as the smaller, side ``b``."""
     size = F.array_size("words")
 
+    def rows(side: str, signatures: Column) -> DataFrame:
+        carried = F.when(size <= _CARRIED_WORDS, F.col("words"))
+        names = (f"set_{side}", f"size_{side}", f"words_{side}", "signature")
+        signed = ordered.select("set_id", size, carried, signatures).toDF(*names)
+        return signed.withColumn("signature", F.explode(F.array_distinct("signature")))
+
     # The smaller set of a pair decides the depth, so the larger signs once per depth that its partners have.
     smallest_partner = _ceil_of(size, threshold)
     partner_sizes = F.filter(
@@ -40,19 +72,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         lambda other: (other == smallest_partner) | (_depth(other, threshold) != _depth(other - 1, threshold)),
     )
     as_larger = F.flatten(F.transform(partner_sizes, lambda other: _signatures(other, threshold)))
-    larger = ordered.select("set_id", "words", F.explode(F.array_distinct(as_larger))).toDF("set_a", "a", "signature")
-    smaller = ordered.select("set_id", "words", F.explode(_signatures(size, threshold))).toDF("set_b", "b", "signature")
-
-    size_a, size_b, shared = F.array_size("a"), F.array_size("b"), F.col("shared")
-    either = size_a + size_b - shared
-    return (
-        tiled_join(larger, smaller, "signature", "set_b")
-        .where((size_b < size_a) | ((size_b == size_a) & (F.col("set_b") < F.col("set_a"))))
-        .withColumn("shared", F.explode(F.array(F.array_size(F.array_intersect("a", "b")))))
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("set_a", "set_b", (shared / either).alias("similarity"))
-        .distinct()
-    )
+    return rows("a", as_larger), rows("b", _signatures(size, threshold))
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -90,8 +110,10 @@ def _signatures(smaller_size: Column, threshold: Fraction) -> Column:
         skip = record(to_take=to_take, to_skip=to_skip - 1, code=code)
         return F.when(to_take == 0, F.array(partial)).when(to_skip == 0, F.array(take)).otherwise(F.array(take, skip))
 
-    return F.aggregate(
-        F.slice("words", F.lit(1), depth + spare),
+    leading = F.slice("words", F.lit(1), depth + spare)
+    choices = F.aggregate(
+        leading,
         F.array(record(to_take=depth, to_skip=spare, code=F.lit(0).cast("bigint"))),
         lambda partials, word: F.flatten(F.transform(partials, lambda partial: branch(partial, word))),
-    )["code"]
+    )
+    return F.when(depth == 1, F.transform(leading, lambda word: F.xxhash64(word))).otherwise(choices["code"])

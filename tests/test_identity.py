@@ -64,6 +64,7 @@ def test_similar_names_miss_no_pair(threshold):
         for _ in range(8):
             kept = draw.sample(base, size - draw.randint(0, size // 3))
             names.append(" ".join(kept + draw.sample(vocabulary, draw.randint(0, 1 + size // 6))))
+    names += [" ".join(f"x{number}" for number in range(start, start + 20_000)) for start in (0, 3529, 3530)]
 
     sets = [set(re.findall(r"\w+", (name or "").lower())) for name in names]
     styles = [draw.choice([None, "", "ab", "AB ", "cd"]) for _ in names]

@@ -160,6 +160,12 @@ def test_stock_per_size():
     assert (summaries[0], summaries[-1]) == ((1, True, "260,275", 2, 2, 1), (10, False, "", 0, 0, 0))
 
 
+def test_a_very_long_stock_list_is_read_whole():
+    stock = {str(size): size > 4990 for size in range(5000)}
+    summary = lookups.stock_summary(frame(OPTION_PAYLOADS, [visit(1, "9001", TIME, stock)]))
+    assert values(summary) == [(1, "9001", True, "4991,4992,4993,4994,4995", 9, 4991, 0)]
+
+
 def test_a_record_takes_the_first_visit_within_ten_minutes():
     times = ["2026-05-24 23:50", "2026-05-24 23:49:59", "2026-05-25 00:00:01"]
     pages = [page(number, STYLE, time, card(STYLE)) for number, time in enumerate(times)]
