@@ -1,4 +1,5 @@
 -- uses: dated_exports
+-- What the morning's ingest does with the newest export.
 SELECT file_name, file_date,
     CASE WHEN wanted IN ('load', 'reload') AND NOT loadable THEN 'refused' ELSE wanted END AS action
 FROM (

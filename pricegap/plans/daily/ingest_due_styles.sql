@@ -1,4 +1,5 @@
 -- uses: ingest_decision, ingested_catalog
+-- The styles that are due on the day of that export.
 SELECT DISTINCT upper(style_id) AS style_key
 FROM ingested_catalog
 WHERE upper(rtrim(primary_cat, ' ')) = 'SHOES' AND regexp_full_match(style_id, '[A-Za-z0-9-]+')

@@ -1,4 +1,5 @@
 -- uses: ingest_decision, catalog_load
+-- The catalog after that ingest, with its sizes extracted.
 WITH standing AS (
     SELECT sku_id, spu_id, style_id, item_name, brand, primary_cat, cn_lowest, est_payout, total_sales,
         size_spec, size_kr, size_apparel

@@ -1,4 +1,5 @@
 -- uses: ingest_decision, ingest_due_styles, offer_records
+-- The records that the ingest appends to the offer log.
 SELECT *
 FROM offer_records JOIN ingest_due_styles ON style_key = upper(rtrim(style_id, ' '))
 WHERE updated_at::DATE = (SELECT file_date FROM ingest_decision)

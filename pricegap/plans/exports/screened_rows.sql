@@ -1,3 +1,4 @@
+-- Every export line with its file's date and the outcome of each cleaning rule.
 SELECT *, rule_1 AND rule_2 AND rule_3 AND rule_4 AS kept
 FROM (
     SELECT *,

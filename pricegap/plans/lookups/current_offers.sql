@@ -1,3 +1,4 @@
+-- Each style's latest found row.
 SELECT upper(rtrim(style_id, ' ')) AS style_key, *
 FROM offer_log
 WHERE found

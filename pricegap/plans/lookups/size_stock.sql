@@ -24,5 +24,5 @@ WITH bodies AS (
 SELECT visit_id, (row_number() OVER (PARTITION BY visit_id ORDER BY place))::INT AS position, goods_no, size, available
 FROM choices LEFT JOIN stock USING (visit_id, id)
 WHERE size <> ''
-    AND visit_id NOT IN (SELECT visit_id FROM choices WHERE id IS NULL UNION SELECT visit_id FROM stock
-        WHERE id IS NULL)
+    AND visit_id NOT IN (SELECT visit_id FROM choices WHERE id IS NULL)
+    AND visit_id NOT IN (SELECT visit_id FROM stock WHERE id IS NULL)

@@ -1,4 +1,5 @@
 -- uses: current_offers
+-- The sized variants with their style's current offer, and whether each is a pick.
 SELECT sku_id, spu_id, style_key, p.style_id, p.brand, item_name, size_kr, est_payout, cn_lowest, avg_30_day,
     total_sales,
     price AS offer_price, goods_no, sizes, in_stock,

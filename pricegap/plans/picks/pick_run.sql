@@ -1,12 +1,11 @@
 -- uses: offered_variants
-SELECT sku_id, spu_id, style_id, brand, item_name, size_kr, est_payout, cn_lowest, avg_30_day, total_sales, offer_price,
-    goods_no,
-    offer_price - est_payout AS margin,
-    (sign(offer_price - est_payout) * sign(est_payout)
-        * ((2000 * abs(offer_price - est_payout)::HUGEINT + abs(est_payout)) // (2 * abs(nullif(est_payout, 0))))) / 10
-        AS margin_pct,
-    offer_price - cn_lowest AS cn_margin,
-    (sign(offer_price - cn_lowest) * sign(cn_lowest) * ((2000 * abs(offer_price - cn_lowest)::HUGEINT + abs(cn_lowest))
-        // (2 * abs(nullif(cn_lowest, 0))))) / 10 AS cn_margin_pct
-FROM offered_variants
-WHERE is_pick
+SELECT sku_id, spu_id, style_id, brand, item_name, size_kr, est_payout, cn_lowest, avg_30_day, total_sales,
+    offer_price, goods_no, margin,
+    (sign(margin * est_payout::HUGEINT) * ((2000 * abs(margin) + payout) // (2 * payout))) / 10 AS margin_pct,
+    cn_margin, -((2000 * abs(cn_margin) + cn_lowest) // (2 * cn_lowest)) / 10 AS cn_margin_pct
+FROM (
+    SELECT *, offer_price - est_payout AS margin, offer_price - cn_lowest AS cn_margin,
+        abs(nullif(est_payout, 0)) AS payout
+    FROM offered_variants
+    WHERE is_pick
+)
