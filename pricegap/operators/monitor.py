@@ -16,6 +16,7 @@ from pricegap.functions.changes import (
     change_message,
     has_changed,
     is_change,
+    is_news,
     price_state,
 )
 from pricegap.functions.records import or_zero, record
@@ -26,6 +27,9 @@ from pricegap.operators.timeline import asof_join, with_previous
 KEY = ["spu_id", "size_kr"]
 CYCLE = [*KEY, "observed_at"]
 
+# The place in the order of arrival of a state that was known already.
+_BEFORE_ALL = -(2**63)
+
 
 def latest_states(history: DataFrame) -> DataFrame:
     """The newest history row of each product and size."""
@@ -118,21 +122,32 @@ def differences_from_history(observations: DataFrame, history: DataFrame) -> Dat
 def accept_arrivals(observations: DataFrame, known: DataFrame) -> DataFrame:
     """Continue from ``known`` states with observations in order of arrival, ignoring those that are late.
 
-    An observation is accepted if it is newer than everything that its key has seen. The result holds the
-    accepted rows with their ``state`` and ``previous``, and the known states, which have no ``seq``;
-    ``is_latest`` marks the row to go on from. Only a cycle's first arrival can be accepted, so each key is
-    reduced to one row per cycle before it is sorted.
+    An observation is accepted if nothing as new or newer of its key arrived before it. The result holds the
+    accepted rows that bring news, marked ``to_save``, and each key's row to go on from, marked ``is_latest``.
+    A key's rows are sorted day by day; all that a day needs to know of later days is their first arrival.
     """
-    arrivals = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("seq"))
-    newest_before = F.max("observed_at").over(arrivals.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        first_per(observations, CYCLE, "seq")
-        .unionByName(known, allowMissingColumns=True)
-        .withColumns({"state": price_state(), "newest_before": newest_before})
-        .where(F.col("newest_before").isNull() | (F.col("observed_at") > F.col("newest_before")))
-        .withColumns({"previous": F.lag("state").over(arrivals), "is_latest": F.lead("seq").over(arrivals).isNull()})
-        .drop("newest_before")
+    day, arrival = day_of("observed_at").alias("day"), F.coalesce("seq", F.lit(_BEFORE_ALL)).alias("arrival")
+
+    def with_known(rows: DataFrame) -> DataFrame:
+        return rows.unionByName(known, allowMissingColumns=True).select("*", day, arrival)
+
+    def first_arrival_after(time: str, *keys: str) -> Column:
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc(time), "arrival")
+        return F.min("arrival").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+
+    days = with_known(observations).groupBy(*KEY, "day").agg(F.min("arrival").alias("arrival"))
+    later_days = days.select(*KEY, "day", first_arrival_after("day", *KEY).alias("overtaken_at"))
+    overtaken_at = F.col("overtaken_at")
+    accepted = (
+        with_known(first_per(observations, CYCLE, "seq"))
+        .join(later_days, [*KEY, "day"], "left")
+        .withColumn("overtaken_at", F.least(overtaken_at, first_arrival_after("observed_at", *KEY, "day")))
+        .where(overtaken_at.isNull() | (F.col("arrival") < overtaken_at))
+        .withColumns({"state": price_state(), "is_latest": overtaken_at.isNull()})
     )
+    needed = is_news() | F.col("is_latest")
+    linked = with_previous(accepted, KEY, F.col("day"), ["observed_at"], "state", "previous", needed)
+    return linked.withColumn("to_save", F.isnotnull("seq") & is_news()).drop("day", "arrival", "overtaken_at")
 
 
 def silences(observations: DataFrame, longer_than: timedelta) -> DataFrame:

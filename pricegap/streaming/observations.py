@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.functions.changes import is_news
 from pricegap.functions.money import cn_margin, is_profitable
 from pricegap.functions.text import brand_key
 from pricegap.functions.times import day_of
@@ -34,15 +33,13 @@ def stream_changes(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
 
     Files must land in ``seq`` order. Each key's last state is kept in a table and never expires, since a
     change after a long silence would otherwise pass as a seed. A table, unlike a Python state function,
-    keeps the work in the JVM and lets a hot key be reduced before it is shuffled.
+    keeps the work in the JVM and lets a hot key be reduced and split across tasks.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        accepted = accept_arrivals(batch, warehouse.read(MONITOR_STATE, missing_ok=True))
-        to_save, is_latest = F.col("seq").isNotNull() & is_news(), F.col("is_latest")
-        with cached(accepted.where(to_save | is_latest)) as needed:
-            warehouse.append(STREAMED_HISTORY, as_history(needed.where(to_save)), batch_name(batch_id))
-            warehouse.replace({MONITOR_STATE: needed.where(is_latest)}, batch_name(batch_id))
+        with cached(accept_arrivals(batch, warehouse.read(MONITOR_STATE, missing_ok=True))) as accepted:
+            warehouse.append(STREAMED_HISTORY, as_history(accepted.where("to_save")), batch_name(batch_id))
+            warehouse.replace({MONITOR_STATE: accepted.where("is_latest")}, batch_name(batch_id))
 
     run_stream(arrivals(warehouse, OBSERVATIONS, pace), warehouse, MONITOR_STATE, write, pace)
     return warehouse.read(STREAMED_HISTORY, missing_ok=True)

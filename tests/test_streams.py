@@ -16,7 +16,7 @@ from pricegap.streaming import exports, observations, retail
 from pricegap.streaming.runner import Pace
 from pricegap.streaming.upserts import KeyedTable
 from tests.samples import card, export, observation, page, visit
-from tests.support import Stopped, assert_same_rows, data_dir, frame, land, sql_rows, stop_before_writing, values
+from tests.support import Stopped, assert_same_rows, at, data_dir, frame, land, sql_rows, stop_before_writing, values
 
 # Per query: its stream, the tables that it reads, and the table that it writes last.
 STREAMS = {
@@ -79,6 +79,29 @@ def test_batches_stops_and_retries_change_nothing(spark, warehouse, source, name
     assert not spark.streams.active
 
 
+def test_changes_equal_a_walk_through_disordered_arrivals(warehouse, source):
+    draw, rows = random.Random(1), []
+    for seq in range(-600, 600):
+        time = at("2026-05-15") + timedelta(hours=6 * (seq // 30 + draw.randint(-8, 2)))
+        spu_id = draw.choice([0, draw.randrange(60)])
+        rows.append(
+            observation(seq, str(time), draw.choice([None, 0, 5]), in_stock=draw.choice([True, None]), spu_id=spu_id)
+        )
+    expected, last = [], {}
+    for row in rows:
+        newest, before = last.get(row["spu_id"], (at("2000-01-01"), None))
+        if row["observed_at"] > newest:
+            state = (row["cn_lowest"] or 0, row["in_stock"])
+            last[row["spu_id"]] = (row["observed_at"], state)
+            if state != before:
+                expected.append((row["seq"], *(before or (None, None))))
+
+    for start in range(0, len(rows), 400):
+        land(source, OBSERVATIONS, rows[max(0, start - 20) : start + 400])
+    history = observations.stream_changes(warehouse, Pace(files_per_batch=1))
+    assert values(history, "seq", "prev_cn_lowest", "prev_in_stock") == expected
+
+
 def test_stream_tables_go_with_their_progress(spark, warehouse, source):
     land(source, EXPORT_ROWS, export())
     counts = values(exports.stream_exports(warehouse))
