@@ -3,6 +3,8 @@
 Rows carry two structs: ``state``, as observed, and ``previous``, which is null for a key seen first.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def change_message() -> Column:
     def stock_letter(in_stock: Column) -> Column:
         return F.when(in_stock, "Y").otherwise("N")
 
-    def part(label: str, field: str, show) -> Column:
+    def part(label: str, field: str, show: Callable[[Column], Column]) -> Column:
         old, new = show(F.col("previous")[field]), show(F.col("state")[field])
         return F.when(has_changed(field), F.concat(F.lit(f"{label} "), old, F.lit("→"), new))
 

@@ -7,7 +7,7 @@ periods, and only one or two rows per period ever meet those of other periods.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricegap.functions.times import day_of, time_slot
@@ -124,5 +124,5 @@ def join_next_within(
     return joined.drop("_slot", "_event_time", "_event_before")
 
 
-def _last_known(value: str, window) -> Column:
+def _last_known(value: str, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
