@@ -1,0 +1,47 @@
+"""Plain files that tasks write and read themselves, on any store that Arrow can reach."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path in it, for a path as Spark takes it."""
+    scheme, host, rest = re.fullmatch(r"(?:(\w+):)?(//[^/]*)?(.*)", path, re.DOTALL).groups()
+    if scheme in (None, "file"):
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{host or '//'}{quote(rest)}")
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading, at any position."""
+    system, name = _locate(path)
+    return system.open_input_file(name)
+
+
+@contextmanager
+def create_file(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears under its name only when it is whole.
+
+    A task that dies leaves a hidden draft, and its retry publishes the same file again.
+    """
+    system, name = _locate(path)
+    folder = posixpath.dirname(name)
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    system.move(draft, name)
+
+
+def require_new(folder: str) -> None:
+    """Refuse a folder that holds anything, so that two outputs are never mixed."""
+    system, name = _locate(folder)
+    if system.get_file_info(fs.FileSelector(name, allow_not_found=True)):
+        raise FileExistsError(f"{folder} is not empty")
