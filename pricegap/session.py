@@ -78,6 +78,11 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
     return [action.result() for action in running]
 
 
+def task_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, for work that is far larger than its input suggests."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of documents out to all cores if its files are too few or too small to reach them.
 

@@ -1,12 +1,11 @@
 """Export workbooks as DataFrames.
 
-Spark lists, filters and spreads the files; a task then unpacks each of its files. A workbook cannot be
-split, but the format limits a sheet to about a million rows.
+The executors list the files, Spark filters and spreads them, and a task then unpacks each of its files. A workbook
+cannot be split, but the format limits a sheet to about a million rows.
 """
 
 from collections.abc import Iterator, Sequence
 from itertools import batched
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricegap.functions.exports import EXPORT_GLOB, export_date, file_name_of
 from pricegap.functions.text import to_integer
-from pricegap.session import ship_with_tasks
+from pricegap.session import ship_with_tasks, task_count
+from pricegap.sources.files import list_files, open_file
 from pricegap.sources.tables import EXPORT_ROWS, WORKBOOK_ROWS
 from pricegap.sources.xlsx import DAMAGE, open_workbook
 
@@ -50,30 +50,22 @@ _LINES_PER_BATCH = 10_000
 
 
 def list_exports(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """The files under ``folder`` that are named like exports: ``path``, ``modified_at`` and ``content``.
-
-    Paths lose their scheme and host. Contents are read only for the rows and queries that use them.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
-    files = reader.option("pathGlobFilter", EXPORT_GLOB).load(folder)
-    return files.select(
-        F.regexp_replace("path", r"\A[^/]+:(//[^/]*)?", "").alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
-
-
-def empty_exports(files: DataFrame) -> DataFrame:
-    """The ``path`` of each dated export without a single byte. Spark lists such files but scans none."""
-    paths = pa.array([unquote(urlsplit(uri).path) for uri in files.inputFiles()], pa.string())
-    listed = files.sparkSession.createDataFrame(pa.table({"path": paths}))
-    return listed.where(_load_date().isNotNull()).join(files.select("path"), "path", "anti")
+    """The files under ``folder`` that are named like exports: ``uri``, ``modified_at`` and the bare ``path``."""
+    files = list_files(spark, folder, EXPORT_GLOB, recursive)
+    return files.withColumn("path", F.regexp_replace("uri", r"\A[^/]+:(//[^/]*)?", ""))
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
-    """The sheet lines of all dated exports. A file that cannot be read gives one row with its ``problem``."""
+    """The sheet lines of all dated exports. A file that cannot be read gives one row with its ``problem``.
+
+    Each file has a ``path``, and either its ``content`` or the ``uri`` at which a task can open it.
+    """
     dated = files.where(_load_date().isNotNull())
-    return dated.select("path", "content").mapInArrow(_parse_files, from_arrow_schema(_LINES))
+    if "content" in files.columns:
+        dated = dated.select("path", "content")
+    else:
+        dated = dated.select("path", "uri").repartition(task_count(files))
+    return dated.mapInArrow(_parse_files, from_arrow_schema(_LINES))
 
 
 def export_lines(parsed: DataFrame) -> DataFrame:
@@ -112,7 +104,12 @@ def _load_date() -> Column:
 
 
 def _each_file(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
-    return ((path.as_py(), content.as_py()) for path, content in zip(batch["path"], batch["content"]))
+    for path, source in zip(*batch.columns):
+        if "uri" in batch.column_names:
+            with open_file(source.as_py()) as file:
+                yield path.as_py(), file.read()
+        else:
+            yield path.as_py(), source.as_py()
 
 
 def _as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
