@@ -6,8 +6,8 @@ Groups repeat possessively, so a page is read once from left to right and matchi
 import json
 import re
 from html import unescape
-from html.entities import codepoint2name, html5
-from string import punctuation
+from html.entities import html5
+from string import ascii_letters
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,10 +22,8 @@ _VALUE = r"""(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 # What follows the "<" of a comment, script or style sheet, whose contents are not markup.
 _REST_OF_OPAQUE = r"(?is:!--.*?(?:-->|\z)|script[\s>].*?(?:</script|\z)|style[\s>].*?(?:</style|\z))"
 
-# The names of printable ASCII and of HTML 4's characters, the usual ones first because Spark searches a map
-# in order. HTML 5's two thousand further symbols are left as they are written.
-_NAMED = {*map(chr, codepoint2name), *punctuation}
-_CHARACTERS = {name: html5[name] for name in ("amp;", "nbsp;", "quot;", "lt;", "gt;", *html5) if html5[name] in _NAMED}
+# All of HTML's named characters, by first letter because Spark searches a map from end to end.
+_CHARACTERS = {letter: {name: html5[name] for name in html5 if name[0] == letter} for letter in ascii_letters}
 
 # In HTML the numbers from 128 to 159 stand for Windows-1252 characters.
 _WINDOWS_1252 = "".join(unescape(f"&#{number};") for number in range(128, 160))
@@ -75,7 +73,8 @@ def decode_characters(text: Column) -> Column:
 
 
 def _decode_piece(piece: Column) -> Column:
-    named = F.from_json(F.lit(json.dumps(_CHARACTERS)), "map<string,string>")
+    by_letter = F.from_json(F.lit(json.dumps(_CHARACTERS)), "map<string,map<string,string>>")
+    named = F.try_element_at(by_letter, F.substring(piece, 2, 1))
     number = F.coalesce(
         first_match(piece, r"\A&#0*([0-9]{1,9});?\z"),
         F.conv(first_match(piece, r"\A&#[xX]0*(\p{XDigit}{1,8});?\z"), 16, 10),

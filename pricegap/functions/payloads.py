@@ -4,7 +4,7 @@ Bodies are parsed into variants rather than structs, because a struct cannot tel
 JSON null, and the stock flags depend on that difference.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.binding import let
@@ -16,14 +16,24 @@ _OPTION = "struct<no: variant, optionValues: array<struct<name: string>>>"
 _STOCK_ENTRY = "struct<productVariantId: variant, outOfStock: variant>"
 
 
+def accepting_repeated_keys(responses: DataFrame) -> DataFrame:
+    """The same rows, in a session whose variant parser lets the last of an object's equal keys win.
+
+    JSON allows such objects, but Spark refuses them by default and has no option for a single expression.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses
+
+
 def parse_body(text: Column | str) -> Column:
-    """``text`` as a variant if all of it is one JSON value, else null.
+    """``text`` as a variant if all of it is one JSON value, else null. See :func:`accepting_repeated_keys`.
 
-    Spark's parser stops after the first value. Parsing the text as the first of two list elements makes
-    it notice whatever follows.
+    Spark's parser stops after the first value. So the text is parsed as the first of two list elements, and the
+    second, its own hash, shows that the parser has come to the true end.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    return let(_list_at(pair, "$"), lambda values: F.when(F.array_size(values) == 2, values[0]))
+    end_mark = F.xxhash64(text).cast("string")
+    pair = _list_at(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))), "$")
+    return let(pair, lambda values: F.when(F.to_json(F.get(values, 1)) == end_mark, values[0]))
 
 
 def catalog_page(body: Column | str) -> Column:

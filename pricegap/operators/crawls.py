@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.functions.payloads import catalog_page
+from pricegap.functions.payloads import accepting_repeated_keys, catalog_page
 from pricegap.operators.ordering import running_total_by
 from pricegap.operators.skew import skew_join
 from pricegap.session import checkpoint
@@ -19,7 +19,7 @@ def flatten_pages(pages: DataFrame, page_size: int = PAGE_SIZE, max_pages: int |
     while later pages that are missing or unreadable are passed over.
     """
     page_num = F.col("page_num")
-    wanted = pages.where(page_num.between(1, max_pages) if max_pages else page_num >= 1)
+    wanted = accepting_repeated_keys(pages).where(page_num.between(1, max_pages) if max_pages else page_num >= 1)
     parsed = wanted.select("crawl_id", "brand", "page_num", F.inline(F.array(catalog_page("body"))))
     # Totals, offsets and items all come from the parsed pages, so each body is parsed only once.
     parsed = checkpoint(parsed.where(F.col("total").isNotNull()).dropDuplicates(["crawl_id", "page_num"]))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions import cards
-from pricegap.functions.payloads import stock_per_size
+from pricegap.functions.payloads import accepting_repeated_keys, stock_per_size
 from pricegap.functions.sizes import any_available, entry_count, sizes_where
 from pricegap.functions.text import fold, or_empty, style_key
 from pricegap.functions.times import on_day, start_of
@@ -83,7 +83,7 @@ def _with_listing(matched: DataFrame) -> DataFrame:
 def visit_stock(payloads: DataFrame) -> DataFrame:
     """Every visit with ``sizes``, its list of stock per size; null where the responses are unusable."""
     sizes = F.explode(F.array(stock_per_size("options_json", "inventory_json")))
-    return payloads.select("visit_id", "goods_no", "fetched_at", sizes.alias("sizes"))
+    return accepting_repeated_keys(payloads).select("visit_id", "goods_no", "fetched_at", sizes.alias("sizes"))
 
 
 def size_stock(payloads: DataFrame) -> DataFrame:

@@ -2,15 +2,18 @@
 
 import json
 import random
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
+import pytest
 
 from pricegap.functions.cards import CARD_ATTRIBUTES, CARD_CLASS
 from pricegap.operators import crawls, lookups
 from pricegap.sources.tables import CATALOG_PAGES, OPTION_PAYLOADS, SEARCH_PAGES
 from tests.samples import card, options, page, response, visit
-from tests.support import assert_same_rows, at, data_dir, frame, values
+from tests.support import assert_same_rows, at, data_dir, frame, land, values
 
 STYLE, TIME = "AB1234-100", "2026-05-24 07:10"
 
@@ -92,6 +95,57 @@ def test_unusual_markup_matches_html_parser():
     assert_cards_match_html_parser([page(number, STYLE, TIME, *(link() for _ in range(6))) for number in range(400)])
 
 
+def test_every_named_character_is_decoded():
+    titles = [f"A&{name} B" for name in html5]
+    links = [f'<a class="{CARD_CLASS}"><img alt="{title}"></a>' for title in titles]
+    cards = lookups.search_cards(frame(SEARCH_PAGES, [page(1, STYLE, TIME, *links)]))
+    assert values(cards, "position", "alt") == list(enumerate(map(unescape, titles), 1))
+
+
+@pytest.fixture
+def plain_session(spark):
+    """A session with Spark's own settings for JSON."""
+    session = spark.newSession()
+    assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    return session
+
+
+def garbled(body: str) -> list[str]:
+    """The body with repeated keys, and with all sorts of text around it."""
+    repeated = [body.replace('"data":', '"data": 5, "data":'), body.replace('"260"', '"260", "name": "999"')]
+    endings = ["", " \n", ",1]junk", ",0]", "]", "}", ",", " 1", "{}", "//", '"']
+    return [*repeated, *(body + ending for ending in endings), f"0,{body}", f"[{body}", body.replace('"', "'"), ""]
+
+
+def loaded(body: str) -> dict | None:
+    try:
+        return json.loads(body)
+    except ValueError:
+        return None
+
+
+def test_option_bodies_are_valid_exactly_if_python_reads_them(plain_session, source):
+    bodies = garbled(options("260"))
+    stock = response([{"productVariantId": 1, "outOfStock": False}]).replace('"out', '"outOfStock": true, "out')
+    land(source, OPTION_PAYLOADS, [(number, "9001", at(TIME), [body], [stock]) for number, body in enumerate(bodies)])
+    expected = [
+        (number, document["data"]["optionItems"][0]["optionValues"][0]["name"], True)
+        for number, document in enumerate(map(loaded, bodies))
+        if document
+    ]
+    sizes = lookups.size_stock(OPTION_PAYLOADS.read(plain_session, str(source)))
+    assert len(expected) == 4 and values(sizes, "visit_id", "size", "available") == expected
+
+
+def test_catalog_pages_are_valid_exactly_if_python_reads_them(plain_session, source):
+    bodies = garbled(json.dumps({"data": {"total": 1, "merchantSpuDtoList": [{"name": "260"}]}}))
+    land(source, CATALOG_PAGES, [(number, "Acme", 1, at(TIME), body) for number, body in enumerate(bodies)])
+    items = values(crawls.flatten_pages(CATALOG_PAGES.read(plain_session, str(source))), "crawl_id", "item")
+    documents = enumerate(map(loaded, bodies))
+    expected = [(number, *document["data"]["merchantSpuDtoList"]) for number, document in documents if document]
+    assert [(number, json.loads(item)) for number, item in items] == expected
+
+
 def test_a_very_long_page_is_read_whole():
     long_card = card("x" * 200_000).replace("<img", "<b>bold</b>" * 50_000 + "<img")
     cards = lookups.search_cards(frame(SEARCH_PAGES, [page(1, STYLE, TIME, long_card, *[card("short")] * 5000)]))
