@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricegap.functions.text import fold, or_empty
 from pricegap.functions.times import day_of
 from pricegap.operators.ordering import with_position, with_rank
-from pricegap.operators.skew import skew_join
+from pricegap.operators.skew import grid_join
 from pricegap.sources.tables import FEED
 
 MARKET_SEARCH_URL = "https://market.example/search?keyword="
@@ -51,7 +51,7 @@ def build_feed(
     picks = pick_log.select(*_PICK_COLUMNS, day_of("snapshot_at").alias("snap_date")).distinct()
     names = offer_log.select("goods_no", F.col("product_name").alias("offer_name")).distinct()
     return (
-        skew_join(picks, names, "goods_no", "left")
+        grid_join(picks, names, "goods_no", "left")
         .fillna("")
         .fillna(0)
         .fillna(False)

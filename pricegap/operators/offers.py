@@ -64,10 +64,10 @@ def merge_offers(offers: DataFrame) -> DataFrame:
     )
 
 
-def stale_offers(offer_log: DataFrame, fresh_days: int = FRESH_DAYS) -> DataFrame:
-    """The current offers that are old, or whose style later lookups no longer found."""
+def stale_offers(current: DataFrame, offer_log: DataFrame, fresh_days: int = FRESH_DAYS) -> DataFrame:
+    """The log's ``current`` offers that are old, or whose style later lookups no longer found."""
     moment = F.struct("updated_at", "seq")
-    offers = current_offers(offer_log).select("style_key", "goods_no", "price", moment.alias("last_found"))
+    offers = current.select("style_key", "goods_no", "price", moment.alias("last_found"))
     markers = offer_log.where(~F.col("found")).select(style_key(), moment.alias("missed"))
     misses = skew_join(markers, offers, "style_key", where=F.col("missed") > F.col("last_found"))
     found_at = F.col("last_found.updated_at")
@@ -85,9 +85,9 @@ def stale_offers(offer_log: DataFrame, fresh_days: int = FRESH_DAYS) -> DataFram
     )
 
 
-def shared_listings(offer_log: DataFrame) -> DataFrame:
+def shared_listings(current: DataFrame) -> DataFrame:
     """The ``goods_no`` of each listing that is the current offer of more than one style."""
-    return current_offers(offer_log).groupBy("goods_no").count().where(has_text("goods_no") & (F.col("count") > 1))
+    return current.groupBy("goods_no").count().where(has_text("goods_no") & (F.col("count") > 1))
 
 
 def price_changes(offer_log: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Joining the catalog to retail offers and choosing what is worth buying.
 
-``offers`` is any frame of log rows with a ``style_key``: usually ``current_offers``, or ``keyed_offers`` to
-pair the catalog with every offer ever logged.
+``offers`` is a frame of log rows with a ``style_key`` and few rows per style, usually ``current_offers``.
 """
 
 from collections.abc import Sequence
@@ -10,13 +9,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.functions.money import PAYOUT_RATIO, is_profitable, margins, proceeds
+from pricegap.functions.money import PAYOUT_RATIO, cn_margin, is_profitable, margins, proceeds
 from pricegap.functions.records import or_zero, record
 from pricegap.functions.sizes import size_status
 from pricegap.functions.text import brand_key, has_text, style_key
 from pricegap.operators.offers import keyed_offers, shared_listings, stale_offers
 from pricegap.operators.ordering import running_total
-from pricegap.operators.skew import first_per, skew_join, top_per
+from pricegap.operators.skew import first_per, grid_join, skew_join, top_per
 from pricegap.sources.tables import FIGURES
 
 FEE_LEVELS = (70, 75, 80, 85, 90, 95, 100)
@@ -27,7 +26,16 @@ def offered_variants(products: DataFrame, variants: DataFrame, offers: DataFrame
 
     Products meet offers first, so the far larger variant table is shuffled at most once.
     """
-    retail = offers.select(
+    listed = products.select("spu_id", "style_id", "brand", "item_name", style_key())
+    return skew_join(_sized(variants), skew_join(listed, _retail(offers), "style_key"), "spu_id")
+
+
+def _sized(variants: DataFrame) -> DataFrame:
+    return variants.where(has_text("size_kr")).select("sku_id", "spu_id", "size_kr", *FIGURES)
+
+
+def _retail(offers: DataFrame) -> DataFrame:
+    return offers.select(
         "style_key",
         F.col("seq").alias("offer_seq"),
         F.col("price").alias("offer_price"),
@@ -37,9 +45,6 @@ def offered_variants(products: DataFrame, variants: DataFrame, offers: DataFrame
         "in_stock",
         "updated_at",
     )
-    listed = skew_join(products.select("spu_id", "style_id", "brand", "item_name", style_key()), retail, "style_key")
-    sized = variants.where(has_text("size_kr")).select("sku_id", "spu_id", "size_kr", *FIGURES)
-    return skew_join(sized, listed, "spu_id")
 
 
 def market_intersection(products: DataFrame, variants: DataFrame, offers: DataFrame) -> DataFrame:
@@ -54,6 +59,19 @@ def find_picks(
     return offered_variants(products, variants, offers).where(is_profitable(ratio)).withColumns(margins())
 
 
+def picks_over_log(
+    products: DataFrame, variants: DataFrame, offer_log: DataFrame, ratio: Decimal = PAYOUT_RATIO
+) -> DataFrame:
+    """Each pair of a variant and any logged offer of its style that passes the pick rule, with its ``cn_margin``.
+
+    One style can have very many of both, so its pairs are spread over all tasks.
+    """
+    styled = skew_join(_sized(variants), products.select("spu_id", "style_id", style_key()), "spu_id")
+    wanted = styled.select("style_key", "sku_id", "spu_id", "style_id", "size_kr", "cn_lowest")
+    logged = _retail(keyed_offers(offer_log)).drop("offer_name", "sizes").where("in_stock")
+    return grid_join(wanted, logged, "style_key").where(is_profitable(ratio)).withColumn("cn_margin", cn_margin())
+
+
 def count_at_fee_levels(
     products: DataFrame, variants: DataFrame, offers: DataFrame, levels: Sequence[int] = FEE_LEVELS
 ) -> DataFrame:
@@ -93,10 +111,10 @@ def with_pick_counts(offers: DataFrame, picks: DataFrame) -> DataFrame:
     return offers.join(counts, "style_key", "left").fillna(0, "picks_affected")
 
 
-def with_warnings(picks: DataFrame, offer_log: DataFrame) -> DataFrame:
+def with_warnings(picks: DataFrame, offers: DataFrame, offer_log: DataFrame) -> DataFrame:
     """Add ``warnings``: the reasons, if any, for which a pick may not pay although it passes the rule."""
-    stale = stale_offers(offer_log).select("style_key", F.lit(True).alias("is_stale"))
-    shared = shared_listings(offer_log).select("goods_no", F.lit(True).alias("is_shared"))
+    stale = stale_offers(offers, offer_log).select("style_key", F.lit(True).alias("is_stale"))
+    shared = shared_listings(offers).select("goods_no", F.lit(True).alias("is_shared"))
     average = F.col("avg_30_day")
     doubts = {
         "size_not_in_stock": F.col("size_status") != "available",

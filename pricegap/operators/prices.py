@@ -17,6 +17,7 @@ from pricegap.operators.offers import keyed_offers
 from pricegap.operators.ordering import exact_median
 from pricegap.operators.skew import first_per, skew_join
 from pricegap.operators.worklist import TRADED_CATEGORY
+from pricegap.session import checkpoint
 
 
 def priced(rows: DataFrame) -> DataFrame:
@@ -97,8 +98,8 @@ def size_premium(products: DataFrame, variants: DataFrame) -> DataFrame:
     shoes = products.where(in_categories([TRADED_CATEGORY])).select("spu_id", brand_key())
     sized = priced(variants).where(has_text("size_kr")).select("spu_id", "size_kr", "cn_lowest")
     typical = exact_median(sized, "spu_id", "cn_lowest", "typical").join(shoes, "spu_id")
-    ratios = skew_join(sized, typical, "spu_id").withColumn("ratio", F.col("cn_lowest") / F.col("typical"))
-    group = ["brand_key", "size_kr"]
+    group, ratio = ["brand_key", "size_kr"], (F.col("cn_lowest") / F.col("typical")).alias("ratio")
+    ratios = checkpoint(skew_join(sized, typical, "spu_id").select(*group, "spu_id", ratio))
     counts = ratios.groupBy(*group).agg(
         F.count("*").alias("variant_count"), F.count_distinct("spu_id").alias("product_count")
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricegap.session import task_count
+
 Keys = str | Sequence[str]
 
 _ID_LANES = 1 << 16
@@ -70,11 +72,34 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Keys, spread_by: str, ti
     count = F.coalesce("_tiles", F.lit(1))
     dealt = skew_join(right, tiles, names, "left").withColumn("_tile", F.pmod(F.xxhash64(spread_by), count))
     visiting = skew_join(left, tiles, names, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), count - 1)))
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visiting = visiting.drop("_tiles").repartition(tasks, *names, "_tile")
+    visiting = visiting.drop("_tiles").repartition(task_count(left), *names, "_tile")
     return visiting.join(dealt.drop("_tiles"), [*names, "_tile"]).drop("_tile")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Keys, how: str = "inner", tile_rows: int = 128) -> DataFrame:
+    """An inner or left :func:`tiled_join` for when either side, or both, may be the large one.
+
+    Both sides of a key are dealt into tiles, and each pair of a left and a right tile is a cell that goes to some
+    task. A side gets no more tiles than it takes to keep all tasks busy, which bounds the copies of the other.
+    """
+    names, tasks = key_list(keys), task_count(left)
+    sides = left.select(*names, F.lit("left").alias("_side")).union(right.select(*names, F.lit("right")))
+    counts = {side: F.ceil(F.count_if(F.col("_side") == side) / tile_rows) for side in ("left", "right")}
+    grids = sides.groupBy(*names).agg(*(F.least(counts[side], F.lit(4 * tasks)).alias(f"_{side}s") for side in counts))
+    grids = grids.where("_lefts > 1 OR _rights > 1")
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # A row without a key matches nothing, so any tile will do for it.
+        unsplit = F.when(F.exists(F.array(*map(F.isnull, names)), lambda missing: missing), tasks).otherwise(1)
+        tile = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}s", unsplit))
+        visited = F.explode(F.sequence(F.lit(0), F.greatest(f"{other}s", F.lit(1)) - 1))
+        cells = skew_join(rows, grids, names, "left").select(*rows.columns, tile.alias(own), visited.alias(other))
+        return cells.repartition(tasks, *names, "_left", "_right")
+
+    cell = [*names, "_left", "_right"]
+    return in_cells(left, "_left", "_right").join(in_cells(right, "_right", "_left"), cell, how).drop("_left", "_right")
+
+
 def with_new_ids(rows: DataFrame, name: str, unique_by: Keys, stored: DataFrame) -> DataFrame:
     """Add ids that are distinct and greater than every ``name`` in ``stored``.
 

@@ -6,12 +6,14 @@ periods, and only one or two rows per period ever meet those of other periods.
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricegap.functions.times import day_of, time_slot
-from pricegap.operators.skew import Keys, first_per, key_list, skew_join
+from pricegap.operators.skew import Keys, first_per, key_list
 
 
 def latest_day(rows: DataFrame, time: str) -> Column:
@@ -106,22 +108,26 @@ def join_next_within(
 ) -> DataFrame:
     """Add to each row the columns of its key's first event from its ``time`` to ``span`` later, or nulls.
 
-    Both sides have the ``time`` column; among events of the same time the lowest ``tiebreak`` wins. Each
-    event answers for the stretch since the event before it, so a row matches at most one, and it is compared
-    only with the events of its own time slot.
+    Both sides have the ``time`` column; among events of the same time the lowest ``tiebreak`` wins. Rows and events
+    are sorted together per key and time slot, newest first, and each row takes the event that it has passed last.
     """
     names = key_list(keys)
-    row_time, event_time, before = F.col(time), F.col("_event_time"), F.col("_event_before")
-    stretches = (
-        first_per(events, [*names, time], tiebreak)
-        .withColumnRenamed(time, "_event_time")
-        .withColumn("_slot", slots_reaching_back(event_time, span))
-        .withColumn("_event_before", F.lag(event_time).over(Window.partitionBy(*names, "_slot").orderBy(event_time)))
+    has_key = reduce(and_, map(F.isnotnull, [*names, time]))
+    added = [name for name in events.columns if name not in (*names, time)]
+    firsts = first_per(events.where(has_key), [*names, time], tiebreak).select(
+        *names, time, F.struct(time, *added).alias("_event"), slots_reaching_back(F.col(time), span).alias("_slot")
+    )
+    # Rows without a key match nothing, so they may go anywhere.
+    slot = F.when(has_key, time_slot(F.col(time), span)).otherwise(F.xxhash64(*rows.columns))
+    newest_first = Window.partitionBy(*names, "_slot").orderBy(F.desc(time), "_is_row")
+    event = F.when(F.col("_event")[time] <= F.col(time) + F.lit(span), F.col("_event"))
+    return (
+        rows.withColumns({"_slot": slot, "_is_row": F.lit(True)})
+        .unionByName(firsts, allowMissingColumns=True)
+        .withColumn("_event", _last_known("_event", newest_first))
+        .where("_is_row")
+        .select(*rows.columns, *(event[name].alias(name) for name in added))
     )
-    is_next = event_time.between(row_time, row_time + F.lit(span)) & (before.isNull() | (before < row_time))
-    slotted = rows.withColumn("_slot", time_slot(row_time, span))
-    joined = skew_join(slotted, stretches, [*names, "_slot"], "left", where=is_next)
-    return joined.drop("_slot", "_event_time", "_event_before")
 
 
 def _last_known(value: str, window: WindowSpec) -> Column:

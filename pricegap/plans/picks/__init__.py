@@ -9,6 +9,7 @@ from pricegap.functions.money import margins, pick_reason
 from pricegap.jobs import picks as jobs
 from pricegap.operators import feed, offers, pick_log, picks, sketches
 from pricegap.operators.timeline import latest_day
+from pricegap.session import checkpoint
 from pricegap.sources.tables import FEED, OFFER_LOG, PICK_LOG, PRODUCTS, VARIANTS
 from pricegap.sources.warehouse import Source, Warehouse, read
 
@@ -34,7 +35,7 @@ def pick_dry_run(spark: SparkSession, source: Source) -> DataFrame:
 
 def picks_over_offer_log(spark: SparkSession, source: Source) -> DataFrame:
     """Every logged offer, however old, that would be a pick at today's resale prices."""
-    found = picks.find_picks(*_catalog(spark, source), offers.keyed_offers(read(spark, source, OFFER_LOG)))
+    found = picks.picks_over_log(*_catalog(spark, source), read(spark, source, OFFER_LOG))
     prices = ("offer_price", "cn_lowest", "cn_margin")
     return found.select("sku_id", "offer_seq", "spu_id", "style_id", "size_kr", "goods_no", *prices, "updated_at")
 
@@ -47,7 +48,9 @@ def picks_size_in_stock(spark: SparkSession, source: Source) -> DataFrame:
 
 def pick_warnings(spark: SparkSession, source: Source) -> DataFrame:
     """The current picks, each with what a buyer should check first."""
-    checked = picks.with_warnings(_current(spark, source), read(spark, source, OFFER_LOG))
+    offer_log = read(spark, source, OFFER_LOG)
+    current = checkpoint(offers.current_offers(offer_log))
+    checked = picks.with_warnings(picks.find_picks(*_catalog(spark, source), current), current, offer_log)
     warnings = F.array_join("warnings", ",").alias("warnings")
     return checked.select("sku_id", "spu_id", "size_kr", "goods_no", "cn_margin", warnings)
 
@@ -66,7 +69,9 @@ def purchase_plan(spark: SparkSession, source: Source) -> DataFrame:
 
 def stale_offers(spark: SparkSession, source: Source) -> DataFrame:
     """The offers that should be looked up again before anyone buys on them."""
-    return picks.with_pick_counts(offers.stale_offers(read(spark, source, OFFER_LOG)), _current(spark, source))
+    offer_log = read(spark, source, OFFER_LOG)
+    stale = offers.stale_offers(offers.current_offers(offer_log), offer_log)
+    return picks.with_pick_counts(stale, _current(spark, source))
 
 
 def brand_coverage_funnel(spark: SparkSession, source: Source) -> DataFrame:

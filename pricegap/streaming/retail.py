@@ -18,6 +18,9 @@ from pricegap.streaming.upserts import KeyedTable
 
 LIVE_OFFERS = KeyedTable(tables.LIVE_OFFERS, ("style_key",))
 
+# The join keeps each row this many times, and spreads a busy listing over the square of it.
+_GRID_SIDE = 4
+
 
 def stream_offers(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep one current offer and a lookup count per style from log rows in any order, and return them."""
@@ -34,7 +37,8 @@ def stocked_listings(pages: DataFrame, payloads: DataFrame, lateness: timedelta
     """Each matched search with every visit to its listing that followed in time.
 
     Both sides are parsed first, so the join's state holds a few fields and no documents. The time slot is
-    part of the key, which spreads a busy listing and spares each row a scan of the listing's whole past.
+    part of the key, which spares each row a scan of the listing's whole past. Streams cannot split a hot key by
+    themselves, so each slot is a grid too: a search takes one row of it, a visit one column, and they meet once.
     """
     searched_at, visited_at = F.col("fetched_at"), F.col("visited_at")
     matches = listing_matches(pages).select(
@@ -46,16 +50,23 @@ def stocked_listings(pages: DataFrame, payloads: DataFrame, lateness: timedelta
         F.col("fetched_at").alias("visited_at"),
         entry_count(sizes_where("sizes", True)).alias("available_count"),
     )
+    matches = _across_grid(matches, "lookup_id", "row", "column")
+    visits = _across_grid(visits, "visit_id", "column", "row")
     visits = visits.withColumn("slot", slots_reaching_back(visited_at, VISIT_DELAY))
     searched, visited = F.col("searched"), F.col("visited")
     return (
         with_event_time(matches, "fetched_at", "searched", lateness)
-        .join(with_event_time(visits, "visited_at", "visited", lateness), ["goods_no", "slot"])
+        .join(with_event_time(visits, "visited_at", "visited", lateness), ["goods_no", "slot", "row", "column"])
         .where((visited >= searched) & (visited <= searched + F.lit(VISIT_DELAY)))
         .select(*STOCKED_LISTINGS.columns)
     )
 
 
+def _across_grid(rows: DataFrame, by: str, chosen: str, crossed: str) -> DataFrame:
+    line = F.pmod(F.hash(by), F.lit(_GRID_SIDE)).alias(chosen)
+    return rows.select("*", line, F.explode(F.lit(list(range(_GRID_SIDE)))).alias(crossed))
+
+
 def stream_stocked_listings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """Append each pair as soon as both its halves have landed, in either order, and return all pairs."""
 

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import time as clock
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate
@@ -10,8 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricegap.functions.times import day_of
-from pricegap.operators import ordering, skew, timeline
-from tests.support import assert_same_rows, at, frame, physical_plan, settings, values
+from pricegap.operators import feed, ordering, skew, timeline
+from pricegap.plans.picks import picks_over_offer_log
+from pricegap.sources.tables import OFFER_LOG, OPTION_PAYLOADS, PICK_LOG, PRODUCTS, SEARCH_PAGES, VARIANTS
+from pricegap.streaming.retail import stream_stocked_listings
+from tests.samples import card, offer, page, visit
+from tests.support import assert_same_rows, at, frame, land, physical_plan, settings, values
 
 EVENTS = "key bigint, time timestamp_ntz, seq bigint, amount bigint"
 
@@ -77,6 +82,46 @@ def test_tiled_join_keeps_every_pair_and_spreads_the_hot_key(spark):
     assert max(Counter(pair[3] for pair in pairs).values()) < len(pairs) / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_grid_join_equals_a_plain_join(how):
+    left = frame("key bigint, a bigint", [(row[0], row[3]) for row in events(300, 2)] + [(None, 1), (77, 1)] * 9)
+    right = frame("key bigint, b bigint", [(row[0], row[2]) for row in events(100, 3)] + [(None, 1), (88, 1)] * 9)
+    assert values(skew.grid_join(left, right, "key", how, tile_rows=4)) == values(left.join(right, "key", how))
+
+
+def assert_spread(counts: list[int], total: int) -> None:
+    assert sum(counts) == total and max(counts) < total / 5
+
+
+def rows_per_task(rows) -> list[int]:
+    return values(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+@pytest.mark.parametrize("variants, offers", [(20_000, 500), (12, 50_000)])
+def test_the_logged_picks_of_a_hot_style_come_from_many_tasks(spark, source, variants, offers):
+    land(source, PRODUCTS, [{"spu_id": 1, "style_id": "A"}])
+    land(source, VARIANTS, [{"sku_id": n, "spu_id": 1, "size_kr": "265", "cn_lowest": 10**6} for n in range(variants)])
+    land(source, OFFER_LOG, [offer(seq, "a", "2026-05-24") for seq in range(offers)])
+    with settings(spark, SMALL_PARTITIONS):
+        assert_spread(rows_per_task(picks_over_offer_log(spark, str(source))), variants * offers)
+
+
+def test_the_feed_rows_of_a_much_renamed_listing_come_from_many_tasks(spark):
+    picks = frame(PICK_LOG, [{"spu_id": number, "goods_no": "9001"} for number in range(5000)])
+    names = frame(OFFER_LOG, [offer(seq, "A", "2026-05-24", product_name=f"Name {seq}") for seq in range(300)])
+    with settings(spark, SMALL_PARTITIONS):
+        assert_spread(rows_per_task(feed.build_feed(picks, names)), 5000 * 300)
+
+
+def test_the_streamed_pairs_of_a_busy_listing_come_from_many_tasks(spark, warehouse, source):
+    land(source, SEARCH_PAGES, [page(number, "A-1", "2026-05-24 07:00", card("A-1")) for number in range(400)])
+    land(source, OPTION_PAYLOADS, [visit(number, "9001", "2026-05-24 07:01", {}) for number in range(400)])
+    with settings(spark, SMALL_PARTITIONS):
+        pairs = stream_stocked_listings(warehouse)
+    assert pairs.distinct().count() == 400 * 400
+    assert_spread(values(pairs.groupBy(F.input_file_name()).count(), "count"), 400 * 400)
+
+
 def test_new_ids_are_distinct_higher_and_repeatable():
     rows, stored = frame(EVENTS, events(3000, 4)), frame("id bigint", [(41,), (None,)])
     ids = values(skew.with_new_ids(rows, "id", "seq", stored), "id", "seq")
@@ -146,3 +191,15 @@ def test_next_event_within_a_span():
         for key, time, seq, _ in rows
     ]
     assert values(joined, "id", "seq") == expected
+
+
+def test_a_burst_on_one_key_takes_linear_time(spark):
+    def burst(shift: int):
+        time = f"timestampadd(MILLISECOND, 6 * id + {shift}, TIMESTAMP_NTZ '2026-05-24 07:00:00') AS time"
+        return spark.range(100_000).selectExpr("0 AS key", time, f"id AS id{shift}")
+
+    started = clock.monotonic()
+    with settings(spark, SMALL_PARTITIONS):
+        joined = timeline.join_next_within(burst(0), burst(3), "key", "time", "id3", timedelta(minutes=10))
+        assert joined.where("id0 = id3").count() == 100_000
+    assert clock.monotonic() - started < 60
