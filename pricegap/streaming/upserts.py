@@ -31,9 +31,12 @@ class KeyedTable:
             merged = self._latest(warehouse.read(self._stored, missing_ok=True).unionByName(changed))
             warehouse.replace({self._stored: merged}, batch_name(batch_id))
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """One current row per key."""
-        return self._latest(warehouse.read(self._stored, missing_ok=True)).drop("batch_id")
+    def read(self, warehouse: Warehouse, among: DataFrame | None = None) -> DataFrame:
+        """One current row per key, or only per key that occurs ``among`` some other rows."""
+        rows = warehouse.read(self._stored, missing_ok=True)
+        if among is not None:
+            rows = rows.join(among.select(*self.keys).distinct(), list(self.keys), "semi")
+        return self._latest(rows).drop("batch_id")
 
     @property
     def _stored(self) -> Table:

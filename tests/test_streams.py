@@ -102,6 +102,13 @@ def test_changes_equal_a_walk_through_disordered_arrivals(warehouse, source):
     assert values(history, "seq", "prev_cn_lowest", "prev_in_stock") == expected
 
 
+def test_a_batch_writes_only_the_states_that_it_advances(warehouse, source):
+    land(source, OBSERVATIONS, [observation(spu_id, "2026-05-24", spu_id=spu_id) for spu_id in range(50)])
+    land(source, OBSERVATIONS, [observation(50, "2026-05-25", spu_id=7), observation(51, "2026-05-23", spu_id=8)])
+    observations.stream_changes(warehouse, Pace(files_per_batch=1))
+    assert values(warehouse.read(tables.MONITOR_STATE), "spu_id") == sorted([*range(50), 7])
+
+
 def test_stream_tables_go_with_their_progress(spark, warehouse, source):
     land(source, EXPORT_ROWS, export())
     counts = values(exports.stream_exports(warehouse))
