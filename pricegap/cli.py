@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.money import PAYOUT_RATIO
-from pricegap.jobs import catalog, daily, digests, imports, monitor, offers, picks
+from pricegap.jobs import catalog, daily, imports, monitor, offers, picks
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, Search, in_display_order, search_feed
 from pricegap.operators.files import RECENCIES
 from pricegap.operators.sketches import trailing_reach
 from pricegap.plans import named_queries
 from pricegap.session import build_session
 from pricegap.sources.database import Database
-from pricegap.sources.tables import FEED, OFFER_LOG, Table
+from pricegap.sources.tables import ALERTS, FEED, OFFER_LOG, PRICE_HISTORY, Table
 from pricegap.sources.warehouse import Warehouse
 from pricegap.streaming import exports, observations, retail
 from pricegap.streaming.runner import Pace
@@ -143,9 +143,11 @@ def _monitor_commands(command: Callable) -> None:
     option = command("monitor", "watch for changes in price and stock", _monitor)
     option("--minutes", type=float, default=monitor.INTERVAL.total_seconds() / 60, help="pause between cycles")
     option("--cycles", type=int, help="stop after this many")
+    option("--quiet-start", action="store_true", help="let the first cycle only save states for keys without history")
+    option("--log-alerts", action="store_true", help="write each alert to the log as well as to the table of alerts")
     command("seed", "save first states from the observations", _seed)
     command("replay", "rebuild a price history from the observations", _replay)
-    command("digest", "refresh the digests of the logs", lambda warehouse, _: digests.refresh_digests(warehouse))
+    command("compact", "merge the many small batches of the offer log, price history and alerts", _compact)
 
     option = command("stream", "run a streaming job", _stream)
     option("name", choices=STREAMS)
@@ -231,7 +233,7 @@ def _merge_offers(warehouse: Warehouse, options: Options) -> None:
 def _pick(warehouse: Warehouse, options: Options) -> picks.PickReport:
     report = picks.run_picks(warehouse, options.at or datetime.now(), options.run_id, options.dry_run, options.ratio)
     if report.summary is not None:
-        report.summary.orderBy(F.desc("pick_count")).show(50, truncate=False)
+        report.summary.orderBy(F.desc("pick_count")).show(report.summary.count(), truncate=False)
     return report
 
 
@@ -249,7 +251,8 @@ def _search(warehouse: Warehouse, options: Options) -> None:
 
 
 def _monitor(warehouse: Warehouse, options: Options) -> None:
-    for report in monitor.watch(warehouse, timedelta(minutes=options.minutes), options.cycles):
+    interval, notify = timedelta(minutes=options.minutes), monitor.log_alerts if options.log_alerts else None
+    for report in monitor.watch(warehouse, interval, options.cycles, notify, quiet_start=options.quiet_start):
         print(report or "the cycle failed", flush=True)
 
 
@@ -261,6 +264,11 @@ def _replay(warehouse: Warehouse, _: Options) -> str:
     return f"{monitor.replay_history(warehouse).count()} seeds and changes"
 
 
+def _compact(warehouse: Warehouse, _: Options) -> None:
+    for log in (OFFER_LOG, PRICE_HISTORY, ALERTS):
+        warehouse.compact(log)
+
+
 def _stream(warehouse: Warehouse, options: Options) -> None:
     interval = None if options.seconds is None else timedelta(seconds=options.seconds)
     lateness = None if options.late_days is None else timedelta(days=options.late_days)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricegap.functions.times import start_of
-from pricegap.operators import catalog, exports
+from pricegap.operators import catalog, exports, profiling
 from pricegap.operators.integrity import key_problems
 from pricegap.session import measure, side_by_side
 from pricegap.sources.tables import (
@@ -40,6 +40,24 @@ class Export:
     load_date: date
 
 
+@dataclass(frozen=True)
+class SizeReport:
+    kr_set: int
+    apparel_set: int
+    apparel_cleared: int
+
+
+@dataclass(frozen=True)
+class LoadSteps:
+    """What a load did on its way: the lines that each cleaning rule ``removed``, and the rows that it archived."""
+
+    lines_read: int
+    removed: dict[str, int]
+    products_archived: int
+    variants_archived: int
+    sizes: SizeReport | None
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """``refusal`` says why nothing changed. The counts describe the catalog afterwards, loaded or not."""
@@ -49,19 +67,13 @@ class LoadReport:
     product_count: int
     variant_count: int
     snapshot_dates: int
+    steps: LoadSteps | None = field(default=None, compare=False)
 
     @property
     def failed(self) -> bool:
         return self.refusal is not None
 
 
-@dataclass(frozen=True)
-class SizeReport:
-    kr_set: int
-    apparel_set: int
-    apparel_cleared: int
-
-
 @dataclass(frozen=True)
 class BackfillReport:
     loaded: list[str]
@@ -88,10 +100,10 @@ def newest_export(warehouse: Warehouse) -> Export | None:
 def load_catalog(warehouse: Warehouse) -> LoadReport:
     """Load the newest export if it is valid, and report the catalog's totals either way."""
     export = newest_export(warehouse)
-    refusal = None if export else "there is no dated export"
+    steps, refusal = None, None if export else "there is no dated export"
     if export:
         try:
-            replace_catalog(warehouse, export)
+            steps = replace_catalog(warehouse, export)
         except LoadRefused as refused:
             refusal = str(refused)
     snapshots = warehouse.read(VARIANT_SNAPSHOTS, missing_ok=True)
@@ -100,12 +112,12 @@ def load_catalog(warehouse: Warehouse) -> LoadReport:
         variant_count=warehouse.read(VARIANTS, missing_ok=True).groupBy().count(),
         snapshot_dates=snapshots.agg(F.count_distinct("load_date")),
     )
-    report = LoadReport(export and export.file_name, refusal, **totals)
+    report = LoadReport(export and export.file_name, refusal, **totals, steps=steps)
     log.log(logging.ERROR if refusal else logging.INFO, "%s", report)
     return report
 
 
-def replace_catalog(warehouse: Warehouse, export: Export, with_sizes: bool = False) -> None:
+def replace_catalog(warehouse: Warehouse, export: Export, with_sizes: bool = False) -> LoadSteps:
     """Check an export, archive the stored catalog under its date, and publish it as the new catalog.
 
     Archiving adds only what is missing and publishing is the last step, so after a stop the old catalog is
@@ -113,15 +125,20 @@ def replace_catalog(warehouse: Warehouse, export: Export, with_sizes: bool = Fal
     their sizes extracted, which saves writing them twice.
     """
     raw = warehouse.read(EXPORT_ROWS).where(F.col("file_name") == export.file_name)
-    verdict = key_problems(raw).first()
+    # The funnel has a row per rule.
+    verdict, funnel = side_by_side(warehouse.spark, [key_problems(raw).first, profiling.cleaning_funnel(raw).collect])
     if not verdict.loadable:
         raise LoadRefused(_describe(verdict))
-    archive_catalog(warehouse, export.load_date)
+    archived = archive_catalog(warehouse, export.load_date)
     products, variants = _split(exports.clean(raw))
     if with_sizes:
         variants = catalog.enrich_sizes(variants, products)
     created = {"created_at": start_of(export.load_date)}
-    warehouse.replace({PRODUCTS: products.withColumns(created), VARIANTS: variants.withColumns(created)})
+    contents = {PRODUCTS: products.withColumns(created), VARIANTS: variants.withColumns(created)}
+    counts = [*(rows.count for rows in archived), lambda: _count_sizes(variants) if with_sizes else None]
+    _, *counted = side_by_side(warehouse.spark, [partial(warehouse.replace, contents), *counts])
+    funnel.sort(key=lambda rule: rule.step)
+    return LoadSteps(funnel[0].rows_before, {rule.rule: rule.rows_removed for rule in funnel}, *counted)
 
 
 def archive_catalog(warehouse: Warehouse, load_date: date) -> list[DataFrame]:
@@ -143,10 +160,8 @@ def archive_variants(warehouse: Warehouse, load_date: date) -> DataFrame:
 def enrich_sizes(warehouse: Warehouse) -> SizeReport:
     """Extract sizes from the stored variants' specs and publish the variants again."""
     enriched = catalog.enrich_sizes(warehouse.read(VARIANTS), warehouse.read(PRODUCTS))
-    # Counting reads three columns again, which is cheaper than holding all of them for a second use.
-    counts = enriched.agg(*(F.count_if(flag.name) for flag in fields(SizeReport)))
-    counted, _ = side_by_side(warehouse.spark, [counts.first, partial(warehouse.replace, {VARIANTS: enriched})])
-    report = SizeReport(*counted)
+    publish = partial(warehouse.replace, {VARIANTS: enriched})
+    report, _ = side_by_side(warehouse.spark, [partial(_count_sizes, enriched), publish])
     log.info("%s", report)
     return report
 
@@ -221,6 +236,11 @@ def store_variant_layouts(warehouse: Warehouse, parts: Mapping[str, DataFrame])
     return warehouse.read(VARIANT_HISTORY)
 
 
+def _count_sizes(enriched: DataFrame) -> SizeReport:
+    """Counting reads a few columns again, which is cheaper than holding all of them for a second use."""
+    return SizeReport(*enriched.agg(*(F.count_if(flag.name) for flag in fields(SizeReport))).first())
+
+
 def _archive(warehouse: Warehouse, table: Table, history: Table, key: str, load_date: date) -> DataFrame:
     current, archived = warehouse.read(table, missing_ok=True), warehouse.read(history, missing_ok=True)
     return warehouse.append(history, catalog.new_snapshots(current, archived, key, load_date))

@@ -53,7 +53,10 @@ DEFAULTS = Settings()
 
 @dataclass(frozen=True)
 class IngestReport:
-    """``action`` is what was done with the export; it is None if there was none. Failures have no counts."""
+    """``action`` is what was done with the export; it is None if there was none. Failures have no counts.
+
+    ``steps`` tells what the load did, or only what size extraction did if no load was needed.
+    """
 
     file_name: str | None = None
     run_day: date | None = None
@@ -66,6 +69,8 @@ class IngestReport:
     found_count: int | None = None
     in_stock_count: int | None = None
     marker_count: int | None = None
+    unsized: int | None = None
+    steps: catalog.LoadSteps | catalog.SizeReport | None = None
 
     @property
     def failed(self) -> bool:
@@ -102,12 +107,12 @@ def run_ingest(warehouse: Warehouse, settings: Settings = DEFAULTS) -> IngestRep
     action = reconcile(raw, *stored, LOAD_RULES).select("action").first().action
     if action in ("load", "reload"):
         try:
-            catalog.replace_catalog(warehouse, export, with_sizes=True)
+            steps = catalog.replace_catalog(warehouse, export, with_sizes=True)
         except catalog.LoadRefused as refusal:
             log.error("refused: %s", refusal)
             return IngestReport(export.file_name, export.load_date, REFUSED)
     else:
-        catalog.enrich_sizes(warehouse)
+        steps = catalog.enrich_sizes(warehouse)
 
     lookups = offers.run_lookups(warehouse, export.load_date, price_floor=settings.price_floor)
     totals = measure(
@@ -126,6 +131,8 @@ def run_ingest(warehouse: Warehouse, settings: Settings = DEFAULTS) -> IngestRep
         found_count=lookups.found_count,
         in_stock_count=lookups.in_stock_count,
         marker_count=lookups.marker_count,
+        unsized=totals["variants"].unsized,
+        steps=steps,
     )
     log.info("%s", report)
     return report

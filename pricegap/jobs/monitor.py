@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from pricegap.functions.changes import CHANGE, is_news
 from pricegap.functions.times import wall_clock
-from pricegap.jobs.digests import HISTORY_DIGEST, OFFER_DIGEST, refresh_digests
 from pricegap.operators import monitor
 from pricegap.operators.offers import current_offers
 from pricegap.operators.picks import market_intersection
 from pricegap.operators.skew import with_new_ids
 from pricegap.session import cached
-from pricegap.sources.tables import OBSERVATIONS, PRICE_HISTORY, PRODUCTS, REPLAYED_HISTORY, VARIANTS
+from pricegap.sources.tables import ALERTS, OBSERVATIONS, OFFER_LOG, PRICE_HISTORY, PRODUCTS, REPLAYED_HISTORY, VARIANTS
 from pricegap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 INTERVAL = timedelta(minutes=30)
-CYCLES_PER_DIGEST = 48
+
+Notifier = Callable[[DataFrame], object]
 
 
 @dataclass(frozen=True)
@@ -40,21 +40,41 @@ class CycleReport:
 
 def alerts(history: DataFrame) -> DataFrame:
     """One alert per saved change. An alert is stored in the row of its change, so neither exists alone."""
-    return history.where(F.col("kind") == CHANGE).select("seq", "spu_id", "size_kr", "snapshot_at", "message")
+    return history.where(F.col("kind") == CHANGE).select(*ALERTS.columns)
 
 
-def log_alerts(raised: DataFrame, shown: int = 1000) -> None:
-    """Write a cycle's first alerts to the log. The price history has all of them."""
-    for alert in raised.orderBy(*monitor.KEY).take(shown):
+def log_alerts(raised: DataFrame) -> None:
+    """A notifier that writes every alert to this process's log, fetching one partition at a time."""
+    for alert in raised.orderBy("snapshot_at", *monitor.KEY).toLocalIterator():
         log.warning("%s", alert.message)
 
 
-def run_cycle(warehouse: Warehouse, now: datetime) -> CycleReport:
-    """Compare both markets as they stand with the saved states, and append the seeds and changes."""
-    history = HISTORY_DIGEST.read(warehouse, missing_ok=True)
-    offers = current_offers(OFFER_DIGEST.read(warehouse))
+def deliver_alerts(warehouse: Warehouse, notify: Notifier | None = None) -> int:
+    """Announce every saved change that has not been announced yet, and count them.
+
+    They go to ``notify`` first and to the table of alerts then. So if either fails, or the process stops, the next
+    call delivers them again.
+    """
+    raised, delivered = alerts(warehouse.read(PRICE_HISTORY, missing_ok=True)), warehouse.read(ALERTS, missing_ok=True)
+    with cached(raised.join(delivered, ["seq", "snapshot_at"], "anti")) as pending:
+        if number := pending.count():
+            if notify:
+                notify(pending)
+            warehouse.append(ALERTS, pending)
+            log.warning("%d new alerts are in %s", number, warehouse.location(ALERTS))
+    return number
+
+
+def run_cycle(warehouse: Warehouse, now: datetime, seeds_only: bool = False) -> CycleReport:
+    """Compare both markets as they stand with the saved states, and append the seeds and changes.
+
+    With ``seeds_only`` just the keys without history are looked at, and changes are left to the next cycle.
+    """
+    history = warehouse.read(PRICE_HISTORY, missing_ok=True)
+    offers = current_offers(warehouse.read(OFFER_LOG))
     watched = market_intersection(*warehouse.read_together(PRODUCTS, VARIANTS), offers)
-    with cached(monitor.compare_with_history(watched, history, wall_clock(now)).drop("sizes")) as compared:
+    compared = monitor.compare_with_history(watched, history, wall_clock(now)).drop("sizes")
+    with cached(compared.where(F.isnull("previous")) if seeds_only else compared) as compared:
         counts = monitor.cycle_summary(compared).first()
         if counts.seeded or counts.changed:
             appended = _save(warehouse, compared.where(is_news()), history)
@@ -69,22 +89,24 @@ def watch(
     warehouse: Warehouse,
     interval: timedelta = INTERVAL,
     cycles: int | None = None,
-    notify: Callable[[DataFrame], object] = log_alerts,
+    notify: Notifier | None = None,
     clock: Callable[[], datetime] = datetime.now,
+    quiet_start: bool = False,
 ) -> Iterator[CycleReport | None]:
-    """Run cycles ``interval`` apart, forever unless ``cycles`` is given, and pass their alerts to ``notify``.
+    """Run cycles ``interval`` apart, forever unless ``cycles`` is given, and deliver their alerts.
 
-    A cycle that fails is logged and yields None.
+    A cycle that fails is logged and yields None, and the next one makes up for its alerts. With ``quiet_start``
+    the first cycle only saves seeds.
     """
+    report = None
     for number in count() if cycles is None else range(cycles):
         if number:
             time.sleep(interval.total_seconds())
+        may_owe_alerts = report is None
         try:
-            report = run_cycle(warehouse, clock())
-            if report.changed:
-                notify(alerts(report.appended))
-            if number % CYCLES_PER_DIGEST == 0:
-                refresh_digests(warehouse)
+            report = run_cycle(warehouse, clock(), seeds_only=quiet_start and not number)
+            if report.changed or may_owe_alerts:
+                deliver_alerts(warehouse, notify)
         except Exception:
             log.exception("the monitor cycle failed; the next one starts from the saved history")
             report = None
@@ -93,7 +115,7 @@ def watch(
 
 def seed_history(warehouse: Warehouse) -> DataFrame:
     """Save the first observation of each product and size without history, and return what was added."""
-    history = HISTORY_DIGEST.read(warehouse, missing_ok=True)
+    history = warehouse.read(PRICE_HISTORY, missing_ok=True)
     return _save(warehouse, monitor.seeds(warehouse.read(OBSERVATIONS), history), history)
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricegap.functions.text import fold
 from pricegap.operators import lookups, offers
 from pricegap.operators.skew import with_new_ids
 from pricegap.operators.worklist import next_batch, worklist
@@ -35,8 +36,8 @@ def last_run_day(offer_log: DataFrame) -> date | None:
 
 def due_styles(warehouse: Warehouse, day: date, limit: int | None = None, price_floor: int = 0) -> DataFrame:
     """The worklist of ``day``, whose pages are to be fetched. ``limit`` takes its first rows only."""
-    offer_log = warehouse.read(OFFER_LOG, missing_ok=True)
-    styles = worklist(*warehouse.read_together(PRODUCTS, VARIANTS), offer_log, day, price_floor)
+    logged = warehouse.read_days(OFFER_LOG, day, day)
+    styles = worklist(*warehouse.read_together(PRODUCTS, VARIANTS), logged, day, price_floor)
     return next_batch(styles, limit).drop("position") if limit else styles
 
 
@@ -56,10 +57,12 @@ def run_lookups(
     # Before the very first fetch there are neither pages nor visits, and every style simply stays due.
     nothing_fetched = not warehouse.exists(SEARCH_PAGES)
     pages, payloads = (spread(warehouse.read(table, nothing_fetched)) for table in (SEARCH_PAGES, OPTION_PAYLOADS))
-    outcomes = lookups.lookup_outcomes(lookups.searched_on(pages, run_day))
-    visits = lookups.visited_after_searches_on(payloads, run_day)
+    pages, visits = lookups.searched_on(pages, run_day), lookups.visited_after_searches_on(payloads, run_day)
     with cached(due_styles(warehouse, run_day, limit, price_floor).select("style_key").distinct()) as due:
-        records = lookups.offer_records(lookups.first_answers(outcomes, due), visits)
+        if limit:
+            # At most ``limit`` styles are due, so they can go to the pages and spare the others their parsing.
+            pages = pages.join(F.broadcast(due), fold("style_id") == F.col("style_key"), "semi")
+        records = lookups.offer_records(lookups.first_answers(lookups.lookup_outcomes(pages), due), visits)
         appended = warehouse.append(OFFER_LOG, with_new_ids(records, "seq", "lookup_id", offer_log))
         results = F.array(F.count_if("found"), F.count_if("in_stock"), F.count_if(~F.col("found")))
         counts = measure(due=due.groupBy().count(), results=appended.agg(results))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.money import PAYOUT_RATIO, pick_reason
-from pricegap.functions.times import start_of, wall_clock
-from pricegap.jobs.digests import OFFER_DIGEST
+from pricegap.functions.times import wall_clock
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, build_feed, in_display_order
 from pricegap.operators.offers import current_offers
 from pricegap.operators.pick_log import brand_summary, picks_per_day
@@ -20,6 +19,7 @@ from pricegap.operators.skew import with_new_ids
 from pricegap.sources.tables import (
     FEED,
     FEED_DATES,
+    FEED_STATUS,
     OFFER_LOG,
     PICK_LOG,
     PICK_SKETCHES,
@@ -55,7 +55,7 @@ def run_picks(
     A run is known by ``run_id``, which defaults to its time. Running the same one again adds nothing.
     """
     run_id = run_id or f"run-{run_at:%Y%m%d-%H%M%S}"
-    offers = current_offers(OFFER_DIGEST.read(warehouse))
+    offers = current_offers(warehouse.read(OFFER_LOG))
     picks = find_picks(*warehouse.read_together(PRODUCTS, VARIANTS), offers, ratio)
     if not dry_run:
         stamped = picks.withColumns({"snapshot_at": wall_clock(run_at), "pick_reason": pick_reason(ratio)})
@@ -69,14 +69,21 @@ def run_picks(
     return report
 
 
-def publish_feed(warehouse: Warehouse, market_url: str = MARKET_SEARCH_URL, listing_url: str = LISTING_URL) -> str:
-    """Replace the dashboard's feed and its counts per date together, and return the feed's folder.
+def publish_feed(
+    warehouse: Warehouse,
+    market_url: str = MARKET_SEARCH_URL,
+    listing_url: str = LISTING_URL,
+    published_at: datetime | None = None,
+) -> str:
+    """Replace the dashboard's feed, its counts per date and its time (by default now), and return the feed's folder.
 
     The feed is JSON lines. Read in order of their names, its files are in display order.
     """
     pick_log = warehouse.read(PICK_LOG, missing_ok=True)
     feed = build_feed(pick_log, warehouse.read(OFFER_LOG), market_url, listing_url)
-    warehouse.replace({FEED: in_display_order(feed), FEED_DATES: picks_per_day(pick_log)})
+    time = wall_clock(published_at or datetime.now()).alias("published_at")
+    status = warehouse.spark.range(1, numPartitions=1).select(time)
+    warehouse.replace({FEED: in_display_order(feed), FEED_DATES: picks_per_day(pick_log), FEED_STATUS: status})
     location = warehouse.location(FEED)
     log.info("published the feed in %s", location)
     return location
@@ -87,11 +94,10 @@ def store_pick_sketches(warehouse: Warehouse, since: date | None = None) -> Data
 
     With ``since``, the stored summaries of earlier days are kept and only the later picks are read.
     """
-    pick_log = warehouse.read(PICK_LOG)
     if since is None:
-        sketches = daily_pick_sketches(pick_log)
+        sketches = daily_pick_sketches(warehouse.read(PICK_LOG))
     else:
         earlier = warehouse.read(PICK_SKETCHES).where(F.col("snap_date") < since)
-        sketches = earlier.unionByName(daily_pick_sketches(pick_log.where(F.col("snapshot_at") >= start_of(since))))
+        sketches = earlier.unionByName(daily_pick_sketches(warehouse.read_days(PICK_LOG, since)))
     warehouse.replace({PICK_SKETCHES: sketches})
     return warehouse.read(PICK_SKETCHES)

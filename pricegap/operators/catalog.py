@@ -117,11 +117,13 @@ def as_it_stood(current: DataFrame, snapshots: DataFrame, day: date) -> DataFram
     """A catalog table as it stood at the end of ``day``.
 
     A snapshot holds what the load of its date replaced. So the answer is the first snapshot after that day,
-    not the day's own, or the current rows if no load has come since.
+    not the day's own, or the current rows if no load has come since. Rows of an export that is dated after
+    the day cannot have been there yet, so a day before all history gives none.
     """
     replaced_on = snapshots.where(F.col("load_date") > day).agg(F.min("load_date")).scalar()
     archived = snapshots.where(F.col("load_date") == replaced_on).drop("load_date")
-    return archived.unionByName(current.where(replaced_on.isNull()))
+    stood = archived.unionByName(current.where(replaced_on.isNull()))
+    return stood.where(~or_false(export_date("file_name") > day))
 
 
 def has_keys() -> Column:

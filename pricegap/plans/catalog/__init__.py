@@ -16,6 +16,8 @@ from pricegap.sources.tables import (
     OFFER_LOG,
     PICK_LOG,
     PRICE_HISTORY,
+    PRODUCT_ATTRIBUTES,
+    PRODUCT_SNAPSHOTS,
     PRODUCTS,
     SIZE_COLUMNS,
     VARIANT_SNAPSHOTS,
@@ -56,6 +58,13 @@ def catalog_load_backfill(spark: SparkSession, source: Source) -> DataFrame:
     return loaded.select("file_name", "sku_id", "spu_id", *FIGURES, F.col("load_date").alias("archived_on"))
 
 
+def product_snapshot_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Rebuild the catalog from all exports, and return the products that the load of each date archived."""
+    warehouse = Warehouse.scratch(spark, source)
+    jobs.backfill_catalog(warehouse)
+    return warehouse.read(PRODUCT_SNAPSHOTS).select("spu_id", "load_date", *PRODUCT_ATTRIBUTES, "file_name")
+
+
 def catalog_merge(spark: SparkSession, source: Source) -> DataFrame:
     """Upsert all dated exports into the variants, and return each variant with what happened to it."""
     warehouse = Warehouse.scratch(spark, source)

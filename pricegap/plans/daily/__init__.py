@@ -12,12 +12,12 @@ from pricegap.sources.warehouse import Source, Warehouse
 
 
 def daily_ingest(spark: SparkSession, source: Source) -> DataFrame:
-    """Run the morning's ingest, and return its report as one row; no row if there is no export."""
+    """Run the morning's ingest, and return its totals as one row; no row if there is no export."""
     report = jobs.run_ingest(Warehouse.scratch(spark, source))
     columns = (
         F.lit(value).cast("string" if name in ("file_name", "action") else "bigint").alias(name)
         for name, value in asdict(report).items()
-        if name != "run_day"
+        if name not in ("run_day", "unsized", "steps")
     )
     return spark.range(1 if report.file_name else 0, numPartitions=1).select(*columns)
 

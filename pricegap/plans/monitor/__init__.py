@@ -34,6 +34,12 @@ def monitor_cycle(spark: SparkSession, source: Source) -> DataFrame:
     return appended.select(*KEY, "kind", "sku_id", "goods_no", *STATE_FIELDS, *PREVIOUS_FIELDS)
 
 
+def monitor_quiet_start(spark: SparkSession, source: Source) -> DataFrame:
+    """Start the monitor from the two markets as they stand, without alerts, and return the seeds that it saved."""
+    appended = jobs.run_cycle(Warehouse.scratch(spark, source), datetime.now(), seeds_only=True).appended
+    return appended.select(*KEY, "sku_id", "goods_no", *STATE_FIELDS)
+
+
 def monitor_seed(spark: SparkSession, source: Source) -> DataFrame:
     """Give each observed product and size without history a first state, and return those states."""
     seeds = jobs.seed_history(Warehouse.scratch(spark, source))

@@ -1,0 +1,2 @@
+-- uses: monitor_cycle
+SELECT spu_id, size_kr, sku_id, goods_no, cn_lowest, offer_price, in_stock FROM monitor_cycle WHERE kind = 'seed'

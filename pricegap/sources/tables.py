@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their SQL types, and how its files are laid out."""
+    """A table's name, its columns with their SQL types, and how its files are laid out.
+
+    A log is ``dated_by`` one of its times, and a warehouse keeps its rows in a folder per day.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    dated_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -176,7 +180,9 @@ LISTING_COLUMNS = {
 _OFFER = {"found": "boolean", **LISTING_COLUMNS, "sizes": SIZES, "in_stock": "boolean", "updated_at": TIME}
 
 # One row per saved lookup, in the order of seq. A lookup that found nothing has only a style and a time.
-OFFER_LOG = Table("offer_log", {"seq": "bigint", "style_id": "string", **_OFFER, "lookup_id": "bigint"})
+OFFER_LOG = Table(
+    "offer_log", {"seq": "bigint", "style_id": "string", **_OFFER, "lookup_id": "bigint"}, dated_by="updated_at"
+)
 
 # One row per style_key: its latest found row, and in updated_at the time of its latest lookup.
 OFFERS = Table("offers", {"style_key": "string", **_OFFER, "found_at": TIME, "found_seq": "bigint"})
@@ -214,6 +220,7 @@ PICK_LOG = Table(
         **_typed("double", "margin_pct", "cn_margin_pct"),
         **_typed("string", "offer_name", "pick_reason"),
     },
+    dated_by="snapshot_at",
 )
 
 # One row per run and brand.
@@ -244,6 +251,9 @@ FEED_DATES = Table(
     file_format="json",
 )
 
+# One row: when the feed beside it was published.
+FEED_STATUS = Table("feed_status", {"published_at": TIME}, file_format="json")
+
 # One current row per variant and day on which it was seen at a profitable price.
 PICK_ALERTS = StreamTable(
     "pick_alerts",
@@ -279,6 +289,14 @@ PRICE_HISTORY = Table(
         "prev_in_stock": "boolean",
         **_typed("string", "kind", "message"),
     },
+    dated_by="snapshot_at",
+)
+
+# One row per change in the price history that has been announced.
+ALERTS = Table(
+    "alerts",
+    {**_typed("bigint", "seq", "spu_id"), "size_kr": "string", "snapshot_at": TIME, "message": "string"},
+    dated_by="snapshot_at",
 )
 
 REPLAYED_HISTORY = Table("replayed_price_history", PRICE_HISTORY.columns)

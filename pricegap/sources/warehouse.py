@@ -6,6 +6,8 @@ and keeps every change in ``target``::
     target/TABLE/batch=NAME/                  rows appended to the source's table
     target/versions/NUMBER/TABLE/batch=NAME/  a replacement of the table, and rows appended to it since
 
+A log's batches have a folder per ``day`` inside them, so that reading some days opens no files of the others.
+
 Spark writes into ``target/_staging`` and one rename makes the result visible, so readers see all of a
 change or none of it, whenever the writer stops. That needs a file system with atomic folder renames, and
 one writer per table at a time. Nothing is ever overwritten or deleted.
@@ -16,13 +18,20 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricegap.functions.times import day_of, start_of
 from pricegap.session import scratch_folder, side_by_side
 from pricegap.sources.tables import StreamTable, Table
 
+_DAY = "day"
+# A version that starts with this batch holds only what had been appended, so the source's rows still count.
+_APPENDED = "appended-so-far"
+
 
 class Warehouse:
     """Reads tables as they stand, appends batches to them and replaces them."""
@@ -40,7 +49,7 @@ class Warehouse:
 
     def location(self, table: Table) -> str:
         """The folder of the table's current batches. Any Parquet or JSON reader can open it."""
-        return self._replacement(table) or f"{self.target}/{table.name}"
+        return self._folders.last_match(f"{self.target}/versions/*/{table.name}") or f"{self.target}/{table.name}"
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """The table as it stands now. Later changes to the warehouse do not alter the returned frame."""
@@ -51,6 +60,15 @@ class Warehouse:
             return table.empty(self.spark)
         raise FileNotFoundError(f"table {table.name} is neither in {self.source} nor in {self.target}")
 
+    def read_days(self, log: Table, first: date, last: date | None = None) -> DataFrame:
+        """A log's rows from day ``first`` on, through day ``last`` if that is given. A missing log has none."""
+        time, day = F.col(log.dated_by), F.col(_DAY)
+        # The source's files have no day folders, so for them only the statistics of the time can help.
+        wanted = (time >= start_of(first)) & (day.isNull() | (day >= first))
+        if last is not None:
+            wanted &= (time < start_of(last + timedelta(days=1))) & (day.isNull() | (day <= last))
+        return self.read(log.plus(**{_DAY: "date"}), missing_ok=True).where(wanted).drop(_DAY)
+
     def read_together(self, *tables: Table) -> list[DataFrame]:
         """Several tables as they stood at one moment, even if another job replaces them meanwhile."""
         while True:
@@ -87,6 +105,12 @@ class Warehouse:
         number = int(newest.rsplit("/", 1)[1].split("-")[0]) + 1 if newest else 1
         self._folders.rename(staging, f"{self.target}/versions/{number:09d}-{_unique_name()}")
 
+    def compact(self, log: Table) -> None:
+        """Rewrite a log's batches as one, with few files per day. Its rows stay the same, but batch names are lost."""
+        if self._folders.exists(location := self.location(log)):
+            rows = self._load(log, location).withColumn(_DAY, day_of(log.dated_by)).hint("rebalance", _DAY)
+            self.replace({log: rows}, "base" if self._hides_source(log, location) else _APPENDED)
+
     def superseded(self) -> list[str]:
         """Table folders that a later replacement hides. They can be deleted once no reader uses them."""
         versions = self._folders.matches(f"{self.target}/versions/*/*")
@@ -106,24 +130,25 @@ class Warehouse:
 
     def _parts(self, table: Table) -> list[str]:
         """The existing files and folders that make up the table."""
-        replacement = self._replacement(table)
-        if replacement:
-            return [replacement]
+        location = self.location(table)
+        if self._hides_source(table, location):
+            return [location]
         source = None if isinstance(table, StreamTable) else self.source
         if isinstance(source, Warehouse):
             inherited = source._parts(table)
         else:
             inherited = [table.path(source)] if source else []
-        return [path for path in (*inherited, f"{self.target}/{table.name}") if self._folders.exists(path)]
+        return [path for path in (*inherited, location) if self._folders.exists(path)]
 
-    def _replacement(self, table: Table) -> str | None:
-        return self._folders.last_match(f"{self.target}/versions/*/{table.name}")
+    def _hides_source(self, table: Table, location: str) -> bool:
+        is_version = location != f"{self.target}/{table.name}"
+        return is_version and not self._folders.exists(_batch_folder(location, _APPENDED))
 
     def _staging(self) -> str:
         return f"{self.target}/_staging/{_unique_name()}"
 
     def _load(self, table: Table, folder: str) -> DataFrame:
-        return self.spark.read.load(folder, table.file_format, table.ddl).drop("batch")
+        return self.spark.read.load(folder, table.file_format, table.ddl).select(*table.columns)
 
 
 Source = str | Warehouse
@@ -150,7 +175,9 @@ def _batch_folder(location: str, batch: str) -> str:
 
 
 def _write(table: Table, rows: DataFrame, folder: str) -> None:
-    table.conform(rows).write.save(folder, table.file_format, partitionBy=list(table.partition_by) or None)
+    days = {_DAY: day_of(table.dated_by)} if table.dated_by else {}
+    folders = [*table.partition_by, *days]
+    table.conform(rows).withColumns(days).write.save(folder, table.file_format, partitionBy=folders or None)
 
 
 class _Folders:

@@ -54,6 +54,15 @@ def test_a_load_archives_the_old_rows_under_the_new_date(warehouse, source):
     assert values(warehouse.read(VARIANT_SNAPSHOTS), "sku_id", "load_date", "file_name") == archived
 
 
+def test_a_load_reports_what_it_removed_and_archived(warehouse, source):
+    land(source, PRODUCTS, [{"spu_id": 8}, {"spu_id": 9}])
+    land(source, VARIANTS, [{"sku_id": sku_id, "spu_id": 9} for sku_id in (1, 2, 3, 4)])
+    land(source, VARIANT_SNAPSHOTS, [{"sku_id": 1, "load_date": date(2026, 5, 24)}])
+    land(source, EXPORT_ROWS, [*export(), line("20260524", 12, total_sales="<5", size_spec="A/S")])
+    removed = {"has_average": 1, "sales_bucket": 2, "category": 1, "spec_prefix": 1}
+    assert jobs.load_catalog(warehouse).steps == jobs.LoadSteps(12, removed, 2, 3, sizes=None)
+
+
 @pytest.mark.parametrize("flaw", [{"sku_id": 11}, {"sku_id": None}, {"spu_id": None}, {"listing_status": None}])
 def test_a_refused_load_changes_nothing(warehouse, source, flaw):
     land(source, EXPORT_ROWS, export("20260524"))

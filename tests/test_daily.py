@@ -1,12 +1,19 @@
 """The lookup job and the whole day, through the library and the command line."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from pricegap.cli import main
+from pricegap.functions.exports import LOAD_RULES
 from pricegap.jobs import daily
+from pricegap.jobs.catalog import LoadSteps, SizeReport
+from pricegap.jobs.monitor import watch
 from pricegap.jobs.offers import run_lookups
+from pricegap.jobs.picks import run_picks
+from pricegap.operators import lookups
+from pricegap.plans.picks import current_picks
 from pricegap.sources.tables import (
     EXPORT_ROWS,
     FEED,
@@ -22,8 +29,8 @@ from pricegap.sources.tables import (
     VARIANTS,
 )
 from pricegap.sources.warehouse import Warehouse
-from tests.samples import card, export, export_workbook, line, marker, observation, page, visit
-from tests.support import export_name, land, stop_before_writing, values
+from tests.samples import card, export, export_workbook, line, marker, observation, offer, page, visit
+from tests.support import at, export_name, land, stop_before_writing, values
 
 STYLE = "AB1234-100"
 
@@ -62,7 +69,9 @@ def test_lookups_resume_and_retry_errors(warehouse, source):
         report = run_lookups(warehouse, **choices)
         return report.styles_due, values(report.appended, "lookup_id", "found", "in_stock")
 
-    assert appended(limit=1, price_floor=2) == (1, [(2, False, False)])
+    with mock.patch.object(lookups, "lookup_outcomes", wraps=lookups.lookup_outcomes) as parser:
+        assert appended(limit=1, price_floor=2) == (1, [(2, False, False)])
+    assert values(parser.call_args.args[0], "lookup_id") == [2, 3]
     assert appended() == (2, [(1, True, True)])
     assert appended() == (1, [])
     land(source, SEARCH_PAGES, [page(7, "C-3", "2026-05-24 10:00", card("C-3"))])
@@ -80,8 +89,9 @@ def test_an_ingest_before_any_fetch_leaves_all_styles_due(warehouse, source):
 def test_a_first_day_and_its_repeat(warehouse, source, fetched):
     land(source, EXPORT_ROWS, export())
     report = daily.run_day(warehouse)
+    steps = LoadSteps(11, dict.fromkeys(LOAD_RULES, 1), 0, 0, SizeReport(kr_set=3, apparel_set=2, apparel_cleared=1))
     assert report.ingest == daily.IngestReport(
-        export_name("20260524"), date(2026, 5, 24), "load", 4, 7, 3, 1, 1, 1, 1, 0
+        export_name("20260524"), date(2026, 5, 24), "load", 4, 7, 3, 1, 1, 1, 1, 0, unsized=3, steps=steps
     )
     assert set(report.stages.values()) == {"succeeded"}
     assert values(warehouse.read(FEED), "size_kr", "offer_name", "snap_date") == [
@@ -112,6 +122,16 @@ def test_a_stopped_day_ends_like_an_unbroken_one(spark, warehouse, source, fetch
     assert contents(warehouse) == contents(unbroken)
 
 
+def test_an_offer_that_lands_with_a_lower_seq_than_the_appended_ones_counts(spark, warehouse, source, fetched):
+    land(source, EXPORT_ROWS, export())
+    assert daily.run_day(warehouse).pick.pick_count == 2
+    next(watch(warehouse))
+    warehouse.compact(OFFER_LOG)
+    land(source, OFFER_LOG, [offer(0, STYLE, "2026-05-25", in_stock=False)])
+    assert run_picks(warehouse, at("2026-05-25")).pick_count == current_picks(spark, warehouse).count() == 0
+    assert next(watch(warehouse)).stock_changes == 2
+
+
 def command(warehouse, *arguments: str) -> int:
     return main([*arguments, "--source", warehouse.source, "--target", warehouse.target])
 
@@ -139,6 +159,14 @@ def test_the_command_line_from_workbook_to_feed(spark, warehouse, fetched, tmp_p
     assert values(spark.read.parquet(str(tmp_path / "result")), "size_status") == ["available", "not_offered"]
 
 
+def test_the_printed_summary_has_every_brand(warehouse, source, capsys):
+    land(source, PRODUCTS, [{"spu_id": spu, "style_id": STYLE, "brand": f"Maker{spu}"} for spu in range(60)])
+    land(source, VARIANTS, [{"sku_id": spu, "spu_id": spu, "size_kr": "265", "cn_lowest": 10**6} for spu in range(60)])
+    land(source, OFFER_LOG, [offer(1, STYLE, "2026-05-24")])
+    command(warehouse, "pick")
+    assert capsys.readouterr().out.count("Maker") == 60
+
+
 def test_the_single_steps_as_commands(warehouse, source, fetched):
     land(source, EXPORT_ROWS, export())
     land(source, OBSERVATIONS, [observation(1, "2026-05-24", size_kr="300")])
@@ -150,7 +178,7 @@ def test_the_single_steps_as_commands(warehouse, source, fetched):
         "worklist --limit 5",
         "lookup --day 2026-05-24 --limit 5",
         "merge-offers",
-        "digest",
+        "compact",
         "pick --dry-run",
         "pick --ratio 0.5",
         "reach",

@@ -3,11 +3,9 @@
 from datetime import timedelta
 
 from pricegap.jobs import monitor as jobs
-from pricegap.jobs.digests import OFFER_DIGEST, refresh_digests
-from pricegap.operators.offers import current_offers
-from pricegap.sources.tables import OBSERVATIONS, OFFER_LOG, PRICE_HISTORY, PRODUCTS, VARIANTS
-from tests.samples import marker, observation, offer
-from tests.support import at, land, physical_plan, values
+from pricegap.sources.tables import ALERTS, OBSERVATIONS, OFFER_LOG, PRICE_HISTORY, PRODUCTS, VARIANTS
+from tests.samples import observation, offer
+from tests.support import at, land, stop_before_writing, values
 
 
 def land_catalog(source) -> None:
@@ -81,13 +79,38 @@ def test_seeding_adds_only_keys_without_history(warehouse, source):
     ]
 
 
-def test_a_digest_shortens_the_log_without_changing_its_latest_rows(warehouse, source):
-    land(source, OFFER_LOG, [offer(seq, "AB"[seq % 2], f"2026-05-{seq:02}") for seq in range(1, 21)])
-    refresh_digests(warehouse)
-    land(source, OFFER_LOG, [offer(21, "A", "2026-05-02"), offer(22, "B", "2026-05-22"), marker(23, "C", "2026-05-23")])
-    shortened = OFFER_DIGEST.read(warehouse)
-    assert values(shortened, "seq") == [19, 20, 21, 22, 23]
-    assert values(current_offers(shortened)) == values(current_offers(warehouse.read(OFFER_LOG)))
-    assert "GreaterThan(seq,20)" in physical_plan(shortened)
-    refresh_digests(warehouse)
-    assert values(OFFER_DIGEST.read(warehouse), "seq") == [20, 22, 23]
+def test_every_alert_is_delivered_after_a_failed_notifier_and_a_restart(warehouse, source, caplog):
+    land(source, PRODUCTS, [{"spu_id": 1, "style_id": "AB-1", "brand": "Acme"}])
+    land(source, VARIANTS, [{"sku_id": size, "spu_id": 1, "size_kr": str(size)} for size in range(1500)])
+    land(source, OFFER_LOG, [offer(1, "AB-1", "2026-05-24", 10)])
+    failures = [OSError("made-up outage")]
+
+    def notify(alerts):
+        if failures:
+            raise failures.pop()
+        jobs.log_alerts(alerts)
+
+    cycles = jobs.watch(warehouse, timedelta(0), notify=notify)
+    assert next(cycles).seeded == 1500
+    land(source, OFFER_LOG, [offer(2, "AB-1", "2026-05-25", 20)])
+    assert next(cycles) is None
+    assert [next(cycles).changed for _ in range(2)] == [0, 0]
+    assert caplog.text.count("retail 10→20") == warehouse.read(ALERTS).count() == 1500
+
+    land(source, OFFER_LOG, [offer(3, "AB-1", "2026-05-26", 30)])
+    with stop_before_writing(ALERTS):
+        assert next(cycles) is None
+    assert next(jobs.watch(warehouse)).changed == 0
+    assert values(warehouse.read(ALERTS)) == values(jobs.alerts(warehouse.read(PRICE_HISTORY)))
+    assert warehouse.read(ALERTS).count() == 3000
+
+
+def test_a_quiet_start_seeds_from_the_markets_and_leaves_changes_to_the_next_cycle(warehouse, source):
+    land_catalog(source)
+    land(source, VARIANTS, [{"sku_id": 13, "spu_id": 1, "size_kr": "270"}])
+    land(source, OFFER_LOG, [offer(1, "AB-1", "2026-05-24")])
+    land(source, PRICE_HISTORY, [{"seq": 7, "spu_id": 1, "size_kr": "265", "snapshot_at": at("2026-05-01")}])
+    cycles = jobs.watch(warehouse, timedelta(0), quiet_start=True)
+    assert values(next(cycles).appended, "size_kr", "kind") == [("270", "seed")]
+    assert not warehouse.exists(ALERTS)
+    assert values(next(cycles).appended, "size_kr", "kind") == [("265", "change")]

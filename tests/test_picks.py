@@ -13,7 +13,16 @@ from pricegap.jobs.offers import upsert_offers
 from pricegap.jobs.picks import publish_feed, run_picks
 from pricegap.operators import offers, picks
 from pricegap.plans.picks import current_picks, purchase_plan
-from pricegap.sources.tables import EXPORT_ROWS, FEED_DATES, OFFER_LOG, OFFERS, PICK_LOG, PRODUCTS, VARIANTS
+from pricegap.sources.tables import (
+    EXPORT_ROWS,
+    FEED_DATES,
+    FEED_STATUS,
+    OFFER_LOG,
+    OFFERS,
+    PICK_LOG,
+    PRODUCTS,
+    VARIANTS,
+)
 from tests.samples import export, marker, offer
 from tests.support import Stopped, at, data_dir, frame, land, stop_before_writing, values
 
@@ -110,7 +119,8 @@ def test_the_feed_is_ordered_json_and_replaces_the_last_one(warehouse, source):
     land(source, PICK_LOG, [pick(1, "Bolt", "95"), pick(2, "bolt ", "100"), pick(3, "acme", "9"), pick(4, "acme", "9")])
     assert len(lines(publish_feed(warehouse))) == 3
     land(source, PICK_LOG, [pick(5, None, None, "2026-05-25")])
-    written = lines(publish_feed(warehouse))
+    written = lines(publish_feed(warehouse, published_at=at("2026-05-25 07:30")))
+    assert values(warehouse.read(FEED_STATUS)) == [at("2026-05-25 07:30")]
     order = [(row["brand"], row["size_kr"]) for row in map(json.loads, written)]
     assert order == [("", ""), ("acme", "9"), ("bolt ", "100"), ("Bolt", "95")]
     assert all("러닝화" in line for line in written)

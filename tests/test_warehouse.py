@@ -1,13 +1,16 @@
 """Appending, replacing and layering tables."""
 
+import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from pricegap.session import shared_folder
-from pricegap.sources.tables import Table
+from pricegap.sources.tables import OFFER_LOG, Table
 from pricegap.sources.warehouse import Warehouse
-from tests.support import Stopped, frame, land, stop_before_writing, values
+from tests.samples import marker
+from tests.support import Stopped, frame, land, physical_plan, stop_before_writing, values
 
 LEFT, RIGHT = Table("left", {"id": "bigint"}), Table("right", {"id": "bigint"})
 
@@ -74,6 +77,34 @@ def test_older_files_read_under_a_wider_layout(warehouse):
     assert values(warehouse.read(wider)) == [(1, None), (2, "")]
 
 
+def lookups(*days: int) -> list[dict]:
+    return [marker(day, "A", f"2026-05-{day} {time}") for day in days for time in ("00:00", "23:59:59")]
+
+
+def test_reading_a_day_of_a_log_skips_the_other_days_folders(warehouse, source):
+    land(source, OFFER_LOG, lookups(20, 21))
+    warehouse.append(OFFER_LOG, frame(OFFER_LOG, [*lookups(20, 21, 22), {"seq": 99}]))
+    one_day = warehouse.read_days(OFFER_LOG, date(2026, 5, 21), date(2026, 5, 21))
+    assert values(one_day, "seq") == [21] * 4 and one_day.columns == list(OFFER_LOG.columns)
+    assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 2026-05-21", physical_plan(one_day))
+    assert values(warehouse.read_days(OFFER_LOG, date(2026, 5, 22)), "seq") == [22, 22]
+
+
+@pytest.mark.parametrize("replaced", [False, True])
+def test_compaction_merges_files_and_changes_no_row(warehouse, source, replaced):
+    land(source, OFFER_LOG, lookups(19))
+    if replaced:
+        warehouse.replace({OFFER_LOG: OFFER_LOG.empty(warehouse.spark)})
+    for _ in range(2):
+        warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(20, 21)))
+        before = values(warehouse.read(OFFER_LOG))
+        warehouse.compact(OFFER_LOG)
+        assert values(warehouse.read(OFFER_LOG)) == before
+    assert sum(warehouse.target in file for file in warehouse.read(OFFER_LOG).inputFiles()) == 2
+    land(source, OFFER_LOG, lookups(22))
+    assert set(values(warehouse.read(OFFER_LOG), "seq")) == ({20, 21} if replaced else {19, 20, 21, 22})
+
+
 def test_a_scratch_warehouse_leaves_its_source_alone(spark, warehouse):
     warehouse.append(LEFT, ids(1))
     trial = Warehouse.scratch(spark, warehouse)
