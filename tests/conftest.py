@@ -1,9 +1,16 @@
+import os
+
 import pytest
 
 from pricegap.session import build_session
 from pricegap.sources.warehouse import Warehouse
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session", autouse=True)
 def spark():
     """A session in a zone with daylight saving time, which no result may depend on."""
