@@ -14,6 +14,7 @@ from pricegap.functions.binding import let
 from pricegap.functions.records import or_zero, record
 from pricegap.llm.frames import flat_values, one_per, releasing_shuffles, repeat_rows, row_digest, stored
 from pricegap.operators.ordering import running_total
+from pricegap.session import task_count
 
 # What a row costs in a bucket beyond its values.
 _ROW_BYTES = 256
@@ -47,7 +48,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     # Each bucket's offset travels with its rows, so that no join has to move the gathered bucket again.
     scattered = records.select(bucket, record(ticket=F.struct("digest", "copy"), row=F.col("row")).alias("card"))
     scattered = scattered.unionByName(offsets.selectExpr("bucket", "running_total - count AS offset"), True)
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(buckets / _BUCKETS_PER_TASK))
+    tasks = max(task_count(rows), math.ceil(buckets / _BUCKETS_PER_TASK))
     gathered = (
         scattered.withColumn("task", F.expr(f"int(bucket * {tasks} DIV {buckets})"))
         .repartitionById(tasks, "task")

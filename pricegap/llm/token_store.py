@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 from pricegap.llm import perfect_hash
 from pricegap.llm.arrays import as_texts
 from pricegap.llm.encoding import Encoder
-from pricegap.llm.files import create_file, open_file, require_new
 from pricegap.llm.frames import Columns, blocks_of, map_groups, map_partitions, stored, text_bytes
 from pricegap.operators.skew import skew_join
+from pricegap.sources.files import create_file, new_folder, open_file
 
 _COUNT, _PILOT = np.dtype("<i8"), np.dtype("<i4")
 _ENTRY = np.dtype([("fingerprint", "<u8"), ("start", "<i8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<u4")])
@@ -174,7 +174,7 @@ def write_token_store(
     A null or empty text is stored as the end id alone. Null ids come last. Rows with the same id, repeated rows among
     them, are all stored, in the order of a hash of their texts. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    require_new(folder)
+    folder = new_folder(docs.sparkSession, folder)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     store = TokenStore(folder, "<u2" if max(Encoder(definition).highest_id, end_id) < 1 << 16 else "<u4", end_id, 1)
 

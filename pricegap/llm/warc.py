@@ -20,9 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegap.llm.files import create_file, open_file, require_new
 from pricegap.llm.frames import Columns, blocks_of, map_partitions, stored
 from pricegap.operators.skew import first_per, skew_join
+from pricegap.sources.files import create_file, new_folder, open_file
 
 # The standard's name for a revisit that stands in for an equal payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -63,7 +63,7 @@ def write_archives(
     A null html is an empty payload, and a null url is written as ``about:blank``. A null id counts as the highest.
     Repeated rows all get a record, and those that tie for the lowest id are all responses. Other columns are ignored.
     """
-    require_new(folder)
+    folder = new_folder(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("data"), F.sha1(payload).alias("sha1"))
     repeated = (
