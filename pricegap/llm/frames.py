@@ -83,9 +83,10 @@ def one_per(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, key: str, per_task: int = 1 << 12) -> DataFrame:
-    """Each row ``count`` times, numbered from 0 in ``copy``. A large count is spread over many tasks."""
+    """Each row ``count`` times (at least once), numbered from 0 in ``copy``. A large count is shared among tasks."""
     last = F.col("count") - 1
-    dealt = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(per_task)))).repartition(key, "copy")
+    shares = rows.where(last >= per_task).withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(per_task))))
+    dealt = rows.where(last < per_task).withColumn("copy", F.lit(0)).union(shares.repartition(key, "copy"))
     return dealt.withColumn("copy", F.explode(F.sequence("copy", F.least(F.col("copy") + per_task - 1, last))))
 
 

@@ -42,7 +42,8 @@ class Mix:
     def documents(self) -> DataFrame:
         """The input rows unchanged, each as often as the mix takes it."""
         wanted = self.choices.groupBy("digest").agg(F.sum(F.size("taken_for")).alias("count")).where("count > 0")
-        return repeat_rows(one_per(self._records, "digest", "digest").join(wanted, "digest"), "digest").select("row.*")
+        distinct = one_per(self._records, "digest", "digest")
+        return repeat_rows(distinct.join(stored(wanted), "digest"), "digest").select("row.*")
 
 
 def cycling_weights(*weights: float) -> Callable[[Sequence[str | None]], Weights]:
@@ -67,8 +68,8 @@ def plan_mix(
     than that, and within a pattern the numbers of copies differ by at most one. A copy goes to the stretch that
     holds its middle, so a source misses its target by less than one document per pattern.
 
-    ``size`` counts a row's tokens; by default its words. The driver holds one row per pattern, and refuses more
-    than ``max_patterns``. The result depends on the rows and ``seed``, but not on how they are partitioned.
+    ``size`` counts a row's tokens; by default its words. The flow is solved in memory, so more than
+    ``max_patterns`` are refused. The result depends on the rows and ``seed``, but not on their partitioning.
 
     A null source or an empty array is the source null. A null or empty text has size 0 and is never taken. Ids play
     no part, and repeated rows are separate documents.

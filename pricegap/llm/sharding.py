@@ -26,8 +26,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
 
     The result depends on the rows, ``seed`` and ``bucket_bytes``, but not on how the input is partitioned. Any
     columns will do and no value is special: nulls, empty texts and equal texts scatter like all others, and a very
-    long text only enlarges its bucket. Repeated rows all stay and scatter independently, at the cost of two more
-    shuffles. With fewer rows than shards, some shards are empty.
+    long text only enlarges its bucket. Repeated rows all stay and scatter independently, at the cost of one more
+    shuffle. With fewer rows than shards, some shards are empty.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")

@@ -32,6 +32,7 @@ from pricegap.llm.frames import (
     map_blocks,
     map_groups,
     private_name,
+    repeat_rows,
     stored,
     text_bytes,
     with_fields,
@@ -112,25 +113,14 @@ def _pieces(segments: DataFrame, routes: DataFrame, group_bytes: int) -> DataFra
     size = F.aggregate("ranges.length", F.lit(0).cast("bigint"), lambda total, length: total + length)
     large = routes.groupBy("first").agg(F.ceil(F.sum(size) / group_bytes).alias("parts")).where("parts > 1")
     routes = skew_join(routes, large, "first", "left").fillna({"parts": 1})
-    is_first = F.struct(*_SEGMENT) == F.col("first")
-    own_part = F.array(F.pmod(F.xxhash64(*_SEGMENT), "parts"))
-    parts = F.when(is_first, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own_part)
-    pieces = skew_join(segments, routes.hint("merge"), _SEGMENT).select("*", F.inline("ranges"))
-    return (
-        pieces.select(
-            "first",
-            parts.alias("parts"),
-            ((F.col("parts") > 1) & ~is_first).alias("partial"),
-            "doc",
-            "version",
-            (F.col("offset") + F.col("start")).alias("offset"),
-            F.substring("data", F.col("start") + 1, F.col("length")).alias("data"),
-        )
-        .withColumn("part", F.explode("parts"))
-        .select(F.xxhash64("first", "part").alias("group"), "partial", *_SEGMENT, "data")
-        .repartition("group")
-        .distinct()
+    is_first, parts = F.struct(*_SEGMENT) == F.col("first"), F.col("parts")
+    part = F.when(is_first, F.col("copy")).otherwise(F.pmod(F.xxhash64(*_SEGMENT), parts))
+    routes = repeat_rows(routes.withColumn("count", F.when(is_first, parts).otherwise(1)), "first").select(
+        *_SEGMENT, "ranges", F.xxhash64("first", part).alias("group"), ((parts > 1) & ~is_first).alias("partial")
     )
+    pieces = skew_join(segments, routes.hint("merge"), _SEGMENT).select("*", F.inline("ranges"))
+    cut = "offset + start AS offset", "substring(data, start + 1, length) AS data"
+    return pieces.selectExpr("group", "partial", "doc", "version", *cut).repartition("group").distinct()
 
 
 def _merge_spans(repeats: DataFrame) -> DataFrame:

@@ -168,7 +168,7 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every whole text, append ``end_id`` to each, and write a store to a new ``folder``.
 
-    ``tokenizer_file`` is a definition for the ``tokenizers`` library, which only the driver reads. There is a token
+    ``tokenizer_file`` is a definition for the ``tokenizers`` library, which executors need not see. There is a token
     file per range partition of the ids, and an index part per ``keys_per_part`` documents.
 
     A null or empty text is stored as the end id alone. Null ids come last. Rows with the same id, repeated rows among

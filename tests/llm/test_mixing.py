@@ -8,13 +8,15 @@ from itertools import product
 import pytest
 
 from pricegap.llm.flow import STEPS_PER_EPOCH, capped_shares, route
+from pricegap.llm.frames import repeat_rows
 from pricegap.llm.mixing import cycling_weights, plan_mix
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes, words_of
 from tests.support import frame, values
 
 
 def test_the_excess_over_a_cap_is_shared_again():
-    shares = capped_shares(Fraction(100), {"a": 5, "b": 2, "c": 1, "d": 1}, {"a": 10, "b": 40, "c": 99, "d": 99, "e": 9})
+    caps = {"a": 10, "b": 40, "c": 99, "d": 99, "e": 9}
+    shares = capped_shares(Fraction(100), {"a": 5, "b": 2, "c": 1, "d": 1}, caps)
     assert shares == {"a": 10, "b": 40, "c": 25, "d": 25, "e": 0}
 
 
@@ -83,6 +85,12 @@ def test_a_very_long_text_is_taken_whole_or_not_at_all():
     assert values(mix.choices, "doc_id", "taken") == [(1, 60_000), (2, 6)]
 
 
+def test_small_and_large_counts_are_repeated_alike():
+    counts = [1, 4, 5, 8, 23]
+    repeated = repeat_rows(frame("key bigint, count bigint", enumerate(counts)), "key", per_task=4)
+    assert values(repeated, "key", "copy") == [(key, copy) for key, count in enumerate(counts) for copy in range(count)]
+
+
 def test_too_many_patterns_are_refused():
     with pytest.raises(ValueError, match="patterns"):
         plan_mix(documents([(1, "x", "a"), (2, "x", "b")]), {}, max_patterns=1)
