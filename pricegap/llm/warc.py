@@ -76,7 +76,9 @@ def write_archives(
     rows = skew_join(rows, stored(repeated), "sha1", "left").select(*rows.columns, refers_to.alias("refers_to"))
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_partition, folder=folder, date=date, archive_bytes=archive_bytes, level=level)
-    return stored(map_partitions(rows, write, "archive string, records bigint"), f"{folder}/_archives")
+    # In a fixed order, a retried task cuts its archives where the first attempt did.
+    ordered = rows.sortWithinPartitions("page_id", "sha1", "url")
+    return stored(map_partitions(ordered, write, "archive string, records bigint"), f"{folder}/_archives")
 
 
 def read_archives(spark: SparkSession, folder: str, strict: bool = True, max_record_bytes: int = 1 << 30) -> DataFrame:

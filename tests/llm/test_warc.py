@@ -46,10 +46,8 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     assert values(records.where("record_type = 'revisit'"), "payload") == [None] * 3
     assert values(records.where("page_id = 5"), "url") == ["https://a.example/%C3%BC%20x%0D%0AWARC-Type:%20request"]
     payloads = [(page[0], refers_to, (page[2] or "").encode()) for page, refers_to in cases]
-    assert_same_rows(
-        resolve_revisits(records).select("page_id", "refers_to", "payload", "payload_bytes", "payload_digest").collect(),
-        [(*row, len(row[2]), digest(row[2])) for row in payloads],
-    )
+    resolved = resolve_revisits(records).select("page_id", "refers_to", "payload", "payload_bytes", "payload_digest")
+    assert_same_rows(resolved.collect(), [(*row, len(row[2]), digest(row[2])) for row in payloads])
 
 
 def test_small_payloads_are_not_revisits_and_each_record_is_a_member(spark, tmp_path):
