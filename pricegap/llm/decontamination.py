@@ -38,7 +38,7 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: for each item of ``benchmark`` (``item_id``, ``text``) that a text holds, its best window.
 
-    Words are lower-cased runs of letters, marks and digits, so case, punctuation and spacing hide nothing. A shingle
+    Words are case-folded runs of letters, marks and digits, so case, punctuation and spacing hide nothing. A shingle
     weighs its inverse frequency among the items, so wording that many items share counts for little. A leak has the
     ``item_id``, the window's ``first_word`` (from 0), the fingerprints' ``distance`` and the ``similarity``, which
     is at least ``threshold``. The most similar come first, and the earliest of equal windows is shown.
@@ -74,8 +74,8 @@ def _most_similar_first(left: Column, right: Column) -> Column:
 
 
 def _plain_text() -> Column:
-    """Lower-cased text in which only ASCII characters separate words."""
-    return F.regexp_replace(F.lower("text"), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
+    """Text in which only ASCII characters separate words. Upper case comes first, so that ß meets SS."""
+    return F.regexp_replace(F.lower(F.upper("text")), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
 
 
 def _weighted_shingles(benchmark: DataFrame, width: int, block_shingles: int) -> DataFrame:

@@ -19,7 +19,7 @@ ITEMS = "item_id bigint, text string"
 
 
 def shingles_of(text: str | None) -> list[tuple]:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
+    words = re.findall(r"[^\W_]+", (text or "").casefold())
     return [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
 
 
@@ -43,7 +43,8 @@ def scan(rows: list[tuple], items: list[tuple]) -> dict[tuple, float]:
 def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     draw = random.Random(radius)
     prints = [draw.getrandbits(64) for _ in range(200)]
-    queries = [each ^ sum(1 << bit for bit in draw.sample(range(64), radius + draw.randint(0, 1))) for each in prints * 5]
+    flips = (sum(1 << bit for bit in draw.sample(range(64), radius + draw.randint(0, 1))) for _ in range(1000))
+    queries = [each ^ flipped for each, flipped in zip(prints * 5, flips)]
     distances = ((a, b, (query ^ each).bit_count()) for a, query in enumerate(queries) for b, each in enumerate(prints))
     found = HammingIndex(np.array(prints, np.uint64), radius).search(np.array(queries, np.uint64))
     assert sorted(zip(*found)) == [pair for pair in distances if pair[2] <= radius]
@@ -55,7 +56,7 @@ def test_disguised_leaks_and_odd_rows(block_shingles):
     items = [(1, first), (1, first), (2, second), (None, prose("twice", 20)), (3, None), (4, ""), (5, "one")]
     rows = [
         (1, f"{prose(1, 7)} {first} {prose(2, 9)} {first}"),
-        (2, first.replace("k", "K").replace("é", "É").replace(" ", ", —\n")),
+        (2, first.upper().replace(" ", ", —\n")),
         (3, f"{edited(first, 20)} {second}"),
         (4, edited(first, 10, 20, 30)),
         (5, prose("second", 7)),

@@ -38,7 +38,8 @@ def test_every_place_is_found_among_near_misses_and_odd_rows(rare_words):
 
     def mangled() -> str:
         words = [word for word, _ in draw.choice(NOTICES).words() if draw.random() < 0.93]
-        return draw.choice([" ", "-", ",\n"]).join(draw.choice([word] * 9 + [word.upper(), word + "é"]) for word in words)
+        separator = draw.choice([" ", "-", ",\n"])
+        return separator.join(draw.choice([word] * 9 + [word.upper(), word + "é"]) for word in words)
 
     rows = [(number, f"{mangled()} {prose(number, draw.randint(0, 3))} {mangled()}") for number in range(300)]
     rows += [*odd_rows(), *[(None, f"{prose('long', 50_000)} CC BY-NC")] * 2]
