@@ -6,13 +6,15 @@ All stages but the last return rows of ``docs`` unchanged, whatever other column
 through as an empty one, and texts of any length count whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricegap.llm.decontamination import drop_contaminated
 from pricegap.llm.frames import stored
 from pricegap.llm.near_dedup import drop_near_duplicates
 from pricegap.llm.queries import quality_model, read_table, standard_mix, token_digests
-from pricegap.session import scratch_folder
+from pricegap.session import build_session, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame
     for _, stage in refining:
         docs = stored(stage(spark, docs, sf_dir))
     return stored(finish(spark, docs, sf_dir, store))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a token store for training.")
+    parser.add_argument("source", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("store", help="new folder for the token store")
+    options = parser.parse_args()
+    written = run(build_session(), options.source, options.store)
+    print("{} documents, {} tokens".format(*written.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()))
+
+
+if __name__ == "__main__":
+    main()
