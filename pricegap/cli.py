@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.money import PAYOUT_RATIO
-from pricegap.jobs import catalog, daily, imports, monitor, offers, picks
+from pricegap.jobs import catalog, daily, imports, logs, monitor, offers, picks
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, Search, in_display_order, search_feed
 from pricegap.operators.files import RECENCIES
 from pricegap.operators.sketches import trailing_reach
 from pricegap.plans import named_queries
 from pricegap.session import build_session
 from pricegap.sources.database import Database
-from pricegap.sources.tables import ALERTS, FEED, OFFER_LOG, PRICE_HISTORY, Table
+from pricegap.sources.tables import FEED, OFFER_LOG, Table
 from pricegap.sources.warehouse import Warehouse
 from pricegap.streaming import exports, observations, retail
 from pricegap.streaming.runner import Pace
@@ -114,6 +114,7 @@ def _catalog_commands(command: Callable) -> None:
 
     command("load", "load the newest export", lambda warehouse, _: catalog.load_catalog(warehouse))
     command("backfill", "rebuild catalog and snapshots", lambda warehouse, _: catalog.backfill_catalog(warehouse))
+    command("catch-up", "load all pending exports in turn", lambda warehouse, _: catalog.catch_up_catalog(warehouse))
     command("merge", "upsert all exports into the variants", lambda warehouse, _: catalog.merge_exports(warehouse))
     command("sizes", "extract sizes from the variants' specs", lambda warehouse, _: catalog.enrich_sizes(warehouse))
     option = command("archive", "snapshot the catalog under a date", _archive)
@@ -143,11 +144,11 @@ def _monitor_commands(command: Callable) -> None:
     option = command("monitor", "watch for changes in price and stock", _monitor)
     option("--minutes", type=float, default=monitor.INTERVAL.total_seconds() / 60, help="pause between cycles")
     option("--cycles", type=int, help="stop after this many")
-    option("--quiet-start", action="store_true", help="let the first cycle only save states for keys without history")
+    option("--no-quiet-start", dest="quiet_start", action="store_false", help="compare in the first cycle too")
     option("--log-alerts", action="store_true", help="write each alert to the log as well as to the table of alerts")
     command("seed", "save first states from the observations", _seed)
     command("replay", "rebuild a price history from the observations", _replay)
-    command("compact", "merge the many small batches of the offer log, price history and alerts", _compact)
+    command("compact", "rewrite the logs' many small batches by day", lambda warehouse, _: logs.compact_logs(warehouse))
 
     option = command("stream", "run a streaming job", _stream)
     option("name", choices=STREAMS)
@@ -241,7 +242,7 @@ def _reach(warehouse: Warehouse, options: Options) -> None:
     _deliver(trailing_reach(picks.store_pick_sketches(warehouse, options.since), options.days), options)
 
 
-def _dashboard(warehouse: Warehouse, options: Options) -> str:
+def _dashboard(warehouse: Warehouse, options: Options) -> picks.FeedReport:
     return picks.publish_feed(warehouse, options.market_url, options.listing_url)
 
 
@@ -264,11 +265,6 @@ def _replay(warehouse: Warehouse, _: Options) -> str:
     return f"{monitor.replay_history(warehouse).count()} seeds and changes"
 
 
-def _compact(warehouse: Warehouse, _: Options) -> None:
-    for log in (OFFER_LOG, PRICE_HISTORY, ALERTS):
-        warehouse.compact(log)
-
-
 def _stream(warehouse: Warehouse, options: Options) -> None:
     interval = None if options.seconds is None else timedelta(seconds=options.seconds)
     lateness = None if options.late_days is None else timedelta(days=options.late_days)

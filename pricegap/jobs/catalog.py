@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pricegap.functions.exports import export_date
 from pricegap.functions.times import start_of
 from pricegap.operators import catalog, exports, profiling
 from pricegap.operators.integrity import key_problems
@@ -48,14 +49,20 @@ class SizeReport:
 
 
 @dataclass(frozen=True)
-class LoadSteps:
-    """What a load did on its way: the lines that each cleaning rule ``removed``, and the rows that it archived."""
+class CleaningReport:
+    """An export's lines, and those that each cleaning rule removes, in the order of the rules."""
 
-    lines_read: int
-    removed: dict[str, int]
-    products_archived: int
-    variants_archived: int
-    sizes: SizeReport | None
+    rows_read: int
+    removed_has_average: int
+    removed_sales_bucket: int
+    removed_category: int
+    removed_spec_prefix: int
+
+
+@dataclass(frozen=True)
+class ArchiveReport:
+    products_archived: int = 0
+    variants_archived: int = 0
 
 
 @dataclass(frozen=True)
@@ -67,7 +74,8 @@ class LoadReport:
     product_count: int
     variant_count: int
     snapshot_dates: int
-    steps: LoadSteps | None = field(default=None, compare=False)
+    cleaning: CleaningReport | None = field(default=None, compare=False)
+    archived: ArchiveReport | None = field(default=None, compare=False)
 
     @property
     def failed(self) -> bool:
@@ -78,6 +86,7 @@ class LoadReport:
 class BackfillReport:
     loaded: list[str]
     refused: dict[str, str]
+    newest: Export | None
 
 
 @dataclass(frozen=True)
@@ -97,13 +106,24 @@ def newest_export(warehouse: Warehouse) -> Export | None:
     return Export(newest.file_name, newest.load_date) if newest else None
 
 
+def export_lines(warehouse: Warehouse, export: Export) -> DataFrame:
+    return warehouse.read(EXPORT_ROWS).where(F.col("file_name") == export.file_name)
+
+
+def report_cleaning(warehouse: Warehouse, export: Export) -> CleaningReport:
+    rules = sorted(profiling.cleaning_funnel(export_lines(warehouse, export)).collect(), key=lambda rule: rule.step)
+    return CleaningReport(rules[0].rows_before, *(rule.rows_removed for rule in rules))
+
+
 def load_catalog(warehouse: Warehouse) -> LoadReport:
     """Load the newest export if it is valid, and report the catalog's totals either way."""
     export = newest_export(warehouse)
-    steps, refusal = None, None if export else "there is no dated export"
+    cleaning = archived = None
+    refusal = None if export else "there is no dated export"
     if export:
+        cleaning = report_cleaning(warehouse, export)
         try:
-            steps = replace_catalog(warehouse, export)
+            archived, _ = replace_catalog(warehouse, export)
         except LoadRefused as refused:
             refusal = str(refused)
     snapshots = warehouse.read(VARIANT_SNAPSHOTS, missing_ok=True)
@@ -112,21 +132,22 @@ def load_catalog(warehouse: Warehouse) -> LoadReport:
         variant_count=warehouse.read(VARIANTS, missing_ok=True).groupBy().count(),
         snapshot_dates=snapshots.agg(F.count_distinct("load_date")),
     )
-    report = LoadReport(export and export.file_name, refusal, **totals, steps=steps)
+    report = LoadReport(export and export.file_name, refusal, **totals, cleaning=cleaning, archived=archived)
     log.log(logging.ERROR if refusal else logging.INFO, "%s", report)
     return report
 
 
-def replace_catalog(warehouse: Warehouse, export: Export, with_sizes: bool = False) -> LoadSteps:
+def replace_catalog(
+    warehouse: Warehouse, export: Export, with_sizes: bool = False
+) -> tuple[ArchiveReport, SizeReport | None]:
     """Check an export, archive the stored catalog under its date, and publish it as the new catalog.
 
     Archiving adds only what is missing and publishing is the last step, so after a stop the old catalog is
     still whole and the load can simply be repeated. With ``with_sizes`` the variants are published with
     their sizes extracted, which saves writing them twice.
     """
-    raw = warehouse.read(EXPORT_ROWS).where(F.col("file_name") == export.file_name)
-    # The funnel has a row per rule.
-    verdict, funnel = side_by_side(warehouse.spark, [key_problems(raw).first, profiling.cleaning_funnel(raw).collect])
+    raw = export_lines(warehouse, export)
+    verdict = key_problems(raw).first()
     if not verdict.loadable:
         raise LoadRefused(_describe(verdict))
     archived = archive_catalog(warehouse, export.load_date)
@@ -136,9 +157,8 @@ def replace_catalog(warehouse: Warehouse, export: Export, with_sizes: bool = Fal
     created = {"created_at": start_of(export.load_date)}
     contents = {PRODUCTS: products.withColumns(created), VARIANTS: variants.withColumns(created)}
     counts = [*(rows.count for rows in archived), lambda: _count_sizes(variants) if with_sizes else None]
-    _, *counted = side_by_side(warehouse.spark, [partial(warehouse.replace, contents), *counts])
-    funnel.sort(key=lambda rule: rule.step)
-    return LoadSteps(funnel[0].rows_before, {rule.rule: rule.rows_removed for rule in funnel}, *counted)
+    _, *counted, sizes = side_by_side(warehouse.spark, [partial(warehouse.replace, contents), *counts])
+    return ArchiveReport(*counted), sizes
 
 
 def archive_catalog(warehouse: Warehouse, load_date: date) -> list[DataFrame]:
@@ -167,37 +187,30 @@ def enrich_sizes(warehouse: Warehouse) -> SizeReport:
 
 
 def backfill_catalog(warehouse: Warehouse) -> BackfillReport:
-    """Rebuild the catalog and its snapshots as if every valid export had been loaded in date order.
+    """Rebuild the catalog and its snapshots as if every valid export had been loaded in date order."""
+    report, loaded, snapshots = _load_in_date_order(warehouse, date.min)
+    warehouse.replace(dict(zip((PRODUCTS, VARIANTS, PRODUCT_SNAPSHOTS, VARIANT_SNAPSHOTS), loaded + snapshots)))
+    return report
 
-    Each load would archive the export before it, so all loads are done in one pass: the last valid export
-    becomes the catalog, and every other one the snapshot dated by its successor.
-    """
-    raw = warehouse.read(EXPORT_ROWS)
-    # One row per calendar day at most.
-    files = sorted(exports.only_dated(key_problems(raw)).collect(), key=lambda file: file.load_date)
-    accepted = [file for file in files if file.loadable]
-    report = BackfillReport(
-        [file.file_name for file in accepted],
-        {file.file_name: _describe(file) for file in files if not file.loadable},
-    )
-    replaced_on = {file.file_name: successor.load_date for file, successor in pairwise(accepted)}
-    schedule = pa.table(
-        {
-            "file_name": pa.array(report.loaded, pa.string()),
-            "created_at": pa.array([file.load_date for file in accepted], pa.date32()),
-            "load_date": pa.array(map(replaced_on.get, report.loaded), pa.date32()),
-        }
-    )
-    dates = F.broadcast(warehouse.spark.createDataFrame(schedule))
 
-    def load(file_names: list[str]) -> list[DataFrame]:
-        rows = exports.clean(raw.where(F.col("file_name").isin(file_names)))
-        return [part.join(dates, "file_name") for part in _split(rows)]
+def catch_up_catalog(warehouse: Warehouse) -> BackfillReport:
+    """Load, in date order, every valid export that is not older than the newest one in the stored products.
 
-    contents = load(report.loaded[-1:]) + load(report.loaded[:-1])
-    warehouse.replace(dict(zip((PRODUCTS, VARIANTS, PRODUCT_SNAPSHOTS, VARIANT_SNAPSHOTS), contents)))
-    for refusal in report.refused.values():
-        log.warning("refused: %s", refusal)
+    Existing snapshots win and publishing comes last, so after a stop the job can simply be repeated.
+    """
+    stored = [warehouse.read(table, missing_ok=True) for table in (PRODUCTS, VARIANTS)]
+    since = stored[0].select("file_name").distinct().agg(F.max(export_date("file_name"))).first()[0] or date.min
+    report, loaded, snapshots = _load_in_date_order(warehouse, since)
+
+    def archive(history: Table, key: str, current: DataFrame, passed: DataFrame) -> None:
+        rows = passed.unionByName(current.withColumn("load_date", export_date(F.lit(report.loaded[0]))), True)
+        existing = warehouse.read(history, missing_ok=True).where(F.col("load_date") >= since)
+        warehouse.append(history, rows.join(existing, [key, "load_date"], "anti"))
+
+    if report.loaded:
+        histories = zip((PRODUCT_SNAPSHOTS, VARIANT_SNAPSHOTS), ("spu_id", "sku_id"), stored, snapshots)
+        side_by_side(warehouse.spark, (partial(archive, *history) for history in histories))
+        warehouse.replace(dict(zip((PRODUCTS, VARIANTS), loaded)))
     return report
 
 
@@ -236,6 +249,41 @@ def store_variant_layouts(warehouse: Warehouse, parts: Mapping[str, DataFrame])
     return warehouse.read(VARIANT_HISTORY)
 
 
+def _load_in_date_order(warehouse: Warehouse, since: date) -> tuple[BackfillReport, list[DataFrame], list[DataFrame]]:
+    """The report, the products and variants, and their snapshots, that loading the exports from a date on gives.
+
+    Each load would archive the export before it, so all loads are done in one pass: the last valid export
+    becomes the catalog, and every other one the snapshot dated by its successor.
+    """
+    raw = warehouse.read(EXPORT_ROWS)
+    # One row per calendar day at most.
+    files = exports.only_dated(key_problems(raw)).collect()
+    files = sorted((file for file in files if file.load_date >= since), key=lambda file: file.load_date)
+    accepted = [Export(file.file_name, file.load_date) for file in files if file.loadable]
+    report = BackfillReport(
+        [file.file_name for file in accepted],
+        {file.file_name: _describe(file) for file in files if not file.loadable},
+        accepted[-1] if accepted else None,
+    )
+    for refusal in report.refused.values():
+        log.warning("refused: %s", refusal)
+    replaced_on = {file.file_name: successor.load_date for file, successor in pairwise(accepted)}
+    schedule = pa.table(
+        {
+            "file_name": pa.array(report.loaded, pa.string()),
+            "created_at": pa.array([file.load_date for file in accepted], pa.date32()),
+            "load_date": pa.array(map(replaced_on.get, report.loaded), pa.date32()),
+        }
+    )
+    dates = F.broadcast(warehouse.spark.createDataFrame(schedule))
+
+    def load(file_names: list[str]) -> list[DataFrame]:
+        rows = exports.clean(raw.where(F.col("file_name").isin(file_names)))
+        return [part.join(dates, "file_name") for part in _split(rows)]
+
+    return report, load(report.loaded[-1:]), load(report.loaded[:-1])
+
+
 def _count_sizes(enriched: DataFrame) -> SizeReport:
     """Counting reads a few columns again, which is cheaper than holding all of them for a second use."""
     return SizeReport(*enriched.agg(*(F.count_if(flag.name) for flag in fields(SizeReport))).first())

@@ -6,11 +6,10 @@ recover from any stop is to run the day again.
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, time
 from decimal import Decimal
-
-from pyspark.sql import functions as F
+from functools import partial
 
 from pricegap.functions.exports import LOAD_RULES
 from pricegap.functions.money import PAYOUT_RATIO
@@ -18,8 +17,8 @@ from pricegap.jobs import catalog, imports, offers, picks
 from pricegap.operators.catalog import size_coverage
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL
 from pricegap.operators.integrity import reconcile
-from pricegap.session import measure
-from pricegap.sources.tables import EXPORT_ROWS, PRODUCTS, VARIANTS
+from pricegap.session import side_by_side
+from pricegap.sources.tables import PRODUCTS, VARIANTS
 from pricegap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,10 +52,7 @@ DEFAULTS = Settings()
 
 @dataclass(frozen=True)
 class IngestReport:
-    """``action`` is what was done with the export; it is None if there was none. Failures have no counts.
-
-    ``steps`` tells what the load did, or only what size extraction did if no load was needed.
-    """
+    """``action`` is what was done with the export; it is None if there was none. A refusal has only ``cleaning``."""
 
     file_name: str | None = None
     run_day: date | None = None
@@ -70,7 +66,9 @@ class IngestReport:
     in_stock_count: int | None = None
     marker_count: int | None = None
     unsized: int | None = None
-    steps: catalog.LoadSteps | catalog.SizeReport | None = None
+    cleaning: catalog.CleaningReport | None = None
+    archived: catalog.ArchiveReport | None = None
+    sizes: catalog.SizeReport | None = None
 
     @property
     def failed(self) -> bool:
@@ -79,12 +77,12 @@ class IngestReport:
 
 @dataclass
 class DayReport:
-    """How each stage ended, with its own report; ``feed`` is the published folder."""
+    """How each stage ended, with its own report."""
 
     stages: dict[str, str] = field(default_factory=lambda: dict.fromkeys(("ingest", "pick", "report"), SKIPPED))
     ingest: IngestReport | None = None
     pick: picks.PickReport | None = None
-    feed: str | None = None
+    feed: picks.FeedReport | None = None
     errors: list[Exception] = field(default_factory=list, repr=False)
 
     @property
@@ -92,8 +90,8 @@ class DayReport:
         return FAILED in self.stages.values()
 
 
-def run_ingest(warehouse: Warehouse, settings: Settings = DEFAULTS) -> IngestReport:
-    """Load the newest export unless it is already in place, extract sizes, and look up that day's styles."""
+def refresh_catalog(warehouse: Warehouse, settings: Settings = DEFAULTS) -> IngestReport:
+    """Load the newest export unless it is already in place, and extract sizes. The report has no lookups."""
     if settings.inbox:
         imports.land_exports(warehouse, settings.inbox, brands=settings.brands)
     export = catalog.newest_export(warehouse)
@@ -102,38 +100,37 @@ def run_ingest(warehouse: Warehouse, settings: Settings = DEFAULTS) -> IngestRep
         return IngestReport()
 
     # All load rules count here. Expecting lines that a load drops would force a reload on every run.
-    raw = warehouse.read(EXPORT_ROWS).where(F.col("file_name") == export.file_name)
     stored = warehouse.read(PRODUCTS, missing_ok=True), warehouse.read(VARIANTS, missing_ok=True)
-    action = reconcile(raw, *stored, LOAD_RULES).select("action").first().action
+    decision = reconcile(catalog.export_lines(warehouse, export), *stored, LOAD_RULES).select("action")
+    checks = [decision.first, partial(catalog.report_cleaning, warehouse, export)]
+    (action,), cleaning = side_by_side(warehouse.spark, checks)
+    report = IngestReport(export.file_name, export.load_date, action, cleaning=cleaning)
     if action in ("load", "reload"):
         try:
-            steps = catalog.replace_catalog(warehouse, export, with_sizes=True)
+            archived, sizes = catalog.replace_catalog(warehouse, export, with_sizes=True)
         except catalog.LoadRefused as refusal:
             log.error("refused: %s", refusal)
-            return IngestReport(export.file_name, export.load_date, REFUSED)
+            return replace(report, action=REFUSED)
     else:
-        steps = catalog.enrich_sizes(warehouse)
-
-    lookups = offers.run_lookups(warehouse, export.load_date, price_floor=settings.price_floor)
-    totals = measure(
-        products=warehouse.read(PRODUCTS).groupBy().count(),
-        variants=size_coverage(warehouse.read(VARIANTS)).select(F.struct("*")),
-    )
-    report = IngestReport(
-        export.file_name,
-        export.load_date,
-        action,
-        product_count=totals["products"],
-        variant_count=totals["variants"].variant_count,
-        kr_sized=totals["variants"].kr_sized,
-        apparel_sized=totals["variants"].apparel_sized,
-        styles_due=lookups.styles_due,
-        found_count=lookups.found_count,
-        in_stock_count=lookups.in_stock_count,
-        marker_count=lookups.marker_count,
-        unsized=totals["variants"].unsized,
-        steps=steps,
-    )
+        archived, sizes = catalog.ArchiveReport(), catalog.enrich_sizes(warehouse)
+
+    products = warehouse.read(PRODUCTS).groupBy().count().scalar()
+    totals = size_coverage(warehouse.read(VARIANTS)).withColumn("product_count", products).first()
+    return replace(report, archived=archived, sizes=sizes, **totals.asDict())
+
+
+def run_ingest(warehouse: Warehouse, settings: Settings = DEFAULTS) -> IngestReport:
+    """Refresh the catalog, and look up the styles that are due on the day of its export."""
+    report = refresh_catalog(warehouse, settings)
+    if not report.failed:
+        lookups = offers.run_lookups(warehouse, report.run_day, price_floor=settings.price_floor)
+        report = replace(
+            report,
+            styles_due=lookups.styles_due,
+            found_count=lookups.found_count,
+            in_stock_count=lookups.in_stock_count,
+            marker_count=lookups.marker_count,
+        )
     log.info("%s", report)
     return report
 

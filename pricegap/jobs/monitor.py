@@ -65,16 +65,18 @@ def deliver_alerts(warehouse: Warehouse, notify: Notifier | None = None) -> int:
     return number
 
 
-def run_cycle(warehouse: Warehouse, now: datetime, seeds_only: bool = False) -> CycleReport:
+def run_cycle(warehouse: Warehouse, now: datetime, quiet: bool = False) -> CycleReport:
     """Compare both markets as they stand with the saved states, and append the seeds and changes.
 
-    With ``seeds_only`` just the keys without history are looked at, and changes are left to the next cycle.
+    A ``quiet`` cycle only seeds the keys without history, and leaves any changes to the next one.
     """
     history = warehouse.read(PRICE_HISTORY, missing_ok=True)
     offers = current_offers(warehouse.read(OFFER_LOG))
     watched = market_intersection(*warehouse.read_together(PRODUCTS, VARIANTS), offers)
     compared = monitor.compare_with_history(watched, history, wall_clock(now)).drop("sizes")
-    with cached(compared.where(F.isnull("previous")) if seeds_only else compared) as compared:
+    if quiet:
+        compared = compared.withColumn("previous", F.when(F.isnotnull("previous"), F.col("state")))
+    with cached(compared):
         counts = monitor.cycle_summary(compared).first()
         if counts.seeded or counts.changed:
             appended = _save(warehouse, compared.where(is_news()), history)
@@ -91,25 +93,26 @@ def watch(
     cycles: int | None = None,
     notify: Notifier | None = None,
     clock: Callable[[], datetime] = datetime.now,
-    quiet_start: bool = False,
+    quiet_start: bool = True,
 ) -> Iterator[CycleReport | None]:
     """Run cycles ``interval`` apart, forever unless ``cycles`` is given, and deliver their alerts.
 
     A cycle that fails is logged and yields None, and the next one makes up for its alerts. With ``quiet_start``
     the first cycle only saves seeds.
     """
-    report = None
+    may_owe_alerts = True
     for number in count() if cycles is None else range(cycles):
         if number:
             time.sleep(interval.total_seconds())
-        may_owe_alerts = report is None
+        quiet = quiet_start and not number
         try:
-            report = run_cycle(warehouse, clock(), seeds_only=quiet_start and not number)
-            if report.changed or may_owe_alerts:
+            report = run_cycle(warehouse, clock(), quiet)
+            if not quiet and (report.changed or may_owe_alerts):
                 deliver_alerts(warehouse, notify)
+                may_owe_alerts = False
         except Exception:
             log.exception("the monitor cycle failed; the next one starts from the saved history")
-            report = None
+            report, may_owe_alerts = None, True
         yield report
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.money import PAYOUT_RATIO, pick_reason
+from pricegap.functions.records import or_zero
 from pricegap.functions.times import wall_clock
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, build_feed, in_display_order
 from pricegap.operators.offers import current_offers
@@ -43,6 +44,13 @@ class PickReport:
     summary: DataFrame | None = field(default=None, repr=False, compare=False)
 
 
+@dataclass(frozen=True)
+class FeedReport:
+    location: str
+    feed_rows: int
+    published_at: datetime
+
+
 def run_picks(
     warehouse: Warehouse,
     run_at: datetime,
@@ -74,19 +82,32 @@ def publish_feed(
     market_url: str = MARKET_SEARCH_URL,
     listing_url: str = LISTING_URL,
     published_at: datetime | None = None,
-) -> str:
-    """Replace the dashboard's feed, its counts per date and its time (by default now), and return the feed's folder.
+) -> FeedReport:
+    """Replace the dashboard's feed, its counts per date and its time of publication (by default now) together.
 
     The feed is JSON lines. Read in order of their names, its files are in display order.
     """
     pick_log = warehouse.read(PICK_LOG, missing_ok=True)
     feed = build_feed(pick_log, warehouse.read(OFFER_LOG), market_url, listing_url)
-    time = wall_clock(published_at or datetime.now()).alias("published_at")
+    published_at = published_at or datetime.now()
+    time = F.lit(f"{published_at:%Y-%m-%d %H:%M:%S}").alias("published_at")
     status = warehouse.spark.range(1, numPartitions=1).select(time)
     warehouse.replace({FEED: in_display_order(feed), FEED_DATES: picks_per_day(pick_log), FEED_STATUS: status})
-    location = warehouse.location(FEED)
-    log.info("published the feed in %s", location)
-    return location
+    report = FeedReport(warehouse.location(FEED), warehouse.read(FEED).count(), published_at)
+    log.info("%s", report)
+    return report
+
+
+def feed_status(warehouse: Warehouse) -> DataFrame:
+    """One row on the feed as a reader finds it: when it was published, how large it is and how far it reaches."""
+    feed, dates, status = warehouse.read_together(FEED, FEED_DATES, FEED_STATUS)
+    covered = dates.agg(
+        F.count("*").alias("date_count"),
+        or_zero(F.sum("pick_count")).alias("pick_count"),
+        F.max("snap_date").alias("latest_snap_date"),
+    )
+    rows = feed.groupBy().count()
+    return covered.select(status.scalar().alias("published_at"), rows.scalar().alias("feed_rows"), "*")
 
 
 def store_pick_sketches(warehouse: Warehouse, since: date | None = None) -> DataFrame:

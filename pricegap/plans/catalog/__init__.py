@@ -59,10 +59,12 @@ def catalog_load_backfill(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def product_snapshot_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Rebuild the catalog from all exports, and return the products that the load of each date archived."""
+    """Load all pending exports and the newest once more, and return the product snapshots that this leaves."""
     warehouse = Warehouse.scratch(spark, source)
-    jobs.backfill_catalog(warehouse)
-    return warehouse.read(PRODUCT_SNAPSHOTS).select("spu_id", "load_date", *PRODUCT_ATTRIBUTES, "file_name")
+    if newest := jobs.catch_up_catalog(warehouse).newest:
+        jobs.replace_catalog(warehouse, newest)
+    snapshots = warehouse.read(PRODUCT_SNAPSHOTS, missing_ok=True)
+    return snapshots.select("spu_id", "load_date", *PRODUCT_ATTRIBUTES, "file_name")
 
 
 def catalog_merge(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,25 +1,31 @@
 """Queries that run a whole day."""
 
-from dataclasses import asdict
+from collections.abc import Sequence
+from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegap.functions.times import day_of
 from pricegap.jobs import daily as jobs
+from pricegap.jobs.catalog import CleaningReport, SizeReport
 from pricegap.sources.tables import PICK_LOG
 from pricegap.sources.warehouse import Source, Warehouse
 
 
+def morning_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Load the newest export and extract sizes, and return what that did as one row; no row without an export."""
+    report = jobs.refresh_catalog(Warehouse.scratch(spark, source))
+    cleaning, sizes = ([field.name for field in fields(part)] for part in (CleaningReport, SizeReport))
+    figures = (*cleaning, "variants_archived", "products_archived", "variant_count", *sizes, "unsized")
+    return _as_row(spark, report, figures)
+
+
 def daily_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Run the morning's ingest, and return its totals as one row; no row if there is no export."""
-    report = jobs.run_ingest(Warehouse.scratch(spark, source))
-    columns = (
-        F.lit(value).cast("string" if name in ("file_name", "action") else "bigint").alias(name)
-        for name, value in asdict(report).items()
-        if name not in ("run_day", "unsized", "steps")
-    )
-    return spark.range(1 if report.file_name else 0, numPartitions=1).select(*columns)
+    catalog = ("product_count", "variant_count", "kr_sized", "apparel_sized")
+    lookups = ("styles_due", "found_count", "in_stock_count", "marker_count")
+    return _as_row(spark, jobs.run_ingest(Warehouse.scratch(spark, source)), catalog + lookups)
 
 
 def daily_run(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,3 +37,13 @@ def daily_run(spark: SparkSession, source: Source) -> DataFrame:
     item = ("sku_id", "spu_id", "style_id", "brand", "item_name", "size_kr", "cn_lowest", "est_payout")
     offer = ("offer_price", "goods_no", "offer_name", "margin", "cn_margin", "cn_margin_pct")
     return picks.select(*item, *offer, day_of("snapshot_at").alias("snap_date"))
+
+
+def _as_row(spark: SparkSession, report: jobs.IngestReport, figures: Sequence[str]) -> DataFrame:
+    """The file, the action, and some figures of the report or its parts; null where it has none."""
+    known = asdict(report)
+    for part in filter(None, (report.cleaning, report.archived, report.sizes)):
+        known |= asdict(part)
+    types = {"file_name": "string", "action": "string", **dict.fromkeys(figures, "bigint")}
+    columns = (F.lit(known.get(name)).cast(kind).alias(name) for name, kind in types.items())
+    return spark.range(1 if report.file_name else 0, numPartitions=1).select(*columns)

@@ -34,10 +34,11 @@ def monitor_cycle(spark: SparkSession, source: Source) -> DataFrame:
     return appended.select(*KEY, "kind", "sku_id", "goods_no", *STATE_FIELDS, *PREVIOUS_FIELDS)
 
 
-def monitor_quiet_start(spark: SparkSession, source: Source) -> DataFrame:
+def monitor_first_cycle(spark: SparkSession, source: Source) -> DataFrame:
     """Start the monitor from the two markets as they stand, without alerts, and return the seeds that it saved."""
-    appended = jobs.run_cycle(Warehouse.scratch(spark, source), datetime.now(), seeds_only=True).appended
-    return appended.select(*KEY, "sku_id", "goods_no", *STATE_FIELDS)
+    appended = jobs.run_cycle(Warehouse.scratch(spark, source), datetime.now(), quiet=True).appended
+    figures = ("cn_lowest", "est_payout", "avg_30_day", "total_sales", "offer_price")
+    return appended.select(*KEY, "style_id", "brand", "item_name", "goods_no", *figures, "in_stock")
 
 
 def monitor_seed(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries on current picks, saved picks and the dashboard's feed."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from pricegap.session import checkpoint
 from pricegap.sources.tables import FEED, OFFER_LOG, PICK_LOG, PRODUCTS, VARIANTS
 from pricegap.sources.warehouse import Source, Warehouse, read
 
+# The default times of feed_publication.
+PUBLICATIONS = ("2025-03-27 09:45:00", "2025-04-02 13:05:00")
+
 _MARGINS = ("margin", "margin_pct", "cn_margin", "cn_margin_pct")
 _PICKED_ITEM = ("sku_id", "spu_id", "style_id", "brand", "item_name", "size_kr")
 _PICK = (*_PICKED_ITEM, "est_payout", "cn_lowest", "avg_30_day", "total_sales", "offer_price", "goods_no", *_MARGINS)
@@ -112,6 +116,14 @@ def dashboard_feed_export(spark: SparkSession, source: Source) -> DataFrame:
     return warehouse.read(FEED)
 
 
+def feed_publication(spark: SparkSession, source: Source, times: Sequence[str] = PUBLICATIONS) -> DataFrame:
+    """Publish the feed at each of the given times in turn, and return what a reader then finds."""
+    warehouse = Warehouse.scratch(spark, source)
+    for time in times:
+        jobs.publish_feed(warehouse, published_at=datetime.fromisoformat(time))
+    return jobs.feed_status(warehouse)
+
+
 def feed_search(spark: SparkSession, source: Source, searches: dict[str, feed.Search] | None = None) -> DataFrame:
     """The feed rows of some named searches; by default one by date, one by brand and text, and one by text."""
     searches = searches or {

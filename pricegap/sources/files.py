@@ -33,7 +33,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str, recursive: bool =
     """The ``uri`` and ``modified_at`` of each file whose name fits a shell pattern.
 
     The executors list one level of folders at a time. Unlike Spark's own listing, this keeps empty files, enters
-    folders whose names start with ``_`` or ``.``, and sends no path to the driver.
+    folders whose names start with ``_`` or ``.``, and never gathers the paths in one process.
     """
     folders, levels = spark.range(1, numPartitions=1).select(F.lit(qualified(spark, folder)).alias("uri")), []
     while True:

@@ -251,8 +251,8 @@ FEED_DATES = Table(
     file_format="json",
 )
 
-# One row: when the feed beside it was published.
-FEED_STATUS = Table("feed_status", {"published_at": TIME}, file_format="json")
+# One row: when the feed beside it was published, as YYYY-MM-DD HH:MM:SS.
+FEED_STATUS = Table("feed_status", {"published_at": "string"}, file_format="json")
 
 # One current row per variant and day on which it was seen at a profitable price.
 PICK_ALERTS = StreamTable(

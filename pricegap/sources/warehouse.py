@@ -29,8 +29,8 @@ from pricegap.session import scratch_folder, side_by_side
 from pricegap.sources.tables import StreamTable, Table
 
 _DAY = "day"
-# A version that starts with this batch holds only what had been appended, so the source's rows still count.
-_APPENDED = "appended-so-far"
+# The batch that compaction leaves. Under the second name it holds only appended rows, so the source's still count.
+_COMPACTED, _COMPACTED_APPENDS = "compacted", "compacted-appends"
 
 
 class Warehouse:
@@ -89,7 +89,12 @@ class Warehouse:
         A batch name that the table already has is a retry: nothing is written, and the rows of the first
         attempt are returned.
         """
-        folder = _batch_folder(self.location(table), batch or _unique_name())
+        location = self.location(table)
+        folder = _batch_folder(location, batch or _unique_name())
+        if batch and (compacted := self._folders.last_match(_batch_folder(location, _COMPACTED) + "*")):
+            earlier = self._load(table.plus(first_batch="string"), compacted).where(F.col("first_batch") == batch)
+            if not earlier.isEmpty():
+                return earlier.drop("first_batch")
         if not self._folders.exists(folder):
             staging = self._staging()
             _write(table, rows, staging)
@@ -106,10 +111,16 @@ class Warehouse:
         self._folders.rename(staging, f"{self.target}/versions/{number:09d}-{_unique_name()}")
 
     def compact(self, log: Table) -> None:
-        """Rewrite a log's batches as one, with few files per day. Its rows stay the same, but batch names are lost."""
+        """Rewrite a log's batches as one, with as few files per day as its size allows.
+
+        Each row notes the batch that first brought it, so that :meth:`append` still knows a retry.
+        """
         if self._folders.exists(location := self.location(log)):
-            rows = self._load(log, location).withColumn(_DAY, day_of(log.dated_by)).hint("rebalance", _DAY)
-            self.replace({log: rows}, "base" if self._hides_source(log, location) else _APPENDED)
+            noted = log.plus(first_batch="string")
+            rows = self._load(noted.plus(batch="string"), location)
+            rows = rows.withColumns({"first_batch": F.coalesce("first_batch", "batch"), _DAY: day_of(log.dated_by)})
+            name = _COMPACTED if self._hides_source(log, location) else _COMPACTED_APPENDS
+            self.replace({noted: rows.hint("rebalance", _DAY)}, name)
 
     def superseded(self) -> list[str]:
         """Table folders that a later replacement hides. They can be deleted once no reader uses them."""
@@ -142,7 +153,7 @@ class Warehouse:
 
     def _hides_source(self, table: Table, location: str) -> bool:
         is_version = location != f"{self.target}/{table.name}"
-        return is_version and not self._folders.exists(_batch_folder(location, _APPENDED))
+        return is_version and not self._folders.exists(_batch_folder(location, _COMPACTED_APPENDS))
 
     def _staging(self) -> str:
         return f"{self.target}/_staging/{_unique_name()}"

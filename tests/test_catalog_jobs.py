@@ -59,8 +59,8 @@ def test_a_load_reports_what_it_removed_and_archived(warehouse, source):
     land(source, VARIANTS, [{"sku_id": sku_id, "spu_id": 9} for sku_id in (1, 2, 3, 4)])
     land(source, VARIANT_SNAPSHOTS, [{"sku_id": 1, "load_date": date(2026, 5, 24)}])
     land(source, EXPORT_ROWS, [*export(), line("20260524", 12, total_sales="<5", size_spec="A/S")])
-    removed = {"has_average": 1, "sales_bucket": 2, "category": 1, "spec_prefix": 1}
-    assert jobs.load_catalog(warehouse).steps == jobs.LoadSteps(12, removed, 2, 3, sizes=None)
+    report = jobs.load_catalog(warehouse)
+    assert (report.cleaning, report.archived) == (jobs.CleaningReport(12, 1, 2, 1, 1), jobs.ArchiveReport(2, 3))
 
 
 @pytest.mark.parametrize("flaw", [{"sku_id": 11}, {"sku_id": None}, {"spu_id": None}, {"listing_status": None}])
@@ -110,6 +110,21 @@ def test_a_backfill_equals_loading_day_by_day(spark, warehouse, source):
     assert contents(rebuilt) == contents(warehouse)
 
 
+def test_catching_up_equals_loading_the_pending_exports_in_turn(spark, warehouse, source):
+    land(source, EXPORT_ROWS, export("20260520") + export("20260521"))
+    jobs.load_catalog(warehouse)
+    in_turn = Warehouse.scratch(spark, warehouse)
+    for rows in ([], [line("20260522", 1, spu_id=None)], [line("20260523", 1, spu_id=9)], export("20260525")):
+        land(source, EXPORT_ROWS, rows)
+        jobs.load_catalog(in_turn)
+    expected = contents(in_turn)
+    with stop_before_writing(VARIANTS), pytest.raises(Stopped):
+        jobs.catch_up_catalog(warehouse)
+    report = jobs.catch_up_catalog(warehouse)
+    assert (len(report.loaded), list(report.refused)) == (3, [export_name("20260522")])
+    assert contents(warehouse) == expected
+
+
 def test_sizes_are_added_to_an_older_layout(warehouse, source):
     rows = exports.clean(frame(EXPORT_ROWS, export()))
     warehouse.replace(

@@ -6,13 +6,13 @@ from unittest import mock
 import pytest
 
 from pricegap.cli import main
-from pricegap.functions.exports import LOAD_RULES
 from pricegap.jobs import daily
-from pricegap.jobs.catalog import LoadSteps, SizeReport
+from pricegap.jobs.catalog import ArchiveReport, CleaningReport, SizeReport
 from pricegap.jobs.monitor import watch
 from pricegap.jobs.offers import run_lookups
 from pricegap.jobs.picks import run_picks
 from pricegap.operators import lookups
+from pricegap.plans.daily import morning_report
 from pricegap.plans.picks import current_picks
 from pricegap.sources.tables import (
     EXPORT_ROWS,
@@ -86,12 +86,24 @@ def test_an_ingest_before_any_fetch_leaves_all_styles_due(warehouse, source):
     assert warehouse.read(OFFER_LOG).isEmpty()
 
 
+def test_the_morning_report_of_a_load_a_skipped_one_and_a_refused_one(spark, warehouse, source):
+    land(source, PRODUCTS, [{"spu_id": 8}, {"spu_id": 9}])
+    land(source, VARIANTS, [{"sku_id": sku_id, "spu_id": 9} for sku_id in (1, 2, 3, 4)])
+    land(source, VARIANT_SNAPSHOTS, [{"sku_id": 1, "load_date": date(2026, 5, 24)}])
+    land(source, EXPORT_ROWS, [*export(), line("20260524", 12, total_sales="<5", size_spec="A/S")])
+    assert values(morning_report(spark, warehouse))[0][1:] == ("load", 12, 1, 2, 1, 1, 3, 2, 7, 3, 2, 1, 3)
+    daily.refresh_catalog(warehouse)
+    assert values(morning_report(spark, warehouse))[0][1:] == ("accept", 12, 1, 2, 1, 1, 0, 0, 7, 3, 2, 1, 3)
+    land(source, EXPORT_ROWS, [line("20260525", 1), line("20260525", 2)])
+    assert values(morning_report(spark, warehouse))[0][1:] == ("refused", 2, 0, 0, 0, 0, *[None] * 7)
+
+
 def test_a_first_day_and_its_repeat(warehouse, source, fetched):
     land(source, EXPORT_ROWS, export())
     report = daily.run_day(warehouse)
-    steps = LoadSteps(11, dict.fromkeys(LOAD_RULES, 1), 0, 0, SizeReport(kr_set=3, apparel_set=2, apparel_cleared=1))
+    steps = CleaningReport(11, 1, 1, 1, 1), ArchiveReport(0, 0), SizeReport(3, 2, 1)
     assert report.ingest == daily.IngestReport(
-        export_name("20260524"), date(2026, 5, 24), "load", 4, 7, 3, 1, 1, 1, 1, 0, unsized=3, steps=steps
+        export_name("20260524"), date(2026, 5, 24), "load", 4, 7, 3, 1, 1, 1, 1, 0, 3, *steps
     )
     assert set(report.stages.values()) == {"succeeded"}
     assert values(warehouse.read(FEED), "size_kr", "offer_name", "snap_date") == [
@@ -129,7 +141,7 @@ def test_an_offer_that_lands_with_a_lower_seq_than_the_appended_ones_counts(spar
     warehouse.compact(OFFER_LOG)
     land(source, OFFER_LOG, [offer(0, STYLE, "2026-05-25", in_stock=False)])
     assert run_picks(warehouse, at("2026-05-25")).pick_count == current_picks(spark, warehouse).count() == 0
-    assert next(watch(warehouse)).stock_changes == 2
+    assert next(watch(warehouse, quiet_start=False)).stock_changes == 2
 
 
 def command(warehouse, *arguments: str) -> int:
@@ -172,6 +184,7 @@ def test_the_single_steps_as_commands(warehouse, source, fetched):
     land(source, OBSERVATIONS, [observation(1, "2026-05-24", size_kr="300")])
     steps = [
         "backfill",
+        "catch-up",
         "merge",
         "sizes",
         "archive 2026-05-25",
@@ -193,4 +206,4 @@ def test_the_single_steps_as_commands(warehouse, source, fetched):
     ]
     assert {command(warehouse, *step.split()) for step in steps} == {0}
     counts = [warehouse.read(table).count() for table in (VARIANT_SNAPSHOTS, OFFERS, PICK_LOG, FEED, PRICE_HISTORY)]
-    assert counts == [7, 1, 1, 1, 3]
+    assert counts == [14, 1, 1, 1, 3]

@@ -100,7 +100,7 @@ def test_every_alert_is_delivered_after_a_failed_notifier_and_a_restart(warehous
     land(source, OFFER_LOG, [offer(3, "AB-1", "2026-05-26", 30)])
     with stop_before_writing(ALERTS):
         assert next(cycles) is None
-    assert next(jobs.watch(warehouse)).changed == 0
+    assert next(jobs.watch(warehouse, quiet_start=False)).changed == 0
     assert values(warehouse.read(ALERTS)) == values(jobs.alerts(warehouse.read(PRICE_HISTORY)))
     assert warehouse.read(ALERTS).count() == 3000
 
@@ -110,7 +110,8 @@ def test_a_quiet_start_seeds_from_the_markets_and_leaves_changes_to_the_next_cyc
     land(source, VARIANTS, [{"sku_id": 13, "spu_id": 1, "size_kr": "270"}])
     land(source, OFFER_LOG, [offer(1, "AB-1", "2026-05-24")])
     land(source, PRICE_HISTORY, [{"seq": 7, "spu_id": 1, "size_kr": "265", "snapshot_at": at("2026-05-01")}])
-    cycles = jobs.watch(warehouse, timedelta(0), quiet_start=True)
-    assert values(next(cycles).appended, "size_kr", "kind") == [("270", "seed")]
+    cycles = jobs.watch(warehouse, timedelta(0))
+    first = next(cycles)
+    assert (first.checked, first.changed, values(first.appended, "size_kr", "kind")) == (2, 0, [("270", "seed")])
     assert not warehouse.exists(ALERTS)
     assert values(next(cycles).appended, "size_kr", "kind") == [("265", "change")]

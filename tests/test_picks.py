@@ -10,19 +10,10 @@ import pytest
 
 from pricegap.jobs import catalog
 from pricegap.jobs.offers import upsert_offers
-from pricegap.jobs.picks import publish_feed, run_picks
+from pricegap.jobs.picks import FeedReport, feed_status, publish_feed, run_picks
 from pricegap.operators import offers, picks
 from pricegap.plans.picks import current_picks, purchase_plan
-from pricegap.sources.tables import (
-    EXPORT_ROWS,
-    FEED_DATES,
-    FEED_STATUS,
-    OFFER_LOG,
-    OFFERS,
-    PICK_LOG,
-    PRODUCTS,
-    VARIANTS,
-)
+from pricegap.sources.tables import EXPORT_ROWS, FEED_DATES, OFFER_LOG, OFFERS, PICK_LOG, PRODUCTS, VARIANTS
 from tests.samples import export, marker, offer
 from tests.support import Stopped, at, data_dir, frame, land, stop_before_writing, values
 
@@ -111,16 +102,18 @@ def test_the_feed_is_ordered_json_and_replaces_the_last_one(warehouse, source):
         item = {"spu_id": 1, "style_id": "A", "brand": brand, "size_kr": size_kr, "goods_no": "9001"}
         return {"pick_id": pick_id, "snapshot_at": at(day), **item}
 
-    def lines(folder: str) -> list[str]:
-        files = sorted(Path(urlsplit(folder).path).glob("*/part-*.json"))
-        return [line for file in files for line in file.read_text(encoding="utf-8").splitlines()]
+    def lines(report: FeedReport) -> list[str]:
+        files = sorted(Path(urlsplit(report.location).path).glob("*/part-*.json"))
+        found = [line for file in files for line in file.read_text(encoding="utf-8").splitlines()]
+        assert len(found) == report.feed_rows
+        return found
 
     land(source, OFFER_LOG, [offer(seq, "A", "2026-05-24", product_name="러닝화") for seq in (1, 2)])
     land(source, PICK_LOG, [pick(1, "Bolt", "95"), pick(2, "bolt ", "100"), pick(3, "acme", "9"), pick(4, "acme", "9")])
     assert len(lines(publish_feed(warehouse))) == 3
     land(source, PICK_LOG, [pick(5, None, None, "2026-05-25")])
-    written = lines(publish_feed(warehouse, published_at=at("2026-05-25 07:30")))
-    assert values(warehouse.read(FEED_STATUS)) == [at("2026-05-25 07:30")]
+    written = lines(publish_feed(warehouse, published_at=at("2026-05-25 19:30")))
+    assert values(feed_status(warehouse)) == [("2026-05-25 19:30:00", 4, 2, 5, at("2026-05-25").date())]
     order = [(row["brand"], row["size_kr"]) for row in map(json.loads, written)]
     assert order == [("", ""), ("acme", "9"), ("bolt ", "100"), ("Bolt", "95")]
     assert all("러닝화" in line for line in written)

@@ -95,10 +95,13 @@ def test_compaction_merges_files_and_changes_no_row(warehouse, source, replaced)
     land(source, OFFER_LOG, lookups(19))
     if replaced:
         warehouse.replace({OFFER_LOG: OFFER_LOG.empty(warehouse.spark)})
-    for _ in range(2):
-        warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(20, 21)))
+    for batch in ("007", None):
+        warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(20, 21)), batch)
         before = values(warehouse.read(OFFER_LOG))
+        with stop_before_writing(OFFER_LOG), pytest.raises(Stopped):
+            warehouse.compact(OFFER_LOG)
         warehouse.compact(OFFER_LOG)
+        assert values(warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(28)), "007"), "seq") == [20, 20, 21, 21]
         assert values(warehouse.read(OFFER_LOG)) == before
     assert sum(warehouse.target in file for file in warehouse.read(OFFER_LOG).inputFiles()) == 2
     land(source, OFFER_LOG, lookups(22))

@@ -142,9 +142,9 @@ def test_unread_spec_shapes(run):
 
 
 def test_variants_as_of_each_day(run):
-    loads = [(21, 100, "20260520"), (24, 200, "20260521")]
+    loads = [(21, 100, export_name("20260520")), (24, 200, export_name("20260521"))]
     tables = {
-        VARIANT_SNAPSHOTS: [{**snapshot(1, day, price), "file_name": export_name(stamp)} for day, price, stamp in loads],
+        VARIANT_SNAPSHOTS: [{**snapshot(1, day, price), "file_name": name} for day, price, name in loads],
         VARIANTS: [variant(1, 1, 300, file_name=export_name(STAMP))],
     }
     assert run("variants_as_of", tables, day=date(2026, 5, 19)) == []
@@ -152,12 +152,13 @@ def test_variants_as_of_each_day(run):
     assert prices == [[100], [200], [200], [300]]
 
 
-def test_product_snapshots_hold_the_first_kept_line_of_the_export_before(run):
-    refused = [line("20260525", 1), line("20260525", 2)]
-    lines = [*export(STAMP), *refused, line("20260526", 1, item_name="Renamed"), line("20260527", 1)]
-    assert run("product_snapshot_history", {EXPORT_ROWS: lines}, "load_date", "spu_id", "item_name") == [
-        *((date(2026, 5, 26), *named) for named in [(1, "Runner"), (2, "Tee"), (3, "Court"), (5, "Cap")]),
-        (date(2026, 5, 27), 1, "Renamed"),
+def test_product_snapshots_after_catching_up_and_a_rerun(run):
+    lines = [line("20260520", 1, spu_id=7), *export(STAMP), line("20260525", 1), line("20260525", 2)]
+    lines += [line("20260526", 1, item_name="Renamed"), line("20260526", 2, spu_id=8, sku_id=81, item_name="New")]
+    tables = {PRODUCTS: [product(9, "A", item_name="Stored", file_name=export_name("20260522"))], EXPORT_ROWS: lines}
+    assert run("product_snapshot_history", tables, "load_date", "spu_id", "item_name") == [
+        (date(2026, 5, 24), 9, "Stored"),
+        *((date(2026, 5, 26), *named) for named in [(1, "Runner"), (2, "Tee"), (3, "Court"), (5, "Cap"), (8, "New")]),
     ]
 
 
@@ -183,7 +184,10 @@ def test_match_summary_counts_each_search_on_its_own_day(run):
         {**page(5, "B-2", "2026-05-25"), "html": None},
     ]
     tables = {SEARCH_PAGES: pages, OPTION_PAYLOADS: [visit(1, "9001", "2026-05-25", {"265": True})]}
-    assert run("match_summary", tables) == [(date(2026, 5, 24), 4, 2, 2, 1, 1, 1), (date(2026, 5, 25), 1, 1, 0, 0, 0, 1)]
+    assert run("match_summary", tables) == [
+        (date(2026, 5, 24), 4, 2, 2, 1, 1, 1),
+        (date(2026, 5, 25), 1, 1, 0, 0, 0, 1),
+    ]
 
 
 def test_retail_price_changes_follow_the_listing_in_order_of_time(run):
