@@ -5,7 +5,7 @@ and the confirmed links are joined by alternating large-star and small-star step
 of the corpus, so its pairs are never listed:
 
 1. Documents with equal sets are linked at once, and only the first of them goes on.
-2. Each other document meets its *leader*, the lowest of its buckets' lowest members with a like signature, and some
+2. Each document is compared with its *leader*, the lowest id that heads several of its buckets, and with some
    fellow followers. This joins most groups at the cost of moving each text once.
 3. Only buckets that still span several components can hide a link. A document leaves them if too few of its
    shingles occur outside its component to reach the threshold, which empties the buckets of mere boilerplate. The
@@ -35,6 +35,7 @@ from pricegap.llm.arrays import (
     split_words,
     sums,
 )
+from pricegap.llm.components import lowest_members
 from pricegap.llm.frames import (
     Columns,
     document_key,
@@ -43,12 +44,12 @@ from pricegap.llm.frames import (
     measure_texts,
     one_per,
     private_name,
+    repeat_rows,
     row_digest,
     stored,
     text_bytes,
     with_fields,
 )
-from pricegap.operators.components import connected_components
 from pricegap.operators.skew import first_per, skew_join
 
 # A band is four minima. Sixteen bits of each are kept, so a band is one 64-bit number of the signature.
@@ -56,6 +57,8 @@ _BAND_MINIMA = 4
 # A document weighs its shingles plus this many, so that a tile of tiny documents is bounded too.
 _DOCUMENT_WEIGHT = 100
 _FOLLOWER_TILES_PER_TILE = 16
+# A leader heads this many of a follower's buckets. A common passage seldom brings two documents together as often.
+_LEADER_BUCKETS = 3
 _BUNDLE_BYTES = 1 << 19
 
 
@@ -126,107 +129,120 @@ def _components(docs: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFr
     schema = "n_shingles bigint, digest binary, signature array<bigint>"
     sketch = measure_texts(F.col("data"), partial(_sketch, minhash=minhash), schema)
     sketches = stored(with_fields(docs, sketch).drop("data"))
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").drop("key")
-    originals = stored(first_per(linkable, "digest", "doc_id"))
+    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    originals = stored(first_per(linkable, "digest", "key"))
     copies = skew_join(linkable, originals.select("digest", F.col("doc_id").alias("original")), "digest")
 
-    members = stored(_shared_buckets(originals))
-    texts = stored(skew_join(docs.drop("key"), members.select("doc_id").distinct(), "doc_id", "semi"))
-    followers = _follower_tiles(stored(_leaders(members, originals, minhash)), tile_shingles)
-    links = _confirmed_links(followers, texts, minhash)
-    parents = connected_components(links.union(copies.select("doc_id", "original")))
+    candidates = stored(one_per(docs, "key", "doc_id").join(_shared_buckets(originals), "key"))
+    links = _confirmed_links(_follower_tiles(candidates, tile_shingles), minhash)
+    parents = lowest_members(links.union(copies.select("doc_id", "original")))
 
-    doubtful = stored(_bucket_tiles(_doubtful_members(members, parents, texts, minhash), tile_shingles))
-    if not doubtful.isEmpty() and not (links := _confirmed_links(doubtful, texts, minhash)).isEmpty():
-        parents = connected_components(links.union(parents))
+    doubtful = _doubtful(stored(_in_mixed_buckets(candidates, parents)), minhash)
+    merged = lowest_members(_confirmed_links(_bucket_tiles(stored(doubtful), tile_shingles), minhash))
 
-    return _with_component(sketches, parents).selectExpr(
+    return _relabel(_relabel(sketches, "doc_id", parents), "component", merged).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "component <=> doc_id AS kept", "key"
     )
 
 
-def _with_component(rows: DataFrame, parents: DataFrame) -> DataFrame:
-    joined = skew_join(rows, parents.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("parent", "doc_id")).drop("parent")
+def _relabel(rows: DataFrame, node: str, parents: DataFrame) -> DataFrame:
+    """Set ``component`` to the parent of each row's ``node``, or to that node itself."""
+    joined = skew_join(rows, parents.withColumnRenamed("node", node), node, "left")
+    return joined.withColumn("component", F.coalesce("parent", node)).drop("parent")
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """A row per document and ``bucket`` that it shares, with the bucket's ``lowest`` id."""
-    buckets = F.transform("signature", lambda band, number: F.xxhash64(number, band))
-    members = sketches.select("doc_id", "n_shingles", F.explode(buckets).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("count"))
-    return skew_join(members, shared.where("count > 1").drop("count").hint("merge"), "bucket")
-
-
-def _leaders(members: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    pairs = members.where("doc_id != lowest").select("doc_id", "lowest").distinct()
-    own = skew_join(pairs, sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
-    both = skew_join(own, sketches.select(F.col("doc_id").alias("lowest"), F.col("signature").alias("other")), "lowest")
-    alike = both.where(_agreement(F.col("signature"), F.col("other")) >= minhash.least_agreement)
-    return alike.groupBy("doc_id", "n_shingles").agg(F.min("lowest").alias("leader"))
-
-
-def _agreement(left: Column, right: Column) -> Column:
-    """In how many minima two signatures agree."""
-
-    def equal_minima(difference: Column) -> Column:
-        lanes = (F.shiftright(difference, 16 * lane).bitwiseAND(0xFFFF) for lane in range(_BAND_MINIMA))
-        return sum((lane == 0).cast("int") for lane in lanes)
-
-    differences = F.zip_with(left, right, lambda one, other: one.bitwiseXOR(other))
-    return F.aggregate(differences, F.lit(0), lambda total, difference: total + equal_minima(difference))
+    """For each document that shares any bucket: those ``buckets`` and its ``leader``, if it has one."""
+    keys = F.transform("signature", lambda band, number: F.xxhash64(number, band))
+    members = sketches.select("key", "n_shingles", F.explode(keys).alias("bucket"))
+    heads = members.groupBy("bucket").agg(F.min("key.doc").alias("head"), F.count("*").alias("count"))
+    shared = skew_join(members, heads.where("count > 1").drop("count").hint("merge"), "bucket")
+    listed = shared.groupBy("key").agg(
+        F.min("n_shingles").alias("n_shingles"),
+        F.collect_list("bucket").alias("buckets"),
+        F.sort_array(F.collect_list("head")).alias("heads"),
+    )
+    frequent = F.filter("heads", lambda head, at: head == F.get("heads", at + _LEADER_BUCKETS - 1))
+    return listed.withColumn("leader", F.nullif(F.array_min(frequent), F.col("key.doc"))).drop("heads")
 
 
-def _tile_count(tile_shingles: float) -> Column:
-    return F.ceil(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT) / tile_shingles).alias("tiles")
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
 
 
-def _follower_tiles(followers: DataFrame, tile_shingles: int) -> DataFrame:
+def _follower_tiles(candidates: DataFrame, tile_shingles: int) -> DataFrame:
     """Deal each leader's followers into groups, and add the leader to each."""
-    tiles = followers.groupBy("leader").agg(_tile_count(tile_shingles / _FOLLOWER_TILES_PER_TILE))
-    group = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "tiles")).alias("group")
-    seats = skew_join(followers, tiles, "leader").select(group, F.explode(F.array("doc_id", "leader")).alias("doc_id"))
-    return seats.distinct().withColumn("component", F.col("doc_id"))
+    count = F.ceil(_weight() * _FOLLOWER_TILES_PER_TILE / tile_shingles).alias("tiles")
+    roles = candidates.select("doc_id", "data", F.explode(F.array("leader", "doc_id")).alias("leader"))
+    seats = skew_join(roles, candidates.groupBy("leader").agg(count), "leader")
+    leads = F.col("doc_id") == F.col("leader")
+    seats = repeat_rows(seats.withColumn("count", F.when(leads, F.col("tiles")).otherwise(1)), "leader")
+    tile = F.when(leads, F.col("copy")).otherwise(F.pmod(F.xxhash64("doc_id"), "tiles"))
+    return seats.select(F.xxhash64("leader", tile).alias("group"), F.col("doc_id").alias("component"), "data")
+
+
+def _in_mixed_buckets(candidates: DataFrame, parents: DataFrame) -> DataFrame:
+    """The candidates that share ``buckets`` with another ``component``, and the ``smallest`` size in each of those."""
+    members = _relabel(candidates, "doc_id", parents).withColumn("bucket", F.explode("buckets"))
+    buckets = members.groupBy("bucket").agg(_is_mixed(), F.min("n_shingles").alias("smallest")).where("mixed")
+    listed = (
+        skew_join(members, buckets, "bucket")
+        .groupBy("doc_id")
+        .agg(F.min("component").alias("component"), F.collect_set(F.struct("bucket", "smallest")).alias("buckets"))
+    )
+    return candidates.select("doc_id", "n_shingles", "data").join(listed, "doc_id")
 
 
-def _in_mixed_buckets(members: DataFrame, *figures: Column) -> DataFrame:
-    """The members of buckets with more than one component, with the given aggregates of their bucket."""
-    buckets = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"), *figures)
-    return skew_join(members, buckets.where("mixed").drop("mixed"), "bucket")
+def _is_mixed() -> Column:
+    return (F.min("component") < F.max("component")).alias("mixed")
 
 
-def _doubtful_members(members: DataFrame, parents: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that might still be linked to another component of their bucket.
+def _doubtful(involved: DataFrame, minhash: MinHash) -> DataFrame:
+    """The documents that might still be linked to another component, with the ``buckets`` in which they might.
 
-    Such a link's intersection is at most the ``foreign`` count of the document's shingles that any other component
-    has. Its union is at least the document's size, and at least the sum of both sizes less the intersection.
+    Such a link's intersection is at most the count of the document's shingles that any other component has. Its union
+    is at least the document's size, and at least the sum of both sizes less the intersection.
     """
-    mixed = stored(_in_mixed_buckets(_with_component(members.drop("lowest"), parents)))
-    involved = skew_join(texts, mixed.select("doc_id", "component").distinct(), "doc_id")
     schema = "doc_id bigint, component bigint, shingle bigint"
-    shingles = map_blocks(involved, partial(_shingle_rows, minhash=minhash), schema)
-    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("spread")).where("spread")
-    counts = skew_join(shingles, spread.hint("merge"), "shingle", "semi").groupBy("doc_id").count()
-    foreign, size, percent = F.col("count"), F.col("n_shingles"), minhash.percent
-    able = stored(skew_join(mixed, counts, "doc_id").where(100 * foreign >= percent * size))
-    sized = _in_mixed_buckets(able, F.min(size).alias("smallest"))
-    return sized.where((100 + percent) * foreign >= percent * (size + F.col("smallest")))
+    shingles = map_blocks(involved.drop("buckets"), partial(_shingle_rows, minhash=minhash), schema)
+    crossing = shingles.groupBy("shingle").agg(_is_mixed()).where("mixed")
+    counts = skew_join(shingles, crossing.hint("merge"), "shingle", "semi").groupBy("doc_id").count()
+    common, size, percent = F.col("count"), F.col("n_shingles"), minhash.percent
+    within_reach = F.filter("buckets", lambda bucket: 100 * common >= percent * (size + bucket["smallest"] - common))
+    able = involved.join(counts, "doc_id").where(100 * common >= percent * size)
+    return able.withColumn("buckets", within_reach["bucket"]).where(F.size("buckets") > 0)
+
 
+def _bucket_tiles(doubtful: DataFrame, tile_shingles: int) -> DataFrame:
+    """Groups in which every two members of a bucket meet, unless both are in its largest component.
 
-def _bucket_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal each mixed bucket into tiles, and make a group of every two tiles, so that any two members meet."""
-    tiled = _in_mixed_buckets(members, _tile_count(tile_shingles))
-    own, other = F.pmod(F.xxhash64("doc_id"), "tiles"), F.col("other")
-    visits = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    group = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    return visits.where((own != other) | (F.col("tiles") == 1)).select(group.alias("group"), "doc_id", "component")
+    That component and the rest are dealt into tiles apart, and each tile of the rest forms a group with every other.
+    So a few near misses beside a huge component cost one pass over it.
+    """
+    members = doubtful.select("doc_id", "component", "n_shingles", F.explode("buckets").alias("bucket"))
+    layouts = (
+        members.groupBy("bucket", "component")
+        .agg(_weight().alias("weight"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("weight", "component"))["component"].alias("largest"),
+            F.ceil(F.max("weight") / tile_shingles).alias("largest_tiles"),
+            F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("rest_tiles"),
+        )
+    )
+    rest, largest, draw = F.col("rest_tiles"), F.col("largest_tiles"), F.xxhash64("doc_id")
+    in_largest, other = F.col("component") == F.col("largest"), F.col("other")
+    own = F.when(in_largest, rest + F.pmod(draw, largest)).otherwise(F.pmod(draw, rest))
+    others = F.sequence(F.lit(0), F.when(in_largest, rest).otherwise(rest + largest) - 1)
+    visits = skew_join(members, layouts.where(rest > 0), "bucket").withColumn("other", F.explode(others))
+    group = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("group")
+    seats = visits.where(own != other).select("doc_id", group)
+    return skew_join(seats, doubtful, "doc_id").select("group", "component", "data")
 
 
-def _confirmed_links(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _confirmed_links(seats: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between components, enough to join all that are linked within each ``group`` of documents."""
-    seated = skew_join(seats, texts, "doc_id").select("group", "component", "data").repartition("group").distinct()
-    link = partial(_joining_links, minhash=minhash)
-    return stored(map_groups(seated, link, "node bigint, parent bigint", _BUNDLE_BYTES))
+    return map_groups(seats, partial(_joining_links, minhash=minhash), "node bigint, parent bigint", _BUNDLE_BYTES)
 
 
 def _sketch(texts: Texts, minhash: MinHash) -> Columns:
@@ -258,16 +274,16 @@ def _joining_links(seated: pa.Table, minhash: MinHash) -> Iterator[Columns]:
         common = sums(holder[numbers[ranges(bounds[others], sizes[others])]] == row, bounds_of(sizes[others]))
         return others[100 * common >= minhash.percent * (sizes[row] + sizes[others] - common)]
 
-    labels = seated["component"].to_numpy().copy()
-    nodes, parents = [], []
+    components = seated["component"].to_numpy()
+    labels = components.copy()
     for start, stop in pairwise([*run_starts(seated["group"].to_numpy()), len(labels)]):
         group = labels[start:stop]
         values, counts = np.unique(group, return_counts=True)
         waiting = np.ones(len(group), bool)
         for row in np.flatnonzero(group != values[counts.argmax()]):
             waiting[row] = False
-            joined = np.unique(labels[linked(start + row, start + np.flatnonzero(waiting & (group != group[row])))])
-            nodes += joined.tolist()
-            parents += [group[row]] * len(joined)
-            group[np.isin(group, joined)] = group[row]
-    yield {"node": nodes, "parent": parents}
+            others = start + np.flatnonzero(waiting & (group != group[row]))
+            joined = np.append(labels[linked(start + row, others)], group[row])
+            group[np.isin(group, joined)] = joined.min()
+    moved = labels != components
+    yield {"node": components[moved], "parent": labels[moved]}

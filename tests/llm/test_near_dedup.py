@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 
 from pricegap.llm.arrays import as_texts
+from pricegap.llm.components import lowest_members
 from pricegap.llm.near_dedup import MinHash, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashes, words_of
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, frame, values
 
 
 def shingles_of(text: str | None) -> set[tuple]:
@@ -67,6 +68,13 @@ def test_one_row_of_each_group_stays_unchanged():
     assert values(kept, "doc_id") == [None, None, -7, 1, 9001, 9002, 9003, 9004, 9005, 9006, 9007, 9007]
 
 
+def test_a_long_shuffled_chain_and_a_hub_become_stars():
+    chain = random.Random(1).sample(range(300), 300)
+    edges = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in range(1000, 1300)), (5000, 5000)]
+    expected = [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in [*range(1001, 1300), 2000]]
+    assert values(lowest_members(frame("one bigint, other bigint", edges))) == expected
+
+
 def test_minima_and_bands_agree_as_often_as_the_sets_do():
     minhash = MinHash()
     texts = [numbered(0, count, f"p{pair}w") for pair in range(500) for count in (104, 79)]
