@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.exports import LOAD_RULES, PREVIEW_RULES, RULES, is_sales_bucket, passes
 from pricegap.functions.records import record
-from pricegap.operators.skew import top, top_per
+from pricegap.operators.ordering import with_position
+from pricegap.operators.skew import skew_join, top, top_per
 
 
 def cleaning_funnel(raw: DataFrame, rules: Sequence[str] = LOAD_RULES) -> DataFrame:
@@ -71,18 +72,21 @@ def column_profile(rows: DataFrame, distinct_columns: int = 10) -> DataFrame:
 def value_distribution(raw: DataFrame, dimensions: Sequence[str] = ("brand", "primary_cat")) -> DataFrame:
     """Per file and dimension, the usable lines of each value, commonest first in ``position``.
 
-    Lines are counted before the shuffle. Only a dimension's distinct values are ranked together, so it should
-    be a vocabulary such as brands, not an id.
+    Lines are counted before the shuffle. The values are then numbered across all tasks, and each list is counted
+    from its own first number, so a dimension may have any number of values.
     """
-    commonest = Window.partitionBy("file_name", "dimension").orderBy(F.desc("row_count"), "label")
-    return (
+    lists = ["file_name", "dimension"]
+    counted = (
         raw.where(passes(PREVIEW_RULES))
         .unpivot("file_name", list(dimensions), "dimension", "label")
         .where(F.col("label").isNotNull())
-        .groupBy("file_name", "dimension", "label")
+        .groupBy(*lists, "label")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("position", F.row_number().over(commonest))
     )
+    numbered = with_position(counted, *lists, F.desc("row_count"), "label")
+    firsts = numbered.groupBy(*lists).agg(F.min("position").alias("first"))
+    position = (F.col("position") - F.col("first") + 1).cast("int")
+    return skew_join(numbered, firsts, lists).withColumn("position", position).drop("first")
 
 
 def top_sales_labels(raw: DataFrame, count: int = 30) -> DataFrame:
