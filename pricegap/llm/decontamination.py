@@ -74,8 +74,8 @@ def _most_similar_first(left: Column, right: Column) -> Column:
 
 
 def _plain_text() -> Column:
-    """Text in which only ASCII characters separate words. Upper case comes first, so that ß meets SS."""
-    return F.regexp_replace(F.lower(F.upper("text")), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
+    """Text in which only ASCII characters separate words. It is in upper case, where ß meets SS."""
+    return F.regexp_replace(F.upper("text"), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
 
 
 def _weighted_shingles(benchmark: DataFrame, width: int, block_shingles: int) -> DataFrame:
