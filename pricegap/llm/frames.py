@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pricegap.functions.records import record
 from pricegap.llm.arrays import BLOCK_BYTES, Texts, as_texts, row_slices, run_starts
@@ -59,7 +59,7 @@ def word_count() -> Column:
 
 def document_key() -> Column:
     """A key without nulls: ``doc`` is the id, with null as the highest, and ``version`` a hash of the text."""
-    return record(doc=F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)), version=F.xxhash64("text"))
+    return _key(doc=F.coalesce("doc_id", F.lit((1 << 63) - 1)), version=F.xxhash64("text"))
 
 
 def flat_values(rows: DataFrame) -> list[Column]:
@@ -72,7 +72,7 @@ def flat_values(rows: DataFrame) -> list[Column]:
 def row_digest(rows: DataFrame, seed: int = 0) -> Column:
     """A seeded 128-bit hash of all columns, as a struct of ``high`` and ``low``. Only repeated rows share it."""
     values = [part for value in flat_values(rows) for part in (value.isNull(), value)]
-    return record(**{half: F.xxhash64(F.lit(f"{half} {seed}"), *values) for half in ("high", "low")})
+    return _key(**{half: F.xxhash64(F.lit(f"{half} {seed}"), *values) for half in ("high", "low")})
 
 
 def one_per(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
@@ -146,6 +146,14 @@ def map_groups(
     return map_partitions(rows.repartition("group").sortWithinPartitions("group"), each_bundle, schema)
 
 
+def _key(**numbers: Column) -> Column:
+    """A struct typed as it would be read back from a table, so that a join with its stored copy needs no cast.
+
+    A cast would hide from Spark that rows are already partitioned by the key, and have them shuffled again.
+    """
+    return record(**numbers).cast(StructType([StructField(name, LongType()) for name in numbers]))
+
+
 def _bundles(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.Table]:
     held, size, current = [], 0, None
     for batch in batches:

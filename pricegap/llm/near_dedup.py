@@ -133,8 +133,8 @@ def _components(docs: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFr
     originals = stored(first_per(linkable, "digest", "key"))
     copies = skew_join(linkable, originals.select("digest", F.col("doc_id").alias("original")), "digest")
 
-    candidates = stored(one_per(docs, "key", "doc_id").join(_shared_buckets(originals), "key"))
-    links = _confirmed_links(_follower_tiles(candidates, tile_shingles), minhash)
+    candidates = stored(one_per(docs, "key", "doc_id").join(stored(_shared_buckets(originals)), "key"))
+    links = stored(_confirmed_links(_follower_tiles(candidates, tile_shingles), minhash))
     parents = lowest_members(links.union(copies.select("doc_id", "original")))
 
     doubtful = _doubtful(stored(_in_mixed_buckets(candidates, parents)), minhash)

@@ -11,7 +11,7 @@ from pricegap.llm.arrays import as_texts
 from pricegap.llm.components import lowest_members
 from pricegap.llm.near_dedup import MinHash, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashes, words_of
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, physical_plan, settings, values
 
 
 def shingles_of(text: str | None) -> set[tuple]:
@@ -61,9 +61,11 @@ def test_crowded_buckets_lose_no_link(tile_shingles):
     assert_same_rows(find_near_duplicates(documents(rows), tile_shingles=tile_shingles).collect(), expected)
 
 
-def test_one_row_of_each_group_stays_unchanged():
+def test_one_row_of_each_group_stays_unchanged_after_one_shuffle(spark):
     docs = with_clashes(documents([(2, prose(1, 80)), (1, edited(prose(1, 80), 79)), *odd_rows(100)]))
     kept = drop_near_duplicates(docs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert physical_plan(kept).split("Scan")[0].count("Exchange") == 1
     assert kept.schema == docs.schema
     assert values(kept, "doc_id") == [None, None, -7, 1, 9001, 9002, 9003, 9004, 9005, 9006, 9007, 9007]
 
