@@ -64,8 +64,12 @@ def merge_offers(offers: DataFrame) -> DataFrame:
     )
 
 
-def stale_offers(current: DataFrame, offer_log: DataFrame, fresh_days: int = FRESH_DAYS) -> DataFrame:
-    """The log's ``current`` offers that are old, or whose style later lookups no longer found."""
+def stale_offers(offer_log: DataFrame, fresh_days: int = FRESH_DAYS, current: DataFrame | None = None) -> DataFrame:
+    """The current offers that are old, or whose style later lookups no longer found.
+
+    A caller that already has the log's ``current`` offers can pass them in.
+    """
+    current = current_offers(offer_log) if current is None else current
     moment = F.struct("updated_at", "seq")
     offers = current.select("style_key", "goods_no", "price", moment.alias("last_found"))
     markers = offer_log.where(~F.col("found")).select(style_key(), moment.alias("missed"))

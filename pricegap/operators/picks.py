@@ -113,7 +113,7 @@ def with_pick_counts(offers: DataFrame, picks: DataFrame) -> DataFrame:
 
 def with_warnings(picks: DataFrame, offers: DataFrame, offer_log: DataFrame) -> DataFrame:
     """Add ``warnings``: the reasons, if any, for which a pick may not pay although it passes the rule."""
-    stale = stale_offers(offers, offer_log).select("style_key", F.lit(True).alias("is_stale"))
+    stale = stale_offers(offer_log, current=offers).select("style_key", F.lit(True).alias("is_stale"))
     shared = shared_listings(offers).select("goods_no", F.lit(True).alias("is_shared"))
     average = F.col("avg_30_day")
     doubts = {
