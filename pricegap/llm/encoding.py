@@ -1,5 +1,6 @@
 """Turning texts into token ids with the ``tokenizers`` library."""
 
+import re
 import string
 from array import array
 from itertools import batched, filterfalse, pairwise
@@ -10,12 +11,16 @@ from tokenizers import Tokenizer
 
 from pricegap.llm.arrays import Texts, as_list, as_texts, bounds_of, is_among, ranges, split_words
 
-_MEMO_BYTES = 128 << 20
+_MEMO_BYTES = 160 << 20
 _MEMO_ENTRY_BYTES = 110
 _WORDS_PER_CALL = 512
 
+# These marks start a new word after a letter, so that they do not multiply the vocabulary.
+_TRAILING_MARKS = b".,;:!?#$%&*"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+
 # A made-up text on which a tokenizer shows whether spacing or neighbouring words change a word's tokens.
-_TRIAL = "  the Fox's  dens,  e.g. www.dens.example,\n\nweren't\tÉtés 12.50 (a+b)... über, 東京 end. the\r\n".encode()
+_TRIAL = "  The fox's  dens,  e.g. a.b;c:d!e?f#g$h%i&j*k\n\nweren't\tÉtés 12.50 (a+b)... Grüße, 東京 end!!\r\n".encode()
 
 
 class Encoder:
@@ -30,6 +35,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memo, self._memo_bytes = {}, 0
+        self._letters = _letter_table(self._tokenizer)
+        self._is_plain = re.compile(f"[{''.join(map(chr, self._letters))}]+").fullmatch
         trial = Texts(_TRIAL, np.array([0, len(_TRIAL)]))
         self.by_word = np.array_equal(self._encode_words(trial)[0], self._encode_texts(trial)[0])
 
@@ -47,8 +54,7 @@ class Encoder:
         return np.concatenate(ids), bounds_of([len(each) for each in ids])
 
     def _encode_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        # A stop or comma after a letter is a word of its own, so that it does not triple the vocabulary.
-        marks = is_among(texts.data, b".,")[1:] & is_among(texts.data, string.ascii_letters.encode())[:-1]
+        marks = is_among(texts.data, _TRAILING_MARKS)[1:] & is_among(texts.data, string.ascii_letters.encode())[:-1]
         words = split_words(texts, cuts=np.flatnonzero(marks) + 1)
         distinct = as_list(words.vocabulary)
         if self._memo_bytes > _MEMO_BYTES:
@@ -61,15 +67,25 @@ class Encoder:
 
     def _remember(self, words: list[bytes]) -> None:
         self._memo_bytes += _MEMO_ENTRY_BYTES * len(words) + 3 * sum(map(len, words))
-        tokenize, others = self._tokenizer.model.tokenize, []
+        tokenize, others = self._tokenizer.model.tokenize, {}
         for word in words:
-            # Normalising and splitting leave a run of a to z as it is, so it goes straight to the model.
-            if word.isalpha() and word.islower():
-                self._memo[word] = array("I", [token.id for token in tokenize(word.decode())]).tobytes()
+            if self._is_plain(text := word.decode(errors="replace")):
+                tokens = tokenize(text.translate(self._letters))
+                self._memo[word] = array("I", [token.id for token in tokens]).tobytes()
             else:
-                others.append(word)
+                others[word] = text
         for some in batched(others, _WORDS_PER_CALL):
-            decoded = [word.decode(errors="replace") for word in some]
-            encoded = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+            encoded = self._tokenizer.encode([*map(others.get, some)], is_pretokenized=True, add_special_tokens=False)
             ids, bounds = array("I", encoded.ids), np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
             self._memo.update(zip(some, (ids[start:stop].tobytes() for start, stop in pairwise(bounds.tolist()))))
+
+
+def _letter_table(tokenizer: Tokenizer) -> dict[int, str]:
+    """What normalising and splitting make of each Latin letter, so that words of those can go straight to the model."""
+    normalizer, splitter, table = tokenizer.normalizer, tokenizer.pre_tokenizer, {ord("a"): "a"}
+    for letter in _LATIN_LETTERS:
+        normal = normalizer.normalize_str(letter) if normalizer is not None else letter
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter is not None else [normal]
+        if len(pieces) == 1:
+            table[ord(letter)] = pieces[0]
+    return table

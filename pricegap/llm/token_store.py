@@ -84,7 +84,8 @@ class TokenStore:
         The others get their ``shard``, their ``offset`` in it, their ``start`` in the whole store, and ``n_tokens``.
         """
         schema = "doc_id bigint, copy bigint, start bigint, offset bigint, shard int, n_tokens bigint"
-        return map_groups(self._hashed(keys.select("doc_id", "copy").distinct()), self._locate_in_part, schema)
+        distinct = self._hashed(keys.select("doc_id", "copy")).repartition("group").distinct()
+        return map_groups(distinct, self._locate_in_part, schema)
 
     def read(self, keys: DataFrame) -> DataFrame:
         """The ``start``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit) of each key in the store."""
@@ -209,7 +210,7 @@ def _catalog(records: DataFrame) -> DataFrame:
     # One row per partition of the write.
     shards = records.groupBy("shard").agg(F.count("*").alias("records"), F.sum("n_tokens").alias("tokens"))
     shards = shards.select("shard", *(before(F.col(name)).alias(name) for name in ("records", "tokens")))
-    placed = records.join(F.broadcast(shards), "shard").selectExpr(
+    placed = records.join(F.broadcast(stored(shards)), "shard").selectExpr(
         "*", "struct(doc_id) AS id", "records + record AS number", "tokens + offset AS start"
     )
     firsts = placed.groupBy("id").agg(F.min("number").alias("first"))

@@ -41,8 +41,9 @@ def test_the_hash_is_perfect_and_minimal(count):
 @pytest.mark.parametrize("name, by_word", [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_ids_of_whole_texts(name, by_word):
     draw = random.Random(1)
-    parts = [*"asStTJΣİß7'.,!<| \t\n\x0b\x1c\x85  ́̌\0東\U0001f45f", "'re", "the", "<|endoftext|>"]
+    parts = [*"asStTJΣİßÉŉªµ7'.,!#<| \t\n\x0b\x1c\x85  ́̌\0東\U0001f45f", "'re", "the", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(5000)]
+    texts += [f"{chr(code)} a{chr(code)}b" for code in range(0x300)]
     encoder = Encoder(tokenizer_file(name).read_text(encoding="utf-8"))
     ids, bounds = encoder.encode(as_texts(pa.array(texts)))
     assert encoder.by_word == by_word
