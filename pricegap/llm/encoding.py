@@ -11,7 +11,6 @@ from tokenizers import Tokenizer
 
 from pricegap.llm.arrays import Texts, as_list, as_texts, bounds_of, is_among, ranges, split_words
 
-_MEMO_BYTES = 160 << 20
 _MEMO_ENTRY_BYTES = 110
 _WORDS_PER_CALL = 512
 
@@ -27,14 +26,14 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
     A tokenizer that drops white space gives a word the same tokens wherever it stands. For those, each distinct word
-    is encoded once and remembered, in bounded memory, which is several times faster. Others get whole texts.
+    is encoded once and remembered, in about ``memo_bytes``, which is several times faster. Others get whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_bytes: int = 72 << 20):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo, self._memo_bytes = {}, 0
+        self._memo, self._room = {}, memo_bytes
         self._letters = _letter_table(self._tokenizer)
         self._is_plain = re.compile(f"[{''.join(map(chr, self._letters))}]+").fullmatch
         trial = Texts(_TRIAL, np.array([0, len(_TRIAL)]))
@@ -57,8 +56,9 @@ class Encoder:
         marks = is_among(texts.data, _TRAILING_MARKS)[1:] & is_among(texts.data, string.ascii_letters.encode())[:-1]
         words = split_words(texts, cuts=np.flatnonzero(marks) + 1)
         distinct = as_list(words.vocabulary)
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+        # Common words are met early, so the newest are the ones to forget.
+        while self._room < 0:
+            self._room += _MEMO_ENTRY_BYTES + 3 * len(self._memo.popitem()[0])
         self._remember(list(filterfalse(self._memo.__contains__, distinct)))
         encoded = as_texts(pa.array(list(map(self._memo.get, distinct)), pa.large_binary()))
         ids, bounds = np.frombuffer(encoded.data, np.uint32), encoded.bounds // 4
@@ -66,7 +66,7 @@ class Encoder:
         return ids[ranges(bounds[words.ids], lengths)], bounds_of(lengths)[words.bounds]
 
     def _remember(self, words: list[bytes]) -> None:
-        self._memo_bytes += _MEMO_ENTRY_BYTES * len(words) + 3 * sum(map(len, words))
+        self._room -= _MEMO_ENTRY_BYTES * len(words) + 3 * sum(map(len, words))
         tokenize, others = self._tokenizer.model.tokenize, {}
         for word in words:
             if self._is_plain(text := word.decode(errors="replace")):

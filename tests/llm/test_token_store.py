@@ -50,6 +50,12 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name, by_word):
     assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == whole_text_ids(texts, name)
 
 
+def test_a_full_memo_changes_no_id():
+    encoder = Encoder(tokenizer_file().read_text(encoding="utf-8"), memo_bytes=5000)
+    texts = [prose(number, 300) for number in range(10)]
+    assert [encoder.encode(as_texts(pa.array([text])))[0].tolist() for text in texts] == whole_text_ids(texts)
+
+
 @pytest.mark.parametrize("end_id, id_type", [(1, "<u2"), (70_000, "<u4")])
 def test_files_index_and_readers_agree_on_odd_rows(spark, tmp_path, end_id, id_type):
     rows = [(number * 7 % 50, prose(number, 20)) for number in range(50)] + odd_rows() + [(25, "hot")] * 30
