@@ -6,6 +6,7 @@ that the window holds decides. The corpus is only scanned; the benchmark travels
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricegap.functions.records import record
 from pricegap.llm.arrays import Texts, bounds_of, owners, ranges, run_starts, shingle_hashes, split_words
-from pricegap.llm.frames import Columns, measure_texts, stored, with_fields
+from pricegap.llm.frames import Columns, measure_texts, private_name, row_digest, stored, with_fields
 from pricegap.llm.simhash import HammingIndex, fingerprints
 from pricegap.operators.ordering import running_total
 from pricegap.operators.skew import skew_join
@@ -45,21 +46,21 @@ def find_leaks(
 
     A verbatim item has distance 0 and is always found. The default ``radius`` admits about 99 in 100 windows that
     lie right on the default threshold. The index in memory covers ``block_shingles`` shingles plus at most one item;
-    each further block takes another scan.
+    each further block takes another scan, of which only the leaks are written down.
 
     Every row is judged alone and on its whole text, so ids may be null or repeated. A null or empty text has no
     leak. Items with fewer words than a shingle prove nothing and are ignored. Repeated items count once.
     """
     shingles = stored(_weighted_shingles(benchmark, shingle_words, block_shingles))
     blocks = sorted(row.block for row in shingles.select("block").distinct().collect())
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for block in blocks:
+
+    def leaks_of(block: int) -> Column:
         index = _ItemIndex(shingles.where(F.col("block") == block).toArrow(), shingle_words, threshold, radius)
-        found = measure_texts(_plain_text(), index.leaks, f"leaks {_LEAKS}")["leaks"]
-        docs = with_fields(docs, record(leaks=F.array_sort(F.concat("leaks", found), _most_similar_first)))
-        if block != blocks[-1]:
-            docs = stored(docs)
-    return docs
+        return measure_texts(_plain_text(), index.leaks, f"leaks {_LEAKS}")["leaks"]
+
+    docs = _with_stored_leaks(docs, [_store_leaks(docs, leaks_of(block)) for block in blocks[:-1]])
+    leaks = F.concat("leaks", *map(leaks_of, blocks[-1:]))
+    return with_fields(docs, record(leaks=F.array_sort(leaks, _most_similar_first)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -68,6 +69,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return found.where(F.size("leaks") == 0).select("row.*")
 
 
+def _store_leaks(docs: DataFrame, leaks: Column) -> DataFrame:
+    """Scan for one block, and keep a row per ``leak`` with the ``digest`` of the text that holds it."""
+    texts = docs.select("text")
+    found = with_fields(texts, record(leaks=leaks))
+    return stored(found.select(row_digest(texts).alias("digest"), F.explode("leaks").alias("leak")))
+
+
+def _with_stored_leaks(docs: DataFrame, scans: list[DataFrame]) -> DataFrame:
+    """Set ``leaks`` to what those scans found in each text."""
+    nothing = F.array().cast(_LEAKS)
+    if not scans:
+        return docs.withColumn("leaks", nothing)
+    key, found = private_name(), private_name()
+    by_text = reduce(DataFrame.union, scans).groupBy(F.col("digest").alias(key)).agg(F.collect_set("leak").alias(found))
+    marked = skew_join(docs.withColumn(key, row_digest(docs.select("text"))), stored(by_text), key, "left")
+    return marked.withColumn("leaks", F.coalesce(found, nothing)).drop(key, found)
+
+
 def _most_similar_first(left: Column, right: Column) -> Column:
     one, other = (record(rank=-leak["similarity"], leak=leak) for leak in (left, right))
     return F.when(one < other, -1).when(one > other, 1).otherwise(0)

@@ -4,6 +4,8 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ import pytest
 from pricegap.llm.decontamination import drop_contaminated, find_leaks
 from pricegap.llm.queries import benchmark_contamination
 from pricegap.llm.simhash import HammingIndex
+from pricegap.session import shared_folder
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashes
 from tests.support import data_dir, frame, values
 
@@ -92,6 +95,19 @@ def test_edited_leaks_are_recalled_and_nothing_else_is_reported():
     assert len(found.items() & expected.items()) >= 0.98 * len(expected)
 
 
+def test_a_benchmark_of_several_blocks_writes_no_copy_of_the_corpus(spark):
+    def written() -> set[Path]:
+        return set(Path(urlparse(shared_folder(spark)).path).rglob("*.parquet"))
+
+    items = [(number, prose(number, 30)) for number in range(3)]
+    rows = [(1, " ".join(text for _, text in items)), (2, items[0][1]), (3, items[0][1]), (4, prose("clean", 50))]
+    before = written()
+    found = find_leaks(documents(rows), frame(ITEMS, items), block_shingles=100).collect()
+    assert {row.doc_id: [leak.item_id for leak in row.leaks] for row in found} == {1: [0, 1, 2], 2: [0], 3: [0], 4: []}
+    columns = {name for file in written() - before for name in pq.read_schema(file).names}
+    assert "leak" in columns and "text" not in columns
+
+
 def test_clean_rows_stay_unchanged():
     docs = with_clashes(documents(odd_rows(100)))
     clean = drop_contaminated(docs, frame(ITEMS, [(1, prose("twice", 20))]))
