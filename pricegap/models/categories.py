@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.text import fold, fold_known, or_empty, words
-from pricegap.operators.skew import first_per, skew_join
+from pricegap.operators.skew import first_per, skew_join, top
 
-# Every product has this token. It carries each category's prior, so even a nameless product is scored.
+# Every product has this token, so even a nameless one is scored. It leads to the two largest categories only:
+# a category that shares no other token with a product has just its size, and one of those two has at least that.
 _ANY_PRODUCT = ""
 
 # A token's own counts are mixed with this many products' worth of the categories' overall shares.
@@ -26,17 +27,20 @@ def predict_categories(products: DataFrame) -> DataFrame:
 
     labelled = described.where(known.isNotNull())
     sizes = labelled.groupBy(known.alias("category")).agg(F.count("*").alias("category_size"))
-    counts = uses.where(known.isNotNull()).groupBy("token", known.alias("category")).count()
+    largest = top(sizes, 2, F.desc("category_size"), "category")
+    fallbacks = largest.select(F.lit(_ANY_PRODUCT), "category", "category_size")
+    telling = F.col("token") != _ANY_PRODUCT
+    counts = uses.where(known.isNotNull() & telling).groupBy("token", known.alias("category")).count().union(fallbacks)
     model = skew_join(counts, sizes, "category").withColumn("total", labelled.groupBy().count().scalar())
 
     own = known.eqNullSafe(F.col("category")).cast("int")
     others = F.col("count") - own
     share = (F.col("category_size") - own) / (F.col("total") - known.isNotNull().cast("int"))
-    evidence = F.when(F.col("token") == _ANY_PRODUCT, F.log(share)).otherwise(F.log1p(others / (_SMOOTHING * share)))
+    evidence = F.when(telling, F.log1p(others / (_SMOOTHING * share))).otherwise(0)
     scores = (
         skew_join(uses, model, "token", "left", where=others > 0)
         .groupBy("spu_id", known, F.col("category").alias("predicted_category"))
-        .agg(F.round(F.sum(evidence), 6).alias("score"))
+        .agg(F.round(F.log(F.max(share)) + F.sum(evidence), 6).alias("score"))
     )
     return first_per(scores, "spu_id", F.desc_nulls_last("score"), "predicted_category").drop("score")
 

@@ -132,6 +132,19 @@ def test_a_prediction_ignores_the_products_own_category():
     assert predictions(("Tote", "Bags"), ("Boot", "")) == [None, "BAGS"]
 
 
+def test_products_meet_only_the_categories_that_could_win(spark):
+    # Pairing every product with every category would take over three billion rows.
+    described = "string(id DIV 2) AS primary_cat", "string(id DIV 2) AS item_name", "string(id) AS brand"
+    predicted = categories.predict_categories(spark.range(80_000).selectExpr("id AS spu_id", *described))
+    assert predicted.where("predicted_category = known_category").count() == 80_000
+
+
+def test_without_evidence_the_largest_category_of_the_others_wins():
+    known = ["A", "A", "B", "B", "C", "C", None]
+    products = [{"spu_id": number, "brand": f"Own {number}", "primary_cat": name} for number, name in enumerate(known)]
+    assert [row[2] for row in values(categories.predict_categories(frame(PRODUCTS, products)))] == list("BBAAAAA")
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_settled(spark, scale):
     rows = insights.product_segments(spark, data_dir(scale)).collect()
