@@ -84,6 +84,8 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Keys, how: str = "inner",
     """
     names, tasks = key_list(keys), task_count(left)
     sides = left.select(*names, F.lit("left").alias("_side")).union(right.select(*names, F.lit("right")))
+    # The generator keeps the joins' null checks out of the scans, so that counting reuses each side's own shuffles.
+    sides = sides.select(F.inline(F.array(F.struct("*"))))
     counts = {side: F.ceil(F.count_if(F.col("_side") == side) / tile_rows) for side in ("left", "right")}
     grids = sides.groupBy(*names).agg(*(F.least(counts[side], F.lit(4 * tasks)).alias(f"_{side}s") for side in counts))
     grids = grids.where("_lefts > 1 OR _rights > 1")

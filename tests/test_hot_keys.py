@@ -16,7 +16,7 @@ from pricegap.plans.picks import picks_over_offer_log
 from pricegap.sources.tables import OFFER_LOG, OPTION_PAYLOADS, PICK_LOG, PRODUCTS, SEARCH_PAGES, VARIANTS
 from pricegap.streaming.retail import stream_stocked_listings
 from tests.samples import card, offer, page, visit
-from tests.support import assert_same_rows, at, frame, land, physical_plan, settings, values
+from tests.support import assert_same_rows, at, data_dir, frame, land, physical_plan, settings, values
 
 EVENTS = "key bigint, time timestamp_ntz, seq bigint, amount bigint"
 
@@ -113,6 +113,12 @@ def test_the_feed_rows_of_a_much_renamed_listing_come_from_many_tasks(spark):
         assert_spread(rows_per_task(feed.build_feed(picks, names)), 5000 * 300)
 
 
+def test_the_feed_scans_the_pick_log_once(spark):
+    rows = feed.build_feed(*(table.read(spark, data_dir("sf0.001")) for table in (PICK_LOG, OFFER_LOG)))
+    rows.collect()
+    assert physical_plan(rows).split("== Initial Plan ==")[0].count("FileScan parquet [spu_id") == 1
+
+
 def test_the_streamed_pairs_of_a_busy_listing_come_from_many_tasks(spark, warehouse, source):
     land(source, SEARCH_PAGES, [page(number, "A-1", "2026-05-24 07:00", card("A-1")) for number in range(400)])
     land(source, OPTION_PAYLOADS, [visit(number, "9001", "2026-05-24 07:01", {}) for number in range(400)])
