@@ -118,14 +118,17 @@ def report_cleaning(warehouse: Warehouse, export: Export) -> CleaningReport:
 def load_catalog(warehouse: Warehouse) -> LoadReport:
     """Load the newest export if it is valid, and report the catalog's totals either way."""
     export = newest_export(warehouse)
-    cleaning = archived = None
-    refusal = None if export else "there is no dated export"
-    if export:
-        cleaning = report_cleaning(warehouse, export)
+
+    def load() -> tuple[ArchiveReport | None, str | None]:
         try:
-            archived, _ = replace_catalog(warehouse, export)
+            return replace_catalog(warehouse, export)[0], None
         except LoadRefused as refused:
-            refusal = str(refused)
+            return None, str(refused)
+
+    cleaning, archived, refusal = None, None, "there is no dated export"
+    if export:
+        steps = [partial(report_cleaning, warehouse, export), load]
+        cleaning, (archived, refusal) = side_by_side(warehouse.spark, steps)
     snapshots = warehouse.read(VARIANT_SNAPSHOTS, missing_ok=True)
     totals = measure(
         product_count=warehouse.read(PRODUCTS, missing_ok=True).groupBy().count(),
