@@ -1,6 +1,6 @@
 """Ready-made reports that run each corpus operator over a whole table.
 
-Each takes ``(spark, source)``, where ``source`` is a folder of ``TABLE.parquet``. Those that write files do so in
+Most take ``(spark, source)``, where ``source`` is a folder of ``TABLE.parquet``. Those that write files do so in
 the session's shared folder and report what they read back.
 """
 
@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from pricegap.llm.classifier import QualityModel, is_held_out, train_quality_model
 from pricegap.llm.decontamination import find_leaks
-from pricegap.llm.frames import text_bytes
+from pricegap.llm.frames import stored, text_bytes
 from pricegap.llm.licenses import BASE_NOTICES, scan_licenses
+from pricegap.llm.manifest import proof_digest, write_manifest
 from pricegap.llm.mixing import Mix, cycling_weights, plan_mix
 from pricegap.llm.near_dedup import find_near_duplicates
+from pricegap.llm.passage_dedup import remove_repeated_passages
 from pricegap.llm.repetition import apply_repetition_rules
 from pricegap.llm.sharding import write_shards
 from pricegap.llm.substring_dedup import remove_repeated_substrings
 from pricegap.llm.token_store import write_token_store
 from pricegap.llm.warc import read_archives, write_archives
+from pricegap.llm.whitening import identity_error, whiten
 from pricegap.session import scratch_folder
 
 SHARDS = 16
@@ -148,3 +151,44 @@ def repetition_rules(spark: SparkSession, source: str) -> DataFrame:
     return apply_repetition_rules(read_table(spark, source)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def passage_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each document's words lie in 20-word passages that occurred earlier, and a digest of the others."""
+    removed = F.aggregate("removed_spans", F.lit(0), lambda total, span: total + span["stop"] - span["start"])
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\t-\r]\s*| \s+", " "))
+    return remove_repeated_passages(read_table(spark, source)).select(
+        "doc_id", "n_words", removed.cast("bigint").alias("n_removed"), F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def copy_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Whether each row of a copy is what the manifest of ``docs`` vouches for, with the digests that show it."""
+    checked = write_manifest(docs).verify(copy).withColumn("proof_sha256", proof_digest(F.col("proof")))
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def whitening_report(vectors: DataFrame, components: int = 8) -> DataFrame:
+    """The leading whitened components of each usable fixed-point ``embedding``, a row per ``vec_id`` and component.
+
+    Beside them stand the number ``n`` of vectors, each component's share of the variance, and how far the result's
+    covariance is from the identity. ``deviation`` is the squared distance from the mean times ``n ** 2``. That is a
+    whole number and exact; it is null where it does not fit 64 bits.
+    """
+    rows, fitted = whiten(vectors.select("vec_id", "embedding"), components=components)
+    rows, explained = stored(rows.where(F.isnotnull("whitened"))), fitted.explained[:components]
+    by_dimension = rows.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = F.lit([total for _, total in sorted(by_dimension)]).cast("array<bigint>")
+    n = F.lit(fitted.count).cast("bigint")
+    offsets = F.zip_with("embedding", sums, lambda value, total: F.try_subtract(F.try_multiply(n, value), total))
+    deviation = F.aggregate(offsets, n * 0, lambda total, offset: F.try_add(total, F.try_multiply(offset, offset)))
+    measured = rows.select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(explained)[F.col("pos")].alias("explained"),
+        F.lit(identity_error(rows, len(explained))).alias("identity_error"),
+    )

@@ -71,3 +71,23 @@ SELECT page_id, strlen(payload) AS payload_bytes,
     IF(page_id = first_page, 'response', 'revisit') AS record_type, nullif(first_page, page_id) AS refers_to
 FROM payloads
 """
+
+PASSAGE_DEDUP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead = 20 AS is_whole
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+), repeats AS (
+    SELECT doc_id, word, place, is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
+    FROM windows
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
+    FROM (SELECT * FROM repeats QUALIFY NOT bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(kept_text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""

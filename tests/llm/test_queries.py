@@ -23,9 +23,11 @@ REPORTS = [
     queries.near_duplicates,
     queries.license_scan,
     queries.repetition_rules,
+    queries.passage_dedup,
 ]
 STATED = {
     queries.near_duplicates: statements.NEAR_DUPLICATES_SQL,
+    queries.passage_dedup: statements.PASSAGE_DEDUP_SQL,
     queries.repetition_rules: statements.REPETITION_RULES_SQL,
     queries.warc_round_trip: statements.WARC_ROUND_TRIP_SQL,
 }
