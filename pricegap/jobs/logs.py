@@ -16,7 +16,7 @@ PRICED_LOGS = {OFFER_LOG: ("seq", "price"), PICK_LOG: ("pick_id", "offer_price")
 
 
 def compact_logs(warehouse: Warehouse, logs: Sequence[Table] = (*PRICED_LOGS, ALERTS)) -> None:
-    """Rewrite each log so that a day's number of files follows its size. Nothing may append to it meanwhile."""
+    """Rewrite each log so that a day's number of files follows its size. Jobs may go on appending meanwhile."""
     for log in logs:
         warehouse.compact(log)
 

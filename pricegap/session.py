@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -56,6 +56,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def set_aside(rows: DataFrame) -> DataFrame:
+    """A :func:`checkpoint` as a Parquet table, which can be read by column and tells the planner its size."""
+    spark = rows.sparkSession
+    rows.write.parquet(folder := scratch_folder(spark))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Their lineage stays, so blocks of a lost executor are recomputed."""
@@ -71,6 +78,17 @@ def measure(**figures: DataFrame) -> dict:
     return spark.sql("SELECT 1").select(*(rows.scalar().alias(name) for name, rows in figures.items())).first().asDict()
 
 
+def observed(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """``rows`` for one write that also computes some aggregates of them, and a function that returns those afterwards.
+
+    No shuffle may follow. Spark counts each task of a query's last stage once, but an earlier one again whenever a lost
+    executor makes it run again.
+    """
+    observation = Observation()
+    watched = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    return watched, lambda: observation.get
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at the same time, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor() as pool:

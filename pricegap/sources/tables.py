@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name, its columns with their SQL types, and how its files are laid out.
 
-    A log is ``dated_by`` one of its times, and a warehouse keeps its rows in a folder per day.
+    A log is ``dated_by`` one of its times, and a warehouse keeps its rows in a folder per day. A table with
+    ``buckets`` is hashed into so many files by the columns ``bucket_by``, and can only be replaced as a whole.
     """
 
     name: str
@@ -24,6 +25,8 @@ class Table:
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     dated_by: str | None = None
+    bucket_by: tuple[str, ...] = ()
+    buckets: int = 0
 
     @property
     def ddl(self) -> str:
@@ -114,6 +117,27 @@ WORKBOOK_ROWS = Table(
 
 UNREADABLE_WORKBOOKS = Table("unreadable_workbooks", _typed("string", "path", "problem"))
 
+# One row per workbook that the inbox stream has read. Those without a refusal can be a folder's catalog.
+_INBOX_LOAD = {**_typed("string", "folder", "path"), "load_date": "date", "batch_id": "bigint"}
+
+INBOX_LOADS = StreamTable("inbox_loads", {**_INBOX_LOAD, "rows_kept": "bigint", "refusal": "string"})
+
+# The products and variants of the workbooks that have been their folder's catalog.
+INBOX_PRODUCTS = StreamTable(
+    "inbox_products", {**_INBOX_LOAD, "spu_id": "bigint", **_typed("string", *PRODUCT_ATTRIBUTES)}
+)
+
+INBOX_VARIANTS = StreamTable(
+    "inbox_variants",
+    {
+        **_INBOX_LOAD,
+        **_typed("bigint", "sku_id", "spu_id"),
+        **_typed("string", "size_spec", "sku_image"),
+        "listing_status": "int",
+        **_typed("bigint", *FIGURES),
+    },
+)
+
 # The export lines that pass the cleaning rules, with parsed figures.
 CLEAN_ROWS = StreamTable("clean_rows", {**EXPORT_ROWS.columns, **_typed("bigint", *FIGURES)})
 
@@ -148,11 +172,46 @@ VARIANTS = Table(
     },
 )
 
+# A copy of the catalog that is laid out for picks. A product is cut into as many shards as its variants need.
+_SHARD = {"spu_id": "bigint", "shard": "int"}
+
+SHARDED_VARIANTS = Table(
+    "sharded_variants",
+    {**_SHARD, "sku_id": "bigint", "size_kr": "string", **_typed("bigint", *FIGURES)},
+    bucket_by=tuple(_SHARD),
+)
+
+SHARDED_PRODUCTS = Table(
+    "sharded_products", {**_SHARD, **_typed("string", "style_id", "brand", "item_name")}, bucket_by=tuple(_SHARD)
+)
+
+STYLE_SHARDS = Table("style_shards", {"style_key": "string", **_SHARD}, bucket_by=("style_key",))
+
+# One row: how the three tables above are cut, and a digest of the catalog's batches that they were made from.
+CATALOG_LAYOUT = Table("catalog_layout", {**_typed("int", "buckets", "shard_rows"), "made_from": "string"})
+
 # One row per id and load_date: the rows that the load of that date replaced.
 PRODUCT_SNAPSHOTS = Table("product_snapshots", {**PRODUCTS.columns, "load_date": "date"}, ("load_date",))
 
 VARIANT_SNAPSHOTS = Table("variant_snapshots", {**VARIANTS.columns, "load_date": "date"}, ("load_date",))
 
+# One row per product or variant that differs between the stored catalog and the export that it came from.
+CATALOG_DIFFERENCES = Table(
+    "catalog_differences",
+    {
+        **_typed("string", "file_name", "entity"),
+        "entity_id": "bigint",
+        "kind": "string",
+        "changed_columns": "array<string>",
+    },
+)
+
+# One row per brand and EU size, and one per EU size for all brands, which has no brand_key.
+SIZE_CHARTS = Table(
+    "size_charts",
+    {**_typed("string", "basis", "brand_key", "eu_size", "size_kr"), **_typed("bigint", "votes", "pool_size")},
+)
+
 # Variant rows of different ages under their widest layout.
 VARIANT_HISTORY = Table("variant_history", {**VARIANT_SNAPSHOTS.columns, "layout": "string"})
 
@@ -187,6 +246,15 @@ OFFER_LOG = Table(
 # One row per style_key: its latest found row, and in updated_at the time of its latest lookup.
 OFFERS = Table("offers", {"style_key": "string", **_OFFER, "found_at": TIME, "found_seq": "bigint"})
 
+# One row per style_key: what the monitor needs of its latest found row.
+WATCHED_OFFERS = Table(
+    "watched_offers",
+    {
+        "style_key": "string",
+        **OFFER_LOG.without("brand", "offer_link", "original_price", "discount_rate", "lookup_id").columns,
+    },
+)
+
 LIVE_OFFERS = StreamTable("live_offers", {**OFFERS.columns, "lookup_count": "bigint"})
 
 # One row per matched search and visit that followed it.
@@ -292,6 +360,19 @@ PRICE_HISTORY = Table(
     dated_by="snapshot_at",
 )
 
+# One row per product and size of the price history: its latest state, and its highest seq at any time.
+SAVED_STATES = Table(
+    "saved_states",
+    {
+        "spu_id": "bigint",
+        "size_kr": "string",
+        "snapshot_at": TIME,
+        **_typed("bigint", "seq", "cn_lowest", "offer_price"),
+        "in_stock": "boolean",
+        "highest_seq": "bigint",
+    },
+)
+
 # One row per change in the price history that has been announced.
 ALERTS = Table(
     "alerts",
@@ -303,18 +384,6 @@ REPLAYED_HISTORY = Table("replayed_price_history", PRICE_HISTORY.columns)
 
 STREAMED_HISTORY = StreamTable("streamed_price_history", PRICE_HISTORY.columns)
 
-# One row per product and size: the last observation that the stream accepted.
-MONITOR_STATE = StreamTable(
-    "monitor_state",
-    {
-        "spu_id": "bigint",
-        "size_kr": "string",
-        "observed_at": TIME,
-        **_typed("bigint", "cn_lowest", "offer_price"),
-        "in_stock": "boolean",
-    },
-)
-
 # One row per seq that the brand windows have counted.
 COUNTED_OBSERVATIONS = StreamTable(
     "counted_observations",

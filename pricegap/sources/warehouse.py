@@ -6,33 +6,51 @@ and keeps every change in ``target``::
     target/TABLE/batch=NAME/                  rows appended to the source's table
     target/versions/NUMBER/TABLE/batch=NAME/  a replacement of the table, and rows appended to it since
 
-A log's batches have a folder per ``day`` inside them, so that reading some days opens no files of the others.
+A log's batches have a folder per ``day`` inside them, so that reading some days opens no files of the others. A batch
+that stands for several others, as a compacted one does, lists their names in a file ``_names``.
 
 Spark writes into ``target/_staging`` and one rename makes the result visible, so readers see all of a
 change or none of it, whenever the writer stops. That needs a file system with atomic folder renames, and
-one writer per table at a time. Nothing is ever overwritten or deleted.
+one writer per table at a time, beside which a compaction may run. Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegap.functions.times import day_of, start_of
 from pricegap.session import scratch_folder, side_by_side
+from pricegap.sources.buckets import read_buckets, write_buckets
+from pricegap.sources.folders import Folders, literally
 from pricegap.sources.tables import StreamTable, Table
 
-_DAY = "day"
+_DAY, _NAMES = "day", "_names"
 # The batch that compaction leaves. Under the second name it holds only appended rows, so the source's still count.
 _COMPACTED, _COMPACTED_APPENDS = "compacted", "compacted-appends"
 
 
+@dataclass(frozen=True)
+class Batch:
+    """An appended folder or a source's file, under the table's folder ``root``. Its rows never change."""
+
+    names: frozenset[str]
+    path: str
+    root: str
+
+    @property
+    def is_compacted(self) -> bool:
+        return _name_of(self.path) in (_COMPACTED, _COMPACTED_APPENDS)
+
+
 class Warehouse:
     """Reads tables as they stand, appends batches to them and replaces them."""
 
@@ -40,7 +58,7 @@ class Warehouse:
         self.spark = spark
         self.target = target
         self.source = source
-        self._folders = _Folders(spark)
+        self._folders = Folders(spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession, source: Source | None = None) -> Warehouse:
@@ -55,7 +73,7 @@ class Warehouse:
         """The table as it stands now. Later changes to the warehouse do not alter the returned frame."""
         parts = self._parts(table)
         if parts:
-            return reduce(DataFrame.unionByName, (self._load(table, part) for part in parts))
+            return reduce(DataFrame.unionByName, (self._load(table, *part) for part in parts))
         if missing_ok:
             return table.empty(self.spark)
         raise FileNotFoundError(f"table {table.name} is neither in {self.source} nor in {self.target}")
@@ -69,65 +87,89 @@ class Warehouse:
             wanted &= (time < start_of(last + timedelta(days=1))) & (day.isNull() | (day <= last))
         return self.read(log.plus(**{_DAY: "date"}), missing_ok=True).where(wanted).drop(_DAY)
 
-    def read_together(self, *tables: Table) -> list[DataFrame]:
+    def read_together(self, *tables: Table, missing_ok: bool = False) -> list[DataFrame]:
         """Several tables as they stood at one moment, even if another job replaces them meanwhile."""
         while True:
             locations = [self.location(table) for table in tables]
-            frames = [self.read(table) for table in tables]
+            frames = [self.read(table, missing_ok) for table in tables]
             if locations == [self.location(table) for table in tables]:
                 return frames
 
     def exists(self, table: Table) -> bool:
         return bool(self._parts(table))
 
+    def batches(self, table: Table) -> list[Batch]:
+        """All that the table is made of, found by listing alone. Compaction keeps the names, a replacement does not."""
+        source = self._visible_source(table, self.location(table))
+        if isinstance(source, Warehouse):
+            inherited = source.batches(table)
+        else:
+            inherited = self._source_files(table.path(source)) if source else []
+        return inherited + self._own_batches(table)
+
+    def read_batches(self, table: Table, batches: Collection[Batch], names: Collection[str]) -> DataFrame:
+        """The rows that came under the given ``names``. Only the batches that hold any of them are opened."""
+        noted, parts = table.plus(first_batch="string"), []
+        wanted = (batch for batch in batches if not batch.names.isdisjoint(names))
+        for (root, is_compacted), alike in groupby(wanted, lambda batch: (batch.root, batch.is_compacted)):
+            paths = [batch.path for batch in alike]
+            if is_compacted:
+                # One literal list crosses to the JVM at once, however many names it holds.
+                listed = ", ".join(f"'{name}'" for name in names)
+                parts.append(self._load(noted, root, *paths).where(f"first_batch IN ({listed})").drop("first_batch"))
+            else:
+                parts.append(self._load(table, root, *paths))
+        return reduce(DataFrame.union, parts) if parts else table.empty(self.spark)
+
     def has_batch(self, table: Table, batch: str) -> bool:
-        return self._folders.exists(_batch_folder(self.location(table), batch))
+        return self._find(table, batch) is not None
 
-    def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be, and return them as stored.
+    def append(self, table: Table, rows: DataFrame, batch: str | Collection[str] | None = None) -> DataFrame:
+        """Add ``rows`` to the table under one name or several, creating it if need be, and return them as stored.
 
-        A batch name that the table already has is a retry: nothing is written, and the rows of the first
-        attempt are returned.
+        A name that the table already has is a retry: nothing is written, and the rows of the first attempt are
+        returned.
         """
-        location = self.location(table)
-        folder = _batch_folder(location, batch or _unique_name())
-        if batch and (compacted := self._folders.last_match(_batch_folder(location, _COMPACTED) + "*")):
-            earlier = self._load(table.plus(first_batch="string"), compacted).where(F.col("first_batch") == batch)
-            if not earlier.isEmpty():
-                return earlier.drop("first_batch")
-        if not self._folders.exists(folder):
+        names = _checked(batch)
+        if not batch or not self.has_batch(table, names[0]):
             staging = self._staging()
-            _write(table, rows, staging)
-            self._folders.rename(staging, folder)
-        return self._load(table, folder)
+            self._write_batch(table, rows, staging, names)
+            self._folders.rename(staging, _batch_folder(self.location(table), names[0]))
+        return self.read_batches(table, [self._find(table, names[0])], names)
 
-    def replace(self, contents: Mapping[Table, DataFrame], batch: str = "base") -> None:
+    def replace(self, contents: Mapping[Table, DataFrame], batch: str | Collection[str] | None = None) -> None:
         """Replace all the given tables at once. The new contents may be computed from the old."""
-        staging = self._staging()
-        folders = {table: _batch_folder(f"{staging}/{table.name}", batch) for table in contents}
-        side_by_side(self.spark, (partial(_write, table, rows, folders[table]) for table, rows in contents.items()))
-        newest = self._folders.last_match(f"{self.target}/versions/*")
-        number = int(newest.rsplit("/", 1)[1].split("-")[0]) + 1 if newest else 1
-        self._folders.rename(staging, f"{self.target}/versions/{number:09d}-{_unique_name()}")
+        draft = Draft(self, batch)
+        side_by_side(self.spark, (partial(draft.write, table, rows) for table, rows in contents.items()))
+        draft.publish()
 
     def compact(self, log: Table) -> None:
         """Rewrite a log's batches as one, with as few files per day as its size allows.
 
-        Each row notes the batch that first brought it, so that :meth:`append` still knows a retry.
+        Each row notes the batch that first brought it, and the result keeps all their names. So a retry is still known
+        as one, and a batch that is appended meanwhile is seen to be left over, and counts where it is.
         """
-        if self._folders.exists(location := self.location(log)):
-            noted = log.plus(first_batch="string")
-            rows = self._load(noted.plus(batch="string"), location)
-            rows = rows.withColumns({"first_batch": F.coalesce("first_batch", "batch"), _DAY: day_of(log.dated_by)})
-            name = _COMPACTED if self._hides_source(log, location) else _COMPACTED_APPENDS
-            self.replace({noted: rows.hint("rebalance", _DAY)}, name)
+        location, batches = self.location(log), self._own_batches(log)
+        if not batches:
+            return
+        noted, staging = log.plus(first_batch="string"), self._staging()
+        rows = reduce(DataFrame.union, (self._load(noted.plus(batch="string"), *part) for part in _by_root(batches)))
+        rows = rows.withColumns({"first_batch": F.coalesce("first_batch", "batch"), _DAY: day_of(log.dated_by)})
+        name = _COMPACTED if self._hides_source(log, location) else _COMPACTED_APPENDS
+        folder = _batch_folder(f"{staging}/{log.name}", name)
+        _write(noted, rows.hint("rebalance", _DAY), folder)
+        self._folders.write_lines(f"{folder}/{_NAMES}", sorted(names_of(batches)))
+        if self.location(log) != location:
+            raise RuntimeError(f"{log.name} was replaced while it was being compacted")
+        self._publish(staging)
 
     def superseded(self) -> list[str]:
-        """Table folders that a later replacement hides. They can be deleted once no reader uses them."""
+        """Table folders of which no batch counts any more. They can be deleted once no reader uses them."""
         versions = self._folders.matches(f"{self.target}/versions/*/*")
-        current = {folder.rsplit("/", 1)[1]: folder for folder in versions}
+        replaced = {folder.rsplit("/", 1)[1] for folder in versions}
+        in_use = {batch.path.rsplit("/", 1)[0] for name in replaced for batch in self._own_batches(Table(name, {}))}
         folders = self._folders.matches(f"{self.target}/*") + versions
-        return [folder for folder in folders if current.get(folder.rsplit("/", 1)[1], folder) != folder]
+        return [folder for folder in folders if folder.rsplit("/", 1)[1] in replaced and folder not in in_use]
 
     def stream_checkpoint(self, table: Table) -> str:
         """Where the stream that writes ``table`` keeps its progress.
@@ -139,17 +181,64 @@ class Warehouse:
             raise FileNotFoundError(f"{table.name} was written by a stream whose progress in {folder} is gone")
         return folder
 
-    def _parts(self, table: Table) -> list[str]:
-        """The existing files and folders that make up the table."""
-        location = self.location(table)
-        if self._hides_source(table, location):
-            return [location]
-        source = None if isinstance(table, StreamTable) else self.source
+    def _parts(self, table: Table) -> list[tuple[str, ...]]:
+        """The existing files and folders that make up the table, each followed by its batches if not all count."""
+        *earlier, location = self._lineage(table)
+        source = self._visible_source(table, location)
         if isinstance(source, Warehouse):
             inherited = source._parts(table)
         else:
-            inherited = [table.path(source)] if source else []
-        return [path for path in (*inherited, location) if self._folders.exists(path)]
+            inherited = [(table.path(source),)] if source else []
+        parts = [part for part in (*inherited, (location,)) if self._folders.exists(part[0])]
+        return parts + _by_root(self._left_over(earlier, location))
+
+    def _lineage(self, table: Table) -> list[str]:
+        """The table's folders since it was last replaced, oldest first. Each is a compaction of those before."""
+        folders = [f"{self.target}/{table.name}", *self._folders.matches(f"{self.target}/versions/*/{table.name}")]
+        first = len(folders) - 1
+        while first and self._compacted_names_file(folders[first]):
+            first -= 1
+        return folders[first:]
+
+    def _compacted_names_file(self, root: str) -> str | None:
+        return self._folders.last_match(f"{root}/batch={{{_COMPACTED},{_COMPACTED_APPENDS}}}/{_NAMES}")
+
+    def _own_batches(self, table: Table) -> list[Batch]:
+        *earlier, location = self._lineage(table)
+        return self._left_over(earlier, location) + self._batches_in(location)
+
+    def _left_over(self, earlier: list[str], location: str) -> list[Batch]:
+        """The batches that reached an earlier folder after the compaction in ``location`` had listed it."""
+        if not earlier:
+            return []
+        covered = {_COMPACTED, _COMPACTED_APPENDS, *self._folders.read_lines(self._compacted_names_file(location))}
+        found = ((root, path) for root in earlier for path in self._folders.matches(f"{root}/batch=*"))
+        return [self._batch(root, path) for root, path in found if _name_of(path) not in covered]
+
+    def _batches_in(self, root: str) -> list[Batch]:
+        return [self._batch(root, path) for path in self._folders.matches(f"{root}/batch=*")]
+
+    def _batch(self, root: str, path: str) -> Batch:
+        listed = f"{path}/{_NAMES}"
+        names = self._folders.read_lines(listed) if self._folders.exists(listed) else [_name_of(path)]
+        return Batch(frozenset(names), path, root)
+
+    def _find(self, table: Table, name: str) -> Batch | None:
+        location = self.location(table)
+        if self._folders.exists(_batch_folder(location, name)):
+            return self._batch(location, _batch_folder(location, name))
+        return next((batch for batch in self._own_batches(table) if name in batch.names), None)
+
+    def _source_files(self, root: str) -> list[Batch]:
+        """A source's files, named by their place, size and time. One that is overwritten is another batch."""
+        if not self._folders.exists(root):
+            return []
+        files = self.spark.read.load(root, "binaryFile")
+        name = F.md5(F.concat_ws(" ", "path", "length", F.unix_micros("modificationTime")))
+        return [Batch(frozenset([name]), path, root) for name, path in files.select(name, "path").collect()]
+
+    def _visible_source(self, table: Table, location: str) -> Source | None:
+        return None if isinstance(table, StreamTable) or self._hides_source(table, location) else self.source
 
     def _hides_source(self, table: Table, location: str) -> bool:
         is_version = location != f"{self.target}/{table.name}"
@@ -158,8 +247,42 @@ class Warehouse:
     def _staging(self) -> str:
         return f"{self.target}/_staging/{_unique_name()}"
 
-    def _load(self, table: Table, folder: str) -> DataFrame:
-        return self.spark.read.load(folder, table.file_format, table.ddl).select(*table.columns)
+    def _write_batch(self, table: Table, rows: DataFrame, folder: str, names: list[str]) -> None:
+        _write(table, rows, folder)
+        if len(names) > 1:
+            self._folders.write_lines(f"{folder}/{_NAMES}", names)
+
+    def _publish(self, staging: str) -> None:
+        newest = self._folders.last_match(f"{self.target}/versions/*")
+        number = int(newest.rsplit("/", 1)[1].split("-")[0]) + 1 if newest else 1
+        self._folders.rename(staging, f"{self.target}/versions/{number:09d}-{_unique_name()}")
+
+    def _load(self, table: Table, root: str, *only: str) -> DataFrame:
+        if table.buckets:
+            folder = self._folders.last_match(f"{root}/batch=*")
+            return read_buckets(self.spark, folder, table.ddl, table.bucket_by, table.buckets)
+        reader = self.spark.read.format(table.file_format).schema(table.ddl)
+        if only and self._folders.is_folder(root):
+            return reader.load(list(map(literally, only)), basePath=root).select(*table.columns)
+        return reader.load(root).select(*table.columns)
+
+
+class Draft:
+    """Tables that are written one after another, can be checked, and then replace the stored ones together."""
+
+    def __init__(self, warehouse: Warehouse, batch: str | Collection[str] | None = None):
+        self._warehouse, self._staging, self._names = warehouse, warehouse._staging(), _checked(batch)
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        folder = _batch_folder(f"{self._staging}/{table.name}", self._names[0])
+        self._warehouse._write_batch(table, rows, folder, self._names)
+
+    def read(self, table: Table) -> DataFrame:
+        """A table as it was written, for as long as the draft is unpublished."""
+        return self._warehouse._load(table, f"{self._staging}/{table.name}")
+
+    def publish(self) -> None:
+        self._warehouse._publish(self._staging)
 
 
 Source = str | Warehouse
@@ -175,51 +298,39 @@ def read_as_stored(spark: SparkSession, source: Source, table: Table) -> DataFra
     return source.read(table) if isinstance(source, Warehouse) else spark.read.parquet(table.path(source))
 
 
-def _unique_name() -> str:
-    return f"w{uuid.uuid4().hex[:16]}"
+def names_of(batches: Collection[Batch]) -> frozenset[str]:
+    return frozenset().union(*(batch.names for batch in batches))
 
 
-def _batch_folder(location: str, batch: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
-        raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-': {batch!r}")
-    return f"{location}/batch={batch}"
-
+def _unique_name() -> str:
+    return f"w{uuid.uuid4().hex[:16]}"
 
-def _write(table: Table, rows: DataFrame, folder: str) -> None:
-    days = {_DAY: day_of(table.dated_by)} if table.dated_by else {}
-    folders = [*table.partition_by, *days]
-    table.conform(rows).withColumns(days).write.save(folder, table.file_format, partitionBy=folders or None)
 
+def _checked(batch: str | Collection[str] | None) -> list[str]:
+    """A batch's names in order; a new one if it has none."""
+    names = [batch] if isinstance(batch, str) else sorted(batch or [_unique_name()])
+    for name in names:
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
+            raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-': {name!r}")
+    return names
 
-class _Folders:
-    """Folder operations on whichever Hadoop file system a path names."""
 
-    def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+def _batch_folder(location: str, name: str) -> str:
+    return f"{location}/batch={name}"
 
-    def _open(self, name: str):
-        path = self._path(name)
-        return path.getFileSystem(self._settings), path
 
-    def _glob(self, pattern: str):
-        system, path = self._open(pattern)
-        return system.globStatus(path) or []
+def _name_of(path: str) -> str:
+    return path.rpartition("/batch=")[2]
 
-    def exists(self, name: str) -> bool:
-        system, path = self._open(name)
-        return system.exists(path)
 
-    def matches(self, pattern: str) -> list[str]:
-        """All paths that fit ``pattern``, in name order."""
-        return [status.getPath().toString() for status in self._glob(pattern)]
+def _by_root(batches: list[Batch]) -> list[tuple[str, ...]]:
+    return [(root, *(batch.path for batch in alike)) for root, alike in groupby(batches, lambda batch: batch.root)]
 
-    def last_match(self, pattern: str) -> str | None:
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().toString() if found else None
 
-    def rename(self, old: str, new: str) -> None:
-        system, path = self._open(new)
-        system.mkdirs(path.getParent())
-        if system.exists(path) or not system.rename(self._path(old), path):
-            raise OSError(f"could not publish {old} as {new}")
+def _write(table: Table, rows: DataFrame, folder: str) -> None:
+    if table.buckets:
+        write_buckets(table.conform(rows), folder, table.bucket_by, table.buckets)
+        return
+    days = {_DAY: day_of(table.dated_by)} if table.dated_by else {}
+    folders = [*table.partition_by, *days]
+    table.conform(rows).withColumns(days).write.save(folder, table.file_format, partitionBy=folders or None)

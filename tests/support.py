@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -114,10 +115,57 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def scans_run(spark: SparkSession):
+    """A list that gets, when the block ends, the first path of every file scan that its queries ran."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_query() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = newest_query()
+    # Adaptive execution would list each scan twice, in its first plan and in its last.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield scans
+    for number in range(before + 1, newest_query() + 1):
+        if (query := store.execution(number)).isDefined():
+            scans += re.findall(r"Location: \w+ \[file:([^,\]]+)", query.get().physicalPlanDescription())
+
+
+def spoil_files(folder: str | Path, pattern: str = "*.parquet") -> None:
+    """Blank the files under a folder, keeping their sizes and times, so that whatever opens one of them fails."""
+    for path in filter(Path.is_file, Path(str(folder).removeprefix("file:")).rglob(pattern)):
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def write_files(folder: Path, contents: dict[str, bytes]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 class Stopped(Exception):
     """Stands in for a process that is killed."""
 
 
+@contextmanager
+def after_next_write(action):
+    """Have ``action`` come between the next write to a warehouse and its publication, as another process might."""
+    write, pending = warehouse_module._write, [action]
+
+    def interrupted(*arguments):
+        write(*arguments)
+        if pending:
+            pending.pop()()
+
+    with mock.patch.object(warehouse_module, "_write", interrupted):
+        yield
+
+
 @contextmanager
 def stop_before_writing(table: Table):
     """Make every write to ``table`` fail for the length of a block."""

@@ -8,9 +8,18 @@ import pytest
 
 from pricegap.session import shared_folder
 from pricegap.sources.tables import OFFER_LOG, Table
-from pricegap.sources.warehouse import Warehouse
+from pricegap.sources.warehouse import Draft, Warehouse, names_of
 from tests.samples import marker
-from tests.support import Stopped, frame, land, physical_plan, stop_before_writing, values
+from tests.support import (
+    Stopped,
+    after_next_write,
+    frame,
+    land,
+    physical_plan,
+    spoil_files,
+    stop_before_writing,
+    values,
+)
 
 LEFT, RIGHT = Table("left", {"id": "bigint"}), Table("right", {"id": "bigint"})
 
@@ -60,8 +69,8 @@ def test_a_reader_never_mixes_two_replacements(warehouse):
     warehouse.replace({LEFT: ids(1), RIGHT: ids(1)})
     read, pending = warehouse.read, [{LEFT: ids(2), RIGHT: ids(2)}]
 
-    def read_during_a_load(table):
-        rows = read(table)
+    def read_during_a_load(*arguments):
+        rows = read(*arguments)
         if pending:
             warehouse.replace(pending.pop())
         return rows
@@ -108,6 +117,71 @@ def test_compaction_merges_files_and_changes_no_row(warehouse, source, replaced)
     assert set(values(warehouse.read(OFFER_LOG), "seq")) == ({20, 21} if replaced else {19, 20, 21, 22})
 
 
+def test_a_batch_that_is_appended_during_a_compaction_survives(warehouse):
+    def append(day: int):
+        return warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(day)[:1]), f"day-{day}")
+
+    append(20)
+    for day in (21, 22):
+        in_use = warehouse.location(OFFER_LOG).removeprefix("file:")
+        with after_next_write(lambda: append(day)):
+            warehouse.compact(OFFER_LOG)
+        assert values(append(day), "seq") == [day]
+        assert values(warehouse.read(OFFER_LOG), "seq") == list(range(20, day + 1))
+        assert values(warehouse.read_days(OFFER_LOG, date(2026, 5, day)), "seq") == [day]
+        assert f"file:{in_use}" not in warehouse.superseded()
+
+    warehouse.compact(OFFER_LOG)
+    assert len(warehouse.superseded()) == 3
+    for folder in warehouse.superseded():
+        spoil_files(folder)
+    assert values(warehouse.read(OFFER_LOG), "seq") == [20, 21, 22]
+
+
+def test_a_compaction_that_overtakes_an_append_loses_nothing(warehouse):
+    warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(20)))
+    with after_next_write(lambda: warehouse.compact(OFFER_LOG)):
+        warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(21)))
+    assert values(warehouse.read(OFFER_LOG), "seq") == [20, 20, 21, 21]
+
+
+def test_a_compaction_does_not_undo_a_replacement(warehouse):
+    warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(20)))
+    imported = {OFFER_LOG: frame(OFFER_LOG, lookups(21))}
+    with after_next_write(lambda: warehouse.replace(imported)), pytest.raises(RuntimeError, match="replaced"):
+        warehouse.compact(OFFER_LOG)
+    assert values(warehouse.read(OFFER_LOG), "seq") == [21, 21]
+
+
+def test_a_named_append_opens_no_file_of_the_log(warehouse):
+    warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(20)), "old")
+    warehouse.compact(OFFER_LOG)
+    spoil_files(warehouse.target)
+    with stop_before_writing(OFFER_LOG):
+        warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(28)), "old")
+    assert values(warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(21)), "new"), "seq") == [21, 21]
+
+
+def test_a_batch_with_several_names_is_found_by_each_also_once_compacted(warehouse):
+    warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(20)), ["b", "a"])
+    warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(21)), "c")
+    for _ in range(2):
+        batches = warehouse.batches(OFFER_LOG)
+        assert names_of(batches) == {"a", "b", "c"} and warehouse.has_batch(OFFER_LOG, "b")
+        assert values(warehouse.read_batches(OFFER_LOG, batches, {"a", "b"}), "seq") == [20, 20]
+        warehouse.compact(OFFER_LOG)
+
+
+def test_a_draft_is_invisible_until_it_is_published(warehouse):
+    warehouse.replace({LEFT: ids(1)})
+    draft = Draft(warehouse)
+    draft.write(LEFT, ids(2))
+    draft.write(RIGHT, draft.read(LEFT).selectExpr("id + 1 AS id"))
+    assert values(warehouse.read(LEFT)) == [1] and not warehouse.exists(RIGHT)
+    draft.publish()
+    assert (values(warehouse.read(LEFT)), values(warehouse.read(RIGHT))) == ([2], [3])
+
+
 def test_a_scratch_warehouse_leaves_its_source_alone(spark, warehouse):
     warehouse.append(LEFT, ids(1))
     trial = Warehouse.scratch(spark, warehouse)
