@@ -11,23 +11,15 @@ from pyspark.sql import functions as F
 from pricegap.functions.money import PAYOUT_RATIO, pick_reason
 from pricegap.functions.records import or_zero
 from pricegap.functions.times import wall_clock
+from pricegap.jobs.layout import catalog_with_offers
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, build_feed, in_display_order
 from pricegap.operators.offers import current_offers
 from pricegap.operators.pick_log import brand_summary, picks_per_day
-from pricegap.operators.picks import find_picks
+from pricegap.operators.picks import worth_buying
 from pricegap.operators.sketches import daily_pick_sketches
 from pricegap.operators.skew import with_new_ids
-from pricegap.sources.tables import (
-    FEED,
-    FEED_DATES,
-    FEED_STATUS,
-    OFFER_LOG,
-    PICK_LOG,
-    PICK_SKETCHES,
-    PICK_SUMMARIES,
-    PRODUCTS,
-    VARIANTS,
-)
+from pricegap.session import observed
+from pricegap.sources.tables import FEED, FEED_DATES, FEED_STATUS, OFFER_LOG, PICK_LOG, PICK_SKETCHES, PICK_SUMMARIES
 from pricegap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,8 +55,7 @@ def run_picks(
     A run is known by ``run_id``, which defaults to its time. Running the same one again adds nothing.
     """
     run_id = run_id or f"run-{run_at:%Y%m%d-%H%M%S}"
-    offers = current_offers(warehouse.read(OFFER_LOG))
-    picks = find_picks(*warehouse.read_together(PRODUCTS, VARIANTS), offers, ratio)
+    picks = worth_buying(catalog_with_offers(warehouse, current_offers(warehouse.read(OFFER_LOG))), ratio)
     if not dry_run:
         stamped = picks.withColumns({"snapshot_at": wall_clock(run_at), "pick_reason": pick_reason(ratio)})
         numbered = with_new_ids(stamped, "pick_id", "sku_id", warehouse.read(PICK_LOG, missing_ok=True))
@@ -92,8 +83,9 @@ def publish_feed(
     published_at = published_at or datetime.now()
     time = F.lit(f"{published_at:%Y-%m-%d %H:%M:%S}").alias("published_at")
     status = warehouse.spark.range(1, numPartitions=1).select(time)
-    warehouse.replace({FEED: in_display_order(feed), FEED_DATES: picks_per_day(pick_log), FEED_STATUS: status})
-    report = FeedReport(warehouse.location(FEED), warehouse.read(FEED).count(), published_at)
+    feed, written = observed(in_display_order(feed), rows=F.count("*"))
+    warehouse.replace({FEED: feed, FEED_DATES: picks_per_day(pick_log), FEED_STATUS: status})
+    report = FeedReport(warehouse.location(FEED), written()["rows"], published_at)
     log.info("%s", report)
     return report
 

@@ -30,6 +30,28 @@ def offered_variants(products: DataFrame, variants: DataFrame, offers: DataFrame
     return skew_join(_sized(variants), skew_join(listed, _retail(offers), "style_key"), "spu_id")
 
 
+def shard_catalog(products: DataFrame, variants: DataFrame, shard_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The products with sized variants, once per ``shard``, and those variants, each in one shard of its product.
+
+    A product gets a shard for every ``shard_rows`` variants, so ``spu_id`` and ``shard`` together are never hot.
+    """
+    sized, shards = _sized(variants), F.col("shards")
+    counts = sized.groupBy("spu_id").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
+    copies = products.join(counts, "spu_id").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    shard = F.pmod(F.xxhash64("sku_id"), F.coalesce(shards, F.lit(1))).cast("int")
+    return copies, skew_join(sized, counts.where(shards > 1), "spu_id", "left").withColumn("shard", shard)
+
+
+def offered_shards(products: DataFrame, variants: DataFrame, styles: DataFrame, offers: DataFrame) -> DataFrame:
+    """:func:`offered_variants` of a sharded catalog, in which ``styles`` leads from a ``style_key`` to its shards.
+
+    If each table is bucketed by what it is joined on, only the offers are shuffled: to their style, then to its shards.
+    """
+    shard = ["spu_id", "shard"]
+    routed = styles.join(_retail(offers), "style_key")
+    return variants.join(products, shard).join(routed, shard).drop("shard")
+
+
 def _sized(variants: DataFrame) -> DataFrame:
     return variants.where(has_text("size_kr")).select("sku_id", "spu_id", "size_kr", *FIGURES)
 
@@ -49,14 +71,22 @@ def _retail(offers: DataFrame) -> DataFrame:
 
 def market_intersection(products: DataFrame, variants: DataFrame, offers: DataFrame) -> DataFrame:
     """The sized variants whose offer names a listing, whatever their prices and stock."""
-    return offered_variants(products, variants, offers).where(has_text("goods_no"))
+    return on_both_markets(offered_variants(products, variants, offers))
+
+
+def on_both_markets(offered: DataFrame) -> DataFrame:
+    return offered.where(has_text("goods_no"))
 
 
 def find_picks(
     products: DataFrame, variants: DataFrame, offers: DataFrame, ratio: Decimal = PAYOUT_RATIO
 ) -> DataFrame:
     """The offered variants that pass the pick rule, with their margins. Stock per size is not consulted."""
-    return offered_variants(products, variants, offers).where(is_profitable(ratio)).withColumns(margins())
+    return worth_buying(offered_variants(products, variants, offers), ratio)
+
+
+def worth_buying(offered: DataFrame, ratio: Decimal = PAYOUT_RATIO) -> DataFrame:
+    return offered.where(is_profitable(ratio)).withColumns(margins())
 
 
 def picks_over_log(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegap.functions.money import margins, pick_reason
+from pricegap.jobs import layout
 from pricegap.jobs import picks as jobs
 from pricegap.operators import feed, offers, pick_log, picks, sketches
 from pricegap.operators.timeline import latest_day
@@ -27,6 +28,14 @@ def current_picks(spark: SparkSession, source: Source) -> DataFrame:
     return _current(spark, source).select(*_PICK, pick_reason().alias("pick_reason"))
 
 
+def bucketed_picks(spark: SparkSession, source: Source, shard_rows: int = layout.SHARD_ROWS) -> DataFrame:
+    """Store a bucketed copy of the catalog, and return :func:`current_picks` from it, shuffling only the offers."""
+    warehouse = Warehouse.scratch(spark, source)
+    layout.bucket_catalog(warehouse, shard_rows=shard_rows)
+    offered = layout.catalog_with_offers(warehouse, offers.current_offers(warehouse.read(OFFER_LOG)))
+    return picks.worth_buying(offered).select(*_PICK, pick_reason().alias("pick_reason"))
+
+
 def pick_run(spark: SparkSession, source: Source) -> DataFrame:
     """Save the current picks to the pick log, and return them as saved."""
     return jobs.run_picks(Warehouse.scratch(spark, source), datetime.now()).picks.select(*_PICK)
