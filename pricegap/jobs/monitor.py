@@ -5,25 +5,39 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.changes import CHANGE, is_news
-from pricegap.functions.times import wall_clock
+from pricegap.functions.times import day_of, wall_clock
+from pricegap.jobs.layout import catalog_with_offers
 from pricegap.operators import monitor
 from pricegap.operators.offers import current_offers
-from pricegap.operators.picks import market_intersection
+from pricegap.operators.picks import on_both_markets
 from pricegap.operators.skew import with_new_ids
-from pricegap.session import cached
-from pricegap.sources.tables import ALERTS, OBSERVATIONS, OFFER_LOG, PRICE_HISTORY, PRODUCTS, REPLAYED_HISTORY, VARIANTS
-from pricegap.sources.warehouse import Warehouse
+from pricegap.session import cached, side_by_side
+from pricegap.sources.tables import (
+    ALERTS,
+    OBSERVATIONS,
+    OFFER_LOG,
+    PRICE_HISTORY,
+    REPLAYED_HISTORY,
+    SAVED_STATES,
+    WATCHED_OFFERS,
+)
+from pricegap.sources.views import View
+from pricegap.sources.warehouse import Warehouse, names_of
 
 log = logging.getLogger(__name__)
 
 INTERVAL = timedelta(minutes=30)
 
+OFFER_VIEW = View(WATCHED_OFFERS, OFFER_LOG, lambda rows: current_offers(rows.drop("style_key")))
+STATE_VIEW = View(SAVED_STATES, PRICE_HISTORY, monitor.saved_states)
+
 Notifier = Callable[[DataFrame], object]
 
 
@@ -52,34 +66,40 @@ def log_alerts(raised: DataFrame) -> None:
 def deliver_alerts(warehouse: Warehouse, notify: Notifier | None = None) -> int:
     """Announce every saved change that has not been announced yet, and count them.
 
-    They go to ``notify`` first and to the table of alerts then. So if either fails, or the process stops, the next
-    call delivers them again.
+    They go to ``notify`` first and to the table of alerts then, under the names of the history's batches that they
+    came from. So only new batches are read, and if either step fails, the next call delivers their alerts again.
     """
-    raised, delivered = alerts(warehouse.read(PRICE_HISTORY, missing_ok=True)), warehouse.read(ALERTS, missing_ok=True)
-    with cached(raised.join(delivered, ["seq", "snapshot_at"], "anti")) as pending:
-        if number := pending.count():
-            if notify:
-                notify(pending)
-            warehouse.append(ALERTS, pending)
-            log.warning("%d new alerts are in %s", number, warehouse.location(ALERTS))
+    history = warehouse.batches(PRICE_HISTORY)
+    unseen = names_of(history) - names_of(warehouse.batches(ALERTS))
+    if not unseen:
+        return 0
+    pending = alerts(warehouse.read_batches(PRICE_HISTORY, history, unseen))
+    # A history that was imported or replaced has new batches with old changes in them.
+    if warehouse.exists(ALERTS) and (since := pending.agg(F.min(day_of("snapshot_at"))).first()[0]):
+        pending = pending.join(warehouse.read_days(ALERTS, since), ["seq", "snapshot_at"], "anti")
+    if notify and not pending.isEmpty():
+        notify(pending)
+    if number := warehouse.append(ALERTS, pending, unseen).count():
+        log.warning("%d new alerts are in %s", number, warehouse.location(ALERTS))
     return number
 
 
 def run_cycle(warehouse: Warehouse, now: datetime, quiet: bool = False) -> CycleReport:
     """Compare both markets as they stand with the saved states, and append the seeds and changes.
 
-    A ``quiet`` cycle only seeds the keys without history, and leaves any changes to the next one.
+    Of the offer log and the price history, a cycle reads only the batches that its views have not seen. A ``quiet``
+    cycle only seeds the keys without history, and leaves any changes to the next one.
     """
-    history = warehouse.read(PRICE_HISTORY, missing_ok=True)
-    offers = current_offers(warehouse.read(OFFER_LOG))
-    watched = market_intersection(*warehouse.read_together(PRODUCTS, VARIANTS), offers)
-    compared = monitor.compare_with_history(watched, history, wall_clock(now)).drop("sizes")
+    refreshes = [partial(OFFER_VIEW.refresh, warehouse), partial(STATE_VIEW.refresh, warehouse, missing_ok=True)]
+    offers, states = side_by_side(warehouse.spark, refreshes)
+    watched = on_both_markets(catalog_with_offers(warehouse, offers))
+    compared = monitor.compare_with_states(watched, states, wall_clock(now)).drop("sizes")
     if quiet:
         compared = compared.withColumn("previous", F.when(F.isnotnull("previous"), F.col("state")))
     with cached(compared):
         counts = monitor.cycle_summary(compared).first()
         if counts.seeded or counts.changed:
-            appended = _save(warehouse, compared.where(is_news()), history)
+            appended = _save(warehouse, compared.where(is_news()), states.select(F.col("highest_seq").alias("seq")))
         else:
             appended = PRICE_HISTORY.empty(warehouse.spark)
     report = CycleReport(**counts.asDict(), appended=appended)
@@ -100,19 +120,17 @@ def watch(
     A cycle that fails is logged and yields None, and the next one makes up for its alerts. With ``quiet_start``
     the first cycle only saves seeds.
     """
-    may_owe_alerts = True
     for number in count() if cycles is None else range(cycles):
         if number:
             time.sleep(interval.total_seconds())
         quiet = quiet_start and not number
         try:
             report = run_cycle(warehouse, clock(), quiet)
-            if not quiet and (report.changed or may_owe_alerts):
+            if not quiet:
                 deliver_alerts(warehouse, notify)
-                may_owe_alerts = False
         except Exception:
             log.exception("the monitor cycle failed; the next one starts from the saved history")
-            report, may_owe_alerts = None, True
+            report = None
         yield report
 
 

@@ -29,8 +29,10 @@ def latest_price_state(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monitor_cycle(spark: SparkSession, source: Source) -> DataFrame:
-    """Run one cycle, and return the seeds and changes that it saved."""
-    appended = jobs.run_cycle(Warehouse.scratch(spark, source), datetime.now()).appended
+    """Run one cycle and deliver its alerts, and return the seeds and changes that it saved."""
+    warehouse = Warehouse.scratch(spark, source)
+    appended = jobs.run_cycle(warehouse, datetime.now()).appended
+    jobs.deliver_alerts(warehouse)
     return appended.select(*KEY, "kind", "sku_id", "goods_no", *STATE_FIELDS, *PREVIOUS_FIELDS)
 
 

@@ -1,11 +1,17 @@
 """Change detection in cycles and in replay."""
 
+import random
+from dataclasses import replace
 from datetime import timedelta
+from unittest import mock
 
 from pricegap.jobs import monitor as jobs
+from pricegap.jobs.logs import compact_logs
+from pricegap.plans.monitor import monitor_cycle
 from pricegap.sources.tables import ALERTS, OBSERVATIONS, OFFER_LOG, PRICE_HISTORY, PRODUCTS, VARIANTS
-from tests.samples import observation, offer
-from tests.support import at, land, stop_before_writing, values
+from pricegap.sources.warehouse import Warehouse
+from tests.samples import marker, observation, offer
+from tests.support import assert_same_rows, at, frame, land, spoil_files, sql_rows, stop_before_writing, values
 
 
 def land_catalog(source) -> None:
@@ -115,3 +121,76 @@ def test_a_quiet_start_seeds_from_the_markets_and_leaves_changes_to_the_next_cyc
     assert (first.checked, first.changed, values(first.appended, "size_kr", "kind")) == (2, 0, [("270", "seed")])
     assert not warehouse.exists(ALERTS)
     assert values(next(cycles).appended, "size_kr", "kind") == [("265", "change")]
+
+
+def test_the_ready_made_cycle_delivers_its_alerts(spark, warehouse, source):
+    land_catalog(source)
+    land(source, OFFER_LOG, [offer(1, "AB-1", "2026-05-24")])
+    land(source, PRICE_HISTORY, [{"seq": 7, "spu_id": 1, "size_kr": "265", "snapshot_at": at("2026-05-01")}])
+    with mock.patch.object(Warehouse, "scratch", return_value=warehouse):
+        assert values(monitor_cycle(spark, str(source)), "kind") == ["change"]
+    assert values(warehouse.read(ALERTS), "message") == ["Acme AB-1 (265) | retail 0→80,000 | stock N→Y"]
+
+
+def test_a_cycle_opens_no_batch_of_the_logs_that_it_has_seen(warehouse, source):
+    land_catalog(source)
+    cycles = jobs.watch(warehouse, timedelta(0), clock=iter(at(f"2026-06-0{day}") for day in range(1, 9)).__next__)
+    for seq in (1, 2):
+        land(source, OFFER_LOG, [offer(seq, "AB-1", f"2026-05-2{seq}", seq)])
+        next(cycles)
+    compact_logs(warehouse)
+    assert next(cycles).changed == 0
+    for folder in (OFFER_LOG.path(source), warehouse.location(PRICE_HISTORY), warehouse.location(ALERTS)):
+        spoil_files(folder)
+    warehouse.append(OFFER_LOG, frame(OFFER_LOG, [offer(3, "AB-1", "2026-05-23", 3)]))
+    assert values(next(cycles).appended, "prev_offer_price", "offer_price") == [(2, 3)]
+    assert warehouse.read_days(ALERTS, at("2026-06-04").date()).count() == 1
+
+
+def test_cycles_equal_a_recomputation_through_late_rows_restarts_and_compaction(spark, warehouse, source, tmp_path):
+    draw, seqs = random.Random(3), iter(random.Random(4).sample(range(10**7), 500))
+    land(source, PRODUCTS, [{"spu_id": spu, "style_id": f"S-{spu % 8}"} for spu in range(10)])
+    land(source, VARIANTS, [{"sku_id": sku, "spu_id": sku % 10, "size_kr": str(sku % 3)} for sku in range(40)])
+
+    def some_time() -> str:
+        return f"2026-05-{draw.randint(10, 28)}"
+
+    def some_lookups() -> list[dict]:
+        """Neither their times nor their numbers follow the order of arrival."""
+        found = [offer(next(seqs), f"s-{draw.randrange(8)}", some_time(), draw.randrange(99)) for _ in range(6)]
+        return [*found, marker(next(seqs), "S-1", some_time())]
+
+    def late_state() -> dict:
+        key = {"spu_id": draw.randrange(10), "size_kr": draw.choice(["0", "1", None])}
+        return {"seq": next(seqs), **key, "snapshot_at": at(some_time()), "offer_price": 1000}
+
+    events = [
+        lambda: land(source, OFFER_LOG, some_lookups()),
+        lambda: land(source, PRICE_HISTORY, [late_state() for _ in range(8)]),
+        lambda: compact_logs(warehouse),
+        lambda: warehouse.append(PRICE_HISTORY, frame(PRICE_HISTORY, [late_state() for _ in range(8)])),
+        lambda: warehouse.replace({OFFER_LOG: frame(OFFER_LOG, some_lookups())}),
+    ]
+    folding = {name: replace(getattr(jobs, name), fold_every=2) for name in ("OFFER_VIEW", "STATE_VIEW")}
+    columns = ("spu_id", "size_kr", "kind", "sku_id", "offer_price", "prev_offer_price", "prev_in_stock")
+    for number, event in enumerate(events):
+        warehouse.append(OFFER_LOG, frame(OFFER_LOG, some_lookups()))
+        event()
+        for table in (PRODUCTS, VARIANTS, OFFER_LOG, PRICE_HISTORY):
+            land(tmp_path / f"before{number}", table, warehouse.read(table, missing_ok=True).toArrow())
+        restarted = Warehouse(spark, warehouse.target, warehouse.source)
+        with mock.patch.multiple(jobs, **folding):
+            saved = values(jobs.run_cycle(restarted, at(f"2026-05-1{number}")).appended, *columns)
+        assert saved
+        assert_same_rows(saved, sql_rows(tmp_path / f"before{number}", "monitor_cycle", columns))
+    ids = values(warehouse.read(PRICE_HISTORY), "seq")
+    assert len(set(ids)) == len(ids)
+
+
+def test_a_history_that_is_copied_anew_raises_no_old_alert_again(warehouse):
+    change = {"seq": 1, "spu_id": 1, "snapshot_at": at("2026-05-01"), "kind": "change"}
+    warehouse.append(PRICE_HISTORY, frame(PRICE_HISTORY, [change]))
+    assert [jobs.deliver_alerts(warehouse) for _ in range(2)] == [1, 0]
+    warehouse.replace({PRICE_HISTORY: frame(PRICE_HISTORY, [change, {**change, "seq": 2}])})
+    assert jobs.deliver_alerts(warehouse) == 1
+    assert values(warehouse.read(ALERTS), "seq") == [1, 2]
