@@ -16,7 +16,6 @@ from pricegap.functions.changes import (
     change_message,
     has_changed,
     is_change,
-    is_news,
     price_state,
 )
 from pricegap.functions.records import or_zero, record
@@ -27,15 +26,19 @@ from pricegap.operators.timeline import asof_join, with_previous
 KEY = ["spu_id", "size_kr"]
 CYCLE = [*KEY, "observed_at"]
 
-# The place in the order of arrival of a state that was known already.
-_BEFORE_ALL = -(2**63)
-
 
 def latest_states(history: DataFrame) -> DataFrame:
     """The newest history row of each product and size."""
     return first_per(history.where(F.col("size_kr").isNotNull()), KEY, F.desc("snapshot_at"), F.desc("seq"))
 
 
+def saved_states(history: DataFrame) -> DataFrame:
+    """Per product and size, the newest state and the ``highest_seq``, from history rows or from earlier results."""
+    newest = F.max(F.struct("snapshot_at", "seq", *STATE_FIELDS)).alias("newest")
+    highest = F.max("highest_seq" if "highest_seq" in history.columns else "seq").alias("highest_seq")
+    return history.groupBy(*KEY).agg(newest, highest).select(*KEY, "newest.*", "highest_seq")
+
+
 def as_history(news: DataFrame) -> DataFrame:
     """Seeds and changes as price-history rows, each change with its alert ``message``."""
     return news.withColumns(
@@ -52,12 +55,12 @@ def as_history(news: DataFrame) -> DataFrame:
     ).drop("state", "previous")
 
 
-def compare_with_history(intersection: DataFrame, history: DataFrame, now: Column) -> DataFrame:
+def compare_with_states(intersection: DataFrame, states: DataFrame, now: Column) -> DataFrame:
     """One cycle: each key of the market intersection with its ``state`` and its saved ``previous`` one.
 
     A row is never dated before the state that it follows, so it becomes the latest even if clocks disagree.
     """
-    saved = latest_states(history).select(*KEY, price_state().alias("previous"), "snapshot_at")
+    saved = states.select(*KEY, price_state().alias("previous"), "snapshot_at")
     return (
         first_per(intersection, KEY, "sku_id", F.desc("offer_seq"))
         .withColumn("state", price_state())
@@ -119,37 +122,6 @@ def differences_from_history(observations: DataFrame, history: DataFrame) -> Dat
     )
 
 
-def accept_arrivals(observations: DataFrame, known: DataFrame) -> DataFrame:
-    """Continue from ``known`` states with observations in order of arrival, ignoring those that are late.
-
-    An observation is accepted if nothing as new or newer of its key arrived before it. The result holds the
-    accepted rows that bring news, marked ``to_save``, and each key's row to go on from, marked ``is_latest``.
-    A key's rows are sorted day by day; all that a day needs to know of later days is their first arrival.
-    """
-    day, arrival = day_of("observed_at").alias("day"), F.coalesce("seq", F.lit(_BEFORE_ALL)).alias("arrival")
-
-    def with_known(rows: DataFrame) -> DataFrame:
-        return rows.unionByName(known, allowMissingColumns=True).select("*", day, arrival)
-
-    def first_arrival_after(time: str, *keys: str) -> Column:
-        newest_first = Window.partitionBy(*keys).orderBy(F.desc(time), "arrival")
-        return F.min("arrival").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
-
-    days = with_known(observations).groupBy(*KEY, "day").agg(F.min("arrival").alias("arrival"))
-    later_days = days.select(*KEY, "day", first_arrival_after("day", *KEY).alias("overtaken_at"))
-    overtaken_at = F.col("overtaken_at")
-    accepted = (
-        with_known(first_per(observations, CYCLE, "seq"))
-        .join(later_days, [*KEY, "day"], "left")
-        .withColumn("overtaken_at", F.least(overtaken_at, first_arrival_after("observed_at", *KEY, "day")))
-        .where(overtaken_at.isNull() | (F.col("arrival") < overtaken_at))
-        .withColumns({"state": price_state(), "is_latest": overtaken_at.isNull()})
-    )
-    needed = is_news() | F.col("is_latest")
-    linked = with_previous(accepted, KEY, F.col("day"), ["observed_at"], "state", "previous", needed)
-    return linked.withColumn("to_save", F.isnotnull("seq") & is_news()).drop("day", "arrival", "overtaken_at")
-
-
 def silences(observations: DataFrame, longer_than: timedelta) -> DataFrame:
     """Each long stretch in which a product and size was not observed, and so could raise no alert.
 

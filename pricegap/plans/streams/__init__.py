@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from pricegap.functions.changes import PREVIOUS_FIELDS, STATE_FIELDS
 from pricegap.operators.monitor import KEY
 from pricegap.sources.warehouse import Source, Warehouse
-from pricegap.streaming import exports, observations, retail
+from pricegap.streaming import changes, exports, observations, retail
 
 
 def monitor_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The seeds and changes in the observations, taken in order of arrival."""
-    history = observations.stream_changes(Warehouse.scratch(spark, source))
+    history = changes.stream_changes(Warehouse.scratch(spark, source))
     observed_at = F.col("snapshot_at").alias("observed_at")
     return history.select("seq", *KEY, observed_at, "kind", *STATE_FIELDS, *PREVIOUS_FIELDS)
 

@@ -1,4 +1,4 @@
-"""Streams over the monitor's observations: changes, live picks and figures per brand."""
+"""Streams over the monitor's observations: live picks and figures per brand."""
 
 from datetime import timedelta
 
@@ -8,38 +8,17 @@ from pyspark.sql import functions as F
 from pricegap.functions.money import cn_margin, is_profitable
 from pricegap.functions.text import brand_key
 from pricegap.functions.times import day_of
-from pricegap.operators.monitor import KEY, accept_arrivals, as_history
-from pricegap.session import cached
 from pricegap.sources import tables
-from pricegap.sources.tables import BRAND_STEPS, COUNTED_OBSERVATIONS, OBSERVATIONS, STREAMED_HISTORY, VARIANTS
+from pricegap.sources.tables import BRAND_STEPS, COUNTED_OBSERVATIONS, OBSERVATIONS, VARIANTS
 from pricegap.sources.warehouse import Warehouse
 from pricegap.streaming.runner import CATCH_UP, Pace, arrivals, batch_name, run_stream, with_event_time
 from pricegap.streaming.upserts import KeyedTable
 
-MONITOR_STATE = KeyedTable(tables.MONITOR_STATE, tuple(KEY))
 PICK_ALERTS = KeyedTable(tables.PICK_ALERTS, ("sku_id", "alert_date"))
 
 WINDOW_LENGTH, WINDOW_STEP = "2 hours", "30 minutes"
 
 
-def stream_changes(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
-    """Append a seed or change for each observation that brings news, and return that history.
-
-    Files must land in ``seq`` order. Each key's last state is kept in a table and never expires, since a
-    change after a long silence would otherwise pass as a seed. A table, unlike a Python state function,
-    keeps the work in the JVM and lets a hot key be reduced and split across tasks. A batch
-    works on the states of its own keys only, and writes those that it has advanced.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(accept_arrivals(batch, MONITOR_STATE.read(warehouse, among=batch))) as accepted:
-            warehouse.append(STREAMED_HISTORY, as_history(accepted.where("to_save")), batch_name(batch_id))
-            MONITOR_STATE.upsert(warehouse, accepted.where("is_latest AND seq IS NOT NULL"), batch_id)
-
-    run_stream(arrivals(warehouse, OBSERVATIONS, pace), warehouse, MONITOR_STATE.table, write, pace)
-    return warehouse.read(STREAMED_HISTORY, missing_ok=True)
-
-
 def daily_sightings(observations: DataFrame, lateness: timedelta | None = None) -> DataFrame:
     """Per variant and day, when it was first and last seen at a profitable price, and the best margin.
 

@@ -7,20 +7,21 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from pricegap.plans import streams as queries
 from pricegap.sources import tables
 from pricegap.sources.tables import EXPORT_ROWS, OBSERVATIONS, OFFER_LOG, OPTION_PAYLOADS, SEARCH_PAGES, VARIANTS, Table
 from pricegap.sources.warehouse import Warehouse
-from pricegap.streaming import exports, observations, retail
-from pricegap.streaming.runner import Pace
+from pricegap.streaming import changes, exports, observations, retail
+from pricegap.streaming.runner import Pace, run_stream
 from pricegap.streaming.upserts import KeyedTable
 from tests.samples import card, export, observation, page, visit
 from tests.support import Stopped, assert_same_rows, at, data_dir, frame, land, sql_rows, stop_before_writing, values
 
 # Per query: its stream, the tables that it reads, and the table that it writes last.
 STREAMS = {
-    "monitor_stream": (observations.stream_changes, [OBSERVATIONS], tables.MONITOR_STATE),
+    "monitor_stream": (changes.stream_changes, [OBSERVATIONS], tables.STREAMED_HISTORY),
     "pick_alert_stream": (observations.stream_pick_alerts, [OBSERVATIONS], tables.PICK_ALERTS),
     "observation_window_stream": (observations.stream_brand_windows, [OBSERVATIONS], tables.BRAND_STEPS),
     "offer_upsert_stream": (retail.stream_offers, [OFFER_LOG], tables.LIVE_OFFERS),
@@ -98,15 +99,55 @@ def test_changes_equal_a_walk_through_disordered_arrivals(warehouse, source):
 
     for start in range(0, len(rows), 400):
         land(source, OBSERVATIONS, rows[max(0, start - 20) : start + 400])
-    history = observations.stream_changes(warehouse, Pace(files_per_batch=1))
+    history = changes.stream_changes(warehouse, Pace(files_per_batch=1))
     assert values(history, "seq", "prev_cn_lowest", "prev_in_stock") == expected
 
 
-def test_a_batch_writes_only_the_states_that_it_advances(warehouse, source):
+def state_figures(spark, warehouse, source) -> list:
+    """Run the change detection file by file, and return what its state store reports of each batch."""
+    news = changes.detect_changes(OBSERVATIONS.stream(spark, str(source), files_per_batch=1))
+    with mock.patch.object(StreamingQuery, "stop", autospec=True, side_effect=StreamingQuery.stop) as stop:
+        run_stream(news, warehouse, tables.STREAMED_HISTORY, lambda batch, _: batch.collect(), Pace())
+    return [progress.stateOperators[0] for progress in stop.call_args.args[0].recentProgress]
+
+
+def test_a_batch_touches_only_the_states_of_its_own_keys(spark, warehouse, source):
     land(source, OBSERVATIONS, [observation(spu_id, "2026-05-24", spu_id=spu_id) for spu_id in range(50)])
-    land(source, OBSERVATIONS, [observation(50, "2026-05-25", spu_id=7), observation(51, "2026-05-23", spu_id=8)])
-    observations.stream_changes(warehouse, Pace(files_per_batch=1))
-    assert values(warehouse.read(tables.MONITOR_STATE), "spu_id") == sorted([*range(50), 7])
+    land(source, OBSERVATIONS, [observation(50, "2026-05-25", spu_id=7), observation(51, "2026-05-23", 1, spu_id=8)])
+    first, second = state_figures(spark, warehouse, source)
+    assert (first.numRowsUpdated, second.numRowsUpdated, second.numRowsTotal) == (50, 1, 50)
+    assert first.customMetrics["rocksdbGetCount"] >= 50 and second.customMetrics["rocksdbGetCount"] <= 4
+    assert second.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert values(changes.remembered_states(warehouse), "spu_id", "observed_at", "cn_lowest") == [
+        (spu_id, at("2026-05-25" if spu_id == 7 else "2026-05-24"), 100_000) for spu_id in range(50)
+    ]
+
+
+def test_a_hot_key_is_reduced_before_it_reaches_its_state(warehouse, source):
+    land(source, OBSERVATIONS, [observation(seq, f"2026-05-{20 + seq // 10_000}", seq) for seq in range(30_000)])
+    advance = changes._advance
+
+    def bounded(key, chunks, memory):
+        chunks = list(chunks)
+        if sum(map(len, chunks)) > 3:
+            raise ValueError("more than a row per cycle was shuffled")
+        return advance(key, chunks, memory)
+
+    with mock.patch.object(changes, "_advance", bounded):
+        assert values(changes.stream_changes(warehouse), "cn_lowest") == [0, 10_000, 20_000]
+
+
+def test_large_numbers_nulls_and_microseconds_pass_the_state_unchanged(warehouse, source):
+    # The first time falls into the hour that the session's zone skips.
+    times, large = ["2026-03-08 02:30:00.000001", "2026-03-08 02:30:00.000002"], 2**60 + 1
+    rows = [observation(seq, time, large + seq, None, None, est_payout=large) for seq, time in enumerate(times)]
+    land(source, OBSERVATIONS, rows)
+    columns = ("snapshot_at", "cn_lowest", "prev_cn_lowest", "est_payout", "prev_offer_price", "prev_in_stock")
+    assert values(changes.stream_changes(warehouse), *columns) == [
+        (at(times[0]), large, None, large, None, None),
+        (at(times[1]), large + 1, large, large, 0, None),
+    ]
+    assert values(changes.remembered_states(warehouse)) == [(1, "265", at(times[1]), large + 1, 0, None)]
 
 
 def test_stream_tables_go_with_their_progress(spark, warehouse, source):
