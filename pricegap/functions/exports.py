@@ -1,8 +1,8 @@
 """The names of export files, the texts in their cells, and the rules that decide which lines are loaded."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from pricegap.functions.text import first_match, to_integer
 EXPORT_NAME = r"\AExport item search results([0-9]{8})\.xlsx\z"
 EXPORT_GLOB = "Export item search results*.xlsx"
 
+# No line can be loaded without these.
+KEY_COLUMNS = ("spu_id", "sku_id", "listing_status")
+
 
 def file_name_of(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
@@ -79,3 +82,12 @@ PREVIEW_RULES = ("has_average", "sales_bucket")
 def passes(rules: Iterable[str] = LOAD_RULES) -> Column:
     """Whether a raw export line passes all the named rules."""
     return reduce(and_, (RULES[rule]() for rule in rules), F.lit(True))
+
+
+def rules_passed(rules: Sequence[str] = LOAD_RULES) -> Column:
+    """How many of the rules a raw export line passes before it fails one."""
+    return F.coalesce(*(F.when(~RULES[rule](), passed) for passed, rule in enumerate(rules)), F.lit(len(rules)))
+
+
+def lacks_key() -> Column:
+    return reduce(or_, map(F.isnull, KEY_COLUMNS))

@@ -1,18 +1,20 @@
 """Checks before and after a load: key and length rules, dangling ids, and file against table."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.functions.exports import RECONCILE_RULES, passes
+from pricegap.functions.exports import KEY_COLUMNS, RECONCILE_RULES, lacks_key, passes
 from pricegap.functions.records import or_zero, record
+from pricegap.operators.digests import Comparison
+from pricegap.operators.exports import clean
 from pricegap.operators.skew import top
+from pricegap.session import side_by_side
+from pricegap.sources.tables import FIGURES, PRODUCT_ATTRIBUTES
 
 # The catalog's column rules. Only a violation in a key column stops a load.
-KEY_COLUMNS = ("spu_id", "sku_id", "listing_status")
 REQUIRED_COLUMNS = (*KEY_COLUMNS, "style_id", "item_name", "brand", "primary_cat")
 MAX_LENGTHS = {
     "style_id": 50,
@@ -28,6 +30,12 @@ MAX_LENGTHS = {
 TOLERATED_ROWS = 10
 TOLERATED_PERCENT = 1
 
+# What a load takes over from an export, for each kind of stored row.
+LOADED_CONTENT = {
+    "product": Comparison("file_name", "spu_id", PRODUCT_ATTRIBUTES),
+    "variant": Comparison("file_name", "sku_id", ("spu_id", "size_spec", "sku_image", "listing_status", *FIGURES)),
+}
+
 
 def constraint_violations(raw: DataFrame) -> DataFrame:
     """Per file, rule and column, how many of the lines that would be loaded break the rule."""
@@ -53,7 +61,7 @@ def key_problems(raw: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(
             (F.count(kept_id) - F.count_distinct(kept_id)).alias("repeated_ids"),
-            F.count_if(kept & reduce(or_, map(F.isnull, KEY_COLUMNS))).alias("missing_keys"),
+            F.count_if(kept & lacks_key()).alias("missing_keys"),
         )
         .withColumn("loadable", (F.col("missing_keys") == 0) & (F.col("repeated_ids") == 0))
     )
@@ -86,17 +94,23 @@ def load_status(products: DataFrame, variants: DataFrame) -> DataFrame:
     return variant_counts.join(product_counts, "file_name", "left").fillna(0, "products_loaded")
 
 
-def reconcile(
-    raw: DataFrame, products: DataFrame, variants: DataFrame, rules: Iterable[str] = RECONCILE_RULES
-) -> DataFrame:
-    """Per file, its lines that pass ``rules`` against its stored variants, and the ``action`` to take."""
-    expected, loaded, difference = F.col("expected_rows"), F.col("variants_loaded"), F.col("difference")
-    action = (
+def load_action(expected: Column, loaded: Column) -> Column:
+    """What to do with a file, given how many of its lines should be stored variants and how many are."""
+    difference = F.abs(expected - loaded)
+    return (
         F.when(loaded == 0, "load")
         .when(expected == 0, "unchecked")
         .when((difference <= TOLERATED_ROWS) & (difference * 100 <= expected * TOLERATED_PERCENT), "accept")
         .otherwise("reload")
     )
+
+
+def reconcile(
+    raw: DataFrame, products: DataFrame, variants: DataFrame, rules: Iterable[str] = RECONCILE_RULES
+) -> DataFrame:
+    """Per file, its lines that pass ``rules`` against its stored variants, and the ``action`` to take."""
+    expected, loaded, difference = F.col("expected_rows"), F.col("variants_loaded"), F.col("difference")
+    action = load_action(expected, loaded)
     return (
         raw.groupBy("file_name")
         .agg(F.count_if(passes(rules)).alias("expected_rows"))
@@ -107,6 +121,35 @@ def reconcile(
     )
 
 
+def checked_files(raw: DataFrame, variants: DataFrame) -> DataFrame:
+    """The exports that some stored variant names as its ``file_name``."""
+    return variants.select("file_name").distinct().join(raw.select("file_name").distinct(), "file_name")
+
+
+def content_differences(raw: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
+    """Per file, each product and variant that differs between its lines and the stored rows of that file.
+
+    Where several kept lines share an id, the first one counts.
+    """
+    lines = clean(raw)
+
+    def compare(entity: str, stored: DataFrame) -> DataFrame:
+        content = LOADED_CONTENT[entity]
+        found = content.differences(lines.dropna(subset=content.key), stored, first_by="row_no")
+        named = found.withColumn("entity", F.lit(entity)).withColumnRenamed(content.key, "entity_id")
+        return named.select("file_name", "entity", "entity_id", "kind", "changed_columns")
+
+    comparisons = [partial(compare, "product", products), partial(compare, "variant", variants)]
+    return DataFrame.union(*side_by_side(raw.sparkSession, comparisons))
+
+
+def content_verdicts(files: DataFrame, differences: DataFrame) -> DataFrame:
+    """Per checked file, its differing products and variants. The ``action`` is to reload it if there are any."""
+    counts = (F.count_if(F.col("entity") == entity).alias(f"differing_{entity}s") for entity in LOADED_CONTENT)
+    found = differences.groupBy("file_name").agg(*counts, F.lit("reload").alias("action"))
+    return files.join(found, "file_name", "left").fillna(0).fillna("accept")
+
+
 def catalog_totals(products: DataFrame, variants: DataFrame, snapshots: DataFrame, dates: int = 5) -> DataFrame:
     """The sizes of the latest snapshots, each beside the catalog's totals; one row if there are none."""
     # The undated stand-in sorts last and is dropped unless it is alone.

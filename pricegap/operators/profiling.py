@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.functions.exports import LOAD_RULES, PREVIEW_RULES, RULES, is_sales_bucket, passes
+from pricegap.functions.exports import LOAD_RULES, PREVIEW_RULES, is_sales_bucket, passes, rules_passed
 from pricegap.functions.records import record
 from pricegap.operators.ordering import with_position
 from pricegap.operators.skew import skew_join, top, top_per
@@ -13,8 +13,6 @@ from pricegap.operators.skew import skew_join, top, top_per
 
 def cleaning_funnel(raw: DataFrame, rules: Sequence[str] = LOAD_RULES) -> DataFrame:
     """Per file and rule, the lines before and after it. A line is charged to the first rule that it fails."""
-    failures = (F.when(~RULES[rule](), passed) for passed, rule in enumerate(rules))
-    rules_passed = F.coalesce(*failures, F.lit(len(rules)))
     remaining = F.array(*(F.count_if(F.col("passed") >= step) for step in range(len(rules) + 1)))
     left = F.col("remaining")
 
@@ -29,7 +27,7 @@ def cleaning_funnel(raw: DataFrame, rules: Sequence[str] = LOAD_RULES) -> DataFr
         )
 
     return (
-        raw.select("file_name", rules_passed.alias("passed"))
+        raw.select("file_name", rules_passed(rules).alias("passed"))
         .groupBy("file_name")
         .agg(remaining.alias("remaining"))
         .select("file_name", F.inline(F.array(*(stage(step, rule) for step, rule in enumerate(rules, 1)))))
