@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from pricegap.functions.text import first_match
 
-# How a spec names a Korean size ("EU 42 KR 265") and an apparel size ("Navy/SIZE XL").
+# How a spec names European and Korean sizes ("EU 42.5 KR 270") and an apparel size ("Navy/SIZE XL").
+EU_SIZE = r"(?U)[Ee][Uu]\s+([0-9]+(?:\.[0-9]+)?)"
 KR_SIZE = r"(?U)[Kk][Rr]\s+([0-9]+)"
 APPAREL_SIZE = r"(?U)SIZE\s+([A-Z0-9]+)"
 
 
+def eu_size(spec: Column | str) -> Column:
+    return first_match(spec, EU_SIZE)
+
+
 def kr_size(spec: Column | str) -> Column:
     return first_match(spec, KR_SIZE)
 

@@ -1,5 +1,8 @@
 """Trimming, comparing and reading free text."""
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +31,20 @@ def fold_known(text: Column | str) -> Column:
     return F.when(~folded.isin(*PLACEHOLDERS), folded)
 
 
+def fold_accents(text: Column | str) -> Column:
+    """Like :func:`fold`, and Latin letters lose their accents, composed or not. All other characters stay."""
+    accented, plain = _accented_letters()
+    return F.regexp_replace(F.translate(fold(text), accented, plain), r"(?<=\p{IsLatin})\p{M}+", "")
+
+
+def as_name(text: Column | str) -> Column:
+    """``text`` unchanged, but compared and sorted as in a dictionary, whatever its case, accents and trailing spaces.
+
+    This is looser than :func:`fold_accents`: it also sees through letters such as ``ø``, and wide forms.
+    """
+    return F.collate(text, "UNICODE_CI_AI_RTRIM")
+
+
 def style_key(style_id: Column | str = "style_id") -> Column:
     """The key that links a product to its retail offers."""
     return fold(style_id).alias("style_key")
@@ -63,3 +80,11 @@ def to_integer(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The distinct lower-cased runs of letters and digits in ``text``, in order of appearance."""
     return F.array_distinct(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}]+"), 0))
+
+
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """The characters that Unicode decomposes into a Latin letter and marks, and the letter of each."""
+    parts = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(0xC0, 0x2200))}
+    bases = {letter: base for letter, (base, *marks) in parts.items() if marks and "LATIN" in unicodedata.name(base)}
+    return "".join(bases), "".join(bases.values())

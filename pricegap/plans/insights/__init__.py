@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricegap.models import availability, categories, forecast, listings, missing_prices, price_index, segments
-from pricegap.operators import identity, prices, sketches
+from pricegap.operators import brands, identity, offers, prices, sketches
 from pricegap.session import spread
 from pricegap.sources.tables import OBSERVATIONS, OFFER_LOG, PRODUCTS, SEARCH_PAGES, VARIANT_SNAPSHOTS, VARIANTS
 from pricegap.sources.warehouse import Source, read
@@ -93,3 +93,13 @@ def listing_match_model(spark: SparkSession, source: Source) -> DataFrame:
     """Each search page's most likely card, and whether the substring rule chose the same."""
     pages = spread(read(spark, source, SEARCH_PAGES))
     return listings.rank_listings(pages, read(spark, source, PRODUCTS), read(spark, source, OFFER_LOG))
+
+
+def brand_directory(spark: SparkSession, source: Source) -> DataFrame:
+    """Each brand of either market once, whatever its case and accents, with its products and listings."""
+    return brands.brand_directory(read(spark, source, PRODUCTS), read(spark, source, OFFER_LOG))
+
+
+def brand_agreement(spark: SparkSession, source: Source) -> DataFrame:
+    """Per brand, how many products' current offers the retailer files under the same brand, and under another."""
+    return brands.brand_agreement(read(spark, source, PRODUCTS), offers.current_offers(read(spark, source, OFFER_LOG)))
