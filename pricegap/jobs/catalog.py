@@ -8,26 +8,29 @@ from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.functions.exports import export_date
+from pricegap.functions.exports import LOAD_RULES, export_date
+from pricegap.functions.records import or_zero
 from pricegap.functions.times import start_of
-from pricegap.operators import catalog, exports, profiling
+from pricegap.operators import catalog, exports
 from pricegap.operators.integrity import key_problems
-from pricegap.session import measure, side_by_side
+from pricegap.operators.size_charts import propose_sizes, size_charts
+from pricegap.session import measure, observed, set_aside, side_by_side
 from pricegap.sources.tables import (
     EXPORT_ROWS,
     PRODUCT_SNAPSHOTS,
     PRODUCTS,
     QUARANTINED_ROWS,
+    SIZE_CHARTS,
     SIZE_COLUMNS,
     VARIANT_HISTORY,
     VARIANT_SNAPSHOTS,
     VARIANTS,
     Table,
 )
-from pricegap.sources.warehouse import Warehouse
+from pricegap.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +51,14 @@ class SizeReport:
     apparel_cleared: int
 
 
+@dataclass(frozen=True)
+class Coverage:
+    variant_count: int
+    kr_sized: int
+    apparel_sized: int
+    unsized: int
+
+
 @dataclass(frozen=True)
 class CleaningReport:
     """An export's lines, and those that each cleaning rule removes, in the order of the rules."""
@@ -110,85 +121,107 @@ def export_lines(warehouse: Warehouse, export: Export) -> DataFrame:
     return warehouse.read(EXPORT_ROWS).where(F.col("file_name") == export.file_name)
 
 
-def report_cleaning(warehouse: Warehouse, export: Export) -> CleaningReport:
-    rules = sorted(profiling.cleaning_funnel(export_lines(warehouse, export)).collect(), key=lambda rule: rule.step)
-    return CleaningReport(rules[0].rows_before, *(rule.rows_removed for rule in rules))
+class Load:
+    """An export on its way into the catalog, in two scans. Every figure of a report is observed during their writes.
+
+    The first scan happens at once. It screens the lines into the session's shared folder, and gives ``cleaning``,
+    ``kept_lines`` and ``product_count``. The warehouse is not touched before :meth:`finish`.
+    """
+
+    def __init__(self, warehouse: Warehouse, export: Export):
+        self._warehouse, self._export, self._raw = warehouse, export, export_lines(warehouse, export)
+        summed = ["line_count", "missing_keys", "repeated_ids", *(f"removed_{rule}" for rule in LOAD_RULES)]
+        figures = {"products": F.count_if("is_product"), **{name: or_zero(F.sum(name)) for name in summed}}
+        screened, counts = observed(exports.screen_export(self._raw), **figures)
+        self._products = set_aside(screened.where("is_product"))
+        self.product_count, self.kept_lines, missing_keys, repeated_ids, *removed = map(counts().get, figures)
+        self.cleaning = CleaningReport(self.kept_lines + sum(removed), *removed)
+        self._faults = missing_keys, repeated_ids
+
+    def finish(self, with_sizes: bool = False) -> tuple[ArchiveReport, Coverage, SizeReport | None]:
+        """Archive the stored catalog under the export's date and publish the export in its place, if it is valid.
+
+        Archiving adds only what is missing and publishing is the last step, so after a stop the old catalog is
+        still whole and the load can simply be repeated. With ``with_sizes`` the variants are published with
+        their sizes extracted, which saves writing them twice.
+        """
+        if any(self._faults):
+            raise LoadRefused(_describe(self._export.file_name, *self._faults))
+        draft, created = Draft(self._warehouse), {"created_at": start_of(self._export.load_date)}
+        variants = _variants_of(exports.clean(self._raw)).withColumns(created)
+        if with_sizes:
+            variants = catalog.enrich_sizes(variants, self._products)
+        writes = [
+            partial(archive_catalog, self._warehouse, self._export.load_date),
+            partial(_write_variants, draft, variants, with_sizes),
+            partial(draft.write, PRODUCTS, self._products.withColumns(created)),
+        ]
+        archived, figures, _ = side_by_side(self._warehouse.spark, writes)
+        draft.publish()
+        return archived, *figures
 
 
 def load_catalog(warehouse: Warehouse) -> LoadReport:
     """Load the newest export if it is valid, and report the catalog's totals either way."""
     export = newest_export(warehouse)
-
-    def load() -> tuple[ArchiveReport | None, str | None]:
+    load, archived, refusal, totals = export and Load(warehouse, export), None, "there is no dated export", {}
+    if load:
         try:
-            return replace_catalog(warehouse, export)[0], None
+            archived, coverage, _ = load.finish()
+            refusal, totals = None, {"product_count": load.product_count, "variant_count": coverage.variant_count}
         except LoadRefused as refused:
-            return None, str(refused)
-
-    cleaning, archived, refusal = None, None, "there is no dated export"
-    if export:
-        steps = [partial(report_cleaning, warehouse, export), load]
-        cleaning, (archived, refusal) = side_by_side(warehouse.spark, steps)
-    snapshots = warehouse.read(VARIANT_SNAPSHOTS, missing_ok=True)
-    totals = measure(
-        product_count=warehouse.read(PRODUCTS, missing_ok=True).groupBy().count(),
-        variant_count=warehouse.read(VARIANTS, missing_ok=True).groupBy().count(),
-        snapshot_dates=snapshots.agg(F.count_distinct("load_date")),
+            refusal = str(refused)
+    unchanged = {} if totals else {"product_count": PRODUCTS, "variant_count": VARIANTS}
+    totals |= measure(
+        snapshot_dates=warehouse.read(VARIANT_SNAPSHOTS, missing_ok=True).agg(F.count_distinct("load_date")),
+        **{name: warehouse.read(table, missing_ok=True).groupBy().count() for name, table in unchanged.items()},
     )
-    report = LoadReport(export and export.file_name, refusal, **totals, cleaning=cleaning, archived=archived)
+    file_name, cleaning = export and export.file_name, load and load.cleaning
+    report = LoadReport(file_name, refusal, **totals, cleaning=cleaning, archived=archived)
     log.log(logging.ERROR if refusal else logging.INFO, "%s", report)
     return report
 
 
-def replace_catalog(
-    warehouse: Warehouse, export: Export, with_sizes: bool = False
-) -> tuple[ArchiveReport, SizeReport | None]:
-    """Check an export, archive the stored catalog under its date, and publish it as the new catalog.
+def archive_catalog(warehouse: Warehouse, load_date: date) -> ArchiveReport:
+    """Snapshot the products and variants that have no snapshot of that date yet, and count them."""
 
-    Archiving adds only what is missing and publishing is the last step, so after a stop the old catalog is
-    still whole and the load can simply be repeated. With ``with_sizes`` the variants are published with
-    their sizes extracted, which saves writing them twice.
-    """
-    raw = export_lines(warehouse, export)
-    verdict = key_problems(raw).first()
-    if not verdict.loadable:
-        raise LoadRefused(_describe(verdict))
-    archived = archive_catalog(warehouse, export.load_date)
-    products, variants = _split(exports.clean(raw))
-    if with_sizes:
-        variants = catalog.enrich_sizes(variants, products)
-    created = {"created_at": start_of(export.load_date)}
-    contents = {PRODUCTS: products.withColumns(created), VARIANTS: variants.withColumns(created)}
-    counts = [*(rows.count for rows in archived), lambda: _count_sizes(variants) if with_sizes else None]
-    _, *counted, sizes = side_by_side(warehouse.spark, [partial(warehouse.replace, contents), *counts])
-    return ArchiveReport(*counted), sizes
+    def archive(table: Table, history: Table, key: str) -> int:
+        rows, added = observed(_new_snapshots(warehouse, table, history, key, load_date), count=F.count("*"))
+        warehouse.append(history, rows)
+        return added()["count"]
 
-
-def archive_catalog(warehouse: Warehouse, load_date: date) -> list[DataFrame]:
-    """Snapshot products and variants under ``load_date``, and return the rows added to each history."""
-    archives = (archive_products, archive_variants)
-    return side_by_side(warehouse.spark, (partial(archive, warehouse, load_date) for archive in archives))
-
-
-def archive_products(warehouse: Warehouse, load_date: date) -> DataFrame:
-    """Snapshot the products that have no snapshot of that date yet, and return those added."""
-    return _archive(warehouse, PRODUCTS, PRODUCT_SNAPSHOTS, "spu_id", load_date)
+    histories = (PRODUCTS, PRODUCT_SNAPSHOTS, "spu_id"), (VARIANTS, VARIANT_SNAPSHOTS, "sku_id")
+    return ArchiveReport(*side_by_side(warehouse.spark, (partial(archive, *history) for history in histories)))
 
 
 def archive_variants(warehouse: Warehouse, load_date: date) -> DataFrame:
     """Snapshot the variants that have no snapshot of that date yet, and return those added."""
-    return _archive(warehouse, VARIANTS, VARIANT_SNAPSHOTS, "sku_id", load_date)
+    added = _new_snapshots(warehouse, VARIANTS, VARIANT_SNAPSHOTS, "sku_id", load_date)
+    return warehouse.append(VARIANT_SNAPSHOTS, added)
 
 
 def enrich_sizes(warehouse: Warehouse) -> SizeReport:
     """Extract sizes from the stored variants' specs and publish the variants again."""
-    enriched = catalog.enrich_sizes(warehouse.read(VARIANTS), warehouse.read(PRODUCTS))
-    publish = partial(warehouse.replace, {VARIANTS: enriched})
-    report, _ = side_by_side(warehouse.spark, [partial(_count_sizes, enriched), publish])
+    _, report = republish_with_sizes(warehouse)
     log.info("%s", report)
     return report
 
 
+def republish_with_sizes(warehouse: Warehouse) -> tuple[Coverage, SizeReport]:
+    """:func:`enrich_sizes`, which also tells how many variants have a size afterwards."""
+    draft = Draft(warehouse)
+    figures = _write_variants(draft, catalog.enrich_sizes(*warehouse.read_together(VARIANTS, PRODUCTS)), True)
+    draft.publish()
+    return figures
+
+
+def chart_sizes(warehouse: Warehouse) -> DataFrame:
+    """Store the EU-to-Korean size charts, and return the sizes that they propose. The variants stay as they are."""
+    stored = warehouse.read_together(VARIANTS, PRODUCTS)
+    warehouse.replace({SIZE_CHARTS: size_charts(*stored)})
+    return propose_sizes(*stored, warehouse.read(SIZE_CHARTS))
+
+
 def backfill_catalog(warehouse: Warehouse) -> BackfillReport:
     """Rebuild the catalog and its snapshots as if every valid export had been loaded in date order."""
     report, loaded, snapshots = _load_in_date_order(warehouse, date.min)
@@ -263,9 +296,10 @@ def _load_in_date_order(warehouse: Warehouse, since: date) -> tuple[BackfillRepo
     files = exports.only_dated(key_problems(raw)).collect()
     files = sorted((file for file in files if file.load_date >= since), key=lambda file: file.load_date)
     accepted = [Export(file.file_name, file.load_date) for file in files if file.loadable]
+    refused = (file for file in files if not file.loadable)
     report = BackfillReport(
         [file.file_name for file in accepted],
-        {file.file_name: _describe(file) for file in files if not file.loadable},
+        {file.file_name: _describe(file.file_name, file.missing_keys, file.repeated_ids) for file in refused},
         accepted[-1] if accepted else None,
     )
     for refusal in report.refused.values():
@@ -282,29 +316,28 @@ def _load_in_date_order(warehouse: Warehouse, since: date) -> tuple[BackfillRepo
 
     def load(file_names: list[str]) -> list[DataFrame]:
         rows = exports.clean(raw.where(F.col("file_name").isin(file_names)))
-        return [part.join(dates, "file_name") for part in _split(rows)]
+        return [part.join(dates, "file_name") for part in (exports.products_of(rows), _variants_of(rows))]
 
     return report, load(report.loaded[-1:]), load(report.loaded[:-1])
 
 
-def _count_sizes(enriched: DataFrame) -> SizeReport:
-    """Counting reads a few columns again, which is cheaper than holding all of them for a second use."""
-    return SizeReport(*enriched.agg(*(F.count_if(flag.name) for flag in fields(SizeReport))).first())
+def _write_variants(draft: Draft, variants: DataFrame, enriched: bool) -> tuple[Coverage, SizeReport | None]:
+    """Draft the variants, and count their sizes on the way; if they are ``enriched``, also what that did."""
+    coverage = catalog.coverage_figures()
+    flags = {flag.name: F.count_if(flag.name) for flag in fields(SizeReport) if enriched}
+    rows, counts = observed(variants, **coverage, **flags)
+    draft.write(VARIANTS, rows)
+    return Coverage(*map(counts().get, coverage)), SizeReport(*map(counts().get, flags)) if enriched else None
 
 
-def _archive(warehouse: Warehouse, table: Table, history: Table, key: str, load_date: date) -> DataFrame:
-    current, archived = warehouse.read(table, missing_ok=True), warehouse.read(history, missing_ok=True)
-    return warehouse.append(history, catalog.new_snapshots(current, archived, key, load_date))
+def _new_snapshots(warehouse: Warehouse, table: Table, history: Table, key: str, load_date: date) -> DataFrame:
+    return catalog.new_snapshots(*warehouse.read_together(table, history, missing_ok=True), key, load_date)
 
 
-def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean export rows as products, and as variants that have no sizes yet."""
-    variants = rows.select(*VARIANTS.without(*SIZE_COLUMNS, "created_at").columns)
-    return exports.products_of(rows), catalog.with_size_columns(variants)
+def _variants_of(rows: DataFrame) -> DataFrame:
+    """Clean export rows as variants that have no sizes yet."""
+    return catalog.with_size_columns(rows.select(*VARIANTS.without(*SIZE_COLUMNS, "created_at").columns))
 
 
-def _describe(problems: Row) -> str:
-    return (
-        f"{problems.file_name} has {problems.missing_keys} lines without an id or status"
-        f" and {problems.repeated_ids} repeats of a sku_id"
-    )
+def _describe(file_name: str, missing_keys: int, repeated_ids: int) -> str:
+    return f"{file_name} has {missing_keys} lines without an id or status and {repeated_ids} repeats of a sku_id"

@@ -6,18 +6,18 @@ recover from any stop is to run the day again.
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, time
 from decimal import Decimal
-from functools import partial
 
-from pricegap.functions.exports import LOAD_RULES
+from pyspark.sql import functions as F
+
 from pricegap.functions.money import PAYOUT_RATIO
 from pricegap.jobs import catalog, imports, offers, picks
-from pricegap.operators.catalog import size_coverage
+from pricegap.jobs.layout import renew_buckets
+from pricegap.jobs.verification import check_content
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL
-from pricegap.operators.integrity import reconcile
-from pricegap.session import side_by_side
+from pricegap.operators.integrity import load_action
 from pricegap.sources.tables import PRODUCTS, VARIANTS
 from pricegap.sources.warehouse import Warehouse
 
@@ -36,7 +36,8 @@ class Settings:
 
     With an ``inbox``, its newest workbook is landed first, cut down to ``brands`` if any are given. Without
     one the stored export rows are used. Styles with a variant below ``price_floor`` are not looked up. The
-    feed's links are the two addresses followed by a style and by a listing number.
+    feed's links are the two addresses followed by a style and by a listing number. With ``verify_content``, an
+    export whose counts match the catalog is still reloaded if any value differs.
     """
 
     inbox: str | None = None
@@ -45,6 +46,7 @@ class Settings:
     ratio: Decimal = PAYOUT_RATIO
     market_url: str = MARKET_SEARCH_URL
     listing_url: str = LISTING_URL
+    verify_content: bool = False
 
 
 DEFAULTS = Settings()
@@ -99,24 +101,29 @@ def refresh_catalog(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Inge
         log.error("there is no dated export to ingest")
         return IngestReport()
 
-    # All load rules count here. Expecting lines that a load drops would force a reload on every run.
-    stored = warehouse.read(PRODUCTS, missing_ok=True), warehouse.read(VARIANTS, missing_ok=True)
-    decision = reconcile(catalog.export_lines(warehouse, export), *stored, LOAD_RULES).select("action")
-    checks = [decision.first, partial(catalog.report_cleaning, warehouse, export)]
-    (action,), cleaning = side_by_side(warehouse.spark, checks)
-    report = IngestReport(export.file_name, export.load_date, action, cleaning=cleaning)
+    load = catalog.Load(warehouse, export)
+    action = _decide(warehouse, export, load.kept_lines, settings.verify_content)
+    report = IngestReport(export.file_name, export.load_date, action, cleaning=load.cleaning)
     if action in ("load", "reload"):
         try:
-            archived, sizes = catalog.replace_catalog(warehouse, export, with_sizes=True)
+            product_count, (archived, coverage, sizes) = load.product_count, load.finish(with_sizes=True)
         except catalog.LoadRefused as refusal:
             log.error("refused: %s", refusal)
             return replace(report, action=REFUSED)
     else:
-        archived, sizes = catalog.ArchiveReport(), catalog.enrich_sizes(warehouse)
-
-    products = warehouse.read(PRODUCTS).groupBy().count().scalar()
-    totals = size_coverage(warehouse.read(VARIANTS)).withColumn("product_count", products).first()
-    return replace(report, archived=archived, sizes=sizes, **totals.asDict())
+        product_count, archived = warehouse.read(PRODUCTS).count(), catalog.ArchiveReport()
+        coverage, sizes = catalog.republish_with_sizes(warehouse)
+    renew_buckets(warehouse)
+    return replace(report, product_count=product_count, archived=archived, sizes=sizes, **asdict(coverage))
+
+
+def _decide(warehouse: Warehouse, export: catalog.Export, kept_lines: int, verify_content: bool) -> str:
+    """All load rules count here. Expecting lines that a load drops would force a reload on every run."""
+    loaded = warehouse.read(VARIANTS, missing_ok=True).where(F.col("file_name") == export.file_name)
+    action = loaded.agg(load_action(F.lit(kept_lines).cast("bigint"), F.count("*"))).first()[0]
+    if action == "accept" and verify_content:
+        return check_content(warehouse, export.file_name).verdicts.first().action
+    return action
 
 
 def run_ingest(warehouse: Warehouse, settings: Settings = DEFAULTS) -> IngestReport:

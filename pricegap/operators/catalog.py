@@ -65,14 +65,19 @@ def enrich_sizes(variants: DataFrame, products: DataFrame) -> DataFrame:
     return joined.withColumns(extracted_sizes()).drop("primary_cat")
 
 
+def coverage_figures() -> dict[str, Column]:
+    """Aggregates that count the variants, and those with a Korean size, an apparel size, or neither."""
+    return {
+        "variant_count": F.count("*"),
+        "kr_sized": F.count("size_kr"),
+        "apparel_sized": F.count("size_apparel"),
+        "unsized": F.count_if(_is_unsized()),
+    }
+
+
 def size_coverage(variants: DataFrame) -> DataFrame:
-    """One row: how many variants have a Korean size, an apparel size, or neither."""
-    return variants.agg(
-        F.count("*").alias("variant_count"),
-        F.count("size_kr").alias("kr_sized"),
-        F.count("size_apparel").alias("apparel_sized"),
-        F.count_if(_is_unsized()).alias("unsized"),
-    )
+    """One row of :func:`coverage_figures`."""
+    return variants.agg(*(figure.alias(name) for name, figure in coverage_figures().items()))
 
 
 def unsized_samples(variants: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:

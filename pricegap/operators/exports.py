@@ -5,7 +5,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricegap.functions.exports import LOAD_RULES, export_date, parse_price, parse_sales, passes
+from pricegap.functions.exports import (
+    LOAD_RULES,
+    export_date,
+    lacks_key,
+    parse_price,
+    parse_sales,
+    passes,
+    rules_passed,
+)
 from pricegap.functions.records import record
 from pricegap.functions.text import strip
 from pricegap.operators.skew import first_per
@@ -31,6 +39,34 @@ def products_of(rows: DataFrame) -> DataFrame:
     )
 
 
+def screen_export(raw: DataFrame) -> DataFrame:
+    """From one pass over one export's raw lines: its products, and all that a load must know before it starts.
+
+    The rows with ``is_product`` are those of :func:`products_of`. The figures add up over all rows: ``line_count`` for
+    the kept lines, ``removed_RULE`` for those that a rule removes, and ``missing_keys`` and ``repeated_ids`` for the
+    kept lines that lack a key or repeat a ``sku_id``. To that end each line is grouped twice, by product and by id.
+    """
+    passed, by_product = F.col("passed"), F.col("by_product")
+    kept = passed == len(LOAD_RULES)
+    counted = {"line_count": kept, "missing_keys": kept & lacks_key()}
+    counted |= {f"removed_{rule}": passed == step for step, rule in enumerate(LOAD_RULES)}
+    return (
+        raw.withColumn("passed", rules_passed())
+        .withColumn("by_product", F.explode(F.lit([True, False])))
+        .where(by_product | kept & F.isnotnull("sku_id"))
+        .groupBy("file_name", F.when(by_product, F.col("spu_id")).alias("spu_id"), F.when(~by_product, F.col("sku_id")))
+        .agg(
+            F.min(F.when(by_product & kept, F.struct("row_no", *PRODUCT_ATTRIBUTES))).alias("first_line"),
+            F.greatest(F.count_if(~by_product) - 1, F.lit(0)).alias("repeated_ids"),
+            F.some(by_product).alias("by_product"),
+            *(F.count_if(by_product & lines).alias(name) for name, lines in counted.items()),
+        )
+        .where(by_product | (F.col("repeated_ids") > 0))
+        .withColumn("is_product", F.isnotnull("spu_id") & (F.col("line_count") > 0))
+        .select("is_product", "file_name", "spu_id", "first_line.*", "repeated_ids", *counted)
+    )
+
+
 def only_dated(files: DataFrame) -> DataFrame:
     """Of one row per file, the well-named exports with their ``load_date``. A day has at most one.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegap.jobs import catalog as jobs
+from pricegap.jobs.verification import check_content
 from pricegap.operators import catalog, integrity
 from pricegap.operators.worklist import TRADED_CATEGORY
 from pricegap.sources.tables import (
@@ -62,7 +63,7 @@ def product_snapshot_history(spark: SparkSession, source: Source) -> DataFrame:
     """Load all pending exports and the newest once more, and return the product snapshots that this leaves."""
     warehouse = Warehouse.scratch(spark, source)
     if newest := jobs.catch_up_catalog(warehouse).newest:
-        jobs.replace_catalog(warehouse, newest)
+        jobs.Load(warehouse, newest).finish()
     snapshots = warehouse.read(PRODUCT_SNAPSHOTS, missing_ok=True)
     return snapshots.select("spu_id", "load_date", *PRODUCT_ATTRIBUTES, "file_name")
 
@@ -137,3 +138,18 @@ def unread_spec_shapes(spark: SparkSession, source: Source) -> DataFrame:
     """Every form of shoe and apparel spec that size extraction cannot read, and how common it is."""
     sized = (TRADED_CATEGORY, *catalog.APPAREL_CATEGORIES)
     return catalog.unread_spec_shapes(read(spark, source, VARIANTS), read(spark, source, PRODUCTS), sized)
+
+
+def catalog_content_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Every product and variant that differs between the stored catalog and the export that it was loaded from."""
+    return check_content(Warehouse.scratch(spark, source)).differences
+
+
+def catalog_content_verdicts(spark: SparkSession, source: Source) -> DataFrame:
+    """For each export that the catalog was loaded from, how much differs, and whether to accept or reload it."""
+    return check_content(Warehouse.scratch(spark, source)).verdicts
+
+
+def size_chart_fill(spark: SparkSession, source: Source) -> DataFrame:
+    """Korean sizes for the shoes that have only a European one, from charts of the specs that show both."""
+    return jobs.chart_sizes(Warehouse.scratch(spark, source))

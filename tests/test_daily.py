@@ -30,7 +30,7 @@ from pricegap.sources.tables import (
 )
 from pricegap.sources.warehouse import Warehouse
 from tests.samples import card, export, export_workbook, line, marker, observation, offer, page, visit
-from tests.support import at, export_name, land, stop_before_writing, values
+from tests.support import at, export_name, frame, land, scans_run, stop_before_writing, values
 
 STYLE = "AB1234-100"
 
@@ -98,6 +98,26 @@ def test_the_morning_report_of_a_load_a_skipped_one_and_a_refused_one(spark, war
     assert values(morning_report(spark, warehouse))[0][1:] == ("refused", 2, 0, 0, 0, 0, *[None] * 7)
 
 
+def test_a_morning_scans_the_export_three_times_at_most_and_the_feed_never(spark, warehouse, source, fetched):
+    land(source, EXPORT_ROWS, export())
+    for action, expected in (("load", 3), ("accept", 2)):
+        with scans_run(spark) as scans:
+            report = daily.run_day(warehouse)
+        assert (report.ingest.action, report.feed.feed_rows) == (action, 2)
+        assert scans.count(EXPORT_ROWS.path(source)) == expected
+        assert not any(path.endswith(f"/{FEED.name}") for path in scans)
+
+
+def test_only_a_check_of_content_notices_a_second_download_with_another_price(warehouse, source):
+    land(source, EXPORT_ROWS, export())
+    daily.refresh_catalog(warehouse)
+    careful = daily.Settings(verify_content=True)
+    assert daily.refresh_catalog(warehouse, careful).action == "accept"
+    warehouse.replace({EXPORT_ROWS: frame(EXPORT_ROWS, [line("20260524", 1, cn_lowest="KRW1"), *export()[1:]])})
+    assert [daily.refresh_catalog(warehouse, each).action for each in (daily.DEFAULTS, careful)] == ["accept", "reload"]
+    assert values(warehouse.read(VARIANTS).where("sku_id = 11"), "cn_lowest") == [1]
+
+
 def test_a_first_day_and_its_repeat(warehouse, source, fetched):
     land(source, EXPORT_ROWS, export())
     report = daily.run_day(warehouse)

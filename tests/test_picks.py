@@ -30,7 +30,7 @@ LOG = [
 def stocked(warehouse, source):
     land(source, EXPORT_ROWS, export())
     land(source, OFFER_LOG, LOG)
-    catalog.replace_catalog(warehouse, catalog.newest_export(warehouse), with_sizes=True)
+    catalog.Load(warehouse, catalog.newest_export(warehouse)).finish(with_sizes=True)
     return warehouse
 
 
