@@ -46,6 +46,14 @@ def list_files(spark: SparkSession, folder: str, pattern: str, recursive: bool =
     return reduce(DataFrame.union, levels).select("uri", modified_at.alias("modified_at"))
 
 
+def files_under(folder: str, missing_ok: bool = False) -> list[tuple[str, int]]:
+    """The URI and size of every file at any depth of a :func:`qualified` folder, listed by this process."""
+    system, name = _locate(folder)
+    entries = system.get_file_info(fs.FileSelector(name, allow_not_found=missing_ok, recursive=True))
+    files = (entry for entry in entries if entry.is_file)
+    return [(posixpath.join(folder, posixpath.relpath(file.path, name)), file.size) for file in files]
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading, at any position."""
     system, name = _locate(uri)

@@ -44,19 +44,28 @@ MISSING_TEXTS = ("N/A", "n/a", "NA", "#N/A", "NULL", "null", "None", "NaN", "nan
 
 _CELLS = list(HEADERS.values())
 _TEXTS = pa.list_(pa.string())
-_LINES = pa.schema({"path": "string", "problem": "string", "row_no": "int64", **dict.fromkeys(_CELLS, "string")})
+_NO_LINE = (None,) * (1 + len(_CELLS))
 _SHAPES = pa.schema({"path": "string", "sheet_names": _TEXTS, "headers": _TEXTS, "data_rows": "int64"})
 _LINES_PER_BATCH = 10_000
 
+# A sheet line, or without a row_no what there is to say about its file as a whole.
+PARSED_LINES = pa.schema(
+    {"path": "string", "problem": "string", "missing_headers": _TEXTS, "row_no": "int64"}
+    | dict.fromkeys(_CELLS, "string")
+)
+
+# The scheme and host that a URI has before its path.
+URI_HEAD = r"\A[^/]+:(//[^/]*)?"
+
 
 def list_exports(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """The files under ``folder`` that are named like exports: ``uri``, ``modified_at`` and the bare ``path``."""
     files = list_files(spark, folder, EXPORT_GLOB, recursive)
-    return files.withColumn("path", F.regexp_replace("uri", r"\A[^/]+:(//[^/]*)?", ""))
+    return files.withColumn("path", F.regexp_replace("uri", URI_HEAD, ""))
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
-    """The sheet lines of all dated exports. A file that cannot be read gives one row with its ``problem``.
+    """The ``PARSED_LINES`` of all dated exports. A file that cannot be read gives one row with its ``problem``.
 
     Each file has a ``path``, and either its ``content`` or the ``uri`` at which a task can open it.
     """
@@ -65,7 +74,19 @@ def parse_exports(files: DataFrame) -> DataFrame:
         dated = dated.select("path", "content")
     else:
         dated = dated.select("path", "uri").repartition(task_count(files))
-    return dated.mapInArrow(_parse_files, from_arrow_schema(_LINES))
+    return dated.mapInArrow(_parse_files, from_arrow_schema(PARSED_LINES))
+
+
+def parse_file(path: str, content: bytes) -> list[pa.RecordBatch]:
+    """All ``PARSED_LINES`` of one file, gathered before any is passed on, so that a damaged file gives no line."""
+    try:
+        return [_as_batch(lines, PARSED_LINES) for lines in batched(_file_lines(path, content), _LINES_PER_BATCH)]
+    except DAMAGE as error:
+        return [unreadable(path, error)]
+
+
+def unreadable(path: str, error: Exception) -> pa.RecordBatch:
+    return _as_batch([(path, f"{type(error).__name__}: {error}", None, *_NO_LINE)], PARSED_LINES)
 
 
 def export_lines(parsed: DataFrame) -> DataFrame:
@@ -79,11 +100,15 @@ def problems(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("problem").isNotNull()).select("path", "problem")
 
 
-def as_export_rows(lines: DataFrame) -> DataFrame:
-    """The lines of one download folder in the form that loads read. Ids that are no whole number are null."""
+def as_export_rows(lines: DataFrame, file_name: Column | None = None) -> DataFrame:
+    """Lines in the form that loads read. Ids that are no whole number are null.
+
+    Files are told apart by ``file_name``. By default that is their bare name, which suits a single download folder.
+    """
+    file_name = file_name_of("path") if file_name is None else file_name
     numbers = ("spu_id", "sku_id", "listing_status")
     ids = {name: to_integer(name).try_cast(EXPORT_ROWS.columns[name]) for name in numbers}
-    return lines.withColumns({"file_name": file_name_of("path"), **ids}).select(*EXPORT_ROWS.columns)
+    return lines.withColumns({"file_name": file_name, **ids}).select(*EXPORT_ROWS.columns)
 
 
 def workbook_layouts(files: DataFrame) -> DataFrame:
@@ -119,15 +144,7 @@ def _as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in _each_file(batch):
-            yield from _parse_file(path, content)
-
-
-def _parse_file(path: str, content: bytes) -> list[pa.RecordBatch]:
-    """All lines of one file, gathered before any is passed on, so that a damaged file gives none."""
-    try:
-        return [_as_batch(lines, _LINES) for lines in batched(_file_lines(path, content), _LINES_PER_BATCH)]
-    except DAMAGE as error:
-        return [_as_batch([(path, f"{type(error).__name__}: {error}", None, *(None for _ in _CELLS))], _LINES)]
+            yield from parse_file(path, content)
 
 
 def _file_lines(path: str, content: bytes) -> Iterator[tuple]:
@@ -137,7 +154,8 @@ def _file_lines(path: str, content: bytes) -> Iterator[tuple]:
             leftmost = {header: column for column, header in sorted(cells.items(), reverse=True)}
             columns = [leftmost.get(header) for header in HEADERS]
         elif cells:
-            yield path, None, number - 1, *map(cells.get, columns)
+            yield path, None, None, number - 1, *map(cells.get, columns)
+    yield path, None, [header for header, column in zip(HEADERS, columns) if column is None], *_NO_LINE
 
 
 def _shape_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

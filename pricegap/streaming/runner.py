@@ -63,11 +63,14 @@ def run_stream(
     write: Callable[[DataFrame, int], object],
     pace: Pace,
     output_mode: str = "append",
+    polled: bool = False,
 ) -> None:
     """Pass each batch of ``rows`` to ``write`` until the stream ends, resuming where it stopped before.
 
     ``write`` must end by storing something in ``last_written`` under :func:`batch_name`. Spark repeats a
     batch that it had not yet marked as done; if that name exists, the batch is not written again.
+
+    Spark cannot ask a Python source for all that has landed so far. Such a stream is ``polled`` until nothing is left.
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
@@ -79,10 +82,10 @@ def run_stream(
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_once)
     writer = writer.option("checkpointLocation", warehouse.stream_checkpoint(last_written))
-    if pace.interval is None:
-        writer = writer.trigger(availableNow=True)
-    else:
+    if pace.interval is not None:
         writer = writer.trigger(processingTime=f"{pace.interval.total_seconds()} seconds")
+    elif not polled:
+        writer = writer.trigger(availableNow=True)
 
     # State keeps its first number of partitions, and adaptive execution cannot merge them, so one per core
     # is a better default than Spark's 200.
@@ -91,7 +94,10 @@ def run_stream(
     with _defaults(spark, _STATE_SETTINGS | partitions):
         query = writer.start()
     try:
-        query.awaitTermination()
+        if polled and pace.interval is None:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
     finally:
         query.stop()
 
