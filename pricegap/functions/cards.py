@@ -45,12 +45,13 @@ def listing_title(alt: Column) -> Column:
     return strip(F.replace(or_empty(alt), F.lit(TITLE_BADGE)))
 
 
-def names_style(title: Column, style_id: Column) -> Column:
-    """Whether the title contains the style, ignoring case, hyphens and underscores but not spaces."""
+def bare(text: Column) -> Column:
+    """A title or style in lower case, without hyphens and underscores."""
+    return F.lower(F.replace(F.replace(text, F.lit("-")), F.lit("_")))
 
-    def bare(text: Column) -> Column:
-        return F.lower(F.replace(F.replace(text, F.lit("-")), F.lit("_")))
 
+def names_style(title: Column, style_id: Column) -> Column:
+    """Whether the title contains the style, ignoring case, hyphens and underscores but not spaces."""
     return bare(title).contains(bare(style_id)) | F.upper(title).contains(F.upper(style_id))
 
 

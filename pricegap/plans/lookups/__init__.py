@@ -6,7 +6,7 @@ from pricegap.functions.sizes import entry_count, sizes_as_json
 from pricegap.functions.text import style_key
 from pricegap.functions.times import on_day
 from pricegap.jobs import offers as jobs
-from pricegap.operators import lookups, offers, worklist
+from pricegap.operators import discovery, lookups, offers, worklist
 from pricegap.session import spread
 from pricegap.sources.tables import (
     LISTING_COLUMNS,
@@ -97,3 +97,8 @@ def retail_price_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 def _record_columns() -> list:
     return ["found", *LISTING_COLUMNS, entry_count("sizes").alias("size_count"), "in_stock", "updated_at"]
+
+
+def listing_discovery(spark: SparkSession, source: Source) -> DataFrame:
+    """Every listing whose title names a catalog style on any stored page, also on those searched for other styles."""
+    return discovery.discover_listings(read(spark, source, PRODUCTS), spread(read(spark, source, SEARCH_PAGES)))
