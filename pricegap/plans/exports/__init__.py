@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pricegap.jobs.imports import only_brands
-from pricegap.operators import crawls, exports, files, integrity, profiling, sketches
+from pricegap.operators import crawls, dependencies, exports, files, integrity, profiling, sketches
 from pricegap.session import spread
 from pricegap.sources import workbooks
 from pricegap.sources.tables import CATALOG_PAGES, EXPORT_FILES, EXPORT_ROWS, FIGURES
@@ -93,3 +93,9 @@ def export_preview(spark: SparkSession, source: Source) -> DataFrame:
     """The first three lines of each export."""
     shown = ("spu_id", "sku_id", "style_id", "item_name", "brand", "primary_cat", "size_spec", *FIGURES)
     return profiling.preview(read(spark, source, EXPORT_ROWS)).select("file_name", "position", "row_no", *shown)
+
+
+def export_dependencies(spark: SparkSession, source: Source, percent: int = 5) -> DataFrame:
+    """Per export, the columns that determine another in all but ``percent`` of the kept lines, and the exceptions."""
+    lines = exports.clean(read(spark, source, EXPORT_ROWS))
+    return dependencies.approximate_dependencies(lines, "file_name", lines.drop("file_name", "row_no").columns, percent)
