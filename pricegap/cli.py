@@ -17,22 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions.money import PAYOUT_RATIO
-from pricegap.jobs import catalog, daily, imports, logs, monitor, offers, picks
+from pricegap.jobs import catalog, daily, imports, layout, logs, monitor, offers, picks, verification
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, Search, in_display_order, search_feed
 from pricegap.operators.files import RECENCIES
 from pricegap.operators.sketches import trailing_reach
 from pricegap.plans import named_queries
 from pricegap.session import build_session
 from pricegap.sources.database import Database
+from pricegap.sources.inbox import read_workbooks
 from pricegap.sources.tables import FEED, OFFER_LOG, Table
 from pricegap.sources.warehouse import Warehouse
-from pricegap.streaming import exports, observations, retail
+from pricegap.sources.workbooks import export_lines
+from pricegap.streaming import changes, exports, inbox, observations, retail
 from pricegap.streaming.runner import Pace
 
 Options = argparse.Namespace
 
 STREAMS = {
-    "changes": observations.stream_changes,
+    "changes": changes.stream_changes,
     "pick-alerts": observations.stream_pick_alerts,
     "brand-windows": observations.stream_brand_windows,
     "offers": retail.stream_offers,
@@ -53,9 +55,15 @@ _SHARED_OPTIONS = {
     "--ratio": {"type": Decimal, "default": PAYOUT_RATIO, "help": "share of a resale price left after fees"},
     "--market-url": {"default": MARKET_SEARCH_URL, "help": "address that a style is appended to"},
     "--listing-url": {"default": LISTING_URL, "help": "address that a listing number is appended to"},
+    "--verify-content": {"action": "store_true", "help": "reload an export whose counts match but whose values differ"},
+    "--first": {"type": date.fromisoformat, "help": "open no workbook that is named for an earlier date"},
+    "--last": {"type": date.fromisoformat, "help": "open no workbook that is named for a later date"},
+    "--seconds": {"type": float, "help": "keep running at this interval instead of stopping once caught up"},
+    "--files-per-batch": {"type": int},
     "--output": {"help": "new Parquet folder for the whole result; by default its first rows are shown"},
 }
 _LINK_OPTIONS = ("--market-url", "--listing-url")
+_DATE_OPTIONS, _PACE_OPTIONS = ("--first", "--last"), ("--seconds", "--files-per-batch")
 
 # How a query's parameter is read from text, by the type of its default.
 _READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat, tuple: lambda text: text.split(",")}
@@ -93,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _day_commands(command: Callable) -> None:
-    intake = ("--inbox", "--brands", "--price-floor")
+    intake = ("--inbox", "--brands", "--price-floor", "--verify-content")
     option = command("daily", "ingest, pick and publish the feed", _daily, *intake, "--ratio", *_LINK_OPTIONS)
     option("--run-id", help="name of the pick run; a new one picks again on the same day")
     command("ingest", "verify or load the newest export, extract sizes, look up offers", _ingest, *intake)
@@ -105,6 +113,9 @@ def _catalog_commands(command: Callable) -> None:
     option = command("land", "turn one download folder's workbooks into export rows", _land, "folder", "--brands")
     option("--all", action="store_true", help="all dated exports instead of only the newest")
     command("import-workbooks", "store the lines of all exports under a folder", _import_workbooks, "folder")
+    dated = ("folder", *_DATE_OPTIONS, "--output")
+    command("workbooks", "read the lines of the exports under a folder", _workbooks, *dated)
+    command("inbox", "keep a catalog per download folder; list the refused workbooks", _inbox, *dated, *_PACE_OPTIONS)
 
     option = command("import-database", "copy the tables of a relational database", _import_database)
     option("url", help="JDBC address")
@@ -119,6 +130,11 @@ def _catalog_commands(command: Callable) -> None:
     command("sizes", "extract sizes from the variants' specs", lambda warehouse, _: catalog.enrich_sizes(warehouse))
     option = command("archive", "snapshot the catalog under a date", _archive)
     option("date", type=date.fromisoformat)
+    command("verify", "compare the catalog with its exports, value by value", _verify, "--output")
+    command("size-charts", "store EU-to-Korean size charts and list the sizes that they propose", _charts, "--output")
+    option = command("bucket", "keep a bucketed copy of the catalog for picks and the monitor", _bucket)
+    option("--buckets", type=int, help="by default the number of shuffle partitions")
+    option("--shard-rows", type=int, default=layout.SHARD_ROWS, help="split products with more variants than this")
 
 
 def _offer_commands(command: Callable) -> None:
@@ -150,11 +166,10 @@ def _monitor_commands(command: Callable) -> None:
     command("replay", "rebuild a price history from the observations", _replay)
     command("compact", "rewrite the logs' many small batches by day", lambda warehouse, _: logs.compact_logs(warehouse))
 
-    option = command("stream", "run a streaming job", _stream)
+    option = command("stream", "run a streaming job", _stream, *_PACE_OPTIONS)
     option("name", choices=STREAMS)
-    option("--seconds", type=float, help="keep running at this interval instead of stopping once caught up")
-    option("--files-per-batch", type=int)
     option("--late-days", type=float, help="let state go after this long, and drop rows that come later still")
+    command("states", "list what the stream of changes remembers of each product and size", _states, "--output")
 
 
 def _reading_commands(command: Callable) -> None:
@@ -213,9 +228,30 @@ def _import_database(warehouse: Warehouse, options: Options) -> dict[str, int]:
     return imports.import_database(warehouse, Database(options.url, options.options, options.connections), sources)
 
 
-def _archive(warehouse: Warehouse, options: Options) -> str:
-    products, variants = catalog.archive_catalog(warehouse, options.date)
-    return f"archived {products.count()} products and {variants.count()} variants"
+def _workbooks(warehouse: Warehouse, options: Options) -> None:
+    dated = F.col("load_date").between(options.first or date.min, options.last or date.max)
+    _deliver(export_lines(read_workbooks(warehouse.spark, options.folder, dated)), options)
+
+
+def _inbox(warehouse: Warehouse, options: Options) -> None:
+    inbox.stream_inbox(warehouse, options.folder, options.first, options.last, _pace(options))
+    _deliver(inbox.refused_workbooks(warehouse), options)
+
+
+def _archive(warehouse: Warehouse, options: Options) -> catalog.ArchiveReport:
+    return catalog.archive_catalog(warehouse, options.date)
+
+
+def _verify(warehouse: Warehouse, options: Options) -> None:
+    _deliver(verification.check_content(warehouse).verdicts, options)
+
+
+def _charts(warehouse: Warehouse, options: Options) -> None:
+    _deliver(catalog.chart_sizes(warehouse), options)
+
+
+def _bucket(warehouse: Warehouse, options: Options) -> layout.Layout:
+    return layout.bucket_catalog(warehouse, options.buckets, options.shard_rows)
 
 
 def _worklist(warehouse: Warehouse, options: Options) -> None:
@@ -265,10 +301,18 @@ def _replay(warehouse: Warehouse, _: Options) -> str:
     return f"{monitor.replay_history(warehouse).count()} seeds and changes"
 
 
-def _stream(warehouse: Warehouse, options: Options) -> None:
+def _pace(options: Options, lateness: timedelta | None = None) -> Pace:
     interval = None if options.seconds is None else timedelta(seconds=options.seconds)
+    return Pace(interval, options.files_per_batch, lateness)
+
+
+def _stream(warehouse: Warehouse, options: Options) -> None:
     lateness = None if options.late_days is None else timedelta(days=options.late_days)
-    STREAMS[options.name](warehouse, Pace(interval, options.files_per_batch, lateness))
+    STREAMS[options.name](warehouse, _pace(options, lateness))
+
+
+def _states(warehouse: Warehouse, options: Options) -> None:
+    _deliver(changes.remembered_states(warehouse), options)
 
 
 def _query(warehouse: Warehouse, options: Options) -> None:
