@@ -26,7 +26,6 @@ from pricegap.llm.arrays import WHITE_SPACE, Words, as_texts, is_among, ranges,
 from pricegap.llm.count_min import SPARSE_SKETCH, CountMin
 from pricegap.llm.frames import document_key, one_per, private_name, stored, text_bytes, with_fields
 from pricegap.operators.skew import skew_join
-from pricegap.session import task_count
 
 # Per document, where its suspects start, and the two halves of their digests.
 _SUSPECTS = "doc bigint, version bigint, start array<int>, high array<bigint>, low array<bigint>"
@@ -54,11 +53,11 @@ def remove_repeated_passages(
     are one document and all get its result.
     """
     texts = docs.select(document_key().alias("key"), text_bytes().alias("data"))
-    size, least = texts.agg(F.sum(F.length("data"))).first()[0] or 1, 2 * task_count(docs)
+    size, cores = texts.agg(F.sum(F.length("data"))).first()[0] or 1, docs.sparkSession.sparkContext.defaultParallelism
     windows = size / _BYTES_PER_WORD
-    strips = max(math.ceil(windows / strip_windows), least)
+    strips = max(math.ceil(windows / strip_windows), cores)
     sketch = CountMin(strips, _DEPTH, math.ceil(_COUNTERS_PER_WINDOW * windows / strips))
-    suspects = suspect_windows(_distinct(texts), window, sketch, max(math.ceil(size / partition_bytes), least))
+    suspects = suspect_windows(_distinct(texts), window, sketch, max(math.ceil(size / partition_bytes), cores))
 
     key, found = private_name(), private_name()
     spans = stored(_later_occurrences(stored(suspects), window).toDF(key, found))
