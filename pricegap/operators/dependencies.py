@@ -4,129 +4,137 @@ A column cuts the rows into *classes* of equal values. Rows that are alone in th
 stripped from it. Refining a determinant's classes by a dependent column shows how many rows would have to go for the
 dependency to hold: in each class, all but the largest part.
 
-Single columns are tried first. Their figures rule out most pairs of columns, and only the others are refined.
+Those figures add up over classes. So a row travels once per column, to its class, where a task refines it for all
+candidates with that column, instead of once per candidate. Only where every column of a determinant has a *hot* class,
+too large for a task, are the parts counted by aggregation instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.functions.records import record
 from pricegap.operators.skew import skew_join
-from pricegap.session import checkpoint, task_count
+from pricegap.session import checkpoint, set_aside, ship_with_tasks, task_count
 
-# A candidate's columns by number: the two of its determinant, and the dependent one.
+ship_with_tasks(__name__)
+
+# A candidate's columns by number. The determinant is one column if ``one`` and ``other`` are the same.
 _CANDIDATE = ["one", "other", "dependent"]
-_FIGURES = ["row_count", "group_count", "violating_groups", "violating_rows"]
+# ``fellows`` counts the rows that are not the first of their determinant's class.
+_FIGURES = ["fellows", "violating_groups", "violating_rows"]
 
 
-def approximate_dependencies(rows: DataFrame, within: str, columns: Sequence[str], percent: int = 5) -> DataFrame:
+def approximate_dependencies(
+    rows: DataFrame, within: str, columns: Sequence[str], percent: int = 5, task_rows: int = 1 << 17
+) -> DataFrame:
     """The dependencies of a column on one or two others that hold once ``percent`` of the rows or less are removed.
 
     They are sought separately for each non-null value of ``within``. Values compare exactly, null is a value, and
     repeated rows count each time. A pair is left out if one of its columns suffices. ``group_count`` counts the
-    determinant's values, and ``violating_groups`` those that occur with several dependent ones.
+    determinant's values, and ``violating_groups`` those that occur with several dependent ones. A class of more than
+    ``task_rows`` is hot, which changes no result.
     """
-    columns, constant = sorted(columns), len(columns)
-    one, other, dependent = map(F.col, _CANDIDATE)
-    allowed = F.expr(f"row_count * {percent} div 100")
-    coded = checkpoint(_class_codes(rows.where(F.isnotnull(within)), within, columns))
-
-    def with_each_column(table: DataFrame, *names: str) -> DataFrame:
-        for name in names:
-            table = table.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(constant - 1))))
-        return table
-
-    # A single column is measured as a pair with one that never varies.
-    singles = coded.groupBy("part").agg(F.sum("weight").alias("row_count")).withColumn("other", F.lit(constant))
-    singles = checkpoint(_measure(coded, with_each_column(singles, "one", "dependent").where(one != dependent)))
-
-    entry = F.struct(one * constant + dependent, F.struct("violating_rows", "combinations"))
-    known = singles.groupBy("part", "row_count").agg(F.map_from_entries(F.collect_list(entry)).alias("known"))
-
-    def could_help(first: Column, second: Column) -> Column:
-        """Whether ``first`` fails alone, and ``second`` might make up for that.
-
-        Without the rows that violate ``first → second``, the pair is no finer than ``first``. And each value of the
-        pair accounts for only one combination of ``first`` and the dependent column.
-        """
-        alone, between = (F.col("known")[first * constant + target] for target in (dependent, second))
-        least = F.greatest(*(alone[figure] - between[figure] for figure in ("violating_rows", "combinations")))
-        return (alone["violating_rows"] > allowed) & (least <= allowed)
-
-    pairs = with_each_column(known, *_CANDIDATE).where((one < other) & could_help(one, other) & could_help(other, one))
-    measured = singles.unionByName(_measure(coded, pairs.drop("known")))
-    name = F.lit(columns)
-    return measured.where(F.col("violating_rows") <= allowed).select(
+    columns, (one, other, dependent) = sorted(columns), map(F.col, _CANDIDATE)
+    coded = set_aside(_class_codes(rows.where(F.isnotnull(within)), within, columns, task_rows))
+    sizes = coded.groupBy("part").agg(F.count("*").alias("row_count"))
+    shares = _refine_in_tasks(coded, sizes, task_rows).unionByName(_refine_hot_classes(coded))
+    totals = shares.groupBy("part", *_CANDIDATE).agg(*(F.sum(name).alias(name) for name in _FIGURES))
+
+    candidates = sizes
+    for name in _CANDIDATE:
+        candidates = candidates.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1))))
+    candidates = candidates.where((one <= other) & (dependent != one) & (dependent != other))
+    holding = candidates.join(totals, ["part", *_CANDIDATE], "left").fillna(0)
+    holding = holding.where(100 * F.col("violating_rows") <= percent * F.col("row_count"))
+    sufficient = F.expr("collect_set(IF(one = other, one, NULL)) OVER (PARTITION BY part, dependent)")
+    names, determinant = F.lit(columns), F.array_distinct(F.array(one, other))
+    minimal = holding.withColumn("is_minimal", (one == other) | ~F.arrays_overlap(determinant, sufficient))
+    return minimal.where("is_minimal").select(
         F.col("part").alias(within),
-        F.concat_ws(",", name[one], F.get(name, other)).alias("determinant"),
-        name[dependent].alias("dependent"),
-        *_FIGURES,
+        F.array_join(F.transform(determinant, lambda place: names[place]), ",").alias("determinant"),
+        names[dependent].alias("dependent"),
+        "row_count",
+        (F.col("row_count") - F.col("fellows")).alias("group_count"),
+        *_FIGURES[1:],
     )
 
 
-def _class_codes(rows: DataFrame, within: str, columns: Sequence[str]) -> DataFrame:
-    """Each distinct row's ``part``, its ``weight``, and in ``codes`` its class in every column, then a constant.
+def _class_codes(rows: DataFrame, within: str, columns: Sequence[str], task_rows: int) -> DataFrame:
+    """Each row's ``part``, and in ``codes`` its class in every column.
 
-    A class is known by the number of its first row, and a row that is alone in its class has null.
+    A class is known by the number of its first row, negated if it is hot. A row that is alone in its class has 0.
     """
     values = F.array(*(F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in columns))
-    distinct = rows.groupBy(F.col(within).alias("part"), values.alias("values")).agg(F.count("*").alias("weight"))
-    numbered = checkpoint(distinct.withColumn("row", F.monotonically_increasing_id()))
-    cells = numbered.select("part", "row", "weight", F.posexplode("values").alias("place", "value"))
-    classes = cells.groupBy("part", "place", "value").agg(F.when(F.sum("weight") > 1, F.min("row")).alias("code"))
+    # A checkpoint, so that no retried task can number the rows differently.
+    numbered = checkpoint(rows.select(within, values, F.monotonically_increasing_id() + 1))
+    cells = numbered.toDF("part", "values", "row").select("part", "row", F.posexplode("values").alias("place", "value"))
+    code = F.when(F.count("*") > task_rows, -F.min("row")).when(F.count("*") > 1, F.min("row"))
+    classes = cells.groupBy("part", "place", "value").agg(code.alias("code")).where(F.isnotnull("code"))
     codes = (F.max(F.when(F.col("place") == place, F.col("code"))) for place in range(len(columns)))
     return (
-        skew_join(cells, classes.dropna(), ["part", "place", "value"], "left")
-        # Each of these narrow rows turns into hundreds, so they must not be merged into few tasks.
-        .repartition(task_count(rows), "row")
-        .groupBy("part", "row", "weight")
-        .agg(F.array(*codes, F.lit(0)).alias("codes"))
+        skew_join(cells, classes, ["part", "place", "value"], "left")
+        .groupBy("part", "row")
+        .agg(F.array(*(F.coalesce(code, F.lit(0)) for code in codes)).alias("codes"))
+        .drop("row")
     )
 
 
-def _measure(coded: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add each candidate's figures, and the ``combinations`` of values in its three columns.
+def _refine_in_tasks(coded: DataFrame, sizes: DataFrame, task_rows: int) -> DataFrame:
+    """Figures for the classes that are not hot, which are dealt by column into groups of about ``task_rows``."""
+    group = F.pmod(F.xxhash64("code"), F.ceil(F.col("row_count") / task_rows)).alias("group")
+    dealt = skew_join(coded, sizes, "part").select("*", F.posexplode("codes").alias("place", "code")).where("code > 0")
+    # Refining costs far more than these narrow rows suggest, so they must not be merged into few tasks.
+    dealt = dealt.select("part", "place", group, "codes").repartition(task_count(coded), "part", "place", "group")
+    schema = ", ".join(f"{name} bigint" for name in _CANDIDATE + _FIGURES) + f", part {dict(coded.dtypes)['part']}"
+    return dealt.groupBy("part", "place", "group").applyInArrow(_refine_group, schema)
 
-    Candidates over the same three columns share one refinement.
-    """
-    triples = candidates.groupBy("part").agg(F.collect_set(F.sort_array(F.array(*_CANDIDATE))).alias("triples"))
-    places, codes = [f"place{at}" for at in range(3)], [f"code{at}" for at in range(3)]
-    refined = (
-        skew_join(coded, triples, "part")
-        .withColumn("triple", F.explode("triples"))
-        .withColumns({place: F.col("triple")[at] for at, place in enumerate(places)})
-        .withColumns({code: F.col("codes")[F.col(place)] for code, place in zip(codes, places)})
-        .dropna(thresh=2, subset=codes)
-        .groupBy("part", *places, *codes)
-        .agg(F.sum("weight").alias("size"))
-    )
 
-    def seen_as(one: int, other: int, dependent: int) -> Column:
-        """The rows as a share of one determinant's class. Without a dependent code, each has a value of its own."""
-        size, all_differ = F.col("size"), F.isnull(codes[dependent])
-        return record(
-            **{name: F.col(places[at]) for name, at in zip(_CANDIDATE, (one, other, dependent))},
-            one_code=F.col(codes[one]),
-            other_code=F.col(codes[other]),
-            largest=F.when(all_differ, 1).otherwise(size),
-            kinds=F.when(all_differ, size).otherwise(1),
-        )
-
-    classes = (
-        refined.select("part", "size", F.inline(F.array(seen_as(0, 1, 2), seen_as(0, 2, 1), seen_as(1, 2, 0))))
-        .dropna()
-        .groupBy("part", *_CANDIDATE, "one_code", "other_code")
-        .agg(F.sum("size").alias("size"), F.max("largest").alias("largest"), F.sum("kinds").alias("kinds"))
-    )
-    totals = classes.groupBy("part", *_CANDIDATE).agg(
-        F.expr("sum(size - 1) AS beyond_groups"),
-        F.expr("sum(size - kinds) AS beyond_combinations"),
-        F.expr("count_if(kinds > 1) AS violating_groups"),
-        F.expr("sum(size - largest) AS violating_rows"),
+def _refine_hot_classes(coded: DataFrame) -> DataFrame:
+    """Figures for the rows and determinants whose classes are all hot. Each step is reduced before its shuffle."""
+    determined = ["part", *_CANDIDATE, "one_code", "other_code"]
+    return (
+        coded.select("*", F.posexplode("codes").alias("one", "one_code"))
+        .where("one_code < 0")
+        .select("*", F.posexplode("codes").alias("other", "other_code"))
+        .where("other_code < 0 AND one <= other")
+        .select("*", F.posexplode("codes").alias("dependent", "code"))
+        .where("dependent NOT IN (one, other)")
+        .groupBy(*determined, "code")
+        .count()
+        .groupBy(*determined)
+        .agg(F.expr("sum(count) AS size"), F.expr("max(IF(code = 0, 1, count)) AS largest"))
+        .withColumns({"fellows": F.expr("size - 1"), "violating_rows": F.expr("size - largest")})
+        .withColumn("violating_groups", F.least("violating_rows", F.lit(1)))
+        .select("part", *_CANDIDATE, *_FIGURES)
     )
-    counts = {"group_count": "row_count - beyond_groups", "combinations": "row_count - beyond_combinations"}
-    measured = candidates.join(totals, ["part", *_CANDIDATE], "left").fillna(0)
-    measured = measured.withColumns({name: F.expr(formula) for name, formula in counts.items()})
-    return measured.select("part", *_CANDIDATE, *_FIGURES, "combinations")
+
+
+def _refine_group(rows: pa.Table) -> pa.Table:
+    codes = rows["codes"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T
+    found = np.array(list(_refinements(codes, rows["place"][0].as_py())), np.int64).reshape(-1, 6)
+    figures = pa.table(dict(zip(_CANDIDATE + _FIGURES, found.T)))
+    return figures.append_column("part", pa.repeat(rows["part"][0], len(found)))
+
+
+def _refinements(codes: np.ndarray, place: int) -> Iterator[tuple]:
+    """Candidates and their figures, over whole classes of the column at ``place``.
+
+    A pair of columns is seen to under its first one, except in the rows where that has a hot class.
+    """
+    count = codes.shape[1]
+    alone = count + np.arange(count)
+    numbers = [np.where(column, np.unique(column, return_inverse=True)[1], alone) for column in codes]
+    for partner, partner_codes in enumerate(codes):
+        members = np.flatnonzero(partner_codes < 0 if partner < place else partner_codes)
+        pairs = numbers[place][members] * 2 * count + numbers[partner][members]
+        _, classes, sizes = np.unique(pairs, return_inverse=True, return_counts=True)
+        shared = sizes[classes] > 1
+        members, classes, sizes = members[shared], classes[shared], sizes[sizes > 1]
+        for dependent in set(range(len(codes))) - {place, partner} if len(sizes) else ():
+            parts, part_sizes = np.unique(classes * 2 * count + numbers[dependent][members], return_counts=True)
+            firsts = np.flatnonzero(np.diff(parts // (2 * count), prepend=-1))
+            excess = sizes - np.maximum.reduceat(part_sizes, firsts)
+            yield *sorted((place, partner)), dependent, (sizes - 1).sum(), np.count_nonzero(excess), excess.sum()

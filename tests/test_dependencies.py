@@ -42,10 +42,10 @@ def brute_force(rows: list[dict], percent: int) -> list[tuple]:
     return sorted(key + figures for key, figures in found.items())
 
 
-@pytest.mark.parametrize("percent", [0, 5, 30])
-def test_dependencies_equal_brute_force(percent):
+@pytest.mark.parametrize("percent, task_rows", [(0, 1000), (5, 1000), (5, 1), (30, 85), (100, 25)])
+def test_dependencies_equal_brute_force_whichever_classes_are_hot(percent, task_rows):
     rows = lines("large", 400) + lines("small", 19) + lines("single", 1) + lines(None, 5)
-    found = dependencies.approximate_dependencies(frame(LAYOUT, rows), "file", COLUMNS, percent)
+    found = dependencies.approximate_dependencies(frame(LAYOUT, rows), "file", COLUMNS, percent, task_rows)
     assert values(found) == brute_force(rows, percent)
 
 
@@ -56,8 +56,14 @@ def test_exactly_the_allowed_share_may_disagree(count, expected):
     assert [row[3:] for row in values(found.where("dependent = 'name'"))] == expected
 
 
-def test_most_pairs_are_ruled_out_without_being_refined():
-    with mock.patch.object(dependencies, "_measure", wraps=dependencies._measure) as measure:
-        found = dependencies.approximate_dependencies(frame(LAYOUT, lines("large", 400)), "file", COLUMNS)
+def test_a_hot_class_is_not_sent_to_one_task():
+    refine = dependencies._refine_group
+
+    def bounded(rows):
+        if len(rows) > 400:
+            raise ValueError("a task got a hot class")
+        return refine(rows)
+
+    with mock.patch.object(dependencies, "_refine_group", bounded):
+        found = dependencies.approximate_dependencies(frame(LAYOUT, lines("f", 3000)), "file", COLUMNS, task_rows=100)
     assert {("product", "name"), ("product,size", "price")} <= set(values(found, "determinant", "dependent"))
-    assert measure.call_args.args[1].count() < 105 / 3
