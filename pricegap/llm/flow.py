@@ -1,8 +1,7 @@
-"""Sharing a budget among sources, and routing it through documents that several sources have in common."""
+"""Routing quotas through documents that several sources have in common, and meeting them with whole documents."""
 
 from collections import defaultdict, deque
-from collections.abc import Hashable, Mapping
-from fractions import Fraction
+from collections.abc import Hashable, Mapping, Sequence
 
 Pattern = tuple[Hashable, ...]
 
@@ -10,17 +9,6 @@ Pattern = tuple[Hashable, ...]
 STEPS_PER_EPOCH = 8
 
 
-def capped_shares(total: Fraction, weights: Mapping[Hashable, float], caps: Mapping[Hashable, int]) -> dict:
-    """Share ``total`` by weight. What exceeds a cap is shared again among the others, until none is above its own."""
-    shares = dict.fromkeys(caps, Fraction(0))
-    wanted = {name: Fraction(weights[name]) for name in caps if weights.get(name, 0) > 0}
-    weight_left = sum(wanted.values())
-    for name in sorted(wanted, key=lambda name: caps[name] / wanted[name]):
-        shares[name] = min(total * wanted[name] / weight_left, Fraction(caps[name]))
-        total, weight_left = total - shares[name], weight_left - wanted[name]
-    return shares
-
-
 def route(sizes: Mapping[Pattern, int], quotas: Mapping[Hashable, int], max_epochs: int) -> dict[Pattern, dict]:
     """How many tokens each pattern gives to each of its sources: a maximum flow of minimum cost.
 
@@ -68,3 +56,26 @@ def route(sizes: Mapping[Pattern, int], quotas: Mapping[Hashable, int], max_epoc
             while room and (sent := augment(pattern, room)):
                 room -= sent
     return flows
+
+
+def nearest_subset(sizes: Sequence[int], wanted: int, resolution: int = 1 << 16) -> list[int]:
+    """The numbers of those positive ``sizes`` whose sum is nearest to ``wanted``, preferring the early ones.
+
+    The sums that can be reached are the bits of one number. To bound it, sizes are rounded to units of about
+    ``wanted / resolution``.
+    """
+    unit = wanted // resolution + 1
+    steps, goal = [max(round(size / unit), 1) for size in sizes], round(wanted / unit)
+    reachable = [1]
+    for step in steps:
+        if (sums := reachable[-1]) >> goal & 1:
+            break
+        reachable.append(sums if step > 2 * goal else (sums | sums << step) & (2 << 2 * goal) - 1)
+    below, above = (reachable[-1] & (2 << goal) - 1).bit_length() - 1, reachable[-1] >> goal
+    beyond = (above & -above).bit_length() - 1
+    left, chosen = goal + beyond if above and beyond < goal - below else below, []
+    for number in reversed(range(len(reachable) - 1)):
+        if not reachable[number] >> left & 1:
+            left -= steps[number]
+            chosen.append(number)
+    return chosen[::-1]

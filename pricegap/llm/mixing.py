@@ -3,27 +3,33 @@
 Documents are summed by *pattern*, the set of their sources. A minimum-cost flow over those sums decides how many
 tokens each pattern gives to each source, repeating as little as it can. Each pattern's documents are then laid
 end to end in a seeded order, round and round, and its sources take consecutive stretches of that tape.
+
+Nothing is collected per source or pattern. Sources that share no documents, not even through others, have separate
+flows, so a task holds the sums of just one group of overlapping sources at a time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate, cycle, pairwise
+from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
-
-from pricegap.llm.flow import Pattern, capped_shares, route
-from pricegap.llm.frames import one_per, repeat_rows, row_digest, stored, word_count
-from pricegap.operators.ordering import running_total_by
+from pyspark.sql.types import ArrayType
 
-Weights = Mapping[str | None, float]
+from pricegap.functions.records import or_zero
+from pricegap.llm.components import lowest_members
+from pricegap.llm.flow import nearest_subset, route
+from pricegap.llm.frames import Columns, map_groups, one_per, repeat_rows, row_digest, stored, word_count
+from pricegap.operators.ordering import running_total_by, with_position
+from pricegap.operators.skew import skew_join, top_per
 
 # A pattern's tape is summed in 2 ** 12 blocks, so that no task sorts a whole source.
 _BLOCK_BITS = 12
+# So many documents before and after the end of a tape may be exchanged to make it end where it should.
+_EXCHANGED_BEFORE, _EXCHANGED_AFTER = 16, 512
+_BUNDLE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -46,68 +52,57 @@ class Mix:
         return repeat_rows(distinct.join(stored(wanted), "digest"), "digest").select("row.*")
 
 
-def cycling_weights(*weights: float) -> Callable[[Sequence[str | None]], Weights]:
+def cycling_weights(*weights: float) -> Column:
     """Give the sources these weights in turn."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+    return F.lit(list(weights))[(F.col("position") - 1) % len(weights)]
 
 
 def plan_mix(
     docs: DataFrame,
-    weights: Weights | Callable[[Sequence[str | None]], Weights],
+    weights: Mapping[str | None, float] | Column,
     budget: float = 1.0,
     max_epochs: int = 3,
     size: Column | None = None,
     seed: int = 0,
-    max_patterns: int = 100_000,
 ) -> Mix:
     """Choose whole documents so that each ``source`` comes near its share of ``budget`` times the corpus's size.
 
-    ``source`` is a name or an array of names. ``weights`` maps names to weights, or is a function that makes such a
-    map from all names in code point order, null last; a source without a weight gets nothing. A target stops at
-    ``max_epochs`` times its source's size and the excess is shared again by weight. No document is taken more often
-    than that, and within a pattern the numbers of copies differ by at most one. A copy goes to the stretch that
-    holds its middle, so a source misses its target by less than one document per pattern.
+    ``source`` is a name or an array of names. ``weights`` maps names to weights, or is an expression of ``source``,
+    ``source_size`` and the ``position`` from 1 in code point order, null last. A source without a weight gets nothing.
+    A target stops at ``max_epochs`` times its source's size and the excess is shared again by weight. No document is
+    taken more often than that, and within a pattern the numbers of copies differ by at most one.
 
-    ``size`` counts a row's tokens; by default its words. The flow is solved in memory, so more than
-    ``max_patterns`` are refused. The result depends on the rows and ``seed``, but not on their partitioning.
+    Texts are never cut, so a very long one could carry a source far past its target. Of the documents around the end
+    of a tape, therefore, those are taken whose sizes come nearest to what is left. Between the sources of one pattern,
+    a copy goes to the stretch that holds its middle.
 
-    A null source or an empty array is the source null. A null or empty text has size 0 and is never taken. Ids play
-    no part, and repeated rows are separate documents.
+    ``size`` counts a row's tokens; by default its words. The result depends on the rows and ``seed``, but not on their
+    partitioning. A null source or an empty array is the source null. A null or empty text has size 0 and is never
+    taken. Ids play no part, so there are no ties, and repeated rows are separate documents.
     """
-    spark = docs.sparkSession
     digest = row_digest(docs, seed).alias("digest")
     tokens = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
     listed = docs.select(digest, "doc_id", _pattern(docs).alias("pattern"), tokens.alias("size"))
     census = stored(listed.groupBy(listed.columns).count())
     weight = F.col("size") * F.col("count")
-    totals = census.groupBy("pattern").agg(F.sum(weight)).take(max_patterns + 1)
-    if len(totals) > max_patterns:
-        raise ValueError(f"the sources form more than {max_patterns} patterns; merge some or raise max_patterns")
-
-    sizes = {tuple(names): total for names, total in sorted(totals, key=lambda row: list(map(_name_order, row[0])))}
-    source_sizes = _per_source({pattern: dict.fromkeys(pattern, total) for pattern, total in sizes.items()})
-    targets = capped_shares(
-        Fraction(budget) * sum(sizes.values()),
-        weights(list(source_sizes)) if callable(weights) else weights,
-        {source: max_epochs * total for source, total in source_sizes.items()},
-    )
-    flows = route(sizes, {source: round(target) for source, target in targets.items()}, max_epochs)
-    sources = _small_table(
-        spark,
-        "source string, source_size bigint, target double, routed bigint",
-        [(name, source_sizes[name], float(targets[name]), routed) for name, routed in _per_source(flows).items()],
-    )
-    tapes = _small_table(
-        spark,
-        "pattern array<string>, length bigint, stretches array<struct<source:string,start:bigint,stop:bigint>>",
-        [(pattern, sizes[pattern], _stretches(gifts)) for pattern, gifts in flows.items()],
-    )
+    patterns = stored(census.groupBy("pattern").agg(F.sum(weight).alias("length")))
+    total = budget * patterns.agg(or_zero(F.sum("length"))).first()[0]
+    sources = _with_targets(_weighted_sources(patterns, weights), total, max_epochs)
+    tapes = stored(_flows(patterns, sources, max_epochs))
 
     laid = running_total_by(census, "pattern", F.shiftright("digest.high", 64 - _BLOCK_BITS), ["digest"], weight)
-    chosen = repeat_rows(laid, "digest").join(tapes, "pattern").withColumn("taken_for", _taken_for(max_epochs))
+    start = F.col("running_total") - (F.col("copy") + 1) * F.col("size")
+    laid = repeat_rows(stored(laid), "digest").select(*listed.columns, start.alias("start"))
+    laid = skew_join(laid, tapes, "pattern")
+    chosen = skew_join(laid, stored(_exchanges(laid)), ["pattern", "start", "size"], "left")
+    chosen = chosen.withColumn("taken_for", _taken_for(max_epochs))
     taken = (F.size("taken_for") * F.col("size")).alias("taken")
     choices = chosen.select("doc_id", "pattern", "size", "taken_for", taken, "digest")
-    return Mix(sources, choices, docs.select(digest, F.struct("*").alias("row")))
+
+    gifts = tapes.select(F.inline(F.arrays_zip("pattern", "gifts")))
+    routed = gifts.groupBy(F.array("pattern").alias("name")).agg(F.sum("gifts").alias("routed"))
+    report = stored(sources.join(routed, "name").select("source", "source_size", "target", "routed"))
+    return Mix(report, choices, docs.select(digest, F.struct("*").alias("row")))
 
 
 def _pattern(docs: DataFrame) -> Column:
@@ -117,36 +112,95 @@ def _pattern(docs: DataFrame) -> Column:
     return F.when(F.size("source") > 0, names).otherwise(F.array(F.lit(None).cast("string")))
 
 
-def _name_order(name: str | None) -> tuple:
-    return name is None, name or ""
+def _members(patterns: DataFrame) -> DataFrame:
+    """Each pattern once per ``source``. Its ``name`` is that in an array, where null can be joined on."""
+    return patterns.withColumn("source", F.explode("pattern")).withColumn("name", F.array("source"))
 
 
-def _per_source(amounts: Mapping[Pattern, Mapping[str | None, int]]) -> dict[str | None, int]:
-    totals = dict.fromkeys(sorted({name for pattern in amounts for name in pattern}, key=_name_order), 0)
-    for by_source in amounts.values():
-        for name, amount in by_source.items():
-            totals[name] += amount
-    return totals
+def _weighted_sources(patterns: DataFrame, weights: Mapping[str | None, float] | Column) -> DataFrame:
+    sizes = _members(patterns).groupBy("source", "name").agg(F.sum("length").alias("source_size"))
+    sources = with_position(sizes, F.asc_nulls_last("source"))
+    if isinstance(weights, Column):
+        return stored(sources.withColumn("weight", weights.cast("double")))
+    given = [([name], float(weight)) for name, weight in weights.items()]
+    given = patterns.sparkSession.createDataFrame(given, "name array<string>, weight double")
+    return stored(sources.join(given, "name", "left"))
 
 
-def _stretches(gifts: Mapping[str | None, int]) -> list[tuple]:
-    return [(name, *ends) for name, ends in zip(gifts, pairwise(accumulate(gifts.values(), initial=0)))]
+def _with_targets(sources: DataFrame, total: float, max_epochs: int) -> DataFrame:
+    """Share ``total`` by weight. Each pass caps the sources that are above their limit, and shares out the rest."""
+    weight, cap = F.greatest("weight", F.lit(0.0)), F.col("source_size") * max_epochs
+    is_capped, capped_before = F.lit(False), -1
+    while True:
+        figures = F.count_if(is_capped), or_zero(F.sum(F.when(is_capped, cap))), F.sum(F.when(~is_capped, weight))
+        capped, spent, open_weight = sources.agg(*figures).first()
+        share = weight * (total - spent) / open_weight if open_weight else F.lit(0.0)
+        if capped == capped_before or not open_weight:
+            return sources.withColumn("target", F.when(is_capped, cap).otherwise(share))
+        is_capped, capped_before = is_capped | (share > cap), capped
 
 
-def _taken_for(max_epochs: int) -> Column:
-    size = F.col("size")
-    middle = F.col("running_total") - (F.col("copy") + 1) * size + F.shiftright(size, 1)
-    middles = F.array(*(middle + epoch * F.col("length") for epoch in range(max_epochs)))
+def _flows(patterns: DataFrame, sources: DataFrame, max_epochs: int) -> DataFrame:
+    """Each pattern's ``gifts`` and the ``stops`` of their stretches, in all some whole ``epochs`` and a ``rest``."""
+    quota = F.struct("position", F.bround("target").cast("bigint").alias("tokens"))
+    quotas = sources.select("name", quota.alias("quota"))
+    asked = skew_join(_members(patterns), quotas, "name").groupBy("pattern", "length")
+    asked = stored(asked.agg(F.sort_array(F.collect_list("quota")).alias("quotas")))
+    asked = asked.withColumn("node", F.col("quotas")[0]["position"])
+    parents = lowest_members(asked.select("node", F.explode("quotas.position")))
+    grouped = skew_join(asked, parents, "node", "left").withColumn("group", F.coalesce("parent", "node"))
+    schema = "pattern array<string>, length bigint, gifts array<bigint>, stops array<bigint>"
+    flows = map_groups(grouped, partial(_solve, max_epochs=max_epochs), schema, _BUNDLE_BYTES)
+    given, length = F.element_at("stops", -1), F.greatest("length", F.lit(1))
+    return flows.withColumns({"epochs": F.call_function("div", given, length), "rest": given % length})
+
+
+def _solve(patterns: pa.Table, max_epochs: int) -> Iterator[Columns]:
+    asked = [dict(quota.values() for quota in quotas) for quotas in patterns["quotas"].to_pylist()]
+    sizes = dict(sorted(zip(map(tuple, asked), patterns["length"].to_pylist())))
+    flows = route(sizes, {source: quota for quotas in asked for source, quota in quotas.items()}, max_epochs)
+    gifts = [list(flows[tuple(quotas)].values()) for quotas in asked]
+    kept = {name: patterns[name].combine_chunks() for name in ("pattern", "length")}
+    yield {**kept, "gifts": gifts, "stops": [list(accumulate(amounts)) for amounts in gifts]}
+
 
-    def copies(stretch: Column) -> Column:
-        inside = F.filter(middles, lambda at: (size > 0) & (at >= stretch["start"]) & (at < stretch["stop"]))
-        return F.array_repeat(stretch["source"], F.size(inside))
+def _middle(start: Column) -> Column:
+    return start + F.shiftright("size", 1)
 
-    return F.flatten(F.transform("stretches", copies))
 
+def _exchanges(laid: DataFrame) -> DataFrame:
+    """The documents around the end of each tape, and where they start in its last pass once it is ``fitted``.
+
+    That is -1 for those that the pass leaves out.
+    """
+    overshoot = _middle(F.col("start")) - F.col("rest")
+    sides = laid.where("size > 0 AND rest > 0").withColumn("early", overshoot < 0)
+    near = top_per(sides, ["pattern", "early"], _EXCHANGED_AFTER, F.abs(overshoot), "start")
+    near = near.where(~F.col("early") | (F.col("position") <= _EXCHANGED_BEFORE)).groupBy("pattern", "rest")
+    pools = near.agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("pool"))
+    pools = pools.select("pattern", "rest", "pool.start", "pool.size")
+    fitted = F.arrow_udf(_fit, "array<bigint>")(F.col("start")[0], "rest", "size")
+    return pools.withColumn("fitted", fitted).select("pattern", F.inline(F.arrays_zip("start", "size", "fitted")))
+
+
+def _fit(firsts: pa.Array, rests: pa.Array, pools: pa.Array) -> pa.Array:
+    fitted = []
+    for start, rest, sizes in zip(firsts.to_pylist(), rests.to_pylist(), pools):
+        sizes = sizes.as_py()
+        fitted.append([-1] * len(sizes))
+        for number in nearest_subset(sizes, rest - start):
+            fitted[-1][number], start = start, start + sizes[number]
+    return pa.array(fitted, pa.list_(pa.int64()))
+
+
+def _taken_for(max_epochs: int) -> Column:
+    middle, fitted, epochs, length = _middle(F.col("start")), F.col("fitted"), F.col("epochs"), F.col("length")
+    in_last_pass = F.when(fitted >= 0, _middle(fitted)).when(fitted.isNull() & (middle < F.col("rest")), middle)
+    places = [F.when(epochs > epoch, middle + epoch * length) for epoch in range(max_epochs)]
+    places = F.filter(F.array(*places, in_last_pass + epochs * length), lambda at: at.isNotNull() & (F.col("size") > 0))
+
+    def owner(at: Column) -> Column:
+        within = F.least(at, F.element_at("stops", -1) - 1)
+        return F.col("pattern")[F.size(F.filter("stops", lambda stop: stop <= within))]
 
-def _small_table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
-    """Rows that ``max_patterns`` bounds, marked for broadcast."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
-    return F.broadcast(spark.createDataFrame(table))
+    return F.transform(places, owner)

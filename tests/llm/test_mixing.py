@@ -1,23 +1,50 @@
 """Source targets, the flow through shared documents, and the choice of documents."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import product
+from functools import reduce
+from itertools import cycle, product
 
 import pytest
 
-from pricegap.llm.flow import STEPS_PER_EPOCH, capped_shares, route
+from pricegap.llm.flow import STEPS_PER_EPOCH, nearest_subset, route
 from pricegap.llm.frames import repeat_rows
 from pricegap.llm.mixing import cycling_weights, plan_mix
+from pricegap.llm.queries import read_table, source_mix
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes, words_of
-from tests.support import frame, values
+from tests.support import data_dir, frame, values
+
+
+def plain_targets(sizes: dict, weights: dict) -> dict:
+    """Share all sizes by weight, and share again what exceeds three times a source's own, until nothing does."""
+    targets, excess = dict.fromkeys(sizes, 0), Fraction(sum(sizes.values()))
+    while excess:
+        below = {name: weights[name] for name in sizes if targets[name] < 3 * sizes[name]}
+        raised = {name: targets[name] + excess * below.get(name, 0) / sum(below.values()) for name in sizes}
+        targets = {name: min(raised[name], 3 * sizes[name]) for name in sizes}
+        excess = sum(raised.values()) - sum(targets.values())
+    return targets
+
+
+def subset_sums(sizes: list[int]) -> set[int]:
+    return reduce(lambda sums, size: sums | {total + size for total in sums}, sizes, {0})
 
 
 def test_the_excess_over_a_cap_is_shared_again():
-    caps = {"a": 10, "b": 40, "c": 99, "d": 99, "e": 9}
-    shares = capped_shares(Fraction(100), {"a": 5, "b": 2, "c": 1, "d": 1}, caps)
-    assert shares == {"a": 10, "b": 40, "c": 25, "d": 25, "e": 0}
+    rows = [(0, "w " * size, name) for name, size in {"a": 10, "b": 40, "c": 70, "d": 71, "e": 9}.items()]
+    mix = plan_mix(documents(rows), {"a": 5, "b": 2, "c": 1, "d": 1}, budget=0.5, max_epochs=1)
+    assert dict(values(mix.sources, "source", "target")) == {"a": 10, "b": 40, "c": 25, "d": 25, "e": 0}
+
+
+def test_the_nearest_subset_is_the_nearest_of_all():
+    draw = random.Random(1)
+    for _ in range(500):
+        sizes, wanted = [draw.randint(1, 10 ** draw.randint(1, 3)) for _ in range(8)], draw.randrange(1500)
+        found = sum(sizes[number] for number in nearest_subset(sizes, wanted))
+        assert abs(found - wanted) == min(abs(total - wanted) for total in subset_sums(sizes))
+    assert nearest_subset([2, 3, 5, 5], 5) == [0, 1]
+    assert nearest_subset([10**12, 3 * 10**9, 10**9, 2 * 10**9], 5 * 10**9) == [1, 3]
 
 
 @pytest.mark.parametrize("seed", range(25))
@@ -56,14 +83,13 @@ def test_sources_meet_their_targets_with_odd_rows():
     sizes = {name: 0 for name in ("Z", "a", "empty", "hot", "é", "￮", "\U0001f45f", None)}
     for _, text, name in rows:
         sizes[name] += len(words_of(text))
-    caps = {name: 3 * size for name, size in sizes.items()}
-    targets = capped_shares(Fraction(sum(sizes.values())), dict(zip(sizes, [5, 2, 1] * 3)), caps)
+    targets = plain_targets(sizes, dict(zip(sizes, [5, 2, 1] * 3)))
     assert {row[0]: row[1:3] for row in mix.sources.collect()} == {n: (sizes[n], float(targets[n])) for n in sizes}
     choices = mix.choices.collect()
     assert len(choices) == len(rows) and all(row.taken <= 3 * row.size for row in choices)
     for name, target in targets.items():
         own = [row for row in choices if row.pattern == [name] and row.size]
-        assert abs(sum(row.taken for row in own) - target) <= 31
+        assert abs(sum(row.taken for row in own) - target) <= 5
         assert len({len(row.taken_for) for row in own}) <= 2
 
     mixed = mix.documents()
@@ -91,6 +117,21 @@ def test_small_and_large_counts_are_repeated_alike():
     assert values(repeated, "key", "copy") == [(key, copy) for key, count in enumerate(counts) for copy in range(count)]
 
 
-def test_too_many_patterns_are_refused():
-    with pytest.raises(ValueError, match="patterns"):
-        plan_mix(documents([(1, "x", "a"), (2, "x", "b")]), {}, max_patterns=1)
+def test_the_given_sources_come_as_near_as_whole_documents_allow(spark):
+    report = {row.doc_id: row for row in source_mix(spark, data_dir("sf0.001")).collect()}
+    by_source = defaultdict(dict)
+    for row in read_table(spark, data_dir("sf0.001")).orderBy("source").collect():
+        by_source[row.source][row.doc_id] = len(words_of(row.text))
+    totals = {name: sum(sizes.values()) for name, sizes in by_source.items()}
+    for name, target in plain_targets(totals, dict(zip(totals, cycle([5, 2, 1])))).items():
+        sizes = by_source[name]
+        assert all(report[doc_id][1:4] == (size, totals[name], float(target)) for doc_id, size in sizes.items())
+        best = min(abs(total - target % totals[name]) for total in subset_sums(list(sizes.values())))
+        assert abs(sum(report[doc_id].taken for doc_id in sizes) - target) <= min(best + 1, 0.05 * target)
+
+
+def test_a_source_per_host_needs_no_limit(spark):
+    docs = spark.range(330_000).selectExpr("id AS doc_id", "'one two' AS text", "string(100000 + id DIV 3) AS source")
+    mix = plan_mix(docs, cycling_weights(2, 1))
+    assert values(mix.sources.groupBy("target", "routed").count()) == [(4.0, 4, 55_000), (8.0, 8, 55_000)]
+    assert values(mix.choices.groupBy("taken").count()) == [(0, 55_000), (2, 220_000), (4, 55_000)]
