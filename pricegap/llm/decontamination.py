@@ -2,31 +2,50 @@
 
 For each item size, windows of that size slide over a document and get a SimHash fingerprint. A multi-index over the
 items' fingerprints returns every item within a Hamming radius, and the exact weighted share of the item's shingles
-that the window holds decides. The corpus is only scanned; the benchmark travels to it in blocks of bounded size.
+that the window holds decides.
+
+The benchmark is cut into blocks of bounded size. The first, and most benchmarks have no other, travels to the corpus,
+which is only scanned. For all further blocks together, a join on the items' most telling shingles finds the few texts
+that could hold one, and those travel to their blocks instead.
 """
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegap.functions.records import record
-from pricegap.llm.arrays import Texts, bounds_of, owners, ranges, run_starts, shingle_hashes, split_words
-from pricegap.llm.frames import Columns, measure_texts, private_name, row_digest, stored, with_fields
-from pricegap.llm.simhash import HammingIndex, fingerprints
+from pricegap.llm.arrays import Texts, as_texts, owners, shingle_hashes
+from pricegap.llm.frames import (
+    Columns,
+    blocks_of,
+    map_blocks,
+    map_groups,
+    measure_texts,
+    one_per,
+    private_name,
+    row_digest,
+    stored,
+    with_fields,
+)
+from pricegap.llm.item_index import ItemBlock, plain_words
 from pricegap.operators.ordering import running_total
 from pricegap.operators.skew import skew_join
 
 _LEAKS = "array<struct<item_id:bigint,first_word:bigint,distance:int,similarity:double>>"
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_DIGEST = "digest struct<high:bigint,low:bigint>"
 # An item's entries in the Hamming index take about as much memory as this many shingles.
-_ITEM_WEIGHT = 100
-_WINDOWS_AT_ONCE = 1 << 11
+_ITEM_SIZE = 100
+# The weight of a shingle that only one item has.
+_FULL_WEIGHT = 1 << 24
+# The texts that go to a block are dealt into lanes of about this many bytes.
+_LANE_BYTES = 1 << 25
+# The sieve that spares the join most of the corpus's shingles has at most this many 64-bit words.
+_SIEVE_WORDS = 1 << 22
 
 
 def find_leaks(
@@ -39,28 +58,29 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: for each item of ``benchmark`` (``item_id``, ``text``) that a text holds, its best window.
 
-    Words are case-folded runs of letters, marks and digits, so case, punctuation and spacing hide nothing. A shingle
-    weighs its inverse frequency among the items, so wording that many items share counts for little. A leak has the
-    ``item_id``, the window's ``first_word`` (from 0), the fingerprints' ``distance`` and the ``similarity``, which
-    is at least ``threshold``. The most similar come first, and the earliest of equal windows is shown.
+    Words are case-folded runs of letters, marks and digits, so case, punctuation and spacing hide nothing. An item with
+    fewer words than a shingle must stand whole. A shingle's weight is divided among the items that have it, so a prompt
+    that many items share counts for next to nothing. A leak has the ``item_id``, the window's ``first_word`` (from 0),
+    the fingerprints' ``distance`` and the ``similarity``, which is at least ``threshold``. The most similar come first,
+    and the earliest of equal windows is shown.
 
-    A verbatim item has distance 0 and is always found. The default ``radius`` admits about 99 in 100 windows that
-    lie right on the default threshold. The index in memory covers ``block_shingles`` shingles plus at most one item;
-    each further block takes another scan, of which only the leaks are written down.
+    A verbatim item has distance 0 and is always found. The default ``radius`` admits about 98 in 100 windows that lie
+    right on the default threshold. A block holds ``block_shingles`` shingles plus at most one item.
 
-    Every row is judged alone and on its whole text, so ids may be null or repeated. A null or empty text has no
-    leak. Items with fewer words than a shingle prove nothing and are ignored. Repeated items count once.
+    Every row is judged alone, so ids may be null or repeated. A task holds a whole text, with arrays of up to twenty
+    times its size. A null or empty text has no leak, and no text holds a wordless item. Repeated items count once.
     """
-    shingles = stored(_weighted_shingles(benchmark, shingle_words, block_shingles))
-    blocks = sorted(row.block for row in shingles.select("block").distinct().collect())
-
-    def leaks_of(block: int) -> Column:
-        index = _ItemIndex(shingles.where(F.col("block") == block).toArrow(), shingle_words, threshold, radius)
-        return measure_texts(_plain_text(), index.leaks, f"leaks {_LEAKS}")["leaks"]
-
-    docs = _with_stored_leaks(docs, [_store_leaks(docs, leaks_of(block)) for block in blocks[:-1]])
-    leaks = F.concat("leaks", *map(leaks_of, blocks[-1:]))
-    return with_fields(docs, record(leaks=F.array_sort(leaks, _most_similar_first)))
+    items = stored(_weighted_items(benchmark, shingle_words, block_shingles))
+    searcher = partial(ItemBlock, threshold=threshold, radius=radius)
+    leaks = measure_texts(_plain_text(), searcher(items.where("block = 0").toArrow()).leaks, f"leaks {_LEAKS}")["leaks"]
+    key, further, others = private_name(), private_name(), items.where("block > 0")
+    if not others.isEmpty():
+        digest = row_digest(docs.select("text"))
+        texts = docs.select(digest.alias("digest"), _plain_text().cast("binary").alias("data"))
+        found = _search_at_blocks(texts, stored(_visits(texts, others, threshold)), others, searcher)
+        docs = skew_join(docs.withColumn(key, digest), stored(found).toDF(key, further), key, "left")
+        leaks = F.concat(leaks, F.coalesce(further, F.array()))
+    return with_fields(docs, record(leaks=F.array_sort(leaks, _most_similar_first))).drop(key, further)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -69,24 +89,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return found.where(F.size("leaks") == 0).select("row.*")
 
 
-def _store_leaks(docs: DataFrame, leaks: Column) -> DataFrame:
-    """Scan for one block, and keep a row per ``leak`` with the ``digest`` of the text that holds it."""
-    texts = docs.select("text")
-    found = with_fields(texts, record(leaks=leaks))
-    return stored(found.select(row_digest(texts).alias("digest"), F.explode("leaks").alias("leak")))
-
-
-def _with_stored_leaks(docs: DataFrame, scans: list[DataFrame]) -> DataFrame:
-    """Set ``leaks`` to what those scans found in each text."""
-    nothing = F.array().cast(_LEAKS)
-    if not scans:
-        return docs.withColumn("leaks", nothing)
-    key, found = private_name(), private_name()
-    by_text = reduce(DataFrame.union, scans).groupBy(F.col("digest").alias(key)).agg(F.collect_set("leak").alias(found))
-    marked = skew_join(docs.withColumn(key, row_digest(docs.select("text"))), stored(by_text), key, "left")
-    return marked.withColumn("leaks", F.coalesce(found, nothing)).drop(key, found)
-
-
 def _most_similar_first(left: Column, right: Column) -> Column:
     one, other = (record(rank=-leak["similarity"], leak=leak) for leak in (left, right))
     return F.when(one < other, -1).when(one > other, 1).otherwise(0)
@@ -97,115 +99,84 @@ def _plain_text() -> Column:
     return F.regexp_replace(F.upper("text"), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
 
 
-def _weighted_shingles(benchmark: DataFrame, width: int, block_shingles: int) -> DataFrame:
-    """A row per ``item`` and ``position``, with the ``shingle``, its whole-number ``weight`` and the ``block``."""
+def _weighted_items(benchmark: DataFrame, shingle_words: int, block_shingles: int) -> DataFrame:
+    """A row per ``item``, with its ``block`` and what an :class:`ItemBlock` needs."""
 
     def listed(texts: Texts) -> Columns:
-        words = split_words(texts, _SEPARATORS)
-        shingles, bounds = shingle_hashes(words, width)
-        return {"shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64)), "words": np.diff(words.bounds)}
-
-    shingled = measure_texts(_plain_text(), listed, "shingles array<bigint>, words bigint")
+        words = plain_words(texts)
+        widths, lists = np.minimum(np.diff(words.bounds), shingle_words), [None] * texts.rows
+        for width in np.unique(widths[widths > 0]):
+            shingles, bounds = shingle_hashes(words, width)
+            for row in np.flatnonzero(widths == width):
+                lists[row] = shingles[bounds[row] : bounds[row + 1]].view(np.int64)
+        return {"width": widths, "shingles": lists}
+
+    shingled = measure_texts(_plain_text(), listed, "width bigint, shingles array<bigint>")
     items = with_fields(benchmark.select(F.col("item_id").cast("bigint"), "text"), shingled)
-    items = stored(items.where(F.col("words") >= width).select("item_id", "shingles").distinct())
-    placed = running_total(items, ["item_id", "shingles"], F.size("shingles") + _ITEM_WEIGHT)
-    rows = placed.select(
-        F.floor(F.col("running_total") / block_shingles).alias("block"),
-        F.col("running_total").alias("item"),
-        "item_id",
-        F.posexplode("shingles").alias("position", "shingle"),
+    items, size = stored(items.where("width > 0").drop("text").distinct()), F.size("shingles") + _ITEM_SIZE
+    placed = running_total(items, ["item_id", "shingles"], size).withColumn("item", F.col("running_total") - size)
+    rows = placed.select("item", "item_id", "width", F.posexplode("shingles").alias("position", "shingles"))
+    holders = items.select(F.explode(F.array_distinct("shingles")).alias("shingles")).groupBy("shingles").count()
+    weights = holders.select("shingles", F.ceil(_FULL_WEIGHT / F.col("count")).cast("int").alias("weights"))
+    return (
+        skew_join(rows, weights, "shingles")
+        .groupBy(F.floor(F.col("item") / block_shingles).alias("block"), "item", "item_id", "width")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "shingles", "weights"))).alias("listed"))
+        .select("block", "item", "item_id", "width", "listed.shingles", "listed.weights")
     )
-    holders = items.select(F.explode(F.array_distinct("shingles")).alias("shingle")).groupBy("shingle").count()
-    weight = F.ceil(8 * F.log1p(items.count() / F.col("count")))
-    return skew_join(rows, holders.select("shingle", weight.alias("weight")), "shingle")
-
-
-class _SizeClass(NamedTuple):
-    """The items with one number of shingles."""
-
-    size: int
-    items: np.ndarray
-    least_weight: int
-    index: HammingIndex
-
-
-class _ItemIndex:
-    """One block of the benchmark, ready to be searched for."""
-
-    def __init__(self, rows: pa.Table, width: int, threshold: float, radius: int):
-        self._width, self._threshold = width, threshold
-        rows = rows.sort_by([("item", "ascending"), ("position", "ascending")])
-        shingles, weights = rows["shingle"].to_numpy().view(np.uint64), rows["weight"].to_numpy()
-        bounds = np.append(run_starts(rows["item"].to_numpy()), len(rows))
-        self._item_ids = rows["item_id"].take(bounds[:-1]).to_pylist()
-
-        self._known, first, numbers = np.unique(shingles, return_index=True, return_inverse=True)
-        self._weights = weights[first]
-        self._maybe_known = np.zeros(8 << len(self._known).bit_length(), bool)
-        self._maybe_known[self._low_bits(self._known)] = True
-        self._holdings = np.unique(owners(bounds) * len(self._known) + numbers)
-        holder, held = np.divmod(self._holdings, len(self._known))
-        self._item_weights = np.bincount(holder, self._weights[held])
-
-        prints = [fingerprints(shingles[a:b], weights[a:b], [0], [b - a]) for a, b in pairwise(bounds)]
-        prints, sizes = np.concatenate(prints), np.diff(bounds)
-        by_size = {size: np.flatnonzero(sizes == size) for size in np.unique(sizes)}
-        self._classes = [
-            _SizeClass(size, items, self._item_weights[items].min(), HammingIndex(prints[items], radius))
-            for size, items in by_size.items()
-        ]
-
-    def leaks(self, texts: Texts) -> Columns:
-        """Each text's leaks.
-
-        A shingle that no item has adds nothing to a similarity, so it gets no weight in a fingerprint either. Then
-        only the windows that start on a known shingle need a look, since sliding on to one loses nothing.
-        """
-        shingles, bounds = shingle_hashes(split_words(texts, _SEPARATORS), self._width)
-        positions = np.flatnonzero(self._maybe_known[self._low_bits(shingles)])
-        numbers, is_known = _find(self._known, shingles[positions])
-        positions, numbers = positions[is_known], numbers[is_known]
-        rows = np.searchsorted(bounds, positions, "right") - 1
-        longest = self._classes[-1].size
-        spaced = positions + rows * longest
-
-        best = [{} for _ in range(texts.rows)]
-        for at in range(0, len(positions), _WINDOWS_AT_ONCE):
-            stretch = slice(at, at + _WINDOWS_AT_ONCE + longest)
-            for start, item, distance, similarity in self._matches(spaced[stretch], numbers[stretch]):
-                row = rows[at + start]
-                if item not in best[row] or similarity > best[row][item][-1]:
-                    best[row][item] = (self._item_ids[item], positions[at + start] - bounds[row], distance, similarity)
-        return {"leaks": [list(found.values()) for found in best]}
-
-    def _matches(self, positions: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """The verified windows over a stretch of known shingles: start, item, distance and similarity."""
-        hashes, weights = self._known[numbers], self._weights[numbers]
-        weight_before = bounds_of(weights)
-        for size, items, least_weight, index in self._classes:
-            stops = np.searchsorted(positions, positions[:_WINDOWS_AT_ONCE] + size)
-            at_most = (weight_before[stops] - weight_before[: len(stops)]) / least_weight
-            starts = np.flatnonzero(at_most >= self._threshold)
-            if len(starts):
-                window, found, distance = index.search(fingerprints(hashes, weights, starts, stops[starts]))
-                starts, found = starts[window], items[found]
-                similarity = self._similarity(numbers, starts, stops[starts], found)
-                passed = similarity >= self._threshold
-                yield from zip(*(column[passed].tolist() for column in (starts, found, distance, similarity)))
-
-    def _similarity(self, numbers: np.ndarray, starts: np.ndarray, stops: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """For pairs of a window and an item, the weighted share of the item's distinct shingles in the window."""
-        kinds = len(self._known)
-        listed = np.repeat(np.arange(len(items)), stops - starts) * kinds + numbers[ranges(starts, stops - starts)]
-        pair, number = np.divmod(np.unique(listed), kinds)
-        _, shared = _find(self._holdings, items[pair] * kinds + number)
-        return np.bincount(pair[shared], self._weights[number[shared]], len(items)) / self._item_weights[items]
-
-    def _low_bits(self, shingles: np.ndarray) -> np.ndarray:
-        return shingles.view(np.int64) & len(self._maybe_known) - 1
-
-
-def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value stands in a sorted array, and whether it is there at all."""
-    places = np.searchsorted(ordered, values)
-    return places, ordered.take(places, mode="clip") == values
+
+
+def _visits(texts: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """The ``digest`` of each text with every ``block`` in which an item might reach the threshold.
+
+    An item's *clues* are its heaviest shingles, up to twice the weight that a leak may lack. A text that lacks more
+    than that one share among the clues alone cannot hold the item.
+    """
+    heaviest_first = Window.partitionBy("item").orderBy(F.desc("weights"), "shingles")
+    spare, weight = F.sum("weights").over(Window.partitionBy("item")) * (1 - threshold), F.col("weights")
+    clues = stored(
+        items.select("block", "item", "width", F.inline(F.array_distinct(F.arrays_zip("shingles", "weights"))))
+        .withColumns({"spare": F.ceil(spare), "before": F.sum(weight).over(heaviest_first) - weight})
+        .where("before <= 2 * spare")
+        .withColumn("needed", F.sum(weight).over(Window.partitionBy("item")) - F.col("spare"))
+    )
+    count, widths = clues.agg(F.count("*"), F.collect_set("width")).first()
+    sieve = np.zeros(min(count, _SIEVE_WORDS), np.int64)
+    word = F.pmod(F.shiftright("shingles", 6), F.lit(len(sieve)))
+    places, bits = clues.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, shingles & 63))")).toArrow().columns
+    sieve[places.to_numpy()] = bits.to_numpy()
+
+    hits = map_blocks(texts, partial(_sifted, sieve=sieve, widths=widths), f"{_DIGEST}, shingles bigint")
+    held = skew_join(hits, clues, "shingles").groupBy("digest", "block", "item", "needed")
+    return held.agg(F.sum(weight).alias("held")).where("held >= needed").select("digest", "block").distinct()
+
+
+def _sifted(texts: pa.RecordBatch, sieve: np.ndarray, widths: list[int]) -> Columns:
+    """The texts' shingles whose bit is set in the sieve."""
+    words = plain_words(as_texts(texts["data"]))
+    hashed = [shingle_hashes(words, width) for width in widths]
+    shingles = np.concatenate([shingles for shingles, _ in hashed]).view(np.int64)
+    passed = np.flatnonzero(sieve[(shingles >> 6) % len(sieve)] >> (shingles & 63) & 1)
+    rows = np.concatenate([owners(bounds) for _, bounds in hashed])[passed]
+    return {"digest": texts["digest"].take(rows), "shingles": shingles[passed]}
+
+
+def _search_at_blocks(
+    texts: DataFrame, visits: DataFrame, items: DataFrame, searcher: Callable[[pa.Table], ItemBlock]
+) -> DataFrame:
+    """Bring each distinct text to the blocks that it visits, and gather its ``leaks`` by ``digest``."""
+    visitors = one_per(skew_join(texts, visits.select("digest").distinct(), "digest", "semi"), "digest", F.lit(0))
+    seats = stored(skew_join(visitors, visits, "digest"))
+    lanes = seats.groupBy("block").agg(F.ceil(F.sum(F.length("data")) / _LANE_BYTES).alias("lanes"))
+    dealt = skew_join(seats, lanes, "block").withColumn("lane", F.pmod("digest.low", "lanes"))
+    copies = skew_join(items, lanes, "block").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    rows = dealt.unionByName(copies, allowMissingColumns=True).withColumn("group", F.xxhash64("block", "lane"))
+
+    def search(lane: pa.Table) -> Iterator[Columns]:
+        is_item = pc.field("data").is_null()
+        block = searcher(lane.filter(is_item))
+        for some in blocks_of(lane.filter(~is_item).to_batches()):
+            yield {"digest": some["digest"], **block.leaks(as_texts(some["data"]))}
+
+    found = map_groups(rows, search, f"{_DIGEST}, leaks {_LEAKS}").where(F.size("leaks") > 0)
+    return found.groupBy("digest").agg(F.flatten(F.collect_list("leaks")).alias("leaks"))

@@ -16,7 +16,7 @@ from pricegap.llm.queries import benchmark_contamination
 from pricegap.llm.simhash import HammingIndex
 from pricegap.session import shared_folder
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashes
-from tests.support import data_dir, frame, values
+from tests.support import data_dir, frame, scans_run, values
 
 ITEMS = "item_id bigint, text string"
 
@@ -30,7 +30,7 @@ def scan(rows: list[tuple], items: list[tuple]) -> dict[tuple, float]:
     """The best similarity of each document and item that reaches the threshold."""
     listed = {item_id: shingles_of(text) for item_id, text in items}
     holders = Counter(shingle for shingles in listed.values() for shingle in set(shingles))
-    weights = {shingle: math.ceil(8 * math.log1p(len(items) / count)) for shingle, count in holders.items()}
+    weights = {shingle: math.ceil(2**24 / count) for shingle, count in holders.items()}
     best = {}
     for doc_id, text in rows:
         own = shingles_of(text)
@@ -57,6 +57,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
 def test_disguised_leaks_and_odd_rows(block_shingles):
     first, second = prose("first", 40), prose("second", 14)
     items = [(1, first), (1, first), (2, second), (None, prose("twice", 20)), (3, None), (4, ""), (5, "one")]
+    items.append((6, "Who wrote this book?"))
     rows = [
         (1, f"{prose(1, 7)} {first} {prose(2, 9)} {first}"),
         (2, first.upper().replace(" ", ", —\n")),
@@ -66,6 +67,8 @@ def test_disguised_leaks_and_odd_rows(block_shingles):
         (6, second.removeprefix(prose("second", 7))),
         (None, f"{prose(3, 50_000)} {second}"),
         (7, " ".join([second] * 1000)),
+        (8, "I wonder who wrote this book, and why."),
+        (9, "who wrote this other book"),
         *odd_rows(),
     ]
     found = find_leaks(with_clashes(documents(rows)), frame(ITEMS, items), block_shingles=block_shingles).collect()
@@ -78,6 +81,8 @@ def test_disguised_leaks_and_odd_rows(block_shingles):
         (3, 2, 40, 1.0),
         (3, 1, 0, 31 / 36),
         (7, 2, 0, 1.0),
+        (8, 6, 2, 1.0),
+        (9004, 5, 0, 1.0),
         *[(9006, None, 0, 1.0)] * 3,
     ]
 
@@ -95,6 +100,41 @@ def test_edited_leaks_are_recalled_and_nothing_else_is_reported():
     assert len(found.items() & expected.items()) >= 0.98 * len(expected)
 
 
+def test_a_long_shared_prompt_neither_makes_a_leak_nor_hides_one():
+    draw, prompt = random.Random(1), prose("prompt", 300)
+    questions = [prose(number, draw.randint(20, 24)) for number in range(500)]
+    # One changed word leaves a question just above the threshold.
+    rows = [(at, f"{prompt} {edited(questions[at], 10)}" if at % 2 else edited(questions[at], 0)) for at in range(300)]
+    items = [(number, f"{prompt} {question}") for number, question in enumerate(questions)]
+    found = dict(values(find_leaks(documents([*rows, (-1, prompt)]), frame(ITEMS, items)), "doc_id", "leaks"))
+    holders = Counter(shingle for _, text in items for shingle in set(shingles_of(text)))
+
+    def similarity(number: int) -> float:
+        own, held = (set(shingles_of(texts[number][1])) for texts in (items, rows))
+        return sum(1 / holders[shingle] for shingle in own & held) / sum(1 / holders[shingle] for shingle in own)
+
+    expected = {number: similarity(number) for number in range(300) if similarity(number) >= 0.75}
+    leaks = {doc_id: leak.similarity for doc_id in found for leak in found[doc_id] if leak.item_id == doc_id}
+    assert sum(map(len, found.values())) == len(leaks) and len(expected) > 150 and max(expected.values()) < 0.85
+    assert leaks.keys() <= expected.keys()
+    assert sum(leaks[number] == pytest.approx(expected[number], rel=1e-4) for number in leaks) >= 0.95 * len(expected)
+
+
+def test_any_number_of_blocks_finds_the_same_leaks_in_three_scans(spark, tmp_path):
+    items = [(number, f"{prose('template', 8)} {prose(number, 50)}") for number in range(40)]
+    rows = [(number, f"{prose(-number, 20)} {edited(items[number % 40][1], number // 2)}") for number in range(120)]
+    documents(rows + [(999, prose("template", 8))]).write.parquet(path := str(tmp_path / "documents"))
+
+    def leaks(**choices) -> list:
+        found = find_leaks(spark.read.parquet(path), frame(ITEMS, items), **choices)
+        return values(found, "doc_id", "leaks.item_id", "leaks.similarity")
+
+    with scans_run(spark) as scans:
+        in_blocks = leaks(block_shingles=500)
+    assert in_blocks == leaks() and sum(len(row[1]) for row in in_blocks) == 120
+    assert scans.count(path) == 3
+
+
 def test_a_benchmark_of_several_blocks_writes_no_copy_of_the_corpus(spark):
     def written() -> set[Path]:
         return set(Path(urlparse(shared_folder(spark)).path).rglob("*.parquet"))
@@ -105,7 +145,7 @@ def test_a_benchmark_of_several_blocks_writes_no_copy_of_the_corpus(spark):
     found = find_leaks(documents(rows), frame(ITEMS, items), block_shingles=100).collect()
     assert {row.doc_id: [leak.item_id for leak in row.leaks] for row in found} == {1: [0, 1, 2], 2: [0], 3: [0], 4: []}
     columns = {name for file in written() - before for name in pq.read_schema(file).names}
-    assert "leak" in columns and "text" not in columns
+    assert "leaks" in columns and "text" not in columns
 
 
 def test_clean_rows_stay_unchanged():
