@@ -8,8 +8,10 @@ of the corpus, so its pairs are never listed:
 2. Each document is compared with its *leader*, the lowest id that heads several of its buckets, and with some
    fellow followers. This joins most groups at the cost of moving each text once.
 3. Only buckets that still span several components can hide a link. A document leaves them if too few of its
-   shingles occur outside its component to reach the threshold, which empties the buckets of mere boilerplate. The
-   rest are compared exhaustively, in tiles, and a tile returns only the links that join components.
+   shingles occur outside its component to reach the threshold, which empties the buckets of mere boilerplate.
+4. The rest meet exhaustively, in tiles, but as bitmaps of a few bits per shingle. Those give an exact bound on the
+   similarity (Sandes, Teodoro and Melo 2020). Texts are fetched only for the *circles* of documents that the bound
+   cannot keep apart, once however many buckets show a circle, and only the links that join components come back.
 """
 
 import math
@@ -60,6 +62,8 @@ _FOLLOWER_TILES_PER_TILE = 16
 # A leader heads this many of a follower's buckets. A common passage seldom brings two documents together as often.
 _LEADER_BUCKETS = 3
 _BUNDLE_BYTES = 1 << 19
+_WORDS_AT_ONCE = 1 << 16
+_FEW_PARTNERS = 8
 
 
 @dataclass(frozen=True)
@@ -111,8 +115,9 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_shi
     sets' Jaccard similarity reaches ``minhash.percent``. ``component_id`` is the lowest id that links lead to, and
     that document is ``kept``. ``tile_shingles`` bounds one comparison task and does not change the result.
 
-    Whole texts count, however long. A null or wordless text has an empty set and no link. Rows that share an id are
-    one document, linked wherever any of its texts is. A row without an id has no link or component, and is kept.
+    Whole texts count, and a task holds arrays of up to twenty times the size of the longest that it compares. A null or
+    wordless text has an empty set and no link. Rows that share an id are one document, linked wherever any of its texts
+    is. A row without an id has no link or component, and is kept.
     """
     return _components(docs, minhash, tile_shingles).drop("key")
 
@@ -138,7 +143,7 @@ def _components(docs: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFr
     parents = lowest_members(links.union(copies.select("doc_id", "original")))
 
     doubtful = _doubtful(stored(_in_mixed_buckets(candidates, parents)), minhash)
-    merged = lowest_members(_confirmed_links(_bucket_tiles(stored(doubtful), tile_shingles), minhash))
+    merged = lowest_members(_confirmed_links(_circles(doubtful, minhash, tile_shingles), minhash))
 
     return _relabel(_relabel(sketches, "doc_id", parents), "component", merged).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "component <=> doc_id AS kept", "key"
@@ -171,8 +176,8 @@ def _weight() -> Column:
 
 
 def _follower_tiles(candidates: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal each leader's followers into groups, and add the leader to each."""
-    count = F.ceil(_weight() * _FOLLOWER_TILES_PER_TILE / tile_shingles).alias("tiles")
+    """Deal each leader's followers into groups, no more than there are followers, and add the leader to each."""
+    count = F.least(F.ceil(_weight() * _FOLLOWER_TILES_PER_TILE / tile_shingles), F.count("*")).alias("tiles")
     roles = candidates.select("doc_id", "data", F.explode(F.array("leader", "doc_id")).alias("leader"))
     seats = skew_join(roles, candidates.groupBy("leader").agg(count), "leader")
     leads = F.col("doc_id") == F.col("leader")
@@ -213,16 +218,25 @@ def _doubtful(involved: DataFrame, minhash: MinHash) -> DataFrame:
     return able.withColumn("buckets", within_reach["bucket"]).where(F.size("buckets") > 0)
 
 
+def _circles(doubtful: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
+    """The texts of each circle, as a ``group``. A circle lies within two tiles, so it is bounded like them."""
+    bitmap = measure_texts(F.col("data"), partial(_bitmaps, minhash=minhash), "bitmap binary")
+    doubtful = stored(with_fields(doubtful, bitmap))
+    screen = partial(_screen, percent=minhash.percent)
+    seats = map_groups(_bucket_tiles(doubtful, tile_shingles), screen, "group bigint, doc_id bigint", _BUNDLE_BYTES)
+    return skew_join(seats.distinct(), doubtful, "doc_id").select("group", "component", "data")
+
+
 def _bucket_tiles(doubtful: DataFrame, tile_shingles: int) -> DataFrame:
     """Groups in which every two members of a bucket meet, unless both are in its largest component.
 
     That component and the rest are dealt into tiles apart, and each tile of the rest forms a group with every other.
     So a few near misses beside a huge component cost one pass over it.
     """
-    members = doubtful.select("doc_id", "component", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = doubtful.select("doc_id", "component", "n_shingles", "bitmap", F.explode("buckets").alias("bucket"))
     layouts = (
         members.groupBy("bucket", "component")
-        .agg(_weight().alias("weight"))
+        .agg(F.sum(F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(tile_shingles))).alias("weight"))
         .groupBy("bucket")
         .agg(
             F.max(F.struct("weight", "component"))["component"].alias("largest"),
@@ -236,8 +250,7 @@ def _bucket_tiles(doubtful: DataFrame, tile_shingles: int) -> DataFrame:
     others = F.sequence(F.lit(0), F.when(in_largest, rest).otherwise(rest + largest) - 1)
     visits = skew_join(members, layouts.where(rest > 0), "bucket").withColumn("other", F.explode(others))
     group = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("group")
-    seats = visits.where(own != other).select("doc_id", group)
-    return skew_join(seats, doubtful, "doc_id").select("group", "component", "data")
+    return visits.where(own != other).select(group, "doc_id", "component", "n_shingles", "bitmap")
 
 
 def _confirmed_links(seats: DataFrame, minhash: MinHash) -> DataFrame:
@@ -261,6 +274,63 @@ def _shingle_rows(docs: pa.RecordBatch, minhash: MinHash) -> Columns:
     return {**labels, "shingle": shingles.view(np.int64)}
 
 
+def _bitmaps(texts: Texts, minhash: MinHash) -> Columns:
+    """Per text, a power of two of bits, one of which each shingle flips."""
+    shingles, bounds = minhash.shingle_sets(texts)
+
+    def bitmap(start: int, stop: int) -> bytes:
+        bits = max(2 << (stop - start).bit_length(), 64)
+        return np.packbits(np.bincount(shingles[start:stop].view(np.int64) & bits - 1, minlength=bits) & 1).tobytes()
+
+    return {"bitmap": [bitmap(*ends) for ends in pairwise(bounds.tolist())]}
+
+
+def _screen(seated: pa.Table, percent: int) -> Iterator[Columns]:
+    """The members of each group's circles. A circle is numbered by a hash of its members.
+
+    A document with few partners forms a circle with each, which other buckets will form alike. One with many joins
+    them all into one circle, so that the output grows with the group and not with its pairs.
+    """
+    ids, components, sizes = (seated[name].to_numpy() for name in ("doc_id", "component", "n_shingles"))
+    bitmaps, circles = as_texts(seated["bitmap"]), set()
+    words, bounds = np.frombuffer(bitmaps.data, np.uint64), bitmaps.bounds // 8
+    for start, stop in pairwise([*run_starts(seated["group"].to_numpy()), len(ids)]):
+        # Folding a bitmap onto itself gives that of half the length, so all are brought to the shortest.
+        length = np.diff(bounds[start : stop + 1]).min()
+        pieces = words[bounds[start] : bounds[stop]].reshape(-1, length)
+        folded = np.bitwise_xor.reduceat(pieces, (bounds[start:stop] - bounds[start]) // length).T.copy()
+        labels, members = np.arange(stop - start), ids[start:stop]
+        for row, partners in _partners(folded, sizes[start:stop], components[start:stop], percent):
+            if len(partners) <= _FEW_PARTNERS:
+                circles.update(np.sort(members[[row, partner]]).tobytes() for partner in partners)
+            else:
+                labels[np.isin(labels, labels[partners])] = labels[row]
+        joined = np.flatnonzero(np.bincount(labels) > 1)
+        circles.update(np.unique(members[labels == label]).tobytes() for label in joined)
+    numbers = np.array([xxhash.xxh3_64_intdigest(circle) for circle in circles], np.uint64).view(np.int64)
+    counts = [len(circle) // 8 for circle in circles]
+    yield {"group": np.repeat(numbers, counts), "doc_id": np.frombuffer(b"".join(circles), np.int64)}
+
+
+def _partners(
+    bitmaps: np.ndarray, sizes: np.ndarray, components: np.ndarray, percent: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each document with the later ones of other components that it might link with. ``bitmaps`` has one per column.
+
+    Two bitmaps differ in no more bits than their sets do in shingles, and a link limits that difference.
+    """
+    allowance = (sizes * (100 - percent) // (100 + percent)).astype(np.int32)
+    step = max(_WORDS_AT_ONCE // bitmaps.size, 1)
+    for first in range(0, len(sizes), step):
+        rows = slice(first, first + step)
+        differing = np.bitwise_count(bitmaps[:, rows, None] ^ bitmaps[:, None, first:]).sum(0, np.int32)
+        # One more is allowed for what rounding down took from the two allowances.
+        close = differing - allowance[first:] <= allowance[rows, None] + 1
+        close &= components[rows, None] != components[first:]
+        for row in np.flatnonzero(close.any(1)):
+            yield first + row, first + row + np.flatnonzero(close[row, row:])
+
+
 def _joining_links(seated: pa.Table, minhash: MinHash) -> Iterator[Columns]:
     """Compare each group's documents, skipping the pairs that are already joined."""
     shingles, bounds = minhash.shingle_sets(as_texts(seated["data"]))

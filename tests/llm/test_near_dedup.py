@@ -2,11 +2,13 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from pricegap.llm import near_dedup
 from pricegap.llm.arrays import as_texts
 from pricegap.llm.components import lowest_members
 from pricegap.llm.near_dedup import MinHash, drop_near_duplicates, find_near_duplicates
@@ -85,3 +87,33 @@ def test_minima_and_bands_agree_as_often_as_the_sets_do():
     assert agree.mean() == pytest.approx(0.75, abs=0.01)
     assert agree.reshape(-1, 4).all(axis=1).mean() == pytest.approx(0.75**4, abs=0.015)
     assert np.all(agree.sum(axis=1) >= minhash.least_agreement)
+
+
+def texts_compared(rows: list[tuple], **choices) -> tuple[list, list[int]]:
+    """The result, and how many texts went to the comparison with leaders and to that within circles."""
+    with mock.patch.object(near_dedup, "_confirmed_links", wraps=near_dedup._confirmed_links) as confirm:
+        result = find_near_duplicates(documents(rows), **choices).collect()
+    return result, [call.args[0].count() for call in confirm.call_args_list]
+
+
+def test_pages_of_one_template_lose_no_link_and_few_of_their_texts_are_fetched():
+    draw, parts = random.Random(1), [prose(slot, 10) for slot in range(16)]
+    rows = [(number, " ".join(f"{part} v{draw.randrange(3)}" for part in parts)) for number in range(600)]
+    result, (_, fetched) = texts_compared(rows, tile_shingles=20_000)
+    assert_same_rows(result, all_pairs(rows))
+    assert 50 < sum(not row.kept for row in result) < 400 and fetched < 15 * len(rows)
+
+
+def test_a_long_leader_is_sent_once_for_a_single_follower():
+    text = prose("long", 200_000)
+    result, compared = texts_compared([(1, text), (2, edited(text, 5))])
+    assert [row.component_id for row in result] == [1, 1] and compared == [2, 0]
+
+
+def test_bitmaps_of_any_lengths_keep_a_pair_on_the_threshold_together():
+    pairs = [(numbered(0, 4 * size + 4, f"s{size}w"), numbered(0, 3 * size + 4, f"s{size}w")) for size in range(1, 200)]
+    texts = as_texts(pa.array([text for pair in pairs for text in pair]))
+    ids, sizes = np.arange(texts.rows), np.diff(MinHash().shingle_sets(texts)[1])
+    seats = {"group": ids // 2, "doc_id": ids, "component": ids, "n_shingles": sizes}
+    (circles,) = near_dedup._screen(pa.table(seats | near_dedup._bitmaps(texts, MinHash())), percent=75)
+    assert sorted(circles["doc_id"]) == list(ids) and len(set(circles["group"])) == len(pairs)
