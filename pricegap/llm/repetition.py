@@ -25,10 +25,11 @@ _FIGURES = (
 
 def apply_repetition_rules(
     docs: DataFrame,
-    min_repeat: int = 8,
+    min_repeat: int = 5,
+    base_window: int = 8,
     min_words: int = 20,
     max_repeat_percent: int = 30,
-    max_covered: float = 0.3,
+    max_covered: float = 0.15,
     max_longest_repeat: int = 100,
 ) -> DataFrame:
     """Measure each text's repetition and decide in ``kept`` whether it is fit for training. Nothing is shuffled.
@@ -38,15 +39,18 @@ def apply_repetition_rules(
 
     - ``n_words``, ``word_chars`` (their code points), ``n_symbols`` (see ``SYMBOLS``) and ``n_dup_lines`` (lines
       with a word that equal an earlier line).
-    - ``n_repeat_words``, ``repeat_chars`` and ``n_repeat_spans``: the union of all occurrences of all repeats, the
-      first ones included. ``covered`` is its share of ``word_chars``, and ``longest_repeat`` is in words.
-    - ``base_failed``: under ``min_words`` words, or over ``max_repeat_percent`` of them in repeats.
-    - ``kept``: not failed, and within both ``max_covered`` and ``max_longest_repeat``.
-
-    Every row is judged alone and on its whole text, so ids may be null or repeated. A null or empty text has
-    zeros throughout and fails for being short.
+    - ``repeat_chars`` and ``n_repeat_spans``: the union of all occurrences of all repeats, the first ones included.
+      ``covered`` is its share of ``word_chars``, and ``longest_repeat`` is in words.
+    - ``n_repeat_words``: the words in repeated sequences of ``base_window`` words.
+    - ``base_failed``: under ``min_words`` words, or over ``max_repeat_percent`` of them in such sequences.
+    - ``kept``: not failed, and within both ``max_covered`` and ``max_longest_repeat``. The default of 15% in repeats of
+      five words is that of Rae et al. (2021).
+
+    Every row is judged alone, so ids may be null or repeated. A task holds a whole text, with arrays of up to twenty
+    times its size. A null or empty text has zeros throughout and fails for being short.
     """
-    measured = with_fields(docs, measure_texts(text_bytes(), partial(_measure, min_repeat=min_repeat), _FIGURES))
+    measure = partial(_measure, min_repeat=min_repeat, base_window=base_window)
+    measured = with_fields(docs, measure_texts(text_bytes(), measure, _FIGURES))
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     covered = F.col("repeat_chars") / F.greatest("word_chars", F.lit(1))
@@ -54,15 +58,13 @@ def apply_repetition_rules(
     return measured.withColumns({"covered": covered, "base_failed": failed, "kept": kept})
 
 
-def _measure(texts: Texts, min_repeat: int) -> Columns:
+def _measure(texts: Texts, min_repeat: int, base_window: int) -> Columns:
     words = split_words(texts)
     text_of = owners(words.bounds)
     chars = _count_bytes(words, _CODE_POINT_STARTS)
 
     lengths = _repeat_lengths(words)
-    lengths[lengths < min_repeat] = 0
-    positions = np.arange(len(lengths))
-    covered = np.maximum.accumulate(positions + lengths) > positions
+    covered = _covered(lengths, min_repeat)
     opens_span = covered.copy()
     opens_span[1:] &= ~covered[:-1] | (text_of[1:] != text_of[:-1])
     longest = np.zeros(texts.rows, np.int64)
@@ -72,13 +74,19 @@ def _measure(texts: Texts, min_repeat: int) -> Columns:
         "word_chars": sums(chars, words.bounds),
         "n_symbols": sums(_count_bytes(words, SYMBOLS), words.bounds),
         "n_dup_lines": _duplicate_lines(texts),
-        "n_repeat_words": sums(covered, words.bounds),
+        "n_repeat_words": sums(_covered(lengths, base_window), words.bounds),
         "repeat_chars": sums(chars * covered, words.bounds),
         "n_repeat_spans": sums(opens_span, words.bounds),
         "longest_repeat": longest,
     }
 
 
+def _covered(lengths: np.ndarray, least: int) -> np.ndarray:
+    """Whether each word lies in a repeat of at least so many words."""
+    positions = np.arange(len(lengths))
+    return np.maximum.accumulate(positions + lengths * (lengths >= least)) > positions
+
+
 def _repeat_lengths(words: Words) -> np.ndarray:
     """For each word, the length of the longest sequence that starts there and also elsewhere in its text.
 

@@ -32,29 +32,32 @@ WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
-), windows AS (
-    SELECT *,
-        string_agg(word, ' ') OVER (ahead ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS eight,
-        md5(string_agg(word, ' ') OVER (ahead ROWS BETWEEN CURRENT ROW AND 100 FOLLOWING)) AS overlong
+), places AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS five, count(*) OVER ahead = 5 AS is_whole
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+), matches AS (
+    SELECT doc_id, a.place, b.place - a.place AS shift,
+        a.place - row_number() OVER (PARTITION BY doc_id, shift ORDER BY a.place) AS run
+    FROM places a JOIN places b USING (doc_id, five)
+    WHERE a.is_whole AND a.place <> b.place
 ), repeats AS (
-    SELECT doc_id, word, place, count(*) OVER (PARTITION BY doc_id, eight) > 1 AS starts_repeat,
-        count(*) OVER (PARTITION BY doc_id, overlong) > 1 AS too_long
-    FROM windows
+    SELECT doc_id, min(place) AS start, count(*) + 4 AS size FROM matches GROUP BY doc_id, shift, run
+), covering AS (
+    SELECT doc_id, place, max(size) AS size
+    FROM (SELECT doc_id, unnest(range(start, start + size)) AS place, size FROM repeats)
+    GROUP BY ALL
 ), figures AS (
-    SELECT doc_id, sum(length(word)) AS chars, count(*) FILTER (covered) AS repeat_words,
-        sum(IF(covered, length(word), 0)) AS repeat_chars, bool_or(too_long) AS too_long
-    FROM (
-        SELECT *, bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 7 PRECEDING) AS covered
-        FROM repeats
-    )
+    SELECT doc_id, sum(length(word)) AS chars, count(*) FILTER (size >= 8) AS repeat_words,
+        sum(IF(size >= 5, length(word), 0)) AS repeat_chars, max(size) AS longest
+    FROM places LEFT JOIN covering USING (doc_id, place)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(chars, 0)::BIGINT AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(repeat_words, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
-    NOT base_failed AND 10 * repeat_chars <= 3 * chars AND NOT too_long AS kept
+    NOT base_failed AND 100 * repeat_chars <= 15 * chars AND coalesce(longest, 0) <= 100 AS kept,
+    coalesce(repeat_chars / chars, 0) AS covered, coalesce(longest, 0) AS longest_repeat
 FROM texts LEFT JOIN figures USING (doc_id)
 """
 

@@ -19,17 +19,17 @@ def figures_of(text: str | None) -> tuple:
         counts = Counter(windows)
         return [start for start, window in enumerate(windows) if counts[window] > 1]
 
-    covered = {start + offset for start in repeated(8) for offset in range(8)}
+    covered, in_base = ({start + at for start in repeated(width) for at in range(width)} for width in (5, 8))
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     return (
         len(words),
         sum(map(len, words)),
         sum(character in "#*$%&|<>" for character in text or ""),
         len(lines) - len(set(lines)),
-        len(covered),
+        len(in_base),
         sum(len(words[at]) for at in covered),
         sum(inside for inside, _ in groupby(range(len(words)), covered.__contains__)),
-        next(width for width in count(8) if not repeated(width + 1)) if covered else 0,
+        next(width for width in count(5) if not repeated(width + 1)) if covered else 0,
     )
 
 
@@ -46,10 +46,11 @@ def test_each_limit_at_its_boundary():
         passage = [f"r{number:04}{padding}" for number in range(repeat)]
         return " ".join(passage + [f"u{number:04}" for number in range(total - 2 * repeat)] + passage)
 
-    texts = [text(0, 19), text(0, 20), text(15, 100), text(15, 99), text(15, 100, "x"), text(100, 999), text(101, 999)]
+    texts = [text(0, 19), text(0, 20), text(15, 100), text(15, 99), text(6, 80), text(6, 80, "x"), text(4, 20)]
+    texts += [text(100, 1999), text(101, 1999)]
     verdicts = values(apply_repetition_rules(documents(enumerate([*texts, None]))), "doc_id", "base_failed", "kept")
-    assert [number for number, failed, _ in verdicts if failed] == [0, 3, 7]
-    assert [number for number, _, kept in verdicts if kept] == [1, 2, 5]
+    assert [number for number, failed, _ in verdicts if failed] == [0, 3, 9]
+    assert [number for number, _, kept in verdicts if kept] == [1, 4, 6, 7]
 
 
 def test_one_word_over_and_over():
