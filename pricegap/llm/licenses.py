@@ -1,18 +1,18 @@
 """Finding licence notices through a positional index of their rarest words, in Spark expressions alone.
 
-One scan counts in how many documents each word of the notices occurs. Each notice is then indexed under the key
-words with the highest inverse document frequency (IDF), with their offsets. A second scan looks up those words
-wherever a text has them, keeps the places at which all of a notice's postings agree on where it starts, and checks
-its key phrases there. The index is as small as the list of notices, so it is part of the plan and no text moves.
+A word's inverse document frequency (IDF) among the notices tells how well it singles one out. Each notice is indexed
+under its key words of highest IDF, with their offsets. A file's licence words are listed first, which shows the notices
+that it could hold and so the few rare words that it has to look up. Their postings vote for where a notice starts.
+Where all of a notice's postings nearly agree, its key phrases are verified and its whole wording is scored.
+
+The index is as small as the list of notices, so it is part of the plan: the corpus is scanned once and no text moves.
 """
 
 import json
 import math
-import re
 import string
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,155 +20,137 @@ from pyspark.sql import functions as F
 from pricegap.functions.binding import let
 from pricegap.functions.records import record
 from pricegap.llm.frames import with_fields
+from pricegap.llm.notices import NOTICES, WORD, Notice
 
-# After lower-casing A to Z: digits, a to z and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
-class Notice(NamedTuple):
-    """A wording that points to a licence. Key phrases stand in braces; the other words only raise the score."""
-
-    label: str
-    wording: str
-
-    def words(self) -> list[tuple[str, bool]]:
-        """Each word, and whether it belongs to a key phrase."""
-        parts = re.split("[{}]", self.wording.translate(_LOWER_CASE))
-        return [(word, number % 2 == 1) for number, part in enumerate(parts) for word in re.findall(_WORD, part)]
-
-
-# The shortest usual mentions of three common licences.
-BASE_NOTICES = (
-    Notice("mit", "{under the MIT license}"),
-    Notice("apache-2", "{Apache License, Version 2}"),
-    Notice("cc-by-nc", "{CC BY-NC}"),
-)
-
-# Names, SPDX tags and standard sentences of widespread licences.
-NOTICES = (
-    *BASE_NOTICES,
-    Notice("agpl-3", "licensed under the {GNU Affero General Public License}, version 3"),
-    Notice("agpl-3", "{SPDX-License-Identifier: AGPL-3}.0"),
-    Notice("all-rights-reserved", "{all rights reserved}"),
-    Notice("apache-2", "{SPDX-License-Identifier: Apache-2}.0"),
-    Notice("bsd", "{Redistribution and use in source and binary forms}, with or without modification, {are permitted}"),
-    Notice("bsd", "{SPDX-License-Identifier: BSD}"),
-    Notice("cc-by", "licensed under {CC BY 4.0}"),
-    Notice("cc-by", "{Creative Commons Attribution 4.0} International License"),
-    Notice("cc-by-nc", "{Creative Commons Attribution-NonCommercial} 4.0 International License"),
-    Notice("cc-by-nc-nd", "licensed under {CC BY-NC-ND} 4.0"),
-    Notice("cc-by-nc-sa", "licensed under {CC BY-NC-SA} 4.0"),
-    Notice("cc-by-nd", "licensed under {CC BY-ND} 4.0"),
-    Notice("cc-by-sa", "licensed under {CC BY-SA} 4.0"),
-    Notice("cc-by-sa", "{Creative Commons Attribution-ShareAlike} 4.0 International License"),
-    Notice("cc0", "{CC0 1.0} Universal Public Domain Dedication"),
-    Notice("gpl", "under the terms of the {GNU General Public License as published} by the {Free Software Foundation}"),
-    Notice("gpl-2", "licensed under the {GNU General Public License, version 2}"),
-    Notice("gpl-2", "{SPDX-License-Identifier: GPL-2}.0"),
-    Notice("gpl-3", "licensed under the {GNU General Public License, version 3}"),
-    Notice("gpl-3", "{SPDX-License-Identifier: GPL-3}.0"),
-    Notice("isc", "{distribute this software for any purpose} with or without fee {is hereby granted}"),
-    Notice("lgpl", "under the terms of the {GNU Lesser General Public License}"),
-    Notice("mit", "{Permission is hereby granted, free of charge}, to any person {obtaining a copy} of this software"),
-    Notice("mit", "{SPDX-License-Identifier: MIT}"),
-    Notice("mpl-2", "subject to the terms of the {Mozilla Public License}, v. {2}.0"),
-    Notice("mpl-2", "{SPDX-License-Identifier: MPL-2}.0"),
-    Notice("unlicense", "This is {free and unencumbered software} released into the {public domain}"),
+_TEMPLATES = (
+    "array<struct<label:string,keys:array<string>,rarest:array<string>,"
+    "phrases:array<struct<offsets:array<int>,words:array<string>>>,"
+    "words:array<struct<offset:int,word:string,idf:double>>>>"
 )
 
 
-def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, rare_words: int = 2) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, notices: Sequence[Notice] = NOTICES, rare_words: int = 2, slack: int = 4
+) -> DataFrame:
     """Add ``n_words`` and ``licenses``, which lists every place at which all key phrases of a notice stand.
 
-    A place has the ``first_word`` of its first key phrase (from 0), the ``notice``'s number and ``label``, and a
-    ``score``: the IDF-weighted share of all the notice's words that stand at their offsets. Places are in text
-    order and may overlap. Case of A to Z and ASCII punctuation are ignored. Since only key words are indexed,
-    ``rare_words`` per notice, no place is missed, and the rest of the corpus can affect only scores.
+    The phrase with the rarest key word fixes a place, and each other phrase may lie up to ``slack`` words off. A place
+    has the ``first_word`` of its first key phrase (from 0), the ``notice``'s number and ``label``, and a ``score``: the
+    IDF-weighted share of all the notice's words that stand within ``slack`` of their offsets. Places are in text order
+    and may overlap. Case of A to Z and ASCII punctuation are ignored. Only key words are indexed, ``rare_words`` per
+    notice, so no place is missed.
 
     Every row is searched alone and to its end, so ids may be null or repeated. A null or empty text has no words
     and no places.
     """
-    if not notices or not all(any(key for _, key in notice.words()) for notice in notices):
+    phrases = [[words for _, words in notice.key_phrases()] for notice in notices]
+    if not phrases or not all(listed and all(listed) for listed in phrases):
         raise ValueError("there must be notices, and each needs a key phrase in braces")
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
-    idf = _inverse_frequencies(docs, words, sorted({word for notice in notices for word, _ in notice.words()}))
-    index = _NoticeIndex(notices, idf, rare_words)
-    return with_fields(docs, let(words, lambda found: record(n_words=_length(found), licenses=index.places(found))))
-
-
-def _length(words: Column) -> Column:
-    return F.size(words).cast("bigint")
+    index = _NoticeIndex(notices, rare_words, slack)
 
+    def findings(words: Column) -> Column:
+        return record(n_words=F.size(words).cast("bigint"), licenses=index.places(words))
 
-def _inverse_frequencies(docs: DataFrame, words: Column, vocabulary: list[str]) -> dict[str, float]:
-    """The IDF of each given word over all documents. The empty word, which every document gets, counts them."""
-    held = F.array_append(F.array_intersect(words, _literal(vocabulary, "array<string>")), "")
-    counts = dict(docs.select(F.explode(held).alias("word")).groupBy("word").count().collect())
-    return {word: math.log1p((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
+    return with_fields(docs, let(F.regexp_extract_all(lowered, F.lit(WORD), 0), findings))
 
 
 def _literal(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def _stretch(values: Column, start: Column, length: Column | int) -> Column:
+    """Those of ``length`` values from the 0-based ``start`` on that exist. ``start`` may be negative."""
+    return F.slice(values, F.greatest(start, F.lit(0)) + 1, F.greatest(F.least(start, F.lit(0)) + length, F.lit(0)))
+
+
 class _NoticeIndex:
     """The notices and the postings of their rarest key words, as constants of the plan."""
 
-    def __init__(self, notices: Sequence[Notice], idf: Mapping[str, float], rare_words: int):
-        postings, templates = defaultdict(list), []
+    def __init__(self, notices: Sequence[Notice], rare_words: int, slack: int):
+        holders = Counter(word for notice in notices for word in set(notice.words()))
+        idf = {word: math.log1p(len(notices) / count) for word, count in holders.items()}
+        postings, templates, shifts = defaultdict(list), [], sorted(range(-slack, slack + 1), key=abs)
         for number, notice in enumerate(notices):
-            words = [
-                {"offset": offset, "word": word, "key": key, "idf": idf[word]}
-                for offset, (word, key) in enumerate(notice.words())
+            keys = [(word, start + at, start) for start, words in notice.key_phrases() for at, word in enumerate(words)]
+            keys.sort(key=lambda key: -idf[key[0]])
+            for rank, (word, offset, _) in enumerate(keys[:rare_words]):
+                postings[word].append({"notice": number, "offset": offset, "rank": rank})
+            phrases = [
+                {"offsets": [start] if start == keys[0][2] else [start + shift for shift in shifts], "words": words}
+                for start, words in notice.key_phrases()
             ]
-            keys = [word for word in words if word["key"]]
-            rarest = sorted(keys, key=lambda word: -word["idf"])[:rare_words]
-            for word in rarest:
-                postings[word["word"]].append({"notice": number, "offset": word["offset"]})
-            templates.append({"label": notice.label, "postings": len(rarest), "keys": keys, "words": words})
-        word_list = "array<struct<offset:int,word:string,idf:double>>"
-        self._indexed = sorted(postings)
-        self._postings = _literal(postings, "map<string,array<struct<notice:int,offset:int>>>")
-        self._templates = _literal(
-            templates, f"array<struct<label:string,postings:int,keys:{word_list},words:{word_list}>>"
-        )
+            key_words = [word for word, _, _ in keys]
+            words = [{"offset": at, "word": word, "idf": idf[word]} for at, word in enumerate(notice.words())]
+            listed = {"keys": key_words, "rarest": key_words[:rare_words], "phrases": phrases, "words": words}
+            templates.append({"label": notice.label, **listed})
+        self._slack, self._reach = slack, (slack + 1) * rare_words
+        self._key_words = _literal(sorted({word for each in templates for word in each["keys"]}), "array<string>")
+        self._postings = _literal(postings, "map<string,array<struct<notice:int,offset:int,rank:int>>>")
+        self._templates = _literal(templates, _TEMPLATES)
 
     def places(self, words: Column) -> Column:
-        candidates = let(self._votes(words), self._unanimous)
-        return F.sort_array(F.array_compact(F.transform(candidates, lambda place: self._verified(words, place))))
+        votes = let(self._rare_words(words), lambda rare: F.when(F.size(rare) > 0, self._votes(words, rare)))
+        verified = F.transform(let(votes, self._agreed), lambda place: self._verified(words, place))
+        return F.coalesce(F.sort_array(F.array_compact(verified)), F.array())
+
+    def _rare_words(self, words: Column) -> Column:
+        """The file's licence words of highest IDF, enough to look up each notice whose key words it has."""
+
+        def rarest(held: Column) -> Column:
+            def is_possible(template: Column) -> Column:
+                return F.forall(template["keys"], lambda key: F.array_contains(held, key))
+
+            return F.array_distinct(F.flatten(F.filter(self._templates, is_possible)["rarest"]))
 
-    def _votes(self, words: Column) -> Column:
+        return let(F.array_intersect(words, self._key_words), rarest)
+
+    def _votes(self, words: Column, rare: Column) -> Column:
         """In order, the notice and start that each posting of each rare word of the text points to."""
 
         def votes(at: Column) -> Column:
-            postings = self._postings[words[at]]
-            return F.transform(postings, lambda posting: record(start=at - posting["offset"], notice=posting["notice"]))
+            return F.transform(
+                self._postings[words[at]],
+                lambda posting: record(notice=posting["notice"], start=at - posting["offset"], rank=posting["rank"]),
+            )
+
+        places = F.array_compact(F.transform(words, lambda word, at: F.when(F.array_contains(rare, word), at)))
+        return F.sort_array(F.flatten(F.transform(places, votes)))
+
+    def _agreed(self, votes: Column) -> Column:
+        """The votes of each notice's rarest word that its other postings all second, within the slack."""
 
-        rare = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(self._indexed), at)))
-        return F.sort_array(F.flatten(F.transform(rare, votes)))
+        def is_seconded(vote: Column, at: Column) -> Column:
+            def agrees(other: Column) -> Column:
+                return (other["notice"] == vote["notice"]) & (F.abs(other["start"] - vote["start"]) <= self._slack)
 
-    def _unanimous(self, votes: Column) -> Column:
-        def complete(vote: Column, at: Column) -> Column:
-            return F.get(votes, at + self._templates[vote["notice"]]["postings"] - 1) == vote
+            ranks = F.array_distinct(F.filter(_stretch(votes, at - self._reach, 2 * self._reach + 1), agrees)["rank"])
+            return (vote["rank"] == 0) & (F.size(ranks) == F.size(self._templates[vote["notice"]]["rarest"]))
 
-        return F.filter(votes, complete)
+        return F.filter(votes, is_seconded)
 
     def _verified(self, words: Column, place: Column) -> Column:
         """The scored place if its key phrases are all there, else null."""
         template = self._templates[place["notice"]]
 
+        def nearest_start(phrase: Column) -> Column:
+            starts, wanted = F.transform(phrase["offsets"], lambda offset: place["start"] + offset), phrase["words"]
+            return F.get(F.filter(starts, lambda start: _stretch(words, start, F.size(wanted)) == wanted), 0)
+
         def stands(word: Column) -> Column:
-            return F.get(words, place["start"] + word["offset"]).eqNullSafe(word["word"])
+            around = _stretch(words, place["start"] + word["offset"] - self._slack, 2 * self._slack + 1)
+            return F.array_contains(around, word["word"])
 
         def weight(listed: Column) -> Column:
             return F.aggregate(listed, F.lit(0.0), lambda total, word: total + word["idf"])
 
-        found = record(
-            first_word=(place["start"] + template["keys"][0]["offset"]).cast("bigint"),
-            notice=place["notice"],
-            label=template["label"],
-            score=weight(F.filter(template["words"], stands)) / weight(template["words"]),
-        )
-        return F.when(F.forall(template["keys"], stands), found)
+        def scored(starts: Column) -> Column:
+            found = record(
+                first_word=starts[0].cast("bigint"),
+                notice=place["notice"],
+                label=template["label"],
+                score=weight(F.filter(template["words"], stands)) / weight(template["words"]),
+            )
+            return F.when(F.forall(starts, F.isnotnull), found)
+
+        return let(F.transform(template["phrases"], nearest_start), scored)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pricegap.llm.classifier import QualityModel, is_held_out, train_quality_model
 from pricegap.llm.decontamination import find_leaks
 from pricegap.llm.frames import stored, text_bytes
-from pricegap.llm.licenses import BASE_NOTICES, scan_licenses
+from pricegap.llm.licenses import scan_licenses
 from pricegap.llm.manifest import proof_digest, write_manifest
 from pricegap.llm.mixing import Mix, cycling_weights, plan_mix
 from pricegap.llm.near_dedup import find_near_duplicates
+from pricegap.llm.notices import BASE_NOTICES
 from pricegap.llm.passage_dedup import remove_repeated_passages
 from pricegap.llm.repetition import apply_repetition_rules
 from pricegap.llm.sharding import write_shards
@@ -148,9 +149,9 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
 
 def repetition_rules(spark: SparkSession, source: str) -> DataFrame:
     """How much each document repeats itself, and whether the quality rules keep it."""
-    return apply_repetition_rules(read_table(spark, source)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
-    )
+    base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    judged = apply_repetition_rules(read_table(spark, source))
+    return judged.select("doc_id", *base, "kept", "covered", "longest_repeat")
 
 
 def passage_dedup(spark: SparkSession, source: str) -> DataFrame:

@@ -6,29 +6,35 @@ import re
 
 import pytest
 
-from pricegap.llm.licenses import NOTICES, Notice, scan_licenses
+from pricegap.llm.licenses import scan_licenses
+from pricegap.llm.notices import NOTICES, Notice
 from pricegap.llm.queries import license_scan
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, data_dir, scans_run, values
 
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").encode().lower().decode())
 
 
-def try_everywhere(rows: list[tuple]) -> list[tuple]:
-    texts = [words_of(text) for _, text in rows]
-    vocabularies, places = list(map(set, texts)), []
+def try_everywhere(rows: list[tuple], slack: int = 4) -> list[tuple]:
+    texts, places = [words_of(text) for _, text in rows], []
+    vocabularies = [set(notice.words()) for notice in NOTICES]
     for number, notice in enumerate(NOTICES):
-        wanted = notice.words()
-        keys = [offset for offset, (_, key) in enumerate(wanted) if key]
-        idf = [math.log1p((len(rows) + 1) / (sum(word in each for each in vocabularies) + 1)) for word, _ in wanted]
+        wanted, phrases = notice.words(), notice.key_phrases()
+        idf = {word: math.log1p(len(NOTICES) / sum(word in each for each in vocabularies)) for word in wanted}
+        fixed_at, fixed = max(phrases, key=lambda phrase: max(map(idf.get, phrase[1])))
         for (doc_id, _), words in zip(rows, texts):
-            for start in (at - keys[0] for at, word in enumerate(words) if word == wanted[keys[0]][0]):
-                stands = [start + at >= 0 and words[start + at :][:1] == [word] for at, (word, _) in enumerate(wanted)]
-                if all(stands[offset] for offset in keys):
-                    score = sum(weight for weight, there in zip(idf, stands) if there) / sum(idf)
-                    places.append((doc_id, start + keys[0], number, notice.label, score))
+
+            def near(place: int, phrase: list[str]) -> list[int]:
+                starts = sorted(range(max(place - slack, 0), place + slack + 1), key=lambda at: abs(at - place))
+                return [at for at in starts if words[at : at + len(phrase)] == phrase]
+
+            for start in (at - fixed_at for at, word in enumerate(words) if word == fixed[0] and at in near(at, fixed)):
+                found = [near(start + offset, phrase) for offset, phrase in phrases]
+                if all(found):
+                    weight = sum(idf[word] for at, word in enumerate(wanted) if near(start + at, [word]))
+                    places.append((doc_id, found[0][0], number, notice.label, weight / sum(map(idf.get, wanted))))
     return places
 
 
@@ -37,11 +43,12 @@ def test_every_place_is_found_among_near_misses_and_odd_rows(rare_words):
     draw = random.Random(1)
 
     def mangled() -> str:
-        words = [word for word, _ in draw.choice(NOTICES).words() if draw.random() < 0.93]
+        padded = re.sub("}", lambda _: " x" * draw.choice([0, 0, 2, 4, 5]), draw.choice(NOTICES).wording)
+        words = [word for word in words_of(padded) if draw.random() < 0.93]
         separator = draw.choice([" ", "-", ",\n"])
         return separator.join(draw.choice([word] * 9 + [word.upper(), word + "é"]) for word in words)
 
-    rows = [(number, f"{mangled()} {prose(number, draw.randint(0, 3))} {mangled()}") for number in range(300)]
+    rows = [(number, f"{mangled()} {prose(number, draw.randint(0, 3))} {mangled()}") for number in range(500)]
     rows += [*odd_rows(), *[(None, f"{prose('long', 50_000)} CC BY-NC")] * 2]
     result = scan_licenses(with_clashes(documents(rows)), rare_words=rare_words).collect()
     expected = try_everywhere(rows)
@@ -71,3 +78,25 @@ def test_the_report_on_a_worked_example(spark, tmp_path):
         (2, 3, 0, None, None, "", "all-rights-reserved", 1.0),
         (3, 0, 0, None, None, "", "", 0.0),
     ]
+
+
+def test_titles_headers_and_tags_get_their_own_licence_with_graded_scores():
+    expected = {
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991. GNU General Public License, version 2": "lgpl-2",
+        "GNU Free Documentation License\nVersion 1.3, 3 November 2008": "gfdl",
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1\n1. Definitions.": "mpl-1.1",
+        "Licensed under the Apache License 2.0": "apache-2",
+        "Licensed under the Apache License 2.0; you may not use this file except in compliance with it": "apache-2",
+        "Released under the terms of the MIT license": "mit",
+        "// SPDX-License-Identifier: LGPL-2.1": "lgpl-2.1",
+    }
+    found = dict(values(scan_licenses(documents(enumerate(expected))), "text", "licenses"))
+    assert {text: {place.label for place in found[text]} for text in found} == {t: {expected[t]} for t in expected}
+    brief, fuller = (found[text][0].score for text, label in expected.items() if label == "apache-2")
+    assert 0 < brief < 0.5 < fuller < 1
+
+
+def test_the_corpus_is_scanned_once(spark):
+    with scans_run(spark) as scans:
+        assert license_scan(spark, data_dir("sf0.001")).where("n_base > 0").collect()
+    assert len(scans) == 1
