@@ -1,5 +1,6 @@
 """Turning texts into token ids with the ``tokenizers`` library."""
 
+import json
 import re
 import string
 from array import array
@@ -18,15 +19,31 @@ _WORDS_PER_CALL = 512
 _TRAILING_MARKS = b".,;:!?#$%&*"
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 
-# A made-up text on which a tokenizer shows whether spacing or neighbouring words change a word's tokens.
-_TRIAL = "  The fox's  dens,  e.g. a.b;c:d!e?f#g$h%i&j*k\n\nweren't\tÉtés 12.50 (a+b)... Grüße, 東京 end!!\r\n".encode()
+# The steps of a tokenizer's definition that never look beyond a word. A splitter drops white space, keeps runs of
+# letters whole, and ends them at any mark.
+_LOCAL_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_SPLITTERS = (
+    {"type": "Whitespace"},
+    {"type": "BertPreTokenizer"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+)
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A tokenizer that drops white space gives a word the same tokens wherever it stands. For those, each distinct word
-    is encoded once and remembered, in about ``memo_bytes``, which is several times faster. Others get whole texts.
+    Where its definition shows that a tokenizer gives a word the same tokens wherever it stands, each distinct word is
+    encoded once and remembered, in about ``memo_bytes``, which is several times faster. All others get whole texts.
     """
 
     def __init__(self, definition: str, memo_bytes: int = 72 << 20):
@@ -36,8 +53,7 @@ class Encoder:
         self._memo, self._room = {}, memo_bytes
         self._letters = _letter_table(self._tokenizer)
         self._is_plain = re.compile(f"[{''.join(map(chr, self._letters))}]+").fullmatch
-        trial = Texts(_TRIAL, np.array([0, len(_TRIAL)]))
-        self.by_word = np.array_equal(self._encode_words(trial)[0], self._encode_texts(trial)[0])
+        self.by_word = _encodes_by_word(self._tokenizer)
 
     @property
     def highest_id(self) -> int:
@@ -80,6 +96,24 @@ class Encoder:
             self._memo.update(zip(some, (ids[start:stop].tobytes() for start, stop in pairwise(bounds.tolist()))))
 
 
+def _encodes_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether all steps are known to stay within a word, and no added token crosses words or hides among letters."""
+
+    def steps(part: object, listed_as: str) -> list[dict]:
+        definition = {listed_as: []} if part is None else json.loads(part.__getstate__())
+        return definition.get(listed_as, [definition])
+
+    splitter, *later = steps(tokenizer.pre_tokenizer, "pretokenizers") or [None]
+    awkward = re.compile(rf"\s|[^\W\d_][{re.escape(_TRAILING_MARKS.decode())}]|\A[^\W\d_]+\Z").search
+    return (
+        all(step in _LOCAL_NORMALIZERS for step in steps(tokenizer.normalizer, "normalizers"))
+        and splitter in _SPLITTERS
+        and later in ([], [_BYTE_SPELLING])
+        and not getattr(tokenizer.model, "dropout", None)
+        and not any(token.single_word or awkward(str(token)) for token in tokenizer.get_added_tokens_decoder().values())
+    )
+
+
 def _letter_table(tokenizer: Tokenizer) -> dict[int, str]:
     """What normalising and splitting make of each Latin letter, so that words of those can go straight to the model."""
     normalizer, splitter, table = tokenizer.normalizer, tokenizer.pre_tokenizer, {ord("a"): "a"}

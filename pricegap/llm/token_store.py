@@ -174,6 +174,7 @@ def write_token_store(
 
     A null or empty text is stored as the end id alone. Null ids come last. Rows with the same id, repeated rows among
     them, are all stored, in the order of a hash of their texts. Columns other than ``doc_id`` and ``text`` are ignored.
+    A very long text is encoded whole by one task, with arrays of up to twenty times its size.
     """
     folder = new_folder(docs.sparkSession, folder)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

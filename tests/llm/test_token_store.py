@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from pricegap.llm import perfect_hash
 from pricegap.llm.arrays import as_texts
@@ -50,6 +50,17 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name, by_word):
     assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == whole_text_ids(texts, name)
 
 
+@pytest.mark.parametrize("added", ["new york", "node.js", "york", AddedToken("#tag", single_word=True), "<|turn|>"])
+def test_added_tokens_get_the_ids_of_whole_texts(added):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file()))
+    tokenizer.add_tokens([added])
+    text = "In New York, newyorkers use node.js and a#tag or #tag<|turn|>"
+    encoder = Encoder(tokenizer.to_str())
+    assert encoder.by_word == (str(added) == "<|turn|>")
+    ids, _ = encoder.encode(as_texts(pa.array([text])))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_full_memo_changes_no_id():
     encoder = Encoder(tokenizer_file().read_text(encoding="utf-8"), memo_bytes=5000)
     texts = [prose(number, 300) for number in range(10)]
