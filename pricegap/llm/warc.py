@@ -29,6 +29,8 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP, _GZIP_START = 16 + zlib.MAX_WBITS, b"\x1f\x8b\x08"
 _URL_CHARACTERS = "%:/?#[]@!$&'()*+,;="
+# No value in Spark reaches 2 GiB, so this leaves room for any page and address that could be written.
+_MAX_RECORD_BYTES = 1 << 32
 _FEED_BYTES, _BUFFER_BYTES, _BATCH_BYTES = 1 << 13, 1 << 20, 1 << 22
 
 _RECORD_COLUMNS = {
@@ -61,19 +63,23 @@ def write_archives(
     archive once one has ``archive_bytes``, compressed at zlib's ``level``.
 
     A null html is an empty payload, and a null url is written as ``about:blank``. A null id counts as the highest.
-    Repeated rows all get a record, and those that tie for the lowest id are all responses. Other columns are ignored.
+    Repeated rows all get a record with an id of its own. Those that tie for the lowest page id are all responses, and
+    their revisits then name only that page and the digest. Other columns are ignored.
     """
     folder = new_folder(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("data"), F.sha1(payload).alias("sha1"))
     repeated = (
         rows.where(F.length("data") >= min_revisit_bytes)
+        .groupBy("sha1", "page_id")
+        .count()
         .groupBy("sha1")
-        .agg(F.min("page_id").alias("first"), F.count("*").alias("count"))
+        .agg(F.min("page_id").alias("first"), F.min_by("count", "page_id").alias("tied"), F.sum("count").alias("count"))
         .where("count > 1")
     )
     refers_to = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
-    rows = skew_join(rows, stored(repeated), "sha1", "left").select(*rows.columns, refers_to.alias("refers_to"))
+    linked = refers_to.alias("refers_to"), F.col("tied").eqNullSafe(1).alias("one_response")
+    rows = skew_join(rows, stored(repeated), "sha1", "left").select(*rows.columns, *linked)
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_partition, folder=folder, date=date, archive_bytes=archive_bytes, level=level)
     # In a fixed order, a retried task cuts its archives where the first attempt did.
@@ -81,7 +87,9 @@ def write_archives(
     return stored(map_partitions(ordered, write, "archive string, records bigint"), f"{folder}/_archives")
 
 
-def read_archives(spark: SparkSession, folder: str, strict: bool = True, max_record_bytes: int = 1 << 30) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, strict: bool = True, max_record_bytes: int = _MAX_RECORD_BYTES
+) -> DataFrame:
     """A row per record of the ``*.warc.gz`` files in and below a folder.
 
     A row has the ``archive`` and byte ``offset``, the ``record_type``, ``record_id`` and ``url``, and where the
@@ -114,16 +122,27 @@ def _write_partition(
         path, records = f"{folder}/pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz", 0
         with create_file(path) as file:
             for page in chain([first], pages):
-                file.write(zlib.compress(_record(date, **page), level, _GZIP))
+                file.write(zlib.compress(_record(f"{path}#{records}", date, **page), level, _GZIP))
                 records += 1
                 if file.tell() >= archive_bytes:
                     break
         yield {"archive": [path], "records": [records]}
 
 
-def _record(date: str, page_id: int | None, url: str | None, data: bytes, sha1: str, refers_to: int | None) -> bytes:
-    def record_id(page: int | None) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page} {sha1}').urn}>"
+def _record(
+    place: str,
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    data: bytes,
+    sha1: str,
+    refers_to: int | None,
+    one_response: bool,
+) -> bytes:
+    """A record's id follows from its ``place``, or from its page and payload if revisits must be able to name it."""
+
+    def record_id(name: str) -> str:
+        return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{date} {name}').urn}>"
 
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(data)
     if refers_to is None:
@@ -132,11 +151,11 @@ def _record(date: str, page_id: int | None, url: str | None, data: bytes, sha1:
         fields = {
             "WARC-Type": "revisit",
             "WARC-Profile": _SAME_PAYLOAD,
-            "WARC-Refers-To": record_id(refers_to),
+            "WARC-Refers-To": record_id(f"{refers_to} {sha1}") if one_response else None,
             "Refers-To-Page-ID": refers_to,
         }
     fields |= {
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": record_id(f"{page_id} {sha1}" if one_response and refers_to is None else place),
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", _URL_CHARACTERS),
         "Page-ID": page_id,

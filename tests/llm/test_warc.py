@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -78,3 +79,18 @@ def test_damage_is_reported_and_the_records_around_it_are_read(spark, tmp_path):
     assert all(reason in record[3] for reason, record in zip(damaged, records[1::2], strict=True))
     with pytest.raises(PythonException, match=f"damaged at byte {len(sound)}"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+def test_random_pages_equal_plain_grouping_and_have_unique_record_ids(spark, tmp_path):
+    draw = random.Random(1)
+    pages = [(draw.randrange(40), None, "x" * draw.randrange(30)) for _ in range(400)]
+    write_archives(frame(PAGES, pages), str(tmp_path), CAPTURED, min_revisit_bytes=3)
+    firsts = {html: page_id for page_id, _, html in sorted(pages, key=lambda page: -page[0]) if len(html) >= 3}
+    expected = [(page_id, firsts.get(html, page_id), digest(html.encode())) for page_id, _, html in pages]
+    records = read_archives(spark, str(tmp_path))
+    assert values(records.selectExpr("page_id", "coalesce(refers_to, page_id)", "payload_digest")) == sorted(expected)
+
+    types = dict(values(records, "record_id", "record_type"))
+    written = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz")).decode()
+    assert len(types) == len(pages)
+    assert {types[target] for target in re.findall(r"WARC-Refers-To: (\S+)", written)} == {"response"}
