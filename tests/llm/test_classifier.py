@@ -1,6 +1,7 @@
 """The rule ensemble: its fit, its compiled form and its held-out accuracy. The junk texts are made up."""
 
 import math
+import unicodedata
 import zlib
 
 import numpy as np
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from pricegap.llm.classifier import QualityModel, QualityRule, text_statistics, train_quality_model
 from pricegap.llm.queries import quality_model, quality_scores, read_table
 from pricegap.llm.rule_fit import fit_rules, holds, lasso_logistic
-from tests.llm.corpora import documents, odd_rows, prose, with_clashes
-from tests.support import area_under_roc, data_dir, frame, values
+from tests.llm.corpora import documents, odd_rows, prose, with_clashes, words_of
+from tests.support import area_under_roc, assert_same_rows, data_dir, frame, values
 
 LABELS = "doc_id bigint, quality int"
 
@@ -83,3 +84,37 @@ def test_held_out_accuracy(spark):
     rows = quality_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id").collect()
     assert np.mean([row.predicted == row.quality for row in rows]) > 0.96
     assert area_under_roc((row.quality == 1, row.score) for row in rows) > 0.93
+
+
+def plain_statistics(text: str) -> dict[str, float]:
+    words, lines = words_of(text), [line for line in text.split("\n") if line]
+    word_count, line_count, chars = (max(len(parts), 1) for parts in (words, lines, text))
+    return {
+        "words": len(words),
+        "chars_per_word": len(text) / word_count,
+        "words_per_line": len(words) / line_count,
+        "distinct_word_share": len(set(words)) / word_count,
+        "vocabulary_growth": math.log1p(len(set(words))) / max(math.log1p(len(words)), 1),
+        "distinct_line_share": len(set(lines)) / line_count,
+        "stops_per_word": sum(map(text.count, ".,;:?")) / word_count,
+        "symbol_share": sum(map(text.count, "!#$%&*+/<=>@[\\]^_{|}~")) / chars,
+        "capital_share": sum(unicodedata.category(letter) == "Lu" for letter in text) / chars,
+        "digit_share": sum(map(text.count, "0123456789")) / chars,
+    }
+
+
+def test_the_report_equals_the_rules_applied_in_plain_python(spark):
+    docs = read_table(spark, data_dir("sf0.01"))
+    model = quality_model(docs, read_table(spark, data_dir("sf0.01"), "labels"))
+
+    def reported(doc_id: int, text: str) -> tuple:
+        figures, log_odds = plain_statistics(text), model.intercept
+        for rule in model.rules:
+            if all((figures[name] > limit) == (sign == ">") for name, sign, limit in rule.conditions):
+                log_odds += rule.weight
+        score = 1 / (1 + math.exp(-log_odds))
+        return doc_id, zlib.crc32(str(doc_id).encode()) % 5 == 0, score, int(score >= 0.3)
+
+    expected = [reported(*row) for row in values(docs, "doc_id", "text")]
+    assert model.rules
+    assert_same_rows(quality_scores(spark, data_dir("sf0.01")).collect(), expected)

@@ -2,6 +2,8 @@
 
 import struct
 from collections import Counter
+from functools import reduce
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -65,3 +67,25 @@ def test_fewer_rows_than_shards():
     assert [slot for _, slot in places] == [0, 0] and len(set(places)) == 2
     with pytest.raises(ValueError):
         shuffle_into_shards(documents([]), 0)
+
+
+def test_scatter_shuffle_and_cut_equal_a_plain_external_shuffle(spark):
+    def hashed(*parts: bytes) -> int:
+        chained = reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+        return int.from_bytes(chained.to_bytes(8), signed=True)
+
+    short, long = struct.Struct("<i").pack, struct.Struct("<q").pack
+    ids, seed, bucket_count, shards = range(100, 600), 7, 13, 6
+    buckets = [[] for _ in range(bucket_count)]
+    for high, row in sorted((hashed(b"high %d" % seed, short(False), long(row)), row) for row in ids):
+        buckets[hashed(long(high), long(0)) % bucket_count].append(row)
+    order = [
+        rows[card]
+        for number, rows in enumerate(buckets)
+        for card in shuffled_step_by_step(len(rows), hashed(short(seed), long(number)))
+    ]
+    cut = groupby(enumerate(order), lambda placed: placed[0] * shards // len(order))
+    expected = [(row, shard, slot) for shard, rows in cut for slot, (_, row) in enumerate(rows)]
+    # A row weighs 256 bytes and its three digits.
+    sharded = shuffle_into_shards(spark.range(ids.start, ids.stop), shards, seed, bucket_bytes=259 * 40)
+    assert values(sharded) == sorted(expected)
