@@ -20,7 +20,8 @@ from pricegap.session import build_session, scratch_folder
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on ``labels`` rejects.
 
-    Only the text counts, and a null one as empty, so repeated rows share their fate. Without labels all stay.
+    Only the text counts, and a null one as empty, so repeated rows share their fate. A score that ties with the
+    threshold passes. Without labels all stay.
     """
     return quality_model(docs, read_table(spark, sf_dir, "labels")).drop_rejected(docs)
 
@@ -34,7 +35,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``. Each row is judged alone; null and empty texts stay."""
+    """Drop the documents that hold an item of ``benchmark``.
+
+    Each row is judged alone, so repeated rows share their fate. A similarity that ties with the threshold is a leak.
+    Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -42,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row up to three times, or not at all, so that the sources meet their target weights.
 
     Null is a source like any other. Repeated rows are separate documents, and those without words are not taken.
+    A seeded hash of the whole row decides between documents that tie in source and size.
     """
     return standard_mix(docs).documents()
 
