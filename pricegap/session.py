@@ -56,10 +56,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def set_aside(rows: DataFrame) -> DataFrame:
-    """A :func:`checkpoint` as a Parquet table, which can be read by column and tells the planner its size."""
+def set_aside(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new folder, by default in the shared one, and read them from there.
+
+    Unlike a checkpoint the copy is compressed, can be read by column, and tells the planner its size.
+    """
     spark = rows.sparkSession
-    rows.write.parquet(folder := scratch_folder(spark))
+    folder = folder or scratch_folder(spark)
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

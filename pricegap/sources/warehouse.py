@@ -109,19 +109,18 @@ class Warehouse:
 
     def read_batches(self, table: Table, batches: Collection[Batch], names: Collection[str]) -> DataFrame:
         """The rows that came under the given ``names``. Only the batches that hold any of them are opened."""
-        noted, parts = table.plus(first_batch="string"), []
-        wanted = (batch for batch in batches if not batch.names.isdisjoint(names))
-        for (root, is_compacted), alike in groupby(wanted, lambda batch: (batch.root, batch.is_compacted)):
-            paths = [batch.path for batch in alike]
-            if is_compacted:
-                # One literal list crosses to the JVM at once, however many names it holds.
-                listed = ", ".join(f"'{name}'" for name in names)
-                parts.append(self._load(noted, root, *paths).where(f"first_batch IN ({listed})").drop("first_batch"))
+        names, whole, parts = frozenset(names), [], []
+        for batch in (batch for batch in batches if batch.names & names):
+            if batch.names <= names or not batch.is_compacted:
+                whole.append(batch)
             else:
-                parts.append(self._load(table, root, *paths))
+                rows = self._load(table.plus(first_batch="string"), batch.root, batch.path)
+                parts.append(rows.where(F.col("first_batch").isin(*batch.names & names)).drop("first_batch"))
+        parts += (self._load(table, *part) for part in _by_root(whole))
         return reduce(DataFrame.union, parts) if parts else table.empty(self.spark)
 
     def has_batch(self, table: Table, batch: str) -> bool:
+        """Whether rows were appended under this name, or under several of which it is the lowest."""
         return self._find(table, batch) is not None
 
     def append(self, table: Table, rows: DataFrame, batch: str | Collection[str] | None = None) -> DataFrame:
@@ -205,7 +204,8 @@ class Warehouse:
 
     def _own_batches(self, table: Table) -> list[Batch]:
         *earlier, location = self._lineage(table)
-        return self._left_over(earlier, location) + self._batches_in(location)
+        current = [self._batch(location, path) for path in self._folders.matches(f"{location}/batch=*")]
+        return self._left_over(earlier, location) + current
 
     def _left_over(self, earlier: list[str], location: str) -> list[Batch]:
         """The batches that reached an earlier folder after the compaction in ``location`` had listed it."""
@@ -215,19 +215,18 @@ class Warehouse:
         found = ((root, path) for root in earlier for path in self._folders.matches(f"{root}/batch=*"))
         return [self._batch(root, path) for root, path in found if _name_of(path) not in covered]
 
-    def _batches_in(self, root: str) -> list[Batch]:
-        return [self._batch(root, path) for path in self._folders.matches(f"{root}/batch=*")]
-
     def _batch(self, root: str, path: str) -> Batch:
         listed = f"{path}/{_NAMES}"
         names = self._folders.read_lines(listed) if self._folders.exists(listed) else [_name_of(path)]
         return Batch(frozenset(names), path, root)
 
     def _find(self, table: Table, name: str) -> Batch | None:
-        location = self.location(table)
-        if self._folders.exists(_batch_folder(location, name)):
-            return self._batch(location, _batch_folder(location, name))
-        return next((batch for batch in self._own_batches(table) if name in batch.names), None)
+        """The batch of a name, or the compacted one that took it in. The table's other batches are not listed."""
+        roots = self._lineage(table)
+        places = [(roots[-1], _COMPACTED), (roots[-1], _COMPACTED_APPENDS), *((root, name) for root in roots)]
+        folders = ((root, _batch_folder(root, called)) for root, called in places)
+        found = (self._batch(root, folder) for root, folder in folders if self._folders.exists(folder))
+        return next((batch for batch in found if name in batch.names), None)
 
     def _source_files(self, root: str) -> list[Batch]:
         """A source's files, named by their place, size and time. One that is overwritten is another batch."""

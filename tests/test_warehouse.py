@@ -162,12 +162,12 @@ def test_a_named_append_opens_no_file_of_the_log(warehouse):
     assert values(warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(21)), "new"), "seq") == [21, 21]
 
 
-def test_a_batch_with_several_names_is_found_by_each_also_once_compacted(warehouse):
+def test_a_batch_keeps_all_its_names_through_compaction(warehouse):
     warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(20)), ["b", "a"])
     warehouse.append(OFFER_LOG, frame(OFFER_LOG, lookups(21)), "c")
     for _ in range(2):
         batches = warehouse.batches(OFFER_LOG)
-        assert names_of(batches) == {"a", "b", "c"} and warehouse.has_batch(OFFER_LOG, "b")
+        assert names_of(batches) == {"a", "b", "c"} and warehouse.has_batch(OFFER_LOG, "a")
         assert values(warehouse.read_batches(OFFER_LOG, batches, {"a", "b"}), "seq") == [20, 20]
         warehouse.compact(OFFER_LOG)
 
