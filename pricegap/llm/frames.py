@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from pricegap.functions.records import record
 from pricegap.llm.arrays import BLOCK_BYTES, Texts, as_texts, row_slices, run_starts
-from pricegap.session import scratch_folder
+from pricegap.session import set_aside
 
 Columns = Mapping[str, object]
 
@@ -31,15 +31,9 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` to a new folder, by default in the shared one, and read them from there.
-
-    Unlike a checkpoint the copy is compressed, can be read by column, and tells the planner its size.
-    """
-    spark = rows.sparkSession
-    folder = folder or scratch_folder(spark)
-    with releasing_shuffles(spark):
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """:func:`set_aside`, after which the shuffle files that it took are released at once."""
+    with releasing_shuffles(rows.sparkSession):
+        return set_aside(rows, folder)
 
 
 def private_name() -> str:
