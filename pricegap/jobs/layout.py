@@ -5,30 +5,23 @@ optional: without one, or while it is out of date, the same rows come from the p
 """
 
 import logging
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import asdict, dataclass, replace
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.functions.text import style_key
+from pricegap.functions.records import record
 from pricegap.operators.picks import offered_shards, offered_variants, shard_catalog
-from pricegap.session import side_by_side, task_count
-from pricegap.sources.tables import (
-    CATALOG_LAYOUT,
-    PRODUCTS,
-    SHARDED_PRODUCTS,
-    SHARDED_VARIANTS,
-    STYLE_SHARDS,
-    VARIANTS,
-    Table,
-)
-from pricegap.sources.warehouse import Draft, Warehouse, names_of
+from pricegap.session import task_count
+from pricegap.sources.tables import CATALOG_LAYOUT, PRODUCTS, SHARDED_PRODUCTS, SHARDED_VARIANTS, VARIANTS, Table
+from pricegap.sources.warehouse import Warehouse, names_of
 
 log = logging.getLogger(__name__)
 
-SHARD_ROWS = 10_000
+SHARD_ROWS = 128
+# With this many shards of a product in each bucket, more would not even the buckets out any further.
+_SHARDS_PER_BUCKET = 16
 
 
 @dataclass(frozen=True)
@@ -39,7 +32,7 @@ class Layout:
 
     @property
     def tables(self) -> list[Table]:
-        return [replace(table, buckets=self.buckets) for table in (SHARDED_PRODUCTS, SHARDED_VARIANTS, STYLE_SHARDS)]
+        return [replace(table, buckets=self.buckets) for table in (SHARDED_PRODUCTS, SHARDED_VARIANTS)]
 
 
 def bucket_catalog(warehouse: Warehouse, buckets: int | None = None, shard_rows: int = SHARD_ROWS) -> Layout:
@@ -49,18 +42,11 @@ def bucket_catalog(warehouse: Warehouse, buckets: int | None = None, shard_rows:
     """
     # Taken first, so that a load which comes in between leaves the copy marked as out of date.
     made_from = _catalog_digest(warehouse)
-    products, variants = shard_catalog(*warehouse.read_together(PRODUCTS, VARIANTS), shard_rows)
-    layout, draft = Layout(buckets or task_count(variants), shard_rows, made_from), Draft(warehouse)
-    product_table, variant_table, style_table = layout.tables
-
-    def write_products() -> None:
-        draft.write(product_table, products)
-        draft.write(style_table, draft.read(product_table).select(style_key(), "spu_id", "shard").dropna())
-
-    described = warehouse.spark.range(1, numPartitions=1).select(*map(F.lit, vars(layout).values()))
-    writes = {variant_table: variants, CATALOG_LAYOUT: described.toDF(*vars(layout))}
-    side_by_side(warehouse.spark, [write_products, *(partial(draft.write, *write) for write in writes.items())])
-    draft.publish()
+    products, variants = warehouse.read_together(PRODUCTS, VARIANTS)
+    layout = Layout(buckets or task_count(variants), shard_rows, made_from)
+    sharded = shard_catalog(products, variants, shard_rows, _SHARDS_PER_BUCKET * layout.buckets)
+    described = warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(record(**asdict(layout)))))
+    warehouse.replace({**dict(zip(layout.tables, sharded)), CATALOG_LAYOUT: described})
     log.info("%s", layout)
     return layout
 

@@ -30,25 +30,30 @@ def offered_variants(products: DataFrame, variants: DataFrame, offers: DataFrame
     return skew_join(_sized(variants), skew_join(listed, _retail(offers), "style_key"), "spu_id")
 
 
-def shard_catalog(products: DataFrame, variants: DataFrame, shard_rows: int) -> tuple[DataFrame, DataFrame]:
+def shard_catalog(
+    products: DataFrame, variants: DataFrame, shard_rows: int, max_shards: int
+) -> tuple[DataFrame, DataFrame]:
     """The products with sized variants, once per ``shard``, and those variants, each in one shard of its product.
 
-    A product gets a shard for every ``shard_rows`` variants, so ``spu_id`` and ``shard`` together are never hot.
+    A product gets a shard for every ``shard_rows`` variants, up to ``max_shards``, so that ``spu_id`` and ``shard``
+    together are never hot.
     """
     sized, shards = _sized(variants), F.col("shards")
-    counts = sized.groupBy("spu_id").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
+    needed = F.least(F.ceil(F.count("*") / shard_rows), F.lit(max_shards)).cast("int")
+    counts = sized.groupBy("spu_id").agg(needed.alias("shards"))
     copies = products.join(counts, "spu_id").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     shard = F.pmod(F.xxhash64("sku_id"), F.coalesce(shards, F.lit(1))).cast("int")
     return copies, skew_join(sized, counts.where(shards > 1), "spu_id", "left").withColumn("shard", shard)
 
 
-def offered_shards(products: DataFrame, variants: DataFrame, styles: DataFrame, offers: DataFrame) -> DataFrame:
-    """:func:`offered_variants` of a sharded catalog, in which ``styles`` leads from a ``style_key`` to its shards.
+def offered_shards(products: DataFrame, variants: DataFrame, offers: DataFrame) -> DataFrame:
+    """:func:`offered_variants` of a sharded catalog.
 
-    If each table is bucketed by what it is joined on, only the offers are shuffled: to their style, then to its shards.
+    If both tables are bucketed by shard, they meet where they are read. The offers come to them, guided by a join with
+    the products' keys, in which a hot style can be split as usual.
     """
     shard = ["spu_id", "shard"]
-    routed = styles.join(_retail(offers), "style_key")
+    routed = skew_join(products.select(style_key(), *shard), _retail(offers), "style_key")
     return variants.join(products, shard).join(routed, shard).drop("shard")
 
 

@@ -29,7 +29,7 @@ def current_picks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def bucketed_picks(spark: SparkSession, source: Source, shard_rows: int = layout.SHARD_ROWS) -> DataFrame:
-    """Store a bucketed copy of the catalog, and return :func:`current_picks` from it, shuffling only the offers."""
+    """Store a bucketed copy of the catalog, and return :func:`current_picks` from it without shuffling a variant."""
     warehouse = Warehouse.scratch(spark, source)
     layout.bucket_catalog(warehouse, shard_rows=shard_rows)
     offered = layout.catalog_with_offers(warehouse, offers.current_offers(warehouse.read(OFFER_LOG)))

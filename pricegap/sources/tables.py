@@ -185,9 +185,7 @@ SHARDED_PRODUCTS = Table(
     "sharded_products", {**_SHARD, **_typed("string", "style_id", "brand", "item_name")}, bucket_by=tuple(_SHARD)
 )
 
-STYLE_SHARDS = Table("style_shards", {"style_key": "string", **_SHARD}, bucket_by=("style_key",))
-
-# One row: how the three tables above are cut, and a digest of the catalog's batches that they were made from.
+# One row: how the two tables above are cut, and a digest of the catalog's batches that they were made from.
 CATALOG_LAYOUT = Table("catalog_layout", {**_typed("int", "buckets", "shard_rows"), "made_from": "string"})
 
 # One row per id and load_date: the rows that the load of that date replaced.
@@ -246,7 +244,7 @@ OFFER_LOG = Table(
 # One row per style_key: its latest found row, and in updated_at the time of its latest lookup.
 OFFERS = Table("offers", {"style_key": "string", **_OFFER, "found_at": TIME, "found_seq": "bigint"})
 
-# One row per style_key: what the monitor needs of its latest found row.
+# One row per style_key: what picks and the monitor need of its latest found row.
 WATCHED_OFFERS = Table(
     "watched_offers",
     {

@@ -1,6 +1,5 @@
 """The bucketed copy of the catalog."""
 
-import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -39,20 +38,18 @@ def assert_equals_the_plain_join(warehouse) -> None:
     assert values(offered(warehouse), *plain.columns) == values(plain) != []
 
 
-def test_only_the_offers_are_shuffled(spark, bucketed):
-    def shuffled_scans(plan, below_exchange: bool = False) -> set[str]:
-        below_exchange |= "Exchange" in plan.nodeName()
-        if plan.nodeName().startswith("Scan") and below_exchange:
-            return {re.search(r"(\w+)(/batch=\w+|\.parquet)$", str(plan.relation().location().rootPaths().head()))[1]}
+def test_products_meet_variants_without_an_exchange(spark, bucketed):
+    def nodes(plan) -> list:
         children = (plan.children().apply(number) for number in range(plan.children().size()))
-        return set().union(*(shuffled_scans(child, below_exchange) for child in children))
+        return [plan, *(node for child in children for node in nodes(child))]
 
     with settings(spark, NO_BROADCASTS):
-        joined = offered(bucketed)
-        assert physical_plan(joined).count("Bucketed: true") == 3
-        # The index of styles is read in place too, but what matches it travels on with the offers.
-        assert shuffled_scans(joined._jdf.queryExecution().executedPlan()) == {"offer_log", "style_shards"}
+        plan = nodes(offered(bucketed)._jdf.queryExecution().executedPlan())
         assert_equals_the_plain_join(bucketed)
+    joins = [str(node) for node in plan if "Join" in node.nodeName()]
+    assert any(join.count("Bucketed: true") == 2 and "Exchange" not in join for join in joins)
+    shuffled = {name for node in plan if "Exchange" in node.nodeName() for name in node.schema().fieldNames()}
+    assert "offer_price" in shuffled and shuffled.isdisjoint({"sku_id", "size_kr", "item_name"})
     assert not spark.catalog.listTables()
 
 
