@@ -14,20 +14,12 @@ from pyspark.sql import functions as F
 from pricegap.functions.changes import CHANGE, is_news
 from pricegap.functions.times import day_of, wall_clock
 from pricegap.jobs.layout import catalog_with_offers
+from pricegap.jobs.offers import OFFER_VIEW
 from pricegap.operators import monitor
-from pricegap.operators.offers import current_offers
 from pricegap.operators.picks import on_both_markets
 from pricegap.operators.skew import with_new_ids
 from pricegap.session import cached, side_by_side
-from pricegap.sources.tables import (
-    ALERTS,
-    OBSERVATIONS,
-    OFFER_LOG,
-    PRICE_HISTORY,
-    REPLAYED_HISTORY,
-    SAVED_STATES,
-    WATCHED_OFFERS,
-)
+from pricegap.sources.tables import ALERTS, OBSERVATIONS, PRICE_HISTORY, REPLAYED_HISTORY, SAVED_STATES
 from pricegap.sources.views import View
 from pricegap.sources.warehouse import Warehouse, names_of
 
@@ -35,7 +27,6 @@ log = logging.getLogger(__name__)
 
 INTERVAL = timedelta(minutes=30)
 
-OFFER_VIEW = View(WATCHED_OFFERS, OFFER_LOG, lambda rows: current_offers(rows.drop("style_key")))
 STATE_VIEW = View(SAVED_STATES, PRICE_HISTORY, monitor.saved_states)
 
 Notifier = Callable[[DataFrame], object]

@@ -12,11 +12,15 @@ from pricegap.operators import lookups, offers
 from pricegap.operators.skew import with_new_ids
 from pricegap.operators.worklist import next_batch, worklist
 from pricegap.session import cached, measure, spread
-from pricegap.sources.tables import OFFER_LOG, OFFERS, OPTION_PAYLOADS, PRODUCTS, SEARCH_PAGES, VARIANTS
+from pricegap.sources.tables import OFFER_LOG, OFFERS, OPTION_PAYLOADS, PRODUCTS, SEARCH_PAGES, VARIANTS, WATCHED_OFFERS
+from pricegap.sources.views import View
 from pricegap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Each style's latest found row. The monitor keeps this up to date, and picks read it.
+OFFER_VIEW = View(WATCHED_OFFERS, OFFER_LOG, lambda rows: offers.current_offers(rows.drop("style_key")))
+
 
 @dataclass(frozen=True)
 class LookupReport:

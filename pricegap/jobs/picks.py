@@ -12,8 +12,8 @@ from pricegap.functions.money import PAYOUT_RATIO, pick_reason
 from pricegap.functions.records import or_zero
 from pricegap.functions.times import wall_clock
 from pricegap.jobs.layout import catalog_with_offers
+from pricegap.jobs.offers import OFFER_VIEW
 from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, build_feed, in_display_order
-from pricegap.operators.offers import current_offers
 from pricegap.operators.pick_log import brand_summary, picks_per_day
 from pricegap.operators.picks import worth_buying
 from pricegap.operators.sketches import daily_pick_sketches
@@ -55,7 +55,7 @@ def run_picks(
     A run is known by ``run_id``, which defaults to its time. Running the same one again adds nothing.
     """
     run_id = run_id or f"run-{run_at:%Y%m%d-%H%M%S}"
-    picks = worth_buying(catalog_with_offers(warehouse, current_offers(warehouse.read(OFFER_LOG))), ratio)
+    picks = worth_buying(catalog_with_offers(warehouse, OFFER_VIEW.read(warehouse)), ratio)
     if not dry_run:
         stamped = picks.withColumns({"snapshot_at": wall_clock(run_at), "pick_reason": pick_reason(ratio)})
         numbered = with_new_ids(stamped, "pick_id", "sku_id", warehouse.read(PICK_LOG, missing_ok=True))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pricegap.sources.tables import Table
-from pricegap.sources.warehouse import Warehouse, names_of
+from pricegap.sources.warehouse import Batch, Warehouse, names_of
 
 
 @dataclass(frozen=True)
@@ -32,17 +32,24 @@ class View:
         wanted, covered = names_of(logged), names_of(kept)
         if not wanted:
             return self.summarise(warehouse.read(self.log, missing_ok))
-
-        def summary_of(names: frozenset[str]) -> DataFrame:
-            return self.table.conform(self.summarise(warehouse.read_batches(self.log, logged, names)))
-
-        if not covered or not covered <= wanted:
-            warehouse.replace({self.table: summary_of(wanted)}, wanted)
-        elif covered != wanted and len(kept) >= self.fold_every:
-            folded = self.summarise(warehouse.read(self.table).union(summary_of(wanted - covered)))
-            warehouse.replace({self.table: folded}, wanted)
+        if covered < wanted and 0 < len(kept) < self.fold_every:
+            news = warehouse.read_batches(self.log, logged, wanted - covered)
+            warehouse.append(self.table, self.summarise(news), wanted - covered)
         elif covered != wanted:
-            warehouse.append(self.table, summary_of(wanted - covered), wanted - covered)
+            warehouse.replace({self.table: self._caught_up(warehouse, logged, kept)}, wanted)
         kept = warehouse.batches(self.table)
         rows = warehouse.read_batches(self.table, kept, names_of(kept))
         return rows if len(kept) == 1 else self.summarise(rows)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """What :meth:`refresh` would return, for jobs that leave the writing of the view to another."""
+        kept = warehouse.batches(self.table)
+        if not kept:
+            return self.summarise(warehouse.read(self.log))
+        return self._caught_up(warehouse, warehouse.batches(self.log), kept)
+
+    def _caught_up(self, warehouse: Warehouse, logged: list[Batch], kept: list[Batch]) -> DataFrame:
+        wanted = names_of(logged)
+        usable = names_of(kept) if names_of(kept) <= wanted else frozenset()
+        news = self.table.conform(self.summarise(warehouse.read_batches(self.log, logged, wanted - usable)))
+        return self.summarise(warehouse.read_batches(self.table, kept, usable).union(news)) if usable else news

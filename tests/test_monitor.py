@@ -7,6 +7,7 @@ from unittest import mock
 
 from pricegap.jobs import monitor as jobs
 from pricegap.jobs.logs import compact_logs
+from pricegap.jobs.picks import run_picks
 from pricegap.plans.monitor import monitor_cycle
 from pricegap.sources.tables import ALERTS, OBSERVATIONS, OFFER_LOG, PRICE_HISTORY, PRODUCTS, VARIANTS
 from pricegap.sources.warehouse import Warehouse
@@ -145,6 +146,7 @@ def test_a_cycle_opens_no_batch_of_the_logs_that_it_has_seen(warehouse, source):
     warehouse.append(OFFER_LOG, frame(OFFER_LOG, [offer(3, "AB-1", "2026-05-23", 3)]))
     assert values(next(cycles).appended, "prev_offer_price", "offer_price") == [(2, 3)]
     assert warehouse.read_days(ALERTS, at("2026-06-04").date()).count() == 1
+    assert values(run_picks(warehouse, at("2026-06-05")).picks, "sku_id", "offer_price") == [(12, 3)]
 
 
 def test_cycles_equal_a_recomputation_through_late_rows_restarts_and_compaction(spark, warehouse, source, tmp_path):

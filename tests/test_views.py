@@ -68,6 +68,16 @@ def test_a_scratch_warehouse_goes_on_from_its_sources_view(spark, warehouse):
     assert (peaks(trial), peaks(warehouse)) == ({"a": 2, "b": 1}, {"a": 1, "b": 1})
 
 
+def test_reading_catches_up_without_writing(warehouse):
+    warehouse.append(READINGS, frame(READINGS, readings(a=1, b=3)))
+    assert values(PEAKS.read(warehouse)) == [("a", 1), ("b", 3)] and not warehouse.exists(PEAKS.table)
+    peaks(warehouse)
+    spoil_files(warehouse.location(READINGS))
+    warehouse.append(READINGS, frame(READINGS, readings(a=2, b=2)))
+    assert values(PEAKS.read(warehouse)) == [("a", 2), ("b", 3)]
+    assert values(warehouse.read(PEAKS.table)) == [("a", 1), ("b", 3)]
+
+
 def test_a_missing_log_is_an_error_unless_allowed(warehouse):
     assert PEAKS.refresh(warehouse, missing_ok=True).isEmpty()
     with pytest.raises(FileNotFoundError):
