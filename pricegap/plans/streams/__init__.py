@@ -16,6 +16,13 @@ def monitor_stream(spark: SparkSession, source: Source) -> DataFrame:
     return history.select("seq", *KEY, observed_at, "kind", *STATE_FIELDS, *PREVIOUS_FIELDS)
 
 
+def monitor_stream_state(spark: SparkSession, source: Source) -> DataFrame:
+    """What the stream of changes remembers of each product and size at the end, read from its state store."""
+    warehouse = Warehouse.scratch(spark, source)
+    changes.stream_changes(warehouse)
+    return changes.remembered_states(warehouse)
+
+
 def pick_alert_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The variants seen at a profitable price on each day."""
     return observations.stream_pick_alerts(Warehouse.scratch(spark, source))

@@ -95,11 +95,12 @@ def _front_runners(rows: pa.Table) -> list[pa.RecordBatch]:
     def ranks(name: str) -> np.ndarray:
         return pc.rank(rows[name], tiebreaker="dense").to_numpy().astype(np.int64)
 
-    # Each key's ranks lie above those of the keys before it, so one running maximum serves all keys.
     scale = len(rows) + 1
     keys = ranks("spu_id") * scale + ranks("size_kr")
     order = np.lexsort((rows["seq"].to_numpy(), keys))
-    newest = np.maximum.accumulate((keys * scale + ranks("moment"))[order])
+    # Each key's times are lifted above those of the keys before it, so one running maximum serves all keys.
+    lifts = np.cumsum(np.diff(keys[order], prepend=0) > 0) * scale
+    newest = np.maximum.accumulate(lifts + ranks("moment")[order])
     return rows.take(order[np.diff(newest, prepend=0) > 0]).to_batches()
 
 
