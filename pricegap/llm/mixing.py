@@ -85,7 +85,7 @@ def plan_mix(
     listed = docs.select(digest, "doc_id", _pattern(docs).alias("pattern"), tokens.alias("size"))
     census = stored(listed.groupBy(listed.columns).count())
     weight = F.col("size") * F.col("count")
-    patterns = stored(census.groupBy("pattern").agg(F.sum(weight).alias("length")))
+    patterns = stored(census.groupBy("pattern").agg(F.sum(weight).alias("length"), F.max("size").alias("longest")))
     total = budget * patterns.agg(or_zero(F.sum("length"))).first()[0]
     sources = _with_targets(_weighted_sources(patterns, weights), total, max_epochs)
     tapes = stored(_flows(patterns, sources, max_epochs))
@@ -144,12 +144,12 @@ def _flows(patterns: DataFrame, sources: DataFrame, max_epochs: int) -> DataFram
     """Each pattern's ``gifts`` and the ``stops`` of their stretches, in all some whole ``epochs`` and a ``rest``."""
     quota = F.struct("position", F.bround("target").cast("bigint").alias("tokens"))
     quotas = sources.select("name", quota.alias("quota"))
-    asked = skew_join(_members(patterns), quotas, "name").groupBy("pattern", "length")
+    asked = skew_join(_members(patterns), quotas, "name").groupBy(patterns.columns)
     asked = stored(asked.agg(F.sort_array(F.collect_list("quota")).alias("quotas")))
     asked = asked.withColumn("node", F.col("quotas")[0]["position"])
     parents = lowest_members(asked.select("node", F.explode("quotas.position")))
     grouped = skew_join(asked, parents, "node", "left").withColumn("group", F.coalesce("parent", "node"))
-    schema = "pattern array<string>, length bigint, gifts array<bigint>, stops array<bigint>"
+    schema = "pattern array<string>, length bigint, longest bigint, gifts array<bigint>, stops array<bigint>"
     flows = map_groups(grouped, partial(_solve, max_epochs=max_epochs), schema, _BUNDLE_BYTES)
     given, length = F.element_at("stops", -1), F.greatest("length", F.lit(1))
     return flows.withColumns({"epochs": F.call_function("div", given, length), "rest": given % length})
@@ -160,7 +160,7 @@ def _solve(patterns: pa.Table, max_epochs: int) -> Iterator[Columns]:
     sizes = dict(sorted(zip(map(tuple, asked), patterns["length"].to_pylist())))
     flows = route(sizes, {source: quota for quotas in asked for source, quota in quotas.items()}, max_epochs)
     gifts = [list(flows[tuple(quotas)].values()) for quotas in asked]
-    kept = {name: patterns[name].combine_chunks() for name in ("pattern", "length")}
+    kept = {name: patterns[name].combine_chunks() for name in ("pattern", "length", "longest")}
     yield {**kept, "gifts": gifts, "stops": [list(accumulate(amounts)) for amounts in gifts]}
 
 
@@ -171,10 +171,12 @@ def _middle(start: Column) -> Column:
 def _exchanges(laid: DataFrame) -> DataFrame:
     """The documents around the end of each tape, and where they start in its last pass once it is ``fitted``.
 
-    That is -1 for those that the pass leaves out.
+    That is -1 for those that the pass leaves out. Only a stretch of a few of its longest documents is ranked, however
+    long the tape is.
     """
     overshoot = _middle(F.col("start")) - F.col("rest")
-    sides = laid.where("size > 0 AND rest > 0").withColumn("early", overshoot < 0)
+    stretch = laid.where("size > 0 AND rest > 0").where(F.abs(overshoot) <= _EXCHANGED_BEFORE * F.col("longest"))
+    sides = stretch.withColumn("early", overshoot < 0)
     near = top_per(sides, ["pattern", "early"], _EXCHANGED_AFTER, F.abs(overshoot), "start")
     near = near.where(~F.col("early") | (F.col("position") <= _EXCHANGED_BEFORE)).groupBy("pattern", "rest")
     pools = near.agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("pool"))
