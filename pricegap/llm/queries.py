@@ -191,5 +191,5 @@ def whitening_report(vectors: DataFrame, components: int = 8) -> DataFrame:
         "deviation",
         F.col("col").alias("whitened"),
         F.lit(explained)[F.col("pos")].alias("explained"),
-        F.lit(identity_error(rows, len(explained))).alias("identity_error"),
+        F.lit(identity_error(rows)).alias("identity_error"),
     )

@@ -103,12 +103,15 @@ def whiten(
     return stack.times(fitted.matrix(components)), fitted
 
 
-def identity_error(whitened: DataFrame, components: int) -> float:
-    """The largest absolute entry of the covariance of a few leading components less the identity; 0 without rows."""
-    value = F.col("whitened")
-    pairs = [(one, other) for one in range(components) for other in range(one + 1)]
-    errors = (F.abs(F.covar_pop(value[one], value[other]) - int(one == other)) for one, other in pairs)
-    return whitened.agg(F.array_max(F.array(F.lit(0.0), *errors))).first()[0]
+def identity_error(rows: DataFrame) -> float:
+    """The largest absolute entry of the covariance of ``whitened`` less the identity; 0 without vectors."""
+    entries = (
+        rows.select("whitened", F.posexplode("whitened").alias("i", "x"))
+        .select("i", "x", F.posexplode(F.slice("whitened", 1, F.col("i") + 1)).alias("j", "y"))
+        .groupBy("i", "j")
+        .agg(F.expr("abs(covar_pop(x, y) - int(i = j)) AS error"))
+    )
+    return entries.agg(F.max("error")).first()[0] or 0.0
 
 
 class _Stack:
@@ -186,8 +189,9 @@ class _Stack:
 
 
 def _is_finite(column: str) -> Column:
-    """Whether a vector has entries and all are finite numbers. Spark orders NaN above infinity."""
-    return (F.size(column) > 0) & F.forall(column, lambda value: F.abs(value.cast("double")) < math.inf)
+    """True if a vector has entries and all are finite. Looking for NaN gives null beside a null entry."""
+    vector = F.col(column).cast("array<double>")
+    return ~F.array_contains(vector, math.nan) & (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
