@@ -11,7 +11,7 @@ from pricegap.functions.text import fold
 from pricegap.operators import lookups, offers
 from pricegap.operators.skew import with_new_ids
 from pricegap.operators.worklist import next_batch, worklist
-from pricegap.session import cached, measure, spread
+from pricegap.session import cached, measure
 from pricegap.sources.tables import OFFER_LOG, OFFERS, OPTION_PAYLOADS, PRODUCTS, SEARCH_PAGES, VARIANTS, WATCHED_OFFERS
 from pricegap.sources.views import View
 from pricegap.sources.warehouse import Warehouse
@@ -60,7 +60,7 @@ def run_lookups(
 
     # Before the very first fetch there are neither pages nor visits, and every style simply stays due.
     nothing_fetched = not warehouse.exists(SEARCH_PAGES)
-    pages, payloads = (spread(warehouse.read(table, nothing_fetched)) for table in (SEARCH_PAGES, OPTION_PAYLOADS))
+    pages, payloads = (warehouse.read(table, nothing_fetched) for table in (SEARCH_PAGES, OPTION_PAYLOADS))
     pages, visits = lookups.searched_on(pages, run_day), lookups.visited_after_searches_on(payloads, run_day)
     with cached(due_styles(warehouse, run_day, limit, price_floor).select("style_key").distinct()) as due:
         if limit:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricegap.jobs.imports import only_brands
 from pricegap.operators import crawls, dependencies, exports, files, integrity, profiling, sketches
-from pricegap.session import spread
 from pricegap.sources import workbooks
 from pricegap.sources.tables import CATALOG_PAGES, EXPORT_FILES, EXPORT_ROWS, FIGURES
 from pricegap.sources.warehouse import Source, read, read_as_stored
@@ -29,12 +28,12 @@ def export_fresh(spark: SparkSession, source: Source, now: datetime = FRESH_AT)
 
 def workbook_layout(spark: SparkSession, source: Source) -> DataFrame:
     """The sheets, size and missing headers of each stored workbook, as a warning of layout changes."""
-    return workbooks.workbook_layouts(spread(read(spark, source, EXPORT_FILES)))
+    return workbooks.workbook_layouts(read(spark, source, EXPORT_FILES))
 
 
 def catalog_pages_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """The items of each crawl through the paged product list, in list order."""
-    return crawls.flatten_pages(spread(read(spark, source, CATALOG_PAGES)))
+    return crawls.flatten_pages(read(spark, source, CATALOG_PAGES))
 
 
 def export_clean(spark: SparkSession, source: Source) -> DataFrame:

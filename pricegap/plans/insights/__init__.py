@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricegap.models import availability, categories, forecast, listings, missing_prices, price_index, segments
 from pricegap.operators import brands, identity, offers, prices, sketches
-from pricegap.session import spread
 from pricegap.sources.tables import OBSERVATIONS, OFFER_LOG, PRODUCTS, SEARCH_PAGES, VARIANT_SNAPSHOTS, VARIANTS
 from pricegap.sources.warehouse import Source, read
 
@@ -51,7 +50,7 @@ def approx_hot_products(spark: SparkSession, source: Source) -> DataFrame:
 
 def similar_product_names(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of products that are named nearly alike, such as re-listings and other colours."""
-    return identity.similar_names(spread(read(spark, source, PRODUCTS)))
+    return identity.similar_names(read(spark, source, PRODUCTS))
 
 
 def product_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,7 +80,7 @@ def lookup_hit_model(spark: SparkSession, source: Source) -> DataFrame:
 
 def category_model(spark: SparkSession, source: Source) -> DataFrame:
     """A category for every product, so that shoes without one can reach the worklist."""
-    return categories.predict_categories(spread(read(spark, source, PRODUCTS)))
+    return categories.predict_categories(read(spark, source, PRODUCTS))
 
 
 def product_segments(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,7 +90,7 @@ def product_segments(spark: SparkSession, source: Source) -> DataFrame:
 
 def listing_match_model(spark: SparkSession, source: Source) -> DataFrame:
     """Each search page's most likely card, and whether the substring rule chose the same."""
-    pages = spread(read(spark, source, SEARCH_PAGES))
+    pages = read(spark, source, SEARCH_PAGES)
     return listings.rank_listings(pages, read(spark, source, PRODUCTS), read(spark, source, OFFER_LOG))
 
 

@@ -7,7 +7,6 @@ from pricegap.functions.text import style_key
 from pricegap.functions.times import on_day
 from pricegap.jobs import offers as jobs
 from pricegap.operators import discovery, lookups, offers, worklist
-from pricegap.session import spread
 from pricegap.sources.tables import (
     LISTING_COLUMNS,
     OFFER_LOG,
@@ -33,35 +32,35 @@ def worklist_batch(spark: SparkSession, source: Source, size: int = 100, price_f
 
 def search_cards_extract(spark: SparkSession, source: Source) -> DataFrame:
     """All product cards of all stored search pages."""
-    return lookups.search_cards(spread(read(spark, source, SEARCH_PAGES)))
+    return lookups.search_cards(read(spark, source, SEARCH_PAGES))
 
 
 def listing_match(spark: SparkSession, source: Source) -> DataFrame:
     """The listing that each search page offers for its style, where it has one."""
-    return lookups.listing_matches(spread(read(spark, source, SEARCH_PAGES))).drop("fetched_at")
+    return lookups.listing_matches(read(spark, source, SEARCH_PAGES)).drop("fetched_at")
 
 
 def size_stock(spark: SparkSession, source: Source) -> DataFrame:
     """The stock of each size at each visit to a listing."""
-    return lookups.size_stock(spread(read(spark, source, OPTION_PAYLOADS)))
+    return lookups.size_stock(read(spark, source, OPTION_PAYLOADS))
 
 
 def stock_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The stock at each visit to a listing, in one line."""
-    return lookups.stock_summary(spread(read(spark, source, OPTION_PAYLOADS)))
+    return lookups.stock_summary(read(spark, source, OPTION_PAYLOADS))
 
 
 def offer_records(spark: SparkSession, source: Source) -> DataFrame:
     """The offer or not-found marker that each stored search page stands for."""
-    outcomes = lookups.lookup_outcomes(spread(read(spark, source, SEARCH_PAGES)))
-    records = lookups.offer_records(outcomes, spread(read(spark, source, OPTION_PAYLOADS)))
+    outcomes = lookups.lookup_outcomes(read(spark, source, SEARCH_PAGES))
+    records = lookups.offer_records(outcomes, read(spark, source, OPTION_PAYLOADS))
     return records.select("lookup_id", "style_id", *_record_columns())
 
 
 def match_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How each day's lookups ended."""
-    outcomes = lookups.lookup_outcomes(spread(read(spark, source, SEARCH_PAGES)))
-    return lookups.daily_outcomes(outcomes, spread(read(spark, source, OPTION_PAYLOADS)))
+    outcomes = lookups.lookup_outcomes(read(spark, source, SEARCH_PAGES))
+    return lookups.daily_outcomes(outcomes, read(spark, source, OPTION_PAYLOADS))
 
 
 def offer_lookup_run(spark: SparkSession, source: Source) -> DataFrame:
@@ -101,4 +100,4 @@ def _record_columns() -> list:
 
 def listing_discovery(spark: SparkSession, source: Source) -> DataFrame:
     """Every listing whose title names a catalog style on any stored page, also on those searched for other styles."""
-    return discovery.discover_listings(read(spark, source, PRODUCTS), spread(read(spark, source, SEARCH_PAGES)))
+    return discovery.discover_listings(read(spark, source, PRODUCTS), read(spark, source, SEARCH_PAGES))
