@@ -15,6 +15,7 @@ from pricegap.functions.records import record
 from pricegap.operators.picks import offered_shards, offered_variants, shard_catalog
 from pricegap.session import task_count
 from pricegap.sources.tables import CATALOG_LAYOUT, PRODUCTS, SHARDED_PRODUCTS, SHARDED_VARIANTS, VARIANTS, Table
+from pricegap.sources.views import Narrowing, all_rows
 from pricegap.sources.warehouse import Warehouse, names_of
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ def bucket_catalog(warehouse: Warehouse, buckets: int | None = None, shard_rows:
     A product with more than ``shard_rows`` sized variants is split over several buckets.
     """
     # Taken first, so that a load which comes in between leaves the copy marked as out of date.
-    made_from = _catalog_digest(warehouse)
+    made_from = catalog_digest(warehouse)
     products, variants = warehouse.read_together(PRODUCTS, VARIANTS)
     layout = Layout(buckets or task_count(variants), shard_rows, made_from)
     sharded = shard_catalog(products, variants, shard_rows, _SHARDS_PER_BUCKET * layout.buckets)
@@ -54,24 +55,28 @@ def bucket_catalog(warehouse: Warehouse, buckets: int | None = None, shard_rows:
 def renew_buckets(warehouse: Warehouse) -> None:
     """Make the copy again if there is one and the catalog has changed."""
     layout = _stored_layout(warehouse)
-    if layout and layout.made_from != _catalog_digest(warehouse):
+    if layout and layout.made_from != catalog_digest(warehouse):
         bucket_catalog(warehouse, layout.buckets, layout.shard_rows)
 
 
-def catalog_with_offers(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
-    """Each sized variant of the stored catalog with its product and its style's ``offers``."""
-    while (layout := _stored_layout(warehouse)) and layout.made_from == _catalog_digest(warehouse):
+def catalog_with_offers(warehouse: Warehouse, offers: DataFrame, only: Narrowing = all_rows) -> DataFrame:
+    """Each sized variant of the stored catalog with its product and its style's ``offers``.
+
+    ``only`` chooses products by ``spu_id``, in both tables and before they are joined.
+    """
+    while (layout := _stored_layout(warehouse)) and layout.made_from == catalog_digest(warehouse):
         copy = warehouse.read_together(*layout.tables)
         # Files that were cut into another number of buckets would join wrongly, so the layout must still be the same.
         if layout == _stored_layout(warehouse):
-            return offered_shards(*copy, offers)
-    return offered_variants(*warehouse.read_together(PRODUCTS, VARIANTS), offers)
-
-
-def _stored_layout(warehouse: Warehouse) -> Layout | None:
-    return Layout(*warehouse.read(CATALOG_LAYOUT).first()) if warehouse.exists(CATALOG_LAYOUT) else None
+            return offered_shards(*map(only, copy), offers)
+    return offered_variants(*map(only, warehouse.read_together(PRODUCTS, VARIANTS)), offers)
 
 
-def _catalog_digest(warehouse: Warehouse) -> str:
+def catalog_digest(warehouse: Warehouse) -> str:
+    """A name for the stored catalog that changes whenever it does. No rows are read."""
     names = [sorted(names_of(warehouse.batches(table))) for table in (PRODUCTS, VARIANTS)]
     return sha256(repr(names).encode()).hexdigest()
+
+
+def _stored_layout(warehouse: Warehouse) -> Layout | None:
+    return Layout(*warehouse.read(CATALOG_LAYOUT).first()) if warehouse.exists(CATALOG_LAYOUT) else None

@@ -2,6 +2,7 @@
 
 import logging
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -15,11 +16,12 @@ from pricegap.functions.changes import CHANGE, is_news
 from pricegap.functions.times import day_of, wall_clock
 from pricegap.jobs.layout import catalog_with_offers
 from pricegap.jobs.offers import OFFER_VIEW
+from pricegap.jobs.scope import Scope
 from pricegap.operators import monitor
 from pricegap.operators.picks import on_both_markets
 from pricegap.operators.skew import with_new_ids
 from pricegap.session import cached, side_by_side
-from pricegap.sources.tables import ALERTS, OBSERVATIONS, PRICE_HISTORY, REPLAYED_HISTORY, SAVED_STATES
+from pricegap.sources.tables import ALERTS, OBSERVATIONS, OFFER_LOG, PRICE_HISTORY, REPLAYED_HISTORY, SAVED_STATES
 from pricegap.sources.views import View
 from pricegap.sources.warehouse import Warehouse, names_of
 
@@ -34,7 +36,10 @@ Notifier = Callable[[DataFrame], object]
 
 @dataclass(frozen=True)
 class CycleReport:
+    """Of the ``checked`` keys, only the ``compared`` ones had any news; the others cannot have changed."""
+
     checked: int
+    compared: int
     seeded: int
     changed: int
     cn_changes: int
@@ -78,22 +83,28 @@ def deliver_alerts(warehouse: Warehouse, notify: Notifier | None = None) -> int:
 def run_cycle(warehouse: Warehouse, now: datetime, quiet: bool = False) -> CycleReport:
     """Compare both markets as they stand with the saved states, and append the seeds and changes.
 
-    Of the offer log and the price history, a cycle reads only the batches that its views have not seen. A ``quiet``
-    cycle only seeds the keys without history, and leaves any changes to the next one.
+    Of the offer log and the price history, a cycle reads only the batches that it has not seen. Until the catalog
+    changes, it compares only the products that those touch. A ``quiet`` cycle only seeds the keys without history,
+    and leaves any changes to the next one.
     """
-    refreshes = [partial(OFFER_VIEW.refresh, warehouse), partial(STATE_VIEW.refresh, warehouse, missing_ok=True)]
-    offers, states = side_by_side(warehouse.spark, refreshes)
-    watched = on_both_markets(catalog_with_offers(warehouse, offers))
+    scope = Scope.of_next_cycle(warehouse)
+    refreshes = [
+        partial(OFFER_VIEW.refresh, warehouse, logged=scope.logged[OFFER_LOG], only=scope.of_styles),
+        partial(STATE_VIEW.refresh, warehouse, True, logged=scope.logged[PRICE_HISTORY], only=scope.of_products),
+    ]
+    offers, states, unchanged = side_by_side(warehouse.spark, [*refreshes, scope.keys_outside])
+    watched = on_both_markets(catalog_with_offers(warehouse, offers, scope.of_products))
     compared = monitor.compare_with_states(watched, states, wall_clock(now)).drop("sizes")
     if quiet:
         compared = compared.withColumn("previous", F.when(F.isnotnull("previous"), F.col("state")))
     with cached(compared):
         counts = monitor.cycle_summary(compared).first()
-        if counts.seeded or counts.changed:
-            appended = _save(warehouse, compared.where(is_news()), states.select(F.col("highest_seq").alias("seq")))
-        else:
-            appended = PRICE_HISTORY.empty(warehouse.spark)
-    report = CycleReport(**counts.asDict(), appended=appended)
+        batch = f"cycle-{uuid.uuid4().hex}" if counts.seeded or counts.changed else None
+        # The two writes need no order: whichever a stop prevents, the next cycle compares these products again.
+        settling = [] if quiet else [partial(scope.settle, compared, batch)]
+        appended, *_ = side_by_side(warehouse.spark, [partial(_save_news, warehouse, compared, batch), *settling])
+    totals = {**counts.asDict(), "checked": counts.checked + unchanged, "compared": counts.checked}
+    report = CycleReport(**totals, appended=appended)
     log.info("%s", report)
     return report
 
@@ -138,5 +149,12 @@ def replay_history(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(REPLAYED_HISTORY)
 
 
-def _save(warehouse: Warehouse, news: DataFrame, history: DataFrame) -> DataFrame:
-    return warehouse.append(PRICE_HISTORY, with_new_ids(monitor.as_history(news), "seq", monitor.KEY, history))
+def _save_news(warehouse: Warehouse, compared: DataFrame, batch: str | None) -> DataFrame:
+    if batch is None:
+        return PRICE_HISTORY.empty(warehouse.spark)
+    taken = warehouse.read(SAVED_STATES, missing_ok=True).select(F.col("highest_seq").alias("seq"))
+    return _save(warehouse, compared.where(is_news()), taken, batch)
+
+
+def _save(warehouse: Warehouse, news: DataFrame, history: DataFrame, batch: str | None = None) -> DataFrame:
+    return warehouse.append(PRICE_HISTORY, with_new_ids(monitor.as_history(news), "seq", monitor.KEY, history), batch)

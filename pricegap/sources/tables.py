@@ -267,6 +267,9 @@ STOCKED_LISTINGS = StreamTable(
     },
 )
 
+# One row per busy listing: the side of the grid over which the stream of stocked listings spreads it.
+LISTING_GRIDS = StreamTable("listing_grids", {"goods_no": "string", "grid_side": "int"})
+
 _PRICED_ITEM = {
     "spu_id": "bigint",
     **_typed("string", "style_id", "brand", "item_name", "size_kr"),
@@ -371,6 +374,9 @@ SAVED_STATES = Table(
     },
 )
 
+# By how many sizes each monitor cycle changed what is watched of a product. A product's rows add up to its watched keys.
+WATCHED_PRODUCTS = Table("watched_products", _typed("bigint", "spu_id", "key_count"))
+
 # One row per change in the price history that has been announced.
 ALERTS = Table(
     "alerts",

@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame
 from pricegap.sources.tables import Table
 from pricegap.sources.warehouse import Batch, Warehouse, names_of
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class View:
@@ -26,19 +32,29 @@ class View:
     summarise: Callable[[DataFrame], DataFrame]
     fold_every: int = 48
 
-    def refresh(self, warehouse: Warehouse, missing_ok: bool = False) -> DataFrame:
-        """Catch up with the log, and return the view. If the log has lost a covered batch, the view is rebuilt."""
-        logged, kept = warehouse.batches(self.log), warehouse.batches(self.table)
+    def refresh(
+        self,
+        warehouse: Warehouse,
+        missing_ok: bool = False,
+        logged: list[Batch] | None = None,
+        only: Narrowing = all_rows,
+    ) -> DataFrame:
+        """Catch up with the log, and return the view. If the log has lost a covered batch, the view is rebuilt.
+
+        A caller that has listed the log passes its batches as ``logged``. ``only`` chooses the keys to return, before
+        their stored rows are merged.
+        """
+        logged, kept = logged or warehouse.batches(self.log), warehouse.batches(self.table)
         wanted, covered = names_of(logged), names_of(kept)
         if not wanted:
-            return self.summarise(warehouse.read(self.log, missing_ok))
+            return only(self.summarise(warehouse.read(self.log, missing_ok)))
         if covered < wanted and 0 < len(kept) < self.fold_every:
             news = warehouse.read_batches(self.log, logged, wanted - covered)
             warehouse.append(self.table, self.summarise(news), wanted - covered)
         elif covered != wanted:
             warehouse.replace({self.table: self._caught_up(warehouse, logged, kept)}, wanted)
         kept = warehouse.batches(self.table)
-        rows = warehouse.read_batches(self.table, kept, names_of(kept))
+        rows = only(warehouse.read_batches(self.table, kept, names_of(kept)))
         return rows if len(kept) == 1 else self.summarise(rows)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
