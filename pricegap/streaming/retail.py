@@ -11,15 +11,25 @@ from pricegap.operators.lookups import VISIT_DELAY, listing_matches, visit_stock
 from pricegap.operators.offers import merge_offers, single_lookups
 from pricegap.operators.timeline import slots_reaching_back
 from pricegap.sources import tables
-from pricegap.sources.tables import OFFER_LOG, OPTION_PAYLOADS, SEARCH_PAGES, STOCKED_LISTINGS
+from pricegap.sources.tables import LISTING_GRIDS, OFFER_LOG, OPTION_PAYLOADS, SEARCH_PAGES, STOCKED_LISTINGS
 from pricegap.sources.warehouse import Warehouse
-from pricegap.streaming.runner import CATCH_UP, Pace, arrivals, batch_name, run_stream, with_event_time
+from pricegap.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    arrivals,
+    batch_name,
+    run_stream,
+    state_partitions,
+    with_event_time,
+)
 from pricegap.streaming.upserts import KeyedTable
 
 LIVE_OFFERS = KeyedTable(tables.LIVE_OFFERS, ("style_key",))
 
-# The join keeps each row this many times, and spreads a busy listing over the square of it.
+# The join keeps each row at least this many times, and spreads its listing over the square of it.
 _GRID_SIDE = 4
+# Cells fall on partitions by hash, so it takes several for each partition to even them out.
+_CELLS_PER_PARTITION = 4
 
 
 def stream_offers(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
@@ -33,13 +43,29 @@ def stream_offers(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     return LIVE_OFFERS.read(warehouse)
 
 
-def stocked_listings(pages: DataFrame, payloads: DataFrame, lateness: timedelta | None = None) -> DataFrame:
+def listing_grids(payloads: DataFrame, partitions: int) -> DataFrame:
+    """The listings whose share of the visits calls for a larger grid than usual, with its ``grid_side``.
+
+    Each of them would fill more than four of the ``partitions``, so there are fewer than a quarter as many.
+    """
+    visits = payloads.where(F.isnotnull("goods_no"))
+    share = F.col("count") / visits.groupBy().count().scalar()
+    side = F.ceil(F.sqrt(share * partitions * _CELLS_PER_PARTITION)).cast("int").alias("grid_side")
+    return visits.groupBy("goods_no").count().select("goods_no", side).where(F.col("grid_side") > _GRID_SIDE)
+
+
+def stocked_listings(
+    pages: DataFrame, payloads: DataFrame, lateness: timedelta | None = None, grids: DataFrame | None = None
+) -> DataFrame:
     """Each matched search with every visit to its listing that followed in time.
 
     Both sides are parsed first, so the join's state holds a few fields and no documents. The time slot is
     part of the key, which spares each row a scan of the listing's whole past. Streams cannot split a hot key by
     themselves, so each slot is a grid too: a search takes one row of it, a visit one column, and they meet once.
+
+    ``grids`` are the :func:`listing_grids`. They place the rows in the state, so they must outlast every restart.
     """
+    grids = LISTING_GRIDS.empty(pages.sparkSession) if grids is None else grids
     searched_at, visited_at = F.col("fetched_at"), F.col("visited_at")
     matches = listing_matches(pages).select(
         "lookup_id", "style_id", "goods_no", "price", searched_at, time_slot(searched_at, VISIT_DELAY).alias("slot")
@@ -50,8 +76,8 @@ def stocked_listings(pages: DataFrame, payloads: DataFrame, lateness: timedelta
         F.col("fetched_at").alias("visited_at"),
         entry_count(sizes_where("sizes", True)).alias("available_count"),
     )
-    matches = _across_grid(matches, "lookup_id", "row", "column")
-    visits = _across_grid(visits, "visit_id", "column", "row")
+    matches = _across_grid(matches, grids, "lookup_id", "row", "column")
+    visits = _across_grid(visits, grids, "visit_id", "column", "row")
     visits = visits.withColumn("slot", slots_reaching_back(visited_at, VISIT_DELAY))
     searched, visited = F.col("searched"), F.col("visited")
     return (
@@ -62,9 +88,18 @@ def stocked_listings(pages: DataFrame, payloads: DataFrame, lateness: timedelta
     )
 
 
-def _across_grid(rows: DataFrame, by: str, chosen: str, crossed: str) -> DataFrame:
-    line = F.pmod(F.hash(by), F.lit(_GRID_SIDE)).alias(chosen)
-    return rows.select("*", line, F.explode(F.lit(list(range(_GRID_SIDE)))).alias(crossed))
+def _across_grid(rows: DataFrame, grids: DataFrame, by: str, chosen: str, crossed: str) -> DataFrame:
+    side = F.coalesce("grid_side", F.lit(_GRID_SIDE))
+    line, lines = F.pmod(F.hash(by), side).alias(chosen), F.explode(F.sequence(F.lit(0), side - 1)).alias(crossed)
+    return rows.join(F.broadcast(grids), "goods_no", "left").select(*rows.columns, line, lines)
+
+
+def _lasting_grids(warehouse: Warehouse) -> DataFrame:
+    """The grids that fitted the visits when the stream first started. One that began without any goes on so."""
+    if not warehouse.exists(LISTING_GRIDS) and not warehouse.exists(STOCKED_LISTINGS):
+        landed = warehouse.read(OPTION_PAYLOADS, missing_ok=True)
+        warehouse.replace({LISTING_GRIDS: listing_grids(landed, state_partitions(warehouse.spark))})
+    return warehouse.read(LISTING_GRIDS, missing_ok=True)
 
 
 def stream_stocked_listings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
@@ -74,5 +109,6 @@ def stream_stocked_listings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Data
         warehouse.append(STOCKED_LISTINGS, pairs, batch_name(batch_id))
 
     pages, payloads = arrivals(warehouse, SEARCH_PAGES, pace), arrivals(warehouse, OPTION_PAYLOADS, pace)
-    run_stream(stocked_listings(pages, payloads, pace.lateness), warehouse, STOCKED_LISTINGS, write, pace)
+    paired = stocked_listings(pages, payloads, pace.lateness, _lasting_grids(warehouse))
+    run_stream(paired, warehouse, STOCKED_LISTINGS, write, pace)
     return warehouse.read(STOCKED_LISTINGS, missing_ok=True)

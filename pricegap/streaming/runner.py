@@ -56,6 +56,14 @@ def batch_name(batch_id: int) -> str:
     return f"stream-{batch_id:09d}"
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many partitions a new stream's state gets, and keeps for good.
+
+    Adaptive execution cannot merge them, so one per core is a better default than Spark's 200.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def run_stream(
     rows: DataFrame,
     warehouse: Warehouse,
@@ -87,10 +95,8 @@ def run_stream(
     elif not polled:
         writer = writer.trigger(availableNow=True)
 
-    # State keeps its first number of partitions, and adaptive execution cannot merge them, so one per core
-    # is a better default than Spark's 200.
     spark = rows.sparkSession
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
     with _defaults(spark, _STATE_SETTINGS | partitions):
         query = writer.start()
     try:

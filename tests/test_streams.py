@@ -185,3 +185,25 @@ def test_searches_wait_for_their_visit_as_long_as_asked(warehouse, source, laten
         land(source, OPTION_PAYLOADS, [visit(visited, "9001", f"2026-05-{visited} 07:10", {})])
     pairs = retail.stream_stocked_listings(warehouse, Pace(files_per_batch=1, lateness=lateness))
     assert values(pairs, "lookup_id") == expected
+
+
+@pytest.mark.parametrize("partitions, expected", [(8, []), (96, [("hot", 12)]), (3000, [("hot", 64), ("warm", 20)])])
+def test_grids_grow_with_the_cluster_for_busy_listings_only(partitions, expected):
+    listings = ["hot"] * 1000 + ["warm"] * 99 + [None] * 500 + list(map(str, range(1901)))
+    visits = frame(OPTION_PAYLOADS, [{"goods_no": listing} for listing in listings])
+    assert values(retail.listing_grids(visits, partitions)) == expected
+    assert retail.listing_grids(visits.limit(0), partitions).isEmpty()
+
+
+def test_a_busy_listing_keeps_its_grid_across_a_restart(warehouse, source):
+    def land_pairs(numbers: range) -> None:
+        land(source, SEARCH_PAGES, [page(number, "A-1", "2026-05-24 07:00", card("A-1")) for number in numbers])
+        land(source, OPTION_PAYLOADS, [visit(number, "9001", "2026-05-24 07:01", {}) for number in numbers])
+
+    land_pairs(range(20))
+    retail.stream_stocked_listings(warehouse)
+    land_pairs(range(20, 40))
+    land(source, OPTION_PAYLOADS, [visit(number, "7", "2026-05-24 07:01", {}) for number in range(40, 400)])
+    pairs = values(retail.stream_stocked_listings(warehouse), "lookup_id", "visit_id")
+    assert pairs == [(lookup_id, visit_id) for lookup_id in range(40) for visit_id in range(40)]
+    assert values(warehouse.read(tables.LISTING_GRIDS)) == [("9001", 6)]
