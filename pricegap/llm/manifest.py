@@ -64,10 +64,33 @@ class Manifest:
     blocks: DataFrame
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Manifest":
+    def open(cls, spark: SparkSession, folder: str, published: str | None = None) -> "Manifest":
+        """Whoever can alter a copy can often alter its manifest too.
+
+        With the ``published`` root, a manifest is therefore refused unless it has that root and :meth:`is_whole`.
+        """
         head, entries, blocks = (spark.read.parquet(f"{folder}/{name}") for name in ("head", "entries", "blocks"))
         root, *layout = head.first()
-        return cls(root, Layout(*layout), entries, blocks)
+        manifest = cls(root, Layout(*layout), entries, blocks)
+        if published is not None and not (root == published and manifest.is_whole()):
+            raise ValueError(f"the manifest in {folder} is not the one with the root {published}")
+        return manifest
+
+    def is_whole(self) -> bool:
+        """Whether the entries are exactly the leaves under the root, found by growing the trees from them again.
+
+        A proof shows that a document belongs to the corpus, but not that none was struck from both the copy and the
+        entries. No text is read. A manifest without a root is whole if it has no entries.
+        """
+        nodes = self.entries.select("tree", "index", "leaf")
+        well_formed = F.every(F.octet_length("leaf").eqNullSafe(_HEX)) & _spans_its_count("index")
+        trees = stored(nodes.groupBy("tree").agg(F.count("*").alias("size"), well_formed.alias("sound")))
+        all_sound = F.every("sound") & _spans_its_count("tree")
+        count, largest, sound = trees.agg(F.count("*"), F.max("size"), all_sound).first()
+        if not sound:
+            return not count and self.root is None
+        *_, crown = _forest(skew_join(nodes, trees.select("tree", "size"), "tree"), count, largest, self.layout)
+        return crown.agg(F.max("subroot")).first()[0] == self.root
 
     def proofs(self) -> DataFrame:
         """Each document's ``doc_id``, ``leaf``, ``subroot`` and ``proof``.
@@ -124,10 +147,7 @@ def write_manifest(docs: DataFrame, folder: str | None = None, layout: Layout =
     entries = stored(placed.select("doc_id", "leaf", "tree", "size", index), f"{folder}/entries")
 
     count, largest = trees.agg(F.count("*"), F.max("size")).first()
-    blocks = _grow(entries.withColumnRenamed("leaf", "node"), largest or 0, layout)
-    subroots = blocks.where("block = 0").select(F.col("tree").alias("index"), F.col("subroot").alias("node"))
-    subroots = subroots.withColumns({"tree": F.lit(0).cast("bigint"), "size": F.lit(count).cast("bigint")})
-    crown = _grow(subroots, count, layout)
+    blocks, subroots, crown = _forest(entries, count, largest or 0, layout)
     onward = _with_proofs(subroots, crown, layout).select(F.col("index").alias("tree"), "proof")
     blocks = skew_join(blocks, onward, "tree").withColumn("above", F.concat("above", "proof")).drop("proof")
     stored(blocks, f"{folder}/blocks")
@@ -163,6 +183,20 @@ def _with_start(rows: DataFrame, order: list[str], amount: str) -> DataFrame:
     return running_total(rows, order, amount).select(*rows.columns, start.alias("start"))
 
 
+def _spans_its_count(name: str) -> Column:
+    """Whether a group's numbers run from 0 to one less than its number of rows, with no null among them."""
+    ends = F.min(name).eqNullSafe(0) & F.max(name).eqNullSafe(F.count("*") - 1)
+    return ends & (F.count(name) == F.count("*"))
+
+
+def _forest(entries: DataFrame, count: int, largest: int, layout: Layout) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The lowest blocks of ``count`` sources' trees, their subroots, and the lowest blocks of the tree over those."""
+    blocks = _grow(entries.withColumnRenamed("leaf", "node"), largest, layout)
+    subroots = blocks.where("block = 0").select(F.col("tree").alias("index"), F.col("subroot").alias("node"))
+    subroots = subroots.withColumns({"tree": F.lit(0).cast("bigint"), "size": F.lit(count).cast("bigint")})
+    return blocks, subroots, _grow(subroots, count, layout)
+
+
 def _grow(nodes: DataFrame, largest: int, layout: Layout) -> DataFrame:
     """The blocks over nodes with a ``tree``, its ``size`` and an ``index``, each with the way to its tree's root.
 

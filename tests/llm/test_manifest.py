@@ -1,5 +1,6 @@
 """Manifests against trees that are built node by node."""
 
+from dataclasses import replace
 from hashlib import sha256
 from itertools import batched, groupby
 
@@ -109,5 +110,30 @@ def test_the_audit_of_a_worked_example():
 
 def test_an_empty_corpus_has_no_root_and_vouches_for_nothing():
     manifest = write_manifest(documents([]))
-    assert manifest.root is None and manifest.proofs().isEmpty()
+    assert manifest.root is None and manifest.proofs().isEmpty() and manifest.is_whole()
     assert values(manifest.verify(documents([(1, "text")])), "verified") == [False]
+
+
+def test_entries_that_were_struck_added_or_altered_do_not_give_the_root():
+    manifest = write_manifest(documents(corpus({None: 1, "a": 20, "b": 3}) + [(5, "again", "b")] * 2))
+    entries, last = manifest.entries, F.expr("tree = 1 AND index = 19")
+    assert manifest.is_whole()
+    # Damage made up for the test.
+    damaged = [
+        entries.where(~last),
+        entries.where("tree != 2"),
+        entries.limit(0),
+        entries.union(entries.where(last).withColumn("index", F.lit(999))),
+        entries.union(entries.where(last).withColumns({"index": F.lit(20), "leaf": F.lit("")})),
+        entries.union(entries.where("tree = 0").withColumn("tree", F.lit(None))),
+        entries.withColumn("leaf", F.when(last, digest("forged")).otherwise(F.col("leaf"))),
+    ]
+    assert [replace(manifest, entries=rows).is_whole() for rows in damaged] == [False] * len(damaged)
+
+
+def test_only_the_manifest_with_the_published_root_opens(spark, tmp_path):
+    folder = str(tmp_path / "manifest")
+    root = write_manifest(documents(corpus({"a": 3})), folder).root
+    assert Manifest.open(spark, folder, published=root).root == root
+    with pytest.raises(ValueError, match="not the one"):
+        Manifest.open(spark, folder, published=digest("another corpus"))
