@@ -15,12 +15,13 @@ from functools import reduce
 from operator import add
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -67,6 +68,25 @@ class Whitening:
         noise = 8 * precision * variances[0] + (precision * np.abs(mean).max()) ** 2
         return cls(count, mean, np.where(variances > noise, variances, 0.0), axes * signs)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The whitening that :meth:`save` wrote, bit for bit."""
+        saved = spark.read.parquet(folder).toArrow().sort_by("number")
+        length = len(saved)
+        axes = np.array(saved["axis"].to_pylist(), float).reshape(length, length).T
+        count = saved["count"][0].as_py() if length else 0
+        return cls(count, saved["mean"].to_numpy(), saved["variance"].to_numpy(), axes)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the fit to a new folder, so that later jobs can put their vectors into the same space.
+
+        Row ``number`` has that dimension's ``mean``, and that component's ``variance`` and ``axis``.
+        """
+        length = len(self.mean)
+        figures = {"count": np.full(length, self.count), "mean": self.mean, "variance": self.variances}
+        axes = pa.array(list(self.axes.T), pa.list_(pa.float64()))
+        spark.createDataFrame(pa.table({"number": np.arange(length), **figures, "axis": axes})).write.parquet(folder)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of all variance; 0 if there is none."""
