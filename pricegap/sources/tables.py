@@ -374,7 +374,7 @@ SAVED_STATES = Table(
     },
 )
 
-# By how many sizes each monitor cycle changed what is watched of a product. A product's rows add up to its watched keys.
+# One row per product and monitor cycle that changed its number of watched sizes. Its rows add up to that number.
 WATCHED_PRODUCTS = Table("watched_products", _typed("bigint", "spu_id", "key_count"))
 
 # One row per change in the price history that has been announced.
