@@ -1,6 +1,8 @@
 """Joins and per-key choices that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pricegap.session import task_count
 
 Keys = str | Sequence[str]
 
+GRIDS_PER_TASK = 16
+
 _ID_LANES = 1 << 16
 
 
@@ -79,27 +83,45 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Keys, spread_by: str, ti
 def grid_join(left: DataFrame, right: DataFrame, keys: Keys, how: str = "inner", tile_rows: int = 128) -> DataFrame:
     """An inner or left :func:`tiled_join` for when either side, or both, may be the large one.
 
-    Both sides of a key are dealt into tiles, and each pair of a left and a right tile is a cell that goes to some
-    task. A side gets no more tiles than it takes to keep all tasks busy, which bounds the copies of the other.
+    Both sides of a hot key are dealt into tiles, and each pair of a left and a right tile is a cell that goes to some
+    task. Any other key is a single cell. The hot keys' grids are broadcast, so each side is shuffled only to its cells.
     """
     names, tasks = key_list(keys), task_count(left)
-    sides = left.select(*names, F.lit("left").alias("_side")).union(right.select(*names, F.lit("right")))
-    # The generator keeps the joins' null checks out of the scans, so that counting reuses each side's own shuffles.
-    sides = sides.select(F.inline(F.array(F.struct("*"))))
-    counts = {side: F.ceil(F.count_if(F.col("_side") == side) / tile_rows) for side in ("left", "right")}
-    grids = sides.groupBy(*names).agg(*(F.least(counts[side], F.lit(4 * tasks)).alias(f"_{side}s") for side in counts))
-    grids = grids.where("_lefts > 1 OR _rights > 1")
+    has_key = reduce(and_, map(F.isnotnull, names))
+    # Spark would add these filters for the join alone. With them on both uses, counting reuses each side's shuffles.
+    left, right = left.where(has_key) if how == "inner" else left, right.where(has_key)
+    grids = F.broadcast(hot_grids(left, right, names, tile_rows))
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         # A row without a key matches nothing, so any tile will do for it.
-        unsplit = F.when(F.exists(F.array(*map(F.isnull, names)), lambda missing: missing), tasks).otherwise(1)
-        tile = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}s", unsplit))
+        tile = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}s", F.when(has_key, 1).otherwise(tasks)))
         visited = F.explode(F.sequence(F.lit(0), F.greatest(f"{other}s", F.lit(1)) - 1))
-        cells = skew_join(rows, grids, names, "left").select(*rows.columns, tile.alias(own), visited.alias(other))
-        return cells.repartition(tasks, *names, "_left", "_right")
+        cells = rows.join(grids, names, "left").select("*", tile.alias(own), visited.alias(other)).drop(f"{own}s")
+        return cells.repartition(tasks, *cell)
 
     cell = [*names, "_left", "_right"]
-    return in_cells(left, "_left", "_right").join(in_cells(right, "_right", "_left"), cell, how).drop("_left", "_right")
+    pairs = in_cells(left, "_left", "_right").join(in_cells(right, "_right", "_left"), cell, how)
+    if how == "left":
+        # Equal rows share a tile, so others can be empty. Finding nothing in one of those does not leave a row alone.
+        pairs = pairs.where(F.isnotnull("_lefts") | (F.coalesce("_rights", F.lit(0)) == 0))
+    return pairs.drop("_left", "_right", "_lefts", "_rights")
+
+
+def hot_grids(left: DataFrame, right: DataFrame, keys: Keys, tile_rows: int) -> DataFrame:
+    """The keys that a join must split, with their numbers of tiles ``_lefts`` and ``_rights``.
+
+    Of the keys that hash to one task, these are the ``GRIDS_PER_TASK`` with the most work, so their number does not
+    grow with the data. Each other key is lighter than all of those, and so only a small part of one task's share.
+    A side gets no more tiles than it takes to keep all tasks busy, which bounds the copies of the other.
+    """
+    names, tasks = key_list(keys), task_count(left)
+    sides = left.select(*names, F.lit("left").alias("_side")).union(right.select(*names, F.lit("right")))
+    counts = {side: F.count_if(F.col("_side") == side) for side in ("left", "right")}
+    tiles = (F.least(F.ceil(count / tile_rows), F.lit(4 * tasks)).alias(f"_{side}s") for side, count in counts.items())
+    work = (counts["left"] + 1.0) * (counts["right"] + 1.0)
+    grids = sides.groupBy(*names).agg(*tiles, work.alias("_work")).where("_lefts > 1 OR _rights > 1")
+    by_task = grids.withColumn("_task", F.pmod(F.hash(*names), F.lit(tasks)))
+    return top_per(by_task, "_task", GRIDS_PER_TASK, F.desc("_work"), *names).select(*names, "_lefts", "_rights")
 
 
 def with_new_ids(rows: DataFrame, name: str, unique_by: Keys, stored: DataFrame) -> DataFrame:

@@ -115,6 +115,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_nodes(rows: DataFrame) -> list:
+    """The operators that collecting ``rows`` ran, without those below an exchange that was reused."""
+
+    def below(node) -> list:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = map(node.children().apply, range(node.children().size()))
+        return [node, *(found for child in children for found in below(child))]
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def scans_run(spark: SparkSession):
     """A list that gets, when the block ends, the first path of every file scan that its queries ran."""
