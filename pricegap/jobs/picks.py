@@ -13,17 +13,30 @@ from pricegap.functions.records import or_zero
 from pricegap.functions.times import wall_clock
 from pricegap.jobs.layout import catalog_with_offers
 from pricegap.jobs.offers import OFFER_VIEW
-from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, build_feed, in_display_order
+from pricegap.operators.feed import LISTING_URL, MARKET_SEARCH_URL, build_feed, in_display_order, listing_names
 from pricegap.operators.pick_log import brand_summary, picks_per_day
 from pricegap.operators.picks import worth_buying
 from pricegap.operators.sketches import daily_pick_sketches
 from pricegap.operators.skew import with_new_ids
 from pricegap.session import observed
-from pricegap.sources.tables import FEED, FEED_DATES, FEED_STATUS, OFFER_LOG, PICK_LOG, PICK_SKETCHES, PICK_SUMMARIES
+from pricegap.sources.tables import (
+    FEED,
+    FEED_DATES,
+    FEED_STATUS,
+    LISTING_NAMES,
+    OFFER_LOG,
+    PICK_LOG,
+    PICK_SKETCHES,
+    PICK_SUMMARIES,
+)
+from pricegap.sources.views import View
 from pricegap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Every name that each listing has had. Publishing the feed keeps this up to date.
+NAME_VIEW = View(LISTING_NAMES, OFFER_LOG, listing_names)
+
 
 @dataclass(frozen=True)
 class PickReport:
@@ -76,10 +89,11 @@ def publish_feed(
 ) -> FeedReport:
     """Replace the dashboard's feed, its counts per date and its time of publication (by default now) together.
 
-    The feed is JSON lines. Read in order of their names, its files are in display order.
+    The feed is JSON lines. Read in order of their names, its files are in display order. Of the offer log, only the
+    batches that came since the last publication are read.
     """
     pick_log = warehouse.read(PICK_LOG, missing_ok=True)
-    feed = build_feed(pick_log, warehouse.read(OFFER_LOG), market_url, listing_url)
+    feed = build_feed(pick_log, NAME_VIEW.refresh(warehouse), market_url, listing_url)
     published_at = published_at or datetime.now()
     time = F.lit(f"{published_at:%Y-%m-%d %H:%M:%S}").alias("published_at")
     status = warehouse.spark.range(1, numPartitions=1).select(time)

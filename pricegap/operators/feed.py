@@ -41,17 +41,21 @@ class Search:
         return condition
 
 
+def listing_names(offer_log: DataFrame) -> DataFrame:
+    """Each ``goods_no`` with every ``product_name`` that it has had, from log rows or from earlier results."""
+    return offer_log.select("goods_no", "product_name").where(F.isnotnull("goods_no")).distinct()
+
+
 def build_feed(
-    pick_log: DataFrame, offer_log: DataFrame, market_url: str = MARKET_SEARCH_URL, listing_url: str = LISTING_URL
+    pick_log: DataFrame, names: DataFrame, market_url: str = MARKET_SEARCH_URL, listing_url: str = LISTING_URL
 ) -> DataFrame:
-    """The distinct picks of each day under every name that their listing has had, with links and no nulls.
+    """The distinct picks of each day under each of their :func:`listing_names`, with links and no nulls.
 
-    Both sides are made distinct before they meet, so reruns and repeated lookups never multiply.
+    Both sides are distinct before they meet, so reruns and repeated lookups never multiply.
     """
     picks = pick_log.select(*_PICK_COLUMNS, day_of("snapshot_at").alias("snap_date")).distinct()
-    names = offer_log.select("goods_no", F.col("product_name").alias("offer_name")).distinct()
     return (
-        grid_join(picks, names, "goods_no", "left")
+        grid_join(picks, names.withColumnRenamed("product_name", "offer_name"), "goods_no", "left")
         .fillna("")
         .fillna(0)
         .fillna(False)

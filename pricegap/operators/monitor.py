@@ -27,14 +27,9 @@ KEY = ["spu_id", "size_kr"]
 CYCLE = [*KEY, "observed_at"]
 
 
-def latest_states(history: DataFrame) -> DataFrame:
-    """The newest history row of each product and size."""
-    return first_per(history.where(F.col("size_kr").isNotNull()), KEY, F.desc("snapshot_at"), F.desc("seq"))
-
-
 def saved_states(history: DataFrame) -> DataFrame:
     """Per product and size, the newest state and the ``highest_seq``, from history rows or from earlier results."""
-    newest = F.max(F.struct("snapshot_at", "seq", *STATE_FIELDS)).alias("newest")
+    newest = F.max(F.struct("snapshot_at", "seq", *STATE_FIELDS, "goods_no")).alias("newest")
     highest = F.max("highest_seq" if "highest_seq" in history.columns else "seq").alias("highest_seq")
     return history.groupBy(*KEY).agg(newest, highest).select(*KEY, "newest.*", "highest_seq")
 

@@ -1,30 +1,37 @@
 """Queries on changes in price and stock."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricegap.functions.changes import PREVIOUS_FIELDS, STATE_FIELDS, change_message, is_change
 from pricegap.jobs import monitor as jobs
+from pricegap.jobs.offers import OFFER_VIEW
 from pricegap.operators import monitor, picks
 from pricegap.operators.monitor import CYCLE, KEY
-from pricegap.operators.offers import current_offers
-from pricegap.sources.tables import OBSERVATIONS, OFFER_LOG, PRICE_HISTORY, PRODUCTS, VARIANTS
+from pricegap.sources.tables import OBSERVATIONS, PRICE_HISTORY, PRODUCTS, VARIANTS
 from pricegap.sources.warehouse import Source, Warehouse, read
 
 
 def market_intersection(spark: SparkSession, source: Source) -> DataFrame:
     """What the monitor watches: the sized variants that both markets carry."""
-    products, variants, offer_log = (read(spark, source, table) for table in (PRODUCTS, VARIANTS, OFFER_LOG))
+    products, variants = (read(spark, source, table) for table in (PRODUCTS, VARIANTS))
     item = ("sku_id", "spu_id", "style_id", "brand", "item_name", "size_kr")
-    return picks.market_intersection(products, variants, current_offers(offer_log)).select(
+    return picks.market_intersection(products, variants, OFFER_VIEW.of(spark, source)).select(
         *item, "cn_lowest", "est_payout", "goods_no", "offer_price", "in_stock"
     )
 
 
-def latest_price_state(spark: SparkSession, source: Source) -> DataFrame:
-    """The state that the next cycle will compare each product and size with."""
-    states = monitor.latest_states(read(spark, source, PRICE_HISTORY))
+def latest_price_state(spark: SparkSession, source: Source, products: Sequence[int | str] = ()) -> DataFrame:
+    """The state that the next cycle will compare each product and size with, for all ``products`` or the given ids.
+
+    Where a monitor runs, this reads its saved states and the history's newest batches, not the whole history.
+    """
+    states = jobs.STATE_VIEW.of(spark, source).where(F.isnotnull("size_kr"))
+    if products:
+        states = states.where(F.col("spu_id").isin(*map(int, products)))
     return states.select(*KEY, "seq", "snapshot_at", "goods_no", *STATE_FIELDS)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricegap.functions.money import margins, pick_reason
 from pricegap.jobs import layout
 from pricegap.jobs import picks as jobs
+from pricegap.jobs.offers import OFFER_VIEW
 from pricegap.operators import feed, offers, pick_log, picks, sketches
 from pricegap.operators.timeline import latest_day
 from pricegap.session import checkpoint
@@ -32,7 +33,7 @@ def bucketed_picks(spark: SparkSession, source: Source, shard_rows: int = layout
     """Store a bucketed copy of the catalog, and return :func:`current_picks` from it without shuffling a variant."""
     warehouse = Warehouse.scratch(spark, source)
     layout.bucket_catalog(warehouse, shard_rows=shard_rows)
-    offered = layout.catalog_with_offers(warehouse, offers.current_offers(warehouse.read(OFFER_LOG)))
+    offered = layout.catalog_with_offers(warehouse, OFFER_VIEW.of(spark, source))
     return picks.worth_buying(offered).select(*_PICK, pick_reason().alias("pick_reason"))
 
 
@@ -43,7 +44,7 @@ def pick_run(spark: SparkSession, source: Source) -> DataFrame:
 
 def pick_dry_run(spark: SparkSession, source: Source) -> DataFrame:
     """How many picks there would be at fees from 30% down to nothing."""
-    return picks.count_at_fee_levels(*_catalog(spark, source), offers.current_offers(read(spark, source, OFFER_LOG)))
+    return picks.count_at_fee_levels(*_catalog(spark, source), OFFER_VIEW.of(spark, source))
 
 
 def picks_over_offer_log(spark: SparkSession, source: Source) -> DataFrame:
@@ -160,8 +161,8 @@ def _catalog(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]
 
 
 def _current(spark: SparkSession, source: Source) -> DataFrame:
-    return picks.find_picks(*_catalog(spark, source), offers.current_offers(read(spark, source, OFFER_LOG)))
+    return picks.find_picks(*_catalog(spark, source), OFFER_VIEW.of(spark, source))
 
 
 def _feed(spark: SparkSession, source: Source) -> DataFrame:
-    return feed.build_feed(read(spark, source, PICK_LOG), read(spark, source, OFFER_LOG))
+    return feed.build_feed(read(spark, source, PICK_LOG), jobs.NAME_VIEW.of(spark, source))

@@ -253,6 +253,8 @@ WATCHED_OFFERS = Table(
     },
 )
 
+LISTING_NAMES = Table("listing_names", _typed("string", "goods_no", "product_name"))
+
 LIVE_OFFERS = StreamTable("live_offers", {**OFFERS.columns, "lookup_count": "bigint"})
 
 # One row per matched search and visit that followed it.
@@ -370,6 +372,7 @@ SAVED_STATES = Table(
         "snapshot_at": TIME,
         **_typed("bigint", "seq", "cn_lowest", "offer_price"),
         "in_stock": "boolean",
+        "goods_no": "string",
         "highest_seq": "bigint",
     },
 )

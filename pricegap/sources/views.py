@@ -3,10 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricegap.sources.tables import Table
-from pricegap.sources.warehouse import Batch, Warehouse, names_of
+from pricegap.sources.warehouse import Batch, Source, Warehouse, names_of
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -25,6 +25,7 @@ class View:
     the log changes nothing.
 
     A refresh appends the summary of the unseen batches. After ``fold_every`` of those, all are rewritten as one.
+    Each file is sorted by the table's first column, so a filter on that reads only the pages that can hold its keys.
     """
 
     table: Table
@@ -50,9 +51,9 @@ class View:
             return only(self.summarise(warehouse.read(self.log, missing_ok)))
         if covered < wanted and 0 < len(kept) < self.fold_every:
             news = warehouse.read_batches(self.log, logged, wanted - covered)
-            warehouse.append(self.table, self.summarise(news), wanted - covered)
+            warehouse.append(self.table, self._sorted(self.summarise(news)), wanted - covered)
         elif covered != wanted:
-            warehouse.replace({self.table: self._caught_up(warehouse, logged, kept)}, wanted)
+            warehouse.replace({self.table: self._sorted(self._caught_up(warehouse, logged, kept))}, wanted)
         kept = warehouse.batches(self.table)
         rows = only(warehouse.read_batches(self.table, kept, names_of(kept)))
         return rows if len(kept) == 1 else self.summarise(rows)
@@ -64,6 +65,13 @@ class View:
             return self.summarise(warehouse.read(self.log))
         return self._caught_up(warehouse, warehouse.batches(self.log), kept)
 
+    def of(self, spark: SparkSession, source: Source) -> DataFrame:
+        """:meth:`read` for any query's source. An input folder keeps no view, so its whole log is summarised."""
+        return self.read(source) if isinstance(source, Warehouse) else self.summarise(self.log.read(spark, source))
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(next(iter(self.table.columns)))
+
     def _caught_up(self, warehouse: Warehouse, logged: list[Batch], kept: list[Batch]) -> DataFrame:
         wanted = names_of(logged)
         usable = names_of(kept) if names_of(kept) <= wanted else frozenset()

@@ -16,7 +16,7 @@ from pricegap.plans.picks import picks_over_offer_log
 from pricegap.sources.tables import OFFER_LOG, OPTION_PAYLOADS, PICK_LOG, PRODUCTS, SEARCH_PAGES, VARIANTS
 from pricegap.streaming.retail import stream_stocked_listings
 from tests.samples import card, offer, page, visit
-from tests.support import assert_same_rows, at, data_dir, frame, land, physical_plan, settings, values
+from tests.support import assert_same_rows, at, data_dir, executed_nodes, frame, land, physical_plan, settings, values
 
 EVENTS = "key bigint, time timestamp_ntz, seq bigint, amount bigint"
 
@@ -89,6 +89,21 @@ def test_grid_join_equals_a_plain_join(how):
     assert values(skew.grid_join(left, right, "key", how, tile_rows=4)) == values(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_only_the_heaviest_keys_get_a_grid_and_the_others_lose_no_pair(spark, how):
+    left = frame("key bigint, a bigint", [(n % 3 and n % 500, n) for n in range(6000)] + [(None, 1)])
+    right = frame("key bigint, b bigint", [(n % 450 if n % 4 else 499, n) for n in range(1800)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        split = values(skew.hot_grids(left, right, "key", tile_rows=2), "key")
+        assert values(skew.grid_join(left, right, "key", how, tile_rows=2)) == values(left.join(right, "key", how))
+    assert len(split) == 2 * skew.GRIDS_PER_TASK and {0, 499} < set(split)
+
+
+def test_a_tile_that_repeated_rows_leave_empty_adds_no_unmatched_row():
+    left, right = frame("key bigint, a bigint", [(1, 10), (2, 20)]), frame("key bigint, b bigint", [(1, 7)] * 300)
+    assert values(skew.grid_join(left, right, "key", "left")) == [(1, 10, 7)] * 300 + [(2, 20, None)]
+
+
 def assert_spread(counts: list[int], total: int) -> None:
     assert sum(counts) == total and max(counts) < total / 5
 
@@ -110,15 +125,29 @@ def test_the_feed_rows_of_a_much_renamed_listing_come_from_many_tasks(spark):
     picks = frame(PICK_LOG, [{"spu_id": number, "goods_no": "9001"} for number in range(5000)])
     names = frame(OFFER_LOG, [offer(seq, "A", "2026-05-24", product_name=f"Name {seq}") for seq in range(300)])
     with settings(spark, SMALL_PARTITIONS):
-        assert_spread(rows_per_task(feed.build_feed(picks, names)), 5000 * 300)
+        assert_spread(rows_per_task(feed.build_feed(picks, feed.listing_names(names))), 5000 * 300)
+
+
+def given_feed(spark, tables: str):
+    picks, offers = (table.read(spark, data_dir(tables)) for table in (PICK_LOG, OFFER_LOG))
+    return feed.build_feed(picks, feed.listing_names(offers))
 
 
 def test_the_feed_scans_the_pick_log_once(spark):
-    rows = feed.build_feed(*(table.read(spark, data_dir("sf0.001")) for table in (PICK_LOG, OFFER_LOG)))
+    rows = given_feed(spark, "sf0.001")
     rows.collect()
     assert physical_plan(rows).split("== Initial Plan ==")[0].count("FileScan parquet [spu_id") == 1
 
 
+def test_the_feed_reads_each_log_once_and_shuffles_picks_only_to_merge_and_to_join_them(spark):
+    with settings(spark, SMALL_PARTITIONS):
+        rows = given_feed(spark, "sf0.1")
+        rows.collect()
+    nodes = executed_nodes(rows)
+    assert sum(node.nodeName().startswith("Scan") for node in nodes) == 2
+    assert sum(node.nodeName() == "Exchange" and "snap_date" in node.schemaString() for node in nodes) == 2
+
+
 def test_the_streamed_pairs_of_a_busy_listing_come_from_many_tasks(spark, warehouse, source):
     land(source, SEARCH_PAGES, [page(number, "A-1", "2026-05-24 07:00", card("A-1")) for number in range(400)])
     land(source, OPTION_PAYLOADS, [visit(number, "9001", "2026-05-24 07:01", {}) for number in range(400)])
