@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pricegap.operators.pick_log import brand_summary, picks_per_day
 from pricegap.operators.picks import worth_buying
 from pricegap.operators.sketches import daily_pick_sketches
 from pricegap.operators.skew import with_new_ids
-from pricegap.session import observed
+from pricegap.session import observed, side_by_side
 from pricegap.sources.tables import (
     FEED,
     FEED_DATES,
@@ -93,12 +94,14 @@ def publish_feed(
     batches that came since the last publication are read.
     """
     pick_log = warehouse.read(PICK_LOG, missing_ok=True)
-    feed = build_feed(pick_log, NAME_VIEW.refresh(warehouse), market_url, listing_url)
+    feed = build_feed(pick_log, NAME_VIEW.read(warehouse), market_url, listing_url)
     published_at = published_at or datetime.now()
     time = F.lit(f"{published_at:%Y-%m-%d %H:%M:%S}").alias("published_at")
     status = warehouse.spark.range(1, numPartitions=1).select(time)
     feed, written = observed(in_display_order(feed), rows=F.count("*"))
-    warehouse.replace({FEED: feed, FEED_DATES: picks_per_day(pick_log), FEED_STATUS: status})
+    publish = partial(warehouse.replace, {FEED: feed, FEED_DATES: picks_per_day(pick_log), FEED_STATUS: status})
+    # Only the next publication gains from the stored names, so this one does not wait for them to start.
+    side_by_side(warehouse.spark, [publish, partial(NAME_VIEW.refresh, warehouse)])
     report = FeedReport(warehouse.location(FEED), written()["rows"], published_at)
     log.info("%s", report)
     return report
