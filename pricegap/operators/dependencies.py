@@ -5,15 +5,19 @@ stripped from it. Refining a determinant's classes by a dependent column shows h
 dependency to hold: in each class, all but the largest part.
 
 Those figures add up over classes. So a row travels once per column, to its class, where a task refines it for all
-candidates with that column, instead of once per candidate. Only where every column of a determinant has a *hot* class,
-too large for a task, are the parts counted by aggregation instead.
+candidates with that column, instead of once per candidate. Where every column of a determinant has a *hot* class, too
+large for a task, a part is counted in its dependent's class instead, or by aggregation if that is hot as well.
+
+The number of tasks follows the number of cells, so that a task holds about as much of a large table as of a small one.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegap.operators.skew import skew_join
@@ -25,6 +29,13 @@ ship_with_tasks(__name__)
 _CANDIDATE = ["one", "other", "dependent"]
 # ``fellows`` counts the rows that are not the first of their determinant's class.
 _FIGURES = ["fellows", "violating_groups", "violating_rows"]
+# A determinant's hot classes, and how many of their common rows agree on one dependent value.
+_HOT_PART = ["one_code", "other_code", "size"]
+
+_BLOCK_BITS = 14
+_CODED_CELLS_PER_TASK = 1 << 20
+# Fewer, because a cell travels to its class with the codes of its whole row.
+_REFINED_CELLS_PER_TASK = 1 << 18
 
 
 def approximate_dependencies(
@@ -38,9 +49,18 @@ def approximate_dependencies(
     ``task_rows`` is hot, which changes no result.
     """
     columns, (one, other, dependent) = sorted(columns), map(F.col, _CANDIDATE)
-    coded = set_aside(_class_codes(rows.where(F.isnotnull(within)), within, columns, task_rows))
-    sizes = coded.groupBy("part").agg(F.count("*").alias("row_count"))
-    shares = _refine_in_tasks(coded, sizes, task_rows).unionByName(_refine_hot_classes(coded))
+    numbered = _number_rows(rows.where(F.isnotnull(within)), within, columns)
+    sizes = set_aside(numbered.groupBy("part").agg(F.count("*").alias("row_count")))
+    cell_count = (sizes.agg(F.sum("row_count")).first()[0] or 0) * len(columns)
+
+    def tasks(cells_per_task: int) -> int:
+        return max(task_count(rows), cell_count // cells_per_task + 1)
+
+    # A checkpoint keeps the partitions, whereas a scan would pack many of their small files into one task.
+    coded = checkpoint(_class_codes(skew_join(numbered, sizes, "part"), task_rows, tasks(_CODED_CELLS_PER_TASK)))
+    refined = set_aside(_refine_in_tasks(coded, task_rows, tasks(_REFINED_CELLS_PER_TASK)))
+    parts = _count_hot_parts(coded).unionByName(refined.where("size > 0").drop(*_FIGURES))
+    shares = refined.where("size = 0").drop(*_HOT_PART).unionByName(_refine_hot_classes(parts, len(columns)))
     totals = shares.groupBy("part", *_CANDIDATE).agg(*(F.sum(name).alias(name) for name in _FIGURES))
 
     candidates = sizes
@@ -62,79 +82,143 @@ def approximate_dependencies(
     )
 
 
-def _class_codes(rows: DataFrame, within: str, columns: Sequence[str], task_rows: int) -> DataFrame:
-    """Each row's ``part``, and in ``codes`` its class in every column.
+def _number_rows(rows: DataFrame, within: str, columns: Sequence[str]) -> DataFrame:
+    """Each row's ``part``, its ``values`` as texts that are never null, and a positive ``row`` number."""
+    values = F.array(*(F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in columns))
+    # A checkpoint, so that no retried task can number the rows differently.
+    return checkpoint(rows.select(within, values, F.monotonically_increasing_id() + 1)).toDF("part", "values", "row")
+
+
+def _class_codes(numbered: DataFrame, task_rows: int, tasks: int) -> DataFrame:
+    """Each row's ``part`` and its ``row_count``, and in ``codes`` the row's class in every column.
 
     A class is known by the number of its first row, negated if it is hot. A row that is alone in its class has 0.
+    Rows stay together in blocks, which look up each of their values once, however often they have it.
     """
-    values = F.array(*(F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in columns))
-    # A checkpoint, so that no retried task can number the rows differently.
-    numbered = checkpoint(rows.select(within, values, F.monotonically_increasing_id() + 1))
-    cells = numbered.toDF("part", "values", "row").select("part", "row", F.posexplode("values").alias("place", "value"))
-    code = F.when(F.count("*") > task_rows, -F.min("row")).when(F.count("*") > 1, F.min("row"))
-    classes = cells.groupBy("part", "place", "value").agg(code.alias("code")).where(F.isnotnull("code"))
-    codes = (F.max(F.when(F.col("place") == place, F.col("code"))) for place in range(len(columns)))
-    return (
-        skew_join(cells, classes, ["part", "place", "value"], "left")
-        .groupBy("part", "row")
-        .agg(F.array(*(F.coalesce(code, F.lit(0)) for code in codes)).alias("codes"))
-        .drop("row")
+    block, same_value = ["part", "block"], ["part", "place", "value"]
+    blocks = numbered.withColumn("block", F.shiftright("row", _BLOCK_BITS)).repartition(tasks, *block)
+    whole = Window.partitionBy(*same_value)
+    classes = (
+        blocks.select("*", F.posexplode("values").alias("place", "value"))
+        .groupBy(*block, "place", "value")
+        .agg(F.count("*").alias("size"), F.min("row").alias("first"))
+        .repartition(tasks, *same_value)
+        .withColumns({"size": F.sum("size").over(whole), "first": F.min("first").over(whole)})
+        .where("size > 1")
+        .select(*block, "place", "value", F.expr(f"IF(size > {task_rows}, -first, first) AS code"))
+        .toDF("class_part", "class_block", "place", "value", "code")
+        .repartition(tasks, "class_part", "class_block")
     )
+    schema = f"part {dict(numbered.dtypes)['part']}, row_count bigint, codes array<bigint>"
+    return blocks.groupBy(*block).cogroup(classes.groupBy("class_part", "class_block")).applyInArrow(_code, schema)
 
 
-def _refine_in_tasks(coded: DataFrame, sizes: DataFrame, task_rows: int) -> DataFrame:
-    """Figures for the classes that are not hot, which are dealt by column into groups of about ``task_rows``."""
+def _refine_in_tasks(coded: DataFrame, task_rows: int, tasks: int) -> DataFrame:
+    """Refine the classes that are not hot, which are dealt by column into groups of about ``task_rows``.
+
+    A row has either a candidate's figures or, with a ``size`` above 0, a group's largest part of some hot classes.
+    """
     group = F.pmod(F.xxhash64("code"), F.ceil(F.col("row_count") / task_rows)).alias("group")
-    dealt = skew_join(coded, sizes, "part").select("*", F.posexplode("codes").alias("place", "code")).where("code > 0")
+    dealt = coded.select("*", F.posexplode("codes").alias("place", "code")).where("code > 0")
     # Refining costs far more than these narrow rows suggest, so they must not be merged into few tasks.
-    dealt = dealt.select("part", "place", group, "codes").repartition(task_count(coded), "part", "place", "group")
-    schema = ", ".join(f"{name} bigint" for name in _CANDIDATE + _FIGURES) + f", part {dict(coded.dtypes)['part']}"
-    return dealt.groupBy("part", "place", "group").applyInArrow(_refine_group, schema)
+    dealt = dealt.select("part", "place", group, "codes").repartition(tasks, "part", "place", "group")
+    schema = ", ".join(f"{name} bigint" for name in _CANDIDATE + _FIGURES + _HOT_PART)
+    schema += f", part {dict(coded.dtypes)['part']}"
+    return dealt.groupBy("group", "place", "part").applyInArrow(_refine_group, schema)
+
 
+def _count_hot_parts(coded: DataFrame) -> DataFrame:
+    """The ``size`` of each part whose determinant and dependent have only hot classes, reduced before the shuffle.
 
-def _refine_hot_classes(coded: DataFrame) -> DataFrame:
-    """Figures for the rows and determinants whose classes are all hot. Each step is reduced before its shuffle."""
-    determined = ["part", *_CANDIDATE, "one_code", "other_code"]
+    Three classes are counted together once, and then each takes its turn as the dependent. They need not differ, so
+    the determinant's whole class is among the parts.
+    """
+    hot = F.expr("filter(transform(codes, (code, place) -> struct(place, code)), cell -> cell.code < 0)")
+    turns = F.expr("stack(3, a, b, c, a_code, b_code, a, c, b, a_code, c_code, b, c, a, b_code, c_code)")
+    return (
+        coded.select("part", hot.alias("hot"))
+        .select("*", F.inline("hot").alias("a", "a_code"))
+        .select("*", F.inline("hot").alias("b", "b_code"))
+        .where("a <= b")
+        .select("*", F.inline("hot").alias("c", "c_code"))
+        .where("b <= c")
+        .groupBy("part", "a", "b", "c", "a_code", "b_code", "c_code")
+        .agg(F.count("*").alias("size"))
+        .select("part", turns.alias(*_CANDIDATE, "one_code", "other_code"), "size")
+    )
+
+
+def _refine_hot_classes(parts: DataFrame, width: int) -> DataFrame:
+    """Figures for the determinants whose classes are all hot. A dependent without ``parts`` has only single rows."""
+    sizes = (F.max(F.when(F.col("dependent") == place, F.col("size")).otherwise(1)) for place in range(width))
     return (
-        coded.select("*", F.posexplode("codes").alias("one", "one_code"))
-        .where("one_code < 0")
-        .select("*", F.posexplode("codes").alias("other", "other_code"))
-        .where("other_code < 0 AND one <= other")
-        .select("*", F.posexplode("codes").alias("dependent", "code"))
+        parts.groupBy("part", "one", "other", "one_code", "other_code")
+        .agg(F.max("size").alias("size"), F.array(*sizes).alias("sizes"))
+        .select("*", F.posexplode("sizes").alias("dependent", "largest"))
         .where("dependent NOT IN (one, other)")
-        .groupBy(*determined, "code")
-        .count()
-        .groupBy(*determined)
-        .agg(F.expr("sum(count) AS size"), F.expr("max(IF(code = 0, 1, count)) AS largest"))
         .withColumns({"fellows": F.expr("size - 1"), "violating_rows": F.expr("size - largest")})
         .withColumn("violating_groups", F.least("violating_rows", F.lit(1)))
         .select("part", *_CANDIDATE, *_FIGURES)
     )
 
 
+def _code(rows: pa.Table, classes: pa.Table) -> pa.Table:
+    """One block's rows, with the codes of their ``classes`` in place of their values."""
+
+    def column(place: int) -> np.ndarray:
+        own = classes.filter(pc.equal(classes["place"], place))
+        found = pc.index_in(pc.list_element(rows["values"], place), own["value"].combine_chunks())
+        return own["code"].combine_chunks().take(found).fill_null(0).to_numpy()
+
+    width = len(rows["values"][0])
+    codes = np.column_stack([column(place) for place in range(width)]).ravel()
+    starts = np.arange(0, len(codes) + 1, width)
+    return rows.select(["part", "row_count"]).append_column("codes", pa.ListArray.from_arrays(starts, codes))
+
+
 def _refine_group(rows: pa.Table) -> pa.Table:
-    codes = rows["codes"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T
-    found = np.array(list(_refinements(codes, rows["place"][0].as_py())), np.int64).reshape(-1, 6)
-    figures = pa.table(dict(zip(_CANDIDATE + _FIGURES, found.T)))
+    codes, place = rows["codes"].combine_chunks().flatten().to_numpy(), rows["place"][0].as_py()
+    codes = np.ascontiguousarray(codes.reshape(len(rows), -1).T)
+    alone = len(rows) + np.arange(len(rows))
+    numbers = [np.where(column, np.unique(column, return_inverse=True)[1], alone) for column in codes]
+    names = _CANDIDATE + _FIGURES + _HOT_PART
+    found = [*_refinements(codes, numbers, place), *_largest_hot_parts(codes, numbers, place)]
+    figures = pa.table(dict(zip(names, np.array(found, np.int64).reshape(-1, len(names)).T)))
     return figures.append_column("part", pa.repeat(rows["part"][0], len(found)))
 
 
-def _refinements(codes: np.ndarray, place: int) -> Iterator[tuple]:
+def _refinements(codes: np.ndarray, numbers: list[np.ndarray], place: int) -> Iterator[tuple]:
     """Candidates and their figures, over whole classes of the column at ``place``.
 
     A pair of columns is seen to under its first one, except in the rows where that has a hot class.
     """
-    count = codes.shape[1]
-    alone = count + np.arange(count)
-    numbers = [np.where(column, np.unique(column, return_inverse=True)[1], alone) for column in codes]
+    scale = 2 * codes.shape[1]
     for partner, partner_codes in enumerate(codes):
         members = np.flatnonzero(partner_codes < 0 if partner < place else partner_codes)
-        pairs = numbers[place][members] * 2 * count + numbers[partner][members]
+        pairs = numbers[place][members] * scale + numbers[partner][members]
         _, classes, sizes = np.unique(pairs, return_inverse=True, return_counts=True)
         shared = sizes[classes] > 1
         members, classes, sizes = members[shared], classes[shared], sizes[sizes > 1]
         for dependent in set(range(len(codes))) - {place, partner} if len(sizes) else ():
-            parts, part_sizes = np.unique(classes * 2 * count + numbers[dependent][members], return_counts=True)
-            firsts = np.flatnonzero(np.diff(parts // (2 * count), prepend=-1))
-            excess = sizes - np.maximum.reduceat(part_sizes, firsts)
-            yield *sorted((place, partner)), dependent, (sizes - 1).sum(), np.count_nonzero(excess), excess.sum()
+            excess = sizes - _largest_parts(classes, numbers[dependent][members], scale)
+            figures = (sizes - 1).sum(), np.count_nonzero(excess), excess.sum()
+            yield *sorted((place, partner)), dependent, *figures, 0, 0, 0
+
+
+def _largest_hot_parts(codes: np.ndarray, numbers: list[np.ndarray], place: int) -> Iterator[tuple]:
+    """For determinants whose classes are all hot, the most rows that share a class at ``place``, if several do."""
+    hot = codes < 0
+    scale = 2 * codes.shape[1]
+    for one, other in combinations_with_replacement(np.flatnonzero(hot.any(axis=1)), 2):
+        members = np.flatnonzero(hot[one] & hot[other])
+        pairs = numbers[one][members] * scale + numbers[other][members]
+        _, firsts, classes = np.unique(pairs, return_index=True, return_inverse=True)
+        sizes = _largest_parts(classes, numbers[place][members], scale)
+        for row, size in zip(members[firsts[sizes > 1]], sizes[sizes > 1]):
+            yield one, other, place, 0, 0, 0, codes[one, row], codes[other, row], size
+
+
+def _largest_parts(classes: np.ndarray, dependents: np.ndarray, scale: int) -> np.ndarray:
+    """For each class in ascending order, how often its commonest dependent occurs. Dependents are below ``scale``."""
+    parts, sizes = np.unique(classes * scale + dependents, return_counts=True)
+    return np.maximum.reduceat(sizes, np.flatnonzero(np.diff(parts // scale, prepend=-1)))

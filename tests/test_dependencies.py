@@ -6,9 +6,10 @@ from itertools import combinations
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from pricegap.operators import dependencies
-from tests.support import frame, values
+from tests.support import frame, settings, values
 
 LAYOUT = "file string, id bigint, product bigint, name string, size string, price bigint, noise string, same string"
 COLUMNS = [column.split()[0] for column in LAYOUT.split(", ")[1:]]
@@ -67,3 +68,35 @@ def test_a_hot_class_is_not_sent_to_one_task():
     with mock.patch.object(dependencies, "_refine_group", bounded):
         found = dependencies.approximate_dependencies(frame(LAYOUT, lines("f", 3000)), "file", COLUMNS, task_rows=100)
     assert {("product", "name"), ("product,size", "price")} <= set(values(found, "determinant", "dependent"))
+
+
+@pytest.mark.parametrize("count", [500, 2000])
+def test_a_task_gets_no_more_of_a_larger_table(spark, count):
+    rows, refine, held = lines("f", count), dependencies._refine_group, Counter()
+
+    def bounded(group):
+        held[task := TaskContext.get().taskAttemptId()] += len(group)
+        if held[task] > 1000:
+            raise ValueError("a task got too many rows")
+        return refine(group)
+
+    limits = {"_BLOCK_BITS": 6, "_CODED_CELLS_PER_TASK": 2000, "_REFINED_CELLS_PER_TASK": 300}
+    with (
+        settings(spark, {"spark.sql.shuffle.partitions": "2"}),
+        mock.patch.multiple(dependencies, _refine_group=bounded, **limits),
+    ):
+        found = values(dependencies.approximate_dependencies(frame(LAYOUT, rows), "file", COLUMNS, 100, task_rows=130))
+    assert found == brute_force(rows, 100)
+
+
+def test_hot_pairs_find_their_commonest_dependent_in_any_kind_of_class():
+    # A product and size go with a name that is hot, rare, or different in every line.
+    rows = []
+    for number in range(360):
+        product, size = number % 3, number // 3 % 3
+        name = "hot" if product == size else f"own {number}" if (product, size) == (0, 1) else f"{product} {size}"
+        own = {"file": "f", "product": product, "size": str(size), "name": "hot" if number < 9 else name}
+        rows.append(dict.fromkeys(COLUMNS) | own)
+    found = values(dependencies.approximate_dependencies(frame(LAYOUT, rows), "file", COLUMNS, 15, task_rows=50))
+    assert ("f", "product,size", "name", 360, 9, 6, 44) in found
+    assert found == brute_force(rows, 15)
