@@ -58,13 +58,16 @@ def detect_changes(observations: DataFrame) -> DataFrame:
 def stream_changes(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """Append a seed or change for each observation that brings news, and return that history.
 
-    Files must land in ``seq`` order.
+    Files must land in ``seq`` order. Those that await the first start decide how many partitions the state gets, so a
+    large backlog makes more tasks instead of larger ones.
     """
 
     def write(news: DataFrame, batch_id: int) -> None:
         warehouse.append(STREAMED_HISTORY, as_history(news), batch_name(batch_id))
 
-    run_stream(detect_changes(arrivals(warehouse, OBSERVATIONS, pace)), warehouse, STREAMED_HISTORY, write, pace)
+    news = detect_changes(arrivals(warehouse, OBSERVATIONS, pace))
+    backlog = 0 if warehouse.exists(STREAMED_HISTORY) else warehouse.read(OBSERVATIONS, missing_ok=True).count()
+    run_stream(news, warehouse, STREAMED_HISTORY, write, pace, backlog=backlog)
     return warehouse.read(STREAMED_HISTORY, missing_ok=True)
 
 

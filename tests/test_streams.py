@@ -13,7 +13,7 @@ from pricegap.plans import streams as queries
 from pricegap.sources import tables
 from pricegap.sources.tables import EXPORT_ROWS, OBSERVATIONS, OFFER_LOG, OPTION_PAYLOADS, SEARCH_PAGES, VARIANTS, Table
 from pricegap.sources.warehouse import Warehouse
-from pricegap.streaming import changes, exports, observations, retail
+from pricegap.streaming import changes, exports, observations, retail, runner
 from pricegap.streaming.runner import Pace, run_stream
 from pricegap.streaming.upserts import KeyedTable
 from tests.samples import card, export, observation, page, visit
@@ -137,6 +137,30 @@ def test_a_hot_key_is_reduced_before_it_reaches_its_state(warehouse, source):
         assert values(changes.stream_changes(warehouse), "cn_lowest") == [0, 10_000, 20_000]
 
 
+def land_cycles(source, days: range, keys: int) -> None:
+    """One file per day, in which every key is observed. Prices change on even days."""
+    for day in days:
+        rows = [observation(day * keys + key, f"2026-05-{day}", day // 2, spu_id=key) for key in range(keys)]
+        land(source, OBSERVATIONS, rows)
+
+
+def stored_partitions(warehouse: Warehouse) -> int:
+    """How many partitions of the change stream's state hold a key."""
+    store = warehouse.spark.read.load(warehouse.stream_checkpoint(tables.STREAMED_HISTORY), "statestore")
+    return store.select("partition_id").distinct().count()
+
+
+@pytest.mark.parametrize("keys, partitions", [(100, 8), (300, 12), (600, 24)])
+def test_a_larger_backlog_is_spread_over_more_tasks(spark, warehouse, source, keys, partitions):
+    # The files of a backlog that was copied in need not be dated in their order.
+    land_cycles(source, range(23, 19, -1), keys)
+    with mock.patch.object(runner, "_ROWS_PER_PARTITION", 100):
+        history = changes.stream_changes(warehouse)
+    assert values(history, "seq") == [day * keys + key for day in (20, 22) for key in range(keys)]
+    assert stored_partitions(warehouse) == partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_large_numbers_nulls_and_microseconds_pass_the_state_unchanged(warehouse, source):
     # The first time falls into the hour that the session's zone skips.
     times, large = ["2026-03-08 02:30:00.000001", "2026-03-08 02:30:00.000002"], 2**60 + 1
