@@ -161,6 +161,18 @@ def test_a_larger_backlog_is_spread_over_more_tasks(spark, warehouse, source, ke
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_states_that_a_backlog_spread_out_are_all_found_after_a_restart(spark, warehouse, source):
+    land_cycles(source, range(20, 24), 300)
+    with mock.patch.object(runner, "_ROWS_PER_PARTITION", 100):
+        changes.stream_changes(warehouse)
+        land_cycles(source, range(24, 26), 300)
+        with mock.patch.object(Warehouse, "scratch", return_value=warehouse):
+            states = queries.monitor_stream_state(spark, str(source))
+    assert values(states, "spu_id", "observed_at", "cn_lowest") == [(key, at("2026-05-25"), 12) for key in range(300)]
+    assert values(warehouse.read(tables.STREAMED_HISTORY), "kind") == ["change"] * 600 + ["seed"] * 300
+    assert stored_partitions(warehouse) == 12
+
+
 def test_large_numbers_nulls_and_microseconds_pass_the_state_unchanged(warehouse, source):
     # The first time falls into the hour that the session's zone skips.
     times, large = ["2026-03-08 02:30:00.000001", "2026-03-08 02:30:00.000002"], 2**60 + 1
