@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -28,6 +28,8 @@ ship_with_tasks(__name__)
 # Per key: the time of its last accepted observation in microseconds, and that observation's state.
 _REMEMBERED = "moment bigint, cn_lowest bigint, offer_price bigint, in_stock boolean"
 _STATE = "struct<cn_lowest:bigint,offer_price:bigint,in_stock:boolean>"
+# These travel beside an observation's packed details, since they decide its group and its turn.
+_PLACE = [*KEY, "seq", "moment"]
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # A task gathers this many rows before it drops the overtaken ones among them.
@@ -41,16 +43,22 @@ def detect_changes(observations: DataFrame) -> DataFrame:
     otherwise pass as a seed.
     """
     timed = observations.withColumn("moment", F.unix_micros(as_utc("observed_at")))
-    # The row crosses pandas as text, where a whole number beside a null would otherwise become a float.
-    packed = F.to_json(F.struct(*observations.columns), _EXACT_TIMES).alias("row")
+    # The other columns cross pandas as text, where a whole number beside a null would otherwise become a float. That
+    # text is most of what a task sorts, so its fields are numbered instead of named.
+    others = [name for name in observations.columns if name not in (*_PLACE, "observed_at")]
+    numbers = {name: str(number) for number, name in enumerate(others)}
+    details = [F.col(name).alias(number) for name, number in numbers.items()]
+    packed = F.to_json(F.struct(*details), _EXACT_TIMES).alias("details")
+    emitted = timed.select(*_PLACE, packed, F.lit(None).cast(_STATE).alias("previous")).schema
     return (
         timed.mapInArrow(_drop_overtaken, timed.schema)
-        .select(*KEY, "seq", "moment", F.inline(F.array(price_state())), packed)
+        .select(*_PLACE, F.inline(F.array(price_state())), packed)
         .groupBy(*KEY)
-        .applyInPandasWithState(
-            _advance, f"row string, previous {_STATE}", _REMEMBERED, "append", GroupStateTimeout.NoTimeout
-        )
-        .select(F.inline(F.array(F.from_json("row", observations.schema, _EXACT_TIMES))), "previous")
+        .applyInPandasWithState(_advance, emitted, _REMEMBERED, "append", GroupStateTimeout.NoTimeout)
+        .withColumn("details", F.from_json("details", observations.select(*details).schema, _EXACT_TIMES))
+        .withColumns({name: F.col("details")[number] for name, number in numbers.items()})
+        .withColumn("observed_at", _time_of("moment"))
+        .select(*observations.columns, "previous")
         .withColumn("state", price_state())
     )
 
@@ -58,8 +66,8 @@ def detect_changes(observations: DataFrame) -> DataFrame:
 def stream_changes(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """Append a seed or change for each observation that brings news, and return that history.
 
-    Files must land in ``seq`` order. Those that await the first start decide how many partitions the state gets, so a
-    large backlog makes more tasks instead of larger ones.
+    Files must land in ``seq`` order. Those that await the first start decide how many tasks read them and how many
+    partitions the state gets, so a large backlog makes more tasks instead of larger ones.
     """
 
     def write(news: DataFrame, batch_id: int) -> None:
@@ -77,10 +85,14 @@ def remembered_states(warehouse: Warehouse) -> DataFrame:
     This reads the state store itself. The history cannot tell, because it has no row for an unchanged observation.
     """
     store = warehouse.spark.read.load(warehouse.stream_checkpoint(STREAMED_HISTORY), "statestore")
-    seen_at = F.timestamp_add("MICROSECOND", F.col("moment"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    seen_at = _time_of("moment")
     return store.select("key.*", "value.groupState.*").select(*KEY, seen_at.alias("observed_at"), *STATE_FIELDS)
 
 
+def _time_of(moment: str) -> Column:
+    return F.timestamp_add("MICROSECOND", F.col(moment), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def _drop_overtaken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
@@ -107,22 +119,22 @@ def _front_runners(rows: pa.Table) -> list[pa.RecordBatch]:
     return rows.take(order[np.diff(newest, prepend=0) > 0]).to_batches()
 
 
-def _advance(_: tuple, chunks: Iterator[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
+def _advance(key: tuple, chunks: Iterator[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
     """Walk through one key's rows in order of arrival. Only the first to arrive for each cycle is held meanwhile."""
     firsts = {}
     for chunk in chunks:
-        for row in zip(*(chunk[name].tolist() for name in ("seq", "moment", "row", *STATE_FIELDS))):
+        for row in zip(*(chunk[name].tolist() for name in ("seq", "moment", "details", *STATE_FIELDS))):
             if row[1] not in firsts or row[0] < firsts[row[1]][0]:
                 firsts[row[1]] = row
 
     newest, previous = (memory.get[0], list(memory.get[1:])) if memory.exists else (None, None)
     before, news = newest, []
-    for _, moment, row, *state in sorted(firsts.values()):
+    for seq, moment, details, *state in sorted(firsts.values()):
         if newest is None or moment > newest:
             if state != previous:
-                news.append((row, previous and dict(zip(STATE_FIELDS, previous))))
+                news.append((*key, seq, moment, details, previous and dict(zip(STATE_FIELDS, previous))))
             newest, previous = moment, state
     if newest != before:
         memory.update((newest, *previous))
     if news:
-        yield pd.DataFrame(news, columns=["row", "previous"])
+        yield pd.DataFrame(news, columns=[*_PLACE, "details", "previous"], dtype=object)

@@ -173,6 +173,60 @@ def test_states_that_a_backlog_spread_out_are_all_found_after_a_restart(spark, w
     assert stored_partitions(warehouse) == 12
 
 
+@pytest.mark.parametrize("keys", [600, 1200])
+def test_a_reading_task_gets_no_more_of_a_larger_backlog(spark, source, keys):
+    for first in range(0, keys, 50):
+        land(source, OBSERVATIONS, [observation(key, "2026-05-24", spu_id=key) for key in range(first, first + 50)])
+    drop_overtaken = changes._drop_overtaken
+
+    def bounded(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > 100:
+            raise ValueError("a task read more than its share")
+        return drop_overtaken(batches)
+
+    with (
+        runner._settings(spark, {"spark.sql.files.minPartitionNum": "2"}),
+        mock.patch.object(runner, "_ROWS_PER_PARTITION", 100),
+        mock.patch.object(changes, "_drop_overtaken", bounded),
+    ):
+        assert values(queries.monitor_stream_state(spark, str(source)), "spu_id") == list(range(keys))
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == "2"
+
+
+def test_sorted_rows_repeat_neither_names_nor_keys_and_times(warehouse, source):
+    land(source, OBSERVATIONS, [observation(424242, "2026-05-24", spu_id=737373)])
+    advance, repeats = changes._advance, [*OBSERVATIONS.columns, "424242", "2026-05-24", "737373"]
+
+    def narrow(key, chunks, memory):
+        chunks = list(chunks)
+        texts = [value for chunk in chunks for value in chunk.to_numpy().flat if isinstance(value, str)]
+        if any(repeat in text for repeat in repeats for text in texts):
+            raise ValueError(f"a row is wider than it need be: {texts}")
+        return advance(key, chunks, memory)
+
+    with mock.patch.object(changes, "_advance", narrow):
+        history = changes.stream_changes(warehouse)
+    assert values(history, "seq", "snapshot_at", "spu_id") == [(424242, at("2026-05-24"), 737373)]
+
+
+def test_news_keeps_every_column_beside_missing_keys(spark, warehouse, source):
+    rows = [observation(2**60 + key, "2026-05-24", spu_id=2**60 + key) for key in range(40)]
+    rows += [
+        observation(1, "2026-05-24", None, 0, None, spu_id=None, item_name='"운동화",\n\\', brand=""),
+        observation(2, "2026-05-24", 0, None, size_kr=None, brand=None),
+        observation(3, "2026-05-24", spu_id=3) | {"observed_at": None},
+        observation(4, "2026-05-24", 1, spu_id=4),
+        observation(None, "2026-05-25", 2, spu_id=4),
+    ]
+    land(source, OBSERVATIONS, rows)
+    news, emitted = changes.detect_changes(OBSERVATIONS.stream(spark, str(source))), []
+    assert news.columns == [*OBSERVATIONS.columns, "previous", "state"]
+    news = news.drop("previous", "state")
+    run_stream(news, warehouse, tables.STREAMED_HISTORY, lambda batch, _: emitted.extend(batch.collect()), Pace())
+    assert sorted(emitted, key=repr) == sorted(OBSERVATIONS.read(spark, str(source)).collect(), key=repr)
+
+
 def test_large_numbers_nulls_and_microseconds_pass_the_state_unchanged(warehouse, source):
     # The first time falls into the hour that the session's zone skips.
     times, large = ["2026-03-08 02:30:00.000001", "2026-03-08 02:30:00.000002"], 2**60 + 1
