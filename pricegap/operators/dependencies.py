export_dependencies: do a block's own work where its rows are read

Symptom: finding the dependencies in 28 MB of exports shuffled 580 MB.
Evidence: whole rows of text went to their blocks twice (160 MB), and each row went to its class once per column (10.9 million rows, 358 MB), even if the whole class lay in its own block.
Fix: number each block's values during the scan, so rows travel without their text, and refine the classes that lie in one block right there; only classes that span blocks are shuffled.
Effect: at 1 GB of input CPU 1905 -> 1638 s, shuffle 5.32 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 9840 -> 7511 s, shuffle 30.38 -> 13.62 GB, spill 8.61 -> 0.00 GB, read 1.43 -> 1.54 GB, longest task 49 -> 34 s, peak JVM execution memory of a task 1107 -> 772 MB; with hot keys, at 1 GB of input CPU 1932 -> 1594 s, shuffle 5.48 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 302 -> 218 MB.

@@ -4,9 +4,10 @@ A column cuts the rows into *classes* of equal values. Rows that are alone in th
 stripped from it. Refining a determinant's classes by a dependent column shows how many rows would have to go for the
 dependency to hold: in each class, all but the largest part.
 
-Those figures add up over classes. So a row travels once per column, to its class, where a task refines it for all
-candidates with that column, instead of once per candidate. Where every column of a determinant has a *hot* class, too
-large for a task, a part is counted in its dependent's class instead, or by aggregation if that is hot as well.
+Those figures add up over classes, so each class is refined on its own, for all candidates with its column. Rows that
+were read together form a *block*, which refines the classes that lie wholly in it. A row travels only to its classes
+that span several blocks. Where every column of a determinant has a *hot* class, too large for a task, a part is counted
+in its dependent's class instead, or by aggregation if that is hot as well.
 
 The number of tasks follows the number of cells, so that a task holds about as much of a large table as of a small one.
 """
@@ -16,7 +17,6 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +31,7 @@ _CANDIDATE = ["one", "other", "dependent"]
 _FIGURES = ["fellows", "violating_groups", "violating_rows"]
 # A determinant's hot classes, and how many of their common rows agree on one dependent value.
 _HOT_PART = ["one_code", "other_code", "size"]
+_REFINEMENT = _CANDIDATE + _FIGURES + _HOT_PART
 
 _BLOCK_BITS = 14
 _CODED_CELLS_PER_TASK = 1 << 20
@@ -49,16 +50,17 @@ def approximate_dependencies(
     ``task_rows`` is hot, which changes no result.
     """
     columns, (one, other, dependent) = sorted(columns), map(F.col, _CANDIDATE)
-    numbered = _number_rows(rows.where(F.isnotnull(within)), within, columns)
+    block_rows = min(1 << _BLOCK_BITS, task_rows)
+    numbered, values = _number_rows(rows.where(F.isnotnull(within)), within, columns, block_rows)
     sizes = set_aside(numbered.groupBy("part").agg(F.count("*").alias("row_count")))
     cell_count = (sizes.agg(F.sum("row_count")).first()[0] or 0) * len(columns)
 
     def tasks(cells_per_task: int) -> int:
         return max(task_count(rows), cell_count // cells_per_task + 1)
 
-    # A checkpoint keeps the partitions, whereas a scan would pack many of their small files into one task.
-    coded = checkpoint(_class_codes(skew_join(numbered, sizes, "part"), task_rows, tasks(_CODED_CELLS_PER_TASK)))
-    refined = set_aside(_refine_in_tasks(coded, task_rows, tasks(_REFINED_CELLS_PER_TASK)))
+    spanning = _spanning_classes(values, sizes, task_rows, tasks(_CODED_CELLS_PER_TASK))
+    coded, refined_in_blocks = _class_codes(numbered, spanning, tasks(_CODED_CELLS_PER_TASK))
+    refined = set_aside(_refine_in_tasks(coded, tasks(_REFINED_CELLS_PER_TASK)).unionByName(refined_in_blocks))
     parts = _count_hot_parts(coded).unionByName(refined.where("size > 0").drop(*_FIGURES))
     shares = refined.where("size = 0").drop(*_HOT_PART).unionByName(_refine_hot_classes(parts, len(columns)))
     totals = shares.groupBy("part", *_CANDIDATE).agg(*(F.sum(name).alias(name) for name in _FIGURES))
@@ -82,49 +84,70 @@ def approximate_dependencies(
     )
 
 
-def _number_rows(rows: DataFrame, within: str, columns: Sequence[str]) -> DataFrame:
-    """Each row's ``part``, its ``values`` as texts that are never null, and a positive ``row`` number."""
-    values = F.array(*(F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in columns))
+def _number_rows(rows: DataFrame, within: str, columns: Sequence[str], block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Cut the rows into blocks where they are read, and return them without their values, and each block's values.
+
+    A ``block`` is known by the positive number of its first row, and a value by the position of the block's ``first``
+    row that has it in the same ``part``. A row has those positions in ``firsts``, and a value the ``size`` of its rows.
+    """
+
+    def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), block_rows):
+                yield from _number_block(batch.slice(start, block_rows)).to_batches()
+
+    texts = (F.col(name).cast("string").alias(str(place)) for place, name in enumerate(columns))
+    cells = rows.select(F.col(within).alias("part"), (F.monotonically_increasing_id() + 1).alias("row"), *texts)
+    schema = f"part {dict(cells.dtypes)['part']}, firsts array<int>, place int, first int, value string, size bigint"
     # A checkpoint, so that no retried task can number the rows differently.
-    return checkpoint(rows.select(within, values, F.monotonically_increasing_id() + 1)).toDF("part", "values", "row")
+    both = checkpoint(cells.mapInArrow(number_blocks, f"{schema}, block bigint"))
+    is_row = F.isnotnull("firsts")
+    return both.where(is_row).select("part", "block", "firsts"), both.where(~is_row).drop("firsts")
 
 
-def _class_codes(numbered: DataFrame, task_rows: int, tasks: int) -> DataFrame:
-    """Each row's ``part`` and its ``row_count``, and in ``codes`` the row's class in every column.
+def _spanning_classes(values: DataFrame, sizes: DataFrame, task_rows: int, tasks: int) -> DataFrame:
+    """For the ``values`` that other blocks have too, their class's ``code`` and the ``group`` that will refine it.
 
-    A class is known by the number of its first row, negated if it is hot. A row that is alone in its class has 0.
-    Rows stay together in blocks, which look up each of their values once, however often they have it.
+    A column's classes are dealt into groups of about ``task_rows``. A hot class has no group.
     """
-    block, same_value = ["part", "block"], ["part", "place", "value"]
-    blocks = numbered.withColumn("block", F.shiftright("row", _BLOCK_BITS)).repartition(tasks, *block)
-    whole = Window.partitionBy(*same_value)
+    whole = Window.partitionBy("part", "place", "value")
     classes = (
-        blocks.select("*", F.posexplode("values").alias("place", "value"))
-        .groupBy(*block, "place", "value")
-        .agg(F.count("*").alias("size"), F.min("row").alias("first"))
-        .repartition(tasks, *same_value)
-        .withColumns({"size": F.sum("size").over(whole), "first": F.min("first").over(whole)})
-        .where("size > 1")
-        .select(*block, "place", "value", F.expr(f"IF(size > {task_rows}, -first, first) AS code"))
-        .toDF("class_part", "class_block", "place", "value", "code")
-        .repartition(tasks, "class_part", "class_block")
+        values.repartition(tasks, "part", "place", "value")
+        .withColumns({"total": F.sum("size").over(whole), "code": F.min(F.expr("block + first")).over(whole)})
+        .where("total > size")
+        .select("part", "block", "place", "first", F.expr(f"IF(total > {task_rows}, -code, code) AS code"))
     )
-    schema = f"part {dict(numbered.dtypes)['part']}, row_count bigint, codes array<bigint>"
-    return blocks.groupBy(*block).cogroup(classes.groupBy("class_part", "class_block")).applyInArrow(_code, schema)
+    group = F.when(F.col("code") > 0, F.pmod(F.xxhash64("code"), F.ceil(F.col("row_count") / task_rows)))
+    return skew_join(classes, sizes, "part").withColumn("group", group.cast("int")).drop("row_count")
 
 
-def _refine_in_tasks(coded: DataFrame, task_rows: int, tasks: int) -> DataFrame:
-    """Refine the classes that are not hot, which are dealt by column into groups of about ``task_rows``.
+def _class_codes(numbered: DataFrame, spanning: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``part``, ``codes`` and ``groups``, and the refinements of the classes that lie in one block.
 
-    A row has either a candidate's figures or, with a ``size`` above 0, a group's largest part of some hot classes.
+    ``codes`` has the row's class in every column, and ``groups`` that class's group if it has one. A class is known by
+    the number of its first row, negated if it is hot. A row that is alone in its class has 0.
     """
-    group = F.pmod(F.xxhash64("code"), F.ceil(F.col("row_count") / task_rows)).alias("group")
-    dealt = coded.select("*", F.posexplode("codes").alias("place", "code")).where("code > 0")
+    block, class_block = ["part", "block"], ["class_part", "class_block"]
+    spanning = spanning.withColumnsRenamed(dict(zip(block, class_block))).repartition(tasks, *class_block)
+    blocks = numbered.repartition(tasks, *block).groupBy(*block).cogroup(spanning.groupBy(*class_block))
+    schema = f"{_refinement_schema(numbered)}, codes array<bigint>, groups array<int>"
+    # A checkpoint keeps the partitions, whereas a scan would pack many of their small files into one task.
+    both = checkpoint(blocks.applyInArrow(_code, schema))
+    is_row = F.isnotnull("codes")
+    return both.where(is_row).select("part", "codes", "groups"), both.where(~is_row).drop("codes", "groups")
+
+
+def _refine_in_tasks(coded: DataFrame, tasks: int) -> DataFrame:
+    """Send each row to the groups of its classes, and refine them there."""
+    dealt = coded.select("part", F.posexplode("groups").alias("place", "group"), "codes").where(F.isnotnull("group"))
     # Refining costs far more than these narrow rows suggest, so they must not be merged into few tasks.
-    dealt = dealt.select("part", "place", group, "codes").repartition(tasks, "part", "place", "group")
-    schema = ", ".join(f"{name} bigint" for name in _CANDIDATE + _FIGURES + _HOT_PART)
-    schema += f", part {dict(coded.dtypes)['part']}"
-    return dealt.groupBy("group", "place", "part").applyInArrow(_refine_group, schema)
+    dealt = dealt.repartition(tasks, "part", "place", "group")
+    return dealt.groupBy("group", "place", "part").applyInArrow(_refine_group, _refinement_schema(coded))
+
+
+def _refinement_schema(rows: DataFrame) -> str:
+    """A refinement has either a candidate's figures or, with a ``size`` above 0, a largest part of some hot classes."""
+    return ", ".join([*(f"{name} bigint" for name in _REFINEMENT), f"part {dict(rows.dtypes)['part']}"])
 
 
 def _count_hot_parts(coded: DataFrame) -> DataFrame:
@@ -162,28 +185,63 @@ def _refine_hot_classes(parts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _code(rows: pa.Table, classes: pa.Table) -> pa.Table:
-    """One block's rows, with the codes of their ``classes`` in place of their values."""
+def _number_block(cells: pa.RecordBatch) -> pa.Table:
+    """One block's rows followed by its values, as :func:`_number_rows` describes them."""
+
+    def numbers(column: pa.Array) -> np.ndarray:
+        return column.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
+
+    parts, firsts, values = numbers(cells["part"]) * len(cells), [], []
+    for place, column in enumerate(cells.drop_columns(["part", "row"]).columns):
+        _, first, classes, sizes = np.unique(
+            parts + numbers(column), return_index=True, return_inverse=True, return_counts=True
+        )
+        first = first.astype(np.int32)
+        firsts.append(first[classes])
+        known_by = {"part": cells["part"].take(first), "place": np.full_like(first, place), "first": first}
+        values.append(pa.table({**known_by, "value": column.take(first), "size": sizes}))
+    rows = pa.table({"part": cells["part"], "firsts": _as_lists(np.array(firsts))})
+    both = pa.concat_tables([rows, *values], promote_options="default")
+    return both.append_column("block", pa.repeat(cells["row"][0], len(both)))
+
+
+def _code(rows: pa.Table, spanning: pa.Table) -> pa.Table:
+    """One block's rows with the codes of their classes, and the refinements of those that are not ``spanning``."""
+    firsts = _as_columns(rows["firsts"])
+    # These tables are indexed by column and first row. A class lies in this block unless it is listed as spanning.
+    sizes = np.array([np.bincount(column, minlength=firsts.max() + 1) for column in firsts])
+    codes = np.where(sizes > 1, rows["block"][0].as_py() + np.arange(sizes.shape[1]), 0)
+    groups = np.full(sizes.shape, -1, np.int32)
+    listed = spanning["place"].to_numpy(), spanning["first"].to_numpy()
+    codes[listed], groups[listed] = spanning["code"].to_numpy(), spanning["group"].fill_null(-1).to_numpy()
+    codes, groups = (np.take_along_axis(table, firsts, axis=1) for table in (codes, groups))
+
+    coded = rows.select(["part"]).append_column("codes", _as_lists(codes))
+    found = [coded.append_column("groups", _as_lists(groups, missing=groups < 0))]
+    for place, stays in enumerate((codes > 0) & (groups < 0)):
+        if stays.any():
+            found.append(_refine_group(coded.filter(stays).append_column("place", pa.repeat(place, stays.sum()))))
+    no_refinements = pa.schema(dict.fromkeys(_REFINEMENT, pa.int64())).empty_table()
+    return pa.concat_tables([no_refinements, *found], promote_options="default")
+
+
+def _as_columns(lists: pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists, one per row, as one array per place."""
+    return np.ascontiguousarray(lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1).T)
 
-    def column(place: int) -> np.ndarray:
-        own = classes.filter(pc.equal(classes["place"], place))
-        found = pc.index_in(pc.list_element(rows["values"], place), own["value"].combine_chunks())
-        return own["code"].combine_chunks().take(found).fill_null(0).to_numpy()
 
-    width = len(rows["values"][0])
-    codes = np.column_stack([column(place) for place in range(width)]).ravel()
-    starts = np.arange(0, len(codes) + 1, width)
-    return rows.select(["part", "row_count"]).append_column("codes", pa.ListArray.from_arrays(starts, codes))
+def _as_lists(columns: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
+    """The reverse of :func:`_as_columns`, with nulls where a cell is ``missing``."""
+    cells = pa.array(columns.T.ravel(), mask=None if missing is None else missing.T.ravel())
+    return pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, len(columns)), cells)
 
 
 def _refine_group(rows: pa.Table) -> pa.Table:
-    codes, place = rows["codes"].combine_chunks().flatten().to_numpy(), rows["place"][0].as_py()
-    codes = np.ascontiguousarray(codes.reshape(len(rows), -1).T)
+    codes, place = _as_columns(rows["codes"]), rows["place"][0].as_py()
     alone = len(rows) + np.arange(len(rows))
     numbers = [np.where(column, np.unique(column, return_inverse=True)[1], alone) for column in codes]
-    names = _CANDIDATE + _FIGURES + _HOT_PART
     found = [*_refinements(codes, numbers, place), *_largest_hot_parts(codes, numbers, place)]
-    figures = pa.table(dict(zip(names, np.array(found, np.int64).reshape(-1, len(names)).T)))
+    figures = pa.table(dict(zip(_REFINEMENT, np.array(found, np.int64).reshape(-1, len(_REFINEMENT)).T)))
     return figures.append_column("part", pa.repeat(rows["part"][0], len(found)))
 
 

@@ -100,3 +100,40 @@ def test_hot_pairs_find_their_commonest_dependent_in_any_kind_of_class():
     found = values(dependencies.approximate_dependencies(frame(LAYOUT, rows), "file", COLUMNS, 15, task_rows=50))
     assert ("f", "product,size", "name", 360, 9, 6, 44) in found
     assert found == brute_force(rows, 15)
+
+
+def test_rows_travel_neither_with_their_values_nor_to_classes_within_their_block():
+    # Each product has four lines in a row, so only the sizes and the empty columns span blocks.
+    item = [{"product": number // 4, "name": f"name {number // 4}", "size": str(number % 4)} for number in range(256)]
+    rows = [dict.fromkeys(COLUMNS) | {"file": "f", **own} for own in item]
+    code, refine = dependencies._code, dependencies._refine_group
+
+    def without_values(block, classes):
+        if "name 1" in repr(block.to_pylist() + classes.to_pylist()):
+            raise ValueError("values were shuffled to a block")
+        return code(block, classes)
+
+    def spanning_only(group):
+        if "group" in group.column_names and sorted(COLUMNS)[group["place"][0].as_py()] in ("name", "product"):
+            raise ValueError("rows were shuffled to a class that lies in one block")
+        return refine(group)
+
+    with mock.patch.multiple(dependencies, _code=without_values, _refine_group=spanning_only, _BLOCK_BITS=4):
+        found = values(dependencies.approximate_dependencies(frame(LAYOUT, rows).coalesce(1), "file", COLUMNS))
+    assert found == brute_force(rows, 5)
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_blocks_may_mix_files_and_cut_through_nulls_and_repeated_rows(in_order):
+    rows = lines("a", 150) + lines("b", 150) + lines("", 3) + lines(None, 5) + [dict.fromkeys(["file", *COLUMNS])]
+    rows += [dict.fromkeys(COLUMNS) | {"file": "blank"}] * 40
+    random.Random(1).shuffle(rows)
+    if in_order:
+        rows.sort(key=lambda row: row["product"] or 0)
+    with mock.patch.object(dependencies, "_BLOCK_BITS", 5):
+        found = values(dependencies.approximate_dependencies(frame(LAYOUT, rows).coalesce(2), "file", COLUMNS, 40, 60))
+    assert found == brute_force(rows, 40)
+
+
+def test_no_rows_give_no_dependencies():
+    assert values(dependencies.approximate_dependencies(frame(LAYOUT, []), "file", COLUMNS)) == []
