@@ -5,6 +5,7 @@ among some of the rows fails it among all. So every task first drops those of it
 one row per cycle and task, however many colours, listings and copies it has.
 """
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,9 +51,12 @@ def detect_changes(observations: DataFrame) -> DataFrame:
     details = [F.col(name).alias(number) for name, number in numbers.items()]
     packed = F.to_json(F.struct(*details), _EXACT_TIMES).alias("details")
     emitted = timed.select(*_PLACE, packed, F.lit(None).cast(_STATE).alias("previous")).schema
+    # Spark makes a pandas series for every key and column, which costs more than comparing the key's rows. So the state
+    # has no columns of its own, but goes before the details as a line of text.
+    lines = F.concat_ws("\n", _state_as_json(), packed).alias("lines")
     return (
         timed.mapInArrow(_drop_overtaken, timed.schema)
-        .select(*_PLACE, F.inline(F.array(price_state())), packed)
+        .select(*_PLACE, lines)
         .groupBy(*KEY)
         .applyInPandasWithState(_advance, emitted, _REMEMBERED, "append", GroupStateTimeout.NoTimeout)
         .withColumn("details", F.from_json("details", observations.select(*details).schema, _EXACT_TIMES))
@@ -93,6 +97,12 @@ def _time_of(moment: str) -> Column:
     return F.timestamp_add("MICROSECOND", F.col(moment), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
+def _state_as_json() -> Column:
+    """A row's state as a JSON array without spaces, so that equal states are equal texts."""
+    fields = (F.coalesce(price_state()[name].cast("string"), F.lit("null")) for name in STATE_FIELDS)
+    return F.concat(F.lit("["), F.concat_ws(",", *fields), F.lit("]"))
+
+
 def _drop_overtaken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
@@ -123,18 +133,22 @@ def _advance(key: tuple, chunks: Iterator[pd.DataFrame], memory: GroupState) ->
     """Walk through one key's rows in order of arrival. Only the first to arrive for each cycle is held meanwhile."""
     firsts = {}
     for chunk in chunks:
-        for row in zip(*(chunk[name].tolist() for name in ("seq", "moment", "details", *STATE_FIELDS))):
+        for row in zip(*(chunk[name].tolist() for name in ("seq", "moment", "lines"))):
             if row[1] not in firsts or row[0] < firsts[row[1]][0]:
                 firsts[row[1]] = row
 
-    newest, previous = (memory.get[0], list(memory.get[1:])) if memory.exists else (None, None)
+    newest = previous = None
+    if memory.exists:
+        newest, previous = memory.get[0], json.dumps(memory.get[1:], separators=(",", ":"))
     before, news = newest, []
-    for seq, moment, details, *state in sorted(firsts.values()):
+    for seq, moment, lines in sorted(firsts.values()):
         if newest is None or moment > newest:
+            state, _, details = lines.partition("\n")
             if state != previous:
-                news.append((*key, seq, moment, details, previous and dict(zip(STATE_FIELDS, previous))))
+                news.append((*key, seq, moment, details, previous and dict(zip(STATE_FIELDS, json.loads(previous)))))
             newest, previous = moment, state
     if newest != before:
-        memory.update((newest, *previous))
+        memory.update((newest, *json.loads(previous)))
     if news:
-        yield pd.DataFrame(news, columns=[*_PLACE, "details", "previous"], dtype=object)
+        # pandas takes an array as it is, but would convert a list column by column.
+        yield pd.DataFrame(np.array(news, dtype=object), columns=[*_PLACE, "details", "previous"], dtype=object)

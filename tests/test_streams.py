@@ -210,6 +210,35 @@ def test_sorted_rows_repeat_neither_names_nor_keys_and_times(warehouse, source):
     assert values(history, "seq", "snapshot_at", "spu_id") == [(424242, at("2026-05-24"), 737373)]
 
 
+def test_a_key_is_handed_to_pandas_in_few_columns(warehouse, source):
+    land(source, OBSERVATIONS, [observation(1, "2026-05-24", 5), observation(2, "2026-05-25", 6)])
+    advance = changes._advance
+
+    def few(key, chunks, memory):
+        chunks = list(chunks)
+        if len(chunks[0].columns.difference(["spu_id", "size_kr"])) > 3:
+            raise ValueError(f"each of these is converted for every key: {list(chunks[0].columns)}")
+        return advance(key, chunks, memory)
+
+    with mock.patch.object(changes, "_advance", few):
+        assert values(changes.stream_changes(warehouse), "cn_lowest", "prev_cn_lowest") == [(5, None), (6, 5)]
+
+
+def test_a_remembered_state_equals_the_same_one_in_a_later_batch(warehouse, source):
+    states = [(None, None, None), (0, -5, False), (2**63 - 1, -(2**63), True)]
+    keys = [{"spu_id": 1, "item_name": "two\nlines"}, {"spu_id": None}, {"spu_id": 3, "size_kr": None}]
+    for day, observed in enumerate([states, [(0, 0, None), *states[1:]], [(0, 0, False)] * 3]):
+        rows = [observation(3 * day + n, f"2026-05-2{day}", *observed[n], **key) for n, key in enumerate(keys)]
+        land(source, OBSERVATIONS, rows * 2)
+    history = changes.stream_changes(warehouse, Pace(files_per_batch=1))
+    assert values(history, "seq", "prev_cn_lowest", "prev_offer_price", "prev_in_stock") == [
+        *((seq, None, None, None) for seq in range(3)),
+        (6, 0, 0, None),
+        (7, *states[1]),
+        (8, *states[2]),
+    ]
+
+
 def test_news_keeps_every_column_beside_missing_keys(spark, warehouse, source):
     rows = [observation(2**60 + key, "2026-05-24", spu_id=2**60 + key) for key in range(40)]
     rows += [
